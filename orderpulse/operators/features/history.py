@@ -1,0 +1,99 @@
+"""The condensed tables that all features are computed from."""
+
+from collections.abc import Sequence
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from orderpulse.operators.ordering import number_within
+from orderpulse.sources.scratch import materialize
+
+CUSTOMER = ("customer_id",)
+PRODUCT = ("product_id",)
+PAIR = ("customer_id", "product_id")
+ORDER = ("invoice", "customer_id", "invoice_date")
+
+# The gap of a first purchase, which has no earlier date. Later statistics count it as a number.
+NO_GAP = -1
+
+
+def is_purchase() -> Column:
+    """Whether a line names its customer, product and date. Only such lines get features."""
+    return F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("invoice_date").isNotNull()
+
+
+def days_since(previous: Column) -> Column:
+    """The days from an earlier purchase to the row's ``invoice_date``."""
+    return F.coalesce(F.datediff("invoice_date", previous), F.lit(NO_GAP))
+
+
+class PurchaseHistory:
+    """Invoice lines, condensed to orders, pairs, buying days and numbered invoices.
+
+    Features are computed on these smaller tables and joined back, never by a window over a customer's
+    or a product's lines. Repeated lines and returns count like any other line.
+
+    The tables are lazy, so Spark computes only the columns that a job reads. A job that reads some of
+    them many times names those in ``keep``, and each is then written once to the shared folder.
+    """
+
+    def __init__(self, lines: DataFrame, keep: Sequence[str] = ()):
+        self.lines = lines.where(is_purchase())
+        self._keep = set(keep)
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        """One row per order, a distinct invoice, customer and date: ``line_count`` and ``first_line_id``."""
+        aggregates = [F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id")]
+        return self._table("orders", self.lines.groupBy(*ORDER).agg(*aggregates))
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        """One row per customer and product. ``dates`` lists its distinct dates, which the calendar bounds."""
+        order_items = self.lines.groupBy(*ORDER, "product_id").agg(F.count("*").alias("line_count"))
+        pairs = order_items.groupBy(*PAIR).agg(
+            F.sum("line_count").alias("line_count"),
+            F.count("*").alias("order_count"),
+            F.min("invoice_date").alias("first_date"),
+            F.max("invoice_date").alias("last_date"),
+            F.sort_array(F.collect_set("invoice_date")).alias("dates"),
+        )
+        return self._table("pairs", pairs.withColumn("reordered", F.col("first_date") < F.col("last_date")))
+
+    @cached_property
+    def customer_days(self) -> DataFrame:
+        """One row per customer and date: ``line_count``, ``previous_date`` and ``gap``."""
+        return self._table("customer_days", self._buying_days(CUSTOMER))
+
+    @cached_property
+    def product_days(self) -> DataFrame:
+        """One row per product and date: ``line_count``, ``previous_date`` and ``gap``."""
+        return self._table("product_days", self._buying_days(PRODUCT))
+
+    @cached_property
+    def pair_days(self) -> DataFrame:
+        """One row per customer, product and date: ``line_count``, ``previous_date`` and ``gap``."""
+        return self._table("pair_days", self._buying_days(PAIR))
+
+    @cached_property
+    def customer_invoices(self) -> DataFrame:
+        """One row per customer and invoice: its ``position`` among the customer's ``group_rows`` invoices."""
+        return self._table("customer_invoices", self._numbered_invoices(CUSTOMER))
+
+    @cached_property
+    def product_invoices(self) -> DataFrame:
+        """One row per product and invoice: its ``position`` among the product's ``group_rows`` invoices."""
+        return self._table("product_invoices", self._numbered_invoices(PRODUCT))
+
+    def _buying_days(self, keys: Sequence[str]) -> DataFrame:
+        days = self.lines.groupBy(*keys, "invoice_date").agg(F.count("*").alias("line_count"))
+        previous = F.lag("invoice_date").over(Window.partitionBy(*keys).orderBy("invoice_date"))
+        return days.withColumn("previous_date", previous).withColumn("gap", days_since(F.col("previous_date")))
+
+    def _numbered_invoices(self, keys: Sequence[str]) -> DataFrame:
+        invoices = self.lines.groupBy(*keys, "invoice").agg(F.min("invoice_date").alias("first_date"))
+        return number_within(invoices, keys, ["first_date", "invoice"], sized_by=self.lines).drop("first_date")
+
+    def _table(self, name: str, rows: DataFrame) -> DataFrame:
+        return materialize(rows, name) if name in self._keep else rows
