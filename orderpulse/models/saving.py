@@ -27,3 +27,8 @@ def saved_model(spark: SparkSession, path: str) -> tuple[str, dict]:
     if root.record is None:
         raise ModelNotFittedError(f"no fitted model at {path}; fit one first")
     return f"{root.path}/{root.record['folder']}", root.record["parameters"]
+
+
+def save_parameters(spark: SparkSession, path: str, parameters: Mapping) -> None:
+    """Save a model that consists of its parameters alone."""
+    VersionedFolder(spark, path).commit({"folder": "", "parameters": dict(parameters)})

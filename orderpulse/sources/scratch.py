@@ -4,12 +4,19 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderpulse.sources.versions import file_system
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_written_in_scope: ContextVar[list[str] | None] = ContextVar("written_in_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on one machine may fall back on a temporary one."""
@@ -37,10 +44,29 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back.
+def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+    """Write ``rows`` to the shared folder and read them back, in their own session or the given one.
 
     This cuts the lineage, so the rows are computed once and outlive any executor. Later steps also
     gain column pruning and a true size for Spark's choice of join.
     """
-    return write_and_read(rows, scratch_path(rows.sparkSession, label))
+    spark = spark or rows.sparkSession
+    path = scratch_path(spark, label)
+    rows.write.parquet(path)
+    if (written := _written_in_scope.get()) is not None:
+        written.append(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the tables that :func:`materialize` wrote inside it, and nothing else."""
+    written: list[str] = []
+    outer = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(outer)
+        for path in written:
+            files, folder = file_system(spark, path)
+            files.delete(folder, True)

@@ -2,12 +2,20 @@
 
 import json
 import uuid
+from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def file_system(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for any location that Spark can reach."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+
+
 class VersionedFolder:
-    """A folder, on any file system that Spark can reach, whose content changes one commit at a time.
+    """A folder whose content changes one commit at a time.
 
     Nothing is overwritten or removed. A run that stops before its commit leaves an unlisted folder
     behind, and readers go on seeing the previous record. There is one writer at a time.
@@ -15,8 +23,7 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files, self._location = file_system(spark, self.path)
         self._version = max((int(name.split(".")[0]) for name in self.list_names("_commits/*.json")), default=0)
         self.record: dict | None = self._read_record() if self._version else None
 
@@ -30,27 +37,20 @@ class VersionedFolder:
 
     def commit(self, record: dict) -> None:
         """Make ``record`` the current one, in a single rename."""
-        draft = self._locate(f"_commits/{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
-        try:
+        draft, target = self._locate(f"_commits/{uuid.uuid4().hex}.draft"), self._record_path(self._version + 1)
+        with closing(self._files.create(draft, False)) as stream:
             stream.write(json.dumps(record).encode())
-        finally:
-            stream.close()
-        target = self._record_path(self._version + 1)
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise RuntimeError(f"another writer has changed {self.path}")
         self._version += 1
         self.record = record
 
     def _read_record(self) -> dict:
-        stream = self._files.open(self._record_path(self._version))
-        try:
+        with closing(self._files.open(self._record_path(self._version))) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
-    def _record_path(self, version: int):
+    def _record_path(self, version: int) -> JavaObject:
         return self._locate(f"_commits/{version:09d}.json")
 
-    def _locate(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+    def _locate(self, name: str) -> JavaObject:
+        return self._location.suffix(f"/{name}")
