@@ -1,8 +1,7 @@
-"""Jobs that bring invoice lines in from files, spreadsheets and databases, and that check what is there."""
+"""Jobs that bring invoice lines in from files and spreadsheets, and that check what is there."""
 
 import datetime as dt
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,6 @@ from orderpulse.plans.defaults import REPORTING_DATE
 from orderpulse.sources.sales_files import RAW_RECORD, read_sales_files
 from orderpulse.sources.scratch import materialize
 from orderpulse.sources.tables import OutputFolder, read_table
-from orderpulse.sources.tenant_database import TenantDatabase
 
 
 def sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,28 +86,3 @@ def load_sales_files(
         money_total("margin").alias("margin_sum"),
         F.count_if(F.col("price").isNull()).alias("null_prices"),
     )
-
-
-def extract_tenants(
-    spark: SparkSession, databases: Mapping[str, TenantDatabase], *, output_dir: str | None = None
-) -> DataFrame:
-    """Copy each tenant's sales, customers and stored risk from their database into typed tables.
-
-    ``<output_dir>/<tenant>`` can then serve any other job as its ``data_dir``. Returns, per tenant and
-    table, the number of rows stored and the range of their keys, to reconcile with the database.
-    """
-    output, totals = OutputFolder(spark, output_dir), []
-    for tenant, database in databases.items():
-        for name in database.sources:
-            stored = output.publish(f"{tenant}/{name}", database.read(spark, name))
-            key = stored.columns[0]
-            totals.append(
-                stored.agg(
-                    F.lit(tenant).alias("tenant"),
-                    F.lit(name).alias("table_name"),
-                    F.count("*").alias("row_count"),
-                    F.min(key).alias("first_key"),
-                    F.max(key).alias("last_key"),
-                )
-            )
-    return reduce(DataFrame.unionByName, totals)
