@@ -12,7 +12,7 @@ def cell_text(cell: Column) -> Column:
 def _parse(text: Column, value_pattern: str, suffix_pattern: str, data_type: str) -> Column:
     """Cast the part that matches ``value_pattern`` if, with the optional suffix, it is the whole text."""
     value = F.regexp_extract(text, rf"\A({value_pattern})(?:{suffix_pattern})?\z", 1)
-    return value.try_cast(data_type)
+    return F.when(value != "", value.try_cast(data_type))
 
 
 def parse_id(text: Column) -> Column:

@@ -12,6 +12,9 @@ from orderpulse.sources.scratch import materialize
 
 MEASURES = ("days_from_last_order", "order_count", "product_count", "revenue")
 
+# K-means can settle in a poor local optimum, so the tightest of several starts is kept.
+STARTS = 3
+
 
 def customer_measures(history: PurchaseHistory) -> DataFrame:
     """Per customer: the days from their last order to anyone's latest, their orders, products and revenue."""
@@ -33,5 +36,7 @@ def with_segments(customers: DataFrame, segments: int, seed: int) -> DataFrame:
     coordinates = {f"_{name}": damped(F.col(name)) for name in MEASURES}
     points = with_min_max_scaled(customers, coordinates)
     points = VectorAssembler(inputCols=list(coordinates), outputCol="features").transform(points)
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=2e-3, predictionCol="segment").fit(points)
+    kmeans = KMeans(k=segments, maxIter=50, tol=2e-3, predictionCol="segment")
+    models = [kmeans.setSeed(seed + start).fit(points) for start in range(STARTS)]
+    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
     return model.transform(points).select(*customers.columns, "segment")

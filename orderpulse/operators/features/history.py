@@ -92,8 +92,10 @@ class PurchaseHistory:
         return days.withColumn("previous_date", previous).withColumn("gap", days_since(F.col("previous_date")))
 
     def _numbered_invoices(self, keys: Sequence[str]) -> DataFrame:
-        invoices = self.lines.groupBy(*keys, "invoice").agg(F.min("invoice_date").alias("first_date"))
-        return number_within(invoices, keys, ["first_date", "invoice"], sized_by=self.lines).drop("first_date")
+        def invoices(lines: DataFrame) -> DataFrame:
+            return lines.groupBy(*keys, "invoice").agg(F.min("invoice_date").alias("first_date"))
+
+        return number_within(self.lines, keys, ["first_date", "invoice"], invoices).drop("first_date")
 
     def _table(self, name: str, rows: DataFrame) -> DataFrame:
         return materialize(rows, name) if name in self._keep else rows

@@ -37,7 +37,7 @@ def ranking_metrics(
 ) -> DataFrame:
     """MAP, NDCG, precision and recall at each cutoff ``k``, averaged over users who have a list and true items.
 
-    Average precision is divided by the user's number of true items or, with ``map_over_reachable``,
+    Ranks start at 1. Average precision is divided by the user's number of true items or, with ``map_over_reachable``,
     by as many of them as fit in the list. Several ``variants`` of lists can be measured at once: they
     are the values of the columns ``by``. Every variant and cutoff gets a row, even if no user counts.
     """
@@ -46,6 +46,7 @@ def ranking_metrics(
     users = (
         lists.where(F.col("rank") <= max(cutoffs))
         .join(true_items, list(USER_ITEM), "left")
+        .where(F.col("_true") | (F.col("rank") == 1))
         .groupBy(*by, "user_id")
         .agg(hit_ranks.alias("_ranks"))
         .join(true_items.groupBy("user_id").agg(F.count("*").alias("_wanted")), "user_id")

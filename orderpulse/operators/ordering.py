@@ -1,6 +1,6 @@
 """Positions, running totals and best rows, exact for groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,48 +24,46 @@ def number_all(rows: DataFrame, order: Sequence[Column | str], name: str) -> Dat
 
     Every task numbers one range of the order; only the ranges' row counts are brought together.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    marked = materialize(ranges.withColumn("_mark", F.monotonically_increasing_id()), "numbered")
-    range_number = F.shiftright("_mark", ROW_BITS).cast("int")
-    sizes = dict(marked.groupBy(range_number).count().collect())
+    ranged = _in_sorted_ranges(rows, order)
+    sizes = dict(ranged.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
-    start = F.get(F.expr(f"array({', '.join(f'{value}L' for value in starts)})"), range_number)
-    return marked.withColumn(name, start + F.col("_mark").bitwiseAND((1 << ROW_BITS) - 1)).drop("_mark")
+    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})")[F.col("_range")]
+    return ranged.withColumn(name, start + F.col("_index")).drop("_range", "_index")
 
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column, *, sized_by: DataFrame | None = None
+def number_within(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Add the group's weight up to each row (``running_total``) and in all (``group_total``).
+    """Add each row's ``position`` in its group, from 1, and the group's size as ``group_rows``.
 
-    ``order`` must have no ties within a group. An ordinary group is one window. A heavy group is cut
-    into ranges of the order, and each range continues from the totals of the ranges before it.
+    ``condense`` may first merge rows within groups; for ordinary groups it shares the window's shuffle.
+    After it, ``order`` must have no ties. A heavy group is cut into ranges of the order, and each range
+    counts on from the ranges before it.
     """
-    ordinary, heavy = split_heavy(rows, keys, sized_by=sized_by)
-    result = _window_totals(ordinary, keys, order, weight)
-    if heavy is None:
-        return result
-
-    ranged = heavy.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged, "ranges")
-    range_keys = [*keys, "_range"]
-    range_weights = ranged.groupBy(*range_keys).agg(F.sum(weight).alias("_weight"))
-    offsets = _window_totals(range_weights, keys, ["_range"], F.col("_weight")).select(
-        *range_keys, (F.col("running_total") - F.col("_weight")).alias("_before"), "group_total"
-    )
-    within_range = _window_totals(ranged, range_keys, order, weight).drop("group_total")
-    continued = attach(within_range, offsets, range_keys).withColumn(
-        "running_total", F.col("_before") + F.col("running_total")
-    )
-    return result.unionByName(continued.drop("_range", "_before"))
+    ordinary, heavy = split_heavy(rows, keys)
+    numbered = _window_totals(condense(ordinary.repartition(*keys)), keys, order, F.lit(1))
+    if heavy is not None:
+        ranged = _with_range_offsets(_in_sorted_ranges(condense(heavy), [*keys, *order]), keys, F.lit(1))
+        position = F.col("_before") + F.col("_index") - F.col("_first_index") + 1
+        numbered = numbered.unionByName(ranged.withColumn("running_total", position).select(*numbered.columns))
+    return numbered.withColumnsRenamed({"running_total": "position", "group_total": "group_rows"})
 
 
-def number_within(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, sized_by: DataFrame | None = None
-) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1, and the group's size as ``group_rows``."""
-    counted = running_totals(rows, keys, order, F.lit(1), sized_by=sized_by)
-    return counted.withColumnsRenamed({"running_total": "position", "group_total": "group_rows"})
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
+    """Add the group's weight up to each row (``running_total``) and in all (``group_total``).
+
+    ``order`` must have no ties. Heavy groups are cut into ranges as in :func:`number_within`.
+    """
+    ordinary, heavy = split_heavy(rows, keys)
+    totals = _window_totals(ordinary, keys, order, weight)
+    if heavy is None:
+        return totals
+    ranged = _with_range_offsets(_in_sorted_ranges(heavy, [*keys, *order]), keys, weight)
+    running_total = F.col("_before") + F.sum(weight).over(Window.partitionBy(*keys, "_range").orderBy("_index"))
+    return totals.unionByName(ranged.withColumn("running_total", running_total).select(*totals.columns))
 
 
 def _window_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
@@ -73,3 +71,19 @@ def _window_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], w
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumns({"running_total": F.sum(weight).over(so_far), "group_total": F.sum(weight).over(whole)})
+
+
+def _in_sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The rows in even ranges of the order, with ``_range`` and their ``_index`` in it; stored, so both stay fixed."""
+    mark = F.col("_mark")
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    marked = materialize(ranges.withColumn("_mark", F.monotonically_increasing_id()), "ranges")
+    places = {"_range": F.shiftright(mark, ROW_BITS).cast("int"), "_index": mark.bitwiseAND((1 << ROW_BITS) - 1)}
+    return marked.withColumns(places).drop("_mark")
+
+
+def _with_range_offsets(ranged: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
+    """Add the group's ``_first_index`` in the row's range, its weight ``_before`` that range, and ``group_total``."""
+    parts = ranged.groupBy(*keys, "_range").agg(F.sum(weight).alias("_weight"), F.min("_index").alias("_first_index"))
+    parts = _window_totals(parts, keys, ["_range"], F.col("_weight"))
+    return attach(ranged, parts.withColumn("_before", F.col("running_total") - F.col("_weight")), [*keys, "_range"])

@@ -7,7 +7,7 @@ from orderpulse.functions.dates import month_index, month_label
 from orderpulse.functions.numeric import upper_fence
 from orderpulse.operators.cooccurrence import ITEM_PAIR, count_cooccurrence
 from orderpulse.operators.features.history import PurchaseHistory
-from orderpulse.operators.skew import attach
+from orderpulse.operators.skew import attach, spread
 from orderpulse.sources.scratch import materialize
 
 # HyperLogLog sketches have 2 to this power registers, for a standard error of 0.8%.
@@ -20,9 +20,12 @@ QUANTILE_ACCURACY = 1000
 THETA_BITS = 10
 
 # Items are compared on this many bands of two min-hashes, and become candidates if enough bands agree.
-# That happens to 99.96% of the pairs with a Jaccard index of 0.35, and to 0.2% of those with 0.05.
+# That happens to over 99% of the pairs with a Jaccard index of 0.35, and to under 1% of those with 0.05.
 BANDS, MIN_SHARED_BANDS = 96, 3
 
+# Users are hashed into this many bins, of which an item keeps one user each.
+USER_BINS = 512
+
 
 def monthly_profile(lines: DataFrame) -> DataFrame:
     """Exact lines and estimated customers, products and invoices per month, for ``undated`` lines and for ``all``."""
@@ -71,21 +74,30 @@ def product_gap_fences(history: PurchaseHistory) -> DataFrame:
 def strongly_similar_items(ratings: DataFrame, min_jaccard: float = 0.3) -> DataFrame:
     """Item pairs whose user sets have an estimated Jaccard index of at least ``min_jaccard``.
 
-    One pass reduces every item to min-hashes and a theta sketch; all later work follows the size of
-    the catalogue. Agreeing bands of min-hashes propose pairs, and the sketches measure them.
+    Two aggregates reduce every item to min-hashes and to a theta sketch; all later work follows the
+    size of the catalogue. Agreeing bands of min-hashes propose pairs, and the sketches measure them.
     """
-    bands = ", ".join(
-        f"xxhash64({band}, min(xxhash64({2 * band}, user_id)), min(xxhash64({2 * band + 1}, user_id)))"
-        for band in range(BANDS)
-    )
-    summaries = ratings.groupBy("item_id").agg(
-        F.expr(f"array({bands})").alias("bands"), F.theta_sketch_agg("user_id", THETA_BITS).alias("users")
-    )
-    summaries = materialize(summaries, "item-sketches")
-    buckets = summaries.select(F.explode("bands").alias("bucket"), "item_id")
+    summaries = ratings.groupBy("item_id").agg(F.theta_sketch_agg("user_id", THETA_BITS).alias("users"))
+    buckets = materialize(_band_buckets(ratings), "band-buckets")
     pairs = count_cooccurrence(buckets, ["bucket"]).where(F.col("cooccurrence") >= MIN_SHARED_BANDS)
     for column, sketch in zip(ITEM_PAIR, ("_own", "_other")):
         pairs = attach(pairs, summaries.select(F.col("item_id").alias(column), F.col("users").alias(sketch)), [column])
     either = F.theta_union("_own", "_other", THETA_BITS + 2)
     jaccard = F.theta_sketch_estimate(F.theta_intersection("_own", "_other")) / F.theta_sketch_estimate(either)
     return pairs.select(*ITEM_PAIR, jaccard.alias("jaccard")).where(F.col("jaccard") >= min_jaccard)
+
+
+def _band_buckets(ratings: DataFrame) -> DataFrame:
+    """Every item's ``bucket`` in each band.
+
+    A rating is hashed only once. Each min-hash then puts the bins in an order of its own and takes the
+    user of the item's first filled bin (Shrivastava, "Optimal Densification for Fast and Accurate Minwise Hashing").
+    """
+    user = F.xxhash64("user_id")
+    bins = ratings.groupBy("item_id", F.pmod(user, F.lit(USER_BINS)).alias("bin")).agg(F.min(user).alias("user"))
+    first_users = [
+        F.min(F.shiftleft(F.xxhash64("band", F.lit(row), "bin"), 32).bitwiseOR(F.shiftrightunsigned("user", 32)))
+        for row in range(2)
+    ]
+    bands = spread(bins, ["item_id"]).withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
+    return bands.groupBy("item_id", "band").agg(F.xxhash64(*first_users).alias("bucket")).drop("band")

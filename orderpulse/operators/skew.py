@@ -41,15 +41,12 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def split_heavy(
-    rows: DataFrame, keys: Sequence[str], *, sized_by: DataFrame | None = None, max_rows: int | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """Divide rows into those of ordinary groups and those of groups too large for one task.
+def split_heavy(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """Count every group, and divide the rows into those of ordinary groups and those too large for one task.
 
-    The second part is None if no group is that large. Where ``rows`` are costly to compute,
-    ``sized_by`` names a cheaper table that has at least as many rows in every group.
+    The second part is None if no group is that large.
     """
-    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     too_large = F.col("_rows") > (max_rows or max_group_rows(rows.sparkSession))
     heavy_keys = materialize(sizes.where(too_large).select(*keys), "heavy-keys")
     if heavy_keys.isEmpty():

@@ -41,16 +41,17 @@ def with_side(
     if not 0 < share < 1:
         raise ValueError("train_share must lie between 0 and 1")
 
-    rows = ratings.select(*RATING_COLUMNS).distinct()
+    def drawn(rows: DataFrame) -> DataFrame:
+        distinct = rows.select(*RATING_COLUMNS).distinct()
+        return distinct if kind == "chrono" else distinct.withColumn("_draw", _draw(seed))
+
     if kind == "random":
-        return rows.withColumn("side", _side(_draw(seed) < share))
+        return drawn(ratings).withColumn("side", _side(F.col("_draw") < share)).drop("_draw")
 
     group, other = _GROUPINGS[by]
     order = ["epoch_s", other, "rating"]
-    if kind == "stratified":
-        rows, order = rows.withColumn("_draw", _draw(seed)), ["_draw", *order]
     return (
-        number_within(rows, [group], order, sized_by=ratings)
+        number_within(ratings, [group], order if kind == "chrono" else ["_draw", *order], drawn)
         .withColumn("group_train_rows", F.rint(F.col("group_rows") * share).cast("bigint"))
         .withColumn("side", _side(F.col("position") <= F.col("group_train_rows")))
         .drop("position", "_draw")

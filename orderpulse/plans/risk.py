@@ -83,12 +83,14 @@ def risk_table_refresh(
 def risk_lookup(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Answer every request for a customer's stored risk once.
 
-    Writes the table ``risk_answers`` divided by ``found``, so that its part ``found=false`` is the
-    report of the requests whose customer has no entry.
+    Writes the table ``risk_answers``, and the requests whose customer has no entry as ``unanswered_requests``.
     """
     requests = read_table(spark, data_dir, "risk_requests").select("request_id", "customer_id").distinct()
     answers = stored_risk.with_stored_risk(requests, stored_risk.first_entries(read_table(spark, data_dir, "risk_table")))
-    return OutputFolder(spark, output_dir).publish("risk_answers", answers.drop("band"), partition_by=["found"])
+    output = OutputFolder(spark, output_dir)
+    answers = output.publish("risk_answers", answers.drop("band"))
+    output.publish("unanswered_requests", answers.where(~F.col("found")).select(*requests.columns))
+    return answers
 
 
 def churners_below(spark: SparkSession, data_dir: str, *, threshold: float = MEDIUM_RISK_FROM) -> DataFrame:

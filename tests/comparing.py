@@ -1,5 +1,7 @@
 """Comparing a job's rows with rows that were worked out another way."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -58,6 +60,14 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in chosen.orderBy(*chosen.columns).collect()]
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """Run the query, and return its physical plan as adaptive execution left it."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def _first_difference(actual: pa.Table, expected: pa.Table, name: str) -> str:
     pairs = zip(actual.to_pylist(), expected.to_pylist())
     return next(f"{found} is not {wanted}" for found, wanted in pairs if found[name] != wanted[name])
