@@ -47,8 +47,3 @@ def month_index(date: Column) -> Column:
 def month_end(index: Column) -> Column:
     """The last day of the month with the given :func:`month_index`."""
     return F.last_day(F.make_date(F.floor(index / 12).cast("int"), F.pmod(index, F.lit(12)) + 1, F.lit(1)))
-
-
-def previous_date(sorted_dates: Column, date: Column) -> Column:
-    """The entry before ``date`` in an ascending array that holds it; null for the first entry."""
-    return F.get(sorted_dates, (F.array_position(sorted_dates, date) - 2).cast("int"))

@@ -19,8 +19,9 @@ from orderpulse.functions.dates import midnight_epoch
 from orderpulse.models.item_similarity import ItemRecommender
 from orderpulse.operators import rating
 from orderpulse.operators.affinity import time_weight
-from orderpulse.operators.features.history import is_purchase
+from orderpulse.operators.features.grains import CUSTOMER, is_purchase
 from orderpulse.operators.metrics import ranking_metrics
+from orderpulse.operators.skew import attach
 from orderpulse.sources.scratch import materialize
 
 # The shares of all lines that lie before the end of training and before the end of validation.
@@ -60,13 +61,14 @@ def search_rating_settings(lines: DataFrame, generations: int, population: int,
     scorer = ItemRecommender.fit(rating.interactions(features.withColumn("rating", F.lit(1.0)))).scorer
     later = purchases.withColumnsRenamed(_AS_USER_AND_ITEM)
     validation, test = later.where((date > train_end) & (date <= validation_end)), later.where(date > validation_end)
+    returning = purchases.where(date > train_end).select(*CUSTOMER).distinct()
 
     chance = random.Random(seed)
     best = Candidate(0, 0, rating.DEFAULT_WEIGHTS, rating.DEFAULT_DECAY_DAYS)
     tried, gains, lists = [best], {}, []
     for generation in range(generations):
         tried += [best.varied(number, generation, chance) for number in range(len(tried), (generation + 1) * population)]
-        affinities = _affinities(features, tried[-population:], train_end)
+        affinities = _affinities(features, returning, tried[-population:], train_end)
         lists.append(materialize(scorer.best_items(affinities, k, ["candidate"]), "candidate-lists"))
         gains |= dict(_ndcg(lists[-1], validation, tried[-population:], k).collect())
         best = max(tried, key=lambda candidate: gains[candidate.number] or 0.0)
@@ -87,8 +89,8 @@ def _period_ends(purchases: DataFrame) -> list[dt.date]:
     return [dt.date(1970, 1, 1) + dt.timedelta(days=int(day)) for day in days]
 
 
-def _affinities(features: DataFrame, candidates: Sequence[Candidate], today: dt.date) -> DataFrame:
-    """The time-decayed affinity of every ``candidate``, user and item. Lines with equal features count once."""
+def _affinities(features: DataFrame, customers: DataFrame, candidates: Sequence[Candidate], today: dt.date) -> DataFrame:
+    """The time-decayed affinity for every ``candidate`` and item of the given customers."""
     signals = rating.rating_signals(features.columns)
     scores = {rating.SCORE_COLUMNS[signal]: value for signal, value in signals.items()}
     blends = {}
@@ -99,9 +101,11 @@ def _affinities(features: DataFrame, candidates: Sequence[Candidate], today: dt.
     rated = rating.with_min_max_scaled(rating.with_min_max_scaled(features, scores), blends)
 
     weight = time_weight(midnight_epoch(F.lit(today)), midnight_epoch(F.col("invoice_date")))
+    ratings = (rating.to_rating_scale(F.col(name)).alias(name) for name in blends)
     pairs = (
-        rated.withColumnsRenamed(_AS_USER_AND_ITEM)
-        .select("user_id", "item_id", weight.alias("_weight"), *(rating.to_rating_scale(F.col(name)).alias(name) for name in blends))
+        attach(rated, customers, CUSTOMER, "inner")
+        .withColumnsRenamed(_AS_USER_AND_ITEM)
+        .select("user_id", "item_id", weight.alias("_weight"), *ratings)
         .distinct()
         .groupBy("user_id", "item_id")
         .agg(F.array(*(F.sum(F.col(name) * F.col("_weight")) for name in blends)).alias("_affinities"))

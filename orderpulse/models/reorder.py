@@ -1,12 +1,14 @@
 """Examples for learning which products a customer will buy again soon."""
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.operators.features.history import CUSTOMER, PAIR, PRODUCT, PurchaseHistory
+from orderpulse.operators.features.grains import CUSTOMER, PAIR, PRODUCT
 from orderpulse.operators.skew import attach
+from orderpulse.sources.scratch import materialize
 
 HORIZON_DAYS = 90
 
@@ -22,30 +24,37 @@ FEATURES = (
 )
 
 
-def reorder_examples(history: PurchaseHistory, cutoff: dt.date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """One row per pair that had been bought by ``cutoff``, with the ``FEATURES`` as they stood on that day.
-
-    Only the label ``bought_again`` looks at later lines: those of the following ``horizon_days``.
-    """
-    ages = F.transform("dates", lambda date: F.datediff(F.lit(cutoff), date))
-    pairs = history.pairs.where(F.col("first_date") <= cutoff).select(
-        *PAIR,
-        F.exists(ages, lambda age: age.between(-horizon_days, -1)).cast("int").alias("bought_again"),
-        F.filter(ages, lambda age: age >= 0).alias("_ages"),
-    )
-    products = pairs.groupBy("product_id").agg(
-        F.log1p(F.count("*")).alias("product_customers"),
-        F.avg((F.size("_ages") > 1).cast("double")).alias("product_reorder_share"),
-    )
-    customers = (
-        history.customer_days.where(F.col("invoice_date") <= cutoff)
-        .groupBy("customer_id")
-        .agg(F.collect_list(F.datediff(F.lit(cutoff), "invoice_date")).alias("_ages"))
-        .select("customer_id", *_rhythm("customer"))
-    )
-    examples = attach(pairs.select(*PAIR, "bought_again", *_rhythm("pair")), customers, CUSTOMER)
-    share = F.exp(F.col("pair_days_in_year") - F.col("customer_days_in_year"))
-    return attach(examples, products, PRODUCT).withColumn("pair_share_of_days", share)
+@dataclass(frozen=True)
+class BuyingDates:
+    """The distinct ``dates`` of every pair and of every customer. The calendar bounds these lists."""
+
+    pairs: DataFrame
+    customers: DataFrame
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> "BuyingDates":
+        """Condense the purchases once, for examples at any number of cutoffs."""
+        dates = F.collect_set("invoice_date").alias("dates")
+        return cls(*(materialize(lines.groupBy(*keys).agg(dates), "buying-dates") for keys in (PAIR, CUSTOMER)))
+
+    def examples(self, cutoff: dt.date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+        """One row per pair that had been bought by ``cutoff``, with the ``FEATURES`` as they stood on that day.
+
+        Only the label ``bought_again`` looks at later dates: those of the following ``horizon_days``.
+        """
+        ages = F.transform("dates", lambda date: F.datediff(F.lit(cutoff), date))
+        pairs, customers = (
+            rows.where(F.array_min("dates") <= cutoff).withColumn("_ages", F.filter(ages, lambda age: age >= 0))
+            for rows in (self.pairs, self.customers)
+        )
+        products = pairs.groupBy("product_id").agg(
+            F.log1p(F.count("*")).alias("product_customers"),
+            F.avg((F.size("_ages") > 1).cast("double")).alias("product_reorder_share"),
+        )
+        bought_again = F.exists(ages, lambda age: age.between(-horizon_days, -1)).cast("int").alias("bought_again")
+        examples = pairs.select(*PAIR, bought_again, *_rhythm("pair"))
+        examples = attach(attach(examples, customers.select(*CUSTOMER, *_rhythm("customer")), CUSTOMER), products, PRODUCT)
+        return examples.withColumn("pair_share_of_days", F.exp(F.col("pair_days_in_year") - F.col("customer_days_in_year")))
 
 
 def _rhythm(level: str) -> list[Column]:

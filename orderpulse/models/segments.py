@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.functions.numeric import damped, money_total
-from orderpulse.operators.features.history import PurchaseHistory
 from orderpulse.operators.rating import with_min_max_scaled
 from orderpulse.sources.scratch import materialize
 
@@ -16,14 +15,14 @@ MEASURES = ("days_from_last_order", "order_count", "product_count", "revenue")
 STARTS = 3
 
 
-def customer_measures(history: PurchaseHistory) -> DataFrame:
-    """Per customer: the days from their last order to anyone's latest, their orders, products and revenue."""
-    today = history.lines.agg(F.max("invoice_date")).scalar()
-    orders = history.lines.groupBy("customer_id", "invoice", "invoice_date").agg(F.sum("price").alias("price"))
+def customer_measures(lines: DataFrame) -> DataFrame:
+    """Per customer of the purchases: the days since their last order, their orders, products and revenue."""
+    today = lines.agg(F.max("invoice_date")).scalar()
+    orders = lines.groupBy("customer_id", "invoice", "invoice_date").agg(F.sum("price").alias("price"))
     customers = orders.groupBy("customer_id").agg(
         F.max("invoice_date").alias("_last"), F.count("*").alias("order_count"), money_total("price").alias("revenue")
     )
-    ranges = history.pairs.groupBy("customer_id").agg(F.count("*").alias("product_count"))
+    ranges = lines.groupBy("customer_id").agg(F.count_distinct("product_id").alias("product_count"))
     measured = customers.join(ranges, "customer_id").withColumn("days_from_last_order", F.datediff(today, "_last"))
     return measured.select("customer_id", *MEASURES)
 

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderpulse.functions.numeric import exact_mean, nan_to_null, total
-from orderpulse.operators.medians import aggregate_with_medians
-from orderpulse.operators.skew import attach
+from orderpulse.operators.medians import aggregate_small_groups, aggregate_with_medians
+from orderpulse.operators.skew import attach, per_group
 
 MEASURES = ("price", "quantity", "margin")
 STATISTICS = ("mean", "sum", "max", "min", "median")
@@ -51,20 +51,27 @@ def dayorder_features(
     keys = [customer, date]
     carry = [name for name in lines.columns if name not in keys] if carry is None else carry
     types = dict(lines.dtypes)
-    values = {f"_{name}": nan_to_null(name) if types[name] in ("float", "double") else F.col(name) for name in measures}
+    if types.get(date) != "date":
+        raise ValueError(f"{date} must be a column of dates")
+    values = {f"_{name}": _measured(name, types[name]) for name in measures}
     wanted = {f"{measure}_{statistic}": (f"_{measure}", statistic) for measure in measures for statistic in statistics}
 
     aggregates = [F.max_by(name, line_order).alias(name) for name in carry]
     aggregates += [_AGGREGATES[kind](value).alias(name) for name, (value, kind) in wanted.items() if kind != "median"]
     medians = {name: value for name, (value, kind) in wanted.items() if kind == "median"}
-    days = aggregate_with_medians(dated_lines(lines, customer, date).withColumns(values), keys, aggregates, medians)
 
     history = Window.partitionBy(customer).orderBy(date)
     features = []
     for name in wanted:
         features.append(F.col(name).cast("double").alias(f"{name}_per_dayorder"))
         features.append((F.col(name) - F.lag(name).over(history)).cast("double").alias(f"{name}_difference"))
-    return days.select(*keys, *carry, *features, order_gap(customer, date).alias("time_difference"))
+    columns = [*keys, *carry, *features, order_gap(customer, date).alias("time_difference")]
+    return per_group(
+        dated_lines(lines, customer, date).withColumns(values),
+        [customer],
+        lambda ordinary: aggregate_small_groups(ordinary, keys, aggregates, medians).select(*columns),
+        lambda heavy: aggregate_with_medians(heavy, keys, aggregates, medians).select(*columns),
+    )
 
 
 def with_dayorder_features(
@@ -78,3 +85,10 @@ def with_dayorder_features(
     """Give every dated line the :func:`dayorder_features` of its day."""
     days = dayorder_features(lines, measures, statistics, customer=customer, date=date, carry=())
     return attach(dated_lines(lines, customer, date), days, [customer, date])
+
+
+def _measured(name: str, data_type: str) -> Column:
+    """A measure in a form whose sums and differences are safe: no NaN, and whole numbers at full width."""
+    if data_type in ("float", "double"):
+        return nan_to_null(name)
+    return F.col(name).cast("bigint") if data_type.endswith("int") else F.col(name)

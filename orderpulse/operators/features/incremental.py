@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.functions.numeric import total
-from orderpulse.operators.features.history import PAIR, is_purchase
+from orderpulse.operators.features.grains import PAIR, is_purchase
 
 PAIR_DAY = (*PAIR, "invoice_date")
 COUNTERS = ("purchase_dates", "order_count", "line_count", "quantity_sum")

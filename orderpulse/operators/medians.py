@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderpulse.functions.numeric import quantile
 from orderpulse.operators.ordering import running_totals
-from orderpulse.operators.skew import attach, split_heavy
+from orderpulse.operators.skew import attach, per_group
 from orderpulse.sources.scratch import materialize
 
 
@@ -42,17 +41,25 @@ def aggregate_with_medians(
 ) -> DataFrame:
     """Group by ``keys``, with ``aggregates`` and the medians that ``medians`` maps names to columns for.
 
-    Ordinary groups sort their few values inside the same aggregation. Heavy ones take the histogram route.
+    Ordinary groups are sorted in one task each. Heavy ones take the histogram route.
     """
     if not medians:
         return rows.groupBy(*keys).agg(*aggregates)
 
-    ordinary, heavy = split_heavy(rows, keys)
-    lists = [F.sort_array(F.collect_list(F.col(column).cast("double"))).alias(name) for name, column in medians.items()]
-    result = ordinary.groupBy(*keys).agg(*aggregates, *lists)
-    result = result.withColumns({name: quantile(F.col(name), 0.5) for name in medians})
-    if heavy is None:
-        return result
+    def from_histograms(heavy: DataFrame) -> DataFrame:
+        groups = heavy.groupBy(*keys).agg(*aggregates) if aggregates else heavy.select(*keys).distinct()
+        return attach(groups, weighted_medians(heavy, keys, medians, F.lit(1)), keys)
 
-    groups = heavy.groupBy(*keys).agg(*aggregates) if aggregates else heavy.select(*keys).distinct()
-    return result.unionByName(attach(groups, weighted_medians(heavy, keys, medians, F.lit(1)), keys))
+    return per_group(rows, keys, lambda small: aggregate_small_groups(small, keys, aggregates, medians), from_histograms)
+
+
+def aggregate_small_groups(
+    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], medians: Mapping[str, str]
+) -> DataFrame:
+    """:func:`aggregate_with_medians` for groups that are known to fit a task.
+
+    The medians are taken in a window first, which lets the aggregation itself run as generated code.
+    """
+    group = Window.partitionBy(*keys)
+    measured = rows.withColumns({name: F.median(F.col(column).cast("double")).over(group) for name, column in medians.items()})
+    return measured.groupBy(*keys).agg(*aggregates, *(F.max(name).alias(name) for name in medians))

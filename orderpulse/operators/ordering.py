@@ -1,12 +1,12 @@
 """Positions, running totals and best rows, exact for groups of any size."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderpulse.operators.skew import attach, split_heavy
+from orderpulse.operators.skew import Step, attach, per_group
 from orderpulse.sources.scratch import materialize
 
 # Spark's increasing id holds the partition number above this many bits, and the row's place below.
@@ -32,38 +32,40 @@ def number_all(rows: DataFrame, order: Sequence[Column | str], name: str) -> Dat
 
 
 def number_within(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], condense: Step = lambda rows: rows
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the group's size as ``group_rows``.
 
     ``condense`` may first merge rows within groups; for ordinary groups it shares the window's shuffle.
-    After it, ``order`` must have no ties. A heavy group is cut into ranges of the order, and each range
-    counts on from the ranges before it.
+    After it, ``order`` must have no ties.
     """
-    ordinary, heavy = split_heavy(rows, keys)
-    numbered = _window_totals(condense(ordinary.repartition(*keys)), keys, order, F.lit(1))
-    if heavy is not None:
-        ranged = _with_range_offsets(_in_sorted_ranges(condense(heavy), [*keys, *order]), keys, F.lit(1))
-        position = F.col("_before") + F.col("_index") - F.col("_first_index") + 1
-        numbered = numbered.unionByName(ranged.withColumn("running_total", position).select(*numbered.columns))
-    return numbered.withColumnsRenamed({"running_total": "position", "group_total": "group_rows"})
+
+    def in_windows(ordinary: DataFrame) -> DataFrame:
+        counted = _window_totals(condense(ordinary), keys, order, F.lit(1))
+        return counted.withColumnsRenamed({"running_total": "position", "group_total": "group_rows"})
+
+    return per_group(rows, keys, in_windows, lambda heavy: number_in_ranges(condense(heavy), keys, order))
+
+
+def number_in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """:func:`number_within` for heavy groups: each is cut into ranges, which count on from those before them."""
+    ranged = _with_range_offsets(_in_sorted_ranges(rows, [*keys, *order]), keys, F.lit(1))
+    position = F.col("_before") + F.col("_index") - F.col("_first_index") + 1
+    return ranged.select(*rows.columns, position.alias("position"), F.col("group_total").alias("group_rows"))
 
 
 def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
     """Add the group's weight up to each row (``running_total``) and in all (``group_total``).
 
-    ``order`` must have no ties. Heavy groups are cut into ranges as in :func:`number_within`.
+    ``order`` must have no ties. Heavy groups are cut into ranges as in :func:`number_in_ranges`.
     """
-    ordinary, heavy = split_heavy(rows, keys)
-    totals = _window_totals(ordinary, keys, order, weight)
-    if heavy is None:
-        return totals
-    ranged = _with_range_offsets(_in_sorted_ranges(heavy, [*keys, *order]), keys, weight)
-    running_total = F.col("_before") + F.sum(weight).over(Window.partitionBy(*keys, "_range").orderBy("_index"))
-    return totals.unionByName(ranged.withColumn("running_total", running_total).select(*totals.columns))
+
+    def in_ranges(heavy: DataFrame) -> DataFrame:
+        ranged = _with_range_offsets(_in_sorted_ranges(heavy, [*keys, *order]), keys, weight)
+        within_range = F.sum(weight).over(Window.partitionBy(*keys, "_range").orderBy("_index"))
+        return ranged.select(*rows.columns, (F.col("_before") + within_range).alias("running_total"), "group_total")
+
+    return per_group(rows, keys, lambda ordinary: _window_totals(ordinary, keys, order, weight), in_ranges)
 
 
 def _window_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:

@@ -25,8 +25,8 @@ from orderpulse.operators.skew import attach, max_group_rows, spread
 
 MAX_MATRIX_ITEMS_SETTING = "spark.orderpulse.maxMatrixItems"
 
-# The square of this many items, in doubles, is 128 MiB.
-DEFAULT_MAX_MATRIX_ITEMS = 4096
+# The square of this many items, in doubles, is 72 MB.
+DEFAULT_MAX_MATRIX_ITEMS = 3000
 
 # The matrix cells that a task multiplies at a time, few enough to stay in the processor's cache.
 BLOCK_CELLS = 500_000

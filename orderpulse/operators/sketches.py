@@ -1,12 +1,12 @@
 """Estimates from sketches: summaries of fixed size that merge on the map side, whatever the skew."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderpulse.functions.dates import month_index, month_label
 from orderpulse.functions.numeric import upper_fence
 from orderpulse.operators.cooccurrence import ITEM_PAIR, count_cooccurrence
-from orderpulse.operators.features.history import PurchaseHistory
+from orderpulse.operators.features.grains import PAIR, buying_days
 from orderpulse.operators.skew import attach, spread
 from orderpulse.sources.scratch import materialize
 
@@ -40,29 +40,31 @@ def monthly_profile(lines: DataFrame) -> DataFrame:
         .groupBy("period")
         .agg(
             F.sum("line_count").alias("line_count"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
+            *(_distinct_estimate(F.hll_union_agg(name)).alias(name) for name in counted),
         )
     )
 
 
-def monthly_customer_sketches(history: PurchaseHistory) -> DataFrame:
+def monthly_customer_sketches(lines: DataFrame) -> DataFrame:
     """Per product and ``month_end``: the exact ``line_count`` and a sketch of the ``customers``."""
-    months = history.lines.groupBy("product_id", F.last_day("invoice_date").alias("month_end"))
+    months = lines.groupBy("product_id", F.last_day("invoice_date").alias("month_end"))
     return months.agg(F.count("*").alias("line_count"), F.hll_sketch_agg("customer_id", HLL_BITS).alias("customers"))
 
 
 def rolling_reach(sketches: DataFrame, months: int = 12) -> DataFrame:
     """From monthly sketches alone: each product's distinct customers in the month and the months before it."""
     recent = Window.partitionBy("product_id").orderBy(month_index(F.col("month_end"))).rangeBetween(1 - months, 0)
-    reach = F.hll_sketch_estimate(F.hll_union_agg("customers").over(recent))
-    return sketches.select("product_id", "month_end", "line_count", reach.alias("reach"))
+    merged = sketches.withColumn("customers", F.hll_union_agg("customers").over(recent))
+    return merged.select("product_id", "month_end", "line_count", _distinct_estimate(F.col("customers")).alias("reach"))
 
 
-def product_gap_fences(history: PurchaseHistory) -> DataFrame:
+def product_gap_fences(lines: DataFrame) -> DataFrame:
     """Per product: estimated quartiles of its customers' reorder gaps, and the fence for an unusual gap."""
-    quartiles = F.percentile_approx(F.col("gap").cast("double"), [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
+    gap = F.datediff("invoice_date", "previous_date").cast("double")
+    quartiles = F.percentile_approx(gap, [0.25, 0.5, 0.75], QUANTILE_ACCURACY)
     return (
-        history.pair_days.where(F.col("previous_date").isNotNull())
+        buying_days(lines, PAIR)
+        .where(F.col("previous_date").isNotNull())
         .groupBy("product_id")
         .agg(F.count("*").alias("gap_count"), quartiles.alias("_quartiles"))
         .withColumns({name: F.col("_quartiles")[index] for index, name in enumerate(("q1", "median_gap", "q3"))})
@@ -87,11 +89,16 @@ def strongly_similar_items(ratings: DataFrame, min_jaccard: float = 0.3) -> Data
     return pairs.select(*ITEM_PAIR, jaccard.alias("jaccard")).where(F.col("jaccard") >= min_jaccard)
 
 
+def _distinct_estimate(sketch: Column) -> Column:
+    """Merged with itself, a sketch forgets the order of its values, so only their set decides the estimate."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _band_buckets(ratings: DataFrame) -> DataFrame:
     """Every item's ``bucket`` in each band.
 
-    A rating is hashed only once. Each min-hash then puts the bins in an order of its own and takes the
-    user of the item's first filled bin (Shrivastava, "Optimal Densification for Fast and Accurate Minwise Hashing").
+    A rating is hashed only once, as in Li et al., "One Permutation Hashing". Each min-hash then
+    puts the bins in an order of its own and takes the user of the item's first filled bin.
     """
     user = F.xxhash64("user_id")
     bins = ratings.groupBy("item_id", F.pmod(user, F.lit(USER_BINS)).alias("bin")).agg(F.min(user).alias("user"))

@@ -5,7 +5,7 @@ whole group only if the calendar bounds that group, or :func:`split_heavy` has m
 return to their rows through :func:`attach`.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -17,6 +17,11 @@ from orderpulse.sources.scratch import materialize
 MAX_GROUP_ROWS_SETTING = "spark.orderpulse.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
 
+# Up to this many heavy keys are broadcast; more are joined like any other summary.
+MAX_BROADCAST_KEYS = 1_000_000
+
+Step = Callable[[DataFrame], DataFrame]
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task may sort or hold."""
@@ -49,6 +54,20 @@ def split_heavy(rows: DataFrame, keys: Sequence[str], max_rows: int | None = Non
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     too_large = F.col("_rows") > (max_rows or max_group_rows(rows.sparkSession))
     heavy_keys = materialize(sizes.where(too_large).select(*keys), "heavy-keys")
-    if heavy_keys.isEmpty():
+    heavy_count = heavy_keys.count()
+    if not heavy_count:
         return rows, None
+    if heavy_count <= MAX_BROADCAST_KEYS:
+        heavy_keys = F.broadcast(heavy_keys)
     return attach(rows, heavy_keys, keys, "left_anti"), attach(rows, heavy_keys, keys, "left_semi")
+
+
+def per_group(rows: DataFrame, keys: Sequence[str], gathered: Step, scattered: Step) -> DataFrame:
+    """Compute one result in two ways, by the size of the group.
+
+    ``gathered`` gets the ordinary groups, each whole in one task, so its windows and groupings need
+    no further shuffle. ``scattered`` gets the heavy groups, if there are any, and must keep them spread.
+    """
+    ordinary, heavy = split_heavy(rows, keys)
+    result = gathered(ordinary.repartition(*keys))
+    return result if heavy is None else result.unionByName(scattered(heavy))

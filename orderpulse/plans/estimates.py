@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderpulse.operators import sketches
-from orderpulse.operators.features.history import PurchaseHistory
+from orderpulse.operators.features.grains import purchases
 from orderpulse.sources.tables import OutputFolder, read_table
 
 
@@ -16,13 +16,13 @@ def product_reach_approx(
     spark: SparkSession, data_dir: str, *, months: int = 12, output_dir: str | None = None
 ) -> DataFrame:
     """Estimate each product's distinct customers over rolling months, from the stored ``monthly_sketches``."""
-    summaries = sketches.monthly_customer_sketches(PurchaseHistory(read_table(spark, data_dir, "invoice_lines")))
+    summaries = sketches.monthly_customer_sketches(purchases(read_table(spark, data_dir, "invoice_lines")))
     return sketches.rolling_reach(OutputFolder(spark, output_dir).publish("monthly_sketches", summaries), months)
 
 
 def product_gap_fence_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the quartiles of each product's reorder gaps, and the fence beyond which a gap is unusual."""
-    return sketches.product_gap_fences(PurchaseHistory(read_table(spark, data_dir, "invoice_lines")))
+    return sketches.product_gap_fences(purchases(read_table(spark, data_dir, "invoice_lines")))
 
 
 def similar_items_approx(spark: SparkSession, data_dir: str) -> DataFrame:

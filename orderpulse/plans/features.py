@@ -7,100 +7,100 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.functions.dates import utc_midnight
-from orderpulse.operators.features import incremental, orders, reorders, table, timing
-from orderpulse.operators.features.history import PAIR, PurchaseHistory
+from orderpulse.operators.features import incremental, orders, reorders, seasonality, table, timing
+from orderpulse.operators.features.grains import PAIR, pair_totals, purchases
 from orderpulse.operators.features.preference import pair_preferences
-from orderpulse.operators.features.seasonality import SEASON_COLUMNS, with_seasonality
 from orderpulse.plans.defaults import LOAD_BOUNDARIES
 from orderpulse.sources.scratch import materialize
 from orderpulse.sources.tables import OutputFolder, read_table
 
 
-def _history(spark: SparkSession, data_dir: str) -> PurchaseHistory:
-    return PurchaseHistory(read_table(spark, data_dir, "invoice_lines"))
+def _purchases(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return purchases(read_table(spark, data_dir, "invoice_lines"), *columns)
 
 
 def line_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every line the previous purchase date and the gap of its customer, its pair and its product."""
     grains = ("customer", "customer_product", "product")
     columns = [f"{feature}_{grain}" for grain in grains for feature in ("previous_purchase_date", "time_diff")]
-    return timing.line_time_features(_history(spark, data_dir)).select("line_id", *columns, "reordered")
+    return timing.line_time_features(_purchases(spark, data_dir, "line_id")).select("line_id", *columns, "reordered")
 
 
 def order_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """List all orders with a dense id, their size and their calendar attributes."""
-    return orders.order_register(_history(spark, data_dir)).withColumns(orders.calendar_columns())
+    return orders.order_register(_purchases(spark, data_dir, "line_id")).withColumns(orders.calendar_columns())
 
 
 def line_order_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each line's invoice within its customer's history, from both ends, and within its product's."""
-    history = _history(spark, data_dir)
-    numbered = orders.with_order_numbers(history.lines, history)
+    numbered = orders.line_order_numbers(_purchases(spark, data_dir, "line_id"))
     return numbered.select("line_id", "order_number", "order_number_back", "product_order_number")
 
 
 def pair_date_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every pair its first date, last date, buying days and span, and those of its customer and product."""
-    return timing.pair_date_spans(_history(spark, data_dir))
+    return timing.pair_date_spans(_purchases(spark, data_dir))
 
 
 def customer_habits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each customer: orders, basket size, favourite weekday, range and share of reordered products."""
-    history = _history(spark, data_dir)
-    return orders.order_habits(history).join(reorders.customer_reorder_summary(history), "customer_id")
+    lines = _purchases(spark, data_dir)
+    return orders.order_habits(lines).join(reorders.customer_reorder_summary(pair_totals(lines)), "customer_id")
 
 
 def customer_reorder_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each customer's once-only and reordered products, in one row for each kind that they have."""
-    summary = reorders.split_by_reorder_flag(reorders.customer_reorder_summary(_history(spark, data_dir)))
-    return summary.select("customer_id", "reorder_flag", "total_not_reordered_customer", "total_reordered_customer")
+    summary = reorders.customer_reorder_summary(pair_totals(_purchases(spark, data_dir)))
+    kinds = reorders.split_by_reorder_flag(summary)
+    return kinds.select("customer_id", "reorder_flag", "total_not_reordered_customer", "total_reordered_customer")
 
 
 def product_reorder_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each product's orders and customers, and how many of those came back for it."""
-    return reorders.product_reorder_summary(_history(spark, data_dir))
+    return reorders.product_reorder_summary(pair_totals(_purchases(spark, data_dir)))
 
 
 def pair_reorder_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often and in what quantities each customer has bought each product since first trying it."""
-    history = _history(spark, data_dir)
-    ratios = reorders.pair_reorder_ratios(history).select(
+    return reorders.pair_reorder_features(_purchases(spark, data_dir, "quantity")).select(
         *PAIR,
         "product_reordered_by_customer",
         "cxp_times_bought",
         "cxp_first_order_number",
         "order_range",
         "uxp_reorder_ratio",
+        "mean_quantity_cxp",
+        "median_quantity_cxp",
+        "max_quantity_cxp",
     )
-    return ratios.join(reorders.pair_quantities(history), list(PAIR))
 
 
 def product_reorder_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise per product the mean and median reorder behaviour of its buyers, weighted by their lines."""
-    ratios = reorders.pair_reorder_ratios(_history(spark, data_dir))
+    ratios = reorders.pair_reorder_ratios(_purchases(spark, data_dir))
     ratios = materialize(ratios.select("product_id", "line_count", *reorders.PAIR_MEASURES), "pair-ratios")
     return reorders.product_reorder_statistics(ratios)
 
 
 def customer_gap_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise per customer the gaps between purchases at customer, product and pair level."""
-    return timing.customer_gap_statistics(_history(spark, data_dir))
+    return timing.customer_gap_statistics(_purchases(spark, data_dir))
 
 
 def line_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every line how much of its customer's and its pair's ordering falls in that quarter and month."""
-    history = _history(spark, data_dir)
-    return with_seasonality(history.lines, history).select("line_id", *SEASON_COLUMNS)
+    lines = _purchases(spark, data_dir, "line_id", "posting_month")
+    return seasonality.line_seasonality(lines).select("line_id", *seasonality.SEASON_COLUMNS)
 
 
 def preference_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score from 1 to 5 how strongly each customer prefers each product that they bought."""
-    return pair_preferences(_history(spark, data_dir))
+    return pair_preferences(_purchases(spark, data_dir))
 
 
 def reorders_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the products that a still active customer used to buy regularly and has stopped buying."""
-    return timing.overdue_reorders(_history(spark, data_dir))
+    return timing.overdue_reorders(_purchases(spark, data_dir))
 
 
 def sales_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderpulse.operators import item_graph
 from orderpulse.operators.cooccurrence import nearest_items, similar_pairs
-from orderpulse.operators.features.history import ORDER, is_purchase
+from orderpulse.operators.features.grains import ORDER, purchases
 from orderpulse.sources.scratch import materialize
 from orderpulse.sources.tables import read_table
 
@@ -33,6 +33,6 @@ def item_centrality(spark: SparkSession, data_dir: str, *, k: int = NEIGHBOURS)
 
 def bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how often two products stand in the same order, for cross-selling at order entry."""
-    lines = read_table(spark, data_dir, "invoice_lines").where(is_purchase())
+    lines = purchases(read_table(spark, data_dir, "invoice_lines"))
     pairs = similar_pairs(lines.withColumnRenamed("product_id", "item_id"), ORDER)
     return pairs.withColumnsRenamed({"item_id": "product_id", "other_item_id": "other_product_id"})

@@ -12,7 +12,7 @@ from orderpulse.models.item_similarity import LIST_LENGTH
 from orderpulse.models.linear import LinearModel
 from orderpulse.models.rating_biases import RatingPredictor
 from orderpulse.models.rating_tuning import search_rating_settings
-from orderpulse.operators.features.history import PAIR, PurchaseHistory
+from orderpulse.operators.features.grains import PAIR, purchases
 from orderpulse.operators.panel import with_lags
 from orderpulse.operators.splits import DEFAULT_SEED, RATING_COLUMNS, Split
 from orderpulse.plans.defaults import CHURN_LABELS_UNTIL, PANEL_SCORED_FROM, RATINGS_HELD_OUT_FROM, REORDER_CUTOFF
@@ -35,7 +35,7 @@ def churn_classifier(
     lagged = with_lags(read_table(spark, data_dir, "customer_months"))
     months = materialize(lagged.withColumns(features).select(*PANEL_KEY, "risk", *features), "panel-features")
     month, path = F.col("date_to_check"), OutputFolder(spark, output_dir).path("model")
-    LinearModel.fit_logistic(months.where(month <= learn_until), list(features), F.col("risk")).save(spark, path)
+    LinearModel.fit_logistic(months.where(month <= learn_until), list(features), F.col("risk") == 1).save(spark, path)
     probability = LinearModel.load(spark, path).probability()
     return months.where(month >= score_from).select(*PANEL_KEY, "risk", probability.alias("probability"))
 
@@ -66,13 +66,13 @@ def reorder_classifier(
 
     The model learns the same question one horizon earlier, whose answers are all known at ``cutoff``.
     """
-    history = PurchaseHistory(read_table(spark, data_dir, "invoice_lines"), keep=("pairs",))
-    earlier = reorder.reorder_examples(history, cutoff - dt.timedelta(days=horizon_days), horizon_days)
+    history = reorder.BuyingDates.of(purchases(read_table(spark, data_dir, "invoice_lines")))
+    earlier = history.examples(cutoff - dt.timedelta(days=horizon_days), horizon_days)
     path = OutputFolder(spark, output_dir).path("model")
     model = LinearModel.fit_logistic(materialize(earlier, "reorder-examples"), reorder.FEATURES, F.col("bought_again"))
     model.save(spark, path)
     probability = LinearModel.load(spark, path).probability().alias("probability")
-    return reorder.reorder_examples(history, cutoff, horizon_days).select(*PAIR, "bought_again", probability)
+    return history.examples(cutoff, horizon_days).select(*PAIR, "bought_again", probability)
 
 
 def factor_recommender(
@@ -90,7 +90,7 @@ def rating_predictor(spark: SparkSession, data_dir: str, *, learn_before: dt.dat
 
 def customer_segments(spark: SparkSession, data_dir: str, *, count: int = 5, seed: int = DEFAULT_SEED) -> DataFrame:
     """Divide the customers into ``count`` segments of similar recency, orders, product range and revenue."""
-    measures = segments.customer_measures(PurchaseHistory(read_table(spark, data_dir, "invoice_lines")))
+    measures = segments.customer_measures(purchases(read_table(spark, data_dir, "invoice_lines"), "price"))
     return segments.with_segments(measures, count, seed)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderpulse.functions.dates import month_label
 from orderpulse.functions.numeric import money_total, total
 from orderpulse.operators import audit, exports
-from orderpulse.operators.features.history import is_purchase
+from orderpulse.operators.features.grains import is_purchase
 from orderpulse.plans.defaults import REPORTING_DATE
 from orderpulse.sources.sales_files import RAW_RECORD, read_sales_files
 from orderpulse.sources.scratch import materialize

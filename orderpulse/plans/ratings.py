@@ -5,11 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.functions.numeric import exact_mean
 from orderpulse.operators import rating, splits
-from orderpulse.operators.features.history import CUSTOMER, PAIR, PurchaseHistory
-from orderpulse.operators.features.timing import with_day_gaps
-from orderpulse.operators.skew import attach
+from orderpulse.operators.features.grains import PAIR
 from orderpulse.operators.splits import DEFAULT_SEED, RATING_COLUMNS, TRAIN_SHARES
 from orderpulse.sources.scratch import materialize
 from orderpulse.sources.tables import OutputFolder, read_table
@@ -40,15 +37,8 @@ def rating_with_fallbacks(
     decay_days: float = FALLBACK_DECAY_DAYS,
 ) -> DataFrame:
     """Rate the lines without margins, line quantities or order counts, from each signal's second choice."""
-    history = PurchaseHistory(read_table(spark, data_dir, "invoice_lines"))
-    pairs = history.lines.groupBy(*PAIR).agg(
-        F.count_distinct("invoice_date").alias("total_transaction_dates_cxp"),
-        exact_mean("quantity").alias("mean_quantity_cxp"),
-    )
-    features = with_day_gaps(attach(history.lines, pairs, PAIR), history.customer_days, CUSTOMER, "customer").select(
-        "line_id", "total_transaction_dates_cxp", "time_diff_customer", "mean_quantity_cxp", "price", "cost"
-    )
-    rated = rating.with_implicit_rating(materialize(features, "rating-features"), weights, decay_days)
+    features = rating.substitute_features(read_table(spark, data_dir, "invoice_lines"))
+    rated = rating.with_implicit_rating(features, weights, decay_days)
     return rated.select(
         "line_id", "score_freq", "score_recency", "score_quantity", "score_monetary", "combined_raw", "rating"
     )

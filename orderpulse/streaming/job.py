@@ -1,7 +1,7 @@
 """What all streaming jobs share: how they start, resume, and apply each batch exactly once.
 
 Lines are posted up to years late and still have to count, so no job sets a watermark. Running
-aggregates live in Spark's state store, on disk, and a batch costs what it changes.
+aggregates live in Spark's state store, on disk, and a batch writes only the rows that it changes.
 """
 
 from abc import ABC, abstractmethod

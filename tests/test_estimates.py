@@ -4,10 +4,12 @@ import math
 
 import pytest
 
+from orderpulse.operators.sketches import monthly_profile, strongly_similar_items
 from orderpulse.plans import estimates, recommendations
 from orderpulse.plans.features_sql import PURCHASES
 from orderpulse.plans.items_sql import similarities
 from orderpulse.plans.recommendations_sql import best, scores
+from orderpulse.sources.tables import read_table
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -33,6 +35,11 @@ def test_monthly_profile(spark, data_dir):
         assert close(periods[f"{name}_count"], periods[f"{name}s"], 0.05, 2).all()
 
 
+def test_repeats_and_row_order_change_no_estimate(spark, large_dir):
+    lines = read_table(spark, large_dir, "invoice_lines")
+    assert_same_rows(monthly_profile(lines.union(lines).repartition(5)), monthly_profile(lines))
+
+
 def test_rolling_reach(spark, data_dir):
     sql = f"""
     SELECT * FROM found FULL JOIN (
@@ -76,10 +83,11 @@ def test_strongly_similar_items(spark, data_dir):
     assert (listed.estimate - listed.truth).abs().max() <= 0.1
 
 
-def test_similar_items_do_not_depend_on_the_run(spark, odd_dir, configure):
-    first = estimates.similar_items_approx(spark, odd_dir).toArrow()
-    configure({"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    assert_same_rows(estimates.similar_items_approx(spark, odd_dir), first, tolerance=0)
+def test_items_with_more_users_than_a_sketch_holds(spark):
+    ratings = spark.range(60_000).selectExpr("id div 20000 AS item_id", "id - id div 20000 * 12000 AS user_id")
+    found = strongly_similar_items(ratings.coalesce(1)).toArrow()
+    assert sorted(zip(*found.to_pydict().values())) == [(0, 1, pytest.approx(3 / 7, abs=0.05)), (1, 2, pytest.approx(3 / 7, abs=0.05))]
+    assert_same_rows(strongly_similar_items(ratings.repartition(5)), found, tolerance=0)
 
 
 def test_rough_lists_reach_nearly_the_best_scores(spark, data_dir):

@@ -6,7 +6,6 @@ import pytest
 
 from orderpulse.operators import rating
 from orderpulse.operators.features import orders
-from orderpulse.operators.features.history import PurchaseHistory
 from orderpulse.operators.features.preference import with_preference_score
 from orderpulse.plans.features import apply_load
 from orderpulse.sources.stored import KeyedTable
@@ -18,16 +17,15 @@ from tests.tables import NAN, days_ago, frame, ledger, line
 
 def test_the_earliest_of_equally_busy_weekdays_wins(spark):
     tuesday, friday = 0, 4
-    history = PurchaseHistory(frame(spark, "invoice_lines", ledger(*(line(age=age) for age in (friday, tuesday) * 2))))
-    assert rows_of(orders.order_habits(history), "dow_with_most_orders_per_customer") == [(1,)]
+    lines = frame(spark, "invoice_lines", ledger(*(line(age=age) for age in (friday, tuesday) * 2)))
+    assert rows_of(orders.order_habits(lines), "dow_with_most_orders_per_customer") == [(1,)]
 
 
 def test_an_invoice_over_several_dates_is_several_orders_with_one_number(spark):
-    lines = ledger(line(age=5, invoice=1), line(age=9, invoice=2), line(age=1, invoice=2))
-    history = PurchaseHistory(frame(spark, "invoice_lines", lines))
-    numbered = orders.with_order_numbers(history.lines, history)
+    lines = frame(spark, "invoice_lines", ledger(line(1, 5, invoice=1), line(1, 9, invoice=2), line(1, 1, invoice=2)))
+    numbered = orders.line_order_numbers(lines)
     assert rows_of(numbered, "line_id", "order_number", "order_number_back") == [(1, 2, 1), (2, 1, 2), (3, 1, 2)]
-    assert rows_of(orders.order_register(history), "order_id", "invoice") == [(1, 1), (2, 2), (3, 2)]
+    assert rows_of(orders.order_register(lines), "order_id", "invoice") == [(1, 1), (2, 2), (3, 2)]
 
 
 def test_preference_assumes_absent_features_and_passes_nulls_on(spark):
