@@ -49,6 +49,11 @@ def weighted_mean(value: Column, weight: Column) -> Column:
     return ratio(F.sum(value.cast("double") * weight), F.sum(weight))
 
 
+def array_sum(values: Column) -> Column:
+    """The sum of an array of numbers, 0 for an empty one."""
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+
 def quantile(sorted_values: Column, share: float) -> Column:
     """The linearly interpolated quantile of an ascending array; null for an empty one."""
     position = (F.size(sorted_values) - 1) * share

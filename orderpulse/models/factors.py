@@ -12,10 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.operators.affinity import USER_ITEM
-from orderpulse.operators.arrays import best_columns, list_layout
+from orderpulse.operators.arrays import BLOCK_CELLS, best_columns, list_layout
 from orderpulse.operators.ordering import number_all, top_k
-from orderpulse.operators.scoring import BLOCK_CELLS
-from orderpulse.operators.skew import attach, max_group_rows
+from orderpulse.operators.skew import attach, max_group_rows, shuffle_partitions
 from orderpulse.sources.scratch import materialize
 
 # Training cuts users and items into blocks of about this many user-item pairs.
@@ -52,7 +51,7 @@ class FactorRecommender:
         if not pair_count:
             return cls(*(side.withColumn("features", F.array().cast("array<float>")) for side in (users, items)), seen)
 
-        blocks = min(pair_count // PAIRS_PER_BLOCK + 2, int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        blocks = min(pair_count // PAIRS_PER_BLOCK + 2, shuffle_partitions(ratings.sparkSession))
         model = ALS(
             ratingCol="strength",
             implicitPrefs=True,
@@ -75,8 +74,8 @@ class FactorRecommender:
         """
         slice_items = max_group_rows(self.items.sparkSession)
         firsts = range(1, max(self.items.count(), 1) + 1, slice_items)
-        winners = reduce(DataFrame.unionByName, (self._best_of_slice(first, first + slice_items - 1, k) for first in firsts))
-        best = top_k(winners, ["user_id"], [F.desc("score"), "item_id"], k)
+        winners = [self._best_of_slice(first, first + slice_items - 1, k) for first in firsts]
+        best = top_k(reduce(DataFrame.unionByName, winners), ["user_id"], [F.desc("score"), "item_id"], k)
         return best.select("user_id", "rank", "item_id", "score")
 
     def _best_of_slice(self, first: int, last: int, k: int) -> DataFrame:
@@ -94,7 +93,8 @@ class FactorRecommender:
 
 def _numbered(ratings: DataFrame, name: str) -> DataFrame:
     ids = number_all(ratings.select(f"{name}_id").distinct(), [f"{name}_id"], name)
-    return ids.withColumn(name, F.coalesce(F.col(name).try_cast("int"), F.raise_error(f"too many {name}s to factorise")))
+    overflow = F.raise_error(f"more {name}s than 32 bits can number")
+    return ids.withColumn(name, F.coalesce(F.col(name).try_cast("int"), overflow))
 
 
 def _pick_items(batches: Iterable[pa.RecordBatch], catalogue: Broadcast, k: int) -> Iterator[pa.RecordBatch]:

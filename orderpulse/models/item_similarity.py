@@ -3,12 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import cached_property, reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.models.saving import saved_model, saving_model
-from orderpulse.operators.affinity import HALF_LIFE_DAYS, USER_ITEM, item_frequencies, user_affinity
+from orderpulse.operators.affinity import HALF_LIFE_DAYS, item_frequencies, user_affinity
 from orderpulse.operators.cooccurrence import (
     ITEM_PAIR,
     SIMILARITIES,
@@ -19,8 +20,7 @@ from orderpulse.operators.cooccurrence import (
     with_similarities,
 )
 from orderpulse.operators.metrics import ranking_metrics
-from orderpulse.operators.ordering import top_k
-from orderpulse.operators.scoring import JoinScorer, MatrixScorer, choose_scorer
+from orderpulse.operators.scoring import JoinScorer, Scorer, choose_scorer
 from orderpulse.operators.skew import attach
 from orderpulse.sources.scratch import scratch_path, write_and_read
 
@@ -83,7 +83,7 @@ class ItemRecommender:
         return both_directions(self.pairs).unionByName(self_pairs(self.items))
 
     @cached_property
-    def scorer(self) -> MatrixScorer | JoinScorer:
+    def scorer(self) -> Scorer:
         """Scores any affinities for this model's items by its similarity measure."""
         return choose_scorer(self._links(self.pairs), self.items, symmetric=True)
 
@@ -101,18 +101,25 @@ class ItemRecommender:
             prediction = low + F.try_divide(prediction - floor, ceiling - floor) * (high - low)
         return best.select("user_id", "rank", "item_id", prediction.alias("prediction"))
 
-    def recommend_roughly(self, k: int = LIST_LENGTH, favourites: int = 12, neighbours: int = 100) -> DataFrame:
-        """Nearly the best ``k`` items with an ``estimate`` of their score, at a bounded cost per user.
+    def recommend_roughly(self, k: int = LIST_LENGTH, neighbours: int = 100, faded: float = 0.02) -> DataFrame:
+        """Nearly the best ``k`` items with an ``estimate`` of their score, from a small part of the scores' terms.
 
-        Only each user's strongest ``favourites`` and each item's nearest ``neighbours`` add to a score.
+        An item leads only to its nearest ``neighbours``, and not at all once its affinity has ``faded``
+        to that share of the user's highest. Users who have seen so many items that the neighbours might
+        not fill their list are scored exactly.
         """
-        nearest = nearest_items(self.pairs, neighbours, self.settings.similarity).drop("rank")
-        scorer = choose_scorer(self._links(nearest), self.items, symmetric=False)
         weights = self._weights()
-        strongest = top_k(weights, ["user_id"], [F.desc("affinity"), "item_id"], favourites).select(*USER_ITEM, "affinity")
-        # The other items stay in the profile with no weight, so that they still count as seen.
-        profiles = weights.select(*USER_ITEM).join(strongest, list(USER_ITEM), "left").fillna({"affinity": 0.0})
-        return scorer.best_items(profiles, k).withColumnRenamed("score", "estimate")
+        users = weights.groupBy("user_id").agg(
+            F.max("affinity").alias("_highest"), (F.count("*") + k > neighbours).alias("_exact")
+        )
+        weights = attach(weights, users, ["user_id"])
+        strong = F.when(F.col("affinity") > faded * F.col("_highest"), F.col("affinity")).otherwise(0.0)
+
+        nearest = nearest_items(self.pairs, neighbours, self.settings.similarity).drop("rank")
+        rough = choose_scorer(self._links(nearest), self.items, symmetric=False)
+        exact = JoinScorer(self._links(self.pairs), item_frequencies(weights.where("_exact")), symmetric=True)
+        lists = rough.best_items(weights.where(~F.col("_exact")).withColumn("affinity", strong), k)
+        return lists.unionByName(exact.best_items(weights.where("_exact"), k)).withColumnRenamed("score", "estimate")
 
     def prospects(self, k: int = LIST_LENGTH) -> DataFrame:
         """For every item, the ``k`` users with the highest ``score`` among those who never had it."""
@@ -124,14 +131,17 @@ class ItemRecommender:
 
     def compare(self, test: DataFrame, k: int = LIST_LENGTH, measures: Sequence[str] = SIMILARITIES) -> DataFrame:
         """The ranking metrics for every ``similarity`` measure, with and without ``time_decay``, from this one fit."""
-        weights = [self._with(time_decay=decay)._weights(test).withColumn("time_decay", F.lit(decay)) for decay in (True, False)]
-        weights = reduce(DataFrame.unionByName, weights)
-        lists = [
-            self._with(similarity=measure).scorer.best_items(weights, k, ["time_decay"]).withColumn("similarity", F.lit(measure))
-            for measure in measures
-        ]
-        variants = [(measure, decay) for measure in measures for decay in (True, False)]
-        return ranking_metrics(reduce(DataFrame.unionByName, lists), test, [k], by=["similarity", "time_decay"], variants=variants)
+        decayed, undecayed = (
+            self._with(time_decay=decay)._weights(test).withColumn("time_decay", F.lit(decay))
+            for decay in (True, False)
+        )
+        lists = []
+        for measure in measures:
+            best = self._with(similarity=measure).scorer.best_items(decayed.unionByName(undecayed), k, ["time_decay"])
+            lists.append(best.withColumn("similarity", F.lit(measure)))
+        variants = list(product(measures, (True, False)))
+        all_lists = reduce(DataFrame.unionByName, lists)
+        return ranking_metrics(all_lists, test, [k], by=["similarity", "time_decay"], variants=variants)
 
     def _with(self, **settings) -> "ItemRecommender":
         return replace(self, settings=replace(self.settings, **settings))

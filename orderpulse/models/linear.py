@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -51,9 +52,7 @@ class LinearModel:
         return 1 / (1 + F.exp(-self.value()))
 
     @classmethod
-    def _fit(
-        cls, estimator: LogisticRegression | LinearRegression, examples: DataFrame, features: Sequence[str], label: Column
-    ) -> "LinearModel":
+    def _fit(cls, estimator: Estimator, examples: DataFrame, features: Sequence[str], label: Column) -> "LinearModel":
         labelled = examples.select(*features, label.cast("double").alias("label")).dropna(subset="label")
         if labelled.isEmpty():
             return cls()

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.functions.numeric import clip, or_zero
+from orderpulse.functions.numeric import array_sum, clip, or_zero
 from orderpulse.models.linear import LinearModel
 from orderpulse.operators.panel import LAG_MONTHS
 
@@ -33,7 +33,7 @@ def cancellation_features() -> dict[str, Column]:
 
 
 def forecast_features() -> dict[str, Column]:
-    """The usual level of the lags, how the latest of them compare with it, and the month. None is the row's own measure."""
+    """The usual level of the lags, how the latest of them compare with it, and the month of the year."""
     lags = range(1, LAG_MONTHS + 1)
     level = _mean(_log_revenues(lags))
     months = {f"month_{month}": (F.col("panel_month") == month).cast("double") for month in range(1, 13)}
@@ -81,7 +81,7 @@ def _log_revenues(lags: Sequence[int]) -> Column:
 
 
 def _mean(values: Column) -> Column:
-    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value), F.size(values))
+    return F.try_divide(array_sum(values), F.size(values))
 
 
 def _idle_share(lags: Sequence[int]) -> Column:

@@ -45,7 +45,8 @@ class RatingPredictor:
 
         rest = offset - F.col("user_bias") - F.col("item_bias")
         pair_bias = rest * F.col("ratings") / (F.col("ratings") + PRIOR_RATINGS)
-        return cls(mean, users, items, attach(with_items, users, ["user_id"]).select(*USER_ITEM, pair_bias.alias("pair_bias")))
+        pair_biases = attach(with_items, users, ["user_id"]).select(*USER_ITEM, pair_bias.alias("pair_bias"))
+        return cls(mean, users, items, pair_biases)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``prediction`` for each row's user and item. What training never saw has no bias."""

@@ -67,7 +67,8 @@ def search_rating_settings(lines: DataFrame, generations: int, population: int,
     best = Candidate(0, 0, rating.DEFAULT_WEIGHTS, rating.DEFAULT_DECAY_DAYS)
     tried, gains, lists = [best], {}, []
     for generation in range(generations):
-        tried += [best.varied(number, generation, chance) for number in range(len(tried), (generation + 1) * population)]
+        numbers = range(len(tried), (generation + 1) * population)
+        tried += [best.varied(number, generation, chance) for number in numbers]
         affinities = _affinities(features, returning, tried[-population:], train_end)
         lists.append(materialize(scorer.best_items(affinities, k, ["candidate"]), "candidate-lists"))
         gains |= dict(_ndcg(lists[-1], validation, tried[-population:], k).collect())
@@ -89,7 +90,7 @@ def _period_ends(purchases: DataFrame) -> list[dt.date]:
     return [dt.date(1970, 1, 1) + dt.timedelta(days=int(day)) for day in days]
 
 
-def _affinities(features: DataFrame, customers: DataFrame, candidates: Sequence[Candidate], today: dt.date) -> DataFrame:
+def _affinities(features: DataFrame, buyers: DataFrame, candidates: Sequence[Candidate], today: dt.date) -> DataFrame:
     """The time-decayed affinity for every ``candidate`` and item of the given customers."""
     signals = rating.rating_signals(features.columns)
     scores = {rating.SCORE_COLUMNS[signal]: value for signal, value in signals.items()}
@@ -97,13 +98,14 @@ def _affinities(features: DataFrame, customers: DataFrame, candidates: Sequence[
     for candidate in candidates:
         recency = f"_recency_{candidate.number}"
         scores[recency] = rating.rating_signals(features.columns, candidate.decay_days)["recency"]
-        blends[f"_blend_{candidate.number}"] = rating.blend(candidate.weights, rating.SCORE_COLUMNS | {"recency": recency})
+        columns = rating.SCORE_COLUMNS | {"recency": recency}
+        blends[f"_blend_{candidate.number}"] = rating.blend(candidate.weights, columns)
     rated = rating.with_min_max_scaled(rating.with_min_max_scaled(features, scores), blends)
 
     weight = time_weight(midnight_epoch(F.lit(today)), midnight_epoch(F.col("invoice_date")))
     ratings = (rating.to_rating_scale(F.col(name)).alias(name) for name in blends)
     pairs = (
-        attach(rated, customers, CUSTOMER, "inner")
+        attach(rated, buyers, CUSTOMER, "inner")
         .withColumnsRenamed(_AS_USER_AND_ITEM)
         .select("user_id", "item_id", weight.alias("_weight"), *ratings)
         .distinct()

@@ -53,8 +53,9 @@ class BuyingDates:
         )
         bought_again = F.exists(ages, lambda age: age.between(-horizon_days, -1)).cast("int").alias("bought_again")
         examples = pairs.select(*PAIR, bought_again, *_rhythm("pair"))
-        examples = attach(attach(examples, customers.select(*CUSTOMER, *_rhythm("customer")), CUSTOMER), products, PRODUCT)
-        return examples.withColumn("pair_share_of_days", F.exp(F.col("pair_days_in_year") - F.col("customer_days_in_year")))
+        examples = attach(examples, customers.select(*CUSTOMER, *_rhythm("customer")), CUSTOMER)
+        share_of_days = F.exp(F.col("pair_days_in_year") - F.col("customer_days_in_year"))
+        return attach(examples, products, PRODUCT).withColumn("pair_share_of_days", share_of_days)
 
 
 def _rhythm(level: str) -> list[Column]:

@@ -103,7 +103,11 @@ def _tiles_of_heavy_groups(rows: DataFrame, group: Sequence[str], piece_items: i
     )
     pieces = _baskets(numbered, [*group, "_piece", "_last"])
     firsts = pieces.select(
-        *group, F.col("_piece").alias("_row"), F.explode(F.sequence("_piece", "_last")).alias("_column"), "items", "leading"
+        *group,
+        F.col("_piece").alias("_row"),
+        F.explode(F.sequence("_piece", "_last")).alias("_column"),
+        "items",
+        "leading",
     )
     seconds = pieces.select(
         *group,

@@ -1,4 +1,4 @@
-"""The lines that get features, and the grains they are condensed to. Repeated lines and returns count like any other."""
+"""The lines that get features, and the grains they are condensed to. Repeats and returns count too."""
 
 from collections.abc import Sequence
 

@@ -122,7 +122,8 @@ class ScatteredHistories(Histories):
         return self._with(keys, self._rows.groupBy(*keys).agg(F.count_distinct("invoice_date").alias(name)))
 
     def with_previous_date(self, name: str, keys: Sequence[str]) -> Self:
-        return self._with([*keys, "invoice_date"], buying_days(self._rows, keys).withColumnRenamed("previous_date", name))
+        days = buying_days(self._rows, keys).withColumnRenamed("previous_date", name)
+        return self._with([*keys, "invoice_date"], days)
 
     def with_invoice_number(self, name: str, count_name: str, keys: Sequence[str]) -> Self:
         invoices = self._rows.groupBy(*keys, "invoice").agg(F.min("invoice_date").alias("_first_date"))

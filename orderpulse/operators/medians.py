@@ -1,6 +1,7 @@
 """Exact medians for groups of any size. An even number of values gives the mean of the middle two."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,7 +51,8 @@ def aggregate_with_medians(
         groups = heavy.groupBy(*keys).agg(*aggregates) if aggregates else heavy.select(*keys).distinct()
         return attach(groups, weighted_medians(heavy, keys, medians, F.lit(1)), keys)
 
-    return per_group(rows, keys, lambda small: aggregate_small_groups(small, keys, aggregates, medians), from_histograms)
+    in_one_task = partial(aggregate_small_groups, keys=keys, aggregates=aggregates, medians=medians)
+    return per_group(rows, keys, in_one_task, from_histograms)
 
 
 def aggregate_small_groups(
@@ -61,5 +63,5 @@ def aggregate_small_groups(
     The medians are taken in a window first, which lets the aggregation itself run as generated code.
     """
     group = Window.partitionBy(*keys)
-    measured = rows.withColumns({name: F.median(F.col(column).cast("double")).over(group) for name, column in medians.items()})
-    return measured.groupBy(*keys).agg(*aggregates, *(F.max(name).alias(name) for name in medians))
+    windows = {name: F.median(F.col(column).cast("double")).over(group) for name, column in medians.items()}
+    return rows.withColumns(windows).groupBy(*keys).agg(*aggregates, *(F.max(name).alias(name) for name in medians))

@@ -7,7 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.functions.numeric import nan_to_null
+from orderpulse.functions.numeric import array_sum, nan_to_null
 from orderpulse.operators.affinity import USER_ITEM
 from orderpulse.operators.ordering import top_k
 from orderpulse.operators.skew import attach
@@ -37,9 +37,10 @@ def ranking_metrics(
 ) -> DataFrame:
     """MAP, NDCG, precision and recall at each cutoff ``k``, averaged over users who have a list and true items.
 
-    Ranks start at 1. Average precision is divided by the user's number of true items or, with ``map_over_reachable``,
-    by as many of them as fit in the list. Several ``variants`` of lists can be measured at once: they
-    are the values of the columns ``by``. Every variant and cutoff gets a row, even if no user counts.
+    Ranks start at 1. Average precision is divided by the user's number of true items or, with
+    ``map_over_reachable``, by as many of them as fit in the list. Several ``variants`` of lists can be
+    measured at once: they are the values of the columns ``by``. Every variant and cutoff gets a row,
+    even if no user counts.
     """
     true_items = truth.select(*USER_ITEM, F.lit(True).alias("_true")).distinct()
     hit_ranks = F.sort_array(F.collect_list(F.when(F.col("_true"), F.col("rank"))))
@@ -58,8 +59,8 @@ def ranking_metrics(
 
     k, wanted = F.col("k"), F.col("_wanted")
     hits, reachable = F.filter("_ranks", lambda rank: rank <= k), F.least(wanted, k)
-    precisions = F.aggregate(F.transform(hits, lambda rank, earlier: (earlier + 1) / rank), F.lit(0.0), lambda a, b: a + b)
-    gain = F.aggregate(hits, F.lit(0.0), lambda so_far, rank: so_far + 1 / F.log1p(rank))
+    precisions = array_sum(F.transform(hits, lambda rank, earlier_hits: (earlier_hits + 1) / rank))
+    gain = array_sum(F.transform(hits, lambda rank: 1 / F.log1p(rank)))
     ideal_gains = F.lit(list(accumulate(1 / math.log1p(rank) for rank in range(1, max(cutoffs) + 1))))
     return (
         users.withColumn("k", F.explode(F.lit(sorted(set(cutoffs)))))

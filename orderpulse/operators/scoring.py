@@ -3,10 +3,9 @@
 Two routes give the same rows. If the catalogue is measured to be small, its similarity matrix is
 broadcast and every task scores its own users, so only the winners are ever written. Otherwise
 affinities are joined to similarities and summed, which needs no memory per item.
-
-Only unseen items with a positive score are candidates. Ties go to the smaller id.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
@@ -18,7 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.functions.numeric import settled
-from orderpulse.operators.arrays import TIE_MARGIN, best_columns, best_members, list_layout, slices_by_cost
+from orderpulse.operators.arrays import (
+    BLOCK_CELLS,
+    TIE_MARGIN,
+    best_columns,
+    best_members,
+    concatenated_ranges,
+    list_layout,
+    slices_by_cost,
+)
 from orderpulse.operators.cooccurrence import ITEM_PAIR, both_directions
 from orderpulse.operators.ordering import top_k
 from orderpulse.operators.skew import attach, max_group_rows, spread
@@ -28,81 +35,91 @@ MAX_MATRIX_ITEMS_SETTING = "spark.orderpulse.maxMatrixItems"
 # The square of this many items, in doubles, is 72 MB.
 DEFAULT_MAX_MATRIX_ITEMS = 3000
 
-# The matrix cells that a task multiplies at a time, few enough to stay in the processor's cache.
-BLOCK_CELLS = 500_000
-
 # On the join route, an item's users are divided into shares of this size.
 USERS_PER_SHARE = 10_000
 
 
-def choose_scorer(similarity: DataFrame, items: DataFrame, *, symmetric: bool) -> "MatrixScorer | JoinScorer":
+class Scorer(ABC):
+    """Ranks by score. Only unseen items with a positive score are candidates, and ties go to the smaller id.
+
+    ``affinity`` has one row per user and seen item. An affinity of 0 marks the item as seen and costs no work.
+    """
+
+    @abstractmethod
+    def best_items(self, affinity: DataFrame, k: int, by: Sequence[str] = (), unit_range: bool = False) -> DataFrame:
+        """Each user's ``k`` best items with ``rank`` and ``score``, apart for each value of the columns ``by``.
+
+        ``unit_range`` adds ``unit_min`` and ``unit_max``, the user's extreme scores over the whole
+        catalogue when scored by ``unit_affinity``.
+        """
+
+    def best_users(self, affinity: DataFrame, k: int) -> DataFrame:
+        """Each item's ``k`` best users with ``rank`` and ``score``."""
+        best = top_k(self._contenders(affinity, k), ["item_id"], [F.desc("score"), "user_id"], k)
+        return best.select("item_id", "rank", "user_id", "score")
+
+    @abstractmethod
+    def _contenders(self, affinity: DataFrame, k: int) -> DataFrame:
+        """Candidates that include the ``k`` best users of every item."""
+
+
+def choose_scorer(similarity: DataFrame, items: DataFrame, *, symmetric: bool) -> Scorer:
     """Pick the route by counting the catalogue.
 
     ``items`` has every ``item_id`` with its ``frequency``. ``similarity`` leads from ``item_id`` to
-    ``other_item_id`` and pairs every item with itself; if ``symmetric``, it lists each pair only once.
+    ``other_item_id``; if ``symmetric``, it lists each pair only once.
     """
     limit = int(items.sparkSession.conf.get(MAX_MATRIX_ITEMS_SETTING, str(DEFAULT_MAX_MATRIX_ITEMS)))
     route = MatrixScorer if items.count() <= limit else JoinScorer
-    return route(similarity, items, symmetric)
+    return route(similarity, items, symmetric=symmetric)
 
 
-class JoinScorer:
+class JoinScorer(Scorer):
     """Scores by a join, for catalogues of any size. Popular items are salted by their number of users."""
 
-    def __init__(self, similarity: DataFrame, items: DataFrame, symmetric: bool):
+    def __init__(self, similarity: DataFrame, items: DataFrame, *, symmetric: bool):
         if symmetric:
             own = F.col("item_id") == F.col("other_item_id")
             similarity = both_directions(similarity.where(~own)).unionByName(similarity.where(own))
         share_size = min(USERS_PER_SHARE, max_group_rows(items.sparkSession))
         self._shares = items.select("item_id", F.ceil(F.col("frequency") / share_size).alias("_shares"))
         every_share = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
-        self._links = attach(similarity, self._shares, ["item_id"]).withColumn("_share", every_share).drop("_shares")
+        self._links = attach(similarity, self._shares, ["item_id"], "inner").withColumn("_share", every_share)
 
     def best_items(self, affinity: DataFrame, k: int, by: Sequence[str] = (), unit_range: bool = False) -> DataFrame:
-        """Each user's ``k`` best items with ``rank`` and ``score``, apart for each value of the columns ``by``.
-
-        ``unit_range`` adds ``unit_min`` and ``unit_max``, the user's extreme scores over the whole
-        catalogue when scored by ``unit_affinity``.
-        """
         owner = [*by, "user_id"]
-        scores = self._scores(affinity, owner, unit_range)
-        best = top_k(self._candidates(scores), owner, [F.desc("score"), "item_id"], k)
+        best = top_k(self._candidates(affinity, owner), owner, [F.desc("score"), "item_id"], k)
         best = best.select(*owner, "rank", "item_id", "score")
-        if not unit_range:
-            return best
-        reaches_all = F.count("*") == self._shares.agg(F.count("*")).first()[0]
-        unreached = F.when(~reaches_all, 0.0)
-        ranges = scores.groupBy(*owner).agg(
-            F.least(F.min("_unit"), unreached).alias("unit_min"), F.greatest(F.max("_unit"), unreached).alias("unit_max")
-        )
-        return best.join(ranges, owner)
+        return best.join(self._unit_ranges(affinity, owner), owner) if unit_range else best
 
-    def best_users(self, affinity: DataFrame, k: int) -> DataFrame:
-        """Each item's ``k`` best users with ``rank`` and ``score``."""
-        return _rank_users(self._candidates(self._scores(affinity, ["user_id"], False)), k)
+    def _contenders(self, affinity: DataFrame, k: int) -> DataFrame:
+        return self._candidates(affinity, ["user_id"])
 
-    def _scores(self, affinity: DataFrame, owner: Sequence[str], unit_range: bool) -> DataFrame:
-        share = F.pmod(F.xxhash64(*owner), F.col("_shares"))
-        salted = attach(affinity, self._shares, ["item_id"]).withColumn("_share", share)
-        keys = ["item_id", "_share"]
-        sums = [
-            settled(F.sum(F.col("affinity") * F.col("similarity"))).alias("score"),
-            F.bool_or(F.col("item_id") == F.col("other_item_id")).alias("_seen"),
-        ]
-        if unit_range:
-            sums.append(F.sum(F.col("unit_affinity") * F.col("similarity")).alias("_unit"))
-        scores = spread(salted, keys).join(spread(self._links, keys), keys).groupBy(*owner, "other_item_id").agg(*sums)
-        return scores.withColumnRenamed("other_item_id", "item_id")
+    def _candidates(self, affinity: DataFrame, owner: list[str]) -> DataFrame:
+        scores = self._scores(affinity, owner, "affinity").withColumn("score", settled(F.col("score")))
+        return scores.where(F.col("score") > 0).join(affinity, [*owner, "item_id"], "left_anti")
 
-    @staticmethod
-    def _candidates(scores: DataFrame) -> DataFrame:
-        return scores.where(~F.col("_seen") & (F.col("score") > 0))
+    def _unit_ranges(self, affinity: DataFrame, owner: list[str]) -> DataFrame:
+        unreached_score = F.when(F.count("*") < self._shares.count(), 0.0)
+        users = self._scores(affinity, owner, "unit_affinity").groupBy(*owner)
+        return users.agg(F.least(F.min("score"), unreached_score).alias("unit_min"), F.max("score").alias("unit_max"))
 
+    def _scores(self, affinity: DataFrame, owner: list[str], weight: str) -> DataFrame:
+        salted = attach(affinity.where(F.col(weight) != 0), self._shares, ["item_id"])
+        salted = salted.withColumn("_share", F.pmod(F.xxhash64(*owner), F.col("_shares")))
+        keys = ["item_id", "_share"]
+        return (
+            spread(salted, keys)
+            .join(spread(self._links, keys), keys)
+            .groupBy(*owner, F.col("other_item_id").alias("item_id"))
+            .agg(F.sum(F.col(weight) * F.col("similarity")).alias("score"))
+        )
 
-class MatrixScorer:
+
+class MatrixScorer(Scorer):
     """Scores inside Arrow tasks against a broadcast matrix. The checked catalogue also bounds a user's items."""
 
-    def __init__(self, similarity: DataFrame, items: DataFrame, symmetric: bool):
+    def __init__(self, similarity: DataFrame, items: DataFrame, *, symmetric: bool):
         catalogue = items.select("item_id").toArrow()["item_id"].combine_chunks().sort()
         cells = similarity.toArrow()
         rows, columns = (pc.index_in(cells[name], catalogue).to_numpy() for name in ITEM_PAIR)
@@ -113,46 +130,49 @@ class MatrixScorer:
         self._model = items.sparkSession.sparkContext.broadcast((catalogue, matrix))
 
     def best_items(self, affinity: DataFrame, k: int, by: Sequence[str] = (), unit_range: bool = False) -> DataFrame:
-        """See :meth:`JoinScorer.best_items`."""
         owner = [*by, "user_id"]
-        types = dict(affinity.dtypes)
-        columns = [*(f"{name} {types[name]}" for name in owner), "rank int", f"item_id {types['item_id']}", "score double"]
-        columns += ["unit_min double", "unit_max double"] if unit_range else []
-        profiles = self._profiles(affinity, owner, ["affinity", "unit_affinity"] if unit_range else ["affinity"])
-        return profiles.mapInArrow(partial(_pick_items, model=self._model, k=k), ", ".join(columns))
+        numbers = ["score", "unit_min", "unit_max"] if unit_range else ["score"]
+        types = dict(affinity.dtypes) | {"rank": "int"} | dict.fromkeys(numbers, "double")
+        schema = ", ".join(f"{name} {types[name]}" for name in [*owner, "rank", "item_id", *numbers])
+        profiles = _profiles(affinity, owner, ["affinity", "unit_affinity"] if unit_range else ["affinity"])
+        return profiles.mapInArrow(partial(_pick_items, model=self._model, k=k), schema)
 
-    def best_users(self, affinity: DataFrame, k: int) -> DataFrame:
-        """See :meth:`JoinScorer.best_users`."""
+    def _contenders(self, affinity: DataFrame, k: int) -> DataFrame:
         types = dict(affinity.dtypes)
         schema = f"item_id {types['item_id']}, user_id {types['user_id']}, score double"
-        profiles = self._profiles(affinity, ["user_id"], ["affinity"]).sortWithinPartitions("user_id")
-        return _rank_users(profiles.mapInArrow(partial(_pick_users, model=self._model, k=k), schema), k)
-
-    @staticmethod
-    def _profiles(affinity: DataFrame, owner: Sequence[str], weights: Sequence[str]) -> DataFrame:
-        return affinity.groupBy(*owner).agg(F.sort_array(F.collect_list(F.struct("item_id", *weights))).alias("profile"))
+        profiles = _profiles(affinity, ["user_id"], ["affinity"]).sortWithinPartitions("user_id")
+        return profiles.mapInArrow(partial(_pick_users, model=self._model, k=k), schema)
 
 
-def _rank_users(candidates: DataFrame, k: int) -> DataFrame:
-    return top_k(candidates, ["item_id"], [F.desc("score"), "user_id"], k).select("item_id", "rank", "user_id", "score")
+def _profiles(affinity: DataFrame, owner: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """Each owner's items and weights as one list, in a fixed order that has the weightless items last."""
+    entry = F.struct(F.col("affinity") == 0, "item_id", *weights)
+    return affinity.groupBy(*owner).agg(F.sort_array(F.collect_list(entry)).alias("profile"))
 
 
 def _score_blocks(profiles: pa.ListArray, model: Broadcast) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield row numbers and their scores by row, kind of weight and item. Seen items score 0 by the first weight."""
+    """Yield row numbers and their scores by row, kind of weight and item. Seen items score 0 by the first weight.
+
+    Users with equally many weighted items are multiplied together, as one stack of small matrix products.
+    """
     catalogue, matrix = model.value
     starts, sizes = list_layout(profiles)
-    items, *weights = profiles.flatten().flatten()
+    weightless, items, *weights = profiles.flatten().flatten()
     codes, weights = pc.index_in(items, catalogue).to_numpy(), np.stack(weights)
-    for size in np.unique(sizes):
-        alike = np.flatnonzero(sizes == size)
-        for part in slices_by_cost(sizes[alike] * len(catalogue), BLOCK_CELLS):
-            entries = starts[alike[part], None] + np.arange(size)
+    weighted_sizes = sizes - np.add.reduceat(np.asarray(weightless, dtype=np.int64), starts)
+    for size in np.unique(weighted_sizes):
+        alike = np.flatnonzero(weighted_sizes == size)
+        for part in slices_by_cost(np.full(len(alike), (size + 1) * len(catalogue)), BLOCK_CELLS):
+            rows = alike[part]
+            entries = starts[rows, None] + np.arange(size)
             scores = np.ascontiguousarray(weights[:, entries].swapaxes(0, 1)) @ matrix[codes[entries]]
-            np.put_along_axis(scores[:, 0], codes[entries], 0.0, axis=1)
-            yield alike[part], scores
+            seen = codes[concatenated_ranges(starts[rows], sizes[rows])]
+            scores[np.repeat(np.arange(len(rows)), sizes[rows]), 0, seen] = 0.0
+            yield rows, scores
 
 
 def _pick_items(batches: Iterable[pa.RecordBatch], model: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
+    """Keep each user's best items."""
     catalogue, _ = model.value
     for batch in batches:
         picks = []
@@ -188,4 +208,5 @@ def _pick_users(batches: Iterable[pa.RecordBatch], model: Broadcast, k: int) ->
             if added > k * len(catalogue):
                 pool, added = [prune(pool)], 0
         items, rows, scores = prune(pool)
-        yield pa.record_batch({"item_id": catalogue.take(items), "user_id": batch["user_id"].take(rows), "score": scores})
+        users = batch["user_id"].take(rows)
+        yield pa.record_batch({"item_id": catalogue.take(items), "user_id": users, "score": scores})

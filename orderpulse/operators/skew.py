@@ -28,6 +28,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session spreads a shuffle over."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join a summary with one row per key to rows in which any key may be hot. Null keys match each other.
 
@@ -43,10 +48,12 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
 
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hash rows that are little data but much work over all shuffle partitions, which then do not merge by size."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def split_heavy(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+def split_heavy(
+    rows: DataFrame, keys: Sequence[str], max_rows: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """Count every group, and divide the rows into those of ordinary groups and those too large for one task.
 
     The second part is None if no group is that large.

@@ -25,7 +25,11 @@ class Split(NamedTuple):
 
 
 def with_side(
-    ratings: DataFrame, kind: str = "chrono", train_share: float | None = None, by: str = "user", seed: int = DEFAULT_SEED
+    ratings: DataFrame,
+    kind: str = "chrono",
+    train_share: float | None = None,
+    by: str = "user",
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """The distinct ratings with their ``side``, ``train`` or ``test``.
 

@@ -40,10 +40,11 @@ def revenue_by_manager_and_band(lines: DataFrame, risk_table: DataFrame) -> Data
     latest = F.when(F.col("kam_id").isNotNull(), F.struct("invoice_date", "line_id"))
     amounts = [money_total("price").alias("price"), money_total("margin").alias("margin")]
     customers = dated_lines(lines).groupBy("customer_id").agg(F.max_by("kam_id", latest).alias("kam_id"), *amounts)
+    managed = F.sum("customer_count").over(Window.partitionBy("kam_id"))
     return (
         with_stored_risk(customers, first_entries(risk_table))
         .groupBy("kam_id", "band")
         .agg(F.count("*").alias("customer_count"), *amounts)
         .withColumnRenamed("price", "revenue")
-        .withColumn("customer_share", F.col("customer_count") / F.sum("customer_count").over(Window.partitionBy("kam_id")))
+        .withColumn("customer_share", F.col("customer_count") / managed)
     )

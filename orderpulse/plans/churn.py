@@ -61,7 +61,8 @@ def churn_status(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
 def churn_status_own_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every listed customer active (1), borderline (0) or churned (-1) from their own order rhythm."""
-    return churn.listed_churn_status(read_table(spark, data_dir, "invoice_lines"), read_table(spark, data_dir, "customers"))
+    lines, customers = read_table(spark, data_dir, "invoice_lines"), read_table(spark, data_dir, "customers")
+    return churn.listed_churn_status(lines, customers)
 
 
 def hard_churn(spark: SparkSession, data_dir: str, *, factor: float = 2.0) -> DataFrame:

@@ -32,7 +32,11 @@ def recommender_comparison(spark: SparkSession, data_dir: str, *, k: int = LIST_
 
 
 def ranking_metrics(
-    spark: SparkSession, data_dir: str, *, cutoffs: Sequence[int] = (1, 5, 10), since: dt.date = SERVED_LISTS_JUDGED_FROM
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoffs: Sequence[int] = (1, 5, 10),
+    since: dt.date = SERVED_LISTS_JUDGED_FROM,
 ) -> DataFrame:
     """Measure the served lists against the items that users rated afterwards: MAP, NDCG, precision and recall."""
     lists = metrics.ranked_lists(read_table(spark, data_dir, "served_lists"), max(cutoffs))
@@ -57,7 +61,8 @@ def hit_report(
 
     Writes that as the table ``user_hits``, and the number of users and of correct rows as ``hit_totals``.
     """
-    lists, output = metrics.ranked_lists(read_table(spark, data_dir, "served_lists"), k), OutputFolder(spark, output_dir)
+    lists = metrics.ranked_lists(read_table(spark, data_dir, "served_lists"), k)
+    output = OutputFolder(spark, output_dir)
     report = output.publish("user_hits", metrics.hit_report(lists, _later_ratings(spark, data_dir, since)))
     totals = report.agg(F.count("*").alias("user_count"), total("total_correct").alias("total_correct"))
     output.publish("hit_totals", totals)

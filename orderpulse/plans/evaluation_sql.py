@@ -11,7 +11,8 @@ test AS (SELECT * FROM sided WHERE side = 'test')"""
 _LATER_RATINGS = "(SELECT DISTINCT * FROM ratings WHERE epoch_s >= epoch(DATE '2024-09-01'))"
 
 _PREDICTIONS = """(
-    SELECT user_id, item_id, max(prediction) AS prediction FROM served_lists WHERE NOT isnan(prediction) GROUP BY ALL)"""
+    SELECT user_id, item_id, max(prediction) AS prediction
+    FROM served_lists WHERE NOT isnan(prediction) GROUP BY ALL)"""
 
 _SERVED = f"""(
     FROM (SELECT user_id, item_id, row_number() OVER (PARTITION BY user_id ORDER BY prediction DESC, item_id) AS rank
@@ -32,7 +33,8 @@ def _metrics(lists: str, truth: str, k: int, suffix: str) -> str:
             FROM (SELECT user_id, count(*) AS wanted FROM truth SEMI JOIN lists USING (user_id) GROUP BY ALL)
             LEFT JOIN hits USING (user_id) GROUP BY user_id, wanted)
         SELECT count(*) AS user_count, avg(precisions / wanted) AS map_at_{suffix},
-               avg(gain / list_sum([1 / ln(1 + r) FOR r IN generate_series(1, least(wanted, {k}))])) AS ndcg_at_{suffix},
+               avg(gain / list_sum([1 / ln(1 + r) FOR r IN generate_series(1, least(wanted, {k}))]))
+                   AS ndcg_at_{suffix},
                avg(found / {k}) AS precision_at_{suffix}, avg(found / wanted) AS recall_at_{suffix}
         FROM users)"""
 

@@ -134,7 +134,11 @@ def apply_load(lines: DataFrame, load: int, output: OutputFolder) -> DataFrame:
 
 
 def pair_features_incremental(
-    spark: SparkSession, data_dir: str, *, boundaries: Sequence[dt.date] = LOAD_BOUNDARIES, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    boundaries: Sequence[dt.date] = LOAD_BOUNDARIES,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Keep the pairs' dates and counts current by merging the ledger load by load, late lines included.
 

@@ -47,7 +47,9 @@ _SEASON_SHARES = {
     for name, formula in {
         f"total_orders_in_{period}": f"count(DISTINCT order_id) OVER (PARTITION BY customer_id, {column})",
         f"orders_ratio_in_{period}": f"total_orders_in_{period} / total_orders_customer",
-        f"total_orders_in_{period}_cxp": f"count(DISTINCT order_id) OVER (PARTITION BY customer_id, product_id, {column})",
+        f"total_orders_in_{period}_cxp": (
+            f"count(DISTINCT order_id) OVER (PARTITION BY customer_id, product_id, {column})"
+        ),
         f"orders_ratio_in_{period}_cxp": f"total_orders_in_{period}_cxp / cxp_times_bought",
     }.items()
 }
@@ -137,7 +139,8 @@ SELECT DISTINCT invoice, customer_id, invoice_date, order_id, total_products_in_
                 quarter, epoch_s
 FROM ({SALES_FEATURE_TABLE})"""
 
-LINE_ORDER_NUMBERS = f"SELECT line_id, order_number, order_number_back, product_order_number FROM ({SALES_FEATURE_TABLE})"
+LINE_ORDER_NUMBERS = f"""
+SELECT line_id, order_number, order_number_back, product_order_number FROM ({SALES_FEATURE_TABLE})"""
 
 PAIR_DATE_SPANS = f"SELECT DISTINCT customer_id, product_id, {', '.join(_SPANS)} FROM ({SALES_FEATURE_TABLE})"
 
@@ -161,7 +164,8 @@ SELECT DISTINCT customer_id, product_id, product_reordered_by_customer, cxp_time
                 order_range, uxp_reorder_ratio, mean_quantity_cxp, median_quantity_cxp, max_quantity_cxp
 FROM ({SALES_FEATURE_TABLE})"""
 
-PRODUCT_REORDER_STATISTICS = f"SELECT DISTINCT product_id, {', '.join(_PRODUCT_STATISTICS)} FROM ({SALES_FEATURE_TABLE})"
+PRODUCT_REORDER_STATISTICS = f"""
+SELECT DISTINCT product_id, {", ".join(_PRODUCT_STATISTICS)} FROM ({SALES_FEATURE_TABLE})"""
 
 CUSTOMER_GAP_STATISTICS = f"SELECT DISTINCT customer_id, {', '.join(_GAPS)} FROM ({SALES_FEATURE_TABLE})"
 

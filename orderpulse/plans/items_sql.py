@@ -7,7 +7,8 @@ def similarities(ratings: str) -> str:
     """All ordered pairs of items that share a user in ``ratings``, with the three similarity measures."""
     return f"""(
         WITH members AS (
-            SELECT *, count(*) OVER (PARTITION BY item_id) AS users FROM (SELECT DISTINCT user_id, item_id FROM {ratings}))
+            SELECT *, count(*) OVER (PARTITION BY item_id) AS users
+            FROM (SELECT DISTINCT user_id, item_id FROM {ratings}))
         SELECT a.item_id, b.item_id AS other_item_id, count(*) AS cooccurrence,
                cooccurrence / (a.users + b.users - cooccurrence) AS jaccard, cooccurrence / (a.users * b.users) AS lift
         FROM members a JOIN members b USING (user_id) GROUP BY a.item_id, b.item_id, a.users, b.users)"""

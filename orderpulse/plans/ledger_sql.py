@@ -22,7 +22,8 @@ WITH flags AS (
            line_id > min(line_id) OVER (PARTITION BY {_CONTENT}) AS repeated_line
     FROM invoice_lines)
 SELECT *, failed_lines / nullif((SELECT count(*) FROM invoice_lines), 0) AS failed_share
-FROM (UNPIVOT (SELECT count(nullif(COLUMNS(*), false)) FROM flags) ON COLUMNS(*) INTO NAME check_name VALUE failed_lines)"""
+FROM (UNPIVOT (SELECT count(nullif(COLUMNS(*), false)) FROM flags)
+      ON COLUMNS(*) INTO NAME check_name VALUE failed_lines)"""
 
 _REQUIRED = ("invoice", "customer_id", "product_id", "invoice_date", "posting_month")
 _PATTERNS = {

@@ -52,5 +52,6 @@ FROM ({_rated("customer_id, product_id, epoch_s", _SIGNALS)})"""
 SPLIT_CHRONO_BY_USER = chronological_split("ratings")
 
 SPLIT_CHRONO_BY_ITEM = f"""
-SELECT * REPLACE (CASE WHEN bool_or(side = 'train') OVER (PARTITION BY user_id) THEN side ELSE 'unknown_user' END AS side)
+SELECT * REPLACE (CASE WHEN bool_or(side = 'train') OVER (PARTITION BY user_id) THEN side
+                       ELSE 'unknown_user' END AS side)
 FROM ({chronological_split("ratings", "item_id", "user_id")})"""

@@ -74,12 +74,17 @@ def item_prospects(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH)
 
 
 def winback_offers(
-    spark: SparkSession, data_dir: str, *, threshold: float = MEDIUM_RISK_FROM, k: int = 3, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = MEDIUM_RISK_FROM,
+    k: int = 3,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Pick ``k`` new products for each customer with a stored risk below ``threshold``. Writes ``call_list``."""
     at_risk = entries_below(read_table(spark, data_dir, "risk_table"), threshold)
     lowest = at_risk.groupBy(F.col("customer_number").alias("user_id")).agg(F.min("risk").alias("risk"))
-    targets = read_table(spark, data_dir, "customers").withColumn("user_id", F.col("customer_id")).join(lowest, "user_id")
+    targets = read_table(spark, data_dir, "customers").join(lowest, F.col("customer_id") == F.col("user_id"))
     offers = ItemRecommender.fit(read_table(spark, data_dir, "ratings"), RAW_SCORES).recommend(targets, k)
     calls = targets.join(offers, "user_id").select(
         "customer_id", "customer_name", "risk", "rank", "item_id", F.col("prediction").alias("score")

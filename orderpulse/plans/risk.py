@@ -31,7 +31,8 @@ def customer_risk(
 def product_risk(spark: SparkSession, data_dir: str, *, as_of: dt.date = REPORTING_DATE) -> DataFrame:
     """Score every catalogue product like a customer, to find those whose sales are fading."""
     lines, products = read_table(spark, data_dir, "invoice_lines"), read_table(spark, data_dir, "products")
-    return risk.score_risk(lines, products, "product_id", as_of).select("product_id", "risk_avg", *risk.TRENDS.values(), "risk")
+    scored = risk.score_risk(lines, products, "product_id", as_of)
+    return scored.select("product_id", "risk_avg", *risk.TRENDS.values(), "risk")
 
 
 def risk_with_churn(spark: SparkSession, data_dir: str, *, as_of: dt.date = REPORTING_DATE) -> DataFrame:
@@ -86,9 +87,9 @@ def risk_lookup(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     Writes the table ``risk_answers``, and the requests whose customer has no entry as ``unanswered_requests``.
     """
     requests = read_table(spark, data_dir, "risk_requests").select("request_id", "customer_id").distinct()
-    answers = stored_risk.with_stored_risk(requests, stored_risk.first_entries(read_table(spark, data_dir, "risk_table")))
+    scores = stored_risk.first_entries(read_table(spark, data_dir, "risk_table"))
     output = OutputFolder(spark, output_dir)
-    answers = output.publish("risk_answers", answers.drop("band"))
+    answers = output.publish("risk_answers", stored_risk.with_stored_risk(requests, scores).drop("band"))
     output.publish("unanswered_requests", answers.where(~F.col("found")).select(*requests.columns))
     return answers
 
@@ -101,7 +102,8 @@ def churners_below(spark: SparkSession, data_dir: str, *, threshold: float = MED
 
 def risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every stored risk entry as a low, medium or high risk."""
-    return stored_risk.with_bands(read_table(spark, data_dir, "risk_table").select("entry_id", "customer_number", "risk"))
+    entries = read_table(spark, data_dir, "risk_table").select("entry_id", "customer_number", "risk")
+    return stored_risk.with_bands(entries)
 
 
 def manager_revenue_at_risk(spark: SparkSession, data_dir: str, *, year: int = REPORTING_DATE.year) -> DataFrame:

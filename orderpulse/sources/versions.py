@@ -24,7 +24,9 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._files, self._location = file_system(spark, self.path)
-        self._version = max((int(name.split(".")[0]) for name in self.list_names("_commits/*.json")), default=0)
+        commits = self._files.globStatus(self._locate("_commits/*.json"))
+        # Hadoop returns the matches of a pattern in the order of their names.
+        self._version = int(commits[-1].getPath().getName().removesuffix(".json")) if commits else 0
         self.record: dict | None = self._read_record() if self._version else None
 
     def list_names(self, pattern: str) -> list[str]:

@@ -52,7 +52,7 @@ class CustomerRisk(StreamJob):
         self.as_of = as_of
 
     def changes(self, lines: DataFrame) -> DataFrame:
-        totals = risk.period_totals(dated_lines(lines), ["customer_id"], F.lit(self.as_of))
+        totals = risk.period_totals(dated_lines(lines), ["customer_id"], self.as_of)
         return risk.with_risk_scores(totals).select("customer_id", "risk")
 
     def apply(self, changed: DataFrame, batch: int) -> None:
@@ -77,8 +77,11 @@ class ActiveSpells(StreamJob):
         spans = churn.daily_spending(changed).withColumn("spell_end", F.col("invoice_date"))
         spans = spans.withColumnRenamed("invoice_date", "spell_start")
         table = self._spells()
-        earlier = table.lookup(changed, ["customer_id"]) if table.exists() else None
-        table.upsert(churn.merge_spells(spans if earlier is None else spans.unionByName(earlier)), batch, remove=earlier)
+        earlier = None
+        if table.exists():
+            earlier = table.lookup(changed, ["customer_id"])
+            spans = spans.unionByName(earlier)
+        table.upsert(churn.merge_spells(spans), batch, remove=earlier)
 
     def result(self) -> DataFrame:
         """All spells. One has ended in churn once the ledger has run on for too long without it."""

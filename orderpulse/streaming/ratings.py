@@ -80,7 +80,7 @@ class ItemCooccurrence(StreamJob):
         table.upsert(counts, batch)
 
     def result(self) -> DataFrame:
-        """The pairs with their Jaccard index, derived on reading because one new user changes all of an item's pairs."""
+        """The pairs with their Jaccard index, derived on reading since one new user changes it for many."""
         items = item_frequencies(self.output.table("user_items").read())
         return with_similarities(self._pair_counts().read(), items).drop("lift")
 
@@ -99,7 +99,8 @@ class RecommendationHits(StreamJob):
     def changes(self, served: DataFrame, ratings: DataFrame) -> DataFrame:
         periods = ratings.select(*USER_ITEM, "epoch_s", F.floor(F.col("epoch_s") / HIT_WINDOW_S).alias("period"))
         events = served.select(*SHOWING).unionByName(periods, allowMissingColumns=True)
-        return events.groupBy(*SHOWING, "period").agg(F.min("epoch_s").alias("first_s"), F.max("epoch_s").alias("last_s"))
+        extremes = [F.min("epoch_s").alias("first_s"), F.max("epoch_s").alias("last_s")]
+        return events.groupBy(*SHOWING, "period").agg(*extremes)
 
     def apply(self, changed: DataFrame, batch: int) -> None:
         showings, periods = self.output.table("showings"), self.output.keyed_table("rating_periods", PAIR_PERIOD)
@@ -118,13 +119,10 @@ class RecommendationHits(StreamJob):
 
     def result(self) -> DataFrame:
         """Showings, hits and their quotient per UTC day of showing."""
-        showings, hits = (self.output.table(name).read().withColumn("_table", F.lit(name)) for name in ("showings", "hits"))
+        hits = self.output.table("hits").read().withColumn("_hit", F.lit(True))
         return (
-            showings.unionByName(hits)
+            hits.unionByName(self.output.table("showings").read(), allowMissingColumns=True)
             .groupBy(utc_date(F.col("served_at")).alias("served_date"))
-            .agg(
-                F.count_if(F.col("_table") == "showings").alias("showing_count"),
-                F.count_if(F.col("_table") == "hits").alias("hit_count"),
-            )
+            .agg(F.count_if(F.col("_hit").isNull()).alias("showing_count"), F.count("_hit").alias("hit_count"))
             .withColumn("hit_rate", F.col("hit_count") / F.col("showing_count"))
         )

@@ -63,8 +63,8 @@ def line(customer: int | None = 1, age: int | None = 0, product: int | None = 1,
     """An invoice line dated ``age`` days before ``TODAY``. Each day is an invoice of its own unless one is named."""
     day = days_ago(age or 0)
     identity = {"customer_id": customer, "product_id": product, "invoice_date": None if age is None else day}
-    defaults = {"invoice": day.toordinal(), "posting_month": day.month, "quantity": 1, "price": 10, "posted_at": utc(day)}
-    return identity | defaults | columns
+    defaults = {"invoice": day.toordinal(), "posting_month": day.month, "posted_at": utc(day)}
+    return identity | defaults | {"quantity": 1, "price": 10} | columns
 
 
 def ledger(*lines: dict, first_id: int = 1) -> list[dict]:
@@ -79,7 +79,7 @@ def export_row(row_id: int, line_id: int | None = 1, **cells) -> dict:
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[dict | tuple]]:
-    """All nine tables, with nulls, repeats, ties, values on period boundaries, and keys that hold a third of the rows."""
+    """All nine tables, with nulls, repeats, ties, boundary values, and keys that hold a third of the rows."""
     chance = random.Random(seed)
 
     def sometimes(value):
@@ -117,7 +117,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict | tuple]]:
 
     exports = [
         export_row(number, sometimes(chance.choice([1, 2, number, 9000 + number // 3])), price=f" {number}.5 ")
-        | {"file_name": f"sheet_{skewed(2)}.csv", chance.choice(list(LINE_CONTENT)): chance.choice([*BAD_CELLS, *"123456789"])}
+        | {"file_name": f"sheet_{skewed(2)}.csv"}
+        | {chance.choice(list(LINE_CONTENT)): chance.choice([*BAD_CELLS, *"123456789"])}
         for number in range(90)
     ]
     months = [
@@ -129,13 +130,15 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict | tuple]]:
     ]
     times = [int(utc(days_ago(age), seconds).timestamp()) for age in (*ages, 151, 152, 183, 184) for seconds in (0, 1)]
     showings = [utc(days_ago(age), seconds) for age in (150, 151, 182) for seconds in (0, 0.5, 1)]
+    requests = [(number, sometimes(skewed(40)), utc(TODAY, number * 1800)) for number in range(60)]
+    names = [None, "", ' "Müller",\n Söhne ']
     return {
         "invoice_lines": ledger(*with_repeats(lines)),
-        "customers": [(number, chance.choice([None, "", ' "Müller",\n Söhne '])) for number in (*range(-1, 22), 100, 999)],
+        "customers": [(number, chance.choice(names)) for number in (*range(-1, 22), 100, 999)],
         "products": [(number, sometimes(f"product {number}")) for number in (*range(-1, 27), 999)],
         "export_rows": with_repeats(exports),
         "risk_table": [(number, sometimes(skewed(28)), score()) for number in chance.sample(range(99), 45)],
-        "risk_requests": with_repeats([(number, sometimes(skewed(40)), utc(TODAY, number * 1800)) for number in range(60)]),
+        "risk_requests": with_repeats(requests),
         "customer_months": with_repeats(months),
         "ratings": with_repeats(
             [(skewed(30), skewed(40), chance.choice(times), chance.choice([1.0, 2.5, 3.3, 5.0])) for _ in range(330)]

@@ -27,13 +27,16 @@ def test_one_buyer_per_date_leaves_larger_ids_without_a_bound(spark):
 
 
 def test_label_edges(spark):
-    cases = [(9, 10.0, 1), (10, 10.0, 0), (15, 10.0, 0), (16, 10.0, -1), (120, 500.0, 1), (121, 500.0, -1), (0, None, -1)]
+    cases = [(9, 10.0, 1), (10, 10.0, 0), (15, 10.0, 0), (16, 10.0, -1)]
+    cases += [(120, 500.0, 1), (121, 500.0, -1), (0, None, -1)]
     bounds = spark.createDataFrame(cases, "days_from_last_order int, time_bounds double, expected int")
     assert all(row.churn == row.expected for row in churn.with_churn_label(bounds).collect())
 
 
 def test_hard_churn_keeps_an_existing_label_where_it_does_not_strike(spark):
-    bounds = spark.createDataFrame([(20, 10.0, -1), (21, 10.0, -1)], "days_from_last_order int, time_bounds double, churn int")
+    bounds = spark.createDataFrame(
+        [(20, 10.0, -1), (21, 10.0, -1)], "days_from_last_order int, time_bounds double, churn int"
+    )
     assert rows_of(churn.with_hard_churn(bounds), "days_from_last_order", "churn") == [(20, -1), (21, 1)]
 
 
@@ -45,10 +48,11 @@ def test_soft_churn_looks_twelve_orders_back_and_compares_exactly(spark):
 
 
 def test_dayorder_features_take_any_column_names_and_skip_nan(spark):
-    rows = [(1, "a", days_ago(3), 1.0), (2, "a", days_ago(3), 4.0), (3, "a", days_ago(3), NAN), (4, "a", days_ago(0), None)]
+    rows = [(seq, "a", days_ago(age), net) for seq, age, net in [(1, 3, 1.0), (2, 3, 4.0), (3, 3, NAN), (4, 0, None)]]
     sales = spark.createDataFrame(rows, "seq int, client string, day date, net double")
-    days = dayorders.dayorder_features(sales, ["net"], ["sum", "median"], customer="client", date="day", line_order="seq")
-    found = rows_of(days, "seq", "net_sum_per_dayorder", "net_sum_difference", "net_median_per_dayorder", "time_difference")
+    days = dayorders.dayorder_features(sales, ["net"], customer="client", date="day", line_order="seq")
+    features = ["net_sum_per_dayorder", "net_sum_difference", "net_median_per_dayorder", "time_difference"]
+    found = rows_of(days, "seq", *features)
     assert found == [(3, 5.0, None, 2.5, None), (4, 0.0, -5.0, None, 3)]
     with pytest.raises(ValueError, match="mode"):
         dayorders.dayorder_features(sales, ["net"], ["mode"])
@@ -56,7 +60,8 @@ def test_dayorder_features_take_any_column_names_and_skip_nan(spark):
 
 def test_lags_cover_every_column_that_is_not_excluded(spark):
     rows = [(1, dt.date(2020, 3, 31), 0, 7), (1, dt.date(2020, 1, 31), 1, 5), (1, dt.date(2020, 1, 31), 1, 5)]
-    lagged = panel.with_lags(spark.createDataFrame(rows, "customer_id int, date_to_check date, risk int, visits int"), 2)
+    months = spark.createDataFrame(rows, "customer_id int, date_to_check date, risk int, visits int")
+    lagged = panel.with_lags(months, 2)
     assert lagged.columns[4:] == ["visits_lag_1", "visits_lag_2"]
     assert rows_of(lagged, "visits", "visits_lag_1", "visits_lag_2") == [(5, None, None), (7, 5, None)]
 

@@ -27,7 +27,8 @@ def test_monthly_profile(spark, data_dir):
     SELECT * FROM found FULL JOIN (
         SELECT period, count(*) AS lines, count(DISTINCT customer_id) AS customers,
                count(DISTINCT product_id) AS products, count(DISTINCT invoice) AS invoices
-        FROM (SELECT *, unnest(['all', coalesce(strftime(invoice_date, '%Y-%m'), 'undated')]) AS period FROM invoice_lines)
+        FROM (SELECT *, unnest(['all', coalesce(strftime(invoice_date, '%Y-%m'), 'undated')]) AS period
+              FROM invoice_lines)
         GROUP BY ALL) USING (period)"""
     periods = run_sql(data_dir, sql, found=estimates.sales_profile_approx(spark, data_dir)).to_pandas()
     assert (periods.line_count == periods.lines).all()
@@ -37,7 +38,8 @@ def test_monthly_profile(spark, data_dir):
 
 def test_repeats_and_row_order_change_no_estimate(spark, large_dir):
     lines = read_table(spark, large_dir, "invoice_lines")
-    assert_same_rows(monthly_profile(lines.union(lines).repartition(5)), monthly_profile(lines))
+    once, twice = monthly_profile(lines), monthly_profile(lines.union(lines).repartition(5))
+    assert_same_rows(twice, once.withColumn("line_count", 2 * once.line_count))
 
 
 def test_rolling_reach(spark, data_dir):
@@ -58,8 +60,8 @@ def test_gap_quartiles(spark, data_dir):
     sql = f"""
     SELECT * FROM found FULL JOIN (
         SELECT product_id, list(gap ORDER BY gap) AS gaps
-        FROM (SELECT product_id,
-                     invoice_date - lag(invoice_date) OVER (PARTITION BY customer_id, product_id ORDER BY invoice_date) AS gap
+        FROM (SELECT product_id, invoice_date - lag(invoice_date) OVER (
+                         PARTITION BY customer_id, product_id ORDER BY invoice_date) AS gap
               FROM {PURCHASES})
         WHERE gap > 0 GROUP BY ALL) USING (product_id)"""
     for row in run_sql(data_dir, sql, found=estimates.product_gap_fence_approx(spark, data_dir)).to_pylist():
@@ -75,7 +77,8 @@ def test_strongly_similar_items(spark, data_dir):
     found = estimates.similar_items_approx(spark, data_dir)
     sql = f"""
     SELECT found.jaccard AS estimate, coalesce(exact.jaccard, 0) AS truth
-    FROM found FULL JOIN (FROM {similarities("ratings")} WHERE item_id < other_item_id) exact USING (item_id, other_item_id)"""
+    FROM found FULL JOIN (FROM {similarities("ratings")} WHERE item_id < other_item_id) exact
+    USING (item_id, other_item_id)"""
     pairs = run_sql(data_dir, sql, found=found).to_pandas()
     listed = pairs.dropna()
     assert pairs[pairs.truth >= 0.35].estimate.notna().mean() >= 0.97
@@ -86,7 +89,8 @@ def test_strongly_similar_items(spark, data_dir):
 def test_items_with_more_users_than_a_sketch_holds(spark):
     ratings = spark.range(60_000).selectExpr("id div 20000 AS item_id", "id - id div 20000 * 12000 AS user_id")
     found = strongly_similar_items(ratings.coalesce(1)).toArrow()
-    assert sorted(zip(*found.to_pydict().values())) == [(0, 1, pytest.approx(3 / 7, abs=0.05)), (1, 2, pytest.approx(3 / 7, abs=0.05))]
+    overlap = pytest.approx(3 / 7, abs=0.05)
+    assert sorted(zip(*found.to_pydict().values())) == [(0, 1, overlap), (1, 2, overlap)]
     assert_same_rows(strongly_similar_items(ratings.repartition(5)), found, tolerance=0)
 
 

@@ -72,7 +72,8 @@ def test_an_older_export_does_not_undo_a_newer_one(spark, tmp_path):
     for name, sheet in (("newer", newer), ("older", older), ("again", newer)):
         data_dir = write_tables(tmp_path / name, invoice_lines=lines, export_rows=sheet)
         merged = jobs.export_merge(spark, data_dir, output_dir=tmp_path / "out")
-        assert rows_of(merged, "line_id", "price", "origin") == [(1, 80, "updated"), (2, 10, "kept"), (3, 90, "inserted")]
+        found = rows_of(merged, "line_id", "price", "origin")
+        assert found == [(1, 80, "updated"), (2, 10, "kept"), (3, 90, "inserted")]
 
 
 def test_sales_files_keep_every_value(spark, odd_dir, tmp_path):
@@ -93,7 +94,8 @@ def test_reloading_a_month_replaces_only_that_month(spark, tmp_path):
     output = OutputFolder(spark, tmp_path / "out")
     jobs.load_sales_files(spark, tmp_path / "first", output_dir=output.root)
     totals = jobs.load_sales_files(spark, tmp_path / "second", months=["2024-12"], output_dir=output.root)
-    assert rows_of(totals, "bucket", "line_count", "price_sum") == [("2024-11", 1, 10), ("2024-12", 1, 99), ("quarantine", 3, 20)]
+    found = rows_of(totals, "bucket", "line_count", "price_sum")
+    assert found == [("2024-11", 1, 10), ("2024-12", 1, 99), ("quarantine", 3, 20)]
     assert rows_of(output.table("quarantine").read(), RAW_RECORD)[-1] == ("5,x,1,1,2024-12-01",)
 
 
@@ -123,5 +125,6 @@ def test_an_extracted_tenant_serves_other_jobs(spark, odd_dir, tmp_path, databas
     monkeypatch.setenv("NORTH_USER", "APP")
 
     totals = extract_tenants(spark, tmp_path / "tenants.json", output_dir=tmp_path)
-    assert dict(rows_of(totals, "table_name", "row_count")) == {"customers": 1, "invoice_lines": lines.count(), "risk_table": 0}
+    counts = dict(rows_of(totals, "table_name", "row_count"))
+    assert counts == {"customers": 1, "invoice_lines": lines.count(), "risk_table": 0}
     assert_same_rows(read_table(spark, tmp_path / "north", "invoice_lines"), lines)

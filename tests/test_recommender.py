@@ -48,10 +48,12 @@ def test_unknown_similarity_is_refused():
 
 
 def test_ranking_metrics_by_hand(spark):
-    lists = spark.createDataFrame([(1, 1, 10), (1, 2, 11), (2, 1, 10), (3, 1, 10)], "user_id int, rank int, item_id int")
+    entries = [(1, 1, 10), (1, 2, 11), (2, 1, 10), (3, 1, 10)]
+    lists = spark.createDataFrame(entries, "user_id int, rank int, item_id int")
     truth = spark.createDataFrame([(1, 11), (1, 11), (1, 12), (1, 13), (2, 12), (4, 10)], "user_id int, item_id int")
     ndcg = (1 / math.log(3)) / (1 / math.log(2) + 1 / math.log(3))
-    assert rows_of(metrics.ranking_metrics(lists, truth, [2])) == [pytest.approx((2, 2, 1 / 12, ndcg / 2, 1 / 4, 1 / 6))]
+    (found,) = rows_of(metrics.ranking_metrics(lists, truth, [2]))
+    assert found == pytest.approx((2, 2, 1 / 12, ndcg / 2, 1 / 4, 1 / 6))
     assert metrics.ranking_metrics(lists, truth, [2], map_over_reachable=True).first().map_at_k == 1 / 8
 
 
@@ -78,7 +80,8 @@ def test_the_whole_run_writes_reports_that_agree(spark, odd_dir, tmp_path):
 
 def test_hit_report_writes_its_totals(spark, odd_dir, tmp_path):
     report = evaluation.hit_report(spark, odd_dir, output_dir=tmp_path).toPandas()
-    assert rows_of(OutputFolder(spark, tmp_path).table("hit_totals").read()) == [(len(report), report.total_correct.sum())]
+    totals = OutputFolder(spark, tmp_path).table("hit_totals").read()
+    assert rows_of(totals) == [(len(report), report.total_correct.sum())]
 
 
 def test_a_long_chain_is_one_family(spark):

@@ -83,7 +83,8 @@ def test_number_all_counts_across_tasks(table, records, configure):
 
 
 def test_top_k_trims_groups_before_the_shuffle(table):
-    assert "Partial" in executed_plan(top_k(table, ["key"], ["id"], 3)).rpartition("WindowGroupLimit")[2].splitlines()[0]
+    _, _, before_shuffle = executed_plan(top_k(table, ["key"], ["id"], 3)).rpartition("Exchange")
+    assert "WindowGroupLimit" in before_shuffle
 
 
 @pytest.mark.parametrize("max_rows", [4, 1000])
@@ -98,7 +99,8 @@ def test_medians(table, records, configure, max_rows):
 
 
 def test_weighted_medians_count_each_row_by_its_weight(spark):
-    rows = spark.createDataFrame([("even", 1, 2), ("even", 9, 2), ("odd", 1, 2), ("odd", 9, 3)], "key string, x int, n int")
+    bars = [("even", 1, 2), ("even", 9, 2), ("odd", 1, 2), ("odd", 9, 3)]
+    rows = spark.createDataFrame(bars, "key string, x int, n int")
     assert rows_of(weighted_medians(rows, ["key"], {"median": "x"}, F.col("n"))) == [("even", 5.0), ("odd", 9.0)]
 
 
@@ -121,7 +123,8 @@ def test_cooccurrence_of_text_items(table, records, configure, monkeypatch, max_
 @given(st.lists(st.tuples(st.integers(0, 50), st.integers(0, 5)), min_size=1))
 def test_concatenated_ranges(ranges):
     starts, sizes = map(np.array, zip(*ranges))
-    assert concatenated_ranges(starts, sizes).tolist() == [start + step for start, size in ranges for step in range(size)]
+    expected = [start + step for start, size in ranges for step in range(size)]
+    assert concatenated_ranges(starts, sizes).tolist() == expected
 
 
 @given(st.lists(st.integers(0, 30), min_size=1), st.integers(1, 40))

@@ -61,8 +61,8 @@ def test_a_late_line_joins_two_spells(deliver):
 
 def test_alerts_are_raised_updated_and_withdrawn(deliver):
     job = streams.stream_soft_churn_alerts
-    collapses = ledger(*(line(customer, age, price=price) for customer in (1, 2, 3) for age, price in ((9, 999), (0, 1))))
-    assert len(deliver(job, invoice_lines=collapses)) == 3
+    collapses = [line(customer, age, price=price) for customer in (1, 2, 3) for age, price in ((9, 999), (0, 1))]
+    assert len(deliver(job, invoice_lines=ledger(*collapses))) == 3
     late = ledger(line(1, 0, price=500), line(2, 0, price=2), first_id=9)
     assert deliver(job, crash=True, invoice_lines=late) == [(2, TODAY, 3, 501.0), (3, TODAY, 1, 500.0)]
 
@@ -79,7 +79,8 @@ def test_export_rows_count_once_across_batches(spark, tmp_path, deliver):
 def test_every_request_is_answered_once(deliver):
     job, known, unknown = streams.stream_risk_requests, (1, 5, utc(TODAY, DAY_S - 1)), (2, None, utc(TODAY))
     deliver(job, risk_table=[(1, 5, 1.5), (2, 5, 0.1)], risk_requests=[known, known])
-    assert deliver(job, crash=True, risk_requests=[known, unknown]) == [(TODAY, 0, "unscored", 1), (TODAY, 23, "low_risk", 1)]
+    counts = deliver(job, crash=True, risk_requests=[known, unknown])
+    assert counts == [(TODAY, 0, "unscored", 1), (TODAY, 23, "low_risk", 1)]
 
 
 def test_untouched_affinities_fade_too(deliver):
@@ -109,4 +110,5 @@ def test_hits_are_found_whichever_side_comes_first(deliver):
     first = deliver(job, served_lists=[showings[1], showings[2], showings[3]], ratings=ratings[1] + ratings[4])
     assert first == [(TODAY, 3, 1, 1 / 3)]
     rest = ratings[1] + ratings[2] + ratings[3] + ratings[5]
-    assert deliver(job, crash=True, served_lists=[showings[1], showings[4], showings[5]], ratings=rest) == [(TODAY, 5, 3, 0.6)]
+    second = deliver(job, crash=True, served_lists=[showings[1], showings[4], showings[5]], ratings=rest)
+    assert second == [(TODAY, 5, 3, 0.6)]
