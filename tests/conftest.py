@@ -16,6 +16,9 @@ pytest.register_assert_rewrite("tests.comparing")
 # Many short queries finish sooner without the JVM's optimising compiler.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
+# Limits so low that small tables take the routes meant for heavy groups and large catalogues.
+TIGHT_LIMITS = {MAX_GROUP_ROWS_SETTING: 5, MAX_MATRIX_ITEMS_SETTING: 0}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -71,8 +74,7 @@ def configure(spark):
 
 @pytest.fixture
 def tight_limits(configure):
-    """Limits so low that small tables take the routes meant for heavy groups and large catalogues."""
-    configure({MAX_GROUP_ROWS_SETTING: 5, MAX_MATRIX_ITEMS_SETTING: 0})
+    configure(TIGHT_LIMITS)
 
 
 @pytest.fixture(scope="session")
