@@ -68,7 +68,7 @@ class ItemRecommender:
         with saving_model(spark, path or scratch_path(spark, "recommender"), asdict(settings)) as folder:
             affinity = write_and_read(user_affinity(ratings, settings.half_life_days), f"{folder}/affinity")
             items = write_and_read(item_frequencies(affinity), f"{folder}/items")
-            pairs = with_similarities(count_cooccurrence(affinity, ["user_id"]), items)
+            pairs = with_similarities(count_cooccurrence(affinity, ["user_id"], item_count=items.count()), items)
             return cls(settings, affinity, items, write_and_read(pairs, f"{folder}/pairs"))
 
     @classmethod

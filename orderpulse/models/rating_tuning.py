@@ -21,6 +21,7 @@ from orderpulse.operators import rating
 from orderpulse.operators.affinity import time_weight
 from orderpulse.operators.features.grains import CUSTOMER, is_purchase
 from orderpulse.operators.metrics import ranking_metrics
+from orderpulse.operators.scaling import with_min_max_scaled
 from orderpulse.operators.skew import attach
 from orderpulse.sources.scratch import materialize
 
@@ -100,7 +101,7 @@ def _affinities(features: DataFrame, buyers: DataFrame, candidates: Sequence[Can
         scores[recency] = rating.rating_signals(features.columns, candidate.decay_days)["recency"]
         columns = rating.SCORE_COLUMNS | {"recency": recency}
         blends[f"_blend_{candidate.number}"] = rating.blend(candidate.weights, columns)
-    rated = rating.with_min_max_scaled(rating.with_min_max_scaled(features, scores), blends)
+    rated = with_min_max_scaled(with_min_max_scaled(features, scores), blends)
 
     weight = time_weight(midnight_epoch(F.lit(today)), midnight_epoch(F.col("invoice_date")))
     ratings = (rating.to_rating_scale(F.col(name)).alias(name) for name in blends)

@@ -1,12 +1,15 @@
 """Customer segments, learned by k-means from recency, orders, product range and revenue."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.functions.numeric import damped, money_total
-from orderpulse.operators.rating import with_min_max_scaled
+from orderpulse.operators.scaling import with_min_max_scaled
 from orderpulse.sources.scratch import materialize
 
 MEASURES = ("days_from_last_order", "order_count", "product_count", "revenue")
@@ -35,7 +38,11 @@ def with_segments(customers: DataFrame, segments: int, seed: int) -> DataFrame:
     coordinates = {f"_{name}": damped(F.col(name)) for name in MEASURES}
     points = with_min_max_scaled(customers, coordinates)
     points = VectorAssembler(inputCols=list(coordinates), outputCol="features").transform(points)
-    kmeans = KMeans(k=segments, maxIter=50, tol=2e-3, predictionCol="segment")
-    models = [kmeans.setSeed(seed + start).fit(points) for start in range(STARTS)]
-    model = min(models, key=lambda fitted: fitted.summary.trainingCost)
+
+    @inheritable_thread_target(customers.sparkSession)
+    def fit(start: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed + start, maxIter=50, tol=2e-3, predictionCol="segment").fit(points)
+
+    with ThreadPoolExecutor(STARTS) as pool:
+        model = min(pool.map(fit, range(STARTS)), key=lambda fitted: fitted.summary.trainingCost)
     return model.transform(points).select(*customers.columns, "segment")

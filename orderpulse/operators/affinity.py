@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.functions.dates import SECONDS_PER_DAY
 from orderpulse.functions.numeric import half_life_decay
-from orderpulse.operators.splits import RATING_COLUMNS
+from orderpulse.sources.schemas import RATING_COLUMNS
 
 USER_ITEM = ("user_id", "item_id")
 HALF_LIFE_DAYS = 30.0

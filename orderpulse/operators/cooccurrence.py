@@ -7,6 +7,7 @@ A group too large for one basket is cut into pieces, and its part of the product
 pieces each. Nothing is capped or left out.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -28,15 +29,18 @@ MAX_BASKET_ITEMS = 2048
 WORKING_SET = 4_000_000
 
 
-def count_cooccurrence(memberships: DataFrame, group: Sequence[str], is_new: Column | None = None) -> DataFrame:
+def count_cooccurrence(
+    memberships: DataFrame, group: Sequence[str], *, is_new: Column | None = None, item_count: float = math.inf
+) -> DataFrame:
     """Count, for every ``item_id`` and larger ``other_item_id``, the groups that hold both.
 
     ``memberships`` has the ``group`` columns and ``item_id``; repeated rows count once. To update
     earlier counts, ``is_new`` marks the added memberships, and only pairs with one of those are counted.
+    If the number of all items is known and fits one basket, the groups need not be measured.
     """
     rows = memberships.select(*group, "item_id", (F.lit(True) if is_new is None else is_new).alias("_new"))
     basket_items = min(MAX_BASKET_ITEMS, max_group_rows(rows.sparkSession))
-    ordinary, heavy = split_heavy(rows, group, max_rows=basket_items)
+    ordinary, heavy = (rows, None) if item_count <= basket_items else split_heavy(rows, group, basket_items)
     tiles = _baskets(ordinary, group).select("items", "leading", F.lit(0).alias("partners_from"))
     if heavy is not None:
         tiles = tiles.unionByName(_tiles_of_heavy_groups(heavy, group, basket_items))
@@ -57,7 +61,8 @@ def with_similarities(pairs: DataFrame, items: DataFrame) -> DataFrame:
 def similar_pairs(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
     """Co-occurrence, Jaccard index and lift of every item with the larger items that share a group with it."""
     items = memberships.groupBy("item_id").agg(F.count_distinct(*group).alias("frequency"))
-    return with_similarities(count_cooccurrence(memberships, group), items)
+    items = materialize(items, "item-frequencies")
+    return with_similarities(count_cooccurrence(memberships, group, item_count=items.count()), items)
 
 
 def self_pairs(items: DataFrame) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.operators.ordering import number_within
 from orderpulse.operators.skew import attach
-
-RATING_COLUMNS = ("user_id", "item_id", "epoch_s", "rating")
+from orderpulse.sources.schemas import RATING_COLUMNS
 
 # The default share of rows that train, for each kind of split.
 TRAIN_SHARES = {"chrono": 0.70, "random": 0.75, "stratified": 0.75}

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.operators import churn, dayorders
+from orderpulse.operators.dayorders import latest_order_date
 from orderpulse.plans.defaults import CHURN_BACKTEST_DATE
 from orderpulse.sources.tables import OutputFolder, read_table
 
@@ -41,7 +42,7 @@ def order_time_bounds(spark: SparkSession, data_dir: str, *, one_buyer_per_date:
     """Follow each customer's expected pause between orders as their history grows, with a churn label per order day."""
     lines = read_table(spark, data_dir, "invoice_lines")
     days = churn.order_days(lines, one_buyer_per_date=one_buyer_per_date)
-    return churn.with_churn_label(churn.with_running_bounds(days, churn.latest_order_date(lines))).drop("used")
+    return churn.with_churn_label(churn.with_running_bounds(days, latest_order_date(lines))).drop("used")
 
 
 def order_time_bounds_one_buyer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,13 +69,13 @@ def churn_status_own_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def hard_churn(spark: SparkSession, data_dir: str, *, factor: float = 2.0) -> DataFrame:
     """Flag the customers who have been silent for more than ``factor`` times their usual pause."""
     lines = read_table(spark, data_dir, "invoice_lines")
-    return churn.with_hard_churn(churn.usual_pauses(churn.order_days(lines), churn.latest_order_date(lines)), factor)
+    return churn.with_hard_churn(churn.usual_pauses(churn.order_days(lines), latest_order_date(lines)), factor)
 
 
 def widened_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label churn leniently, against the longest pause that each customer ever came back from."""
     lines = read_table(spark, data_dir, "invoice_lines")
-    return churn.with_churn_label(churn.longest_pauses(churn.order_days(lines), churn.latest_order_date(lines)))
+    return churn.with_churn_label(churn.longest_pauses(churn.order_days(lines), latest_order_date(lines)))
 
 
 def soft_churn(spark: SparkSession, data_dir: str) -> DataFrame:

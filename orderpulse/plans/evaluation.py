@@ -11,6 +11,7 @@ from orderpulse.functions.numeric import total
 from orderpulse.models.item_similarity import LIST_LENGTH, ItemRecommender
 from orderpulse.operators import metrics, splits
 from orderpulse.plans.defaults import SERVED_LISTS_JUDGED_FROM
+from orderpulse.sources.schemas import RATING_COLUMNS
 from orderpulse.sources.scratch import materialize
 from orderpulse.sources.tables import OutputFolder, read_table
 
@@ -78,9 +79,9 @@ def catalogue_coverage(spark: SparkSession, data_dir: str, *, k: int = LIST_LENG
 
 def _time_split(spark: SparkSession, data_dir: str) -> splits.Split:
     sided = splits.with_side(read_table(spark, data_dir, "ratings"))
-    return splits.separate(materialize(sided.select(*splits.RATING_COLUMNS, "side"), "split"))
+    return splits.separate(materialize(sided.select(*RATING_COLUMNS, "side"), "split"))
 
 
 def _later_ratings(spark: SparkSession, data_dir: str, since: dt.date) -> DataFrame:
-    ratings = read_table(spark, data_dir, "ratings").select(*splits.RATING_COLUMNS)
+    ratings = read_table(spark, data_dir, "ratings").select(*RATING_COLUMNS)
     return ratings.where(F.col("epoch_s") >= midnight_epoch(F.lit(since))).distinct()

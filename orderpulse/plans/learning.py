@@ -14,8 +14,9 @@ from orderpulse.models.rating_biases import RatingPredictor
 from orderpulse.models.rating_tuning import search_rating_settings
 from orderpulse.operators.features.grains import PAIR, purchases
 from orderpulse.operators.panel import with_lags
-from orderpulse.operators.splits import DEFAULT_SEED, RATING_COLUMNS, Split
+from orderpulse.operators.splits import DEFAULT_SEED, Split
 from orderpulse.plans.defaults import CHURN_LABELS_UNTIL, PANEL_SCORED_FROM, RATINGS_HELD_OUT_FROM, REORDER_CUTOFF
+from orderpulse.sources.schemas import RATING_COLUMNS
 from orderpulse.sources.scratch import materialize
 from orderpulse.sources.tables import OutputFolder, read_table
 

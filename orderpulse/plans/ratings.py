@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from orderpulse.operators import rating, splits
 from orderpulse.operators.features.grains import PAIR
-from orderpulse.operators.splits import DEFAULT_SEED, RATING_COLUMNS, TRAIN_SHARES
+from orderpulse.operators.splits import DEFAULT_SEED, TRAIN_SHARES
+from orderpulse.sources.schemas import RATING_COLUMNS
 from orderpulse.sources.scratch import materialize
 from orderpulse.sources.tables import OutputFolder, read_table
 

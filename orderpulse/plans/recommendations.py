@@ -9,6 +9,7 @@ from orderpulse.operators import affinity, audit, metrics, rating, splits
 from orderpulse.operators.affinity import HALF_LIFE_DAYS, USER_ITEM
 from orderpulse.operators.fallback import fill_with_popular
 from orderpulse.operators.stored_risk import entries_below
+from orderpulse.sources.schemas import RATING_COLUMNS
 from orderpulse.sources.scratch import materialize
 from orderpulse.sources.tables import OutputFolder, read_table
 
@@ -105,7 +106,7 @@ def recommendation_run(
     output.publish("input_profile", audit.profile(lines))
 
     sided = splits.with_side(rating.interactions(rating.with_implicit_rating(rating.rating_features(lines))))
-    sided = output.publish("interactions", sided.select(*splits.RATING_COLUMNS, "side"), partition_by=["side"])
+    sided = output.publish("interactions", sided.select(*RATING_COLUMNS, "side"), partition_by=["side"])
     train, test = splits.separate(sided)
 
     bought_later = test.select(*USER_ITEM, F.lit(True).alias("hit")).distinct()

@@ -48,17 +48,22 @@ def risk_history(
     *,
     year: int = REPORTING_DATE.year,
     months: Sequence[int] = ALL_MONTHS,
+    only_missing: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Backfill every customer's risk at month ends, and show each month's change, to see who is sliding.
 
     The table ``risk_history`` is divided by ``as_of``, and a run replaces only its ``months``, all at
-    once or not at all. Changes are derived on reading, so they stay right when one month is rerun.
+    once or not at all. ``only_missing`` resumes a backfill by skipping the months that are stored.
+    Changes are derived on reading, so they stay right when one month is rerun.
     """
     lines, customers = read_table(spark, data_dir, "invoice_lines"), read_table(spark, data_dir, "customers")
     month_ends = [dt.date(year, month, calendar.monthrange(year, month)[1]) for month in months]
     table = OutputFolder(spark, output_dir).table("risk_history")
-    return risk.with_risk_change(table.replace_partitions(risk.risk_at_dates(lines, customers, month_ends), "as_of"))
+    due = [day for day in month_ends if not (only_missing and table.has_partition("as_of", day))]
+    if due:
+        table.replace_partitions(risk.risk_at_dates(lines, customers, due), "as_of")
+    return risk.with_risk_change(table.read())
 
 
 def risk_table_refresh(

@@ -33,7 +33,7 @@ def stream_dayorder_totals(spark: SparkSession, data_dir: str, *, output_dir: st
 def stream_customer_risk(
     spark: SparkSession, data_dir: str, *, output_dir: str, as_of: dt.date = REPORTING_DATE
 ) -> DataFrame:
-    """Keep the customers' risk scores current as lines are posted. Another ``as_of`` needs another ``output_dir``."""
+    """Keep the customers' risk scores current as lines are posted. A new ``as_of`` starts from the first line."""
     job = lines.CustomerRisk(OutputFolder(spark, output_dir), read_table(spark, data_dir, "customers"), as_of)
     return _catch_up(job, data_dir, "invoice_lines")
 

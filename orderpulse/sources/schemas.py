@@ -49,6 +49,8 @@ TABLES = {
     "served_lists": {"user_id": "bigint", "item_id": "bigint", "prediction": "double", "served_at": "timestamp"},
 }
 
+RATING_COLUMNS = tuple(TABLES["ratings"])
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column or holds it in another type."""

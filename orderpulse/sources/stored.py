@@ -88,6 +88,10 @@ class StoredTable(_ParquetFolders):
         self._commit(rows.schema, kept + [f"{folder}/{partition}" for partition in written])
         return self.read()
 
+    def has_partition(self, column: str, value: object) -> bool:
+        """Whether :meth:`replace_partitions` has stored rows with this value."""
+        return any(name.endswith(f"/{column}={value}") for name in self._folders)
+
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored."""
         return self._add(rows, batch)

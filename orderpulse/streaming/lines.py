@@ -44,10 +44,13 @@ class DayorderTotals(StreamJob):
 
 
 class CustomerRisk(StreamJob):
-    """Rescores the customers that each batch touches, in the table ``customer_risk``."""
+    """Rescores the customers that each batch touches, in the table ``<as_of>/customer_risk``.
+
+    The running totals hold for one ``as_of`` date only, so every date has a folder and a checkpoint of its own.
+    """
 
     def __init__(self, output: OutputFolder, customers: DataFrame, as_of: dt.date):
-        super().__init__(output)
+        super().__init__(OutputFolder(output.spark, output.path(as_of.isoformat())))
         self.customers = customers
         self.as_of = as_of
 

@@ -7,7 +7,7 @@ from orderpulse.functions.dates import SECONDS_PER_DAY, utc_date
 from orderpulse.operators.affinity import USER_ITEM, item_frequencies, time_weight
 from orderpulse.operators.cooccurrence import ITEM_PAIR, count_cooccurrence, with_similarities
 from orderpulse.operators.skew import attach
-from orderpulse.operators.splits import RATING_COLUMNS
+from orderpulse.sources.schemas import RATING_COLUMNS
 from orderpulse.sources.scratch import materialize
 from orderpulse.sources.stored import KeyedTable
 from orderpulse.streaming.job import StreamJob, first_arrivals
@@ -72,7 +72,7 @@ class ItemCooccurrence(StreamJob):
         added = members.append(changed, batch)
         earlier = attach(members.read_earlier(), added.select("user_id").distinct(), ["user_id"], "left_semi")
         histories = added.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-        counts = count_cooccurrence(histories, ["user_id"], F.col("is_new"))
+        counts = count_cooccurrence(histories, ["user_id"], is_new=F.col("is_new"))
         if table.exists():
             counts = materialize(counts, "added-pairs")
             counts = counts.unionByName(table.lookup(counts, ITEM_PAIR))

@@ -5,7 +5,9 @@ import datetime as dt
 import pytest
 
 from orderpulse.operators import churn, dayorders, panel
-from tests.comparing import rows_of
+from orderpulse.plans.churn_sql import ORDER_TIME_BOUNDS_ONE_BUYER
+from orderpulse.sources.tables import read_table
+from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.tables import NAN, days_ago, frame, ledger, line
 
 
@@ -15,7 +17,7 @@ def lines_of(spark, *lines):
 
 def test_early_days_borrow_the_later_bound_and_fee_days_carry_it_on(spark):
     lines = lines_of(spark, line(age=100), line(age=90), line(age=70), line(age=65, quantity=0), line(age=5))
-    days = churn.with_running_bounds(churn.order_days(lines), churn.latest_order_date(lines))
+    days = churn.with_running_bounds(churn.order_days(lines), dayorders.latest_order_date(lines))
     found = [(gap, bound) for _, gap, bound in rows_of(days, "invoice_date", "time_difference", "time_bounds")]
     assert found == [(None, 22.5), (10, 22.5), (20, 15.0), (5, 15.0), (60, 30.0)]
 
@@ -26,6 +28,14 @@ def test_one_buyer_per_date_leaves_larger_ids_without_a_bound(spark):
     assert rows_of(churn.churn_status(lines)) == [(9, 10.0, 0, 1), (10, 10.0, 0, 1)]
 
 
+def test_the_dayorder_table_feeds_the_churn_operators(spark, odd_dir):
+    lines = read_table(spark, odd_dir, "invoice_lines")
+    days = churn.with_used_flag(dayorders.dayorder_features(lines, ["price"], ["sum"]), one_buyer_per_date=True)
+    labelled = churn.with_churn_label(churn.with_running_bounds(days, dayorders.latest_order_date(lines)))
+    expected = run_sql(odd_dir, ORDER_TIME_BOUNDS_ONE_BUYER)
+    assert_same_rows(labelled.select(*expected.column_names), expected)
+
+
 def test_label_edges(spark):
     cases = [(9, 10.0, 1), (10, 10.0, 0), (15, 10.0, 0), (16, 10.0, -1)]
     cases += [(120, 500.0, 1), (121, 500.0, -1), (0, None, -1)]

@@ -89,3 +89,6 @@ def test_rerunning_one_month_replaces_only_that_month(spark, tmp_path):
     history = risk.risk_history(spark, busy, months=[11], output_dir=tmp_path / "out")
     found = [(day.month, score, change) for day, score, change in rows_of(history, "as_of", "risk", "risk_change")]
     assert found == [(10, -0.8, None), (11, 0.6, 1.4), (12, -0.8, -1.4)]
+
+    resumed = risk.risk_history(spark, busy, months=[9, 10], only_missing=True, output_dir=tmp_path / "out")
+    assert [score for _, score in rows_of(resumed, "as_of", "risk")] == [-0.8, -0.8, 0.6, -0.8]

@@ -116,7 +116,7 @@ def test_cooccurrence_of_text_items(table, records, configure, monkeypatch, max_
         if max(pair) >= new_from
     )
     members = table.dropna().withColumn("item_id", F.col("value").cast("string"))
-    counts = cooccurrence.count_cooccurrence(members, ["key"], F.col("value") >= new_from)
+    counts = cooccurrence.count_cooccurrence(members, ["key"], is_new=F.col("value") >= new_from)
     assert {(first, second): count for first, second, count in counts.collect()} == expected
 
 

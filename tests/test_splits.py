@@ -34,7 +34,7 @@ def test_only_the_seed_decides(spark, odd_dir, kind):
     ratings = read_table(spark, odd_dir, "ratings")
     sided = splits.with_side(ratings, kind, seed=1)
     assert_same_rows(splits.with_side(ratings.repartition(5), kind, seed=1), sided)
-    assert_same_rows(sided.select(*splits.RATING_COLUMNS), ratings.distinct())
+    assert_same_rows(sided.select(*ratings.columns), ratings.distinct())
     assert rows_of(splits.with_side(ratings, kind, seed=2)) != rows_of(sided)
 
 
