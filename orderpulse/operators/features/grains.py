@@ -24,12 +24,14 @@ def purchases(lines: DataFrame, *columns: str) -> DataFrame:
 def pair_totals(lines: DataFrame, *aggregates: Column) -> DataFrame:
     """One row per customer and product: its lines, its orders, and whether it was bought on several dates.
 
-    Spark skips the costly count of orders for callers that do not read it.
+    Counting orders costs a second shuffle, unless the lines carry the count already or nobody reads it.
     """
+    counted = "cxp_times_bought" in lines.columns
+    orders = F.max("cxp_times_bought") if counted else F.count_distinct("invoice", "invoice_date")
     return lines.groupBy(*PAIR).agg(
         F.count("*").alias("line_count"),
         (F.min("invoice_date") < F.max("invoice_date")).cast("int").alias("product_reordered_by_customer"),
-        F.count_distinct("invoice", "invoice_date").alias("cxp_times_bought"),
+        orders.alias("cxp_times_bought"),
         *aggregates,
     )
 
