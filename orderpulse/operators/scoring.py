@@ -75,7 +75,10 @@ def choose_scorer(similarity: DataFrame, items: DataFrame, *, symmetric: bool) -
 
 
 class JoinScorer(Scorer):
-    """Scores by a join, for catalogues of any size. Popular items are salted by their number of users."""
+    """Scores by a join, for catalogues of any size.
+
+    Items are salted by their ``frequency`` among the users to be scored, so a popular one spreads over many tasks.
+    """
 
     def __init__(self, similarity: DataFrame, items: DataFrame, *, symmetric: bool):
         if symmetric:

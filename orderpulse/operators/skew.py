@@ -17,6 +17,9 @@ from orderpulse.sources.scratch import materialize
 MAX_GROUP_ROWS_SETTING = "spark.orderpulse.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
 
+# A group with this share of all rows holds up its stage even if it fits a task, unless it is tiny.
+DOMINANT_SHARE, MIN_DOMINANT_ROWS = 0.2, 2_000
+
 # Up to this many heavy keys are broadcast; more are joined like any other summary.
 MAX_BROADCAST_KEYS = 1_000_000
 
@@ -34,7 +37,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join a summary with one row per key to rows in which any key may be hot. Null keys match each other.
+    """Join a summary of a row or two per key to rows in which any key may be hot. Null keys match each other.
 
     Adaptive execution broadcasts the summary if it measures it as small, and otherwise splits the
     hot keys over many tasks. It can only split a join whose two sides both come straight from a
@@ -54,12 +57,14 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def split_heavy(
     rows: DataFrame, keys: Sequence[str], max_rows: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
-    """Count every group, and divide the rows into those of ordinary groups and those too large for one task.
+    """Count every group, and divide the rows into those of ordinary groups and those of heavy ones.
 
-    The second part is None if no group is that large.
+    A group is heavy if it is too large for one task or dominates the table. The second part is None
+    if no group is.
     """
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    too_large = F.col("_rows") > (max_rows or max_group_rows(rows.sparkSession))
+    dominant = F.greatest(DOMINANT_SHARE * sizes.agg(F.sum("_rows")).scalar(), F.lit(MIN_DOMINANT_ROWS))
+    too_large = F.col("_rows") > F.least(F.lit(max_rows or max_group_rows(rows.sparkSession)), dominant)
     heavy_keys = materialize(sizes.where(too_large).select(*keys), "heavy-keys")
     heavy_count = heavy_keys.count()
     if not heavy_count:

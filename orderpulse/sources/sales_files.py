@@ -7,16 +7,17 @@ from orderpulse.sources.schemas import TABLES, as_ddl
 # Holds the text of a record that does not fit the schema; null for all others.
 RAW_RECORD = "raw_record"
 
-CSV_OPTIONS = {"header": True, "nullValue": ""}
+CSV_OPTIONS = {"header": True, "nullValue": "", "timeZone": "UTC"}
 
 
 def write_sales_files(lines: DataFrame, folder: str) -> None:
     """Write invoice lines to a new folder, one file per partition, without losing precision."""
     timestamps = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"
-    lines.select(*TABLES["invoice_lines"]).write.csv(str(folder), timestampFormat=timestamps, **CSV_OPTIONS)
+    lines.select(*TABLES["invoice_lines"]).write.options(**CSV_OPTIONS).csv(str(folder), timestampFormat=timestamps)
 
 
 def read_sales_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder under the declared schema. A wrong header fails the read; a bad record keeps its text."""
     schema = as_ddl({**TABLES["invoice_lines"], RAW_RECORD: "string"})
-    return spark.read.csv(str(folder), schema, enforceSchema=False, columnNameOfCorruptRecord=RAW_RECORD, **CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS)
+    return reader.csv(str(folder), schema, enforceSchema=False, columnNameOfCorruptRecord=RAW_RECORD)

@@ -15,7 +15,7 @@ from orderpulse.sources.versions import file_system
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_written_in_scope: ContextVar[list[str] | None] = ContextVar("written_in_scope", default=None)
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,7 +35,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
+    return path
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -53,20 +56,18 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     spark = spark or rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
-    if (written := _written_in_scope.get()) is not None:
-        written.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """When the block ends, remove the tables that :func:`materialize` wrote inside it, and nothing else."""
-    written: list[str] = []
-    outer = _written_in_scope.set(written)
+    """When the block ends, remove the folders that :func:`scratch_path` made up inside it, and nothing else."""
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
     try:
         yield
     finally:
-        _written_in_scope.reset(outer)
-        for path in written:
+        _made_in_scope.reset(outer)
+        for path in made:
             files, folder = file_system(spark, path)
             files.delete(folder, True)

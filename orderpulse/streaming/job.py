@@ -5,13 +5,12 @@ aggregates live in Spark's state store, on disk, and a batch writes only the row
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderpulse.session import temporary_settings
 from orderpulse.sources.scratch import materialize, scratch_scope
 from orderpulse.sources.tables import OutputFolder
 
@@ -46,17 +45,25 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's outcome so far, read from its tables."""
 
-    def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
-        """Start in the background. ``trigger`` takes Spark's trigger options, such as ``processingTime``."""
+    def start(self, *streams: DataFrame, state_partitions: int | None = None, **trigger) -> StreamingQuery:
+        """Start in the background. ``trigger`` takes Spark's trigger options, such as ``processingTime``.
+
+        The first start fixes the number of ``state_partitions``, by default the session's shuffle partitions.
+        """
+        spark = self.output.spark
+        settings = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = self.changes(*streams).writeStream.outputMode("update").foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
-        with _state_on_disk(self.output.spark):
+        # A stream copies the session's settings when it starts, so they need only hold for that moment.
+        with temporary_settings(spark, settings):
             return writer.start(checkpointLocation=self.output.path("checkpoint"))
 
-    def catch_up(self, *streams: DataFrame) -> DataFrame:
+    def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Work through everything that has arrived, batch by batch, then stop and return the :meth:`result`."""
-        self.start(*streams, availableNow=True).awaitTermination()
+        self.start(*streams, state_partitions=state_partitions, availableNow=True).awaitTermination()
         return self.result()
 
     def _on_batch(self, changed: DataFrame, batch: int) -> None:
@@ -75,16 +82,3 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     is_new = F.min("_batch_time") == F.max("_batch_time")
     return stamped.groupBy(*stream.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they need only hold for that moment."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -65,6 +65,11 @@ def test_split_heavy_keeps_every_row_once(table, records):
     assert split_heavy(table, ["key"], max_rows=100)[1] is None
 
 
+def test_a_group_with_a_third_of_the_rows_is_heavy_even_if_it_fits_a_task(spark):
+    _, heavy = split_heavy(spark.range(9000).selectExpr("if(id < 3000, -1, id div 100) AS key"), ["key"])
+    assert rows_of(heavy.distinct()) == [(-1,)]
+
+
 @pytest.mark.parametrize("max_rows", [4, 1000])
 def test_number_within(table, records, configure, max_rows):
     configure(MANY_TASKS | {MAX_GROUP_ROWS_SETTING: max_rows})
