@@ -22,7 +22,7 @@ from orderpulse.operators.cooccurrence import (
 from orderpulse.operators.metrics import ranking_metrics
 from orderpulse.operators.scoring import JoinScorer, Scorer, choose_scorer
 from orderpulse.operators.skew import attach
-from orderpulse.sources.scratch import scratch_path, write_and_read
+from orderpulse.sources.scratch import materialize, scratch_path, write_and_read
 
 LIST_LENGTH = 10
 
@@ -105,21 +105,20 @@ class ItemRecommender:
         """Nearly the best ``k`` items with an ``estimate`` of their score, from a small part of the scores' terms.
 
         An item leads only to its nearest ``neighbours``, and not at all once its affinity has ``faded``
-        to that share of the user's highest. Users who have seen so many items that the neighbours might
-        not fill their list are scored exactly.
+        to that share of the user's highest. Users whose list stays short that way are scored exactly.
         """
         weights = self._weights()
-        users = weights.groupBy("user_id").agg(
-            F.max("affinity").alias("_highest"), (F.count("*") + k > neighbours).alias("_exact")
-        )
-        weights = attach(weights, users, ["user_id"])
+        highest = weights.groupBy("user_id").agg(F.max("affinity").alias("_highest"))
         strong = F.when(F.col("affinity") > faded * F.col("_highest"), F.col("affinity")).otherwise(0.0)
-
+        favourites = attach(weights, highest, ["user_id"]).withColumn("affinity", strong)
         nearest = nearest_items(self.pairs, neighbours, self.settings.similarity).drop("rank")
-        rough = choose_scorer(self._links(nearest), self.items, symmetric=False)
-        exact = JoinScorer(self._links(self.pairs), item_frequencies(weights.where("_exact")), symmetric=True)
-        lists = rough.best_items(weights.where(~F.col("_exact")).withColumn("affinity", strong), k)
-        return lists.unionByName(exact.best_items(weights.where("_exact"), k)).withColumnRenamed("score", "estimate")
+        rough = choose_scorer(self._links(nearest), self.items, symmetric=False).best_items(favourites, k)
+        rough = materialize(rough, "rough-lists")
+
+        served = rough.where(F.col("rank") == k).select("user_id")
+        rest = attach(weights, served, ["user_id"], "left_anti")
+        exact = JoinScorer(self._links(self.pairs), item_frequencies(rest), symmetric=True).best_items(rest, k)
+        return rough.join(served, "user_id", "left_semi").unionByName(exact).withColumnRenamed("score", "estimate")
 
     def prospects(self, k: int = LIST_LENGTH) -> DataFrame:
         """For every item, the ``k`` users with the highest ``score`` among those who never had it."""

@@ -26,7 +26,7 @@ class RatingPredictor:
     pairs: DataFrame
 
     @classmethod
-    def fit(cls, ratings: DataFrame, sweeps: int = 2) -> "RatingPredictor":
+    def fit(cls, ratings: DataFrame, sweeps: int = 3) -> "RatingPredictor":
         """Fit user and item biases in turn on what the other leaves unexplained, then the pairs on the rest."""
         pairs = ratings.groupBy(*USER_ITEM).agg(F.count("*").alias("ratings"), F.avg("rating").alias("rating"))
         pairs = materialize(pairs, "pair-ratings")

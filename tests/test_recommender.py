@@ -14,7 +14,7 @@ from orderpulse.operators.scoring import MAX_MATRIX_ITEMS_SETTING, JoinScorer, M
 from orderpulse.plans import evaluation, items, items_sql, recommendations
 from orderpulse.sources.tables import OutputFolder
 from tests.comparing import rows_of, run_sql
-from tests.tables import DAY_S
+from tests.tables import DAY_S, frame
 
 MONTH_S = 30 * DAY_S
 
@@ -37,6 +37,13 @@ def test_scores_by_hand_with_text_ids(spark, tmp_path, configure, max_items, rou
     ]
 
 
+def test_ratings_that_have_faded_to_nothing_recommend_nothing(spark):
+    far_future_s = 2000 * MONTH_S
+    ratings = [(1, 10, 0, 5.0), (2, 10, 0, 5.0), (2, 11, 0, 5.0), (3, 11, far_future_s, 5.0)]
+    model = ItemRecommender.fit(frame(spark, "ratings", ratings))
+    assert rows_of(model.recommend(), "user_id", "item_id") == [(3, 10)]
+
+
 def test_scoring_without_a_model_fails_clearly(spark, odd_dir, tmp_path):
     with pytest.raises(ModelNotFittedError, match="fit one first"):
         recommendations.recommender_predict(spark, odd_dir, refit=False, output_dir=tmp_path)
