@@ -110,9 +110,14 @@ class ScatteredHistories(Histories):
 
     @property
     def lines(self) -> DataFrame:
-        rows = self._rows
-        for keys, summary in self._summaries.items():
-            rows = attach(rows, summary, keys)
+        # A coarse summary rides along in a finer one, so the lines take fewer joins, on keys that spread them better.
+        coarse_first = sorted(self._summaries, key=lambda keys: ("invoice" in keys, len(keys)))
+        rows, summaries = self._rows, dict(self._summaries)
+        for keys in coarse_first:
+            if finer := next((other for other in coarse_first if set(keys) < set(other)), None):
+                summaries[finer] = attach(summaries[finer], summaries[keys], keys)
+            else:
+                rows = attach(rows, summaries[keys], keys)
         return rows
 
     def with_order_count(self, name: str, keys: Sequence[str]) -> Self:
