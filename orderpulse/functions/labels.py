@@ -21,7 +21,7 @@ PRICE_LEVEL_RUN_DAYS = 185
 
 
 def trend_score(current: Column, previous: Column) -> Column:
-    """Judge a period's total against the one before, from -1 (collapsed) to 1 (surged or new).
+    """Score a period's total against the one before, from -1 (collapsed) to 1 (surged or new).
 
     The percentage change is read as an angle of at most 90 degrees, and the score is its sine.
     A null total means that the period had no values.

@@ -61,7 +61,7 @@ def _parsed_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_sales_files(
     spark: SparkSession, data_dir: str, *, months: Sequence[str] = (), output_dir: str | None = None
 ) -> DataFrame:
-    """Load the CSV files in ``data_dir`` into the table ``sales_by_month``, and return control totals.
+    """Load the CSV files in ``data_dir`` into the table ``invoice_lines``, divided by month, and return totals.
 
     The months in the files, or only those of them in ``months`` (``yyyy-MM``), replace the stored ones.
     Unreadable lines and those without customer, product or date are added to the table ``quarantine``.
@@ -72,7 +72,7 @@ def load_sales_files(
     loaded = lines.where(usable).drop(RAW_RECORD).withColumn("month", month_label(F.col("invoice_date")))
     if months:
         loaded = loaded.where(F.col("month").isin(*months))
-    stored = output.table("sales_by_month").replace_partitions(loaded, "month")
+    stored = output.table("invoice_lines").replace_partitions(loaded, "month")
 
     quarantine = output.table("quarantine")
     unusable = lines.where(~usable)

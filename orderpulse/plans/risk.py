@@ -69,21 +69,24 @@ def risk_history(
 def risk_table_refresh(
     spark: SparkSession, data_dir: str, *, as_of: dt.date = REPORTING_DATE, output_dir: str | None = None
 ) -> DataFrame:
-    """Recompute the listed customers' risk and upsert it into the table ``served_risk``.
+    """Recompute the listed customers' risk and upsert it into a stored copy of ``risk_table``.
 
-    The first run seeds that table with each customer's first entry in ``risk_table``. ``origin`` tells
-    whether a score was ``kept`` from there, ``updated``, or ``inserted`` for a customer without an entry.
+    The first run seeds the copy with each customer's first entry. With ``data_dir`` as ``output_dir``,
+    the lookup jobs are served from the copy from then on. ``origin`` tells whether a score was ``kept``,
+    ``updated``, or ``inserted`` for a customer without an entry.
     """
     lines, customers = read_table(spark, data_dir, "invoice_lines"), read_table(spark, data_dir, "customers")
-    table = OutputFolder(spark, output_dir).keyed_table("served_risk", ["customer_number"])
+    table = OutputFolder(spark, output_dir).keyed_table("risk_table", ["customer_number"])
+    # With one entry per customer, the customer's number can identify it.
+    entry = [F.col("customer_number").alias("entry_id"), "customer_number", "risk"]
     if not table.exists():
-        entries = stored_risk.first_entries(read_table(spark, data_dir, "risk_table"))
-        table.upsert(entries.withColumn("origin", F.lit("kept")))
+        seed = stored_risk.first_entries(read_table(spark, data_dir, "risk_table"))
+        table.upsert(seed.select(*entry, F.lit("kept").alias("origin")))
 
     scores = risk.score_risk(lines, customers, "customer_id", as_of).withColumnRenamed("customer_id", "customer_number")
-    changes = scores.join(table.read().drop("risk"), "customer_number", "left")
-    table.upsert(changes.select("customer_number", "risk", origin_after_upsert(F.col("origin")).alias("origin")))
-    return table.read()
+    changes = scores.join(table.read().select("customer_number", "origin"), "customer_number", "left")
+    table.upsert(changes.select(*entry, origin_after_upsert(F.col("origin")).alias("origin")))
+    return table.read().drop("entry_id")
 
 
 def risk_lookup(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

@@ -5,22 +5,23 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    # Split hot join keys, and join by broadcast or hash table wherever the measured size allows it.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that cannot change once a session runs: no aids for interactive use, and room to reuse generated code.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# Settings that apply unless the deployment has made its own choice.
+TUNING = {
+    # Split hot join keys even if that costs a shuffle, and join by hash table where the measured size allows it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Let a task hold a sketch for every product before it falls back on sorting its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Keep generated methods small enough for the JVM to compile, and reuse them between a job's steps.
+    # Keep generated methods small enough for the JVM to compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Spend no time on aids for interactive use.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
-    "spark.ui.enabled": "false",
 }
 
 
@@ -29,7 +30,15 @@ def build_session(name: str = "orderpulse", settings: Mapping[str, str] | None =
 
     The settings affect speed only: every job gives the same rows in any session.
     """
-    return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in not_yet_chosen(spark, TUNING).items():
+        spark.conf.set(key, value)
+    return spark
+
+
+def not_yet_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which the session has no value of its own."""
+    return {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
 
 
 @contextmanager

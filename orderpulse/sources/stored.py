@@ -19,9 +19,13 @@ class _ParquetFolders:
     returns what it wrote the first time, which lets a job with several tables resume between them.
     """
 
+    keys: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._root = VersionedFolder(spark, path)
+        if self.exists() and self._root.record["keys"] != list(self.keys):
+            raise ValueError(f"the table at {path} has the keys {self._root.record['keys']}, not {list(self.keys)}")
 
     def exists(self) -> bool:
         """Whether anything was committed yet."""
@@ -53,7 +57,7 @@ class _ParquetFolders:
 
     def _commit(self, schema: StructType, folders: list[str], batch: int | None = None) -> None:
         batch = self._last_batch if batch is None else batch
-        self._root.commit({"schema": schema.jsonValue(), "folders": folders, "batch": batch})
+        self._root.commit({"schema": schema.jsonValue(), "keys": self.keys, "folders": folders, "batch": batch})
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows of ``folders``, with the folder's version as the column ``_version``."""
@@ -109,8 +113,8 @@ class KeyedTable(_ParquetFolders):
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path)
         self.keys = list(keys)
+        super().__init__(spark, path)
 
     def read(self) -> DataFrame:
         """The newest row of every key that has not been removed."""
@@ -141,3 +145,9 @@ class KeyedTable(_ParquetFolders):
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
         return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
+
+
+def open_table(spark: SparkSession, path: str) -> StoredTable | KeyedTable:
+    """The table at ``path``, as the kind that it was written as. It need not exist."""
+    keys = (VersionedFolder(spark, path).record or {}).get("keys")
+    return KeyedTable(spark, path, keys) if keys else StoredTable(spark, path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderpulse.sources.schemas import TABLES, as_ddl, check_columns
 from orderpulse.sources.scratch import scratch_path
-from orderpulse.sources.stored import KeyedTable, StoredTable
+from orderpulse.sources.stored import KeyedTable, StoredTable, open_table
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,7 +15,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     The table is either the stored table ``<data_dir>/<name>`` that another job wrote, or the Parquet
     file or folder ``<data_dir>/<name>.parquet``.
     """
-    stored = StoredTable(spark, f"{data_dir}/{name}")
+    stored = open_table(spark, f"{data_dir}/{name}")
     rows = stored.read() if stored.exists() else spark.read.parquet(f"{data_dir}/{name}.parquet")
     return check_columns(rows, name)
 
@@ -37,6 +37,10 @@ class OutputFolder:
         """Where the named table or model lives."""
         return f"{self.root}/{name}"
 
+    def read(self, name: str) -> DataFrame:
+        """The current rows of the named table, of whichever kind."""
+        return open_table(self.spark, self.path(name)).read()
+
     def table(self, name: str) -> StoredTable:
         """The named table, which need not exist yet."""
         return StoredTable(self.spark, self.path(name))

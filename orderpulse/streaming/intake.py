@@ -23,8 +23,8 @@ class ExportIngest(StreamJob):
 
     def result(self) -> DataFrame:
         """Control totals per sheet, counted from the two tables."""
-        accepted = self.output.table("accepted_rows").read().select("file_name", "price")
-        rejected = self.output.table("rejected_rows").read().select("file_name", "bad_column")
+        accepted = self.output.read("accepted_rows").select("file_name", "price")
+        rejected = self.output.read("rejected_rows").select("file_name", "bad_column")
         sheets = accepted.unionByName(rejected, allowMissingColumns=True).groupBy("file_name")
         return sheets.agg(
             F.count_if(F.col("bad_column").isNull()).alias("accepted_rows"),
@@ -50,4 +50,4 @@ class RiskAnswers(StreamJob):
         """The number of answers per UTC day, hour and band."""
         asked = F.col("requested_at")
         hour = [utc_date(asked).alias("request_date"), utc_hour(asked).alias("request_hour")]
-        return self.output.table("answers").read().groupBy(*hour, "band").agg(F.count("*").alias("request_count"))
+        return self.output.read("answers").groupBy(*hour, "band").agg(F.count("*").alias("request_count"))

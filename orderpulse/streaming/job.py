@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderpulse.session import temporary_settings
+from orderpulse.session import not_yet_chosen, temporary_settings
 from orderpulse.sources.scratch import materialize, scratch_scope
 from orderpulse.sources.tables import OutputFolder
 
@@ -51,7 +51,7 @@ class StreamJob(ABC):
         The first start fixes the number of ``state_partitions``, by default the session's shuffle partitions.
         """
         spark = self.output.spark
-        settings = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+        settings = not_yet_chosen(spark, STATE_SETTINGS)
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = self.changes(*streams).writeStream.outputMode("update").foreachBatch(self._on_batch)

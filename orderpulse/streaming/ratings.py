@@ -81,7 +81,7 @@ class ItemCooccurrence(StreamJob):
 
     def result(self) -> DataFrame:
         """The pairs with their Jaccard index, derived on reading since one new user changes it for many."""
-        items = item_frequencies(self.output.table("user_items").read())
+        items = item_frequencies(self.output.read("user_items"))
         return with_similarities(self._pair_counts().read(), items).drop("lift")
 
     def _pair_counts(self) -> KeyedTable:
@@ -119,9 +119,9 @@ class RecommendationHits(StreamJob):
 
     def result(self) -> DataFrame:
         """Showings, hits and their quotient per UTC day of showing."""
-        hits = self.output.table("hits").read().withColumn("_hit", F.lit(True))
+        hits = self.output.read("hits").withColumn("_hit", F.lit(True))
         return (
-            hits.unionByName(self.output.table("showings").read(), allowMissingColumns=True)
+            hits.unionByName(self.output.read("showings"), allowMissingColumns=True)
             .groupBy(utc_date(F.col("served_at")).alias("served_date"))
             .agg(F.count_if(F.col("_hit").isNull()).alias("showing_count"), F.count("_hit").alias("hit_count"))
             .withColumn("hit_rate", F.col("hit_count") / F.col("showing_count"))

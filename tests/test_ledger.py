@@ -61,8 +61,8 @@ def test_ingesting_again_adds_only_new_rows(spark, tmp_path):
     output = OutputFolder(spark, tmp_path / "out")
     for sheet in ([export_row(1), export_row(2, price=" 3,50")], [export_row(3)]):
         jobs.export_ingest(spark, write_tables(tmp_path, export_rows=sheet), output_dir=output.root)
-    assert rows_of(output.table("accepted_rows").read(), "row_id", "invoice") == [(1, 7), (3, 7)]
-    assert rows_of(output.table("rejected_rows").read(), "row_id", "price", "bad_column") == [(2, " 3,50", "price")]
+    assert rows_of(output.read("accepted_rows"), "row_id", "invoice") == [(1, 7), (3, 7)]
+    assert rows_of(output.read("rejected_rows"), "row_id", "price", "bad_column") == [(2, " 3,50", "price")]
 
 
 def test_an_older_export_does_not_undo_a_newer_one(spark, tmp_path):
@@ -96,7 +96,8 @@ def test_reloading_a_month_replaces_only_that_month(spark, tmp_path):
     totals = jobs.load_sales_files(spark, tmp_path / "second", months=["2024-12"], output_dir=output.root)
     found = rows_of(totals, "bucket", "line_count", "price_sum")
     assert found == [("2024-11", 1, 10), ("2024-12", 1, 99), ("quarantine", 3, 20)]
-    assert rows_of(output.table("quarantine").read(), RAW_RECORD)[-1] == ("5,x,1,1,2024-12-01",)
+    assert rows_of(output.read("quarantine"), RAW_RECORD)[-1] == ("5,x,1,1,2024-12-01",)
+    assert jobs.sales_profile(spark, output.root).first().total_transactions == 2
 
 
 @pytest.fixture

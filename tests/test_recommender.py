@@ -75,19 +75,19 @@ def test_lists_stay_short_only_when_items_run_out(spark):
 def test_the_whole_run_writes_reports_that_agree(spark, odd_dir, tmp_path):
     output = OutputFolder(spark, tmp_path)
     lists = recommendations.recommendation_run(spark, odd_dir, k=3, output_dir=tmp_path).toPandas()
-    scorecard = dict(output.table("metrics").read().collect())
-    hits = output.table("customer_hits").read().toPandas()
+    scorecard = dict(output.read("metrics").collect())
+    hits = output.read("customer_hits").toPandas()
     assert scorecard["precision_at_3"] == pytest.approx(lists.hit.sum() / 3 / lists.customer_id.nunique())
     assert {"map_at_3", "ndcg_at_3", "recall_at_3", "rmse", "mae"} <= set(scorecard)
     assert hits.total_recommendations.sum() == len(lists)
     assert hits.total_correct.sum() == scorecard["pair_count"] > 0
-    assert hits.total_transactions.sum() == output.table("interactions").read().where("side = 'test'").count()
-    assert output.table("input_profile").read().first().total_columns == 13
+    assert hits.total_transactions.sum() == output.read("interactions").where("side = 'test'").count()
+    assert output.read("input_profile").first().total_columns == 13
 
 
 def test_hit_report_writes_its_totals(spark, odd_dir, tmp_path):
     report = evaluation.hit_report(spark, odd_dir, output_dir=tmp_path).toPandas()
-    totals = OutputFolder(spark, tmp_path).table("hit_totals").read()
+    totals = OutputFolder(spark, tmp_path).read("hit_totals")
     assert rows_of(totals) == [(len(report), report.total_correct.sum())]
 
 

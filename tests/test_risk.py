@@ -74,7 +74,7 @@ def test_lookup_takes_the_first_entry_and_reports_unknown_customers(spark, tmp_p
     output = OutputFolder(spark, tmp_path / "out")
     answers = risk.risk_lookup(spark, data_dir, output_dir=output.root)
     assert rows_of(answers) == [(1, 5, True, None), (2, 6, False, None), (3, None, False, None)]
-    assert rows_of(output.table("unanswered_requests").read()) == [(2, 6), (3, None)]
+    assert rows_of(output.read("unanswered_requests")) == [(2, 6), (3, None)]
 
 
 def test_refreshing_twice_changes_nothing(spark, odd_dir, tmp_path):
@@ -82,6 +82,13 @@ def test_refreshing_twice_changes_nothing(spark, odd_dir, tmp_path):
     assert_same_rows(risk.risk_table_refresh(spark, odd_dir, output_dir=tmp_path), first)
 
 
+def test_lookups_are_served_from_the_refreshed_table(spark, tmp_path):
+    entries = [(1, 5, 1.5), (2, 6, 0.1), (3, 6, 0.2)]
+    data_dir = write_tables(tmp_path, invoice_lines=[], customers=[(5, "gone quiet")], risk_table=entries)
+    risk.risk_table_refresh(spark, data_dir, output_dir=data_dir)
+    assert rows_of(risk.churners_below(spark, data_dir), "customer_number", "risk") == [(5, -0.8), (6, 0.1)]
+
+
 def test_rerunning_one_month_replaces_only_that_month(spark, tmp_path):
     quiet = write_tables(tmp_path / "quiet", invoice_lines=[], customers=[(1, "one")])
     busy = write_tables(tmp_path / "busy", invoice_lines=ledger(line(age=70)), customers=[(1, "one")])

@@ -69,6 +69,9 @@ def test_upserts_and_removals_survive_compaction(spark, tmp_path, rows, monkeypa
         expected = {key: value for key, value in expected.items() if key not in removed} | changes
         assert dict(rows_of(table.read())) == expected
     assert len(VersionedFolder(spark, tmp_path).record["folders"]) == 3
+    assert dict(rows_of(stored.open_table(spark, tmp_path).read())) == expected
+    with pytest.raises(ValueError, match="has the keys"):
+        StoredTable(spark, tmp_path)
 
 
 def test_a_scratch_scope_removes_only_its_own_tables(spark, rows):

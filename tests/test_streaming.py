@@ -73,7 +73,7 @@ def test_export_rows_count_once_across_batches(spark, tmp_path, deliver):
     deliver(streams.stream_export_ingest, export_rows=[good, good, bad])
     more = [good, bad, export_row(3, price="1"), export_row(4, price=" 3,50")]
     assert deliver(streams.stream_export_ingest, crash=True, export_rows=more) == [("sheet.csv", 2, 2, 3.5)]
-    assert rows_of(OutputFolder(spark, tmp_path).table("rejected_rows").read(), "price") == [(" 3,50",), ("n/a",)]
+    assert rows_of(OutputFolder(spark, tmp_path).read("rejected_rows"), "price") == [(" 3,50",), ("n/a",)]
 
 
 def test_every_request_is_answered_once(deliver):
