@@ -33,10 +33,11 @@ def customer_measures(lines: DataFrame) -> DataFrame:
 def with_segments(customers: DataFrame, segments: int, seed: int) -> DataFrame:
     """Add each customer's ``segment``, from 0. Measures are taken as logarithms and scaled alike first."""
     customers = materialize(customers, "customer-measures")
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(0))
     coordinates = {f"_{name}": damped(F.col(name)) for name in MEASURES}
     points = with_min_max_scaled(customers, coordinates)
+    segments = min(segments, points.select(*coordinates).distinct().count())
+    if segments < 2:
+        return customers.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(coordinates), outputCol="features").transform(points)
 
     @inheritable_thread_target(customers.sparkSession)

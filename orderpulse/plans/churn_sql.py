@@ -50,9 +50,9 @@ def _day_statistics(measures: Sequence[str], statistics: Sequence[str]) -> str:
     columns = []
     for measure in measures:
         for statistic in statistics:
-            value = formulas.get(statistic, statistic + "({})").format(measure)
-            columns.append(f"{value}::DOUBLE AS {measure}_{statistic}_per_dayorder")
-            columns.append(f"({value} - lag({value}) OVER ({HISTORY}))::DOUBLE AS {measure}_{statistic}_difference")
+            value = formulas.get(statistic, statistic + "({})").format(measure) + "::DOUBLE"
+            columns.append(f"{value} AS {measure}_{statistic}_per_dayorder")
+            columns.append(f"{value} - lag({value}) OVER ({HISTORY}) AS {measure}_{statistic}_difference")
     return f"""(
         SELECT customer_id, invoice_date, {", ".join(columns)}, {GAP} AS time_difference
         FROM {DATED_LINES} GROUP BY customer_id, invoice_date)"""

@@ -68,6 +68,12 @@ def test_dayorder_features_take_any_column_names_and_skip_nan(spark):
         dayorders.dayorder_features(sales, ["net"], ["mode"])
 
 
+def test_differences_of_extreme_quantities_do_not_overflow(spark):
+    lines = lines_of(spark, line(age=1, quantity=-(2**31)), line(age=0, quantity=2**31 - 1))
+    days = dayorders.dayorder_features(lines, ["quantity"], ["max"])
+    assert rows_of(days, "quantity_max_difference") == [(None,), (2**32 - 1,)]
+
+
 def test_lags_cover_every_column_that_is_not_excluded(spark):
     rows = [(1, dt.date(2020, 3, 31), 0, 7), (1, dt.date(2020, 1, 31), 1, 5), (1, dt.date(2020, 1, 31), 1, 5)]
     months = spark.createDataFrame(rows, "customer_id int, date_to_check date, risk int, visits int")
