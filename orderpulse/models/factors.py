@@ -1,24 +1,34 @@
-"""A recommender of compact user and item profiles, learned by implicit-feedback alternating least squares."""
+"""A recommender of compact user and item profiles, learned by implicit-feedback alternating least squares.
 
+The method is that of Hu, Koren and Volinsky, "Collaborative Filtering for Implicit Feedback Datasets". A task solves
+its users' profiles and at once adds their part to the normal equations of their items. Only those partial sums are
+shuffled, so no task ever holds all users of a popular item. Profiles start from hashes of the ids, so the result does
+not depend on how the data is partitioned.
+"""
+
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.operators.affinity import USER_ITEM
 from orderpulse.operators.arrays import BLOCK_CELLS, best_columns, list_layout
 from orderpulse.operators.ordering import number_all, top_k
-from orderpulse.operators.skew import attach, max_group_rows, shuffle_partitions
+from orderpulse.operators.skew import attach, max_group_rows, spread
 from orderpulse.sources.scratch import materialize
 
-# Training cuts users and items into blocks of about this many user-item pairs.
-PAIRS_PER_BLOCK = 100_000
+# Items are numbered from 1. This number carries the sums over all users, which every item's equations share.
+ALL_USERS = 0
+
+_EQUATIONS = "item bigint, equations binary"
 
 
 @dataclass(frozen=True)
@@ -34,7 +44,7 @@ class FactorSettings:
 
 @dataclass(frozen=True)
 class FactorRecommender:
-    """Profiles (``features``) of users and items under dense numbers from 1, and the pairs seen in training."""
+    """Profiles (``features``) of users and of items, which are numbered from 1, and the pairs seen in training."""
 
     users: DataFrame
     items: DataFrame
@@ -42,30 +52,22 @@ class FactorRecommender:
 
     @classmethod
     def fit(cls, ratings: DataFrame, settings: FactorSettings = FactorSettings()) -> "FactorRecommender":
-        """Learn from the ratings. Spark's solver takes 32-bit numbers, so users and items are numbered first."""
+        """Learn from the ratings. Every pass is stored, so it outlives any executor."""
+        catalogue = number_all(ratings.select("item_id").distinct(), ["item_id"], "item")
         strengths = ratings.groupBy(*USER_ITEM).agg(F.log1p(F.sum("rating")).alias("strength"))
-        users, items = (_numbered(ratings, name) for name in ("user", "item"))
-        seen = attach(attach(strengths, users, ["user_id"]), items, ["item_id"]).select("user", "item", "strength")
-        seen = materialize(seen, "numbered-pairs")
-        pair_count = seen.count()
-        if not pair_count:
-            return cls(*(side.withColumn("features", F.array().cast("array<float>")) for side in (users, items)), seen)
-
-        blocks = min(pair_count // PAIRS_PER_BLOCK + 2, shuffle_partitions(ratings.sparkSession))
-        model = ALS(
-            ratingCol="strength",
-            implicitPrefs=True,
-            rank=settings.rank,
-            maxIter=settings.iterations,
-            regParam=settings.regularization,
-            alpha=settings.confidence,
-            seed=settings.seed,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(seen)
-        users = materialize(users.join(model.userFactors.withColumnRenamed("id", "user"), "user"), "user-profiles")
-        items = materialize(items.join(model.itemFactors.withColumnRenamed("id", "item"), "item"), "item-profiles")
-        return cls(users, items, seen)
+        seen = materialize(attach(strengths, catalogue, ["item_id"]).drop("item_id"), "numbered-pairs")
+
+        spread_of_draws = math.sqrt(3 / settings.rank) / 2**63
+        draws = (F.xxhash64(F.lit(settings.seed), "item_id", F.lit(n)) * spread_of_draws for n in range(settings.rank))
+        items = catalogue.select("item", F.array(*draws).cast("array<float>").alias("features"))
+        items = materialize(items, "item-profiles")
+        for _ in range(settings.iterations):
+            items = _refitted_items(seen, items, settings)
+
+        solve = partial(_user_profiles, items_gram=_gram(items, settings.rank), settings=settings)
+        schema = f"user_id {dict(seen.dtypes)['user_id']}, features array<float>"
+        users = _histories(seen, items).mapInArrow(solve, schema)
+        return cls(materialize(users, "user-profiles"), catalogue.join(items, "item"), seen)
 
     def recommend(self, k: int) -> DataFrame:
         """Every user's ``k`` best unseen items, with ``rank`` and ``score``.
@@ -82,8 +84,8 @@ class FactorRecommender:
         in_slice = F.col("item").between(first, last)
         items = self.items.where(in_slice).toArrow().sort_by("item")
         catalogue = self.items.sparkSession.sparkContext.broadcast(items.combine_chunks())
-        seen = self.seen.where(in_slice).groupBy("user").agg(F.collect_list(F.col("item") - first).alias("seen"))
-        users = self.users.join(seen, "user", "left").withColumn("seen", F.coalesce("seen", F.array()))
+        seen = self.seen.where(in_slice).groupBy("user_id").agg(F.collect_list(F.col("item") - first).alias("seen"))
+        users = self.users.join(seen, "user_id", "left").withColumn("seen", F.coalesce("seen", F.array()))
         types = dict(self.users.dtypes + self.items.dtypes)
         schema = f"user_id {types['user_id']}, item_id {types['item_id']}, score double"
         winners = materialize(users.mapInArrow(partial(_pick_items, catalogue=catalogue, k=k), schema), "slice-winners")
@@ -91,10 +93,94 @@ class FactorRecommender:
         return winners
 
 
-def _numbered(ratings: DataFrame, name: str) -> DataFrame:
-    ids = number_all(ratings.select(f"{name}_id").distinct(), [f"{name}_id"], name)
-    overflow = F.raise_error(f"more {name}s than 32 bits can number")
-    return ids.withColumn(name, F.coalesce(F.col(name).try_cast("int"), overflow))
+def _histories(seen: DataFrame, items: DataFrame) -> DataFrame:
+    """Each user's ``history`` of items with their strengths and profiles. The catalogue bounds it."""
+    entries = attach(spread(seen, ["user_id"]), items, ["item"]).groupBy("user_id")
+    return entries.agg(F.collect_list(F.struct("item", "strength", "features")).alias("history"))
+
+
+def _gram(profiles: DataFrame, rank: int) -> np.ndarray:
+    """The sum of the profiles' outer products."""
+
+    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for matrix in (_matrix(batch["features"]) for batch in batches):
+            yield pa.record_batch({"cell": np.arange(rank * rank), "value": (matrix.T @ matrix).ravel()})
+
+    cells = profiles.select("features").mapInArrow(in_batches, "cell bigint, value double")
+    sums = dict(cells.groupBy("cell").agg(F.sum("value")).collect())
+    return np.array([sums.get(cell, 0.0) for cell in range(rank * rank)]).reshape(rank, rank)
+
+
+def _refitted_items(seen: DataFrame, items: DataFrame, settings: FactorSettings) -> DataFrame:
+    """One pass: the users' profiles for these items, and then the items' for those users."""
+    items_gram = _gram(items, settings.rank)
+
+    def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for histories in (batch["history"] for batch in batches):
+            users, entries = _solved_users(histories, items_gram, settings), histories.flatten()
+            by_item = np.argsort(entries.field("item").to_numpy())
+            numbers, sizes = np.unique(entries.field("item").to_numpy(), return_counts=True)
+            others = np.repeat(users, list_layout(histories)[1], axis=0)[by_item]
+            sums = _equations(others, entries.field("strength").to_numpy()[by_item], sizes, settings)
+            packed = [matrix.tobytes() for matrix in (users.T @ users, *sums)]
+            yield pa.record_batch({"item": np.append(ALL_USERS, numbers), "equations": packed})
+
+    parts = spread(_histories(seen, items).mapInArrow(partial_sums, _EQUATIONS), ["item"]).sortWithinPartitions("item")
+    sums = materialize(parts.mapInArrow(_added_up, _EQUATIONS), "item-equations")
+    shared = sums.where(F.col("item") == ALL_USERS).collect()
+    users_gram = sum(np.frombuffer(row.equations).reshape(items_gram.shape) for row in shared)
+
+    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            equations = np.frombuffer(b"".join(batch["equations"].to_pylist())).reshape(len(batch), settings.rank, -1)
+            yield pa.record_batch({"item": batch["item"], "features": _lists(_solved(equations, users_gram))})
+
+    profiles = sums.where(F.col("item") != ALL_USERS).mapInArrow(solve, "item bigint, features array<float>")
+    return materialize(profiles, "item-profiles")
+
+
+def _added_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum the parts of each item, which follow each other, as they pass."""
+    parts = (part for batch in batches for part in zip(batch["item"].to_pylist(), batch["equations"]))
+    totals = (
+        {"item": item, "equations": sum(np.frombuffer(part.as_buffer()) for _, part in same_item).tobytes()}
+        for item, same_item in groupby(parts, itemgetter(0))
+    )
+    while rows := list(islice(totals, 1000)):
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _user_profiles(
+    batches: Iterable[pa.RecordBatch], items_gram: np.ndarray, settings: FactorSettings
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        profiles = _solved_users(batch["history"], items_gram, settings)
+        yield pa.record_batch({"user_id": batch["user_id"], "features": _lists(profiles)})
+
+
+def _solved_users(histories: pa.ListArray, items_gram: np.ndarray, settings: FactorSettings) -> np.ndarray:
+    entries, sizes = histories.flatten(), list_layout(histories)[1]
+    sums = _equations(_matrix(entries.field("features")), entries.field("strength").to_numpy(), sizes, settings)
+    return _solved(sums, items_gram)
+
+
+def _equations(others: np.ndarray, strengths: np.ndarray, sizes: np.ndarray, settings: FactorSettings) -> np.ndarray:
+    """What each run of rated pairs adds to a profile's normal equations, with the right-hand side as last column."""
+    trust = settings.confidence * strengths[:, None]
+    weighted, ends = np.hstack([trust * others, 1 + trust]), np.cumsum(sizes)
+    sums = np.stack([others[start:end].T @ weighted[start:end] for start, end in zip(ends - sizes, ends)])
+    sums[:, range(settings.rank), range(settings.rank)] += settings.regularization * sizes[:, None]
+    return sums
+
+
+def _solved(equations: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    return np.linalg.solve(equations[:, :, :-1] + gram, equations[:, :, -1:])[:, :, 0]
+
+
+def _lists(profiles: np.ndarray) -> pa.ListArray:
+    """Single precision hides the order in which the sums behind the profiles were added."""
+    offsets = np.arange(len(profiles) + 1, dtype=np.int32) * profiles.shape[1]
+    return pa.ListArray.from_arrays(offsets, profiles.astype(np.float32).ravel())
 
 
 def _pick_items(batches: Iterable[pa.RecordBatch], catalogue: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
