@@ -1,12 +1,12 @@
 """What to know about the ledger before modelling it: its size, and the lines that need special treatment."""
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.functions.numeric import total
+from orderpulse.operators.skew import attach
 from orderpulse.sources.schemas import LINE_CONTENT
 
 
@@ -33,20 +33,23 @@ def quality_checks(lines: DataFrame, customers: DataFrame, products: DataFrame,
         "month_mismatch": F.col("posting_month") != F.month(date),
         "zero_quantity": F.col("quantity") == 0,
     }
-    count = F.count("*").alias("_lines")
-    is_split = (F.min(date) < F.max(date)) | (F.min("customer_id") < F.max("customer_id"))
-    invoices = lines.groupBy("invoice").agg(count, is_split.alias("_split"))
-
-    def unknown(key: str, listed: DataFrame, check: str) -> DataFrame:
-        ids = lines.where(F.col(key).isNotNull()).groupBy(key).agg(count)
-        return ids.join(listed, key, "left_anti").agg(total("_lines").alias(check))
-
-    tallies = [
-        lines.agg(*(F.count_if(fails).alias(check) for check, fails in line_checks.items())),
-        unknown("customer_id", customers, "unknown_customer"),
-        unknown("product_id", products, "unknown_product"),
-        invoices.where("_split").agg(total("_lines").alias("split_invoice")),
-        lines.groupBy(*LINE_CONTENT).agg(count).agg(total(F.col("_lines") - 1).alias("repeated_line")),
-    ]
-    checks = reduce(DataFrame.unionByName, (row.unpivot([], None, "check_name", "failed_lines") for row in tallies))
+    same_lines = lines.groupBy(*LINE_CONTENT).agg(F.count("*").alias("_lines"))
+    tallies = [total(F.when(fails, F.col("_lines"))).alias(check) for check, fails in line_checks.items()]
+    by_line = same_lines.agg(*tallies, total(F.col("_lines") - 1).alias("repeated_line"))
+
+    # One scan serves all three groupings, and only their groups are shuffled.
+    ids = ["invoice", "customer_id", "product_id"]
+    is_split = (F.min(date) < F.max(date)) | (F.min("_buyer") < F.max("_buyer"))
+    groups = lines.withColumn("_buyer", F.col("customer_id")).groupingSets([[name] for name in ids], *ids)
+    groups = groups.agg(F.count("*").alias("_lines"), (is_split & (F.grouping("invoice") == 0)).alias("split_invoice"))
+    groups = groups.where(F.col("split_invoice") | F.col("invoice").isNull())
+    for name, listed in (("customer", customers), ("product", products)):
+        known = listed.select(f"{name}_id", F.lit(True).alias("_listed"))
+        unknown = F.col(f"{name}_id").isNotNull() & F.col("_listed").isNull()
+        groups = attach(groups, known, [f"{name}_id"]).withColumn(f"unknown_{name}", unknown).drop("_listed")
+    group_checks = ("split_invoice", "unknown_customer", "unknown_product")
+    by_group = groups.agg(*(total(F.when(F.col(check), F.col("_lines"))).alias(check) for check in group_checks))
+
+    by_line, by_group = (row.unpivot([], None, "check_name", "failed_lines") for row in (by_line, by_group))
+    checks = by_line.unionByName(by_group)
     return checks.withColumn("failed_share", F.try_divide(F.col("failed_lines"), lines.agg(F.count("*")).scalar()))

@@ -7,13 +7,14 @@ affinities are joined to similarities and summed, which needs no memory per item
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderpulse.functions.numeric import settled
@@ -63,14 +64,18 @@ class Scorer(ABC):
         """Candidates that include the ``k`` best users of every item."""
 
 
+def max_matrix_items(spark: SparkSession) -> int:
+    """The most items whose similarity matrix may be held in one place."""
+    return int(spark.conf.get(MAX_MATRIX_ITEMS_SETTING, str(DEFAULT_MAX_MATRIX_ITEMS)))
+
+
 def choose_scorer(similarity: DataFrame, items: DataFrame, *, symmetric: bool) -> Scorer:
     """Pick the route by counting the catalogue.
 
     ``items`` has every ``item_id`` with its ``frequency``. ``similarity`` leads from ``item_id`` to
     ``other_item_id``; if ``symmetric``, it lists each pair only once.
     """
-    limit = int(items.sparkSession.conf.get(MAX_MATRIX_ITEMS_SETTING, str(DEFAULT_MAX_MATRIX_ITEMS)))
-    route = MatrixScorer if items.count() <= limit else JoinScorer
+    route = MatrixScorer if items.count() <= max_matrix_items(items.sparkSession) else JoinScorer
     return route(similarity, items, symmetric=symmetric)
 
 
@@ -91,45 +96,46 @@ class JoinScorer(Scorer):
 
     def best_items(self, affinity: DataFrame, k: int, by: Sequence[str] = (), unit_range: bool = False) -> DataFrame:
         owner = [*by, "user_id"]
-        best = top_k(self._candidates(affinity, owner), owner, [F.desc("score"), "item_id"], k)
-        best = best.select(*owner, "rank", "item_id", "score")
-        return best.join(self._unit_ranges(affinity, owner), owner) if unit_range else best
+        scores, figures = self._scores(affinity, owner, unit_range), ["score"]
+        if unit_range:
+            # The catalogue bounds a user's scores.
+            own = Window.partitionBy(*owner)
+            unreached_score = F.when(F.count("*").over(own) < self._shares.count(), 0.0)
+            lowest, highest = F.least(F.min("_unit").over(own), unreached_score), F.max("_unit").over(own)
+            scores = scores.withColumns({"unit_min": lowest, "unit_max": highest})
+            figures += ["unit_min", "unit_max"]
+        best = top_k(_unseen(scores, affinity, owner), owner, [F.desc("score"), "item_id"], k)
+        return best.select(*owner, "rank", "item_id", *figures)
 
     def _contenders(self, affinity: DataFrame, k: int) -> DataFrame:
-        return self._candidates(affinity, ["user_id"])
-
-    def _candidates(self, affinity: DataFrame, owner: list[str]) -> DataFrame:
-        scores = self._scores(affinity, owner, "affinity").withColumn("score", settled(F.col("score")))
-        return scores.where(F.col("score") > 0).join(affinity, [*owner, "item_id"], "left_anti")
+        return _unseen(self._scores(affinity, ["user_id"], with_units=False), affinity, ["user_id"])
 
-    def _unit_ranges(self, affinity: DataFrame, owner: list[str]) -> DataFrame:
-        unreached_score = F.when(F.count("*") < self._shares.count(), 0.0)
-        users = self._scores(affinity, owner, "unit_affinity").groupBy(*owner)
-        return users.agg(F.least(F.min("score"), unreached_score).alias("unit_min"), F.max("score").alias("unit_max"))
-
-    def _scores(self, affinity: DataFrame, owner: list[str], weight: str) -> DataFrame:
-        salted = attach(affinity.where(F.col(weight) != 0), self._shares, ["item_id"])
+    def _scores(self, affinity: DataFrame, owner: list[str], with_units: bool) -> DataFrame:
+        """One join sums the ``score`` and, on request, the ``_unit`` score of every item that an owner reaches."""
+        weights = {"score": "affinity", "_unit": "unit_affinity"} if with_units else {"score": "affinity"}
+        weighted = reduce(or_, (F.col(weight) != 0 for weight in weights.values()))
+        salted = attach(affinity.where(weighted), self._shares, ["item_id"])
         salted = salted.withColumn("_share", F.pmod(F.xxhash64(*owner), F.col("_shares")))
         keys = ["item_id", "_share"]
         return (
             spread(salted, keys)
             .join(spread(self._links, keys), keys)
             .groupBy(*owner, F.col("other_item_id").alias("item_id"))
-            .agg(F.sum(F.col(weight) * F.col("similarity")).alias("score"))
+            .agg(*(F.sum(F.col(weight) * F.col("similarity")).alias(name) for name, weight in weights.items()))
         )
 
 
+def _unseen(scores: DataFrame, affinity: DataFrame, owner: list[str]) -> DataFrame:
+    scores = scores.withColumn("score", settled(F.col("score")))
+    return scores.where(F.col("score") > 0).join(affinity, [*owner, "item_id"], "left_anti")
+
+
 class MatrixScorer(Scorer):
     """Scores inside Arrow tasks against a broadcast matrix. The checked catalogue also bounds a user's items."""
 
     def __init__(self, similarity: DataFrame, items: DataFrame, *, symmetric: bool):
-        catalogue = items.select("item_id").toArrow()["item_id"].combine_chunks().sort()
-        cells = similarity.toArrow()
-        rows, columns = (pc.index_in(cells[name], catalogue).to_numpy() for name in ITEM_PAIR)
-        matrix = np.zeros((len(catalogue), len(catalogue)))
-        matrix[rows, columns] = cells["similarity"].to_numpy()
-        if symmetric:
-            matrix[columns, rows] = matrix[rows, columns]
+        catalogue = sorted_catalogue(items)
+        matrix = as_matrix(similarity, catalogue, symmetric)
         self._model = items.sparkSession.sparkContext.broadcast((catalogue, matrix))
 
     def best_items(self, affinity: DataFrame, k: int, by: Sequence[str] = (), unit_range: bool = False) -> DataFrame:
@@ -147,6 +153,22 @@ class MatrixScorer(Scorer):
         return profiles.mapInArrow(partial(_pick_users, model=self._model, k=k), schema)
 
 
+def sorted_catalogue(items: DataFrame) -> pa.Array:
+    """The ids of a catalogue that was counted as small."""
+    return items.select("item_id").toArrow()["item_id"].combine_chunks().sort()
+
+
+def as_matrix(similarity: DataFrame, catalogue: pa.Array, symmetric: bool) -> np.ndarray:
+    """The similarities among such a catalogue, by the places of their items."""
+    cells = similarity.toArrow()
+    rows, columns = (pc.index_in(cells[name], catalogue).to_numpy() for name in ITEM_PAIR)
+    matrix = np.zeros((len(catalogue), len(catalogue)))
+    matrix[rows, columns] = cells["similarity"].to_numpy()
+    if symmetric:
+        matrix[columns, rows] = matrix[rows, columns]
+    return matrix
+
+
 def _profiles(affinity: DataFrame, owner: Sequence[str], weights: Sequence[str]) -> DataFrame:
     """Each owner's items and weights as one list, in a fixed order that has the weightless items last."""
     entry = F.struct(F.col("affinity") == 0, "item_id", *weights)

@@ -7,7 +7,7 @@ return to their rows through :func:`attach`.
 
 from collections.abc import Callable, Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,8 @@ DEFAULT_MAX_GROUP_ROWS = 200_000
 # A group with this share of all rows holds up its stage even if it fits a task, unless it is tiny.
 DOMINANT_SHARE, MIN_DOMINANT_ROWS = 0.2, 2_000
 
-# Up to this many heavy keys are broadcast; more are joined like any other summary.
-MAX_BROADCAST_KEYS = 1_000_000
+# So many heavy keys become a filter that reaches the scan, and so many are broadcast. More are joined.
+MAX_LITERAL_KEYS, MAX_BROADCAST_KEYS = 16, 1_000_000
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -65,12 +65,18 @@ def split_heavy(
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     dominant = F.greatest(DOMINANT_SHARE * sizes.agg(F.sum("_rows")).scalar(), F.lit(MIN_DOMINANT_ROWS))
     too_large = F.col("_rows") > F.least(F.lit(max_rows or max_group_rows(rows.sparkSession)), dominant)
-    heavy_keys = materialize(sizes.where(too_large).select(*keys), "heavy-keys")
-    heavy_count = heavy_keys.count()
-    if not heavy_count:
+    heavy_keys = sizes.where(too_large).select(*keys)
+    found = heavy_keys.orderBy(*keys).limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if not found.num_rows:
         return rows, None
-    if heavy_count <= MAX_BROADCAST_KEYS:
-        heavy_keys = F.broadcast(heavy_keys)
+    if found.num_rows <= MAX_LITERAL_KEYS:
+        matches = (reduce(and_, (F.col(key).eqNullSafe(group[key]) for key in keys)) for group in found.to_pylist())
+        is_heavy = reduce(or_, matches)
+        return rows.where(~is_heavy), rows.where(is_heavy)
+    if found.num_rows <= MAX_BROADCAST_KEYS:
+        heavy_keys = F.broadcast(rows.sparkSession.createDataFrame(found))
+    else:
+        heavy_keys = materialize(heavy_keys, "heavy-keys")
     return attach(rows, heavy_keys, keys, "left_anti"), attach(rows, heavy_keys, keys, "left_semi")
 
 
