@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
+MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
+TIME_TYPES = ("date", "timestamp", "timestamp_ntz")
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
@@ -24,6 +26,19 @@ def utc_date(timestamp: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / SECONDS_PER_DAY).cast("int"))
 
 
+def epoch_micros(time: Column, time_type: str) -> Column:
+    """Microseconds since 1970 for a column of one of ``TIME_TYPES``. Dates and times without a zone are in UTC."""
+    if time_type == "timestamp":
+        return F.unix_micros(time)
+    elapsed = time.cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return (elapsed.cast("decimal(19,6)") * 1_000_000).cast("bigint")
+
+
+def elapsed_days(later_micros: Column, earlier_micros: Column) -> Column:
+    """The whole periods of 24 hours between two instants, whichever midnights lie between them."""
+    return F.call_function("div", later_micros - earlier_micros, F.lit(MICROS_PER_DAY)).cast("int")
+
+
 def utc_hour(timestamp: Column) -> Column:
     """The UTC hour of a timestamp, 0 to 23."""
     return F.floor(F.pmod(F.unix_seconds(timestamp), F.lit(SECONDS_PER_DAY)) / 3600).cast("int")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.functions.dates import utc_midnight
 from orderpulse.operators.features import incremental, orders, reorders, seasonality, table, timing
-from orderpulse.operators.features.grains import PAIR, pair_totals, purchases
+from orderpulse.operators.features.grains import CUSTOMER, ORDER, PAIR, pair_totals, purchases
 from orderpulse.operators.features.preference import pair_preferences
 from orderpulse.plans.defaults import LOAD_BOUNDARIES
 from orderpulse.sources.scratch import materialize
@@ -120,13 +120,14 @@ def apply_load(lines: DataFrame, load: int, output: OutputFolder) -> DataFrame:
     """Merge one load of lines into the stored table ``pair_features``, and return that table.
 
     Loads are numbered consecutively, and a number that was applied before changes nothing. The table
-    ``order_items`` remembers the orders so far, so earlier lines are never read again.
+    ``order_items`` remembers the orders so far, so earlier lines are never read again. A load opens
+    only the buckets of its own dates and customers.
     """
-    features = output.keyed_table("pair_features", PAIR)
+    features = output.keyed_table("pair_features", PAIR, bucket_by=CUSTOMER)
     if not features.holds(load):
-        known = output.table("order_items")
+        known = output.table("order_items", bucket_by=["invoice_date"])
         loaded = known.append(incremental.order_items(lines), load)
-        parts = incremental.pair_increments(loaded, known.read_earlier())
+        parts = incremental.pair_increments(loaded, known.read_earlier(near=loaded))
         if features.exists():
             parts = parts.unionByName(features.lookup(loaded, PAIR).drop("reordered"))
         features.upsert(incremental.add_up_pairs(parts), load)
@@ -144,7 +145,8 @@ def pair_features_incremental(
 
     A new load begins with the lines posted on each of the UTC days in ``boundaries``.
     """
-    remaining, output = read_table(spark, data_dir, "invoice_lines"), OutputFolder(spark, output_dir)
+    remaining = read_table(spark, data_dir, "invoice_lines", [*ORDER, "product_id", "quantity", "posted_at"])
+    output = OutputFolder(spark, output_dir)
     for load, boundary in enumerate(sorted(boundaries)):
         posted_before = F.col("posted_at") < utc_midnight(boundary)
         apply_load(remaining.where(posted_before), load, output)

@@ -23,7 +23,7 @@ def customer_risk(
 
     The last 120 days are compared with the 120 before them. Writes the table ``customer_risk``.
     """
-    lines, customers = read_table(spark, data_dir, "invoice_lines"), read_table(spark, data_dir, "customers")
+    lines, customers = _lines_and_customers(spark, data_dir)
     report = risk.risk_report(risk.score_risk(lines, customers, "customer_id", as_of), ["customer_id", "customer_name"])
     return OutputFolder(spark, output_dir).publish("customer_risk", report)
 
@@ -37,7 +37,7 @@ def product_risk(spark: SparkSession, data_dir: str, *, as_of: dt.date = REPORTI
 
 def risk_with_churn(spark: SparkSession, data_dir: str, *, as_of: dt.date = REPORTING_DATE) -> DataFrame:
     """Score every customer with their churn label as the fifth term, which widens the scale to -1 to 1."""
-    lines, customers = read_table(spark, data_dir, "invoice_lines"), read_table(spark, data_dir, "customers")
+    lines, customers = _lines_and_customers(spark, data_dir, "line_id")
     scored = risk.score_risk(lines, listed_churn_status(lines, customers), "customer_id", as_of, extra_terms=["churn"])
     return scored.select("customer_id", "churn", "risk")
 
@@ -57,7 +57,7 @@ def risk_history(
     once or not at all. ``only_missing`` resumes a backfill by skipping the months that are stored.
     Changes are derived on reading, so they stay right when one month is rerun.
     """
-    lines, customers = read_table(spark, data_dir, "invoice_lines"), read_table(spark, data_dir, "customers")
+    lines, customers = _lines_and_customers(spark, data_dir)
     month_ends = [dt.date(year, month, calendar.monthrange(year, month)[1]) for month in months]
     table = OutputFolder(spark, output_dir).table("risk_history")
     due = [day for day in month_ends if not (only_missing and table.has_partition("as_of", day))]
@@ -75,7 +75,7 @@ def risk_table_refresh(
     the lookup jobs are served from the copy from then on. ``origin`` tells whether a score was ``kept``,
     ``updated``, or ``inserted`` for a customer without an entry.
     """
-    lines, customers = read_table(spark, data_dir, "invoice_lines"), read_table(spark, data_dir, "customers")
+    lines, customers = _lines_and_customers(spark, data_dir)
     table = OutputFolder(spark, output_dir).keyed_table("risk_table", ["customer_number"])
     # With one entry per customer, the customer's number can identify it.
     entry = [F.col("customer_number").alias("entry_id"), "customer_number", "risk"]
@@ -119,3 +119,8 @@ def manager_revenue_at_risk(spark: SparkSession, data_dir: str, *, year: int = R
     in_year = F.col("invoice_date").between(dt.date(year, 1, 1), dt.date(year, 12, 31))
     lines = read_table(spark, data_dir, "invoice_lines").where(in_year)
     return stored_risk.revenue_by_manager_and_band(lines, read_table(spark, data_dir, "risk_table"))
+
+
+def _lines_and_customers(spark: SparkSession, data_dir: str, *further_columns: str) -> tuple[DataFrame, DataFrame]:
+    lines = read_table(spark, data_dir, "invoice_lines", [*risk.LINE_COLUMNS, *further_columns])
+    return lines, read_table(spark, data_dir, "customers")

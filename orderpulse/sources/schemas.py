@@ -1,8 +1,12 @@
 """The declared columns of the input tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType
+
+from orderpulse.functions.dates import TIME_TYPES, epoch_micros, utc_date
 
 MONEY = "decimal(12,2)"
 
@@ -51,9 +55,15 @@ TABLES = {
 
 RATING_COLUMNS = tuple(TABLES["ratings"])
 
+# Columns that a table may lack, unless a job names them among those it needs.
+OPTIONAL_COLUMNS = {"invoice_lines": {"posted_at"}, "customer_months": {"customer_sales_category", "risk"}}
+
+# Columns that only name something, so that text serves as well as numbers.
+NAMING_COLUMNS = {"invoice", "customer_id", "customer_number", "product_id", "kam_id", "user_id", "item_id"}
+
 
 class SchemaError(ValueError):
-    """An input lacks a declared column or holds it in another type."""
+    """An input lacks a declared column or holds it in a type that cannot stand for the declared one."""
 
 
 def as_ddl(columns: Mapping[str, str]) -> str:
@@ -61,14 +71,48 @@ def as_ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
 
 
-def check_columns(rows: DataFrame, table: str) -> DataFrame:
-    """Return ``rows`` if they have every column declared for ``table``; further columns are welcome."""
-    found = dict(rows.dtypes)
-    problems = [
-        f"{name} is {found[name]}, not {data_type}" if name in found else f"{name} is missing"
-        for name, data_type in TABLES[table].items()
-        if found.get(name) != data_type
-    ]
+def with_sources(rows: DataFrame, table: str, sources: Mapping[str, str]) -> DataFrame:
+    """Give columns their declared names. ``sources`` maps those to the table's own names."""
+    if not sources:
+        return rows
+    if missing := [source for source in sources.values() if source not in rows.columns]:
+        raise SchemaError(f"{table}: {'; '.join(f'{name} is missing' for name in missing)}")
+    others = [rows[f"`{name}`"] for name in rows.columns if name not in {*sources, *sources.values()}]
+    return rows.select(*(rows[f"`{source}`"].alias(name) for name, source in sources.items()), *others)
+
+
+def conform(rows: DataFrame, table: str, needs: Sequence[str] = ()) -> DataFrame:
+    """Check the columns declared for ``table`` and convert compatible types; further columns are welcome.
+
+    With ``needs``, only those columns are checked and returned. Narrower numbers are widened, wider
+    whole and decimal ones stay as they are, and so do ids that are text. Times are read in UTC.
+    """
+    found = {column.name: column.dataType for column in rows.schema}
+    optional = OPTIONAL_COLUMNS.get(table, set()) - found.keys()
+    converted, problems = {}, []
+    for name in needs or [name for name in TABLES[table] if name not in optional]:
+        declared = TABLES[table][name]
+        if name not in found:
+            problems.append(f"{name} is missing")
+        elif found[name].simpleString() != declared:
+            converted[name] = _converted(name, found[name], declared)
+            if converted[name] is None:
+                problems.append(f"{name} is {found[name].simpleString()}, not {declared}")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
-    return rows
+    rows = rows.withColumns(converted) if converted else rows
+    return rows.select(*needs) if needs else rows
+
+
+def _converted(name: str, found: DataType, declared: str) -> Column | None:
+    value, kind = F.col(name), found.simpleString()
+    if kind == "string":
+        return value if name in NAMING_COLUMNS else value.cast("date") if declared == "date" else None
+    if kind in TIME_TYPES and declared in TIME_TYPES:
+        instant = F.timestamp_micros(epoch_micros(value, kind))
+        return utc_date(instant) if declared == "date" else instant
+    if declared in ("int", "bigint") and isinstance(found, IntegralType):
+        return value if kind == "bigint" else value.cast(declared)
+    if declared == MONEY and isinstance(found, DecimalType) and (found.scale > 2 or found.precision - found.scale > 10):
+        return value
+    return value.cast(declared) if declared in (MONEY, "double") and isinstance(found, NumericType) else None

@@ -1,23 +1,43 @@
 """The folders that jobs read their input tables from and write their results to."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderpulse.sources.schemas import TABLES, as_ddl, check_columns
+from orderpulse.sources.schemas import TABLES, as_ddl, conform, with_sources
 from orderpulse.sources.scratch import scratch_path
 from orderpulse.sources.stored import KeyedTable, StoredTable, open_table
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table and check its columns and types.
+@dataclass(frozen=True)
+class InputFolder:
+    """A ``data_dir`` of which some tables lie elsewhere or have other column names. Every batch job takes one.
 
-    The table is either the stored table ``<data_dir>/<name>`` that another job wrote, or the Parquet
-    file or folder ``<data_dir>/<name>.parquet``.
+    ``tables`` maps a table's name to its path, without ``.parquet``. ``columns`` maps it to the table's own
+    names for declared columns.
     """
-    stored = open_table(spark, f"{data_dir}/{name}")
-    rows = stored.read() if stored.exists() else spark.read.parquet(f"{data_dir}/{name}.parquet")
-    return check_columns(rows, name)
+
+    path: str
+    tables: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+
+    def __str__(self) -> str:
+        return str(self.path)
+
+
+def read_rows(spark: SparkSession, data_dir: str | InputFolder, name: str) -> DataFrame:
+    """The stored table ``<data_dir>/<name>`` that another job wrote, or else ``<data_dir>/<name>.parquet``."""
+    folder = data_dir if isinstance(data_dir, InputFolder) else InputFolder(data_dir)
+    path = folder.tables.get(name, f"{folder}/{name}")
+    stored = open_table(spark, path)
+    rows = stored.read() if stored.exists() else spark.read.parquet(f"{path}.parquet")
+    return with_sources(rows, name, folder.columns.get(name, {}))
+
+
+def read_table(spark: SparkSession, data_dir: str | InputFolder, name: str, needs: Sequence[str] = ()) -> DataFrame:
+    """A declared input table, checked and in its declared types. With ``needs``, only those columns are read."""
+    return conform(read_rows(spark, data_dir, name), name, needs)
 
 
 def stream_table(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
@@ -41,13 +61,13 @@ class OutputFolder:
         """The current rows of the named table, of whichever kind."""
         return open_table(self.spark, self.path(name)).read()
 
-    def table(self, name: str) -> StoredTable:
+    def table(self, name: str, bucket_by: Sequence[str] = ()) -> StoredTable:
         """The named table, which need not exist yet."""
-        return StoredTable(self.spark, self.path(name))
+        return StoredTable(self.spark, self.path(name), bucket_by)
 
-    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
+    def keyed_table(self, name: str, keys: Sequence[str], bucket_by: Sequence[str] = ()) -> KeyedTable:
         """The named table of upserted rows, which need not exist yet."""
-        return KeyedTable(self.spark, self.path(name), keys)
+        return KeyedTable(self.spark, self.path(name), keys, bucket_by)
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the current content of the named table and return them as stored."""

@@ -8,23 +8,28 @@ from orderpulse.functions.numeric import money_total
 from orderpulse.operators import exports, stored_risk
 from orderpulse.sources.scratch import materialize
 from orderpulse.sources.tables import OutputFolder
-from orderpulse.streaming.job import StreamJob, first_arrivals
+from orderpulse.streaming.job import StreamJob
 
 
 class ExportIngest(StreamJob):
-    """Appends arriving spreadsheet rows, typed, to ``accepted_rows``, or as they came to ``rejected_rows``."""
+    """Appends arriving spreadsheet rows, typed, to ``accepted_arrivals``, or as they came to ``rejected_arrivals``.
+
+    The state holds only the ids of the rows so far.
+    """
+
+    name = "export_ingest"
 
     def changes(self, rows: DataFrame) -> DataFrame:
-        return exports.parse_export(first_arrivals(rows))
+        return exports.parse_export(rows.dropDuplicates(["row_id"]))
 
     def apply(self, changed: DataFrame, batch: int) -> None:
-        self.output.table("accepted_rows").append(exports.accepted_rows(changed), batch)
-        self.output.table("rejected_rows").append(exports.rejected_rows(changed), batch)
+        self.output.table("accepted_arrivals").append(exports.accepted_rows(changed), batch)
+        self.output.table("rejected_arrivals").append(exports.rejected_rows(changed), batch)
 
     def result(self) -> DataFrame:
         """Control totals per sheet, counted from the two tables."""
-        accepted = self.output.read("accepted_rows").select("file_name", "price")
-        rejected = self.output.read("rejected_rows").select("file_name", "bad_column")
+        accepted = self.output.read("accepted_arrivals").select("file_name", "price")
+        rejected = self.output.read("rejected_arrivals").select("file_name", "bad_column")
         sheets = accepted.unionByName(rejected, allowMissingColumns=True).groupBy("file_name")
         return sheets.agg(
             F.count_if(F.col("bad_column").isNull()).alias("accepted_rows"),
@@ -36,12 +41,14 @@ class ExportIngest(StreamJob):
 class RiskAnswers(StreamJob):
     """Answers arriving risk requests from the risk table as it stood at the start, into the table ``answers``."""
 
+    name = "risk_answers"
+
     def __init__(self, output: OutputFolder, risk_table: DataFrame):
         super().__init__(output)
         self.scores = materialize(stored_risk.first_entries(risk_table), "first-entries")
 
     def changes(self, requests: DataFrame) -> DataFrame:
-        return first_arrivals(requests)
+        return requests.dropDuplicates(["request_id"])
 
     def apply(self, changed: DataFrame, batch: int) -> None:
         self.output.table("answers").append(stored_risk.with_stored_risk(changed, self.scores), batch)

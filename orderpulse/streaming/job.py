@@ -1,13 +1,12 @@
 """What all streaming jobs share: how they start, resume, and apply each batch exactly once.
 
-Lines are posted up to years late and still have to count, so no job sets a watermark. Running
-aggregates live in Spark's state store, on disk, and a batch writes only the rows that it changes.
+Lines are posted up to years late and still have to count, so no job sets a watermark. A job keeps its history
+either in Spark's state store, on disk, or in stored tables of which a batch opens only the buckets that it touches.
 """
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderpulse.session import not_yet_chosen, temporary_settings
@@ -30,6 +29,9 @@ class StreamJob(ABC):
     that number already skip it and the others catch up, so no row is lost or doubled.
     """
 
+    # Names the job's checkpoint, so that several jobs can share an output folder.
+    name: str
+
     def __init__(self, output: OutputFolder):
         self.output = output
 
@@ -59,7 +61,7 @@ class StreamJob(ABC):
             writer = writer.trigger(**trigger)
         # A stream copies the session's settings when it starts, so they need only hold for that moment.
         with temporary_settings(spark, settings):
-            return writer.start(checkpointLocation=self.output.path("checkpoint"))
+            return writer.start(checkpointLocation=self.output.path(f"checkpoints/{self.name}"))
 
     def catch_up(self, *streams: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Work through everything that has arrived, batch by batch, then stop and return the :meth:`result`."""
@@ -71,14 +73,3 @@ class StreamJob(ABC):
         spark = self.output.spark
         with scratch_scope(spark):
             self.apply(materialize(changed, "batch", spark), batch)
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Every distinct row, in the batch in which it first arrives.
-
-    Unlike ``dropDuplicates`` on a stream, an aggregate merges copies before the shuffle, so a row that
-    is repeated very often does not swamp one task. A batch keeps its timestamp when it is delivered again.
-    """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return stamped.groupBy(*stream.columns).agg(is_new.alias("_new")).where("_new").drop("_new")

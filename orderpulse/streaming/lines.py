@@ -10,6 +10,7 @@ from orderpulse.functions.labels import MAX_SILENT_DAYS
 from orderpulse.functions.numeric import exact_mean, money_total, total
 from orderpulse.operators import churn, risk
 from orderpulse.operators.dayorders import dated_lines
+from orderpulse.operators.features.grains import CUSTOMER
 from orderpulse.sources.stored import KeyedTable
 from orderpulse.sources.tables import OutputFolder
 from orderpulse.streaming.job import StreamJob
@@ -20,6 +21,8 @@ DAY_ORDER = ("customer_id", "invoice_date")
 class DayorderTotals(StreamJob):
     """Keeps each customer's daily totals in the table ``dayorder_totals``; late lines correct their day."""
 
+    name = "dayorder_totals"
+
     def changes(self, lines: DataFrame) -> DataFrame:
         days = dated_lines(lines).groupBy(*DAY_ORDER)
         return days.agg(
@@ -40,15 +43,18 @@ class DayorderTotals(StreamJob):
         return self._totals().read()
 
     def _totals(self) -> KeyedTable:
-        return self.output.keyed_table("dayorder_totals", DAY_ORDER)
+        return self.output.keyed_table("dayorder_totals", DAY_ORDER, bucket_by=CUSTOMER)
 
 
 class CustomerRisk(StreamJob):
-    """Rescores the customers that each batch touches, in the table ``<as_of>/customer_risk``.
+    """Keeps every listed customer's score in the table ``<as_of>/customer_risk``.
 
-    The running totals hold for one ``as_of`` date only, so every date has a folder and a checkpoint of its own.
+    The first batch gives all of them a row, and each later one rescores those whom it touches. The running totals
+    hold for one ``as_of`` date only, so every date has a folder and a checkpoint of its own.
     """
 
+    name = "customer_risk"
+
     def __init__(self, output: OutputFolder, customers: DataFrame, as_of: dt.date):
         super().__init__(OutputFolder(output.spark, output.path(as_of.isoformat())))
         self.customers = customers
@@ -59,20 +65,24 @@ class CustomerRisk(StreamJob):
         return risk.with_risk_scores(totals).select("customer_id", "risk")
 
     def apply(self, changed: DataFrame, batch: int) -> None:
-        self._scores().upsert(changed, batch)
+        scores = self.customers.select("customer_id").join(changed, "customer_id", "inner" if batch else "left")
+        self._scores().upsert(scores.fillna({"risk": risk.RISK_WITHOUT_SALES}), batch)
 
     def result(self) -> DataFrame:
-        """Every listed customer's score. Those without recent lines have the lowest one."""
-        scores = self.customers.select("customer_id").join(self._scores().read(), "customer_id", "left")
-        return scores.fillna({"risk": risk.RISK_WITHOUT_SALES})
+        """The table as it is served. Until the first batch, everyone has the score of a customer without sales."""
+        if not self._scores().exists():
+            return self.customers.select("customer_id", F.lit(risk.RISK_WITHOUT_SALES).alias("risk"))
+        return self._scores().read()
 
     def _scores(self) -> KeyedTable:
-        return self.output.keyed_table("customer_risk", ["customer_id"])
+        return self.output.keyed_table("customer_risk", CUSTOMER, bucket_by=CUSTOMER)
 
 
 class ActiveSpells(StreamJob):
     """Keeps each customer's spells of activity in the table ``spells``. A late line can extend or join them."""
 
+    name = "active_spells"
+
     def changes(self, lines: DataFrame) -> DataFrame:
         return dated_lines(lines).select(*DAY_ORDER, "price")
 
@@ -82,7 +92,7 @@ class ActiveSpells(StreamJob):
         table = self._spells()
         earlier = None
         if table.exists():
-            earlier = table.lookup(changed, ["customer_id"])
+            earlier = table.lookup(changed, CUSTOMER)
             spans = spans.unionByName(earlier)
         table.upsert(churn.merge_spells(spans), batch, remove=earlier)
 
@@ -93,24 +103,29 @@ class ActiveSpells(StreamJob):
         return spells.withColumn("churned", F.datediff(today, "spell_end") > MAX_SILENT_DAYS)
 
     def _spells(self) -> KeyedTable:
-        return self.output.keyed_table("spells", ["customer_id", "spell_start"])
+        return self.output.keyed_table("spells", ["customer_id", "spell_start"], bucket_by=CUSTOMER)
 
 
 class SoftChurnAlerts(StreamJob):
     """Keeps the table ``alerts`` of order days whose spending collapsed, and withdraws those that late lines refute."""
 
+    name = "soft_churn_alerts"
+
     def changes(self, lines: DataFrame) -> DataFrame:
-        return churn.daily_spending(lines)
+        return dated_lines(lines).select(*DAY_ORDER, "price")
 
     def apply(self, changed: DataFrame, batch: int) -> None:
-        days, table = self.output.keyed_table("daily_spending", DAY_ORDER), self._alerts()
-        days.upsert(changed, batch)
-        flagged = churn.with_soft_churn(days.lookup(changed, ["customer_id"])).where(F.col("churn_soft") == 1)
-        earlier = table.lookup(changed, ["customer_id"]) if table.exists() else None
+        days, table = self.output.keyed_table("daily_spending", DAY_ORDER, bucket_by=CUSTOMER), self._alerts()
+        parts = changed.withColumnRenamed("price", "price_sum")
+        if days.exists():
+            parts = parts.unionByName(days.lookup(changed, DAY_ORDER))
+        days.upsert(parts.groupBy(*DAY_ORDER).agg(money_total("price_sum").alias("price_sum")), batch)
+        flagged = churn.with_soft_churn(days.lookup(changed, CUSTOMER)).where(F.col("churn_soft") == 1)
+        earlier = table.lookup(changed, CUSTOMER) if table.exists() else None
         table.upsert(flagged.select(*DAY_ORDER, "price_sum", "recent_average"), batch, remove=earlier)
 
     def result(self) -> DataFrame:
         return self._alerts().read()
 
     def _alerts(self) -> KeyedTable:
-        return self.output.keyed_table("alerts", DAY_ORDER)
+        return self.output.keyed_table("alerts", DAY_ORDER, bucket_by=CUSTOMER)

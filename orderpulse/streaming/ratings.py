@@ -10,11 +10,12 @@ from orderpulse.operators.skew import attach
 from orderpulse.sources.schemas import RATING_COLUMNS
 from orderpulse.sources.scratch import materialize
 from orderpulse.sources.stored import KeyedTable
-from orderpulse.streaming.job import StreamJob, first_arrivals
+from orderpulse.streaming.job import StreamJob
 
 # A rating makes a hit if it follows the showing within this many seconds.
 HIT_WINDOW_S = 30 * SECONDS_PER_DAY
 
+USER = ("user_id",)
 SHOWING = (*USER_ITEM, "served_at")
 PAIR_PERIOD = (*USER_ITEM, "period")
 
@@ -26,8 +27,11 @@ class UserAffinity(StreamJob):
     is applied on reading, so pairs without new ratings fade without being rewritten.
     """
 
+    name = "user_affinity"
+
     def changes(self, ratings: DataFrame) -> DataFrame:
-        return first_arrivals(ratings.select(*RATING_COLUMNS)).select(
+        new = ratings.select(*RATING_COLUMNS).dropDuplicates()
+        return new.select(
             *USER_ITEM,
             F.lit(1).cast("bigint").alias("rating_count"),
             F.col("epoch_s").alias("last_epoch_s"),
@@ -51,7 +55,7 @@ class UserAffinity(StreamJob):
         return _decayed_to_latest(self._affinities().read()).drop("as_of_s")
 
     def _affinities(self) -> KeyedTable:
-        return self.output.keyed_table("affinities", USER_ITEM)
+        return self.output.keyed_table("affinities", USER_ITEM, bucket_by=USER)
 
 
 def _decayed_to_latest(rows: DataFrame) -> DataFrame:
@@ -64,13 +68,15 @@ def _decayed_to_latest(rows: DataFrame) -> DataFrame:
 class ItemCooccurrence(StreamJob):
     """Keeps the table ``pair_counts`` by pairing only each user's newly rated items with all of theirs."""
 
+    name = "item_cooccurrence"
+
     def changes(self, ratings: DataFrame) -> DataFrame:
-        return first_arrivals(ratings.select(*USER_ITEM))
+        return ratings.select(*USER_ITEM).dropDuplicates()
 
     def apply(self, changed: DataFrame, batch: int) -> None:
-        members, table = self.output.table("user_items"), self._pair_counts()
+        members, table = self.output.table("user_items", bucket_by=USER), self._pair_counts()
         added = members.append(changed, batch)
-        earlier = attach(members.read_earlier(), added.select("user_id").distinct(), ["user_id"], "left_semi")
+        earlier = attach(members.read_earlier(near=added), added.select(*USER).distinct(), USER, "left_semi")
         histories = added.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
         counts = count_cooccurrence(histories, ["user_id"], is_new=F.col("is_new"))
         if table.exists():
@@ -85,7 +91,7 @@ class ItemCooccurrence(StreamJob):
         return with_similarities(self._pair_counts().read(), items).drop("lift")
 
     def _pair_counts(self) -> KeyedTable:
-        return self.output.keyed_table("pair_counts", ITEM_PAIR)
+        return self.output.keyed_table("pair_counts", ITEM_PAIR, bucket_by=["item_id"])
 
 
 class RecommendationHits(StreamJob):
@@ -96,26 +102,27 @@ class RecommendationHits(StreamJob):
     showings are never paired with single ratings. Either side may arrive first.
     """
 
+    name = "recommendation_hits"
+
     def changes(self, served: DataFrame, ratings: DataFrame) -> DataFrame:
         periods = ratings.select(*USER_ITEM, "epoch_s", F.floor(F.col("epoch_s") / HIT_WINDOW_S).alias("period"))
-        events = served.select(*SHOWING).unionByName(periods, allowMissingColumns=True)
-        extremes = [F.min("epoch_s").alias("first_s"), F.max("epoch_s").alias("last_s")]
-        return events.groupBy(*SHOWING, "period").agg(*extremes)
+        return served.select(*SHOWING).unionByName(periods, allowMissingColumns=True)
 
     def apply(self, changed: DataFrame, batch: int) -> None:
-        showings, periods = self.output.table("showings"), self.output.keyed_table("rating_periods", PAIR_PERIOD)
-        is_showing = F.col("served_at").isNotNull()
-        showings.append_missing(changed.where(is_showing).select(*SHOWING), SHOWING, batch)
-        periods.upsert(changed.where(~is_showing).drop("served_at"), batch)
+        showings, is_showing = self.output.table("showings", bucket_by=USER), F.col("served_at").isNotNull()
+        shown = showings.append_missing(changed.where(is_showing).select(*SHOWING).distinct(), SHOWING, batch)
+        periods = self._with_ratings(changed.where(~is_showing), batch)
 
         served_s = F.unix_seconds("served_at")
         first_period = F.floor(served_s / HIT_WINDOW_S)
-        touched = attach(showings.read(), changed.select(*USER_ITEM).distinct(), USER_ITEM, "left_semi")
+        rated = changed.where(~is_showing).select(*USER_ITEM).distinct()
+        touched = attach(showings.read_earlier(near=rated), rated, USER_ITEM, "left_semi").unionByName(shown)
         windows = touched.withColumn("period", F.explode(F.array(first_period, first_period + 1)))
         from_s = served_s + (F.col("served_at") > F.timestamp_seconds(served_s)).cast("int")
         rated_inside = (F.col("last_s") >= from_s) & (F.col("first_s") <= served_s + HIT_WINDOW_S)
         hits = attach(windows, periods.lookup(changed, USER_ITEM), PAIR_PERIOD, "inner").where(rated_inside)
-        self.output.table("hits").append_missing(hits.select(*SHOWING).distinct(), SHOWING, batch)
+        hits = materialize(hits.select(*SHOWING).distinct(), "batch-hits")
+        self.output.table("hits", bucket_by=USER).append_missing(hits, SHOWING, batch)
 
     def result(self) -> DataFrame:
         """Showings, hits and their quotient per UTC day of showing."""
@@ -126,3 +133,13 @@ class RecommendationHits(StreamJob):
             .agg(F.count_if(F.col("_hit").isNull()).alias("showing_count"), F.count("_hit").alias("hit_count"))
             .withColumn("hit_rate", F.col("hit_count") / F.col("showing_count"))
         )
+
+    def _with_ratings(self, ratings: DataFrame, batch: int) -> KeyedTable:
+        """The table of each pair's first and last rating per period, once it includes these."""
+        periods = self.output.keyed_table("rating_periods", PAIR_PERIOD, bucket_by=USER)
+        parts = ratings.select(*PAIR_PERIOD, F.col("epoch_s").alias("first_s"), F.col("epoch_s").alias("last_s"))
+        if periods.exists():
+            parts = parts.unionByName(periods.lookup(ratings, PAIR_PERIOD))
+        extremes = [F.min("first_s").alias("first_s"), F.max("last_s").alias("last_s")]
+        periods.upsert(parts.groupBy(*PAIR_PERIOD).agg(*extremes), batch)
+        return periods

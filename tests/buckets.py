@@ -1,0 +1,24 @@
+"""Watching which parts of stored tables a job opens."""
+
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import contextmanager
+from pathlib import Path
+
+import pytest
+from pyspark.sql import DataFrameReader
+
+
+@contextmanager
+def opened_buckets() -> Iterator[dict[str, set[str]]]:
+    """Collect, by table, the names of the stored folders that Spark is given to read."""
+    opened, read = defaultdict(set), DataFrameReader.parquet
+
+    def watched(reader, *paths):
+        for path in (path for path in paths if "/_version=" in path):
+            opened[Path(path.partition("/_version=")[0]).name].add(Path(path).name)
+        return read(reader, *paths)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(DataFrameReader, "parquet", watched)
+        yield opened

@@ -8,8 +8,9 @@ from orderpulse.operators import rating
 from orderpulse.operators.features import orders
 from orderpulse.operators.features.preference import with_preference_score
 from orderpulse.plans.features import apply_load
-from orderpulse.sources.stored import KeyedTable
+from orderpulse.sources.stored import TABLE_BUCKETS_SETTING, KeyedTable
 from orderpulse.sources.tables import OutputFolder
+from tests.buckets import opened_buckets
 from tests.comparing import rows_of
 from tests.stopping import Stopped, stop
 from tests.tables import NAN, days_ago, frame, ledger, line
@@ -65,3 +66,13 @@ def test_loads_resume_between_tables_and_apply_once(spark, tmp_path, monkeypatch
     assert rows_of(apply_load(late, 1, output)) == rows_of(apply_load(first, 0, output)) == expected
     with pytest.raises(ValueError, match="batch 5 cannot follow batch 1"):
         apply_load(first, 5, output)
+
+
+def test_a_load_of_one_line_opens_one_bucket_of_each_table(spark, tmp_path, configure):
+    configure({TABLE_BUCKETS_SETTING: 4})
+    output = OutputFolder(spark, tmp_path)
+    apply_load(frame(spark, "invoice_lines", ledger(*(line(key, key) for key in range(20)))), 0, output)
+    with pytest.MonkeyPatch.context() as patched, opened_buckets() as opened:
+        patched.setattr(KeyedTable, "read", lambda table: None)
+        apply_load(frame(spark, "invoice_lines", ledger(line(3, 3))), 1, output)
+    assert {name: len(buckets) for name, buckets in opened.items()} == {"order_items": 1, "pair_features": 1}

@@ -54,9 +54,9 @@ def test_scoring_reads_only_recent_lines_and_four_columns(spark, small_dir, conf
 
 
 def test_wrong_input_columns_are_all_named(spark, tmp_path):
-    lines = frame(spark, "invoice_lines", ledger(line())).drop("cost")
+    lines = frame(spark, "invoice_lines", ledger(line())).drop("cost", "quantity")
     lines.withColumn("price", lines.price.cast("string")).write.parquet(str(tmp_path / "invoice_lines.parquet"))
-    with pytest.raises(SchemaError, match=r"price is string, not decimal\(12,2\); cost is missing"):
+    with pytest.raises(SchemaError, match=r": quantity is missing; price is string, not decimal\(12,2\)$"):
         risk.customer_risk(spark, write_tables(tmp_path, customers=[]))
 
 

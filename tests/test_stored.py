@@ -11,6 +11,7 @@ from orderpulse.sources import stored
 from orderpulse.sources.scratch import materialize, scratch_scope, shared_folder
 from orderpulse.sources.stored import KeyedTable, StoredTable
 from orderpulse.sources.versions import VersionedFolder
+from tests.buckets import opened_buckets
 from tests.comparing import rows_of
 from tests.stopping import Stopped, stop
 
@@ -74,6 +75,21 @@ def test_upserts_and_removals_survive_compaction(spark, tmp_path, rows, monkeypa
         StoredTable(spark, tmp_path)
 
 
+def test_only_touched_buckets_are_read_and_compacted(spark, tmp_path, rows, configure, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_CHANGE_FOLDERS", 2)
+    configure({stored.TABLE_BUCKETS_SETTING: 4})
+    KeyedTable(spark, tmp_path, ["key"], bucket_by=["key"]).upsert(rows(*((key, "first") for key in range(30))))
+    configure({stored.TABLE_BUCKETS_SETTING: 7})
+    table = KeyedTable(spark, tmp_path, ["key"])
+    with opened_buckets() as opened:
+        for value in "abc":
+            table.upsert(rows((5, value)))
+            assert rows_of(table.lookup(rows((5, None)), ["key"])) == [(5, value)]
+    assert list(map(len, opened.values())) == [1]
+    assert len(VersionedFolder(spark, tmp_path).record["folders"]) == 5
+    assert dict(rows_of(table.read())) == dict.fromkeys(range(30), "first") | {5: "c"}
+
+
 def test_a_scratch_scope_removes_only_its_own_tables(spark, rows):
     folder = Path(spark.conf.get("spark.checkpoint.dir"))
     outside = materialize(rows((1, "kept")), "outside-scope")

@@ -4,9 +4,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderpulse.plans import streams
+from orderpulse.sources.stored import TABLE_BUCKETS_SETTING
 from orderpulse.sources.tables import OutputFolder
 from orderpulse.sources.versions import VersionedFolder
-from orderpulse.streaming.job import STATE_SETTINGS
+from orderpulse.streaming.job import STATE_SETTINGS, StreamJob
+from tests.buckets import opened_buckets
 from tests.comparing import rows_of
 from tests.stopping import stop
 from tests.tables import DAY_S, TODAY, days_ago, export_row, ledger, line, utc, write_tables
@@ -44,10 +46,13 @@ def test_a_late_line_corrects_its_day(spark, deliver):
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
-def test_scores_follow_the_lines(deliver):
-    job, customers = streams.stream_customer_risk, [(1, "buys"), (2, "never buys")]
-    assert deliver(job, customers=customers, invoice_lines=ledger(line(1), line(3))) == [(1, 0.6), (2, -0.8)]
-    assert deliver(job, crash=True, invoice_lines=ledger(line(1, 200), first_id=9)) == [(1, 0.0), (2, -0.8)]
+def test_the_served_scores_follow_the_lines(spark, tmp_path, deliver):
+    job, customers = streams.stream_customer_risk, [(1, "buys"), (2, "never buys"), (4, "bought years ago")]
+    first = deliver(job, customers=customers, invoice_lines=ledger(line(1), line(3), line(4, 1000)))
+    assert first == [(1, 0.6), (2, -0.8), (4, -0.8)]
+    second = deliver(job, crash=True, invoice_lines=ledger(line(1, 200), line(5), first_id=9))
+    served = OutputFolder(spark, tmp_path).read(f"{TODAY}/customer_risk")
+    assert second == rows_of(served) == [(1, 0.0), (2, -0.8), (4, -0.8)]
 
 
 def test_a_late_line_joins_two_spells(deliver):
@@ -73,7 +78,7 @@ def test_export_rows_count_once_across_batches(spark, tmp_path, deliver):
     deliver(streams.stream_export_ingest, export_rows=[good, good, bad])
     more = [good, bad, export_row(3, price="1"), export_row(4, price=" 3,50")]
     assert deliver(streams.stream_export_ingest, crash=True, export_rows=more) == [("sheet.csv", 2, 2, 3.5)]
-    assert rows_of(OutputFolder(spark, tmp_path).read("rejected_rows"), "price") == [(" 3,50",), ("n/a",)]
+    assert rows_of(OutputFolder(spark, tmp_path).read("rejected_arrivals"), "price") == [(" 3,50",), ("n/a",)]
 
 
 def test_every_request_is_answered_once(deliver):
@@ -112,3 +117,29 @@ def test_hits_are_found_whichever_side_comes_first(deliver):
     rest = ratings[1] + ratings[2] + ratings[3] + ratings[5]
     second = deliver(job, crash=True, served_lists=[showings[1], showings[4], showings[5]], ratings=rest)
     assert second == [(TODAY, 5, 3, 0.6)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.stream_active_spells,
+        streams.stream_soft_churn_alerts,
+        streams.stream_user_affinity,
+        streams.stream_item_cooccurrence,
+        streams.stream_recommendation_hits,
+    ],
+)
+def test_a_batch_of_one_key_opens_one_bucket_of_each_table(spark, tmp_path, configure, monkeypatch, job):
+    def land(keys: range, age: int, item_offset: int) -> str:
+        ratings = [(key, item, int(utc(TODAY, age).timestamp()), 3.0) for key in keys for item in (key, item_offset)]
+        lines = ledger(*(line(key, age + back, price=1 + 999 * back) for key in keys for back in (0, 1)))
+        served = [(key, key, None, utc(TODAY)) for key in keys]
+        return write_tables(tmp_path, invoice_lines=lines, ratings=ratings, served_lists=served)
+
+    configure({TABLE_BUCKETS_SETTING: 4, "spark.sql.shuffle.partitions": 1})
+    for job_class in StreamJob.__subclasses__():
+        monkeypatch.setattr(job_class, "result", lambda job: None)
+    job(spark, land(range(20), 5, 100), output_dir=tmp_path)
+    with opened_buckets() as opened:
+        job(spark, land(range(1), 0, 200), output_dir=tmp_path)
+    assert opened and all(len(buckets) == 1 for buckets in opened.values())
