@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.operators.exports import parse_export
 from orderpulse.plans import ledger as jobs
-from orderpulse.plans.tenants import extract_tenants
+from orderpulse.plans.tenants import copy_totals, extract_tenants, typed
 from orderpulse.sources.sales_files import RAW_RECORD, read_sales_files, write_sales_files
 from orderpulse.sources.schemas import TABLES
 from orderpulse.sources.tables import OutputFolder, read_table
@@ -100,6 +100,13 @@ def test_reloading_a_month_replaces_only_that_month(spark, tmp_path):
     assert jobs.sales_profile(spark, output.root).first().total_transactions == 2
 
 
+def test_values_that_do_not_fit_their_type_are_counted(spark):
+    # Deliberately corrupted values, made up for the test.
+    rows = [(1, "12", "0.5"), (2, "twelve", None), (3, "9" * 20, "high")]
+    fetched = spark.createDataFrame(rows, "entry_id int, customer_number string, risk string")
+    assert rows_of(copy_totals(fetched, typed(fetched, "risk_table"))) == [(3, 1, 3, 3)]
+
+
 @pytest.fixture
 def database_url() -> str:
     """An embedded in-memory database, which needs no server."""
@@ -128,4 +135,5 @@ def test_an_extracted_tenant_serves_other_jobs(spark, odd_dir, tmp_path, databas
     totals = extract_tenants(spark, tmp_path / "tenants.json", output_dir=tmp_path)
     counts = dict(rows_of(totals, "table_name", "row_count"))
     assert counts == {"customers": 1, "invoice_lines": lines.count(), "risk_table": 0}
+    assert totals.where("source_rows = row_count AND failed_casts = 0").count() == 3
     assert_same_rows(read_table(spark, tmp_path / "north", "invoice_lines"), lines)
