@@ -2,11 +2,13 @@
 
 import argparse
 import collections.abc
+import dataclasses
 import datetime as dt
 import inspect
 import json
 import typing
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -27,7 +29,7 @@ from orderpulse.plans import (
 )
 from orderpulse.session import build_session
 from orderpulse.sources.scratch import scratch_scope
-from orderpulse.sources.tables import OutputFolder
+from orderpulse.sources.tables import InputFolder, OutputFolder
 
 JOB_MODULES = (
     ledger,
@@ -45,12 +47,19 @@ JOB_MODULES = (
     streams,
 )
 
+INPUT_OPTIONS = {
+    "tables": 'paths of input tables that lie elsewhere, such as {"invoice_lines": "out/merged_lines"}',
+    "columns": 'the own names of input columns, such as {"ratings": {"user_id": "shopper"}}',
+}
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+_JSON = {"metavar": "JSON"}
+
+
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name: the public functions of the job modules that take the session first."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -59,25 +68,31 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser whose result holds the ``job``'s name, ``output_dir`` and the job's other arguments."""
-    parser = argparse.ArgumentParser(prog="orderpulse", description="Run one sales analytics job on Spark.")
+    parser = argparse.ArgumentParser(prog="orderpulse", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
         command.add_argument("--output-dir", required=True, help="the folder for the job's tables")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "output_dir"):
                 command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+            if parameter.name == "data_dir":
+                for option, meaning in INPUT_OPTIONS.items():
+                    command.add_argument(f"--input-{option}", type=json.loads, default={}, metavar="JSON", help=meaning)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job. If it writes no tables of its own, its result is written as a table under the job's name."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     name, output_dir = options.pop("job"), options.pop("output_dir")
-    job, spark = jobs()[name], build_session(f"orderpulse {name}")
+    if "data_dir" in options:
+        inputs = {option: options.pop(f"input_{option}") for option in INPUT_OPTIONS}
+        options["data_dir"] = InputFolder(options["data_dir"], **inputs)
+    job, spark = jobs(modules)[name], build_session(f"orderpulse {name}")
     with scratch_scope(spark):
         if "output_dir" in inspect.signature(job).parameters:
             result = job(spark, output_dir=output_dir, **options)
@@ -94,8 +109,10 @@ def _option(parameter: inspect.Parameter) -> dict:
     kind, container = parameter.annotation, typing.get_origin(parameter.annotation)
     if kind is bool:
         return option | {"action": argparse.BooleanOptionalAction}
+    if dataclasses.is_dataclass(kind):
+        return option | {"type": lambda text: dataclasses.replace(option["default"], **json.loads(text))} | _JSON
     if container is collections.abc.Mapping:
-        return option | {"type": json.loads, "metavar": "JSON"}
+        return option | {"type": json.loads} | _JSON
     if container is collections.abc.Sequence:
         kind, option = typing.get_args(kind)[0], option | {"nargs": "+"}
     return option | {"type": dt.date.fromisoformat if kind is dt.date else kind}

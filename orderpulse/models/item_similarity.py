@@ -15,17 +15,19 @@ from orderpulse.operators.cooccurrence import (
     SIMILARITIES,
     both_directions,
     count_cooccurrence,
-    nearest_items,
     self_pairs,
     with_similarities,
 )
 from orderpulse.operators.metrics import ranking_metrics
-from orderpulse.operators.scoring import JoinScorer, Scorer, choose_scorer
+from orderpulse.operators.rough_scoring import Pruning, rough_best_items
+from orderpulse.operators.scoring import Scorer, choose_scorer
 from orderpulse.operators.skew import attach
-from orderpulse.sources.scratch import materialize, scratch_path, write_and_read
+from orderpulse.sources.scratch import scratch_path, write_and_read
 
 LIST_LENGTH = 10
 
+KIND = "item similarity"
+
 
 @dataclass(frozen=True)
 class RecommenderSettings:
@@ -65,7 +67,7 @@ class ItemRecommender:
     ) -> "ItemRecommender":
         """Fit on the distinct ratings and save the model at ``path``, or else in the shared scratch folder."""
         spark = ratings.sparkSession
-        with saving_model(spark, path or scratch_path(spark, "recommender"), asdict(settings)) as folder:
+        with saving_model(spark, path or scratch_path(spark, "recommender"), KIND, asdict(settings)) as folder:
             affinity = write_and_read(user_affinity(ratings, settings.half_life_days), f"{folder}/affinity")
             items = write_and_read(item_frequencies(affinity), f"{folder}/items")
             pairs = with_similarities(count_cooccurrence(affinity, ["user_id"], item_count=items.count()), items)
@@ -74,7 +76,7 @@ class ItemRecommender:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ItemRecommender":
         """The model saved at ``path``. Raises ``ModelNotFittedError`` if there is none."""
-        folder, settings = saved_model(spark, path)
+        folder, settings = saved_model(spark, path, KIND)
         tables = (spark.read.parquet(f"{folder}/{name}") for name in ("affinity", "items", "pairs"))
         return cls(RecommenderSettings(**settings), *tables)
 
@@ -101,24 +103,10 @@ class ItemRecommender:
             prediction = low + F.try_divide(prediction - floor, ceiling - floor) * (high - low)
         return best.select("user_id", "rank", "item_id", prediction.alias("prediction"))
 
-    def recommend_roughly(self, k: int = LIST_LENGTH, neighbours: int = 100, faded: float = 0.02) -> DataFrame:
-        """Nearly the best ``k`` items with an ``estimate`` of their score, from a small part of the scores' terms.
-
-        An item leads only to its nearest ``neighbours``, and not at all once its affinity has ``faded``
-        to that share of the user's highest. Users whose list stays short that way are scored exactly.
-        """
-        weights = self._weights()
-        highest = weights.groupBy("user_id").agg(F.max("affinity").alias("_highest"))
-        strong = F.when(F.col("affinity") > faded * F.col("_highest"), F.col("affinity")).otherwise(0.0)
-        favourites = attach(weights, highest, ["user_id"]).withColumn("affinity", strong)
-        nearest = nearest_items(self.pairs, neighbours, self.settings.similarity).drop("rank")
-        rough = choose_scorer(self._links(nearest), self.items, symmetric=False).best_items(favourites, k)
-        rough = materialize(rough, "rough-lists")
-
-        served = rough.where(F.col("rank") == k).select("user_id")
-        rest = attach(weights, served, ["user_id"], "left_anti")
-        exact = JoinScorer(self._links(self.pairs), item_frequencies(rest), symmetric=True).best_items(rest, k)
-        return rough.join(served, "user_id", "left_semi").unionByName(exact).withColumnRenamed("score", "estimate")
+    def recommend_roughly(self, k: int = LIST_LENGTH, pruning: Pruning = Pruning()) -> DataFrame:
+        """Nearly the best ``k`` items with an ``estimate`` of their score, from a small part of the scores' terms."""
+        pairs = self.pairs.select(*ITEM_PAIR, F.col(self.settings.similarity).cast("double").alias("similarity"))
+        return rough_best_items(pairs, self.items, self._weights(), k, pruning).withColumnRenamed("score", "estimate")
 
     def prospects(self, k: int = LIST_LENGTH) -> DataFrame:
         """For every item, the ``k`` users with the highest ``score`` among those who never had it."""

@@ -34,14 +34,14 @@ class LinearModel:
         return cls._fit(LinearRegression(solver="normal", regParam=RIDGE), examples, features, label)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "LinearModel":
-        """The model saved at ``path``. Raises ``ModelNotFittedError`` if there is none."""
-        _, parameters = saved_model(spark, path)
+    def load(cls, spark: SparkSession, path: str, kind: str) -> "LinearModel":
+        """The model saved at ``path`` as this ``kind``. Raises ``ModelNotFittedError`` if there is none."""
+        _, parameters = saved_model(spark, path, kind)
         return cls(**parameters)
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Make this the model at ``path``."""
-        save_parameters(spark, path, asdict(self))
+    def save(self, spark: SparkSession, path: str, kind: str) -> None:
+        """Make this the model at ``path``. ``kind`` names what it predicts."""
+        save_parameters(spark, path, kind, asdict(self))
 
     def value(self) -> Column:
         """The intercept plus the weighted sum of the feature columns."""

@@ -9,26 +9,28 @@ from orderpulse.sources.versions import VersionedFolder
 
 
 class ModelNotFittedError(RuntimeError):
-    """No fitted model is saved at the given path."""
+    """No fitted model of the wanted kind is saved at the given path."""
 
 
 @contextmanager
-def saving_model(spark: SparkSession, path: str, parameters: Mapping) -> Iterator[str]:
+def saving_model(spark: SparkSession, path: str, kind: str, parameters: Mapping) -> Iterator[str]:
     """Yield a fresh folder for a model's files. It becomes the model at ``path`` if the block succeeds."""
     root = VersionedFolder(spark, path)
     folder = root.new_folder()
     yield f"{root.path}/{folder}"
-    root.commit({"folder": folder, "parameters": dict(parameters)})
+    root.commit({"kind": kind, "folder": folder, "parameters": dict(parameters)})
 
 
-def saved_model(spark: SparkSession, path: str) -> tuple[str, dict]:
-    """The folder and the parameters of the model saved last at ``path``."""
+def saved_model(spark: SparkSession, path: str, kind: str) -> tuple[str, dict]:
+    """The folder and the parameters of the model saved last at ``path``, which must be of this ``kind``."""
     root = VersionedFolder(spark, path)
     if root.record is None:
         raise ModelNotFittedError(f"no fitted model at {path}; fit one first")
+    if root.record.get("kind") != kind:
+        raise ModelNotFittedError(f"{path} holds a model of the kind {root.record.get('kind')!r}, not {kind!r}")
     return f"{root.path}/{root.record['folder']}", root.record["parameters"]
 
 
-def save_parameters(spark: SparkSession, path: str, parameters: Mapping) -> None:
+def save_parameters(spark: SparkSession, path: str, kind: str, parameters: Mapping) -> None:
     """Save a model that consists of its parameters alone."""
-    VersionedFolder(spark, path).commit({"folder": "", "parameters": dict(parameters)})
+    VersionedFolder(spark, path).commit({"kind": kind, "folder": "", "parameters": dict(parameters)})

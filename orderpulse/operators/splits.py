@@ -1,5 +1,6 @@
 """Repeatable train and test splits of ratings. Equal rows count once and their order plays no part."""
 
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from orderpulse.operators.ordering import number_within
 from orderpulse.operators.skew import attach
 from orderpulse.sources.schemas import RATING_COLUMNS
+from orderpulse.sources.scratch import materialize
 
 # The default share of rows that train, for each kind of split.
 TRAIN_SHARES = {"chrono": 0.70, "random": 0.75, "stratified": 0.75}
@@ -23,6 +25,24 @@ class Split(NamedTuple):
     test: DataFrame
 
 
+@dataclass(frozen=True)
+class SplitSettings:
+    """The choice of a split, as :func:`with_side` explains it."""
+
+    kind: str = "chrono"
+    train_share: float | None = None
+    by: str = "user"
+    seed: int = DEFAULT_SEED
+
+    def sides(self, ratings: DataFrame) -> DataFrame:
+        """The distinct ratings with just their ``side``."""
+        return with_side(ratings, **asdict(self)).select(*RATING_COLUMNS, "side")
+
+    def stored(self, ratings: DataFrame) -> Split:
+        """The two sets, stored for their several uses."""
+        return separate(materialize(self.sides(ratings), "split"))
+
+
 def with_side(
     ratings: DataFrame,
     kind: str = "chrono",

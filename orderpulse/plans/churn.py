@@ -1,15 +1,17 @@
 """Churn jobs: day-order features, expected pauses between orders, and the labels that follow from them."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.operators import churn, dayorders
+from orderpulse.operators import churn, dayorders, purchase_log
 from orderpulse.operators.dayorders import latest_order_date
 from orderpulse.plans.defaults import CHURN_BACKTEST_DATE
-from orderpulse.sources.tables import OutputFolder, read_table
+from orderpulse.sources.tables import OutputFolder, read_rows, read_table
+
+PURCHASE_EVENTS = {"event_type": "purchase"}
 
 
 def dayorder_features(
@@ -40,7 +42,7 @@ def line_dayorder_differences(
 
 def order_time_bounds(spark: SparkSession, data_dir: str, *, one_buyer_per_date: bool = False) -> DataFrame:
     """Follow each customer's expected pause between orders as their history grows, with a churn label per order day."""
-    lines = read_table(spark, data_dir, "invoice_lines")
+    lines = _lines(spark, data_dir)
     days = churn.order_days(lines, one_buyer_per_date=one_buyer_per_date)
     return churn.with_churn_label(churn.with_running_bounds(days, latest_order_date(lines))).drop("used")
 
@@ -56,31 +58,31 @@ def churn_status(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     Each date's gap counts only for its smallest customer id, so most customers of a busy ledger get a
     bound of 0; :func:`churn_status_own_history` has no such rule. Writes the table ``churn_status``.
     """
-    status = churn.churn_status(read_table(spark, data_dir, "invoice_lines"), one_buyer_per_date=True)
+    status = churn.churn_status(_lines(spark, data_dir), one_buyer_per_date=True)
     return OutputFolder(spark, output_dir).publish("churn_status", status)
 
 
 def churn_status_own_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every listed customer active (1), borderline (0) or churned (-1) from their own order rhythm."""
-    lines, customers = read_table(spark, data_dir, "invoice_lines"), read_table(spark, data_dir, "customers")
+    lines, customers = _lines(spark, data_dir), read_table(spark, data_dir, "customers")
     return churn.listed_churn_status(lines, customers)
 
 
 def hard_churn(spark: SparkSession, data_dir: str, *, factor: float = 2.0) -> DataFrame:
     """Flag the customers who have been silent for more than ``factor`` times their usual pause."""
-    lines = read_table(spark, data_dir, "invoice_lines")
+    lines = _lines(spark, data_dir)
     return churn.with_hard_churn(churn.usual_pauses(churn.order_days(lines), latest_order_date(lines)), factor)
 
 
 def widened_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label churn leniently, against the longest pause that each customer ever came back from."""
-    lines = read_table(spark, data_dir, "invoice_lines")
+    lines = _lines(spark, data_dir)
     return churn.with_churn_label(churn.longest_pauses(churn.order_days(lines), latest_order_date(lines)))
 
 
 def soft_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the order days on which a customer spends under a tenth of their recent average, and count them."""
-    days = churn.with_soft_churn(churn.daily_spending(read_table(spark, data_dir, "invoice_lines")))
+    days = churn.with_soft_churn(churn.daily_spending(_lines(spark, data_dir, "price")))
     return days.select(
         "customer_id",
         "invoice_date",
@@ -93,9 +95,37 @@ def soft_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gap_upper_fence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find for each customer the length beyond which a pause between orders is an outlier."""
-    return churn.gap_fences(churn.order_days(read_table(spark, data_dir, "invoice_lines")))
+    return churn.gap_fences(churn.order_days(_lines(spark, data_dir)))
 
 
 def churn_backtest(spark: SparkSession, data_dir: str, *, cutoff: dt.date = CHURN_BACKTEST_DATE) -> DataFrame:
     """Compute the churn label as it stood on a past day, and count per label who ordered again afterwards."""
-    return churn.backtest_churn(read_table(spark, data_dir, "invoice_lines"), cutoff)
+    return churn.backtest_churn(_lines(spark, data_dir, "posted_at"), cutoff)
+
+
+def event_log_churn(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = "events",
+    customer: str = "user_id",
+    time: str = "ts",
+    amount: str = "value",
+    purchase_when: Mapping[str, str] = PURCHASE_EVENTS,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Label the customers of another system's purchase log, by the time that has elapsed between their orders.
+
+    The log's purchases are the rows with the values in ``purchase_when``. Ids may be whole numbers or text, times
+    dates or timestamps, and amounts of any numeric type. Writes the tables ``log_orders`` and ``log_churn_status``.
+    """
+    log, output = read_rows(spark, data_dir, table), OutputFolder(spark, output_dir)
+    for column, value in purchase_when.items():
+        log = log.where(F.col(column) == value)
+    orders = purchase_log.timed_orders(log, customer, time, amount)
+    history = output.publish("log_orders", purchase_log.order_history(orders))
+    return output.publish("log_churn_status", purchase_log.customer_status(history))
+
+
+def _lines(spark: SparkSession, data_dir: str, *further_columns: str) -> DataFrame:
+    return read_table(spark, data_dir, "invoice_lines", [*churn.LINE_COLUMNS, *further_columns])

@@ -120,3 +120,18 @@ SELECT {LABEL} AS churn, count(*) AS customer_count, count(came_back) AS returne
        returned_count / customer_count AS return_rate
 FROM {_usual_pauses(_days(_KNOWN_LINES), "DATE '2024-08-31'")} LEFT JOIN returned USING (customer_id)
 GROUP BY churn"""
+
+EVENT_LOG_CHURN = f"""
+WITH timed AS (
+    SELECT user_id, epoch_us(ts) AS instant, coalesce(sum(value) FILTER (isfinite(value)), 0) AS amount
+    FROM events WHERE event_type = 'purchase' AND user_id IS NOT NULL AND ts IS NOT NULL GROUP BY ALL),
+history AS (
+    SELECT *, (instant - lag(instant) OVER own) // 86400000000 AS gap, max(instant) OVER () AS latest,
+           user_id = min(user_id) OVER (PARTITION BY instant) AS used,
+           amount < avg(amount) OVER (own ROWS 11 PRECEDING) / 10 AS collapsed
+    FROM timed WINDOW own AS (PARTITION BY user_id ORDER BY instant))
+SELECT user_id::VARCHAR AS customer_id, count(*) AS order_count,
+       CASE WHEN count(gap) FILTER (used) >= 2 THEN avg(gap) FILTER (used) ELSE 0 END AS time_bounds,
+       ((max(latest) - max(instant)) // 86400000000)::INT AS days_from_last_order,
+       {LABEL} AS churn, count(*) FILTER (collapsed) AS total_soft_churn
+FROM history GROUP BY user_id"""

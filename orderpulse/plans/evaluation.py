@@ -8,27 +8,40 @@ from pyspark.sql import functions as F
 
 from orderpulse.functions.dates import midnight_epoch
 from orderpulse.functions.numeric import total
-from orderpulse.models.item_similarity import LIST_LENGTH, ItemRecommender
-from orderpulse.operators import metrics, splits
+from orderpulse.models.item_similarity import DEFAULT_SETTINGS, LIST_LENGTH, ItemRecommender, RecommenderSettings
+from orderpulse.operators import metrics
+from orderpulse.operators.splits import SplitSettings
 from orderpulse.plans.defaults import SERVED_LISTS_JUDGED_FROM
 from orderpulse.sources.schemas import RATING_COLUMNS
-from orderpulse.sources.scratch import materialize
 from orderpulse.sources.tables import OutputFolder, read_table
 
 
 def recommender_evaluate(
-    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = LIST_LENGTH,
+    settings: RecommenderSettings = DEFAULT_SETTINGS,
+    split: SplitSettings = SplitSettings(),
+    refit: bool = True,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Fit a ``model`` on each user's earlier ratings and measure its lists of length ``k`` on their later ones."""
-    train, test = _time_split(spark, data_dir)
-    path = OutputFolder(spark, output_dir).path("model")
-    ItemRecommender.fit(train, path=path)
+    """Fit on one side of a split, by default each user's earlier ratings, and measure ``k`` items on the other.
+
+    Saves ``evaluation_model``. Without ``refit`` an earlier run's is measured, and the job fails if there is none.
+    """
+    train, test = split.stored(read_table(spark, data_dir, "ratings"))
+    path = OutputFolder(spark, output_dir).path("evaluation_model")
+    if refit:
+        ItemRecommender.fit(train, settings, path)
     return metrics.named_for_cutoff(ItemRecommender.load(spark, path).evaluate(test, k), k)
 
 
-def recommender_comparison(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+def recommender_comparison(
+    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, split: SplitSettings = SplitSettings()
+) -> DataFrame:
     """Compare precision and recall of the three similarity measures, with and without time decay, on one split."""
-    train, test = _time_split(spark, data_dir)
+    train, test = split.stored(read_table(spark, data_dir, "ratings"))
     return metrics.named_for_cutoff(ItemRecommender.fit(train).compare(test, k).drop("map_at_k", "ndcg_at_k"), k)
 
 
@@ -77,11 +90,6 @@ def catalogue_coverage(spark: SparkSession, data_dir: str, *, k: int = LIST_LENG
     return metrics.catalogue_coverage(lists, read_table(spark, data_dir, "ratings"), products)
 
 
-def _time_split(spark: SparkSession, data_dir: str) -> splits.Split:
-    sided = splits.with_side(read_table(spark, data_dir, "ratings"))
-    return splits.separate(materialize(sided.select(*RATING_COLUMNS, "side"), "split"))
-
-
 def _later_ratings(spark: SparkSession, data_dir: str, since: dt.date) -> DataFrame:
     ratings = read_table(spark, data_dir, "ratings").select(*RATING_COLUMNS)
     return ratings.where(F.col("epoch_s") >= midnight_epoch(F.lit(since))).distinct()

@@ -1,7 +1,7 @@
 """The results of the evaluation jobs with their default options, stated in DuckDB SQL."""
 
 from orderpulse.plans.ratings_sql import SPLIT_CHRONO_BY_USER
-from orderpulse.plans.recommendations_sql import best, scores
+from orderpulse.plans.recommendations_sql import best, metrics, scores
 
 _TIME_SPLIT = f"""
 WITH sided AS MATERIALIZED ({SPLIT_CHRONO_BY_USER}),
@@ -19,38 +19,18 @@ _SERVED = f"""(
           FROM {_PREDICTIONS})
     WHERE rank <= 10)"""
 
-
-def _metrics(lists: str, truth: str, k: int, suffix: str) -> str:
-    return f"""(
-        WITH lists AS MATERIALIZED {lists},
-        truth AS (SELECT DISTINCT user_id, item_id FROM {truth}),
-        hits AS (
-            SELECT user_id, rank, row_number() OVER (PARTITION BY user_id ORDER BY rank) AS hits_so_far
-            FROM lists JOIN truth USING (user_id, item_id) WHERE rank <= {k}),
-        users AS (
-            SELECT wanted, count(rank) AS found, coalesce(sum(hits_so_far / rank), 0) AS precisions,
-                   coalesce(sum(1 / ln(1 + rank)), 0) AS gain
-            FROM (SELECT user_id, count(*) AS wanted FROM truth SEMI JOIN lists USING (user_id) GROUP BY ALL)
-            LEFT JOIN hits USING (user_id) GROUP BY user_id, wanted)
-        SELECT count(*) AS user_count, avg(precisions / wanted) AS map_at_{suffix},
-               avg(gain / list_sum([1 / ln(1 + r) FOR r IN generate_series(1, least(wanted, {k}))]))
-                   AS ndcg_at_{suffix},
-               avg(found / {k}) AS precision_at_{suffix}, avg(found / wanted) AS recall_at_{suffix}
-        FROM users)"""
-
-
-RECOMMENDER_EVALUATE = f"{_TIME_SPLIT} SELECT * FROM {_metrics(best(scores('train')), 'test', 10, '10')}"
+RECOMMENDER_EVALUATE = f"{_TIME_SPLIT} SELECT * FROM {metrics(best(scores('train')), 'test', 10, '10')}"
 
 RECOMMENDER_COMPARISON = _TIME_SPLIT + " UNION ALL".join(
     f"""
     SELECT '{measure}' AS similarity, {decay} AS time_decay, user_count, precision_at_10, recall_at_10
-    FROM {_metrics(best(scores("train", measure, weight)), "test", 10, "10")}"""
+    FROM {metrics(best(scores("train", measure, weight)), "test", 10, "10")}"""
     for measure in ("cooccurrence", "jaccard", "lift")
     for decay, weight in (("true", "affinity"), ("false", "latest_rating"))
 )
 
 RANKING_METRICS = " UNION ALL ".join(
-    f"SELECT {k} AS k, * FROM {_metrics(_SERVED, _LATER_RATINGS, k, 'k')}" for k in (1, 5, 10)
+    f"SELECT {k} AS k, * FROM {metrics(_SERVED, _LATER_RATINGS, k, 'k')}" for k in (1, 5, 10)
 )
 
 RATING_ERRORS = f"""

@@ -29,15 +29,21 @@ def churn_classifier(
     *,
     learn_until: dt.date = CHURN_LABELS_UNTIL,
     score_from: dt.date = PANEL_SCORED_FROM,
+    refit: bool = True,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Estimate for each later panel month the chance that the customer is about to cancel. Saves the ``model``."""
+    """Estimate for each later panel month the chance that the customer is about to cancel.
+
+    Saves ``cancellation_model``. Without ``refit``, the one that an earlier run saved does the scoring.
+    """
     features = panel_models.cancellation_features()
-    lagged = with_lags(read_table(spark, data_dir, "customer_months"))
+    lagged = with_lags(read_table(spark, data_dir, "customer_months", [*PANEL_KEY, "panel_month", "price", "risk"]))
     months = materialize(lagged.withColumns(features).select(*PANEL_KEY, "risk", *features), "panel-features")
-    month, path = F.col("date_to_check"), OutputFolder(spark, output_dir).path("model")
-    LinearModel.fit_logistic(months.where(month <= learn_until), list(features), F.col("risk") == 1).save(spark, path)
-    probability = LinearModel.load(spark, path).probability()
+    month, path = F.col("date_to_check"), OutputFolder(spark, output_dir).path("cancellation_model")
+    if refit:
+        model = LinearModel.fit_logistic(months.where(month <= learn_until), list(features), F.col("risk") == 1)
+        model.save(spark, path, "cancellation")
+    probability = LinearModel.load(spark, path, "cancellation").probability()
     return months.where(month >= score_from).select(*PANEL_KEY, "risk", probability.alias("probability"))
 
 
@@ -61,18 +67,20 @@ def reorder_classifier(
     *,
     cutoff: dt.date = REORDER_CUTOFF,
     horizon_days: int = reorder.HORIZON_DAYS,
+    refit: bool = True,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Estimate for every pair bought by ``cutoff`` the chance of another purchase soon after. Saves the ``model``.
+    """Estimate for every pair bought by ``cutoff`` the chance of another purchase soon after.
 
-    The model learns the same question one horizon earlier, whose answers are all known at ``cutoff``.
+    The model learns the same question one horizon earlier, whose answers are all known at ``cutoff``. It is
+    saved as ``reorder_model``. Without ``refit``, the one that an earlier run saved does the scoring.
     """
     history = reorder.BuyingDates.of(purchases(read_table(spark, data_dir, "invoice_lines")))
-    earlier = history.examples(cutoff - dt.timedelta(days=horizon_days), horizon_days)
-    path = OutputFolder(spark, output_dir).path("model")
-    model = LinearModel.fit_logistic(materialize(earlier, "reorder-examples"), reorder.FEATURES, F.col("bought_again"))
-    model.save(spark, path)
-    probability = LinearModel.load(spark, path).probability().alias("probability")
+    path = OutputFolder(spark, output_dir).path("reorder_model")
+    if refit:
+        earlier = materialize(history.examples(cutoff - dt.timedelta(horizon_days), horizon_days), "reorder-examples")
+        LinearModel.fit_logistic(earlier, reorder.FEATURES, F.col("bought_again")).save(spark, path, "reorder")
+    probability = LinearModel.load(spark, path, "reorder").probability().alias("probability")
     return history.examples(cutoff, horizon_days).select(*PAIR, "bought_again", probability)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.functions.dates import month_label
 from orderpulse.functions.numeric import money_total, total
-from orderpulse.operators import audit, exports
+from orderpulse.operators import audit, corrections, exports
 from orderpulse.operators.features.grains import is_purchase
 from orderpulse.plans.defaults import REPORTING_DATE
 from orderpulse.sources.sales_files import RAW_RECORD, read_sales_files
@@ -54,6 +54,20 @@ def export_merge(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     return ledger.read().drop("export_row_id")
 
 
+def ledger_correction_run(
+    spark: SparkSession, data_dir: str, *, as_of: dt.date = REPORTING_DATE, output_dir: str | None = None
+) -> DataFrame:
+    """Merge the spreadsheet export into the ledger, and show how each customer's totals, risk and churn change.
+
+    Writes the tables of :func:`export_merge` and ``correction_report``. Other jobs take ``merged_lines`` in place of
+    ``invoice_lines``, but for those that need the time of posting.
+    """
+    corrected = export_merge(spark, data_dir, output_dir=output_dir)
+    lines, customers = read_table(spark, data_dir, "invoice_lines"), read_table(spark, data_dir, "customers")
+    report = corrections.correction_report(lines, corrected, customers, as_of)
+    return OutputFolder(spark, output_dir).publish("correction_report", report)
+
+
 def _parsed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(exports.parse_export(read_table(spark, data_dir, "export_rows").distinct()), "parsed-export")
 

@@ -1,5 +1,7 @@
 """The results of the ledger jobs with their default options, stated in DuckDB SQL."""
 
+from orderpulse.plans.churn_sql import CHURN_STATUS_OWN_HISTORY
+from orderpulse.plans.risk_sql import CUSTOMER_SCORES
 from orderpulse.sources.schemas import LINE_CONTENT
 
 _CONTENT = ", ".join(LINE_CONTENT)
@@ -62,3 +64,23 @@ SELECT *, CASE WHEN line_id IN (SELECT line_id FROM invoice_lines) THEN 'updated
 FROM newest
 UNION ALL
 SELECT line_id, {_CONTENT}, 'kept' FROM invoice_lines ANTI JOIN newest USING (line_id)"""
+
+
+def _standing(ledger: str, side: str) -> str:
+    return f"""(
+        WITH invoice_lines AS (FROM {ledger})
+        SELECT customer_id, coalesce(lines, 0) AS lines_{side}, coalesce(revenue, 0)::DECIMAL(22, 2) AS revenue_{side},
+               risk AS risk_{side}, churn AS churn_{side}
+        FROM {CUSTOMER_SCORES} JOIN ({CHURN_STATUS_OWN_HISTORY}) USING (customer_id)
+        LEFT JOIN (SELECT customer_id, count(*) AS lines, sum(price) AS revenue FROM invoice_lines GROUP BY ALL)
+        USING (customer_id))"""
+
+
+LEDGER_CORRECTION_RUN = f"""
+WITH original AS (FROM invoice_lines), merged AS MATERIALIZED ({EXPORT_MERGE}),
+touched AS (
+    SELECT unnest(list_distinct([merged.customer_id, original.customer_id])) AS customer_id
+    FROM merged LEFT JOIN original USING (line_id) WHERE origin <> 'kept')
+SELECT * REPLACE (coalesce(touched_lines, 0) AS touched_lines)
+FROM {_standing("original", "before")} JOIN {_standing("merged", "after")} USING (customer_id)
+LEFT JOIN (SELECT customer_id, count(*) AS touched_lines FROM touched GROUP BY ALL) USING (customer_id)"""

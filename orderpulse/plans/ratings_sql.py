@@ -15,11 +15,11 @@ def _rated(identity: str, signals: dict[str, tuple[float, str]]) -> str:
     FROM (SELECT {identity}, {scores}, {blend} AS combined_raw FROM ({SALES_FEATURE_TABLE}))"""
 
 
-def chronological_split(ratings: str, group: str = "user_id", other: str = "item_id") -> str:
-    """The distinct rows of ``ratings``, where the earliest 70% of each group train."""
+def chronological_split(ratings: str, group: str = "user_id", other: str = "item_id", share: float = 0.7) -> str:
+    """The distinct rows of ``ratings``, where the earliest ``share`` of each group trains."""
     return f"""
     SELECT *, CASE WHEN row_number() OVER (PARTITION BY {group} ORDER BY epoch_s, {other}, rating)
-                        <= round_even(0.7::DOUBLE * count(*) OVER (PARTITION BY {group}), 0)
+                        <= round_even({share}::DOUBLE * count(*) OVER (PARTITION BY {group}), 0)
                    THEN 'train' ELSE 'test' END AS side
     FROM (SELECT DISTINCT * FROM {ratings})"""
 

@@ -4,16 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.functions.labels import MEDIUM_RISK_FROM
-from orderpulse.models.item_similarity import LIST_LENGTH, ItemRecommender, RecommenderSettings
-from orderpulse.operators import affinity, audit, metrics, rating, splits
+from orderpulse.models.item_similarity import DEFAULT_SETTINGS, LIST_LENGTH, ItemRecommender, RecommenderSettings
+from orderpulse.operators import affinity, audit, metrics
 from orderpulse.operators.affinity import HALF_LIFE_DAYS, USER_ITEM
+from orderpulse.operators.arrays import TIE_MARGIN
 from orderpulse.operators.fallback import fill_with_popular
+from orderpulse.operators.rating import interactions, rating_features, with_implicit_rating
+from orderpulse.operators.rough_scoring import Pruning
+from orderpulse.operators.splits import SplitSettings, separate
 from orderpulse.operators.stored_risk import entries_below
-from orderpulse.sources.schemas import RATING_COLUMNS
+from orderpulse.sources.schemas import RATING_COLUMNS, conform, with_sources
 from orderpulse.sources.scratch import materialize
-from orderpulse.sources.tables import OutputFolder, read_table
+from orderpulse.sources.tables import OutputFolder, read_rows, read_table
 
 RAW_SCORES = RecommenderSettings(normalize=False)
+LONG_MEMORY = RecommenderSettings(half_life_days=180.0, normalize=False)
+RELEASE_SPLIT = SplitSettings("chrono", train_share=0.8, by="item")
 LEDGER_NAMES = {"user_id": "customer_id", "item_id": "product_id"}
 
 
@@ -26,28 +32,72 @@ def recommender_fit(
     spark: SparkSession,
     data_dir: str,
     *,
-    similarity: str = "jaccard",
-    half_life_days: float = HALF_LIFE_DAYS,
+    settings: RecommenderSettings = DEFAULT_SETTINGS,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Fit the recommender on all ratings, save it as ``model``, and return the saved item-to-item table."""
-    path = OutputFolder(spark, output_dir).path("model")
-    settings = RecommenderSettings(similarity, half_life_days=half_life_days)
+    """Fit the recommender on all ratings, save it as ``recommender_model``, and return its item-to-item table."""
+    path = OutputFolder(spark, output_dir).path("recommender_model")
     ItemRecommender.fit(read_table(spark, data_dir, "ratings"), settings, path)
     return ItemRecommender.load(spark, path).similarities()
 
 
 def recommender_predict(
-    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, refit: bool = True, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = LIST_LENGTH,
+    settings: RecommenderSettings = DEFAULT_SETTINGS,
+    refit: bool = True,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Recommend ``k`` unseen items to every user from the saved ``model``. Writes the table ``recommendations``.
+    """Recommend ``k`` unseen items to every user from the saved ``recommender_model``. Writes ``recommendations``.
 
-    Without ``refit`` the model of an earlier run is used, and the job fails if there is none.
+    Without ``refit`` the model of an earlier run is used, with its own settings, and the job fails if there is none.
     """
     output = OutputFolder(spark, output_dir)
+    path = output.path("recommender_model")
     if refit:
-        ItemRecommender.fit(read_table(spark, data_dir, "ratings"), path=output.path("model"))
-    return output.publish("recommendations", ItemRecommender.load(spark, output.path("model")).recommend(k=k))
+        ItemRecommender.fit(read_table(spark, data_dir, "ratings"), settings, path)
+    return output.publish("recommendations", ItemRecommender.load(spark, path).recommend(k=k))
+
+
+def recommender_release(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    incumbent: RecommenderSettings = RAW_SCORES,
+    challenger: RecommenderSettings = LONG_MEMORY,
+    split: SplitSettings = RELEASE_SPLIT,
+    user: str = "user_id",
+    item: str = "item_id",
+    time: str = "epoch_s",
+    rating: str = "rating",
+    k: int = LIST_LENGTH,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Test new recommender settings against the present ones, refit the winner on all ratings and publish its lists.
+
+    The challenger wins only with a higher NDCG. Saves ``incumbent_model``, ``challenger_model`` and, once it
+    is complete, ``released_model``. Writes the tables ``release_metrics`` and ``released_recommendations``.
+    """
+    sources = dict(zip(RATING_COLUMNS, (user, item, time, rating)))
+    ratings = conform(with_sources(read_rows(spark, data_dir, "ratings"), "ratings", sources), "ratings")
+    (train, test), output = split.stored(ratings), OutputFolder(spark, output_dir)
+    contenders = {"incumbent": incumbent, "challenger": challenger}
+    results = []
+    for name, settings in contenders.items():
+        model = ItemRecommender.fit(train, settings, output.path(f"{name}_model"))
+        results.append(model.evaluate(test, k).select(F.lit(name).alias("setting"), "*"))
+    report = output.publish("release_metrics", DataFrame.unionByName(*results))
+    ndcg = dict(report.select("setting", "ndcg_at_k").collect())
+
+    improves = None not in ndcg.values() and ndcg["challenger"] > ndcg["incumbent"] * (1 + TIE_MARGIN)
+    released = "challenger" if improves else "incumbent"
+    ItemRecommender.fit(ratings, contenders[released], output.path("released_model"))
+    lists = ItemRecommender.load(spark, output.path("released_model")).recommend(k=k)
+    verdict = {"released": F.lit(released)} | {f"{name}_ndcg": F.lit(ndcg[name]).cast("double") for name in contenders}
+    lists = lists.withColumnRenamed("prediction", "score").withColumns(verdict)
+    return output.publish("released_recommendations", lists)
 
 
 def recommend_lift_no_decay(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
@@ -56,9 +106,11 @@ def recommend_lift_no_decay(spark: SparkSession, data_dir: str, *, k: int = LIST
     return ItemRecommender.fit(read_table(spark, data_dir, "ratings"), settings).recommend(k=k)
 
 
-def recommend_approx(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+def recommend_approx(
+    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, pruning: Pruning = Pruning()
+) -> DataFrame:
     """Recommend nearly the best items from each user's strongest favourites and their nearest neighbours only."""
-    return ItemRecommender.fit(read_table(spark, data_dir, "ratings")).recommend_roughly(k)
+    return ItemRecommender.fit(read_table(spark, data_dir, "ratings")).recommend_roughly(k, pruning)
 
 
 def recommend_with_fallback(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
@@ -94,25 +146,30 @@ def winback_offers(
 
 
 def recommendation_run(
-    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    k: int = LIST_LENGTH,
+    settings: RecommenderSettings = DEFAULT_SETTINGS,
+    split: SplitSettings = SplitSettings(),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Go from invoice lines to ``k`` new products per customer, and measure them on the customers' later purchases.
 
-    Lines are rated, each customer's earliest 70% train the ``model``, and the rest test it. Writes the
-    tables ``input_profile``, ``interactions``, ``recommendations``, ``metrics`` and ``customer_hits``.
+    Lines are rated and split. By default each customer's earliest 70% train the ``ledger_model``. Writes the
+    tables ``input_profile``, ``interactions``, ``customer_recommendations``, ``metrics`` and ``customer_hits``.
     Returns the recommendations, where ``hit`` marks a product that the customer went on to buy.
     """
     lines, output = read_table(spark, data_dir, "invoice_lines"), OutputFolder(spark, output_dir)
     output.publish("input_profile", audit.profile(lines))
 
-    sided = splits.with_side(rating.interactions(rating.with_implicit_rating(rating.rating_features(lines))))
-    sided = output.publish("interactions", sided.select(*RATING_COLUMNS, "side"), partition_by=["side"])
-    train, test = splits.separate(sided)
+    rated = interactions(with_implicit_rating(rating_features(lines)))
+    train, test = separate(output.publish("interactions", split.sides(rated), partition_by=["side"]))
 
     bought_later = test.select(*USER_ITEM, F.lit(True).alias("hit")).distinct()
-    lists = ItemRecommender.fit(train, path=output.path("model")).recommend(test, k)
+    lists = ItemRecommender.fit(train, settings, output.path("ledger_model")).recommend(test, k)
     lists = lists.join(bought_later, list(USER_ITEM), "left").fillna({"hit": False}).select(*lists.columns, "hit")
-    recommendations = output.publish("recommendations", lists.withColumnsRenamed(LEDGER_NAMES))
+    recommendations = output.publish("customer_recommendations", lists.withColumnsRenamed(LEDGER_NAMES))
 
     lists = recommendations.toDF(*lists.columns)
     output.publish("metrics", metrics.scorecard(lists, test, k))

@@ -7,22 +7,23 @@ from orderpulse.plans.ratings_sql import RATED_INTERACTIONS, chronological_split
 _BEST_FIRST = "score * 2049 - (score * 2049 - score) DESC"
 
 
-def affinities(ratings: str) -> str:
+def affinities(ratings: str, half_life_days: int = 30) -> str:
     """The decayed, unit and latest rating of every user and item in ``ratings``."""
     return f"""(
         SELECT user_id, item_id, sum(rating * weight) AS affinity, sum(weight) AS unit_affinity,
                last(rating ORDER BY epoch_s, rating) AS latest_rating
-        FROM (SELECT *, pow(2, (epoch_s - max(epoch_s) OVER ()) / 2592000) AS weight
+        FROM (SELECT *, pow(2, (epoch_s - max(epoch_s) OVER ()) / {half_life_days * 86400}) AS weight
               FROM (SELECT DISTINCT user_id, item_id, epoch_s, rating FROM {ratings}))
         GROUP BY ALL)"""
 
 
-def scores(ratings: str, measure: str = "jaccard", weight: str = "affinity") -> str:
+def scores(ratings: str, measure: str = "jaccard", weight: str = "affinity", half_life_days: int = 30) -> str:
     """The score of every item that a user's items lead to, and whether the user has it already."""
     return f"""(
         SELECT user_id, other_item_id AS item_id, sum({weight} * {measure}) AS score,
                sum(unit_affinity * {measure}) AS unit_score, bool_or(a.item_id = other_item_id) AS seen
-        FROM {affinities(ratings)} a JOIN {similarities(ratings)} USING (item_id) GROUP BY user_id, other_item_id)"""
+        FROM {affinities(ratings, half_life_days)} a JOIN {similarities(ratings)} USING (item_id)
+        GROUP BY user_id, other_item_id)"""
 
 
 def best(scored: str, k: int = 10, owner: str = "user_id", listed: str = "item_id") -> str:
@@ -33,6 +34,26 @@ def best(scored: str, k: int = 10, owner: str = "user_id", listed: str = "item_i
         FROM {scored} WHERE NOT seen AND score > 0 QUALIFY rank <= {k})"""
 
 
+def metrics(lists: str, truth: str, k: int, suffix: str) -> str:
+    """The ranking metrics of ``lists`` at ``k``, under names that end in ``suffix``."""
+    return f"""(
+        WITH lists AS MATERIALIZED {lists},
+        truth AS (SELECT DISTINCT user_id, item_id FROM {truth}),
+        hits AS (
+            SELECT user_id, rank, row_number() OVER (PARTITION BY user_id ORDER BY rank) AS hits_so_far
+            FROM lists JOIN truth USING (user_id, item_id) WHERE rank <= {k}),
+        users AS (
+            SELECT wanted, count(rank) AS found, coalesce(sum(hits_so_far / rank), 0) AS precisions,
+                   coalesce(sum(1 / ln(1 + rank)), 0) AS gain
+            FROM (SELECT user_id, count(*) AS wanted FROM truth SEMI JOIN lists USING (user_id) GROUP BY ALL)
+            LEFT JOIN hits USING (user_id) GROUP BY user_id, wanted)
+        SELECT count(*) AS user_count, avg(precisions / wanted) AS map_at_{suffix},
+               avg(gain / list_sum([1 / ln(1 + r) FOR r IN generate_series(1, least(wanted, {k}))]))
+                   AS ndcg_at_{suffix},
+               avg(found / {k}) AS precision_at_{suffix}, avg(found / wanted) AS recall_at_{suffix}
+        FROM users)"""
+
+
 def _normalised_lists(ratings: str) -> str:
     return f"""(
         WITH scored AS MATERIALIZED {scores(ratings)},
@@ -84,3 +105,19 @@ train AS (SELECT * FROM sided WHERE side = 'train'),
 later AS (SELECT user_id, list(item_id) AS items FROM sided WHERE side = 'test' GROUP BY ALL)
 SELECT user_id AS customer_id, rank, item_id AS product_id, prediction, list_contains(items, item_id) AS hit
 FROM {_normalised_lists("train")} JOIN later USING (user_id)"""
+
+
+def _release_ndcg(half_life_days: int) -> str:
+    return f"(SELECT ndcg_at_k FROM {metrics(best(scores('train', half_life_days=half_life_days)), 'test', 10, 'k')})"
+
+
+RECOMMENDER_RELEASE = f"""
+WITH sided AS MATERIALIZED ({chronological_split("ratings", "item_id", "user_id", 0.8)}),
+train AS (SELECT * FROM sided WHERE side = 'train'),
+test AS (SELECT * FROM sided WHERE side = 'test'),
+verdict AS (
+    SELECT if(challenger_ndcg > incumbent_ndcg, 'challenger', 'incumbent') AS released, *
+    FROM (SELECT {_release_ndcg(30)} AS incumbent_ndcg, {_release_ndcg(180)} AS challenger_ndcg))
+FROM (SELECT *, 'incumbent' AS released FROM {best(scores("ratings"))}
+      UNION ALL SELECT *, 'challenger' FROM {best(scores("ratings", half_life_days=180))})
+JOIN verdict USING (released)"""

@@ -20,7 +20,7 @@ def _trend(measure: str) -> str:
                     ELSE sin(radians(least(greatest(100 * ({cur} - {prev}) / {prev}, -90), 90))) END"""
 
 
-def _scores(subjects: str, keys: str, aged_lines: str = _AGED_LINES) -> str:
+def risk_scores(subjects: str, keys: str, aged_lines: str = _AGED_LINES) -> str:
     period_totals = ", ".join(
         f"""(sum(price) FILTER ({inside}))::DOUBLE AS price_{period},
             (sum(quantity) FILTER ({inside}))::BIGINT AS quantity_{period},
@@ -42,7 +42,7 @@ def _scores(subjects: str, keys: str, aged_lines: str = _AGED_LINES) -> str:
                    FROM {aged_lines} GROUP BY {keys}) USING ({keys}))"""
 
 
-CUSTOMER_SCORES = _scores("customers", "customer_id")
+CUSTOMER_SCORES = risk_scores("customers", "customer_id")
 
 CUSTOMER_RISK = f"""
 SELECT customer_id, customer_name,
@@ -56,7 +56,7 @@ FROM {CUSTOMER_SCORES}"""
 
 PRODUCT_RISK = f"""
 SELECT product_id, risk_avg, risk_sum, risk_quantity, risk_total_transactions, risk
-FROM {_scores("products", "product_id")}"""
+FROM {risk_scores("products", "product_id")}"""
 
 RISK_WITH_CHURN = f"""
 SELECT customer_id, churn, risk + churn / 5 AS risk
@@ -68,7 +68,7 @@ _LINES_BY_MONTH_END = f"""(
 
 RISK_HISTORY = f"""
 SELECT customer_id, as_of, risk, risk - lag(risk) OVER (PARTITION BY customer_id ORDER BY as_of) AS risk_change
-FROM {_scores(f"(SELECT customer_id, {_MONTH_ENDS} FROM customers)", "customer_id, as_of", _LINES_BY_MONTH_END)}"""
+FROM {risk_scores(f"(SELECT customer_id, {_MONTH_ENDS} FROM customers)", "customer_id, as_of", _LINES_BY_MONTH_END)}"""
 
 RISK_TABLE_REFRESH = f"""
 SELECT coalesce(customer_id, customer_number) AS customer_number, coalesce(fresh.risk, entry.risk) AS risk,

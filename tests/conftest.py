@@ -9,8 +9,7 @@ import pytest
 from orderpulse.operators.scoring import MAX_MATRIX_ITEMS_SETTING
 from orderpulse.operators.skew import MAX_GROUP_ROWS_SETTING
 from orderpulse.session import build_session, temporary_settings
-from orderpulse.sources.schemas import TABLES
-from tests.tables import odd_tables, write_tables
+from tests.tables import TEST_TABLES, odd_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -40,19 +39,25 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_dir(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture
@@ -76,4 +81,4 @@ def odd_dir(tmp_path_factory) -> str:
 def empty_dir(tmp_path_factory) -> str:
     """Customers and products, but no row in any other table."""
     listed = {"customers": [(1, "one")], "products": [(1, "one")]}
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TABLES, []) | listed)
+    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(TEST_TABLES, []) | listed)

@@ -15,6 +15,10 @@ TODAY = dt.date(2024, 12, 31)
 DAY_S = 86_400
 NAN = float("nan")
 
+# Another system's log, which has no declared columns.
+EVENTS = {"user_id": "bigint", "ts": "timestamp_ntz", "event_type": "string", "value": "double"}
+TEST_TABLES = TABLES | {"events": EVENTS}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -22,6 +26,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
+    "timestamp_ntz": pa.timestamp("us"),
     "decimal(12,2)": pa.decimal128(12, 2),
 }
 
@@ -39,7 +44,7 @@ def utc(day: dt.date, seconds: float = 0) -> dt.datetime:
 
 def arrow_table(name: str, rows: list[dict | tuple]) -> pa.Table:
     """Rows of the named table. A dict may leave out null columns, and amounts may be given as text or whole numbers."""
-    columns = TABLES[name]
+    columns = TEST_TABLES[name]
     records = [row if isinstance(row, dict) else dict(zip(columns, row)) for row in rows]
     for column in (column for column, kind in columns.items() if kind.startswith("decimal")):
         records = [row | {column: None if row.get(column) is None else Decimal(row[column])} for row in records]
@@ -79,7 +84,7 @@ def export_row(row_id: int, line_id: int | None = 1, **cells) -> dict:
 
 
 def odd_tables(seed: int = 7) -> dict[str, list[dict | tuple]]:
-    """All nine tables, with nulls, repeats, ties, boundary values, and keys that hold a third of the rows."""
+    """All tables, with nulls, repeats, ties, boundary values, and keys that hold a third of the rows."""
     chance = random.Random(seed)
 
     def sometimes(value):
@@ -94,6 +99,11 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict | tuple]]:
     def score() -> float | None:
         return chance.choice([None, NAN, 0.7, 1.3, -0.4, 0.69, 1.0, 1.31, 4.5])
 
+    def event() -> tuple:
+        time = dt.datetime(2024, 1, 1) + dt.timedelta(hours=47 * chance.randrange(90), microseconds=chance.randrange(2))
+        value = chance.choice([None, NAN, float("inf"), -3.0, 0.07, 41.3, 977.0])
+        return sometimes(skewed(25)), sometimes(time), sometimes(chance.choice([*["purchase"] * 5, "Purchase"])), value
+
     def with_repeats(rows: list) -> list:
         rows = rows + chance.choices(rows, k=len(rows) // 8)
         return chance.sample(rows, len(rows))
@@ -145,4 +155,5 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict | tuple]]:
             + [(500, 500, times[0], 1.0)]
         ),
         "served_lists": with_repeats([(skewed(34), skewed(44), score(), chance.choice(showings)) for _ in range(260)]),
+        "events": with_repeats([event() for _ in range(400)]),
     }

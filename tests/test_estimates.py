@@ -4,6 +4,9 @@ import math
 
 import pytest
 
+from orderpulse.models.item_similarity import ItemRecommender
+from orderpulse.operators.rough_scoring import Pruning
+from orderpulse.operators.scoring import MAX_MATRIX_ITEMS_SETTING
 from orderpulse.operators.sketches import monthly_profile, strongly_similar_items
 from orderpulse.plans import estimates, recommendations
 from orderpulse.plans.features_sql import PURCHASES
@@ -105,3 +108,11 @@ def test_rough_lists_reach_nearly_the_best_scores(spark, data_dir):
     users = run_sql(data_dir, sql, found=recommendations.recommend_approx(spark, data_dir)).to_pandas()
     assert users.valid.dropna().all()
     assert users.quality.mean() >= 0.98
+
+
+def test_rough_lists_are_the_same_on_every_route(spark, odd_dir, configure):
+    model, pruning = ItemRecommender.fit(read_table(spark, odd_dir, "ratings")), Pruning(neighbours=6, faded=0.5)
+    expected = model.recommend_roughly(4, pruning).toArrow()
+    for max_matrix_items in (20, 0):
+        configure({MAX_MATRIX_ITEMS_SETTING: max_matrix_items})
+        assert_same_rows(model.recommend_roughly(4, pruning), expected)
