@@ -11,12 +11,12 @@ from dataclasses import dataclass
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderpulse.llm.flow import capped_shares, cheapest_flow
 from orderpulse.llm.rows import store
-from orderpulse.operators.ordering import running_totals
+from orderpulse.operators.skew import shuffle_partitions
 
 _ROUTE = pa.struct(
     {"source": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "start": pa.int64(), "end": pa.int64()}
@@ -72,11 +72,10 @@ class SourcePool:
         by at most half a document at either end. The result does not depend on the partitioning.
         """
         plan = F.broadcast(self._plan(weights, budget, max_epochs))
-        drawn = self.documents.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
-        lined_up = running_totals(drawn, ["pattern"], ["draw", "doc_id", "size"], F.col("size")).join(plan, "pattern")
+        lined_up = _lined_up(self.documents, seed).join(plan, "pattern")
 
         def copies_before(place: Column) -> Column:
-            middle, one_pass = 2 * F.col("running_total") - F.col("size"), 2 * F.col("group_total")
+            middle, one_pass = 2 * F.col("reaches") - F.col("size"), 2 * F.col("pattern_size")
             passes = F.call_function("div", 2 * place - middle + one_pass - 1, one_pass)
             return F.when(F.col("size") > 0, passes).otherwise(0)
 
@@ -103,3 +102,27 @@ class SourcePool:
         ]
         schema = pa.schema({"pattern": pa.string(), "routes": pa.list_(_ROUTE)})
         return self.documents.sparkSession.createDataFrame(pa.table([list(self.pattern_sizes), routes], schema=schema))
+
+
+def _lined_up(documents: DataFrame, seed: int) -> DataFrame:
+    """Add how far each document ``reaches`` in its pattern's seeded order, and the ``pattern_size``.
+
+    The draws are uniform, so equal ranges of them cut a pattern of any size into even sections. Each section
+    counts on from the sum of those before it, and no task sees more of a pattern than a section.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
+    section_bits = shuffle_partitions(documents.sparkSession).bit_length() + 2
+    drawn = documents.withColumns({"draw": draw, "section": F.shiftright(draw, 63 - section_bits)})
+
+    def so_far(keys: list[str], order: list[str]) -> Column:
+        return F.sum("size").over(Window.partitionBy(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+
+    keys = ["pattern", "section"]
+    sections = drawn.groupBy(keys).agg(F.sum("size").alias("size"))
+    sections = sections.select(
+        *keys,
+        (so_far(["pattern"], ["section"]) - F.col("size")).alias("before"),
+        F.sum("size").over(Window.partitionBy("pattern")).alias("pattern_size"),
+    )
+    placed = drawn.withColumn("within", so_far(keys, ["draw", "doc_id", "size"])).join(sections, keys)
+    return placed.withColumn("reaches", F.col("before") + F.col("within"))

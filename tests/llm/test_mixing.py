@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from orderpulse.llm import jobs, jobs_sql
 from orderpulse.llm.flow import capped_shares, cheapest_flow
 from orderpulse.llm.mixing import SourcePool
-from orderpulse.operators.skew import MAX_GROUP_ROWS_SETTING
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import run_sql, table, with_clashes
 
@@ -63,7 +62,7 @@ def test_overlapping_sources_meet_their_targets_in_any_partitioning(spark, confi
     expected = rows_of(mix)
     assert max(copies for *_, copies in expected) == 3
 
-    configure({MAX_GROUP_ROWS_SETTING: 100, "spark.sql.shuffle.partitions": 3})
+    configure({"spark.sql.shuffle.partitions": 3})
     pool = SourcePool.gather(docs.repartition(5))
     assert rows_of(pool.mix(weights, budget=20_000)) == expected != rows_of(pool.mix(weights, budget=20_000, seed=1))
 
