@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderpulse.llm.jaccard.threshold import least_overlap
-from orderpulse.llm.texts import SLICE_BYTES, as_lists, readable, run_sums, split_words
+from orderpulse.llm.texts import after_tidying, as_lists, readable, run_sums, split_words
 from orderpulse.operators.arrays import concatenated_ranges
 from orderpulse.operators.skew import shuffle_partitions
 
-# A bucket adds up the shingles of about this much text. A row weighs as much as a short text besides its own.
-BUCKET_BYTES, ROW_BYTES = 16 << 20, 64
+# The text in a shard, the text whose shingles a bucket adds up, and what a row weighs besides its text.
+SHARD_BYTES, BUCKET_BYTES, ROW_BYTES = 4 << 20, 12 << 20, 64
 
 # Shingles in up to 16 documents are rare, those in up to 1,024 frequent, and the others very frequent.
 CLASS_LIMITS = (16, 1024)
@@ -44,23 +44,22 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
     n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 1
-    n_shards = max(math.ceil(n_bytes / SLICE_BYTES), shuffle_partitions(docs.sparkSession))
-    n_buckets = math.ceil(n_shards * SLICE_BYTES / BUCKET_BYTES)
+    n_shards = max(math.ceil(n_bytes / SHARD_BYTES), shuffle_partitions(docs.sparkSession))
+    n_buckets = math.ceil(n_shards * SHARD_BYTES / BUCKET_BYTES)
 
     def shards() -> GroupedData:
         return texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards))).groupBy("shard")
 
     def tally(shard: pa.Table) -> pa.Table:
-        keys, counts = np.unique(_keys(shingle_sets(shard["text"], width)[0], n_buckets), return_counts=True)
-        return _packed(np.full(len(keys), shard["shard"][0].as_py()), keys, counts)
+        return after_tidying(_tallied(shard, width, n_buckets))
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        return after_tidying(_added_up(bucket))
 
     def order(shard: pa.Table, totals: pa.Table) -> pa.Table:
-        shingles, sizes = shingle_sets(shard["text"], width)
-        _, keys, counts = _unpacked(totals)
-        frequencies = np.append(counts, 1)[pd.Index(keys).get_indexer(_keys(shingles, n_buckets))]
-        return _describe(shard["doc_id"], shingles, sizes, frequencies, threshold)
+        return after_tidying(_described(shard["doc_id"], *_counted(shard, totals, width, n_buckets), threshold))
 
-    totals = shards().applyInArrow(tally, _TALLIES).groupBy("bucket").applyInArrow(_add_up, _TALLIES)
+    totals = shards().applyInArrow(tally, _TALLIES).groupBy("bucket").applyInArrow(add_up, _TALLIES)
     return shards().cogroup(totals.groupBy("shard")).applyInArrow(order, _SETS)
 
 
@@ -113,14 +112,26 @@ def _unpacked(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return shards, buckets << 32 | keys, counts.astype(np.int64)
 
 
-def _add_up(bucket: pa.Table) -> pa.Table:
+def _tallied(shard: pa.Table, width: int, n_buckets: int) -> pa.Table:
+    keys, counts = np.unique(_keys(shingle_sets(shard["text"], width)[0], n_buckets), return_counts=True)
+    return _packed(np.full(len(keys), shard["shard"][0].as_py()), keys, counts)
+
+
+def _added_up(bucket: pa.Table) -> pa.Table:
     shards, keys, counts = _unpacked(bucket)
     codes, _ = pd.factorize(keys)
     totals = np.bincount(codes, counts)[codes]
     return _packed(shards[totals > 1], keys[totals > 1], totals[totals > 1])
 
 
-def _describe(
+def _counted(shard: pa.Table, totals: pa.Table, width: int, n_buckets: int) -> tuple[np.ndarray, ...]:
+    """The shard's :func:`shingle_sets`, and the number of documents that hold each shingle."""
+    shingles, sizes = shingle_sets(shard["text"], width)
+    _, keys, counts = _unpacked(totals)
+    return shingles, sizes, np.append(counts, 1)[pd.Index(keys).get_indexer(_keys(shingles, n_buckets))]
+
+
+def _described(
     doc_ids: pa.ChunkedArray, shingles: np.ndarray, sizes: np.ndarray, frequencies: np.ndarray, threshold: Fraction
 ) -> pa.Table:
     n_shared = run_sums(frequencies > 1, sizes)

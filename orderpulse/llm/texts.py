@@ -1,7 +1,7 @@
 """Columns of text as flat arrays, for the operators that work on Arrow batches."""
 
 from collections.abc import Callable
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from orderpulse.operators.arrays import slices_by_cost
 
 # The text that a task works on at a time. Its working arrays take some twenty times as much.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+
+Result = TypeVar("Result")
 
 
 class Words(NamedTuple):
@@ -44,11 +46,18 @@ def map_texts(kernel: Callable[[pa.Array], pa.Array], text: Column | str, result
     def in_slices(texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.large_string())
         parts = slices_by_cost(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
-        return pa.concat_arrays([kernel(texts[part]) for part in parts])
+        return after_tidying(pa.concat_arrays([kernel(texts[part]) for part in parts]))
 
     return F.arrow_udf(in_slices, result_type)(readable(text))
 
 
+def after_tidying(result: Result) -> Result:
+    """Hand freed memory back to the system. A worker would keep it while it idles, at its executor's expense."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    return result
+
+
 def as_bytes(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, and the offsets at which each begins and the last one ends."""
     _, offsets, data = texts.buffers()
