@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.llm.components import connected_components, with_component
-from orderpulse.llm.jaccard.shingles import ordered_sets
+from orderpulse.llm.jaccard.shingles import SKETCH_WORDS, ordered_sets
 from orderpulse.llm.jaccard.signatures import postings
 from orderpulse.llm.jaccard.threshold import exact_threshold, suffices
 from orderpulse.llm.rows import only, store, store_result, without
@@ -33,7 +33,7 @@ def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> tu
     """
     threshold = exact_threshold(threshold)
     members, classes, shared = _index(docs, width, threshold)
-    pairs = _across_groups(shared.withColumn("group", F.col("doc_id")), threshold)
+    pairs = _across_groups(shared.withColumn("group", F.col("doc_id")), classes, threshold)
     ends = F.least("doc_id", "other_id").alias("doc_id"), F.greatest("doc_id", "other_id").alias("other_id")
     return _verified(pairs.select(*ends), classes, threshold).withColumnRenamed("doc_id", "class_id"), members
 
@@ -52,7 +52,7 @@ def similarity_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -
         to_centres = shared.where(_within_reach(threshold)).select("doc_id", "other_id")
         first = connected_components(_verified(to_centres, classes, threshold).drop("jaccard"))
         grouped = with_component(shared.withColumn("group", F.col("doc_id")), first, "group")
-        bridges = _verified(_across_groups(grouped, threshold), classes, threshold)
+        bridges = _verified(_across_groups(grouped, classes, threshold), classes, threshold)
         second = connected_components(bridges.select("group", "other_group"))
         members = members.withColumnRenamed("class_id", "component_id")
         return with_component(with_component(members, first, "component_id"), second, "component_id")
@@ -80,7 +80,7 @@ def _index(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame,
     """
     sets = store(ordered_sets(docs, width, threshold), "shingle-sets")
     linkable = F.col("fingerprint").isNotNull() & F.col("doc_id").isNotNull()
-    alike = (F.any_value(name).alias(name) for name in ("n_shingles", "shingles", "class_sizes", "typicality"))
+    alike = (F.any_value(name).alias(name) for name in sets.drop("doc_id", "fingerprint").columns)
     classes = store(sets.where(linkable).groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), *alike), "classes")
 
     names = classes.select("fingerprint", F.col("doc_id").alias("class_id"))
@@ -106,11 +106,11 @@ def _within_reach(threshold: Fraction) -> Column:
     return (F.col("doc_id") != F.col("other_id")) & suffices(reach, F.col("size"), F.col("other_size"), threshold)
 
 
-def _across_groups(entries: DataFrame, threshold: Fraction) -> DataFrame:
+def _across_groups(entries: DataFrame, classes: DataFrame, threshold: Fraction) -> DataFrame:
     """The candidates among sets that share a signature but not a ``group``.
 
     Of two such sets at least one lies outside the group of the signature's most typical set. Only those outsiders
-    probe, so a large family costs nothing once it is joined.
+    probe, so a large family costs nothing once it is joined. Sketches rule out most of the pairs that they meet.
     """
     entries = entries.select("signature", "doc_id", "size", "reach", "group", "typicality")
     buckets = entries.groupBy("signature").agg(
@@ -118,16 +118,27 @@ def _across_groups(entries: DataFrame, threshold: Fraction) -> DataFrame:
         (F.min("group") != F.max("group")).alias("mixed"),
         F.ceil(F.count("*") / TILE_SETS).alias("tiles"),
     )
-    entries = store(attach(entries, buckets.where("mixed"), ["signature"], "inner"), "open-postings")
+    n_shared = F.aggregate("class_sizes", F.lit(0).cast("bigint"), lambda so_far, more: so_far + more)
+    sketches = classes.select("doc_id", F.struct(n_shared.alias("size"), F.col("sketch").alias("bits")).alias("sketch"))
+    entries = attach(attach(entries, buckets.where("mixed"), ["signature"], "inner"), sketches, ["doc_id"], "inner")
+    entries = store(entries, "open-postings")
     outsiders = entries.where(F.col("group") != F.col("main_group"))
     probes = outsiders.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    tiles = entries.select("signature", F.pmod(F.xxhash64("doc_id"), "tiles"), "doc_id", "size", "reach", "group")
-    tiles = tiles.toDF("signature", "tile", "other_id", "other_size", "other_reach", "other_group")
+    others = (F.col(name).alias(f"other_{name}") for name in ("size", "reach", "group", "sketch"))
+    tile = F.pmod(F.xxhash64("doc_id"), "tiles").alias("tile")
+    tiles = entries.select("signature", tile, F.col("doc_id").alias("other_id"), *others)
     once = (F.col("other_group") == F.col("main_group")) | (F.col("other_group") < F.col("group"))
-    pairs = probes.join(tiles, ["signature", "tile"]).where(once & _within_reach(threshold))
+    pairs = probes.join(tiles, ["signature", "tile"]).where(once & _within_reach(threshold) & _look_alike(threshold))
     return pairs.select("doc_id", "other_id", "group", "other_group")
 
 
+def _look_alike(threshold: Fraction) -> Column:
+    one, other = F.col("sketch"), F.col("other_sketch")
+    differing = sum(F.bit_count(one["bits"][word].bitwiseXOR(other["bits"][word])) for word in range(SKETCH_WORDS))
+    most_shared = F.shiftright(one["size"] + other["size"] - differing, 1)
+    return suffices(most_shared, F.col("size"), F.col("other_size"), threshold)
+
+
 def _verified(candidates: DataFrame, classes: DataFrame, threshold: Fraction) -> DataFrame:
     """The distinct candidates whose ``doc_id`` and ``other_id`` link, with their ``jaccard``."""
     sets = classes.select("doc_id", "n_shingles", "shingles")

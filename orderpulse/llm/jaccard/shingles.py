@@ -28,10 +28,13 @@ SHARD_BYTES, BUCKET_BYTES, ROW_BYTES = 4 << 20, 12 << 20, 64
 # Shingles in up to 16 documents are rare, those in up to 1,024 frequent, and the others very frequent.
 CLASS_LIMITS = (16, 1024)
 
+# The 64-bit words in a sketch. Each shingle flips one bit, so two sketches differ in no more bits than their sets.
+SKETCH_WORDS = 8
+
 _TALLIES = "shard bigint, bucket bigint, keys binary, counts binary"
 _SETS = (
     "doc_id bigint, n_shingles bigint, fingerprint binary, shingles array<bigint>, class_sizes array<bigint>, "
-    "typicality double"
+    "typicality double, sketch array<bigint>"
 )
 
 
@@ -39,8 +42,8 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """For every row its ``doc_id`` and ``n_shingles``, and more if enough of them occur elsewhere for a link.
 
     Such a row has the ``shingles`` that it shares with anyone, rarest first, how many fall in each frequency class
-    (``class_sizes``), and their mean log frequency (``typicality``). Its ``fingerprint`` is equal for equal sets.
-    Other rows have a null fingerprint and no shingles.
+    (``class_sizes``), their mean log frequency (``typicality``) and their ``sketch``. Its ``fingerprint`` is equal
+    for equal sets. Other rows have a null fingerprint and no shingles.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
     n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 1
@@ -145,6 +148,8 @@ def _described(
     n_classes = len(CLASS_LIMITS) + 1
     classes = owners * n_classes + np.searchsorted(CLASS_LIMITS, frequencies)
     class_sizes = np.bincount(classes, minlength=len(sizes) * n_classes)
+    sketches = np.zeros((len(sizes), SKETCH_WORDS), np.uint64)
+    np.bitwise_xor.at(sketches, (owners, (shingles >> 26) % SKETCH_WORDS), 1 << (shingles >> 20) % 64)
     return pa.table(
         {
             "doc_id": doc_ids,
@@ -153,5 +158,6 @@ def _described(
             "shingles": as_lists(shingles[np.lexsort((frequencies, owners))].view(np.int64), n_kept),
             "class_sizes": as_lists(class_sizes, np.full(len(sizes), n_classes)),
             "typicality": np.bincount(owners, np.log(frequencies), len(sizes)) / np.maximum(sizes, 1),
+            "sketch": as_lists(sketches.view(np.int64).ravel(), np.full(len(sizes), SKETCH_WORDS)),
         }
     )

@@ -94,8 +94,8 @@ def test_a_large_family_is_joined_in_linear_work(spark, monkeypatch):
 
 def test_odd_rows(spark):
     long = " ".join(f"w{number}" for number in range(100_000))
-    rows = [(1, None), (2, ""), (3, " \t\n"), (4, "Two  WORDS"), (5, "two\x0bwords"), (6, "É"), (7, "é"), (None, "é")]
-    rows += [(8, long), (9, f"{long} more"), (10, prose(1)), (10, prose(1))]
+    rows = [(1, None), (2, ""), (3, " \t\n"), (4, "Two  WORDS"), (5, "two\x0bwords"), (6, "É"), (7, "é")]
+    rows += [(None, "é"), (8, long), (9, f"{long} more"), (10, prose(1)), (10, prose(1))]
     rows += [(11, "a b c d e f g h"), (12, "a b c d e f g h i")]
     docs = with_clashes(documents(spark, rows), "shard size group n_shingles component_id rows row")
     assert rows_of(join.similarity_groups(docs)) == [
