@@ -161,8 +161,6 @@ def recommendation_run(
     Returns the recommendations, where ``hit`` marks a product that the customer went on to buy.
     """
     lines, output = read_table(spark, data_dir, "invoice_lines"), OutputFolder(spark, output_dir)
-    output.publish("input_profile", audit.profile(lines))
-
     rated = interactions(with_implicit_rating(rating_features(lines)))
     train, test = separate(output.publish("interactions", split.sides(rated), partition_by=["side"]))
 
@@ -172,6 +170,11 @@ def recommendation_run(
     recommendations = output.publish("customer_recommendations", lists.withColumnsRenamed(LEDGER_NAMES))
 
     lists = recommendations.toDF(*lists.columns)
-    output.publish("metrics", metrics.scorecard(lists, test, k))
-    output.publish("customer_hits", metrics.hit_report(lists, test).withColumnsRenamed(LEDGER_NAMES))
+    output.publish_all(
+        {
+            "input_profile": audit.profile(lines),
+            "metrics": metrics.scorecard(lists, test, k),
+            "customer_hits": metrics.hit_report(lists, test).withColumnsRenamed(LEDGER_NAMES),
+        }
+    )
     return recommendations

@@ -1,6 +1,7 @@
 """The folders that jobs read their input tables from and write their results to."""
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,3 +73,8 @@ class OutputFolder:
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the current content of the named table and return them as stored."""
         return self.table(name).replace(rows, partition_by)
+
+    def publish_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Publish tables that do not depend on each other side by side, so that none leaves the cluster idle."""
+        with ThreadPoolExecutor(len(tables)) as pool:
+            list(pool.map(self.publish, tables.keys(), tables.values()))

@@ -49,8 +49,9 @@ class DayorderTotals(StreamJob):
 class CustomerRisk(StreamJob):
     """Keeps every listed customer's score in the table ``<as_of>/customer_risk``.
 
-    The first batch gives all of them a row, and each later one rescores those whom it touches. The running totals
-    hold for one ``as_of`` date only, so every date has a folder and a checkpoint of its own.
+    The first batch gives all of them a row, and each later one rescores those whom it touches. A customer who is
+    listed afterwards gets a row with their next line. The running totals hold for one ``as_of`` date only, so every
+    date has a folder and a checkpoint of its own.
     """
 
     name = "customer_risk"

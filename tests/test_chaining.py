@@ -14,7 +14,7 @@ from orderpulse.operators.splits import SplitSettings
 from orderpulse.plans import churn, churn_sql, evaluation, learning, panel, recommendations, risk, streams
 from orderpulse.plans import ledger as ledger_jobs
 from orderpulse.sources.schemas import SchemaError
-from orderpulse.sources.tables import InputFolder, OutputFolder, read_table
+from orderpulse.sources.tables import InputFolder, read_table
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.stopping import Stopped, stop
 from tests.tables import DAY_S, TODAY, export_row, frame, ledger, line, write_tables
