@@ -16,7 +16,7 @@ from orderpulse.llm.token_counts import PieceModel, with_token_counts
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, prose, with_clashes
 
-FRAGMENTS = [" ", "  ", " " * 15, "▁", "\n", "\r", "<s>", "</s>", "<0x41>", "the", "ing", "a", "=", "*", "梦", "\0", "ß"]
+FRAGMENTS = [" ", "  ", " " * 15, "▁", "\n", "\r", "<s>", "</s>", "<0x41>", "the", "ing", *"a=*梦ß\0"]
 
 
 @pytest.fixture(scope="module")
