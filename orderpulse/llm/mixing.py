@@ -18,9 +18,15 @@ from orderpulse.llm.flow import capped_shares, cheapest_flow
 from orderpulse.llm.rows import store
 from orderpulse.operators.skew import shuffle_partitions
 
+# A document with more than this share of its pattern would make a target hard to hit if it lay across it.
+BULKY_SHARE = 0.02
+
 _ROUTE = pa.struct(
     {"source": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "start": pa.int64(), "end": pa.int64()}
 )
+_PLAN = pa.schema(
+    {"pattern": pa.string(), "pattern_size": pa.int64(), "last_pass": pa.float64(), "routes": pa.list_(_ROUTE)}
+)
 
 
 @dataclass(frozen=True)
@@ -72,7 +78,8 @@ class SourcePool:
         by at most half a document at either end. The result does not depend on the partitioning.
         """
         plan = F.broadcast(self._plan(weights, budget, max_epochs))
-        lined_up = _lined_up(self.documents, seed).join(plan, "pattern")
+        lined_up = _lined_up(self.documents.join(plan.drop("routes"), "pattern"), seed)
+        lined_up = lined_up.join(plan.select("pattern", "routes"), "pattern")
 
         def copies_before(place: Column) -> Column:
             middle, one_pass = 2 * F.col("reaches") - F.col("size"), 2 * F.col("pattern_size")
@@ -87,7 +94,7 @@ class SourcePool:
         return shared.withColumn("copies", F.aggregate("shares.copies", F.lit(0), lambda total, more: total + more))
 
     def _plan(self, weights: Mapping[str | None, float], budget: int | None, max_epochs: int) -> DataFrame:
-        """For each pattern, the stretch that each of its sources takes."""
+        """For each pattern: its size, the share of it that its ``last_pass`` takes, and each source's stretch."""
         sizes = {tuple(json.loads(pattern)): size for pattern, size in self.pattern_sizes.items()}
         source_sizes = self.source_sizes
         caps = {source: max_epochs * size for source, size in source_sizes.items()}
@@ -100,29 +107,29 @@ class SourcePool:
             ]
             for given in flow.values()
         ]
-        schema = pa.schema({"pattern": pa.string(), "routes": pa.list_(_ROUTE)})
-        return self.documents.sparkSession.createDataFrame(pa.table([list(self.pattern_sizes), routes], schema=schema))
+        last_passes = [sum(flow[pattern].values()) / (size or 1) % 1 for pattern, size in sizes.items()]
+        columns = [list(self.pattern_sizes), list(sizes.values()), last_passes, routes]
+        return self.documents.sparkSession.createDataFrame(pa.table(columns, schema=_PLAN))
 
 
 def _lined_up(documents: DataFrame, seed: int) -> DataFrame:
-    """Add how far each document ``reaches`` in its pattern's seeded order, and the ``pattern_size``.
+    """Add how far each document ``reaches`` in its pattern's seeded order.
 
     The draws are uniform, so equal ranges of them cut a pattern of any size into even sections. Each section
-    counts on from the sum of those before it, and no task sees more of a pattern than a section.
+    counts on from the sum of those before it, and no task sees more of a pattern than a section. Bulky documents
+    move to the end of the line that their draw points to, so the last pass stops among small ones.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1)
+    draw, size = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1), F.col("size")
     section_bits = shuffle_partitions(documents.sparkSession).bit_length() + 2
-    drawn = documents.withColumns({"draw": draw, "section": F.shiftright(draw, 63 - section_bits)})
+    outer_section = F.when(draw < F.col("last_pass") * 2.0**63, -size).otherwise(2**section_bits + size)
+    section = F.when(size > BULKY_SHARE * F.col("pattern_size"), outer_section)
+    drawn = documents.withColumns({"draw": draw, "section": section.otherwise(F.shiftright(draw, 63 - section_bits))})
 
     def so_far(keys: list[str], order: list[str]) -> Column:
-        return F.sum("size").over(Window.partitionBy(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+        return F.sum(size).over(Window.partitionBy(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
 
     keys = ["pattern", "section"]
-    sections = drawn.groupBy(keys).agg(F.sum("size").alias("size"))
-    sections = sections.select(
-        *keys,
-        (so_far(["pattern"], ["section"]) - F.col("size")).alias("before"),
-        F.sum("size").over(Window.partitionBy("pattern")).alias("pattern_size"),
-    )
+    sections = drawn.groupBy(keys).agg(F.sum(size).alias("size"))
+    sections = sections.select(*keys, (so_far(["pattern"], ["section"]) - size).alias("before"))
     placed = drawn.withColumn("within", so_far(keys, ["draw", "doc_id", "size"])).join(sections, keys)
     return placed.withColumn("reaches", F.col("before") + F.col("within"))

@@ -67,6 +67,13 @@ def test_overlapping_sources_meet_their_targets_in_any_partitioning(spark, confi
     assert rows_of(pool.mix(weights, budget=20_000)) == expected != rows_of(pool.mix(weights, budget=20_000, seed=1))
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_bulky_document_does_not_spoil_a_target(spark, seed):
+    docs = sized(spark, [(0, ["a"], 4000), *((number, ["a"], 10) for number in range(1, 601))])
+    mix = SourcePool.gather(docs).mix({"a": 1}, budget=5000, seed=seed)
+    assert mix.agg(F.expr("sum(size * copies)")).first()[0] == 5000
+
+
 def test_odd_rows(spark):
     rows = [(None, ["a"], 5), (1, [None], 5), (1, [None], 5), (2, None, 5), (3, [], 5)]
     rows += [(4, ["a"], None), (5, ["b"], -1)]
