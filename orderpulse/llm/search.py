@@ -3,24 +3,27 @@
 The candidates are cut into blocks of consecutive ids. Each block has a forward index and the extremes
 of every term, which bound what any of its members can score. A query visits blocks from the highest
 bound down and stops when a bound falls below its k-th score (Mallia, Suel and Tonellotto, "Faster
-Learned Sparse Retrieval with Block-Max Pruning"). A negative query term takes the block's minimum.
+Learned Sparse Retrieval with Block-Max Pruning").
 
-Spark pairs each segment of the index with each group of queries, so neither side is broadcast or
-held whole, and merges the pairs' lists.
+Spark prunes in the same way one level up. Blocks travel in segments and queries in groups, and a task works
+on a tile of one of each, so neither side is broadcast or held whole. A query first searches its home, the segment
+with the highest bound. Its k-th hit there is the floor for all others, and a segment is sent to a group only
+if its bound beats the floor of some query in it.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
-from orderpulse.llm.rows import store
+from orderpulse.llm.block_index import NO_ID, NO_SCORE, BlockIndex, Floors, exact_matrices, padded, upper_bounds
+from orderpulse.llm.rows import store, store_result
 from orderpulse.llm.texts import as_lists
 from orderpulse.operators.ordering import top_k
 from orderpulse.operators.skew import spread
@@ -28,7 +31,9 @@ from orderpulse.operators.skew import spread
 # The queries that walk a segment in step, few enough for their blocks to stay in the processor's cache.
 QUERIES_IN_STEP = 256
 
-NO_SCORE, NO_ID = -(2**63 - 1), 2**63 - 1
+_HITS = "query_id bigint, vec_id bigint, score bigint"
+
+TileKernel = Callable[[pa.StructArray, pa.StructArray], Iterator[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
@@ -40,49 +45,6 @@ class Tiling:
     group_queries: int = 8192
 
 
-class Hits(NamedTuple):
-    """For each query its best scores and their ids, padded with ``NO_SCORE``, and the number of blocks scored."""
-
-    scores: np.ndarray
-    ids: np.ndarray
-    blocks_scored: int
-
-
-class BlockIndex:
-    """Vectors in blocks of ascending ids, as a forward index with each block's term maxima and minima."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_rows: int):
-        slots = np.arange(math.ceil(len(ids) / block_rows) * block_rows).reshape(-1, block_rows)
-        self.filled = slots < len(ids)
-        self.ids, self.forward = ids.take(slots, mode="clip"), vectors.take(slots, axis=0, mode="clip")
-        self.maxima, self.minima = self.forward.max(axis=1), self.forward.min(axis=1)
-
-    def search(self, queries: np.ndarray, k: int, own_ids: np.ndarray | None = None) -> Hits:
-        """The ``k`` best candidates of each query, ties to the smaller id, leaving out the query's own id."""
-        bounds = (np.maximum(queries, 0) @ self.maxima.T + np.minimum(queries, 0) @ self.minima.T).astype(np.int64)
-        scores, ids = np.full((len(queries), k), NO_SCORE), np.full((len(queries), k), NO_ID)
-        active, blocks_scored = np.arange(len(queries)), 0
-        for next_blocks in np.argsort(-bounds, axis=1, kind="stable").T:
-            # Equal bounds come in the order of their ids, so a block that loses the tie ends the search too.
-            bound, first_id = bounds[active, next_blocks[active]], self.ids[next_blocks[active], 0]
-            active = active[(bound > scores[active, -1]) | (bound == scores[active, -1]) & (first_id < ids[active, -1])]
-            if not len(active):
-                break
-            blocks = next_blocks[active]
-            blocks_scored += len(blocks)
-            found = (self.forward[blocks] @ queries[active, :, None])[:, :, 0].astype(np.int64)
-            found[~self.filled[blocks]] = NO_SCORE
-            if own_ids is not None:
-                found[self.ids[blocks] == own_ids[active, None]] = NO_SCORE
-
-            gains = found.max(axis=1) >= scores[active, -1]
-            rows = active[gains]
-            pool, pool_ids = np.hstack([scores[rows], found[gains]]), np.hstack([ids[rows], self.ids[blocks[gains]]])
-            best = np.lexsort((pool_ids, -pool))[:, :k]
-            scores[rows], ids[rows] = np.take_along_axis(pool, best, 1), np.take_along_axis(pool_ids, best, 1)
-        return Hits(scores, ids, blocks_scored)
-
-
 def top_k_search(
     candidates: DataFrame, queries: DataFrame, k: int, skip_own: bool = False, tiling: Tiling = Tiling()
 ) -> DataFrame:
@@ -97,22 +59,73 @@ def top_k_search(
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
-    candidates, queries = store(_usable(candidates), "candidates"), store(_usable(queries), "queries")
-    n_ranges = max(math.ceil(candidates.count() / tiling.segment_rows), 1)
-    n_groups = max(math.ceil(queries.count() / tiling.group_queries), 1)
 
-    in_order = candidates.repartitionByRange(n_ranges, "vec_id").sortWithinPartitions("vec_id")
-    segments = store(in_order.mapInArrow(_pack, "vec_ids array<bigint>, vectors array<array<bigint>>"), "segments")
-    segments = segments.withColumn("lane", F.pmod(F.xxhash64(F.col("vec_ids")[0]), F.lit(n_ranges)).cast("int"))
-    groups = queries.groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(n_groups)).cast("int").alias("group"))
-    groups = groups.agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
+    def compute() -> DataFrame:
+        index = SegmentIndex.build(candidates, tiling)
+        at_home, groups = index.search_homes(queries, k, skip_own)
+        found = at_home.union(index.search_tiles(groups, index.open_tiles(groups), k, skip_own, at_home=False))
+        return top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
-    tile = ["lane", "group"]
-    segments = spread(segments.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1)))), tile)
-    groups = spread(groups.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(n_ranges - 1)))), tile)
-    search = partial(_search_tiles, k=k, skip_own=skip_own, block_rows=tiling.block_rows)
-    found = segments.join(groups.hint("merge"), tile).mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
-    return top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+    return store_result(candidates.sparkSession, "nearest", compute)
+
+
+@dataclass(frozen=True)
+class SegmentIndex:
+    """The candidates in stored ``segments``, and the ``outlines`` that hold each segment's term extremes."""
+
+    segments: DataFrame
+    outlines: DataFrame
+    tiling: Tiling
+
+    @classmethod
+    def build(cls, candidates: DataFrame, tiling: Tiling = Tiling()) -> "SegmentIndex":
+        """Index every usable row. A segment is known by its smallest id."""
+        segments = _packs(_usable(candidates), ["vec_id"], tiling.segment_rows)
+        extremes = segments.mapInArrow(_extremes, "vec_id bigint, maxima array<bigint>, minima array<bigint>")
+        return cls(segments, _packs(extremes, ["vec_id"], tiling.segment_rows), tiling)
+
+    def search_homes(self, queries: DataFrame, k: int, skip_own: bool) -> tuple[DataFrame, DataFrame]:
+        """The hits of every query in its home segment, and the queries in groups with the floors that these set.
+
+        Queries with the same home are grouped together, as they tend to need the same further segments.
+        """
+        queries, size = store(_usable(queries), "queries"), self.tiling.group_queries
+        offers = self._against_outlines(_packs(queries, ["vec_id"], size), _highest_bounds, _HITS)
+        homes = top_k(offers, ["query_id"], [F.desc("score"), "vec_id"], 1).select("query_id", "vec_id")
+        groups = _packs(queries.join(homes.toDF("vec_id", "home"), "vec_id"), ["home", "vec_id"], size)
+        tiles = groups.select(F.explode(F.array_distinct("members.home")), "pack").toDF("segment", "group")
+        hits = store(self.search_tiles(groups, tiles, k, skip_own, at_home=True), "home-hits")
+
+        kth = top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k).where(F.col("rank") == k)
+        floors = kth.select("query_id", "score", "vec_id").toDF("vec_id", "floor", "floor_id")
+        floored = groups.select(F.inline("members")).join(floors, "vec_id", "left")
+        unknown = {"floor": F.coalesce("floor", F.lit(NO_SCORE)), "floor_id": F.coalesce("floor_id", F.lit(NO_ID))}
+        return hits, _packs(floored.withColumns(unknown), ["home", "vec_id"], size)
+
+    def open_tiles(self, groups: DataFrame) -> DataFrame:
+        """Each ``segment`` and ``group`` in which a query that is at home elsewhere might beat its floor."""
+        return store(self._against_outlines(groups, _reachable_segments, "segment bigint, group bigint"), "tiles")
+
+    def search_tiles(self, groups: DataFrame, tiles: DataFrame, k: int, skip_own: bool, at_home: bool) -> DataFrame:
+        """The best hits in the listed tiles, of the queries that are at home there or of all the others."""
+        tile = ["segment", "group"]
+        segments = spread(tiles.join(self.segments.toDF("segment", "indexed").hint("merge"), "segment"), tile)
+        groups = spread(tiles.join(groups.toDF("group", "queries").hint("merge"), "group"), tile)
+        search = partial(_search_segment, k=k, skip_own=skip_own, at_home=at_home, block_rows=self.tiling.block_rows)
+        return _map_tiles(segments.join(groups.hint("merge"), tile), search, _HITS)
+
+    def _against_outlines(self, groups: DataFrame, kernel: TileKernel, schema: str) -> DataFrame:
+        """Run ``kernel`` on each group with each pack of outlines, of which one covers thousands of segments."""
+        lanes = {"outline_lane": max(self.outlines.count(), 1), "group_lane": max(groups.count(), 1)}
+
+        def dealt(packs: DataFrame, name: str, own: str, other: str) -> DataFrame:
+            own_lane = F.pmod(F.xxhash64("pack"), F.lit(lanes[own])).cast("int").alias(own)
+            all_lanes = F.explode(F.sequence(F.lit(0), F.lit(lanes[other] - 1))).alias(other)
+            return spread(packs.select(F.col("members").alias(name), own_lane, all_lanes), list(lanes))
+
+        outlines = dealt(self.outlines, "indexed", "outline_lane", "group_lane")
+        groups = dealt(groups, "queries", "group_lane", "outline_lane")
+        return _map_tiles(outlines.join(groups.hint("merge"), list(lanes)), kernel, schema)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -121,38 +134,74 @@ def _usable(rows: DataFrame) -> DataFrame:
     return whole.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each batch of sorted candidates as one row, a segment."""
+def _packs(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+    """Store runs of about ``size`` ordered rows as the ``members`` of a ``pack``, named by its first ``vec_id``."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"pack": batch["vec_id"][:1], "members": as_lists(batch["member"], [len(batch)])})
+
+    rows = store(rows, "unpacked")
+    ranges = rows.repartitionByRange(max(math.ceil(rows.count() / size), 1), *order).sortWithinPartitions(*order)
+    schema = StructType().add("pack", "long").add("members", ArrayType(rows.schema))
+    return store(ranges.select("vec_id", F.struct("*").alias("member")).mapInArrow(pack, schema), "packs")
+
+
+def _map_tiles(tiles: DataFrame, kernel: TileKernel, schema: str) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for indexed, queries in zip(batch["indexed"], batch["queries"]):
+                yield from kernel(indexed.values, queries.values)
+
+    return tiles.select("indexed", "queries").mapInArrow(run, schema)
+
+
+def _extremes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.record_batch([as_lists(column, [len(column)]) for column in batch.columns], ["vec_ids", "vectors"])
+        for segment, members in zip(batch["pack"].to_pylist(), batch["members"]):
+            vectors = padded(members.values.field("vector"))
+            yield pa.record_batch({"vec_id": [segment], "maxima": [vectors.max(0)], "minima": [vectors.min(0)]})
+
+
+def _highest_bounds(outlines: pa.StructArray, group: pa.StructArray) -> Iterator[pa.RecordBatch]:
+    for queries, bounds in _segment_bounds(outlines, group):
+        best = outlines.field("vec_id").take(bounds.argmax(axis=1))
+        yield pa.record_batch({"query_id": queries.field("vec_id"), "vec_id": best, "score": bounds.max(axis=1)})
+
+
+def _reachable_segments(outlines: pa.StructArray, group: pa.StructArray) -> Iterator[pa.RecordBatch]:
+    segments, reachable = outlines.field("vec_id").to_numpy(), np.zeros(len(outlines), bool)
+    for queries, bounds in _segment_bounds(outlines, group):
+        away = segments[:, None] != queries.field("home").to_numpy()
+        reachable |= (away & _floors(queries).beaten_by(bounds.T, segments[:, None])).any(axis=1)
+    name = np.full(reachable.sum(), group.field("vec_id")[0].as_py())
+    yield pa.record_batch({"segment": segments[reachable], "group": name})
+
 
+def _segment_bounds(outlines: pa.StructArray, group: pa.StructArray) -> Iterator[tuple[pa.StructArray, np.ndarray]]:
+    extremes = pa.concat_arrays([outlines.field("maxima"), outlines.field("minima")])
+    extremes, vectors = exact_matrices(extremes, group.field("vector"))
+    for part in _steps(group):
+        yield group[part], upper_bounds(vectors[part], *np.split(extremes, 2))
 
-def _search_tiles(
-    batches: Iterator[pa.RecordBatch], k: int, skip_own: bool, block_rows: int
+
+def _search_segment(
+    segment: pa.StructArray, group: pa.StructArray, k: int, skip_own: bool, at_home: bool, block_rows: int
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for vec_ids, vectors, group in zip(batch["vec_ids"], batch["vectors"], batch["queries"]):
-            vectors, queries = _exact_matrices(vectors.values, group.values.field("vector"))
-            index = BlockIndex(vec_ids.values.to_numpy(), vectors, block_rows)
-            for start in range(0, len(queries), QUERIES_IN_STEP):
-                part = slice(start, start + QUERIES_IN_STEP)
-                query_ids = group.values.field("vec_id")[part].to_numpy()
-                hits = index.search(queries[part], k, query_ids if skip_own else None)
-                found = np.nonzero(hits.scores != NO_SCORE)
-                columns = {"query_id": query_ids[found[0]], "vec_id": hits.ids[found], "score": hits.scores[found]}
-                yield pa.record_batch(columns)
-
-
-def _exact_matrices(vectors: pa.ListArray, queries: pa.ListArray) -> list[np.ndarray]:
-    """Both sides padded to one width, in the fastest type that holds all their sums of products exactly."""
-    lengths = [side.value_lengths().to_numpy() for side in (vectors, queries)]
-    width = max(1, *(side.max() for side in lengths))
-    matrices = [np.zeros((len(side), width), np.int64) for side in lengths]
-    for matrix, side, sizes in zip(matrices, (vectors, queries), lengths):
-        matrix[np.arange(width) < sizes[:, None]] = side.flatten().to_numpy()
-
-    largest = np.dot(*(np.abs(matrix, dtype=float).max(axis=0) for matrix in matrices))
-    for limit, kind in ((2**24, np.float32), (2**53, np.float64), (2**62, np.int64)):
-        if largest < limit:
-            return [matrix.astype(kind) for matrix in matrices]
-    raise OverflowError(f"inner products may reach {largest:.3g}, which does not fit 64 bits")
+    ids = segment.field("vec_id").to_numpy()
+    group = group.filter((group.field("home").to_numpy() == ids[0]) == at_home)
+    vectors, queries = exact_matrices(segment.field("vector"), group.field("vector"))
+    index = BlockIndex(ids, vectors, block_rows)
+    for part in _steps(group):
+        query_ids, floors = group[part].field("vec_id").to_numpy(), None if at_home else _floors(group[part])
+        hits = index.search(queries[part], k, query_ids if skip_own else None, floors)
+        found = np.nonzero(hits.scores != NO_SCORE)
+        yield pa.record_batch({"query_id": query_ids[found[0]], "vec_id": hits.ids[found], "score": hits.scores[found]})
+
+
+def _floors(queries: pa.StructArray) -> Floors:
+    return Floors(queries.field("floor").to_numpy(), queries.field("floor_id").to_numpy())
+
+
+def _steps(group: pa.StructArray) -> Iterator[slice]:
+    return (slice(start, start + QUERIES_IN_STEP) for start in range(0, len(group), QUERIES_IN_STEP))

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from orderpulse.llm import jobs, jobs_sql
-from orderpulse.llm.search import BlockIndex, Tiling, top_k_search
+from orderpulse.llm.block_index import NO_SCORE, BlockIndex, Floors
+from orderpulse.llm.search import SegmentIndex, Tiling, top_k_search
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import run_sql, table, with_clashes
 
@@ -43,6 +44,36 @@ def test_equal_vectors_end_the_search_after_one_block():
     assert hits.blocks_scored == 1 and hits.ids.tolist() == [[0, 1, 2]]
 
 
+def test_only_hits_that_beat_the_floor_are_returned():
+    index = BlockIndex(np.arange(10, 18), np.array([[1], [5], [5], [9], [2], [5], [1], [1]]), 2)
+    hits = index.search(np.ones((2, 1), int), 4, floors=Floors(np.array([5, 10]), np.array([12, 0])))
+    assert hits.scores.tolist() == [[9, 5, NO_SCORE, NO_SCORE], [NO_SCORE] * 4]
+    assert hits.ids[0, :2].tolist() == [13, 11] and hits.blocks_scored == 2
+
+
+def test_segments_of_other_topics_are_never_sent_to_a_group(spark):
+    draws, tiling = random.Random(0), Tiling(4, 20, 20)
+    rows = [(n, [draws.randint(1, 99) * (term == n // 40) for term in range(10)]) for n in range(400)]
+    index = SegmentIndex.build(vectors(spark, rows), tiling)
+    _, groups = index.search_homes(vectors(spark, rows), 3, skip_own=True)
+    assert 0 < index.open_tiles(groups).count() <= index.segments.count() * groups.count() / 5
+    assert rows_of(top_k_search(vectors(spark, rows), vectors(spark, rows), 3, True, tiling)) == brute_force(rows, 3)
+
+
+def test_copies_of_one_vector_stay_in_small_groups_and_open_no_further_segment(spark):
+    copies = vectors(spark, [(n, [3, -1]) for n in range(200)])
+    index = SegmentIndex.build(copies, Tiling(4, 20, 20))
+    hits, groups = index.search_homes(copies, 3, skip_own=False)
+    assert rows_of(hits.select("vec_id").distinct()) == [(0,), (1,), (2,)]
+    assert groups.count() == 10 and index.open_tiles(groups).isEmpty()
+
+
+def test_a_home_with_fewer_than_k_candidates_sets_no_floor(spark):
+    rows = [(n, [n - 6, 1]) for n in range(12)]
+    found = top_k_search(vectors(spark, rows), vectors(spark, rows), 7, skip_own=True, tiling=Tiling(2, 2, 5))
+    assert rows_of(found) == brute_force(rows, 7)
+
+
 def test_odd_rows(spark):
     rows = [(1, [2, 1]), (1, [2, 1]), (1, [0, 9]), (2, []), (3, None), (4, [1, None]), (None, [9, 9])]
     given = with_clashes(vectors(spark, rows), "score rank query_id lane group")
