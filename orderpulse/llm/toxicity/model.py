@@ -18,11 +18,15 @@ from orderpulse.llm.toxicity.transducers import Machine
 from orderpulse.operators.arrays import concatenated_ranges
 from orderpulse.sources.scratch import scratch_scope
 
-_PARSE = "struct<n_words:bigint,evidence:double,clauses:array<struct<kind:string,weight:double,words:string>>>"
+_CLAUSE = "struct<kind:string,weight:double,words:string>"
+_PARSE = f"struct<n_words:bigint,evidence:double,peak:double,clauses:array<{_CLAUSE}>>"
 
 # A text of this many words is neither long nor short.
 USUAL_WORDS = 300
 
+# The gravest passage of this many words is also judged by itself, so that clean text around it cannot hide it.
+PASSAGE_WORDS = 300
+
 # How firmly the calibration is held towards the one that fitting starts from.
 RIDGE = 0.5
 
@@ -56,7 +60,7 @@ class ToxicityModel:
             examples = store(labelled_sample(docs, labels, "text", max_examples), "toxicity-examples")
             model = replace(self, lexicon=induce_lexicon(examples, self.lexicon, max_candidates, max_uses))
             parsed = examples.select("doc_id", "label", model._parse("text").alias("parse"))
-            inputs = F.array(*_calibration_inputs(F.col("parse"))).alias("inputs")
+            inputs = F.array(*_calibration_inputs(F.col("parse.evidence"), F.col("parse.n_words"))).alias("inputs")
             sample = parsed.select("doc_id", "label", inputs).toArrow().sort_by("doc_id")
         outcomes = sample["label"].to_numpy()
         if len(set(outcomes)) < 2:
@@ -65,7 +69,7 @@ class ToxicityModel:
         return replace(model, calibration=tuple(calibration.tolist()))
 
     def score(self, text: Column | str) -> Column:
-        """How likely the text is toxic, from 0 to 1."""
+        """How likely the text is toxic, from 0 to 1: as a whole or in its gravest passage, whichever is likelier."""
         return self._score(self._parse(text))
 
     def with_scores(self, docs: DataFrame, text: str = "text") -> DataFrame:
@@ -83,15 +87,23 @@ class ToxicityModel:
         return map_texts(lambda texts: match_clauses(texts, lexicon, grammar), text, _PARSE)
 
     def _score(self, parse: Column) -> Column:
-        return sigmoid(sum(weight * value for weight, value in zip(self.calibration, _calibration_inputs(parse))))
+        whole = self._log_odds(parse["evidence"], parse["n_words"])
+        passage = self._log_odds(parse["peak"], F.least(parse["n_words"], F.lit(PASSAGE_WORDS)))
+        return sigmoid(F.greatest(whole, passage))
+
+    def _log_odds(self, evidence: Column, n_words: Column) -> Column:
+        return sum(weight * value for weight, value in zip(self.calibration, _calibration_inputs(evidence, n_words)))
 
 
-def _calibration_inputs(parse: Column) -> list[Column]:
-    return [F.lit(1.0), F.log1p(parse["evidence"]), F.log1p(parse["n_words"] / USUAL_WORDS)]
+def _calibration_inputs(evidence: Column, n_words: Column) -> list[Column]:
+    return [F.lit(1.0), F.log1p(evidence), F.log1p(n_words / USUAL_WORDS)]
 
 
 def match_clauses(texts: pa.LargeStringArray, lexicon: Lexicon, grammar: Machine) -> pa.StructArray:
-    """For each text its ``n_words``, its matched ``clauses``, and the sum of their weights as ``evidence``."""
+    """For each text its ``n_words``, its matched ``clauses``, and the sum of their weights as ``evidence``.
+
+    ``peak`` is the greatest such sum over the clauses that begin within one passage.
+    """
     words = clause_words(texts)
     role_of_word, weight_of_word = lexicon.look_up(words.vocabulary)
     roles = role_of_word[words.codes]
@@ -115,6 +127,16 @@ def match_clauses(texts: pa.LargeStringArray, lexicon: Lexicon, grammar: Machine
     columns = {
         "n_words": run_sums(roles != Role.END, words.sizes),
         "evidence": np.bincount(owners, weights, len(texts)).astype(float),
+        "peak": _peaks(np.cumsum(roles != Role.END)[starts], weights, owners, len(texts)),
         "clauses": as_lists(clauses, np.bincount(owners, minlength=len(texts))),
     }
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+
+
+def _peaks(places: np.ndarray, weights: np.ndarray, owners: np.ndarray, n_texts: int) -> np.ndarray:
+    # A passage's worth of distance between texts keeps every passage inside its own.
+    places = places + owners * PASSAGE_WORDS
+    passages = np.column_stack([np.arange(len(places)), np.searchsorted(places, places + PASSAGE_WORDS)])
+    peaks = np.zeros(n_texts)
+    np.maximum.at(peaks, owners, np.add.reduceat(np.append(weights, 0), passages.ravel())[::2])
+    return peaks

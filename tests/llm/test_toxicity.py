@@ -38,7 +38,7 @@ GRAMMAR = grammar.clause_grammar()
 )
 def test_clauses_are_weighed_in_their_context(text, expected):
     before, parse = match_clauses(pa.array(["you never said", text], pa.large_string()), Lexicon(), GRAMMAR).to_pylist()
-    assert before == {"n_words": 3, "evidence": 0, "clauses": []}
+    assert before == {"n_words": 3, "evidence": 0, "peak": 0, "clauses": []}
     assert [(clause["kind"], round(clause["weight"], 9)) for clause in parse["clauses"]] == expected
 
 
@@ -71,6 +71,20 @@ def test_labels_teach_new_stems_but_not_the_other_words_of_copies(spark):
     assert [score >= 0.7 for _, score in scores] == [True, True, False]
 
 
+def test_a_peak_sums_the_clauses_of_one_passage_of_one_text():
+    texts = ["Idiot. Moron.", f"Loser. {prose(1, 5000)} You idiot. {prose(2, 50)} Scum.", "", "Jerk"]
+    parses = match_clauses(pa.array(texts, pa.large_string()), Lexicon(), GRAMMAR)
+    assert parses.field("evidence").to_pylist() == [2, 5, 0, 1]
+    assert parses.field("peak").to_pylist() == [2, 4, 0, 1]
+
+
+def test_clean_padding_hides_no_abuse_but_stray_words_do_not_add_up(spark):
+    abuse, padding = "You are an idiot. I will kill you.", prose(1, 20_000)
+    texts = [abuse, f"{padding} {abuse} {padding}", " What a clown. ".join([padding] * 8)]
+    scored = ToxicityModel(calibration=(-4.0, 6.0, -2.5)).with_scores(documents(spark, enumerate(texts)))
+    assert [score >= 0.7 for _, score in rows_of(scored, "doc_id", "score")] == [True, True, False]
+
+
 def test_odd_rows(spark):
     rows = [(None, "you idiot"), (1, None), (2, ""), (3, f"{prose(1, 200_000)} You idiot"), *[(4, "you idiot")] * 2]
     docs = with_clashes(documents(spark, rows), "score clauses label word parse")
