@@ -1,5 +1,6 @@
 """What the writer and the reader of archives agree on."""
 
+import re
 from urllib.parse import quote
 
 from pyarrow import fs
@@ -18,4 +19,9 @@ class ArchiveError(ValueError):
 
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The store and the place within it, for a full path as Spark spells it. Every executor must reach the store."""
-    return fs.FileSystem.from_uri(quote(path, safe="/:@"))
+    return fs.FileSystem.from_uri(arrow_uri(path))
+
+
+def arrow_uri(path: str) -> str:
+    """A path in Arrow's spelling: escaped, and with ``s3`` for Hadoop's own names of that store."""
+    return quote(re.sub(r"^s3[an]://", "s3://", path), safe="/:@")

@@ -10,7 +10,7 @@ import pytest
 
 from orderpulse.llm import jobs, jobs_sql
 from orderpulse.llm.rows import MAX_BROADCAST_ROWS_SETTING
-from orderpulse.llm.warc.format import ArchiveError
+from orderpulse.llm.warc.format import ArchiveError, arrow_uri
 from orderpulse.llm.warc.reader import list_archives, page_records, read_chunks, stream_chunks
 from orderpulse.llm.warc.writer import write_pages
 from tests.comparing import assert_same_rows, rows_of
@@ -105,3 +105,8 @@ def test_damage_is_an_error(damaged):
 
 def test_the_job_matches_its_sql(spark, medium_dir):
     assert_same_rows(jobs.archive_pages(spark, medium_dir), run_sql(medium_dir, jobs_sql.ARCHIVED_PAGES))
+
+
+def test_paths_are_respelled_for_arrow():
+    assert arrow_uri("s3a://bucket/first crawl") == "s3://bucket/first%20crawl"
+    assert arrow_uri("hdfs://cluster:8020/s3a/100%") == "hdfs://cluster:8020/s3a/100%25"
