@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.functions.numeric import exact_mean, nan_to_null, total
 from orderpulse.operators.medians import aggregate_small_groups, aggregate_with_medians
-from orderpulse.operators.skew import attach, per_group
+from orderpulse.operators.skew import attach, nested_heavy_groups, per_group
 
 MEASURES = ("price", "quantity", "margin")
 STATISTICS = ("mean", "sum", "max", "min", "median")
@@ -71,11 +71,14 @@ def dayorder_features(
         features.append(F.col(name).cast("double").alias(f"{name}_per_dayorder"))
         features.append((F.col(name) - F.lag(name).over(history)).cast("double").alias(f"{name}_difference"))
     columns = [*keys, *carry, *features, order_gap(customer, date).alias("time_difference")]
+    lines = dated_lines(lines, customer, date)
+    heavy_customers, heavy_days = nested_heavy_groups(lines, [customer], date)
     return per_group(
-        dated_lines(lines, customer, date).withColumns(values),
+        lines.withColumns(values),
         [customer],
         lambda ordinary: aggregate_small_groups(ordinary, keys, aggregates, medians).select(*columns),
-        lambda heavy: aggregate_with_medians(heavy, keys, aggregates, medians).select(*columns),
+        lambda heavy: aggregate_with_medians(heavy, keys, aggregates, medians, heavy_days).select(*columns),
+        heavy_customers,
     )
 
 

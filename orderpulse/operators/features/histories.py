@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderpulse.operators.features.grains import buying_days
 from orderpulse.operators.medians import aggregate_with_medians
 from orderpulse.operators.ordering import number_in_ranges
-from orderpulse.operators.skew import attach, per_group
+from orderpulse.operators.skew import HeavyGroups, attach, per_group
 from orderpulse.sources.scratch import materialize
 
 
@@ -53,13 +53,16 @@ class Histories(ABC):
         """Add aggregates over the lines that share ``keys``. Each is one aggregate function and may use added facts."""
 
 
-def for_histories(lines: DataFrame, keys: Sequence[str], compute: Callable[[Histories], DataFrame]) -> DataFrame:
+def for_histories(
+    lines: DataFrame, keys: Sequence[str], compute: Callable[[Histories], DataFrame], heavy: HeavyGroups | None = None
+) -> DataFrame:
     """Apply ``compute`` to the histories that ``keys`` form. It must treat each history on its own."""
     return per_group(
         lines,
         keys,
         lambda ordinary: compute(GatheredHistories(ordinary.withColumn("_day", F.unix_date("invoice_date")))),
-        lambda heavy: compute(ScatteredHistories(materialize(heavy, "heavy-histories"))),
+        lambda large: compute(ScatteredHistories(materialize(large, "heavy-histories"))),
+        heavy,
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderpulse.operators.ordering import running_totals
-from orderpulse.operators.skew import attach, per_group
+from orderpulse.operators.skew import HeavyGroups, attach, per_group
 from orderpulse.sources.scratch import materialize
 
 
@@ -38,7 +38,11 @@ def weighted_medians(rows: DataFrame, keys: Sequence[str], medians: Mapping[str,
 
 
 def aggregate_with_medians(
-    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], medians: Mapping[str, str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    medians: Mapping[str, str],
+    heavy: HeavyGroups | None = None,
 ) -> DataFrame:
     """Group by ``keys``, with ``aggregates`` and the medians that ``medians`` maps names to columns for.
 
@@ -47,12 +51,12 @@ def aggregate_with_medians(
     if not medians:
         return rows.groupBy(*keys).agg(*aggregates)
 
-    def from_histograms(heavy: DataFrame) -> DataFrame:
-        groups = heavy.groupBy(*keys).agg(*aggregates) if aggregates else heavy.select(*keys).distinct()
-        return attach(groups, weighted_medians(heavy, keys, medians, F.lit(1)), keys)
+    def from_histograms(large: DataFrame) -> DataFrame:
+        groups = large.groupBy(*keys).agg(*aggregates) if aggregates else large.select(*keys).distinct()
+        return attach(groups, weighted_medians(large, keys, medians, F.lit(1)), keys)
 
     in_one_task = partial(aggregate_small_groups, keys=keys, aggregates=aggregates, medians=medians)
-    return per_group(rows, keys, in_one_task, from_histograms)
+    return per_group(rows, keys, in_one_task, from_histograms, heavy)
 
 
 def aggregate_small_groups(

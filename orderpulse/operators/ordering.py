@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderpulse.operators.skew import Step, attach, per_group
+from orderpulse.operators.skew import HeavyGroups, Step, attach, per_group
 from orderpulse.sources.scratch import materialize
 
 # Spark's increasing id holds the partition number above this many bits, and the row's place below.
@@ -32,7 +32,11 @@ def number_all(rows: DataFrame, order: Sequence[Column | str], name: str) -> Dat
 
 
 def number_within(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], condense: Step = lambda rows: rows
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    condense: Step = lambda rows: rows,
+    heavy: HeavyGroups | None = None,
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the group's size as ``group_rows``.
 
@@ -44,7 +48,7 @@ def number_within(
         counted = _window_totals(condense(ordinary), keys, order, F.lit(1))
         return counted.withColumnsRenamed({"running_total": "position", "group_total": "group_rows"})
 
-    return per_group(rows, keys, in_windows, lambda heavy: number_in_ranges(condense(heavy), keys, order))
+    return per_group(rows, keys, in_windows, lambda large: number_in_ranges(condense(large), keys, order), heavy)
 
 
 def number_in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

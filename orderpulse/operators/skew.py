@@ -1,15 +1,18 @@
 """Keeping tasks even when one customer, product or day holds a large share of all rows.
 
 The operators follow three rules. Aggregates combine on the map side. A window or list covers a
-whole group only if the calendar bounds that group, or :func:`split_heavy` has measured it. Summaries
+whole group only if the calendar bounds that group, or :func:`heavy_groups` has measured it. Summaries
 return to their rows through :func:`attach`.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.sources.scratch import materialize
@@ -54,38 +57,86 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def split_heavy(
-    rows: DataFrame, keys: Sequence[str], max_rows: int | None = None
-) -> tuple[DataFrame, DataFrame | None]:
-    """Count every group, and divide the rows into those of ordinary groups and those of heavy ones.
+@dataclass(frozen=True)
+class HeavyGroups:
+    """The keys of the groups that are too large for one task or dominate their table: a short list, or a table.
 
-    A group is heavy if it is too large for one task or dominates the table. The second part is None
-    if no group is.
+    They only choose a route, never a result. So one count serves every table whose groups are no larger
+    than the counted ones, whatever it calls the keys.
     """
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    dominant = F.greatest(DOMINANT_SHARE * sizes.agg(F.sum("_rows")).scalar(), F.lit(MIN_DOMINANT_ROWS))
-    too_large = F.col("_rows") > F.least(F.lit(max_rows or max_group_rows(rows.sparkSession)), dominant)
-    heavy_keys = sizes.where(too_large).select(*keys)
-    found = heavy_keys.orderBy(*keys).limit(MAX_BROADCAST_KEYS + 1).toArrow()
-    if not found.num_rows:
-        return rows, None
-    if found.num_rows <= MAX_LITERAL_KEYS:
-        matches = (reduce(and_, (F.col(key).eqNullSafe(group[key]) for key in keys)) for group in found.to_pylist())
-        is_heavy = reduce(or_, matches)
+
+    listed: Sequence[tuple] = ()
+    table: DataFrame | None = None
+
+    def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary groups and those of heavy ones. The second part is None if no group is heavy."""
+        if self.table is not None:
+            heavy_keys = self.table.toDF(*keys)
+            return attach(rows, heavy_keys, keys, "left_anti"), attach(rows, heavy_keys, keys, "left_semi")
+        if not self.listed:
+            return rows, None
+        matches = ([F.col(key).eqNullSafe(value) for key, value in zip(keys, group)] for group in self.listed)
+        is_heavy = reduce(or_, (reduce(and_, match) for match in matches))
         return rows.where(~is_heavy), rows.where(is_heavy)
-    if found.num_rows <= MAX_BROADCAST_KEYS:
-        heavy_keys = F.broadcast(rows.sparkSession.createDataFrame(found))
-    else:
-        heavy_keys = materialize(heavy_keys, "heavy-keys")
-    return attach(rows, heavy_keys, keys, "left_anti"), attach(rows, heavy_keys, keys, "left_semi")
 
 
-def per_group(rows: DataFrame, keys: Sequence[str], gathered: Step, scattered: Step) -> DataFrame:
-    """Compute one result in two ways, by the size of the group.
+def heavy_groups(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> HeavyGroups:
+    """Count every group and name the heavy ones."""
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    heavy_keys = sizes.where(_is_heavy(sizes, max_rows)).select(*keys)
+    return _by_number(heavy_keys, heavy_keys.orderBy(*keys).limit(MAX_BROADCAST_KEYS + 1).toArrow())
+
+
+def nested_heavy_groups(rows: DataFrame, keys: Sequence[str], finer_key: str) -> tuple[HeavyGroups, HeavyGroups]:
+    """From one count of the rows: the heavy groups of ``keys``, and the heavy parts that ``finer_key`` cuts."""
+    finer = [*keys, finer_key]
+    parts = rows.groupBy(*finer).agg(F.count("*").alias("_rows"))
+    is_part = (F.grouping(finer_key) == 0).alias("_is_part")
+    sizes = parts.groupingSets([keys, finer], *finer).agg(F.sum("_rows").alias("_rows"), is_part)
+    heavy = sizes.where(_is_heavy(parts))
+    whole_keys, part_keys = heavy.where("NOT _is_part").select(*keys), heavy.where("_is_part").select(*finer)
+    found = heavy.orderBy(*finer).limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if found.num_rows > MAX_BROADCAST_KEYS:
+        return _stored(whole_keys), _stored(part_keys)
+    return (
+        _by_number(whole_keys, found.filter(~pc.field("_is_part")).select(keys)),
+        _by_number(part_keys, found.filter(pc.field("_is_part")).select(finer)),
+    )
+
+
+def split_heavy(
+    rows: DataFrame, keys: Sequence[str], max_rows: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """Divide the rows by their own :func:`heavy_groups`."""
+    return heavy_groups(rows, keys, max_rows).split(rows, keys)
+
+
+def per_group(
+    rows: DataFrame, keys: Sequence[str], gathered: Step, scattered: Step, heavy: HeavyGroups | None = None
+) -> DataFrame:
+    """Compute one result in two ways, by the size of the group. Groups are counted unless ``heavy`` is given.
 
     ``gathered`` gets the ordinary groups, each whole in one task, so its windows and groupings need
     no further shuffle. ``scattered`` gets the heavy groups, if there are any, and must keep them spread.
     """
-    ordinary, heavy = split_heavy(rows, keys)
+    ordinary, heavy_rows = (heavy or heavy_groups(rows, keys)).split(rows, keys)
     result = gathered(ordinary.repartition(*keys))
-    return result if heavy is None else result.unionByName(scattered(heavy))
+    return result if heavy_rows is None else result.unionByName(scattered(heavy_rows))
+
+
+def _is_heavy(sizes: DataFrame, max_rows: int | None = None) -> Column:
+    dominant = F.greatest(DOMINANT_SHARE * sizes.agg(F.sum("_rows")).scalar(), F.lit(MIN_DOMINANT_ROWS))
+    return F.col("_rows") > F.least(F.lit(max_rows or max_group_rows(sizes.sparkSession)), dominant)
+
+
+def _by_number(heavy_keys: DataFrame, found: pa.Table) -> HeavyGroups:
+    """The cheapest form for the keys. ``found`` holds all of them, or one more than may be broadcast."""
+    if found.num_rows <= MAX_LITERAL_KEYS:
+        return HeavyGroups(listed=[tuple(group.values()) for group in found.to_pylist()])
+    if found.num_rows <= MAX_BROADCAST_KEYS:
+        return HeavyGroups(table=F.broadcast(heavy_keys.sparkSession.createDataFrame(found)))
+    return _stored(heavy_keys)
+
+
+def _stored(heavy_keys: DataFrame) -> HeavyGroups:
+    return HeavyGroups(table=materialize(heavy_keys, "heavy-keys"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.operators.ordering import number_within
-from orderpulse.operators.skew import attach
+from orderpulse.operators.skew import HeavyGroups, attach
 from orderpulse.sources.schemas import RATING_COLUMNS
 from orderpulse.sources.scratch import materialize
 
@@ -34,9 +34,9 @@ class SplitSettings:
     by: str = "user"
     seed: int = DEFAULT_SEED
 
-    def sides(self, ratings: DataFrame) -> DataFrame:
+    def sides(self, ratings: DataFrame, heavy_users: HeavyGroups | None = None) -> DataFrame:
         """The distinct ratings with just their ``side``."""
-        return with_side(ratings, **asdict(self)).select(*RATING_COLUMNS, "side")
+        return with_side(ratings, **asdict(self), heavy_users=heavy_users).select(*RATING_COLUMNS, "side")
 
     def stored(self, ratings: DataFrame) -> Split:
         """The two sets, stored for their several uses."""
@@ -49,12 +49,13 @@ def with_side(
     train_share: float | None = None,
     by: str = "user",
     seed: int = DEFAULT_SEED,
+    heavy_users: HeavyGroups | None = None,
 ) -> DataFrame:
     """The distinct ratings with their ``side``, ``train`` or ``test``.
 
     ``chrono`` trains on the earliest share of each user's or item's rows, as ``by`` says, and
     ``stratified`` on a random share of them; both also give ``group_rows`` and ``group_train_rows``.
-    ``random`` draws every row on its own.
+    ``random`` draws every row on its own. ``heavy_users``, if known already, spare a split by user its count.
     """
     if kind not in TRAIN_SHARES:
         raise ValueError(f"unknown split {kind!r}; choose from {list(TRAIN_SHARES)}")
@@ -72,9 +73,9 @@ def with_side(
         return drawn(ratings).withColumn("side", _side(F.col("_draw") < share)).drop("_draw")
 
     group, other = _GROUPINGS[by]
-    order = ["epoch_s", other, "rating"]
+    order, heavy = ["epoch_s", other, "rating"], heavy_users if by == "user" else None
     return (
-        number_within(ratings, [group], order if kind == "chrono" else ["_draw", *order], drawn)
+        number_within(ratings, [group], order if kind == "chrono" else ["_draw", *order], drawn, heavy)
         .withColumn("group_train_rows", F.rint(F.col("group_rows") * share).cast("bigint"))
         .withColumn("side", _side(F.col("position") <= F.col("group_train_rows")))
         .drop("position", "_draw")

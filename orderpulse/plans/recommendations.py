@@ -9,8 +9,10 @@ from orderpulse.operators import affinity, audit, metrics
 from orderpulse.operators.affinity import HALF_LIFE_DAYS, USER_ITEM
 from orderpulse.operators.arrays import TIE_MARGIN
 from orderpulse.operators.fallback import fill_with_popular
+from orderpulse.operators.features.grains import CUSTOMER, purchases
 from orderpulse.operators.rating import interactions, rating_features, with_implicit_rating
 from orderpulse.operators.rough_scoring import Pruning
+from orderpulse.operators.skew import heavy_groups
 from orderpulse.operators.splits import SplitSettings, separate
 from orderpulse.operators.stored_risk import entries_below
 from orderpulse.sources.schemas import RATING_COLUMNS, conform, with_sources
@@ -161,8 +163,9 @@ def recommendation_run(
     Returns the recommendations, where ``hit`` marks a product that the customer went on to buy.
     """
     lines, output = read_table(spark, data_dir, "invoice_lines"), OutputFolder(spark, output_dir)
-    rated = interactions(with_implicit_rating(rating_features(lines)))
-    train, test = separate(output.publish("interactions", split.sides(rated), partition_by=["side"]))
+    heavy_customers = heavy_groups(purchases(lines), CUSTOMER)
+    rated = interactions(with_implicit_rating(rating_features(lines, heavy_customers)))
+    train, test = separate(output.publish("interactions", split.sides(rated, heavy_customers), partition_by=["side"]))
 
     bought_later = test.select(*USER_ITEM, F.lit(True).alias("hit")).distinct()
     lists = ItemRecommender.fit(train, settings, output.path("ledger_model")).recommend(test, k)

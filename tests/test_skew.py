@@ -11,11 +11,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from orderpulse.operators import cooccurrence
+from orderpulse.operators import cooccurrence, skew
 from orderpulse.operators.arrays import best_columns, concatenated_ranges, slices_by_cost
 from orderpulse.operators.medians import aggregate_with_medians, weighted_medians
 from orderpulse.operators.ordering import number_all, number_within, top_k
-from orderpulse.operators.skew import MAX_GROUP_ROWS_SETTING, attach, split_heavy
+from orderpulse.operators.skew import MAX_GROUP_ROWS_SETTING, attach, heavy_groups, nested_heavy_groups, split_heavy
 from tests.comparing import executed_plan, rows_of
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -65,6 +65,25 @@ def test_split_heavy_keeps_every_row_once(table, records):
     assert split_heavy(table, ["key"], max_rows=100)[1] is None
 
 
+@pytest.mark.parametrize(("literal_keys", "broadcast_keys"), [(16, 99), (0, 99), (0, 1)])
+def test_one_count_finds_heavy_groups_and_heavy_parts(spark, configure, monkeypatch, literal_keys, broadcast_keys):
+    configure({MAX_GROUP_ROWS_SETTING: 3})
+    monkeypatch.setattr(skew, "MAX_LITERAL_KEYS", literal_keys)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_keys)
+    sizes = {(1, 1): 2, (1, 2): 2, (2, None): 4, (2, 1): 1, (None, 1): 4, (3, 1): 3}
+    rows = spark.createDataFrame(list(Counter(sizes).elements()), "key int, day int")
+    keys, days = nested_heavy_groups(rows, ["key"], "day")
+    assert [set(rows_of(part, "key")) for part in keys.split(rows, ["key"])] == [{(3,)}, {(1,), (2,), (None,)}]
+    assert Counter(rows_of(days.split(rows, ["key", "day"])[1])) == {(2, None): 4, (None, 1): 4}
+
+
+def test_known_heavy_groups_serve_another_table_without_a_new_count(table, monkeypatch):
+    heavy, renamed = heavy_groups(table, ["key"], max_rows=20), table.withColumnRenamed("key", "user")
+    expected = rows_of(number_within(table, ["key"], ["id"]), "id", "position")
+    monkeypatch.setattr(skew, "heavy_groups", lambda *_: pytest.fail("the groups were counted again"))
+    assert rows_of(number_within(renamed, ["user"], ["id"], heavy=heavy), "id", "position") == expected
+
+
 def test_a_group_with_a_third_of_the_rows_is_heavy_even_if_it_fits_a_task(spark):
     _, heavy = split_heavy(spark.range(9000).selectExpr("if(id < 3000, -1, id div 100) AS key"), ["key"])
     assert rows_of(heavy.distinct()) == [(-1,)]
