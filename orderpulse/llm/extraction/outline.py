@@ -3,9 +3,10 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from orderpulse.llm.extraction.markup import Tag, tokens
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Elements that begin and end a block of text.
@@ -35,9 +36,6 @@ ENDED_BY = {
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# A reference with this many digits is beyond Unicode, and Python refuses to convert very long ones.
-_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
-
 
 @dataclass(eq=False, slots=True)
 class Element:
@@ -67,27 +65,34 @@ class _Open(NamedTuple):
 def outline(html: str) -> tuple[list[Element], list[Block]]:
     """The page's block elements, beginning with a root, and its visible blocks, both in page order."""
     reader = _OutlineReader()
-    reader.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    reader.close()
+    for token in tokens(html):
+        if isinstance(token, str):
+            reader.add_text(token)
+        elif token.is_end:
+            reader.end_element(token.name)
+        else:
+            reader.start_element(token)
     reader.end_block()
     return reader.elements, reader.blocks
 
 
-class _OutlineReader(HTMLParser):
+class _OutlineReader:
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.elements, self.blocks = [Element("body")], []
         self._open, self._open_tags = [_Open("", self.elements[0])], Counter()
         self._pieces, self._link_length = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_element(self, start: Tag) -> None:
+        """Open an element, after ending those whose end it implies. Inside a button or the like it implies none."""
+        tag = start.name
         if tag in UNTRACKED_TAGS:
             if tag in ("br", "hr") and not self._open[-1].silent:
                 self.end_block()
             return
-        is_block, values = tag in BLOCK_TAGS, {name: value or "" for name, value in attrs}
-        while is_block and ((inner := self._open[-1].element.tag) == "p" or inner in ENDED_BY.get(tag, ())):
-            self.handle_endtag(inner)
+        is_block, values = tag in BLOCK_TAGS, start.attributes
+        implies_ends = is_block and not (self._open[-1].silent and any(map(self._open_tags.get, SILENT_TAGS)))
+        while implies_ends and ((inner := self._open[-1].element.tag) == "p" or inner in ENDED_BY.get(tag, ())):
+            self.end_element(inner)
 
         _, element, silent, in_link = self._open[-1]
         if is_block and not silent:
@@ -99,7 +104,7 @@ class _OutlineReader(HTMLParser):
         self._open.append(_Open(tag, element, silent, in_link or tag == "a" and "href" in values))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_element(self, tag: str) -> None:
         """End the element and all inside it. The end of an inline element ends no block, and a stray one nothing."""
         if not self._open_tags[tag]:
             return
@@ -112,7 +117,8 @@ class _OutlineReader(HTMLParser):
             if closed == tag:
                 return
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
+        """Extend the current block, unless the text cannot be seen."""
         if not self._open[-1].silent:
             self._pieces.append(data)
             if self._open[-1].in_link:

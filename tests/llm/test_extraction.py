@@ -2,8 +2,11 @@
 
 import html
 import re
+import time
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from orderpulse.llm import jobs
 from orderpulse.llm.extraction.main_text import extract_main_text, with_main_text
@@ -54,6 +57,10 @@ def test_only_the_article_is_kept(layout):
         ("just text</div></p>", "just text"),
         (f"<p>&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}"),
         ("<div>" * 20_000 + "deep", "deep"),
+        ("<p>a<![unknown[ b ]]>c<![ d><?e?></ f><!-->g", "acg"),
+        ("<P TITLE='a>b' Class=x class=ad>c<SCRIPT>'</p>'</Script >d<script/>e", "cde"),
+        ("<p>One<noscript><p>Enable scripts.</p></noscript> <button><div>Go</div></button>two.", "One two."),
+        ('<p>Cut off <a href="/som', "Cut off"),
     ],
     ids=lambda value: value[:20],
 )
@@ -61,6 +68,24 @@ def test_markup_becomes_text(page, expected):
     assert extract_main_text(page) == expected
 
 
+@pytest.mark.parametrize("unfinished", ["<a ", '<a b="', "<!--", "<![", "</", "<script>"])
+def test_unfinished_markup_does_not_stall_a_task(unfinished):
+    began = time.process_time()
+    assert extract_main_text("<p>Kept." + unfinished * 100_000) == "Kept."
+    assert time.process_time() - began < 5
+
+
+SCRAPS = """<p> </p> <div> </div> <div/> <td> <tr> </table> <li> <h1> </h2> <a <b> </b> <button> <svg> <script> <title>
+    <article> <![ ]]> <!-- --> <? < > = " ' / &# &#xD800; &amp \0 hidden text, words.""".split()
+
+
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*SCRAPS, " "])).map("".join))
+def test_any_scraps_of_markup_give_trimmed_blocks(page):
+    blocks = extract_main_text(page).encode().splitlines()
+    assert all(block and block == block.strip() for block in blocks)
+
+
 def test_odd_rows(spark):
     tie = "<div class=a>x</div><div>y</div>"
     rows = [(None, "<p>a"), (1, None), (2, ""), (3, "<p>Again." * 30_000), (4, tie), (4, tie)]
