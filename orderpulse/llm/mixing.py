@@ -21,11 +21,15 @@ from orderpulse.operators.skew import shuffle_partitions
 # A document with more than this share of its pattern would make a target hard to hit if it lay across it.
 BULKY_SHARE = 0.02
 
+# How many copies a stretch may gain or lose in order to come nearer to its length.
+TRIM_MOVES = 3
+
+_ROUTE_KEYS = ["pattern", "route"]
 _ROUTE = pa.struct(
     {"source": pa.string(), "source_size": pa.int64(), "target": pa.float64(), "start": pa.int64(), "end": pa.int64()}
 )
 _PLAN = pa.schema(
-    {"pattern": pa.string(), "pattern_size": pa.int64(), "last_pass": pa.float64(), "routes": pa.list_(_ROUTE)}
+    {"pattern": pa.string(), "pattern_size": pa.int64(), "passes": pa.float64(), "routes": pa.list_(_ROUTE)}
 )
 
 
@@ -75,26 +79,22 @@ class SourcePool:
 
         A pattern's documents are laid end to end in a seeded order, ties by id, pass after pass. Its sources take
         consecutive stretches, and a copy goes where its middle lies. Documents stay whole, so a stretch is missed
-        by at most half a document at either end. The result does not depend on the partitioning.
+        by at most half a document at either end. It then gains or loses the copies that best make up for that, so a
+        large pool meets its targets to the token. The result does not depend on the partitioning.
         """
         plan = F.broadcast(self._plan(weights, budget, max_epochs))
+        routes = plan.select("pattern", "routes")
         lined_up = _lined_up(self.documents.join(plan.drop("routes"), "pattern"), seed)
-        lined_up = lined_up.join(plan.select("pattern", "routes"), "pattern")
-
-        def copies_before(place: Column) -> Column:
-            middle, one_pass = 2 * F.col("reaches") - F.col("size"), 2 * F.col("pattern_size")
-            passes = F.call_function("div", 2 * place - middle + one_pass - 1, one_pass)
-            return F.when(F.col("size") > 0, passes).otherwise(0)
+        dealt = _trimmed(store(_dealt(lined_up.join(routes, "pattern")), "mix-copies"), routes)
 
-        def share(route: Column) -> Column:
-            copies = (copies_before(route["end"]) - copies_before(route["start"])).cast("int")
+        def share(route: Column, copies: Column) -> Column:
             return route.dropFields("start", "end").withField("copies", copies)
 
-        shared = lined_up.select("doc_id", "size", F.transform("routes", share).alias("shares"))
-        return shared.withColumn("copies", F.aggregate("shares.copies", F.lit(0), lambda total, more: total + more))
+        shares = F.zip_with("routes", "dealt", share).alias("shares")
+        return dealt.join(routes, "pattern").select("doc_id", "size", shares, _all_copies().alias("copies"))
 
     def _plan(self, weights: Mapping[str | None, float], budget: int | None, max_epochs: int) -> DataFrame:
-        """For each pattern: its size, the share of it that its ``last_pass`` takes, and each source's stretch."""
+        """For each pattern: its size, the ``passes`` that the mix makes over it, and each source's stretch."""
         sizes = {tuple(json.loads(pattern)): size for pattern, size in self.pattern_sizes.items()}
         source_sizes = self.source_sizes
         caps = {source: max_epochs * size for source, size in source_sizes.items()}
@@ -107,8 +107,8 @@ class SourcePool:
             ]
             for given in flow.values()
         ]
-        last_passes = [sum(flow[pattern].values()) / (size or 1) % 1 for pattern, size in sizes.items()]
-        columns = [list(self.pattern_sizes), list(sizes.values()), last_passes, routes]
+        passes = [sum(flow[pattern].values()) / (size or 1) for pattern, size in sizes.items()]
+        columns = [list(self.pattern_sizes), list(sizes.values()), passes, routes]
         return self.documents.sparkSession.createDataFrame(pa.table(columns, schema=_PLAN))
 
 
@@ -121,7 +121,7 @@ def _lined_up(documents: DataFrame, seed: int) -> DataFrame:
     """
     draw, size = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1), F.col("size")
     section_bits = shuffle_partitions(documents.sparkSession).bit_length() + 2
-    outer_section = F.when(draw < F.col("last_pass") * 2.0**63, -size).otherwise(2**section_bits + size)
+    outer_section = F.when(draw < F.col("passes") % 1 * 2.0**63, -size).otherwise(2**section_bits + size)
     section = F.when(size > BULKY_SHARE * F.col("pattern_size"), outer_section)
     drawn = documents.withColumns({"draw": draw, "section": section.otherwise(F.shiftright(draw, 63 - section_bits))})
 
@@ -133,3 +133,62 @@ def _lined_up(documents: DataFrame, seed: int) -> DataFrame:
     sections = sections.select(*keys, (so_far(["pattern"], ["section"]) - size).alias("before"))
     placed = drawn.withColumn("within", so_far(keys, ["draw", "doc_id", "size"])).join(sections, keys)
     return placed.withColumn("reaches", F.col("before") + F.col("within"))
+
+
+def _dealt(lined_up: DataFrame) -> DataFrame:
+    """The documents with the copies ``dealt`` to each of their routes: those whose middle lies in its stretch."""
+
+    def copies_before(place: Column) -> Column:
+        middle, one_pass = 2 * F.col("reaches") - F.col("size"), 2 * F.col("pattern_size")
+        passes = F.call_function("div", 2 * place - middle + one_pass - 1, one_pass)
+        return F.when(F.col("size") > 0, passes).otherwise(0).cast("int")
+
+    dealt = F.transform("routes", lambda route: copies_before(route["end"]) - copies_before(route["start"]))
+    return lined_up.select("doc_id", "size", "pattern", "passes", "draw", dealt.alias("dealt"))
+
+
+def _trimmed(dealt: DataFrame, routes: DataFrame) -> DataFrame:
+    """Let each route gain or lose a few copies, so that it comes nearer to the length of its stretch.
+
+    A route makes its best move even if that overshoots, as the next one may turn it into a swap, and then keeps the
+    moves up to its smallest miss. A document's draw offers it to one route only. The moves are broadcast: they have
+    at most one row for each route of the plan.
+    """
+    copies = dealt.select("pattern", "size", F.posexplode("dealt").alias("route", "copies"))
+    taken = copies.groupBy(_ROUTE_KEYS).agg(F.sum(F.col("size") * F.col("copies")).alias("taken"))
+    stretches = routes.select("pattern", F.posexplode("routes").alias("route", "stretch"))
+    lack = F.col("stretch.end") - F.col("stretch.start") - F.col("taken")
+    standing_still = F.array(_move(lack, draw=F.lit(-1), size=F.lit(0))).alias("moves")
+    trims = taken.join(stretches, _ROUTE_KEYS).select(*_ROUTE_KEYS, standing_still)
+
+    offered = dealt.withColumn("route", F.try_mod("draw", F.size("dealt")).cast("int"))
+    for _ in range(TRIM_MOVES):
+        trims = store(_with_next_move(trims, offered), "mix-trims")
+    kept = F.slice("moves", 1, F.array_position("moves.miss", F.array_min("moves.miss")))
+    own = F.filter(kept, lambda move: (move["draw"] == F.col("draw")) & (move["size"] == F.col("size")))
+    step = F.coalesce(F.get(own, 0)["step"], F.lit(0))
+    changed = F.transform("dealt", lambda count, route: count + step * (route == F.col("route")).cast("int"))
+    return offered.join(F.broadcast(trims), _ROUTE_KEYS, "left").withColumn("dealt", changed).select(dealt.columns)
+
+
+def _with_next_move(trims: DataFrame, offered: DataFrame) -> DataFrame:
+    """Extend each route's ``moves`` by the best one that keeps a document within one copy of its pattern's passes."""
+    lack, size = F.element_at("moves", -1)["lack"], F.col("size")
+    move = _move(lack, F.col("draw"), size)
+    stays_even = (_all_copies() + move["step"]).between(F.floor("passes"), F.ceil("passes"))
+    available = (F.get("dealt", "route") + move["step"] >= 0) & ~F.array_contains("moves.draw", F.col("draw"))
+    best = F.min(F.when((lack != 0) & (size > 0) & stays_even & available, move))
+    offers = offered.join(F.broadcast(trims), _ROUTE_KEYS).groupBy(_ROUTE_KEYS)
+    return offers.agg(F.array_compact(F.concat(F.any_value("moves"), F.array(best))).alias("moves"))
+
+
+def _move(lack: Column, draw: Column, size: Column) -> Column:
+    """One copy more or less (``step``) of a document, against a ``lack`` of tokens, and the lack that it leaves."""
+    step = F.signum(lack).cast("int")
+    left = lack - step * size
+    numbers = {"miss": F.abs(left), "draw": draw, "size": size, "lack": left}
+    return F.struct(*(value.cast("bigint").alias(name) for name, value in numbers.items()), step.alias("step"))
+
+
+def _all_copies() -> Column:
+    return F.aggregate("dealt", F.lit(0), lambda total, more: total + more)

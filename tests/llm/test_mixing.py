@@ -74,6 +74,16 @@ def test_a_bulky_document_does_not_spoil_a_target(spark, seed):
     assert mix.agg(F.expr("sum(size * copies)")).first()[0] == 5000
 
 
+@pytest.mark.parametrize("budget", [9000, 70_002])
+def test_a_large_pool_meets_its_targets_to_the_token(spark, budget):
+    draws = random.Random(budget)
+    docs = sized(spark, [(number, ["a", "b"], draws.randint(1, 30)) for number in range(3000)])
+    mix = SourcePool.gather(docs).mix({"a": 1, "b": 2}, budget=budget)
+    taken = mix.select("size", F.inline("shares")).groupBy("source").agg(F.expr("sum(size * copies) AS taken"))
+    assert rows_of(taken) == [("a", budget // 3), ("b", 2 * budget // 3)]
+    assert mix.agg(F.expr("max(copies) - min(copies)")).first()[0] == 1
+
+
 def test_odd_rows(spark):
     rows = [(None, ["a"], 5), (1, [None], 5), (1, [None], 5), (2, None, 5), (3, [], 5)]
     rows += [(4, ["a"], None), (5, ["b"], -1)]
@@ -106,3 +116,5 @@ def test_the_job_comes_within_half_a_document_of_each_target(spark, medium_dir):
     assert_same_rows(mix.drop("taken", "source", "copies"), run_sql(medium_dir, jobs_sql.SOURCE_TARGETS))
     near = F.expr("abs(sum(taken) - target) <= (max(size) + 1) / 2 AND max(copies) <= 3")
     assert all(row[2] for row in mix.groupBy("source", "target").agg(near).collect())
+    misses = mix.groupBy("source", "target").agg(F.expr("abs(sum(taken) / target - 1) AS miss"))
+    assert misses.agg(F.max("miss")).first()[0] < 0.01
