@@ -50,7 +50,8 @@ def similarity_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -
     def compute() -> DataFrame:
         members, classes, shared = _index(docs, width, threshold)
         to_centres = shared.where(_within_reach(threshold)).select("doc_id", "other_id")
-        first = connected_components(_verified(to_centres, classes, threshold).drop("jaccard"))
+        links = _verified(to_centres, classes, threshold).drop("jaccard")
+        first = connected_components(links.union(_links_by_id(members)))
         grouped = with_component(shared.withColumn("group", F.col("doc_id")), first, "group")
         bridges = _verified(_across_groups(grouped, classes, threshold), classes, threshold)
         second = connected_components(bridges.select("group", "other_group"))
@@ -98,7 +99,13 @@ def _index(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame,
     )
     shared = attach(entries, buckets.where("sets > 1"), ["signature"], "inner")
     hopeful = shared.where(suffices(F.col("reach"), F.col("size"), F.col("least_size"), threshold))
-    return members, classes, store(hopeful.drop("sets", "least_size"), "shared-postings")
+    return store(members, "members"), classes, store(hopeful.drop("sets", "least_size"), "shared-postings")
+
+
+def _links_by_id(members: DataFrame) -> DataFrame:
+    """Each ``doc_id`` whose rows lie in several classes, with every such ``class_id``."""
+    split = members.groupBy("doc_id").agg((F.min("class_id") != F.max("class_id")).alias("split")).where("split")
+    return attach(members, split, ["doc_id"], "left_semi").select("doc_id", "class_id").distinct()
 
 
 def _within_reach(threshold: Fraction) -> Column:

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from orderpulse.llm.jaccard.threshold import least_overlap
+from orderpulse.llm.rows import broadcast_if_few, store
 from orderpulse.llm.texts import after_tidying, as_lists, readable, run_sums, split_words
 from orderpulse.operators.arrays import concatenated_ranges
-from orderpulse.operators.skew import shuffle_partitions
+from orderpulse.operators.skew import attach, shuffle_partitions
 
 # The text in a shard, the text whose shingles a bucket adds up, and what a row weighs besides its text.
 SHARD_BYTES, BUCKET_BYTES, ROW_BYTES = 4 << 20, 12 << 20, 64
@@ -34,7 +35,7 @@ SKETCH_WORDS = 8
 _TALLIES = "shard bigint, bucket bigint, keys binary, counts binary"
 _SETS = (
     "doc_id bigint, n_shingles bigint, fingerprint binary, shingles array<bigint>, class_sizes array<bigint>, "
-    "typicality double, sketch array<bigint>"
+    "typicality double, sketch array<bigint>, row_key bigint"
 )
 
 
@@ -44,14 +45,31 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     Such a row has the ``shingles`` that it shares with anyone, rarest first, how many fall in each frequency class
     (``class_sizes``), their mean log frequency (``typicality``) and their ``sketch``. Its ``fingerprint`` is equal
     for equal sets. Other rows have a null fingerprint and no shingles.
+
+    Rows with the same id and text fall into the same shard. If they would flood it, one goes there for all.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
-    n_bytes = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or 1
-    n_shards = max(math.ceil(n_bytes / SHARD_BYTES), shuffle_partitions(docs.sparkSession))
+    texts, key = texts.withColumn("row_key", F.xxhash64("doc_id", "text")), ["row_key"]
+    weight = F.sum(F.octet_length("text") + ROW_BYTES)
+    floods = (F.count("*") > 1) & (weight > SHARD_BYTES)
+    weights = texts.groupBy(key).agg(weight.alias("weight"), floods.alias("floods"))
+    n_bytes, any_floods = weights.agg(F.sum("weight"), F.bool_or("floods")).first()
+    n_shards = max(math.ceil((n_bytes or 0) / SHARD_BYTES), shuffle_partitions(docs.sparkSession))
+    if not any_floods:
+        return _sets_by_shard(texts, n_shards, width, threshold).drop(*key)
+
+    flooding = broadcast_if_few(store(weights.where("floods").select(key), "flooding-rows"))
+    repeats, others = (attach(texts, flooding, key, how) for how in ("left_semi", "left_anti"))
+    sets = store(_sets_by_shard(others.union(repeats.distinct()), n_shards, width, threshold), "distinct-sets")
+    stand_ins, own_sets = (attach(sets, flooding, key, how) for how in ("left_semi", "left_anti"))
+    return own_sets.unionByName(attach(repeats.select(key), stand_ins, key, "inner")).drop(*key)
+
+
+def _sets_by_shard(texts: DataFrame, n_shards: int, width: int, threshold: Fraction) -> DataFrame:
     n_buckets = math.ceil(n_shards * SHARD_BYTES / BUCKET_BYTES)
 
     def shards() -> GroupedData:
-        return texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards))).groupBy("shard")
+        return texts.withColumn("shard", F.pmod("row_key", F.lit(n_shards))).groupBy("shard")
 
     def tally(shard: pa.Table) -> pa.Table:
         return after_tidying(_tallied(shard, width, n_buckets))
@@ -60,7 +78,8 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
         return after_tidying(_added_up(bucket))
 
     def order(shard: pa.Table, totals: pa.Table) -> pa.Table:
-        return after_tidying(_described(shard["doc_id"], *_counted(shard, totals, width, n_buckets), threshold))
+        sets = _described(shard["doc_id"], *_counted(shard, totals, width, n_buckets), threshold)
+        return after_tidying(sets.append_column("row_key", shard["row_key"]))
 
     totals = shards().applyInArrow(tally, _TALLIES).groupBy("bucket").applyInArrow(add_up, _TALLIES)
     return shards().cogroup(totals.groupBy("shard")).applyInArrow(order, _SETS)

@@ -107,6 +107,31 @@ def test_odd_rows(spark):
     assert rows_of(kept, "doc_id") == [(doc_id,) for doc_id in (None, 1, 2, 3, 4, 6, 7, 8, 10, 11)]
 
 
+def test_an_id_with_several_texts_joins_their_groups(spark):
+    rows = [(1, prose(1)), (5, prose(1)), (5, prose(2)), (5, prose(3)), (3, prose(2)), (7, prose(2) + " more")]
+    groups = join.similarity_groups(documents(spark, [*rows, (9, prose(4)), (9, None)]))
+    assert rows_of(groups, "doc_id", "component_id") == [(1, 1), (3, 1), *[(5, 1)] * 3, (7, 1), (9, 9), (9, 9)]
+
+
+def test_no_shard_holds_all_repeats_of_a_row(spark, monkeypatch):
+    sharded, sets_by_shard = [], shingles._sets_by_shard
+
+    def counting(texts, *arguments):
+        sharded.append(texts.count())
+        return sets_by_shard(texts, *arguments)
+
+    monkeypatch.setattr(shingles, "_sets_by_shard", counting)
+    monkeypatch.setattr(shingles, "SHARD_BYTES", 10_000)
+    repeated = [(2, prose(1)), (3, prose(2)), (None, prose(1)), (None, None)]
+    docs = documents(spark, [(1, prose(1) + " more"), (4, prose(3)), (4, prose(3)), *repeated * 500])
+    groups = join.similarity_groups(docs)
+    assert rows_of(groups.groupBy(groups.columns).count()) == [
+        *[(None, 0, None, 500), (None, 56, None, 500)],
+        *[(1, 57, 1, 1), (2, 56, 1, 500), (3, 56, 3, 500), (4, 56, 4, 2)],
+    ]
+    assert sharded == [7]
+
+
 def test_empty_tables(spark):
     assert rows_of(join.similarity_groups(documents(spark, []))) == []
 
