@@ -24,7 +24,7 @@ def number_all(rows: DataFrame, order: Sequence[Column | str], name: str) -> Dat
 
     Every task numbers one range of the order; only the ranges' row counts are brought together.
     """
-    ranged = _in_sorted_ranges(rows, order)
+    ranged = in_sorted_ranges(rows, order)
     sizes = dict(ranged.groupBy("_range").count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
     start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})")[F.col("_range")]
@@ -53,7 +53,7 @@ def number_within(
 
 def number_in_ranges(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """:func:`number_within` for heavy groups: each is cut into ranges, which count on from those before them."""
-    ranged = _with_range_offsets(_in_sorted_ranges(rows, [*keys, *order]), keys, F.lit(1))
+    ranged = _with_range_offsets(in_sorted_ranges(rows, [*keys, *order]), keys, F.lit(1))
     position = F.col("_before") + F.col("_index") - F.col("_first_index") + 1
     return ranged.select(*rows.columns, position.alias("position"), F.col("group_total").alias("group_rows"))
 
@@ -65,7 +65,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], w
     """
 
     def in_ranges(heavy: DataFrame) -> DataFrame:
-        ranged = _with_range_offsets(_in_sorted_ranges(heavy, [*keys, *order]), keys, weight)
+        ranged = _with_range_offsets(in_sorted_ranges(heavy, [*keys, *order]), keys, weight)
         within_range = F.sum(weight).over(Window.partitionBy(*keys, "_range").orderBy("_index"))
         return ranged.select(*rows.columns, (F.col("_before") + within_range).alias("running_total"), "group_total")
 
@@ -79,7 +79,7 @@ def _window_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], w
     return rows.withColumns({"running_total": F.sum(weight).over(so_far), "group_total": F.sum(weight).over(whole)})
 
 
-def _in_sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def in_sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """The rows in even ranges of the order, with ``_range`` and their ``_index`` in it; stored, so both stay fixed."""
     mark = F.col("_mark")
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
