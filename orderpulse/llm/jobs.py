@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from orderpulse.llm import quality
 from orderpulse.llm.decontamination import contamination
 from orderpulse.llm.extraction.main_text import with_main_text
+from orderpulse.llm.fill_in_middle import InfillRule, restored_text, with_infill
 from orderpulse.llm.jaccard.join import similarity_groups
+from orderpulse.llm.licenses.scan import sorted_labels, with_licenses
 from orderpulse.llm.mixing import SourcePool
+from orderpulse.llm.prefix_trie.trie import PrefixTrie
 from orderpulse.llm.rows import read_corpus_table
 from orderpulse.llm.search import top_k_search
 from orderpulse.llm.token_counts import PieceModel, with_token_counts
@@ -42,6 +45,9 @@ UNKNOWN_CAPTURE_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 # The weights that the sources take in turn, in the order of their names.
 SOURCE_WEIGHTS = (1, 2, 3)
 
+# The notices whose places the licence scan reports apart from all its other findings.
+BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds 13 words of a benchmark item, of which two may be substituted."""
@@ -113,6 +119,48 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
+def infill_examples(spark: SparkSession, data_dir: str, rule: InfillRule = InfillRule()) -> DataFrame:
+    """Rearrange the documents into fill-in-the-middle training texts."""
+    return with_infill(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), rule).drop("text")
+
+
+def infill_digests(spark: SparkSession, data_dir: str, rule: InfillRule = InfillRule()) -> DataFrame:
+    """Tell where each document is cut for filling in, with digests of its training text and of that text restored."""
+    return infill_examples(spark, data_dir, rule).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("output"), F.col("form"), rule), 256).alias("restored_sha256"),
+    )
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every document's licence notices and tags, and score from 0 to 1 how far they restrict its reuse."""
+    scanned = with_licenses(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return scanned.withColumn("base", F.filter("phrases", lambda found: found["phrase"].isin(*BASE_PHRASES))).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"),
+        F.array_join(sorted_labels(F.col("base.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+        F.array_join(F.array_distinct("statements.expression"), "; ").alias("expressions"),
+    )
+
+
+def conversation_trie(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the conversations without repeated beginnings: the ``nodes`` of their trie, and their ``endings``."""
+    output, turns = OutputFolder(spark, output_dir), read_corpus_table(spark, data_dir, "conversations")
+    trie = PrefixTrie.build(turns)
+    output.publish_all({"nodes": trie.nodes_with_texts(turns), "endings": trie.endings()})
+    return output.read("nodes")
+
+
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn a quality ranker from the training folds of ``labels`` and judge all ``docs`` with it."""
     measured = quality.measure(docs)

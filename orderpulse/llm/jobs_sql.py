@@ -93,3 +93,54 @@ WITH sized AS (
 SELECT doc_id, size, source_size, least(weight * (SELECT max(level) FROM levels), 3 * source_size)::DOUBLE AS target
 FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source
 """
+
+INFILL_DIGESTS = """
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units,
+           len(units) AS n, sha256(concat('1:', doc_id)) AS digest,
+           [('0x' || substr(digest, start, 8))::BIGINT FOR start IN [1, 9, 17, 25]] AS draws
+    FROM documents
+), drawn AS (
+    SELECT *, least(draws[1] % (n + 1), draws[2] % (n + 1)) AS low,
+           greatest(draws[1] % (n + 1), draws[2] % (n + 1)) AS high,
+           CASE WHEN whole = '' OR regexp_matches(whole, '<[PSM]>') OR draws[3] % 100 >= 90 THEN 'plain'
+                WHEN draws[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM split
+), parts AS (
+    SELECT doc_id, n, form, whole, coalesce(array_to_string(units[1:low], ''), '') AS prefix,
+           coalesce(array_to_string(units[low + 1:high], ''), '') AS middle,
+           coalesce(array_to_string(units[high + 1:], ''), '') AS suffix
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       CASE WHEN form <> 'plain' THEN length(prefix) END AS prefix_chars,
+       CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM parts
+"""
+
+# The columns of the licence scan that follow from its three base phrases alone.
+BASE_LICENSE_NOTICES = r"""
+WITH split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words, row_number() OVER () AS row_id
+    FROM documents
+), placed AS (
+    SELECT row_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split
+), notices AS (
+    SELECT row_id, place,
+           CASE WHEN [word, lead(word) OVER onwards] = ['cc', 'by'] THEN 'cc-by'
+                ELSE CASE [word, lead(word) OVER onwards, lead(word, 2) OVER onwards]
+                    WHEN ['general', 'public', 'license'] THEN 'gpl'
+                    WHEN ['all', 'rights', 'reserved'] THEN 'reserved' END END AS label
+    FROM placed WINDOW onwards AS (PARTITION BY row_id ORDER BY place) QUALIFY label IS NOT NULL
+)
+SELECT doc_id, len(words) AS n_words, count(label) AS n_base, min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM split LEFT JOIN notices USING (row_id) GROUP BY row_id, doc_id, n_words
+"""

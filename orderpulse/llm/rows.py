@@ -1,8 +1,8 @@
 """Reading, storing, sampling and filtering rows: the steps that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.operators.skew import attach
@@ -55,6 +55,12 @@ def _match_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return attach(docs.select("doc_id", F.struct("*").alias("row")), ids, ["doc_id"], how).select("row.*")
 
 
+def unpacked(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
+    """The fields of the struct ``row``, in which a caller's columns travelled safely, and the ``added`` columns."""
+    kept = [F.col("row")[name].alias(name) for name in rows.schema["row"].dataType.names if name.lower() not in added]
+    return rows.select(*kept, *(value.alias(name) for name, value in added.items()))
+
+
 def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     """The ``limit`` rows with the smallest hashes, or all if there are fewer; the same in any partitioning."""
     draw = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1)

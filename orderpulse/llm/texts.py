@@ -40,15 +40,16 @@ def readable(text: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))
 
 
-def map_texts(kernel: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
-    """Apply ``kernel`` to slices of whole, :func:`readable` texts. It returns one value for each."""
+def map_texts(kernel: Callable[..., pa.Array], text: Column | str, result_type: str, *others: Column) -> Column:
+    """Apply ``kernel`` to slices of whole, :func:`readable` texts and any other columns. It returns a value per row."""
 
-    def in_slices(texts: pa.Array) -> pa.Array:
+    def in_slices(texts: pa.Array, *columns: pa.Array) -> pa.Array:
         texts = texts.cast(pa.large_string())
         parts = slices_by_cost(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
-        return after_tidying(pa.concat_arrays([kernel(texts[part]) for part in parts]))
+        results = [kernel(*(values[part] for values in (texts, *columns))) for part in parts]
+        return after_tidying(pa.concat_arrays(results))
 
-    return F.arrow_udf(in_slices, result_type)(readable(text))
+    return F.arrow_udf(in_slices, result_type)(readable(text), *others)
 
 
 def after_tidying(result: Result) -> Result:
