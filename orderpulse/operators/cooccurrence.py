@@ -9,6 +9,7 @@ pieces each. Nothing is capped or left out.
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -44,9 +45,17 @@ def count_cooccurrence(
     tiles = _baskets(ordinary, group).select("items", "leading", F.lit(0).alias("partners_from"))
     if heavy is not None:
         tiles = tiles.unionByName(_tiles_of_heavy_groups(heavy, group, basket_items))
+    return count_tile_pairs(tiles)
 
-    item_type = dict(rows.dtypes)["item_id"]
-    cells = tiles.mapInArrow(_multiply, f"first {item_type}, second {item_type}, groups bigint")
+
+def count_tile_pairs(tiles: DataFrame, with_diagonal: bool = False) -> DataFrame:
+    """Count the pairs of each tile's ``leading`` ``items`` with its later items from place ``partners_from`` on.
+
+    ``with_diagonal`` also pairs an item with itself, which counts its groups.
+    """
+    item_type = tiles.schema["items"].dataType.elementType.simpleString()
+    multiply = partial(_multiply, distance=0 if with_diagonal else 1)
+    cells = tiles.mapInArrow(multiply, f"first {item_type}, second {item_type}, groups bigint")
     pair = [F.least("first", "second").alias("item_id"), F.greatest("first", "second").alias("other_item_id")]
     return cells.groupBy(*pair).agg(F.sum("groups").alias("cooccurrence"))
 
@@ -130,15 +139,15 @@ def _tiles_of_heavy_groups(rows: DataFrame, group: Sequence[str], piece_items: i
     )
 
 
-def _multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pair each tile's ``leading`` items with its later items from ``partners_from`` on, and sum equal pairs."""
+def _multiply(batches: Iterable[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
+    """Pair each tile's leading items with its partners from ``distance`` places further on, and sum equal pairs."""
     for tiles in _gather(batches):
         coded = tiles["items"].flatten().dictionary_encode()
         items, codes = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
         starts, sizes = list_layout(tiles["items"])
         leading = tiles["leading"].to_numpy()
         entries = concatenated_ranges(starts, leading)
-        partners = np.maximum(entries + 1, np.repeat(starts + tiles["partners_from"].to_numpy(), leading))
+        partners = np.maximum(entries + distance, np.repeat(starts + tiles["partners_from"].to_numpy(), leading))
         fanout = np.repeat(starts + sizes, leading) - partners
         for part in slices_by_cost(fanout, WORKING_SET):
             firsts = np.repeat(codes[entries[part]], fanout[part])

@@ -21,9 +21,7 @@ def pair_increments(loaded: DataFrame, known: DataFrame) -> DataFrame:
 
     Distinct counts cannot simply be added up: a date or an order counts only if it is not known yet.
     """
-    load_dates = loaded.select("invoice_date").distinct()
-    # The calendar bounds the load's dates, and known items of other dates need not be shuffled.
-    earlier = known.join(F.broadcast(load_dates), "invoice_date", "left_semi").select(*PAIR_DAY, "invoice")
+    earlier = known.select(*PAIR_DAY, "invoice")
     sums = [F.sum(name).alias(name) for name in ("line_count", "quantity_sum")]
     return (
         loaded.unionByName(earlier, allowMissingColumns=True)

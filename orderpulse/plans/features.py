@@ -12,6 +12,7 @@ from orderpulse.operators.features.grains import CUSTOMER, ORDER, PAIR, pair_tot
 from orderpulse.operators.features.preference import pair_preferences
 from orderpulse.plans.defaults import LOAD_BOUNDARIES
 from orderpulse.sources.scratch import materialize
+from orderpulse.sources.skipping import lookup
 from orderpulse.sources.tables import OutputFolder, read_table
 
 
@@ -120,16 +121,19 @@ def apply_load(lines: DataFrame, load: int, output: OutputFolder) -> DataFrame:
     """Merge one load of lines into the stored table ``pair_features``, and return that table.
 
     Loads are numbered consecutively, and a number that was applied before changes nothing. The table
-    ``order_items`` remembers the orders so far, so earlier lines are never read again. A load opens
-    only the buckets of its own dates and customers.
+    ``order_items`` remembers the orders so far, so earlier lines are never read again. Both tables are
+    sorted by customer, and a small load reads only the pages that hold its own customers.
     """
-    features = output.keyed_table("pair_features", PAIR, bucket_by=CUSTOMER)
+    features = output.keyed_table("pair_features", PAIR, sort_by=PAIR)
     if not features.holds(load):
-        known = output.table("order_items", bucket_by=["invoice_date"])
+        known = output.table("order_items", sort_by=[*CUSTOMER, "invoice_date", "product_id", "invoice"])
         loaded = known.append(incremental.order_items(lines), load)
-        parts = incremental.pair_increments(loaded, known.read_earlier(near=loaded))
         if features.exists():
-            parts = parts.unionByName(features.lookup(loaded, PAIR).drop("reordered"))
+            earlier = lookup(known.read_earlier(), loaded.select(*CUSTOMER, "invoice_date"))
+            stored = features.lookup(loaded.select(*PAIR)).drop("reordered")
+            parts = incremental.pair_increments(loaded, earlier).unionByName(stored)
+        else:
+            parts = incremental.pair_increments(loaded, loaded.limit(0))
         features.upsert(incremental.add_up_pairs(parts), load)
     return features.read()
 

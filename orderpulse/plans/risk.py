@@ -14,6 +14,7 @@ from orderpulse.plans.defaults import REPORTING_DATE
 from orderpulse.sources.tables import OutputFolder, read_table
 
 ALL_MONTHS = tuple(range(1, 13))
+SCORED_CUSTOMER = ("customer_number",)
 
 
 def customer_risk(
@@ -60,7 +61,7 @@ def risk_history(
     lines, customers = _lines_and_customers(spark, data_dir)
     month_ends = [dt.date(year, month, calendar.monthrange(year, month)[1]) for month in months]
     table = OutputFolder(spark, output_dir).table("risk_history")
-    due = [day for day in month_ends if not (only_missing and table.has_partition("as_of", day))]
+    due = [day for day in month_ends if not (only_missing and day.isoformat() in table.partition_values())]
     if due:
         table.replace_partitions(risk.risk_at_dates(lines, customers, due), "as_of")
     return risk.with_risk_change(table.read())
@@ -76,7 +77,7 @@ def risk_table_refresh(
     ``updated``, or ``inserted`` for a customer without an entry.
     """
     lines, customers = _lines_and_customers(spark, data_dir)
-    table = OutputFolder(spark, output_dir).keyed_table("risk_table", ["customer_number"])
+    table = OutputFolder(spark, output_dir).keyed_table("risk_table", SCORED_CUSTOMER, sort_by=SCORED_CUSTOMER)
     # With one entry per customer, the customer's number can identify it.
     entry = [F.col("customer_number").alias("entry_id"), "customer_number", "risk"]
     if not table.exists():
@@ -89,13 +90,23 @@ def risk_table_refresh(
     return table.read().drop("entry_id")
 
 
+def risk_table_index(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Store the entries of ``risk_table`` as ``risk_index``, in which one customer is found without a scan.
+
+    Give that table to the lookup jobs as their ``risk_table``.
+    """
+    table = OutputFolder(spark, output_dir).table("risk_index", sort_by=[*SCORED_CUSTOMER, "entry_id"])
+    return table.replace(read_table(spark, data_dir, "risk_table"))
+
+
 def risk_lookup(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Answer every request for a customer's stored risk once.
 
     Writes the table ``risk_answers``, and the requests whose customer has no entry as ``unanswered_requests``.
+    Of a table that ``risk_table_index`` or ``risk_table_refresh`` stored, a small batch reads a page per customer.
     """
     requests = read_table(spark, data_dir, "risk_requests").select("request_id", "customer_id").distinct()
-    scores = stored_risk.first_entries(read_table(spark, data_dir, "risk_table"))
+    scores = stored_risk.scores_for(read_table(spark, data_dir, "risk_table"), requests)
     output = OutputFolder(spark, output_dir)
     answers = output.publish("risk_answers", stored_risk.with_stored_risk(requests, scores).drop("band"))
     output.publish("unanswered_requests", answers.where(~F.col("found")).select(*requests.columns))

@@ -1,20 +1,17 @@
 """Parquet result tables that stay readable when a run stops and unchanged when a batch is repeated."""
 
-from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderpulse.sources.skipping import lookup, write_sorted
 from orderpulse.sources.versions import VersionedFolder
 
-# A keyed table, or one bucket of it, is rewritten once it has this many folders of changes.
+# Once a keyed table has more folders of changes than this, its newest ones are merged.
 MAX_CHANGE_FOLDERS = 16
 
-# The number of buckets that a new table gets. By default there is one for each core of the cluster.
-TABLE_BUCKETS_SETTING = "spark.orderpulse.tableBuckets"
-
 
 class _ParquetFolders:
     """A list of Parquet folders. Every change writes new folders and then commits the new list.
@@ -22,18 +19,15 @@ class _ParquetFolders:
     Changes may carry consecutive ``batch`` numbers. Repeating the latest batch writes nothing and
     returns what it wrote the first time, which lets a job with several tables resume between them.
 
-    With ``bucket_by``, a change is divided by a hash of those columns, and a search for some of their values
-    opens only the buckets that can hold them. The first change fixes the columns and the number of buckets.
+    With ``sort_by``, every folder is laid out for lookups by those columns. The first change fixes them.
     """
 
     keys: Sequence[str] = ()
 
-    def __init__(self, spark: SparkSession, path: str, bucket_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, sort_by: Sequence[str] = ()):
         self.spark = spark
         self._root = VersionedFolder(spark, path)
-        buckets = int(spark.conf.get(TABLE_BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
-        layout = {"keys": list(self.keys), "bucket_by": [] if self.exists() else list(bucket_by), "buckets": buckets}
-        self._blank = layout | {"folders": [], "latest": [], "batch": None}
+        self._blank = {"keys": list(self.keys), "sort_by": list(sort_by), "folders": [], "latest": [], "batch": None}
         if self._record["keys"] != list(self.keys):
             raise ValueError(f"the table at {path} has the keys {self._record['keys']}, not {list(self.keys)}")
 
@@ -53,41 +47,25 @@ class _ParquetFolders:
     def _folders(self) -> list[str]:
         return self._record["folders"]
 
-    @property
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(*self._record["bucket_by"]), F.lit(self._record["buckets"]))
-
-    def _folders_near(self, rows: DataFrame | None) -> list[str]:
-        """The folders of the buckets that ``rows`` fall in; all folders without rows or buckets."""
-        if rows is None or not self._record["bucket_by"]:
-            return self._folders
-        touched = {f"_bucket={number}" for (number,) in rows.select(self._bucket).distinct().collect()}
-        return [folder for folder in self._folders if _partition_of(folder) in touched]
-
     def _add(self, rows: DataFrame, batch: int | None) -> DataFrame:
         last_batch = self._record["batch"]
         if None not in (batch, last_batch) and batch - last_batch not in (0, 1):
             raise ValueError(f"batch {batch} cannot follow batch {last_batch} in {self._root.path}")
         if not self.holds(batch):
-            written = self._write_buckets(rows)
+            written = [self._write(rows)]
             batch = last_batch if batch is None else batch
             self._commit(rows.schema, folders=self._folders + written, latest=written, batch=batch)
         return self._scan(self._record["latest"]).drop("_version")
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = self._root.new_folder()
-        rows.write.parquet(f"{self._root.path}/{folder}", partitionBy=list(partition_by))
+        path = f"{self._root.path}/{folder}"
+        if self._record["sort_by"]:
+            write_sorted(rows, path, self._record["sort_by"], partition_by)
+        else:
+            rows.write.parquet(path, partitionBy=list(partition_by))
         return folder
 
-    def _write_partitions(self, rows: DataFrame, column: str) -> list[str]:
-        folder = self._write(rows.hint("rebalance", column), [column])
-        return [f"{folder}/{partition}" for partition in self._root.list_names(f"{folder}/{column}=*")]
-
-    def _write_buckets(self, rows: DataFrame) -> list[str]:
-        if not self._record["bucket_by"]:
-            return [self._write(rows)]
-        return self._write_partitions(rows.withColumn("_bucket", self._bucket), "_bucket")
-
     def _commit(self, schema: StructType, **changes) -> None:
         self._root.commit(self._record | {"schema": schema.jsonValue()} | changes)
 
@@ -111,95 +89,88 @@ class StoredTable(_ParquetFolders):
         """The table as of its latest commit."""
         return self._scan(self._folders).drop("_version")
 
-    def read_earlier(self, near: DataFrame | None = None) -> DataFrame:
-        """The rows that the table held before its latest append, from the buckets that ``near`` falls in."""
-        latest = set(self._record["latest"])
-        return self._scan([folder for folder in self._folders_near(near) if folder not in latest]).drop("_version")
+    def read_earlier(self) -> DataFrame:
+        """The rows that the table held before its latest append."""
+        return self._scan([name for name in self._folders if name not in self._record["latest"]]).drop("_version")
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table, without buckets, and return it as stored."""
-        self._commit(rows.schema, folders=[self._write(rows, partition_by)], bucket_by=[])
+        """Make ``rows`` the whole table and return it as stored."""
+        self._commit(rows.schema, folders=[self._write(rows, partition_by)])
         return self.read()
 
-    def replace_partitions(self, rows: DataFrame, column: str) -> DataFrame:
-        """Replace the partitions of ``column`` that occur in ``rows``, keep the others, and return the table."""
-        written = self._write_partitions(rows, column)
-        replaced = set(map(_partition_of, written))
+    def replace_partitions(self, rows: DataFrame, column: str, emptied: Sequence[object] = ()) -> DataFrame:
+        """Replace the partitions of ``column`` that occur in ``rows`` or among ``emptied``, and return the table."""
+        folder = self._write(rows.hint("rebalance", column), [column])
+        written = [f"{folder}/{partition}" for partition in self._root.list_names(f"{folder}/{column}=*")]
+        replaced = {*map(_partition_of, written), *(f"{column}={value}" for value in emptied)}
         kept = [folder for folder in self._folders if _partition_of(folder) not in replaced]
         self._commit(rows.schema, folders=kept + written)
         return self.read()
 
-    def has_partition(self, column: str, value: object) -> bool:
-        """Whether :meth:`replace_partitions` has stored rows with this value."""
-        return any(name.endswith(f"/{column}={value}") for name in self._folders)
+    def partition_values(self) -> list[str]:
+        """The values, as text, for which :meth:`replace_partitions` has stored rows."""
+        return [_partition_of(folder).partition("=")[2] for folder in self._folders]
 
     def append(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Add ``rows`` and return them as stored."""
         return self._add(rows, batch)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str], batch: int | None = None) -> DataFrame:
-        """Add the rows whose key, which must decide their bucket, is new to the table. Return them as stored."""
+        """Add the rows whose key is new to the table, and return them as stored."""
         if self.exists():
-            rows = rows.join(self._scan(self._folders_near(rows)), list(keys), "left_anti")
+            rows = rows.join(self.read(), list(keys), "left_anti")
         return self._add(rows, batch)
 
 
 class KeyedTable(_ParquetFolders):
     """A table with one row per non-null key, changed by upserts.
 
-    An upsert writes only the changed rows, so its cost follows the change and not the table.
-    Reading lays the changes over the first folder of each bucket.
+    An upsert writes only the changed rows and reads none, so its cost follows the change and not the table.
+    Reading lays the changes over the first folder.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], bucket_by: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], sort_by: Sequence[str] = ()):
         self.keys = list(keys)
-        super().__init__(spark, path, bucket_by)
+        super().__init__(spark, path, sort_by)
 
     def read(self) -> DataFrame:
         """The newest row of every key that has not been removed."""
-        return self._current(self._folders).drop("_removed")
-
-    def lookup(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The table's rows that agree with one of ``rows`` in ``keys``: its bucket columns and any more of its keys."""
-        if not set(self._record["bucket_by"]) <= set(keys):
-            raise ValueError(f"a lookup in {self._root.path} needs the columns {self._record['bucket_by']}")
-        return self._current(self._folders_near(rows), rows.select(*keys).distinct()).drop("_removed")
-
-    def upsert(self, rows: DataFrame, batch: int | None = None, remove: DataFrame | None = None) -> DataFrame:
-        """Insert or replace ``rows`` and drop the other keys in ``remove``; return ``rows`` as stored."""
-        if not self.holds(batch):
-            self._compact_crowded_buckets()
-        changes = rows.withColumn("_removed", F.lit(False))
-        if remove is not None:
-            changes = changes.join(remove.select(*self.keys), self.keys, "full").fillna({"_removed": True})
-        return self._add(changes, batch).where(~F.col("_removed")).drop("_removed")
-
-    def _compact_crowded_buckets(self) -> None:
-        depths = Counter(map(_partition_of, self._folders))
-        kept = [folder for folder in self._folders if depths[_partition_of(folder)] <= MAX_CHANGE_FOLDERS]
-        if crowded := sorted(set(self._folders) - set(kept)):
-            merged = self._current(crowded)
-            self._commit(merged.schema, folders=kept + self._write_buckets(merged))
-
-    def _current(self, folders: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
-        """The folders of whole buckets merged, after they are narrowed to the ``wanted`` keys."""
-
-        def scan(some: Sequence[str]) -> DataFrame:
-            return self._scan(some) if wanted is None else self._scan(some).join(wanted, wanted.columns, "left_semi")
-
-        oldest = {_partition_of(folder): folder for folder in reversed(folders)}
-        rows = scan(list(oldest.values()))
-        if later := [folder for folder in folders if folder != oldest[_partition_of(folder)]]:
-            changes = scan(later)
-            newest = changes if len(later) == len(set(map(_partition_of, later))) else self._newest(changes)
+        rows, later = self._scan(self._folders[:1]), self._folders[1:]
+        if later:
+            changes = self._scan(later)
+            newest = changes if len(later) == 1 else self._newest(changes)
             rows = rows.join(changes, self.keys, "left_anti").unionByName(newest).select(*rows.columns)
-        return rows.where(~F.col("_removed")).drop("_version")
+        return _present(rows)
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows that equal one of ``wanted`` in its columns, which must be among the keys."""
+        return _present(self._newest(lookup(self._scan(self._folders), wanted)))
+
+    def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
+        """Insert or replace ``rows``, and return them as stored. Those flagged ``_removed`` drop their key instead."""
+        if not self.holds(batch) and len(self._folders) > MAX_CHANGE_FOLDERS:
+            self._merge_newest_folders()
+        flagged = rows if "_removed" in rows.columns else rows.withColumn("_removed", F.lit(False))
+        return _present(self._add(flagged, batch))
+
+    def _merge_newest_folders(self) -> None:
+        """Reach back only to folders that the newer ones have caught up with, so that a row is seldom rewritten."""
+        sizes, first = list(map(self._root.size_of, self._folders)), len(self._folders) - 2
+        while first and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        merged = self._newest(self._scan(self._folders[first:])).drop("_version")
+        folder = self._write(merged if first else merged.where(~F.col("_removed")))
+        self._commit(merged.schema, folders=[*self._folders[:first], folder])
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
         return changes.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
 
 
+def _present(newest: DataFrame) -> DataFrame:
+    return newest.where(~F.col("_removed")).drop("_removed", "_version")
+
+
 def open_table(spark: SparkSession, path: str) -> StoredTable | KeyedTable:
     """The table at ``path``, as the kind that it was written as. It need not exist."""
     keys = (VersionedFolder(spark, path).record or {}).get("keys")

@@ -62,13 +62,13 @@ class OutputFolder:
         """The current rows of the named table, of whichever kind."""
         return open_table(self.spark, self.path(name)).read()
 
-    def table(self, name: str, bucket_by: Sequence[str] = ()) -> StoredTable:
+    def table(self, name: str, sort_by: Sequence[str] = ()) -> StoredTable:
         """The named table, which need not exist yet."""
-        return StoredTable(self.spark, self.path(name), bucket_by)
+        return StoredTable(self.spark, self.path(name), sort_by)
 
-    def keyed_table(self, name: str, keys: Sequence[str], bucket_by: Sequence[str] = ()) -> KeyedTable:
+    def keyed_table(self, name: str, keys: Sequence[str], sort_by: Sequence[str] = ()) -> KeyedTable:
         """The named table of upserted rows, which need not exist yet."""
-        return KeyedTable(self.spark, self.path(name), keys, bucket_by)
+        return KeyedTable(self.spark, self.path(name), keys, sort_by)
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the current content of the named table and return them as stored."""

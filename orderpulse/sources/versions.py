@@ -33,6 +33,10 @@ class VersionedFolder:
         """The names of the files and folders that match a glob pattern below this folder."""
         return [status.getPath().getName() for status in self._files.globStatus(self._locate(pattern)) or ()]
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a folder below this one."""
+        return self._files.getContentSummary(self._locate(name)).getLength()
+
     def new_folder(self) -> str:
         """An unused folder name that sorts after those of all earlier commits."""
         return f"_version=v{self._version + 1:09d}-{uuid.uuid4().hex[:8]}"

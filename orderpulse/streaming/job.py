@@ -1,7 +1,7 @@
 """What all streaming jobs share: how they start, resume, and apply each batch exactly once.
 
 Lines are posted up to years late and still have to count, so no job sets a watermark. A job keeps its history
-either in Spark's state store, on disk, or in stored tables of which a batch opens only the buckets that it touches.
+in Spark's state store, on disk, where a batch fetches just its own keys. It writes its tables but never reads them.
 """
 
 from abc import ABC, abstractmethod
@@ -21,6 +21,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Spark refuses some chains of stateful steps because a watermark could drop rows between them. Here there is none.
+_CHAINED_STATE = {"spark.sql.streaming.statefulOperator.checkCorrectness.enabled": "false"}
+
 
 class StreamJob(ABC):
     """A stream that keeps tables in one output folder current. Starting again on that folder resumes it.
@@ -32,12 +35,15 @@ class StreamJob(ABC):
     # Names the job's checkpoint, so that several jobs can share an output folder.
     name: str
 
+    # A plan that ends in an aggregate needs the mode ``update``, and any other one ``append``.
+    output_mode = "update"
+
     def __init__(self, output: OutputFolder):
         self.output = output
 
     @abstractmethod
     def changes(self, *streams: DataFrame) -> DataFrame:
-        """The streaming plan. In update mode it emits the rows that a batch adds or changes."""
+        """The streaming plan, which emits the rows that a batch adds or changes."""
 
     @abstractmethod
     def apply(self, changed: DataFrame, batch: int) -> None:
@@ -53,10 +59,10 @@ class StreamJob(ABC):
         The first start fixes the number of ``state_partitions``, by default the session's shuffle partitions.
         """
         spark = self.output.spark
-        settings = not_yet_chosen(spark, STATE_SETTINGS)
+        settings = not_yet_chosen(spark, STATE_SETTINGS) | _CHAINED_STATE
         if state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-        writer = self.changes(*streams).writeStream.outputMode("update").foreachBatch(self._on_batch)
+        writer = self.changes(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
         if trigger:
             writer = writer.trigger(**trigger)
         # A stream copies the session's settings when it starts, so they need only hold for that moment.

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from orderpulse.functions.dates import utc_date
 from orderpulse.functions.labels import MAX_SILENT_DAYS
 from orderpulse.functions.numeric import exact_mean, money_total, total
-from orderpulse.operators import churn, risk
+from orderpulse.operators import risk
 from orderpulse.operators.dayorders import dated_lines
 from orderpulse.operators.features.grains import CUSTOMER
 from orderpulse.sources.stored import KeyedTable
 from orderpulse.sources.tables import OutputFolder
+from orderpulse.streaming.customer_days import alert_changes, spell_changes
 from orderpulse.streaming.job import StreamJob
 
 DAY_ORDER = ("customer_id", "invoice_date")
@@ -43,7 +44,7 @@ class DayorderTotals(StreamJob):
         return self._totals().read()
 
     def _totals(self) -> KeyedTable:
-        return self.output.keyed_table("dayorder_totals", DAY_ORDER, bucket_by=CUSTOMER)
+        return self.output.keyed_table("dayorder_totals", DAY_ORDER)
 
 
 class CustomerRisk(StreamJob):
@@ -76,26 +77,20 @@ class CustomerRisk(StreamJob):
         return self._scores().read()
 
     def _scores(self) -> KeyedTable:
-        return self.output.keyed_table("customer_risk", CUSTOMER, bucket_by=CUSTOMER)
+        return self.output.keyed_table("customer_risk", CUSTOMER)
 
 
 class ActiveSpells(StreamJob):
     """Keeps each customer's spells of activity in the table ``spells``. A late line can extend or join them."""
 
     name = "active_spells"
+    output_mode = "append"
 
     def changes(self, lines: DataFrame) -> DataFrame:
-        return dated_lines(lines).select(*DAY_ORDER, "price")
+        return spell_changes(lines)
 
     def apply(self, changed: DataFrame, batch: int) -> None:
-        spans = churn.daily_spending(changed).withColumn("spell_end", F.col("invoice_date"))
-        spans = spans.withColumnRenamed("invoice_date", "spell_start")
-        table = self._spells()
-        earlier = None
-        if table.exists():
-            earlier = table.lookup(changed, CUSTOMER)
-            spans = spans.unionByName(earlier)
-        table.upsert(churn.merge_spells(spans), batch, remove=earlier)
+        self._spells().upsert(changed, batch)
 
     def result(self) -> DataFrame:
         """All spells. One has ended in churn once the ledger has run on for too long without it."""
@@ -104,29 +99,23 @@ class ActiveSpells(StreamJob):
         return spells.withColumn("churned", F.datediff(today, "spell_end") > MAX_SILENT_DAYS)
 
     def _spells(self) -> KeyedTable:
-        return self.output.keyed_table("spells", ["customer_id", "spell_start"], bucket_by=CUSTOMER)
+        return self.output.keyed_table("spells", ["customer_id", "spell_start"])
 
 
 class SoftChurnAlerts(StreamJob):
     """Keeps the table ``alerts`` of order days whose spending collapsed, and withdraws those that late lines refute."""
 
     name = "soft_churn_alerts"
+    output_mode = "append"
 
     def changes(self, lines: DataFrame) -> DataFrame:
-        return dated_lines(lines).select(*DAY_ORDER, "price")
+        return alert_changes(lines)
 
     def apply(self, changed: DataFrame, batch: int) -> None:
-        days, table = self.output.keyed_table("daily_spending", DAY_ORDER, bucket_by=CUSTOMER), self._alerts()
-        parts = changed.withColumnRenamed("price", "price_sum")
-        if days.exists():
-            parts = parts.unionByName(days.lookup(changed, DAY_ORDER))
-        days.upsert(parts.groupBy(*DAY_ORDER).agg(money_total("price_sum").alias("price_sum")), batch)
-        flagged = churn.with_soft_churn(days.lookup(changed, CUSTOMER)).where(F.col("churn_soft") == 1)
-        earlier = table.lookup(changed, CUSTOMER) if table.exists() else None
-        table.upsert(flagged.select(*DAY_ORDER, "price_sum", "recent_average"), batch, remove=earlier)
+        self._alerts().upsert(changed, batch)
 
     def result(self) -> DataFrame:
         return self._alerts().read()
 
     def _alerts(self) -> KeyedTable:
-        return self.output.keyed_table("alerts", DAY_ORDER, bucket_by=CUSTOMER)
+        return self.output.keyed_table("alerts", DAY_ORDER)

@@ -1,128 +1,140 @@
 """Streams of ratings: the recommender's affinities and co-occurrences, and the hits of shown recommendations."""
 
+from collections.abc import Iterator
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.functions.dates import SECONDS_PER_DAY, utc_date
-from orderpulse.operators.affinity import USER_ITEM, item_frequencies, time_weight
-from orderpulse.operators.cooccurrence import ITEM_PAIR, count_cooccurrence, with_similarities
-from orderpulse.operators.skew import attach
+from orderpulse.operators.affinity import HALF_LIFE_DAYS, USER_ITEM, time_weight
+from orderpulse.operators.cooccurrence import ITEM_PAIR, MAX_BASKET_ITEMS, count_tile_pairs, with_similarities
+from orderpulse.operators.skew import max_group_rows
 from orderpulse.sources.schemas import RATING_COLUMNS
-from orderpulse.sources.scratch import materialize
 from orderpulse.sources.stored import KeyedTable
 from orderpulse.streaming.job import StreamJob
+from orderpulse.streaming.state import Rows, combine_in_tasks, with_history
 
 # A rating makes a hit if it follows the showing within this many seconds.
 HIT_WINDOW_S = 30 * SECONDS_PER_DAY
 
-USER = ("user_id",)
+# So many half-lives, 42 years, leave a weight well inside the range of a double.
+ERA_S = int(512 * HALF_LIFE_DAYS * SECONDS_PER_DAY)
+
 SHOWING = (*USER_ITEM, "served_at")
-PAIR_PERIOD = (*USER_ITEM, "period")
 
 
 class UserAffinity(StreamJob):
     """Keeps time-decayed user-item affinities in the table ``affinities``.
 
-    A row holds its affinity as of its own time ``as_of_s``. The decay from there to the latest rating
-    is applied on reading, so pairs without new ratings fade without being rewritten.
+    Every rating is decayed to the end of its era, ``as_of_s``, so that a pair's state is a plain sum in any order
+    of arrival. The way from there to the latest rating is applied on reading, so pairs without new ratings fade
+    without being rewritten.
     """
 
     name = "user_affinity"
 
     def changes(self, ratings: DataFrame) -> DataFrame:
-        new = ratings.select(*RATING_COLUMNS).dropDuplicates()
-        return new.select(
-            *USER_ITEM,
-            F.lit(1).cast("bigint").alias("rating_count"),
-            F.col("epoch_s").alias("last_epoch_s"),
-            F.col("rating").alias("affinity"),
-            F.col("epoch_s").alias("as_of_s"),
+        rated_s = F.col("epoch_s")
+        era_end = rated_s - F.pmod(rated_s, F.lit(ERA_S)) + ERA_S
+        pairs = ratings.select(*RATING_COLUMNS).dropDuplicates().groupBy(*USER_ITEM, era_end.alias("as_of_s"))
+        return pairs.agg(
+            F.count("*").alias("rating_count"),
+            F.max(rated_s).alias("last_epoch_s"),
+            F.sum(F.col("rating") * time_weight(era_end, rated_s)).alias("affinity"),
         )
 
     def apply(self, changed: DataFrame, batch: int) -> None:
-        table = self._affinities()
-        parts = changed.unionByName(table.lookup(changed, USER_ITEM)) if table.exists() else changed
-        pairs = _decayed_to_latest(parts).groupBy(*USER_ITEM)
-        merged = pairs.agg(
+        self._affinities().upsert(changed, batch)
+
+    def result(self) -> DataFrame:
+        stored = self._affinities().read()
+        now_s = stored.agg(F.max("last_epoch_s")).scalar()
+        current = stored.withColumn("affinity", F.col("affinity") * time_weight(now_s, F.col("as_of_s")))
+        return current.groupBy(*USER_ITEM).agg(
             F.sum("rating_count").alias("rating_count"),
             F.max("last_epoch_s").alias("last_epoch_s"),
             F.sum("affinity").alias("affinity"),
-            F.max("as_of_s").alias("as_of_s"),
         )
-        table.upsert(merged, batch)
-
-    def result(self) -> DataFrame:
-        return _decayed_to_latest(self._affinities().read()).drop("as_of_s")
 
     def _affinities(self) -> KeyedTable:
-        return self.output.keyed_table("affinities", USER_ITEM, bucket_by=USER)
-
-
-def _decayed_to_latest(rows: DataFrame) -> DataFrame:
-    now_s = F.col("_now_s")
-    timed = rows.withColumn("_now_s", rows.agg(F.max("as_of_s")).scalar())
-    decayed = {"affinity": F.col("affinity") * time_weight(now_s, F.col("as_of_s")), "as_of_s": now_s}
-    return timed.withColumns(decayed).drop("_now_s")
+        return self.output.keyed_table("affinities", [*USER_ITEM, "as_of_s"])
 
 
 class ItemCooccurrence(StreamJob):
-    """Keeps the table ``pair_counts`` by pairing only each user's newly rated items with all of theirs."""
+    """Keeps the table ``pair_counts`` by pairing only each user's newly rated items with all of theirs.
+
+    One state holds every user's items, which the catalogue bounds, and a second one the counts. Between the two, the
+    pairs travel as tiles that are spread over all tasks. An item's pair with itself counts its users.
+    """
 
     name = "item_cooccurrence"
 
     def changes(self, ratings: DataFrame) -> DataFrame:
-        return ratings.select(*USER_ITEM).dropDuplicates()
+        item_type = dict(ratings.dtypes)["item_id"]
+        advance = partial(advance_items, min(MAX_BASKET_ITEMS, max_group_rows(self.output.spark)))
+        tile = f"items array<{item_type}>, leading int, partners_from int"
+        tiles = with_history(combine_in_tasks(ratings, USER_ITEM, {}), "user_id", advance, f"item_id {item_type}", tile)
+        dealt = tiles.withColumn("_lot", F.xxhash64("user_id", "items")).repartition("_lot")
+        return count_tile_pairs(dealt, with_diagonal=True)
 
     def apply(self, changed: DataFrame, batch: int) -> None:
-        members, table = self.output.table("user_items", bucket_by=USER), self._pair_counts()
-        added = members.append(changed, batch)
-        earlier = attach(members.read_earlier(near=added), added.select(*USER).distinct(), USER, "left_semi")
-        histories = added.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-        counts = count_cooccurrence(histories, ["user_id"], is_new=F.col("is_new"))
-        if table.exists():
-            counts = materialize(counts, "added-pairs")
-            counts = counts.unionByName(table.lookup(counts, ITEM_PAIR))
-            counts = counts.groupBy(*ITEM_PAIR).agg(F.sum("cooccurrence").alias("cooccurrence"))
-        table.upsert(counts, batch)
+        self._pair_counts().upsert(changed, batch)
 
     def result(self) -> DataFrame:
         """The pairs with their Jaccard index, derived on reading since one new user changes it for many."""
-        items = item_frequencies(self.output.read("user_items"))
-        return with_similarities(self._pair_counts().read(), items).drop("lift")
+        counts, with_itself = self._pair_counts().read(), F.col("item_id") == F.col("other_item_id")
+        items = counts.where(with_itself).select("item_id", F.col("cooccurrence").alias("frequency"))
+        return with_similarities(counts.where(~with_itself), items).drop("lift")
 
     def _pair_counts(self) -> KeyedTable:
-        return self.output.keyed_table("pair_counts", ITEM_PAIR, bucket_by=["item_id"])
+        return self.output.keyed_table("pair_counts", ITEM_PAIR)
+
+
+def advance_items(piece_items: int, known: Rows, rated: Iterator[tuple]) -> tuple[Rows, Iterator[Rows]]:
+    """A user's items with the newly rated ones in front, and the tiles that pair each of those with all after it."""
+    new = sorted(set(rated).difference(known))
+    items = [item for (item,) in new + known]
+
+    def tiles() -> Iterator[Rows]:
+        for start in range(0, len(new), piece_items):
+            end = min(start + piece_items, len(new))
+            yield [(items[start : end + piece_items], end - start, 0)]
+            for later in range(end + piece_items, len(items), piece_items):
+                yield [(items[start:end] + items[later : later + piece_items], end - start, end - start)]
+
+    return new + known, tiles()
 
 
 class RecommendationHits(StreamJob):
-    """Matches shown recommendations with the ratings that follow them, and appends each to ``hits`` once.
+    """Joins shown recommendations with the ratings that follow them, into the tables ``showings`` and ``hits``.
 
-    Time is cut into periods as long as the hit window, so a showing's window touches two of them and
-    reaches an end of each. A pair's first and last rating per period thus decide every hit, and
-    showings are never paired with single ratings. Either side may arrive first.
+    Both streams stay in the state of an interval join, so either side may arrive first. Time is cut into periods as
+    long as the hit window, and a row meets only those of its own pair and period. A showing's window reaches an end
+    of each of the two periods that it touches, so of a task's ratings only a period's first and last need to join.
     """
 
     name = "recommendation_hits"
+    output_mode = "append"
 
     def changes(self, served: DataFrame, ratings: DataFrame) -> DataFrame:
-        periods = ratings.select(*USER_ITEM, "epoch_s", F.floor(F.col("epoch_s") / HIT_WINDOW_S).alias("period"))
-        return served.select(*SHOWING).unionByName(periods, allowMissingColumns=True)
+        showings, pair_period = combine_in_tasks(served, SHOWING, {}), [*USER_ITEM, "period"]
+        first_period = F.floor(F.unix_seconds("served_at") / HIT_WINDOW_S)
+        windows = showings.withColumn("period", F.explode(F.array(first_period, first_period + 1)))
+
+        rated_s = F.col("epoch_s")
+        periods = ratings.withColumns({"period": F.floor(rated_s / HIT_WINDOW_S), "first": rated_s, "last": rated_s})
+        periods = combine_in_tasks(periods, pair_period, {"first": "min", "last": "max"})
+        extremes = periods.select(*pair_period, F.explode(F.array_distinct(F.array("first", "last"))).alias("epoch_s"))
+
+        delay_micros = rated_s * 1_000_000 - F.unix_micros("served_at")
+        hits = windows.join(extremes, pair_period).where(delay_micros.between(0, HIT_WINDOW_S * 1_000_000))
+        flagged = [rows.select(*SHOWING, F.lit(rows is hits).alias("is_hit")) for rows in (showings, hits)]
+        return DataFrame.unionByName(*flagged).dropDuplicates()
 
     def apply(self, changed: DataFrame, batch: int) -> None:
-        showings, is_showing = self.output.table("showings", bucket_by=USER), F.col("served_at").isNotNull()
-        shown = showings.append_missing(changed.where(is_showing).select(*SHOWING).distinct(), SHOWING, batch)
-        periods = self._with_ratings(changed.where(~is_showing), batch)
-
-        served_s = F.unix_seconds("served_at")
-        first_period = F.floor(served_s / HIT_WINDOW_S)
-        rated = changed.where(~is_showing).select(*USER_ITEM).distinct()
-        touched = attach(showings.read_earlier(near=rated), rated, USER_ITEM, "left_semi").unionByName(shown)
-        windows = touched.withColumn("period", F.explode(F.array(first_period, first_period + 1)))
-        from_s = served_s + (F.col("served_at") > F.timestamp_seconds(served_s)).cast("int")
-        rated_inside = (F.col("last_s") >= from_s) & (F.col("first_s") <= served_s + HIT_WINDOW_S)
-        hits = attach(windows, periods.lookup(changed, USER_ITEM), PAIR_PERIOD, "inner").where(rated_inside)
-        hits = materialize(hits.select(*SHOWING).distinct(), "batch-hits")
-        self.output.table("hits", bucket_by=USER).append_missing(hits, SHOWING, batch)
+        self.output.table("showings").append(changed.where("NOT is_hit").select(*SHOWING), batch)
+        self.output.table("hits").append(changed.where("is_hit").select(*SHOWING), batch)
 
     def result(self) -> DataFrame:
         """Showings, hits and their quotient per UTC day of showing."""
@@ -133,13 +145,3 @@ class RecommendationHits(StreamJob):
             .agg(F.count_if(F.col("_hit").isNull()).alias("showing_count"), F.count("_hit").alias("hit_count"))
             .withColumn("hit_rate", F.col("hit_count") / F.col("showing_count"))
         )
-
-    def _with_ratings(self, ratings: DataFrame, batch: int) -> KeyedTable:
-        """The table of each pair's first and last rating per period, once it includes these."""
-        periods = self.output.keyed_table("rating_periods", PAIR_PERIOD, bucket_by=USER)
-        parts = ratings.select(*PAIR_PERIOD, F.col("epoch_s").alias("first_s"), F.col("epoch_s").alias("last_s"))
-        if periods.exists():
-            parts = parts.unionByName(periods.lookup(ratings, PAIR_PERIOD))
-        extremes = [F.min("first_s").alias("first_s"), F.max("last_s").alias("last_s")]
-        periods.upsert(parts.groupBy(*PAIR_PERIOD).agg(*extremes), batch)
-        return periods

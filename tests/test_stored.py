@@ -11,7 +11,6 @@ from orderpulse.sources import stored
 from orderpulse.sources.scratch import materialize, scratch_scope, shared_folder
 from orderpulse.sources.stored import KeyedTable, StoredTable
 from orderpulse.sources.versions import VersionedFolder
-from tests.buckets import opened_buckets
 from tests.comparing import rows_of
 from tests.stopping import Stopped, stop
 
@@ -66,28 +65,27 @@ def test_upserts_and_removals_survive_compaction(spark, tmp_path, rows, monkeypa
     table, expected = KeyedTable(spark, tmp_path, ["key"]), {}
     for batch, (changed, removed) in enumerate([([1, 2, 3], []), ([2], [2, 3]), ([3, 4], [1]), ([4], []), ([], [2])]):
         changes = {key: f"batch {batch}" for key in changed}
-        table.upsert(rows(*changes.items()), batch, remove=rows(*((key, None) for key in removed)))
+        flagged = rows(*(dict.fromkeys(removed) | changes).items()).withColumn("_removed", F.isnull("value"))
+        table.upsert(flagged, batch)
         expected = {key: value for key, value in expected.items() if key not in removed} | changes
         assert dict(rows_of(table.read())) == expected
-    assert len(VersionedFolder(spark, tmp_path).record["folders"]) == 3
+        assert len(VersionedFolder(spark, tmp_path).record["folders"]) <= 3
     assert dict(rows_of(stored.open_table(spark, tmp_path).read())) == expected
     with pytest.raises(ValueError, match="has the keys"):
         StoredTable(spark, tmp_path)
 
 
-def test_only_touched_buckets_are_read_and_compacted(spark, tmp_path, rows, configure, monkeypatch):
+def test_small_changes_are_merged_without_the_large_first_folder(spark, tmp_path, rows, monkeypatch):
     monkeypatch.setattr(stored, "MAX_CHANGE_FOLDERS", 2)
-    configure({stored.TABLE_BUCKETS_SETTING: 4})
-    KeyedTable(spark, tmp_path, ["key"], bucket_by=["key"]).upsert(rows(*((key, "first") for key in range(30))))
-    configure({stored.TABLE_BUCKETS_SETTING: 7})
-    table = KeyedTable(spark, tmp_path, ["key"])
-    with opened_buckets() as opened:
-        for value in "abc":
-            table.upsert(rows((5, value)))
-            assert rows_of(table.lookup(rows((5, None)), ["key"])) == [(5, value)]
-    assert list(map(len, opened.values())) == [1]
-    assert len(VersionedFolder(spark, tmp_path).record["folders"]) == 5
-    assert dict(rows_of(table.read())) == dict.fromkeys(range(30), "first") | {5: "c"}
+    KeyedTable(spark, tmp_path, ["key"], sort_by=["key"]).upsert(rows(*((key, "first") for key in range(5000))))
+    table, first_folder = KeyedTable(spark, tmp_path, ["key"]), VersionedFolder(spark, tmp_path).record["folders"][0]
+    table.upsert(rows((6, None)).withColumn("_removed", F.lit(True)))
+    for value in "abc":
+        table.upsert(rows((5, value)))
+        assert rows_of(table.lookup(rows((5, None), (6, None)).select("key"))) == [(5, value)]
+    folders = VersionedFolder(spark, tmp_path).record["folders"]
+    assert folders[0] == first_folder and len(folders) == 3
+    assert dict(rows_of(table.read())) == {key: "first" for key in range(5000) if key != 6} | {5: "c"}
 
 
 def test_a_scratch_scope_removes_only_its_own_tables(spark, rows):
