@@ -8,7 +8,7 @@ import inspect
 import json
 import typing
 from collections.abc import Callable, Sequence
-from types import ModuleType
+from types import ModuleType, UnionType
 
 from pyspark.sql import DataFrame
 
@@ -115,4 +115,6 @@ def _option(parameter: inspect.Parameter) -> dict:
         return option | {"type": json.loads} | _JSON
     if container is collections.abc.Sequence:
         kind, option = typing.get_args(kind)[0], option | {"nargs": "+"}
+    if isinstance(kind, UnionType):
+        kind = typing.get_args(kind)[0]
     return option | {"type": dt.date.fromisoformat if kind is dt.date else kind}

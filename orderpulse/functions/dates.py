@@ -1,6 +1,7 @@
 """Calendar arithmetic that does not depend on the session's time zone or locale."""
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,6 +40,17 @@ def elapsed_days(later_micros: Column, earlier_micros: Column) -> Column:
     return F.call_function("div", later_micros - earlier_micros, F.lit(MICROS_PER_DAY)).cast("int")
 
 
+def utc_wall_time(timestamp: Column) -> Column:
+    """What a clock in UTC shows at an instant, as a time without a zone."""
+    seconds = F.unix_micros(timestamp).cast("decimal(19,0)") * Decimal("0.000001")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'") + seconds.cast("interval second")
+
+
+def days_between(later: Column, earlier: Column) -> Column:
+    """The whole days between two dates, or the whole periods of 24 hours between two times without a zone."""
+    return F.extract(F.lit("DAY"), later - earlier)
+
+
 def utc_hour(timestamp: Column) -> Column:
     """The UTC hour of a timestamp, 0 to 23."""
     return F.floor(F.pmod(F.unix_seconds(timestamp), F.lit(SECONDS_PER_DAY)) / 3600).cast("int")

@@ -77,7 +77,7 @@ def clip(value: Column, low: float, high: float) -> Column:
     return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
 
 
-def min_max_scaled(value: Column, low: float | None, high: float | None) -> Column:
+def min_max_scaled(value: Column, low: Column | float | None, high: Column | float | None) -> Column:
     """The value's place between the column's extremes, from 0 to just under 1. Null counts as the lowest."""
     if low is None or high is None:
         return F.lit(0.0)

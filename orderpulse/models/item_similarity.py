@@ -5,11 +5,12 @@ from dataclasses import asdict, dataclass, replace
 from functools import cached_property, reduce
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.models.saving import saved_model, saving_model
 from orderpulse.operators.affinity import HALF_LIFE_DAYS, item_frequencies, user_affinity
+from orderpulse.operators.blocked_scoring import BlockScorer
 from orderpulse.operators.cooccurrence import (
     ITEM_PAIR,
     SIMILARITIES,
@@ -20,9 +21,10 @@ from orderpulse.operators.cooccurrence import (
 )
 from orderpulse.operators.metrics import ranking_metrics
 from orderpulse.operators.rough_scoring import Pruning, rough_best_items
-from orderpulse.operators.scoring import Scorer, choose_scorer
+from orderpulse.operators.scaling import Extremes, extremes_of
+from orderpulse.operators.scoring import MatrixScorer, Scorer, max_matrix_items
 from orderpulse.operators.skew import attach
-from orderpulse.sources.scratch import scratch_path, write_and_read
+from orderpulse.sources.scratch import scratch_path, write_and_read, write_observed
 
 LIST_LENGTH = 10
 
@@ -48,46 +50,64 @@ class RecommenderSettings:
 DEFAULT_SETTINGS = RecommenderSettings()
 
 
+def normalised_score(low: Column, high: Column) -> Column:
+    """A list entry's ``score``, mapped from the range that the extreme affinities would span onto their own."""
+    floor, ceiling = low * F.col("unit_min"), high * F.col("unit_max")
+    return low + F.try_divide(F.col("score") - floor, ceiling - floor) * (high - low)
+
+
 @dataclass(frozen=True)
 class ItemRecommender:
     """A fitted model: three Parquet tables and the settings.
 
     ``affinity`` has a row per user and item, ``items`` each item's number of users, and ``pairs`` the
-    similarities of every item with the larger items that share a user with it.
+    similarities of every item with the larger items that share a user with it. The number of items
+    and the ``extremes`` of both kinds of affinity are noted while those tables are written.
     """
 
     settings: RecommenderSettings
     affinity: DataFrame
     items: DataFrame
     pairs: DataFrame
+    item_count: int
+    extremes: Extremes
 
     @classmethod
     def fit(
         cls, ratings: DataFrame, settings: RecommenderSettings = DEFAULT_SETTINGS, path: str | None = None
     ) -> "ItemRecommender":
         """Fit on the distinct ratings and save the model at ``path``, or else in the shared scratch folder."""
-        spark = ratings.sparkSession
-        with saving_model(spark, path or scratch_path(spark, "recommender"), KIND, asdict(settings)) as folder:
-            affinity = write_and_read(user_affinity(ratings, settings.half_life_days), f"{folder}/affinity")
-            items = write_and_read(item_frequencies(affinity), f"{folder}/items")
-            pairs = with_similarities(count_cooccurrence(affinity, ["user_id"], item_count=items.count()), items)
-            return cls(settings, affinity, items, write_and_read(pairs, f"{folder}/pairs"))
+        spark, saved = ratings.sparkSession, {"settings": asdict(settings)}
+        ends = extremes_of({name: F.col(name) for name in ("affinity", "latest_rating")})
+        with saving_model(spark, path or scratch_path(spark, "recommender"), KIND, saved) as folder:
+            affinity = user_affinity(ratings, settings.half_life_days)
+            affinity, extremes = write_observed(affinity, f"{folder}/affinity", ends)
+            items, counted = write_observed(item_frequencies(affinity), f"{folder}/items", {"items": F.count("*")})
+            saved |= {"item_count": counted["items"], "extremes": extremes}
+            pairs = with_similarities(count_cooccurrence(affinity, ["user_id"], item_count=counted["items"]), items)
+            return cls(settings, affinity, items, write_and_read(pairs, f"{folder}/pairs"), counted["items"], extremes)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "ItemRecommender":
         """The model saved at ``path``. Raises ``ModelNotFittedError`` if there is none."""
-        folder, settings = saved_model(spark, path, KIND)
+        folder, saved = saved_model(spark, path, KIND)
         tables = (spark.read.parquet(f"{folder}/{name}") for name in ("affinity", "items", "pairs"))
-        return cls(RecommenderSettings(**settings), *tables)
+        return cls(RecommenderSettings(**saved["settings"]), *tables, saved["item_count"], saved["extremes"])
 
     def similarities(self) -> DataFrame:
         """The symmetric item-to-item table, each item's pair with itself included."""
         return both_directions(self.pairs).unionByName(self_pairs(self.items))
 
+    def links(self) -> DataFrame:
+        """The chosen ``similarity`` of every item with itself and with the larger items."""
+        measure = F.col(self.settings.similarity).cast("double").alias("similarity")
+        return self.pairs.unionByName(self_pairs(self.items)).select(*ITEM_PAIR, measure)
+
     @cached_property
     def scorer(self) -> Scorer:
         """Scores any affinities for this model's items by its similarity measure."""
-        return choose_scorer(self._links(self.pairs), self.items, symmetric=True)
+        route = MatrixScorer if self.item_count <= max_matrix_items(self.items.sparkSession) else BlockScorer
+        return route(self.links(), self.items, symmetric=True)
 
     def recommend(self, users: DataFrame | None = None, k: int = LIST_LENGTH) -> DataFrame:
         """Up to ``k`` unseen items with ``rank`` and ``prediction``, for all users or each ``user_id`` of ``users``.
@@ -98,9 +118,8 @@ class ItemRecommender:
         best = self.scorer.best_items(self._weights(users), k, unit_range=self.settings.normalize)
         prediction = F.col("score")
         if self.settings.normalize:
-            low, high = map(F.lit, self._weights().agg(F.min("affinity"), F.max("affinity")).first())
-            floor, ceiling = low * F.col("unit_min"), high * F.col("unit_max")
-            prediction = low + F.try_divide(prediction - floor, ceiling - floor) * (high - low)
+            low, high = self.extremes["affinity" if self.settings.time_decay else "latest_rating"]
+            prediction = normalised_score(F.lit(low), F.lit(high))
         return best.select("user_id", "rank", "item_id", prediction.alias("prediction"))
 
     def recommend_roughly(self, k: int = LIST_LENGTH, pruning: Pruning = Pruning()) -> DataFrame:
@@ -133,10 +152,6 @@ class ItemRecommender:
     def _with(self, **settings) -> "ItemRecommender":
         return replace(self, settings=replace(self.settings, **settings))
 
-    def _links(self, pairs: DataFrame) -> DataFrame:
-        measure = F.col(self.settings.similarity).cast("double").alias("similarity")
-        return pairs.unionByName(self_pairs(self.items)).select(*ITEM_PAIR, measure)
-
     def _weights(self, users: DataFrame | None = None) -> DataFrame:
         weights = self.affinity
         if not self.settings.time_decay:

@@ -14,7 +14,10 @@ class ModelNotFittedError(RuntimeError):
 
 @contextmanager
 def saving_model(spark: SparkSession, path: str, kind: str, parameters: Mapping) -> Iterator[str]:
-    """Yield a fresh folder for a model's files. It becomes the model at ``path`` if the block succeeds."""
+    """Yield a fresh folder for a model's files. If the block succeeds, it becomes the model at ``path``.
+
+    ``parameters`` are read only then, so the block may add to them.
+    """
     root = VersionedFolder(spark, path)
     folder = root.new_folder()
     yield f"{root.path}/{folder}"

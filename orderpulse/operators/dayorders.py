@@ -5,19 +5,19 @@ small however many lines that customer has.
 """
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderpulse.functions.numeric import exact_mean, nan_to_null, total
+from orderpulse.functions.numeric import nan_to_null
 from orderpulse.operators.medians import aggregate_small_groups, aggregate_with_medians
-from orderpulse.operators.skew import attach, nested_heavy_groups, per_group
+from orderpulse.operators.skew import attach, heavy_flag, per_group
+from orderpulse.operators.statistics import COUNTS, NAMED_STATISTICS, Statistic
 
 MEASURES = ("price", "quantity", "margin")
 STATISTICS = ("mean", "sum", "max", "min", "median")
 
-_AGGREGATES = {"mean": exact_mean, "sum": total, "max": F.max, "min": F.min}
-
 
 def dated_lines(lines: DataFrame, customer: str = "customer_id", date: str = "invoice_date") -> DataFrame:
     """The lines that belong to a day-order: those with a customer and a date."""
@@ -37,55 +37,60 @@ def order_gap(customer: str = "customer_id", date: str = "invoice_date") -> Colu
 def dayorder_features(
     lines: DataFrame,
     measures: Sequence[str] = MEASURES,
-    statistics: Sequence[str] = STATISTICS,
+    statistics: Sequence[str | Statistic] = STATISTICS,
     *,
     customer: str = "customer_id",
     date: str = "invoice_date",
     line_order: str = "line_id",
     carry: Sequence[str] | None = None,
+    suffix: str = "_per_dayorder",
 ) -> DataFrame:
     """Condense lines to one row per day-order.
 
-    For every measure and statistic, ``<measure>_<statistic>_per_dayorder`` holds the day's value and
+    For every measure and statistic, ``<measure>_<statistic><suffix>`` holds the day's value and
     ``<measure>_<statistic>_difference`` its change since the customer's previous day-order.
     ``time_difference`` holds the days in between. The ``carry`` columns, by default all the others,
-    come from the day's last line by ``line_order``.
+    come from the day's last line by ``line_order``. Any other key may take the customer's place.
+
+    A statistic is ``median``, one of ``NAMED_STATISTICS``, or a :class:`Statistic` of the caller's own.
     """
-    if unknown := [name for name in statistics if name not in STATISTICS]:
-        raise ValueError(f"unknown statistics {unknown}; choose from {STATISTICS}")
-    keys = [customer, date]
-    carry = [name for name in lines.columns if name not in keys] if carry is None else carry
-    types = dict(lines.dtypes)
+    known, types = [*NAMED_STATISTICS, "median"], dict(lines.dtypes)
+    if unknown := [name for name in statistics if isinstance(name, str) and name not in known]:
+        raise ValueError(f"unknown statistics {unknown}; choose from {known}")
     if types.get(date) != "date":
         raise ValueError(f"{date} must be a column of dates")
-    values = {f"_{name}": _measured(name, types[name]) for name in measures}
-    wanted = {f"{measure}_{statistic}": (f"_{measure}", statistic) for measure in measures for statistic in statistics}
+    keys, history = [customer, date], Window.partitionBy(customer).orderBy(date)
+    carry = lines.drop(*keys, heavy_flag([customer])).columns if carry is None else carry
+    chosen = {getattr(each, "name", each): each for each in statistics}
+
+    aggregates, medians, features = [F.max_by(name, line_order).alias(name) for name in carry], {}, []
+    for measure, (kind, statistic) in product(measures, chosen.items()):
+        name, result_type = f"{measure}_{kind}", "bigint" if kind in COUNTS else "double"
+        if statistic == "median":
+            medians[name] = f"_{measure}"
+        else:
+            statistic = NAMED_STATISTICS[kind] if isinstance(statistic, str) else statistic
+            aggregates.append(statistic.of(F.col(f"_{measure}"), F.col(line_order)).alias(name))
+        features.append(F.col(name).cast(result_type).alias(f"{name}{suffix}"))
+        features.append((F.col(name) - F.lag(name).over(history)).cast(result_type).alias(f"{name}_difference"))
 
-    aggregates = [F.max_by(name, line_order).alias(name) for name in carry]
-    aggregates += [_AGGREGATES[kind](value).alias(name) for name, (value, kind) in wanted.items() if kind != "median"]
-    medians = {name: value for name, (value, kind) in wanted.items() if kind == "median"}
-
-    history = Window.partitionBy(customer).orderBy(date)
-    features = []
-    for name in wanted:
-        features.append(F.col(name).cast("double").alias(f"{name}_per_dayorder"))
-        features.append((F.col(name) - F.lag(name).over(history)).cast("double").alias(f"{name}_difference"))
     columns = [*keys, *carry, *features, order_gap(customer, date).alias("time_difference")]
-    lines = dated_lines(lines, customer, date)
-    heavy_customers, heavy_days = nested_heavy_groups(lines, [customer], date)
+    values = {f"_{name}": _measured(name, types[name]) for name in measures}
+    lines = dated_lines(lines, customer, date).withColumns(values)
+    if not medians:
+        return lines.groupBy(*keys).agg(*aggregates).select(*columns)
     return per_group(
-        lines.withColumns(values),
+        lines,
         [customer],
         lambda ordinary: aggregate_small_groups(ordinary, keys, aggregates, medians).select(*columns),
-        lambda heavy: aggregate_with_medians(heavy, keys, aggregates, medians, heavy_days).select(*columns),
-        heavy_customers,
+        lambda heavy: aggregate_with_medians(heavy, keys, aggregates, medians).select(*columns),
     )
 
 
 def with_dayorder_features(
     lines: DataFrame,
     measures: Sequence[str] = MEASURES,
-    statistics: Sequence[str] = STATISTICS,
+    statistics: Sequence[str | Statistic] = STATISTICS,
     *,
     customer: str = "customer_id",
     date: str = "invoice_date",

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderpulse.operators.scans import LAST, before, scan
+from orderpulse.operators.skew import heavy_flag
+
 CUSTOMER = ("customer_id",)
 PRODUCT = ("product_id",)
 PAIR = ("customer_id", "product_id")
@@ -16,9 +19,15 @@ def is_purchase() -> Column:
     return F.col("customer_id").isNotNull() & F.col("product_id").isNotNull() & F.col("invoice_date").isNotNull()
 
 
+def has_time_of_day(lines: DataFrame) -> bool:
+    """Whether ``invoice_date`` holds times without a zone in place of dates."""
+    return dict(lines.dtypes)["invoice_date"] == "timestamp_ntz"
+
+
 def purchases(lines: DataFrame, *columns: str) -> DataFrame:
     """The lines that are purchases, with their order, their product and the given further columns."""
-    return lines.where(is_purchase()).select(*ORDER, "product_id", *columns)
+    layout = {heavy_flag(CUSTOMER)}.intersection(lines.columns)
+    return lines.where(is_purchase()).select(*ORDER, "product_id", *columns, *layout)
 
 
 def pair_totals(lines: DataFrame, *aggregates: Column) -> DataFrame:
@@ -37,6 +46,13 @@ def pair_totals(lines: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def buying_days(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key and date, with the key's ``previous_date``. The calendar bounds a key's rows."""
-    previous = F.lag("invoice_date").over(Window.partitionBy(*keys).orderBy("invoice_date"))
-    return lines.select(*keys, "invoice_date").distinct().withColumn("previous_date", previous)
+    """One row per key and date, with the key's ``previous_date``.
+
+    The calendar bounds a key's dates. Times of day have no such bound, so those of a heavy key are cut into ranges.
+    """
+    times = lines.select(*keys, "invoice_date")
+    if has_time_of_day(lines):
+        previous = {"previous_date": before(LAST, "invoice_date")}
+        return scan(times, keys, ["invoice_date"], previous, condense=DataFrame.distinct)
+    by_date = Window.partitionBy(*keys).orderBy("invoice_date")
+    return times.distinct().withColumn("previous_date", F.lag("invoice_date").over(by_date))

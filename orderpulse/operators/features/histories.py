@@ -13,7 +13,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderpulse.operators.features.grains import buying_days
+from orderpulse.functions.dates import epoch_micros
+from orderpulse.operators.features.grains import buying_days, has_time_of_day
 from orderpulse.operators.medians import aggregate_with_medians
 from orderpulse.operators.ordering import number_in_ranges
 from orderpulse.operators.skew import HeavyGroups, attach, per_group
@@ -57,17 +58,19 @@ def for_histories(
     lines: DataFrame, keys: Sequence[str], compute: Callable[[Histories], DataFrame], heavy: HeavyGroups | None = None
 ) -> DataFrame:
     """Apply ``compute`` to the histories that ``keys`` form. It must treat each history on its own."""
+    time = F.col("invoice_date")
+    counted = epoch_micros(time, "timestamp_ntz") if has_time_of_day(lines) else F.unix_date(time)
     return per_group(
         lines,
         keys,
-        lambda ordinary: compute(GatheredHistories(ordinary.withColumn("_day", F.unix_date("invoice_date")))),
+        lambda ordinary: compute(GatheredHistories(ordinary.withColumn("_day", counted))),
         lambda large: compute(ScatteredHistories(materialize(large, "heavy-histories"))),
         heavy,
     )
 
 
 class GatheredHistories(Histories):
-    """Histories that each lie in one task. The rows carry their date as the whole number ``_day``."""
+    """Histories that each lie in one task. The rows carry their date or time as the whole number ``_day``."""
 
     def __init__(self, rows: DataFrame):
         self._rows = rows

@@ -2,7 +2,7 @@
 
 Exact scoring multiplies all of a user's items by the whole catalogue. Here a few of them are multiplied by short
 lists. The lists grow with the catalogue and not with its square, so they can be broadcast for a catalogue many times
-larger. Beyond that, joins give the same rows.
+larger. Beyond that, a product in tiles gives the same rows.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from orderpulse.functions.numeric import settled
 from orderpulse.operators.arrays import BLOCK_CELLS, TIE_MARGIN, Ranked, best_members, list_layout, slices_by_cost
+from orderpulse.operators.blocked_scoring import BlockScorer
 from orderpulse.operators.cooccurrence import ITEM_PAIR, nearest_items
-from orderpulse.operators.scoring import JoinScorer, as_matrix, max_matrix_items, sorted_catalogue
+from orderpulse.operators.scoring import as_matrix, max_matrix_items, sorted_catalogue
 from orderpulse.operators.skew import attach
 from orderpulse.sources.scratch import materialize
 
@@ -52,7 +53,7 @@ def rough_best_items(pairs: DataFrame, items: DataFrame, affinity: DataFrame, k:
     """Each user's ``k`` best unseen items with ``rank`` and ``score``. ``pairs`` lists each ``similarity`` once."""
     spark, item_count = items.sparkSession, items.count()
     if item_count * pruning.neighbours > max_matrix_items(spark) ** 2:
-        return _by_joins(pairs, items, affinity, k, pruning)
+        return _in_tiles(pairs, items, affinity, k, pruning)
     model = spark.sparkContext.broadcast(_neighbourhoods(pairs, sorted_catalogue(items), pruning.neighbours))
     profiles = affinity.groupBy("user_id").agg(F.collect_list(F.struct("item_id", "affinity")).alias("profile"))
     types = dict(affinity.dtypes)
@@ -60,9 +61,9 @@ def rough_best_items(pairs: DataFrame, items: DataFrame, affinity: DataFrame, k:
     return profiles.mapInArrow(partial(_pick_items, model=model, k=k, faded=pruning.faded), schema)
 
 
-def _by_joins(pairs: DataFrame, items: DataFrame, affinity: DataFrame, k: int, pruning: Pruning) -> DataFrame:
+def _in_tiles(pairs: DataFrame, items: DataFrame, affinity: DataFrame, k: int, pruning: Pruning) -> DataFrame:
     links = materialize(nearest_items(pairs, pruning.neighbours, "similarity").drop("rank"), "neighbours")
-    scorer = JoinScorer(links, items, symmetric=False)
+    scorer = BlockScorer(links, items, symmetric=False)
     highest = affinity.groupBy("user_id").agg(F.max("affinity").alias("_highest"))
     strong = F.when(F.col("affinity") > pruning.faded * F.col("_highest"), F.col("affinity")).otherwise(0.0)
     favourites = attach(affinity, highest, ["user_id"]).withColumn("affinity", strong)

@@ -1,14 +1,39 @@
-"""Scaling columns between their extremes over a whole table."""
+"""Scaling columns between their extremes over a whole table, or over each of its groups."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.functions.numeric import min_max_scaled
+from orderpulse.operators.skew import attach
+from orderpulse.sources.scratch import materialize, scratch_path, write_observed
 
+# For each name, the lowest and the highest value.
+Extremes = Mapping[str, Sequence[float | None]]
 
-def with_min_max_scaled(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
-    """Add the named values, each scaled from 0 to 1. One pass finds all extremes, which then enter as constants."""
-    extremes = rows.agg(*(F.array(F.min(value), F.max(value)) for value in values.values())).first()
-    return rows.withColumns({name: min_max_scaled(values[name], *ends) for name, ends in zip(values, extremes)})
+
+def extremes_of(values: Mapping[str, Column]) -> dict[str, Column]:
+    """Aggregates for the extremes of the named values. They can be observed on a write that happens anyway."""
+    return {name: F.array(F.min(value), F.max(value)) for name, value in values.items()}
+
+
+def with_min_max_scaled(rows: DataFrame, values: Mapping[str, Column], extremes: Extremes | None = None) -> DataFrame:
+    """Add the named values, each scaled from 0 to 1. Unless the extremes are known, one pass finds them all."""
+    extremes = extremes or dict(zip(values, rows.agg(*extremes_of(values).values()).first()))
+    return rows.withColumns({name: min_max_scaled(value, *extremes[name]) for name, value in values.items()})
+
+
+def stored_with_scaled(rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
+    """Store the rows and add the scaled values. The write itself finds the extremes, so no pass is spent on them."""
+    stored, extremes = write_observed(rows, scratch_path(rows.sparkSession, "scaled"), extremes_of(values))
+    return with_min_max_scaled(stored, values, extremes)
+
+
+def with_scaled_per_group(rows: DataFrame, values: Mapping[str, Column], keys: Sequence[str]) -> DataFrame:
+    """Add the named values, each scaled from 0 to 1 between the extremes of the row's own group."""
+    ends = F.struct(*(both.alias(name) for name, both in extremes_of(values).items()))
+    extremes = materialize(rows.groupBy(*keys).agg(ends.alias("_ends")), "extremes")
+    own = F.col("_ends")
+    scaled = {name: min_max_scaled(value, own[name][0], own[name][1]) for name, value in values.items()}
+    return attach(rows, extremes, keys).withColumns(scaled).drop("_ends")

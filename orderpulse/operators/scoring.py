@@ -1,20 +1,19 @@
 """Scoring: an item's score for a user sums, over the user's items, affinity times similarity.
 
 Two routes give the same rows. If the catalogue is measured to be small, its similarity matrix is
-broadcast and every task scores its own users, so only the winners are ever written. Otherwise
-affinities are joined to similarities and summed, which needs no memory per item.
+broadcast and every task scores its own users, so only the winners are ever written. A larger one
+is multiplied in tiles by ``blocked_scoring``.
 """
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.functions.numeric import settled
@@ -27,22 +26,19 @@ from orderpulse.operators.arrays import (
     list_layout,
     slices_by_cost,
 )
-from orderpulse.operators.cooccurrence import ITEM_PAIR, both_directions
+from orderpulse.operators.cooccurrence import ITEM_PAIR
 from orderpulse.operators.ordering import top_k
-from orderpulse.operators.skew import attach, max_group_rows, spread
 
 MAX_MATRIX_ITEMS_SETTING = "spark.orderpulse.maxMatrixItems"
 
 # The square of this many items, in doubles, is 72 MB.
 DEFAULT_MAX_MATRIX_ITEMS = 3000
 
-# On the join route, an item's users are divided into shares of this size.
-USERS_PER_SHARE = 10_000
-
 
 class Scorer(ABC):
     """Ranks by score. Only unseen items with a positive score are candidates, and ties go to the smaller id.
 
+    ``similarity`` leads from ``item_id`` to ``other_item_id``; if ``symmetric``, it lists each pair only once.
     ``affinity`` has one row per user and seen item. An affinity of 0 marks the item as seen and costs no work.
     """
 
@@ -69,67 +65,6 @@ def max_matrix_items(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_MATRIX_ITEMS_SETTING, str(DEFAULT_MAX_MATRIX_ITEMS)))
 
 
-def choose_scorer(similarity: DataFrame, items: DataFrame, *, symmetric: bool) -> Scorer:
-    """Pick the route by counting the catalogue.
-
-    ``items`` has every ``item_id`` with its ``frequency``. ``similarity`` leads from ``item_id`` to
-    ``other_item_id``; if ``symmetric``, it lists each pair only once.
-    """
-    route = MatrixScorer if items.count() <= max_matrix_items(items.sparkSession) else JoinScorer
-    return route(similarity, items, symmetric=symmetric)
-
-
-class JoinScorer(Scorer):
-    """Scores by a join, for catalogues of any size.
-
-    Items are salted by their ``frequency`` among the users to be scored, so a popular one spreads over many tasks.
-    """
-
-    def __init__(self, similarity: DataFrame, items: DataFrame, *, symmetric: bool):
-        if symmetric:
-            own = F.col("item_id") == F.col("other_item_id")
-            similarity = both_directions(similarity.where(~own)).unionByName(similarity.where(own))
-        share_size = min(USERS_PER_SHARE, max_group_rows(items.sparkSession))
-        self._shares = items.select("item_id", F.ceil(F.col("frequency") / share_size).alias("_shares"))
-        every_share = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
-        self._links = attach(similarity, self._shares, ["item_id"], "inner").withColumn("_share", every_share)
-
-    def best_items(self, affinity: DataFrame, k: int, by: Sequence[str] = (), unit_range: bool = False) -> DataFrame:
-        owner = [*by, "user_id"]
-        scores, figures = self._scores(affinity, owner, unit_range), ["score"]
-        if unit_range:
-            # The catalogue bounds a user's scores.
-            own = Window.partitionBy(*owner)
-            unreached_score = F.when(F.count("*").over(own) < self._shares.count(), 0.0)
-            lowest, highest = F.least(F.min("_unit").over(own), unreached_score), F.max("_unit").over(own)
-            scores = scores.withColumns({"unit_min": lowest, "unit_max": highest})
-            figures += ["unit_min", "unit_max"]
-        best = top_k(_unseen(scores, affinity, owner), owner, [F.desc("score"), "item_id"], k)
-        return best.select(*owner, "rank", "item_id", *figures)
-
-    def _contenders(self, affinity: DataFrame, k: int) -> DataFrame:
-        return _unseen(self._scores(affinity, ["user_id"], with_units=False), affinity, ["user_id"])
-
-    def _scores(self, affinity: DataFrame, owner: list[str], with_units: bool) -> DataFrame:
-        """One join sums the ``score`` and, on request, the ``_unit`` score of every item that an owner reaches."""
-        weights = {"score": "affinity", "_unit": "unit_affinity"} if with_units else {"score": "affinity"}
-        weighted = reduce(or_, (F.col(weight) != 0 for weight in weights.values()))
-        salted = attach(affinity.where(weighted), self._shares, ["item_id"])
-        salted = salted.withColumn("_share", F.pmod(F.xxhash64(*owner), F.col("_shares")))
-        keys = ["item_id", "_share"]
-        return (
-            spread(salted, keys)
-            .join(spread(self._links, keys), keys)
-            .groupBy(*owner, F.col("other_item_id").alias("item_id"))
-            .agg(*(F.sum(F.col(weight) * F.col("similarity")).alias(name) for name, weight in weights.items()))
-        )
-
-
-def _unseen(scores: DataFrame, affinity: DataFrame, owner: list[str]) -> DataFrame:
-    scores = scores.withColumn("score", settled(F.col("score")))
-    return scores.where(F.col("score") > 0).join(affinity, [*owner, "item_id"], "left_anti")
-
-
 class MatrixScorer(Scorer):
     """Scores inside Arrow tasks against a broadcast matrix. The checked catalogue also bounds a user's items."""
 
@@ -143,13 +78,13 @@ class MatrixScorer(Scorer):
         numbers = ["score", "unit_min", "unit_max"] if unit_range else ["score"]
         types = dict(affinity.dtypes) | {"rank": "int"} | dict.fromkeys(numbers, "double")
         schema = ", ".join(f"{name} {types[name]}" for name in [*owner, "rank", "item_id", *numbers])
-        profiles = _profiles(affinity, owner, ["affinity", "unit_affinity"] if unit_range else ["affinity"])
+        profiles = user_profiles(affinity, owner, ["affinity", "unit_affinity"] if unit_range else ["affinity"])
         return profiles.mapInArrow(partial(_pick_items, model=self._model, k=k), schema)
 
     def _contenders(self, affinity: DataFrame, k: int) -> DataFrame:
         types = dict(affinity.dtypes)
         schema = f"item_id {types['item_id']}, user_id {types['user_id']}, score double"
-        profiles = _profiles(affinity, ["user_id"], ["affinity"]).sortWithinPartitions("user_id")
+        profiles = user_profiles(affinity, ["user_id"], ["affinity"]).sortWithinPartitions("user_id")
         return profiles.mapInArrow(partial(_pick_users, model=self._model, k=k), schema)
 
 
@@ -169,7 +104,7 @@ def as_matrix(similarity: DataFrame, catalogue: pa.Array, symmetric: bool) -> np
     return matrix
 
 
-def _profiles(affinity: DataFrame, owner: Sequence[str], weights: Sequence[str]) -> DataFrame:
+def user_profiles(affinity: DataFrame, owner: Sequence[str], weights: Sequence[str]) -> DataFrame:
     """Each owner's items and weights as one list, in a fixed order that has the weightless items last."""
     entry = F.struct(F.col("affinity") == 0, "item_id", *weights)
     return affinity.groupBy(*owner).agg(F.sort_array(F.collect_list(entry)).alias("profile"))

@@ -11,7 +11,6 @@ from functools import reduce
 from operator import and_, or_
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,23 +86,6 @@ def heavy_groups(rows: DataFrame, keys: Sequence[str], max_rows: int | None = No
     return _by_number(heavy_keys, heavy_keys.orderBy(*keys).limit(MAX_BROADCAST_KEYS + 1).toArrow())
 
 
-def nested_heavy_groups(rows: DataFrame, keys: Sequence[str], finer_key: str) -> tuple[HeavyGroups, HeavyGroups]:
-    """From one count of the rows: the heavy groups of ``keys``, and the heavy parts that ``finer_key`` cuts."""
-    finer = [*keys, finer_key]
-    parts = rows.groupBy(*finer).agg(F.count("*").alias("_rows"))
-    is_part = (F.grouping(finer_key) == 0).alias("_is_part")
-    sizes = parts.groupingSets([keys, finer], *finer).agg(F.sum("_rows").alias("_rows"), is_part)
-    heavy = sizes.where(_is_heavy(parts))
-    whole_keys, part_keys = heavy.where("NOT _is_part").select(*keys), heavy.where("_is_part").select(*finer)
-    found = heavy.orderBy(*finer).limit(MAX_BROADCAST_KEYS + 1).toArrow()
-    if found.num_rows > MAX_BROADCAST_KEYS:
-        return _stored(whole_keys), _stored(part_keys)
-    return (
-        _by_number(whole_keys, found.filter(~pc.field("_is_part")).select(keys)),
-        _by_number(part_keys, found.filter(pc.field("_is_part")).select(finer)),
-    )
-
-
 def split_heavy(
     rows: DataFrame, keys: Sequence[str], max_rows: int | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -111,6 +93,11 @@ def split_heavy(
     return heavy_groups(rows, keys, max_rows).split(rows, keys)
 
 
+def heavy_flag(keys: Sequence[str]) -> str:
+    """The column by which a table that is bucketed by ``keys`` marks the rows that it keeps outside its buckets."""
+    return "_".join(["_heavy", *keys])
+
+
 def per_group(
     rows: DataFrame, keys: Sequence[str], gathered: Step, scattered: Step, heavy: HeavyGroups | None = None
 ) -> DataFrame:
@@ -118,9 +105,15 @@ def per_group(
 
     ``gathered`` gets the ordinary groups, each whole in one task, so its windows and groupings need
     no further shuffle. ``scattered`` gets the heavy groups, if there are any, and must keep them spread.
+    Rows that carry the :func:`heavy_flag` of ``keys`` are neither counted nor shuffled.
     """
-    ordinary, heavy_rows = (heavy or heavy_groups(rows, keys)).split(rows, keys)
-    result = gathered(ordinary.repartition(*keys))
+    if (flag := heavy_flag(keys)) in rows.columns:
+        ordinary, flagged = (rows.where(F.col(flag) == is_heavy).drop(flag) for is_heavy in (False, True))
+        heavy_rows = None if flagged.isEmpty() else flagged
+    else:
+        ordinary, heavy_rows = (heavy or heavy_groups(rows, keys)).split(rows, keys)
+        ordinary = ordinary.repartition(*keys)
+    result = gathered(ordinary)
     return result if heavy_rows is None else result.unionByName(scattered(heavy_rows))
 
 

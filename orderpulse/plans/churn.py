@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from orderpulse.operators import churn, dayorders, purchase_log
 from orderpulse.operators.dayorders import latest_order_date
 from orderpulse.plans.defaults import CHURN_BACKTEST_DATE
-from orderpulse.sources.tables import OutputFolder, read_rows, read_table
+from orderpulse.sources.tables import OutputFolder, read_histories, read_rows, read_table
 
 PURCHASE_EVENTS = {"event_type": "purchase"}
 
@@ -27,7 +27,7 @@ def dayorder_features(
 
     Writes the table ``dayorders``.
     """
-    lines = read_table(spark, data_dir, "invoice_lines").drop("posted_at")
+    lines = read_histories(spark, data_dir).drop("posted_at")
     days = dayorders.dayorder_features(lines, measures, customer=customer, date=date)
     return OutputFolder(spark, output_dir).publish("dayorders", days)
 

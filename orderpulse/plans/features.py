@@ -9,15 +9,58 @@ from pyspark.sql import functions as F
 from orderpulse.functions.dates import utc_midnight
 from orderpulse.operators.features import incremental, orders, reorders, seasonality, table, timing
 from orderpulse.operators.features.grains import CUSTOMER, ORDER, PAIR, pair_totals, purchases
+from orderpulse.operators.features.point_in_time import labelled_features
 from orderpulse.operators.features.preference import pair_preferences
+from orderpulse.operators.features.timestamps import timed_feature_table
+from orderpulse.operators.rating import with_implicit_rating
 from orderpulse.plans.defaults import LOAD_BOUNDARIES
+from orderpulse.sources.schemas import conform
 from orderpulse.sources.scratch import materialize
 from orderpulse.sources.skipping import lookup
-from orderpulse.sources.tables import OutputFolder, read_table
+from orderpulse.sources.tables import OutputFolder, read_histories, read_rows, read_table
+
+_GRAINS = ("customer", "customer_product", "product")
+
+# The features that the time of day bears on most.
+TIMED_FEATURES = (
+    *(f"{name}_{grain}" for grain in _GRAINS for name in ("previous_purchase_date", "time_diff")),
+    "reordered",
+    *(f"total_transaction_dates{level}" for level in ("", "_cxp", "_product")),
+    *(f"days_between_first_last_{level}" for level in ("customer", "cxp", "product")),
+    "order_number",
+    "product_order_number",
+    "total_orders_customer",
+    "dow_with_most_orders_per_customer",
+    "customer_reordered_product_ratio",
+    "cxp_times_bought",
+    "uxp_reorder_ratio",
+    *(f"{name}_days_between_trans_{grain}" for grain in _GRAINS for name in ("median", "mean")),
+    "time_bounds",
+    "preference_score",
+    "rating",
+)
+
+POINT_IN_TIME_FEATURES = (
+    "total_orders_customer",
+    "avg_number_of_products_per_customer_order",
+    "dow_with_most_orders_per_customer",
+    "total_customer_products",
+    "customer_reordered_product_ratio",
+    "total_orders_product",
+    "total_product_customers",
+    "product_reordered_by_customer_ratio",
+    "cxp_times_bought",
+    "order_range",
+    "uxp_reorder_ratio",
+    "mean_quantity_cxp",
+    "median_quantity_cxp",
+    "mean_days_between_trans_customer_product",
+    "preference_score",
+)
 
 
 def _purchases(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return purchases(read_table(spark, data_dir, "invoice_lines"), *columns)
+    return purchases(read_histories(spark, data_dir), *columns)
 
 
 def line_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +149,7 @@ def reorders_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every line all features of its order, pair, customer and product, and its preference score."""
-    return table.sales_feature_table(read_table(spark, data_dir, "invoice_lines"))
+    return table.sales_feature_table(read_histories(spark, data_dir))
 
 
 def sales_feature_table_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +157,32 @@ def sales_feature_table_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Use it to feed models that were trained on that form.
     """
-    return table.sales_feature_table(read_table(spark, data_dir, "invoice_lines"), fanout=True)
+    return table.sales_feature_table(read_histories(spark, data_dir), fanout=True)
+
+
+def timestamp_feature_run(
+    spark: SparkSession, data_dir: str, *, time: str = "posted_at", output_dir: str | None = None
+) -> DataFrame:
+    """Give every line its features, preference score and rating from elapsed time instead of calendar dates.
+
+    ``time`` names the column of dates or timestamps that stands for a line's date. Two hours across midnight are then
+    a gap of 0 days. Writes all features as ``timestamp_features``, and returns those that depend on the time most.
+    """
+    given = read_rows(spark, data_dir, "invoice_lines", flagged=True)
+    lines = conform(given.withColumn("sold_at", F.col(time)), "invoice_lines")
+    rated = with_implicit_rating(timed_feature_table(lines, "sold_at"))
+    stored = OutputFolder(spark, output_dir).publish("timestamp_features", rated)
+    return stored.select("line_id", *PAIR, *TIMED_FEATURES)
+
+
+def point_in_time_feature_run(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Give every purchase its features as they stood that day, labelled with the days until the pair's next one.
+
+    Later lines change no feature of a row, so a model can train on them. Writes ``point_in_time_features``.
+    """
+    labelled = labelled_features(_purchases(spark, data_dir, "quantity"))
+    rows = labelled.select(*PAIR, "invoice_date", *POINT_IN_TIME_FEATURES, "days_to_next_purchase")
+    return OutputFolder(spark, output_dir).publish("point_in_time_features", rows)
 
 
 def apply_load(lines: DataFrame, load: int, output: OutputFolder) -> DataFrame:

@@ -19,14 +19,18 @@ def _named(formulas: dict[str, str]) -> str:
     return ", ".join(f"{formula} AS {name}" for name, formula in formulas.items())
 
 
+def _days(later: str, earlier: str) -> str:
+    return f"((epoch_us({later}) - epoch_us({earlier})) // 86400000000)::INT"
+
+
 _TIMES = {
     name: formula
     for grain in ("customer", "customer_product", "product")
     for name, formula in {
         f"previous_purchase_date_{grain}": f"""max(invoice_date) OVER (
             PARTITION BY {_GRAINS[grain]} ORDER BY invoice_date
-            RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)""",
-        f"time_diff_{grain}": f"coalesce(invoice_date - previous_purchase_date_{grain}, -1)::INT",
+            RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)""",
+        f"time_diff_{grain}": f"coalesce({_days('invoice_date', f'previous_purchase_date_{grain}')}, -1)",
     }.items()
 }
 
@@ -37,7 +41,9 @@ _SPANS = {
         f"first_transaction_date{suffix}": f"min(invoice_date) OVER {window}",
         f"last_transaction_date{suffix}": f"max(invoice_date) OVER {window}",
         f"total_transaction_dates{suffix}": f"count(DISTINCT invoice_date) OVER {window}",
-        f"days_between_first_last_{grain}": f"(last_transaction_date{suffix} - first_transaction_date{suffix})::INT",
+        f"days_between_first_last_{grain}": _days(
+            f"max(invoice_date) OVER {window}", f"min(invoice_date) OVER {window}"
+        ),
     }.items()
 }
 
@@ -193,3 +199,95 @@ SELECT customer_id, product_id, min(invoice_date) AS first_date, max(invoice_dat
        count(*) AS line_count, coalesce(sum(quantity), 0)::BIGINT AS quantity_sum,
        (purchase_dates > 1)::INT AS reordered
 FROM {PURCHASES} GROUP BY customer_id, product_id"""
+
+RATING_SIGNALS = {
+    "score_freq": (0.26, "ln(1 + cxp_times_bought)"),
+    "score_recency": (0.21, "exp(-time_diff_customer_product / 30)"),
+    "score_reorder": (0.16, "product_reordered_by_customer_ratio"),
+    "score_quantity": (0.11, "ln(1 + greatest(quantity::DOUBLE, 0))"),
+    "score_monetary": (0.11, "coalesce(margin, 0)"),
+    "score_user_activity": (0.08, "total_orders_customer"),
+    "score_product_pop": (0.07, "total_orders_product"),
+}
+
+
+def _scaled(value: str) -> str:
+    return f"({value} - min({value}) OVER ()) / (max({value}) OVER () - min({value}) OVER () + 1e-9)"
+
+
+def rated(identity: str, signals: dict[str, tuple[float, str]]) -> str:
+    """The ``identity`` columns of the feature table with the scaled signals, their blend and the rating."""
+    scores = ", ".join(f"{_scaled(f'({formula})::DOUBLE')} AS {name}" for name, (_, formula) in signals.items())
+    blend = " + ".join(f"{weight} * {name}" for name, (weight, _) in signals.items())
+    return f"""
+    SELECT *, round_even((1 + 4 * ({_scaled("combined_raw")})) * 1000, 0) / 1000 AS rating
+    FROM (SELECT {identity}, {scores}, {blend} AS combined_raw FROM ({SALES_FEATURE_TABLE}))"""
+
+
+_TIMED_FEATURES = f"""
+    line_id, customer_id, product_id, invoice_date, reordered, order_number, product_order_number,
+    {", ".join(f"timezone('UTC', {name}) AS {name}" if name.startswith("previous") else name for name in _TIMES)},
+    {", ".join(name for name in _SPANS if name.startswith(("total", "days")))},
+    {", ".join(name for name in _GAPS if name.startswith(("median", "mean")))},
+    total_orders_customer, dow_with_most_orders_per_customer, customer_reordered_product_ratio, cxp_times_bought,
+    uxp_reorder_ratio, preference_score"""
+
+TIMESTAMP_FEATURE_RUN = f"""
+WITH timed AS (SELECT * REPLACE (make_timestamp(epoch_us(posted_at)) AS invoice_date) FROM invoice_lines)
+SELECT * FROM (
+    WITH invoice_lines AS (SELECT * FROM timed),
+    visits AS (
+        SELECT customer_id, invoice_date, last(quantity ORDER BY line_id) IS DISTINCT FROM 0 AS eligible
+        FROM {PURCHASES} GROUP BY ALL),
+    gaps AS (
+        SELECT customer_id, invoice_date,
+               customer_id = min(customer_id) FILTER (eligible) OVER (PARTITION BY invoice_date) AS used,
+               {_days("invoice_date", "lag(invoice_date) OVER (PARTITION BY customer_id ORDER BY invoice_date)")} AS gap
+        FROM visits),
+    means AS (
+        SELECT customer_id, invoice_date, if(count(gap) OVER so_far >= 2, avg(gap) OVER so_far, NULL) AS mean_gap
+        FROM gaps WHERE used WINDOW so_far AS (PARTITION BY customer_id ORDER BY invoice_date)),
+    bounds AS (
+        SELECT customer_id, invoice_date, coalesce(mean_gap, avg(mean_gap) OVER (PARTITION BY customer_id)) AS bound
+        FROM means)
+    SELECT * EXCLUDE (invoice_date, bound, combined_raw, {", ".join(RATING_SIGNALS)}), coalesce(bound, 0) AS time_bounds
+    FROM ({rated(_TIMED_FEATURES, RATING_SIGNALS)}) ASOF LEFT JOIN bounds USING (customer_id, invoice_date))"""
+
+# Every day is joined with the whole history up to it, and the features are computed from that afresh.
+POINT_IN_TIME_FEATURE_RUN = f"""
+WITH lines AS (
+    SELECT customer_id, product_id, invoice, invoice_date AS sold, quantity, order_number, order_dow,
+           total_products_in_order, time_diff_customer_product AS gap
+    FROM ({SALES_FEATURE_TABLE})),
+days AS (SELECT DISTINCT customer_id, product_id, sold AS invoice_date FROM lines),
+customer_history AS (
+    SELECT *, count(*) OVER (PARTITION BY customer_id, invoice_date, order_dow) AS weekday_lines
+    FROM (SELECT DISTINCT customer_id, invoice_date FROM days) JOIN lines USING (customer_id)
+    WHERE sold <= invoice_date),
+customer_days AS (
+    SELECT customer_id, invoice_date, count(DISTINCT (invoice, sold)) AS total_orders_customer,
+           avg(total_products_in_order) AS avg_number_of_products_per_customer_order,
+           arg_max(order_dow, 7 * weekday_lines - order_dow) AS dow_with_most_orders_per_customer,
+           count(DISTINCT product_id) AS total_customer_products,
+           count(DISTINCT product_id) FILTER (gap > 0) / total_customer_products AS customer_reordered_product_ratio,
+           avg(gap) AS mean_days_between_trans_customer_product
+    FROM customer_history GROUP BY customer_id, invoice_date),
+product_days AS (
+    SELECT product_id, invoice_date, count(DISTINCT (invoice, customer_id, sold)) AS total_orders_product,
+           count(DISTINCT customer_id) AS total_product_customers,
+           count(DISTINCT customer_id) FILTER (gap > 0) / total_product_customers AS product_reordered_by_customer_ratio
+    FROM (SELECT DISTINCT product_id, invoice_date FROM days) JOIN lines USING (product_id)
+    WHERE sold <= invoice_date GROUP BY product_id, invoice_date),
+pair_days AS (
+    SELECT customer_id, product_id, invoice_date, count(DISTINCT (invoice, sold)) AS cxp_times_bought,
+           min(order_number) AS first_order, avg(quantity) AS mean_quantity_cxp, median(quantity) AS median_quantity_cxp
+    FROM days JOIN lines USING (customer_id, product_id) WHERE sold <= invoice_date GROUP BY ALL)
+SELECT * EXCLUDE (first_order), total_orders_customer - first_order + 1 AS order_range,
+       cxp_times_bought / order_range AS uxp_reorder_ratio,
+       least(5, greatest(1, 5 * (0.3 * ln(1 + cxp_times_bought) / ln(51) + 0.3 * uxp_reorder_ratio
+                                 + 0.2 * (1 - least(mean_days_between_trans_customer_product / 100, 1))
+                                 + 0.2 * customer_reordered_product_ratio))) AS preference_score,
+       (lead(invoice_date) OVER (PARTITION BY customer_id, product_id ORDER BY invoice_date) - invoice_date)::INT
+           AS days_to_next_purchase
+FROM pair_days JOIN customer_days USING (customer_id, invoice_date) JOIN product_days USING (product_id, invoice_date)
+"""

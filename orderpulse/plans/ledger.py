@@ -1,20 +1,29 @@
 """Jobs that bring invoice lines in from files and spreadsheets, and that check what is there."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpulse.functions.dates import month_label
-from orderpulse.functions.numeric import money_total, total
-from orderpulse.operators import audit, corrections, exports
+from orderpulse.functions.numeric import money_total, or_zero, total
+from orderpulse.operators import audit, corrections, exports, outliers
+from orderpulse.operators.dayorders import dayorder_features
 from orderpulse.operators.features.grains import is_purchase
+from orderpulse.operators.skew import attach
+from orderpulse.operators.statistics import Statistic, weighted_by
 from orderpulse.plans.defaults import REPORTING_DATE
+from orderpulse.sources.bucketed import BucketedTable
+from orderpulse.sources.months import with_month
 from orderpulse.sources.sales_files import RAW_RECORD, read_sales_files
 from orderpulse.sources.scratch import materialize
 from orderpulse.sources.tables import OutputFolder, read_table
 
+# The groups within which lines are compared, by their grouping columns.
+SCREENED_SCOPES = {"ledger": (), "customer": ("customer_id",), "product": ("product_id",)}
+
+PRICE_STATISTICS = ("count", "nunique", "std", "last", weighted_by("quantity"))
+
 
 def sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise the sales history in one row: customers, products, period and size."""
@@ -27,6 +36,62 @@ def sales_quality_audit(spark: SparkSession, data_dir: str, *, as_of: dt.date =
     return audit.quality_checks(*tables, as_of)
 
 
+def ledger_outlier_screen(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    measures: Sequence[str] = ("price", "quantity", "margin"),
+    scopes: Mapping[str, Sequence[str]] = SCREENED_SCOPES,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Find the unusually large values of each measure, beyond the upper fence of their group's exact quartiles.
+
+    Writes the lines as ``outlier_lines``, once for each scope and measure in which they stand out, and one row per
+    scope, group and measure as ``outlier_fences``.
+    """
+    lines, output = read_table(spark, data_dir, "invoice_lines"), OutputFolder(spark, output_dir)
+    keys = ["scope", "group_id", "measure"]
+    values = outliers.measure_values(outliers.in_scopes(lines, scopes), measures)
+    fences = materialize(outliers.upper_fences(values, keys), "fences")
+    beyond = output.publish("outlier_lines", outliers.beyond_fences(values, fences, keys))
+    totals = beyond.groupBy(*keys).agg(F.count("*").alias("outlier_count"), F.sum("value").alias("outlier_sum"))
+    report = attach(fences, totals, keys).withColumns(
+        {name: F.col(name).cast("double") for name in ("q1", "q3", "upper_fence")}
+        | {name: or_zero(name) for name in ("outlier_count", "outlier_sum")}
+    )
+    return output.publish("outlier_fences", report)
+
+
+def product_price_movements(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    key: str = "product_id",
+    date: str = "invoice_date",
+    measure: str = "unit_price",
+    statistics: Sequence[str | Statistic] = PRICE_STATISTICS,
+) -> DataFrame:
+    """Track how each product's unit price spreads on a selling day, and how that moves from the day before.
+
+    Statistics go by name: mean, sum, max, min, median, count, nunique, std, var, sem, first and last.
+    From Python, a ``Statistic`` defines any other. The default adds the mean price weighted by quantity.
+    """
+    lines = read_table(spark, data_dir, "invoice_lines")
+    return dayorder_features(lines, [measure], statistics, customer=key, date=date, carry=(), suffix="")
+
+
+def ledger_by_customer(
+    spark: SparkSession, data_dir: str, *, buckets: int = 0, output_dir: str | None = None
+) -> DataFrame:
+    """Store the lines as ``customer_ledger``, bucketed and sorted by customer, by default in one bucket per task.
+
+    Given that table as their ``invoice_lines``, the feature and rating jobs go through each ordinary customer's
+    history without a shuffle.
+    """
+    table = BucketedTable(spark, OutputFolder(spark, output_dir).path("customer_ledger"))
+    return table.replace(read_table(spark, data_dir, "invoice_lines"), "customer_id", ["invoice_date"], buckets)
+
+
 def export_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Turn spreadsheet rows into typed invoice lines, and set aside the rows that cannot be used.
 
@@ -83,7 +148,7 @@ def load_sales_files(
     """
     lines, output = materialize(read_sales_files(spark, data_dir), "sales-files"), OutputFolder(spark, output_dir)
     usable = is_purchase() & F.col(RAW_RECORD).isNull()
-    loaded = lines.where(usable).drop(RAW_RECORD).withColumn("month", month_label(F.col("invoice_date")))
+    loaded = with_month(lines.where(usable).drop(RAW_RECORD))
     if months:
         loaded = loaded.where(F.col("month").isin(*months))
     stored = output.table("invoice_lines").replace_partitions(loaded, "month")

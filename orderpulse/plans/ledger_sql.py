@@ -84,3 +84,42 @@ touched AS (
 SELECT * REPLACE (coalesce(touched_lines, 0) AS touched_lines)
 FROM {_standing("original", "before")} JOIN {_standing("merged", "after")} USING (customer_id)
 LEFT JOIN (SELECT customer_id, count(*) AS touched_lines FROM touched GROUP BY ALL) USING (customer_id)"""
+
+LEDGER_BY_CUSTOMER = "SELECT * FROM invoice_lines"
+
+# In eighths of a cent, quartiles and fences are whole numbers.
+LEDGER_OUTLIER_SCREEN = """
+WITH scoped AS (
+    SELECT unnest(['ledger', 'customer', 'product']) AS scope, unnest([0, customer_id, product_id]) AS group_id, *
+    FROM invoice_lines),
+measured AS (
+    SELECT scope, group_id, unnest(['price', 'quantity', 'margin']) AS measure,
+           unnest([price, quantity::DECIMAL(12, 2), margin]) AS amount
+    FROM scoped WHERE group_id IS NOT NULL),
+quartiles AS (
+    SELECT scope, group_id, measure, quantile_cont((800 * amount)::DOUBLE, 0.25) AS low,
+           quantile_cont((800 * amount)::DOUBLE, 0.75) AS high, (high + 1.5 * (high - low))::BIGINT AS fence
+    FROM measured GROUP BY scope, group_id, measure)
+SELECT scope, group_id, measure, count(amount) AS value_count, low / 800 AS q1, high / 800 AS q3,
+       fence / 800 AS upper_fence, count(*) FILTER (800 * amount > fence) AS outlier_count,
+       coalesce(sum(amount) FILTER (800 * amount > fence), 0)::DECIMAL(22, 2) AS outlier_sum
+FROM measured JOIN quartiles USING (scope, group_id, measure) GROUP BY scope, group_id, measure, low, high, fence"""
+
+_PRICE_STATISTICS = {
+    "count": "count(unit_price)",
+    "nunique": "count(DISTINCT unit_price)",
+    "std": "stddev_samp(unit_price)",
+    "last": "(last(unit_price ORDER BY line_id) FILTER (unit_price IS NOT NULL))::DOUBLE",
+    "weighted": """(sum(unit_price::DECIMAL(28, 2) * quantity) FILTER (quantity > 0))::DOUBLE
+                   / sum(quantity) FILTER (quantity > 0 AND unit_price IS NOT NULL)""",
+}
+_PRICE_MOVEMENTS = ", ".join(
+    f"{formula} AS unit_price_{name}, {formula} - lag({formula}) OVER history AS unit_price_{name}_difference"
+    for name, formula in _PRICE_STATISTICS.items()
+)
+
+PRODUCT_PRICE_MOVEMENTS = f"""
+SELECT product_id, invoice_date, {_PRICE_MOVEMENTS},
+       (invoice_date - lag(invoice_date) OVER history)::INT AS time_difference
+FROM invoice_lines WHERE product_id IS NOT NULL AND invoice_date IS NOT NULL
+GROUP BY product_id, invoice_date WINDOW history AS (PARTITION BY product_id ORDER BY invoice_date)"""

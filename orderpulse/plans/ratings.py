@@ -10,7 +10,7 @@ from orderpulse.operators.features.grains import PAIR
 from orderpulse.operators.splits import DEFAULT_SEED, TRAIN_SHARES
 from orderpulse.sources.schemas import RATING_COLUMNS
 from orderpulse.sources.scratch import materialize
-from orderpulse.sources.tables import OutputFolder, read_table
+from orderpulse.sources.tables import OutputFolder, read_histories, read_table
 
 # With the reorder and activity signals absent, frequency and money weigh more and recency fades slower.
 FALLBACK_WEIGHTS = {"freq": 0.4, "monetary": 0.2}
@@ -25,8 +25,7 @@ def implicit_rating(
     decay_days: float = rating.DEFAULT_DECAY_DAYS,
 ) -> DataFrame:
     """Rate every invoice line from 1 to 5 out of seven weighted signals, and show each signal."""
-    features = rating.rating_features(read_table(spark, data_dir, "invoice_lines"))
-    rated = rating.with_implicit_rating(features, weights, decay_days)
+    rated = rating.rate_lines(read_histories(spark, data_dir), weights, decay_days)
     return rated.select("line_id", *PAIR, *rating.SCORE_COLUMNS.values(), "combined_raw", "rating")
 
 
@@ -38,7 +37,7 @@ def rating_with_fallbacks(
     decay_days: float = FALLBACK_DECAY_DAYS,
 ) -> DataFrame:
     """Rate the lines without margins, line quantities or order counts, from each signal's second choice."""
-    features = rating.substitute_features(read_table(spark, data_dir, "invoice_lines"))
+    features = rating.substitute_features(read_histories(spark, data_dir))
     rated = rating.with_implicit_rating(features, weights, decay_days)
     return rated.select(
         "line_id", "score_freq", "score_recency", "score_quantity", "score_monetary", "combined_raw", "rating"
@@ -47,7 +46,7 @@ def rating_with_fallbacks(
 
 def rated_interactions(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Turn invoice lines into the table ``ratings``, so that every recommender job can run on the ledger."""
-    rated = rating.with_implicit_rating(rating.rating_features(read_table(spark, data_dir, "invoice_lines")))
+    rated = rating.rate_lines(read_histories(spark, data_dir))
     return OutputFolder(spark, output_dir).publish("ratings", rating.interactions(rated).distinct())
 
 

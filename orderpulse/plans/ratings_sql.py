@@ -1,18 +1,6 @@
 """The results of the rating and splitting jobs with their default options, stated in DuckDB SQL."""
 
-from orderpulse.plans.features_sql import SALES_FEATURE_TABLE
-
-
-def _scaled(value: str) -> str:
-    return f"({value} - min({value}) OVER ()) / (max({value}) OVER () - min({value}) OVER () + 1e-9)"
-
-
-def _rated(identity: str, signals: dict[str, tuple[float, str]]) -> str:
-    scores = ", ".join(f"{_scaled(f'({formula})::DOUBLE')} AS {name}" for name, (_, formula) in signals.items())
-    blend = " + ".join(f"{weight} * {name}" for name, (weight, _) in signals.items())
-    return f"""
-    SELECT *, round_even((1 + 4 * ({_scaled("combined_raw")})) * 1000, 0) / 1000 AS rating
-    FROM (SELECT {identity}, {scores}, {blend} AS combined_raw FROM ({SALES_FEATURE_TABLE}))"""
+from orderpulse.plans.features_sql import RATING_SIGNALS, rated
 
 
 def chronological_split(ratings: str, group: str = "user_id", other: str = "item_id", share: float = 0.7) -> str:
@@ -24,16 +12,6 @@ def chronological_split(ratings: str, group: str = "user_id", other: str = "item
     FROM (SELECT DISTINCT * FROM {ratings})"""
 
 
-_SIGNALS = {
-    "score_freq": (0.26, "ln(1 + cxp_times_bought)"),
-    "score_recency": (0.21, "exp(-time_diff_customer_product / 30)"),
-    "score_reorder": (0.16, "product_reordered_by_customer_ratio"),
-    "score_quantity": (0.11, "ln(1 + greatest(quantity::DOUBLE, 0))"),
-    "score_monetary": (0.11, "coalesce(margin, 0)"),
-    "score_user_activity": (0.08, "total_orders_customer"),
-    "score_product_pop": (0.07, "total_orders_product"),
-}
-
 _SUBSTITUTE_SIGNALS = {
     "score_freq": (0.4, "ln(1 + total_transaction_dates_cxp)"),
     "score_recency": (0.21, "exp(-time_diff_customer / 60)"),
@@ -41,13 +19,13 @@ _SUBSTITUTE_SIGNALS = {
     "score_monetary": (0.2, "greatest(coalesce(price, 0) - coalesce(cost, 0), 0)"),
 }
 
-IMPLICIT_RATING = _rated("line_id, customer_id, product_id", _SIGNALS)
+IMPLICIT_RATING = rated("line_id, customer_id, product_id", RATING_SIGNALS)
 
-RATING_WITH_FALLBACKS = _rated("line_id", _SUBSTITUTE_SIGNALS)
+RATING_WITH_FALLBACKS = rated("line_id", _SUBSTITUTE_SIGNALS)
 
 RATED_INTERACTIONS = f"""
 SELECT DISTINCT customer_id AS user_id, product_id AS item_id, epoch_s, rating
-FROM ({_rated("customer_id, product_id, epoch_s", _SIGNALS)})"""
+FROM ({rated("customer_id, product_id, epoch_s", RATING_SIGNALS)})"""
 
 SPLIT_CHRONO_BY_USER = chronological_split("ratings")
 

@@ -10,14 +10,14 @@ from orderpulse.operators.affinity import HALF_LIFE_DAYS, USER_ITEM
 from orderpulse.operators.arrays import TIE_MARGIN
 from orderpulse.operators.fallback import fill_with_popular
 from orderpulse.operators.features.grains import CUSTOMER, purchases
-from orderpulse.operators.rating import interactions, rating_features, with_implicit_rating
+from orderpulse.operators.rating import interactions, rate_lines
 from orderpulse.operators.rough_scoring import Pruning
 from orderpulse.operators.skew import heavy_groups
 from orderpulse.operators.splits import SplitSettings, separate
 from orderpulse.operators.stored_risk import entries_below
 from orderpulse.sources.schemas import RATING_COLUMNS, conform, with_sources
 from orderpulse.sources.scratch import materialize
-from orderpulse.sources.tables import OutputFolder, read_rows, read_table
+from orderpulse.sources.tables import OutputFolder, read_histories, read_rows, read_table
 
 RAW_SCORES = RecommenderSettings(normalize=False)
 LONG_MEMORY = RecommenderSettings(half_life_days=180.0, normalize=False)
@@ -164,7 +164,7 @@ def recommendation_run(
     """
     lines, output = read_table(spark, data_dir, "invoice_lines"), OutputFolder(spark, output_dir)
     heavy_customers = heavy_groups(purchases(lines), CUSTOMER)
-    rated = interactions(with_implicit_rating(rating_features(lines, heavy_customers)))
+    rated = interactions(rate_lines(read_histories(spark, data_dir), heavy_customers=heavy_customers))
     train, test = separate(output.publish("interactions", split.sides(rated, heavy_customers), partition_by=["side"]))
 
     bought_later = test.select(*USER_ITEM, F.lit(True).alias("hit")).distinct()

@@ -54,7 +54,7 @@ def metrics(lists: str, truth: str, k: int, suffix: str) -> str:
         FROM users)"""
 
 
-def _normalised_lists(ratings: str) -> str:
+def normalised_lists(ratings: str) -> str:
     return f"""(
         WITH scored AS MATERIALIZED {scores(ratings)},
         ranges AS (
@@ -73,7 +73,7 @@ USER_AFFINITY = f"SELECT * FROM {affinities('ratings')}"
 
 RECOMMENDER_FIT = f"SELECT * FROM {similarities('ratings')}"
 
-RECOMMENDER_PREDICT = f"SELECT * FROM {_normalised_lists('ratings')}"
+RECOMMENDER_PREDICT = f"SELECT * FROM {normalised_lists('ratings')}"
 
 RECOMMEND_LIFT_NO_DECAY = f"""
 SELECT user_id, rank, item_id, score AS prediction FROM {best(scores("ratings", "lift", "latest_rating"))}"""
@@ -104,7 +104,7 @@ WITH sided AS MATERIALIZED ({chronological_split(f"({RATED_INTERACTIONS})")}),
 train AS (SELECT * FROM sided WHERE side = 'train'),
 later AS (SELECT user_id, list(item_id) AS items FROM sided WHERE side = 'test' GROUP BY ALL)
 SELECT user_id AS customer_id, rank, item_id AS product_id, prediction, list_contains(items, item_id) AS hit
-FROM {_normalised_lists("train")} JOIN later USING (user_id)"""
+FROM {normalised_lists("train")} JOIN later USING (user_id)"""
 
 
 def _release_ndcg(half_life_days: int) -> str:

@@ -11,6 +11,7 @@ from orderpulse.functions.labels import MEDIUM_RISK_FROM, origin_after_upsert
 from orderpulse.operators import risk, stored_risk
 from orderpulse.operators.churn import listed_churn_status
 from orderpulse.plans.defaults import REPORTING_DATE
+from orderpulse.sources.months import dated_between
 from orderpulse.sources.tables import OutputFolder, read_table
 
 ALL_MONTHS = tuple(range(1, 13))
@@ -127,8 +128,7 @@ def risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manager_revenue_at_risk(spark: SparkSession, data_dir: str, *, year: int = REPORTING_DATE.year) -> DataFrame:
     """Show each key account manager how many customers and how much of a year's revenue lie in each risk band."""
-    in_year = F.col("invoice_date").between(dt.date(year, 1, 1), dt.date(year, 12, 31))
-    lines = read_table(spark, data_dir, "invoice_lines").where(in_year)
+    lines = dated_between(read_table(spark, data_dir, "invoice_lines"), dt.date(year, 1, 1), dt.date(year, 12, 31))
     return stored_risk.revenue_by_manager_and_band(lines, read_table(spark, data_dir, "risk_table"))
 
 

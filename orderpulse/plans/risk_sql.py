@@ -94,3 +94,5 @@ SELECT *, customer_count / sum(customer_count) OVER (PARTITION BY kam_id) AS cus
 FROM (SELECT kam_id, {BAND_OR_UNSCORED} AS band, count(*) AS customer_count,
              coalesce(sum(price), 0)::DECIMAL(22, 2) AS revenue, coalesce(sum(margin), 0)::DECIMAL(22, 2) AS margin
       FROM buyers LEFT JOIN {FIRST_ENTRIES} ON customer_id = customer_number GROUP BY ALL)"""
+
+RISK_TABLE_INDEX = "SELECT * FROM risk_table"

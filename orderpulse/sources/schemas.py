@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, NumericType
 
 from orderpulse.functions.dates import TIME_TYPES, epoch_micros, utc_date
+from orderpulse.sources.months import month_columns
 
 MONEY = "decimal(12,2)"
 
@@ -28,6 +29,7 @@ LINE_CONTENT = {
 TABLES = {
     "invoice_lines": {"line_id": "bigint", **LINE_CONTENT, "posted_at": "timestamp"},
     "customers": {"customer_id": "bigint", "customer_name": "string"},
+    "customer_tenants": {"customer_id": "bigint", "tenant": "string"},
     "products": {"product_id": "bigint", "product_name": "string"},
     "export_rows": {
         "row_id": "bigint",
@@ -84,8 +86,9 @@ def with_sources(rows: DataFrame, table: str, sources: Mapping[str, str]) -> Dat
 def conform(rows: DataFrame, table: str, needs: Sequence[str] = ()) -> DataFrame:
     """Check the columns declared for ``table`` and convert compatible types; further columns are welcome.
 
-    With ``needs``, only those columns are checked and returned. Narrower numbers are widened, wider
-    whole and decimal ones stay as they are, and so do ids that are text. Times are read in UTC.
+    With ``needs``, only those columns are checked and returned, with the month that the table may be
+    divided by. Narrower numbers are widened, wider whole and decimal ones stay as they are, and so do
+    ids that are text. Times are read in UTC.
     """
     found = {column.name: column.dataType for column in rows.schema}
     optional = OPTIONAL_COLUMNS.get(table, set()) - found.keys()
@@ -101,7 +104,7 @@ def conform(rows: DataFrame, table: str, needs: Sequence[str] = ()) -> DataFrame
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
     rows = rows.withColumns(converted) if converted else rows
-    return rows.select(*needs) if needs else rows
+    return rows.select(*needs, *month_columns(rows, needs)) if needs else rows
 
 
 def _converted(name: str, found: DataType, declared: str) -> Column | None:

@@ -4,12 +4,12 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from orderpulse.sources.versions import file_system
 
@@ -47,6 +47,13 @@ def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_observed(rows: DataFrame, path: str, figures: Mapping[str, Column]) -> tuple[DataFrame, dict]:
+    """:func:`write_and_read`, and the values of some aggregates, which the writing tasks gather on the side."""
+    observation, aggregates = Observation(), [aggregate.alias(name) for name, aggregate in figures.items()]
+    stored = write_and_read(rows.observe(observation, *aggregates), path)
+    return stored, observation.get
+
+
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, in their own session or the given one.
 

@@ -75,7 +75,10 @@ class _ParquetFolders:
             raise FileNotFoundError(f"no table is stored at {self._root.path}")
         schema = StructType.fromJson(self._record["schema"]).add("_version", "string")
         reader = self.spark.read.schema(schema).option("basePath", self._root.path)
-        return reader.parquet(*(f"{self._root.path}/{folder}" for folder in folders)).select(*schema.names)
+        rows = reader.parquet(*(f"{self._root.path}/{folder}" for folder in folders))
+        for column in (column for column in schema if column.metadata):
+            rows = rows.withMetadata(column.name, column.metadata)
+        return rows.select(*schema.names)
 
 
 def _partition_of(folder: str) -> str:

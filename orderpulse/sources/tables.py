@@ -6,6 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderpulse.sources.bucketed import BucketedTable
 from orderpulse.sources.schemas import TABLES, as_ddl, conform, with_sources
 from orderpulse.sources.scratch import scratch_path
 from orderpulse.sources.stored import KeyedTable, StoredTable, open_table
@@ -27,12 +28,16 @@ class InputFolder:
         return str(self.path)
 
 
-def read_rows(spark: SparkSession, data_dir: str | InputFolder, name: str) -> DataFrame:
+def read_rows(spark: SparkSession, data_dir: str | InputFolder, name: str, flagged: bool = False) -> DataFrame:
     """The stored table ``<data_dir>/<name>`` that another job wrote, or else ``<data_dir>/<name>.parquet``."""
     folder = data_dir if isinstance(data_dir, InputFolder) else InputFolder(data_dir)
     path = folder.tables.get(name, f"{folder}/{name}")
-    stored = open_table(spark, path)
-    rows = stored.read() if stored.exists() else spark.read.parquet(f"{path}.parquet")
+    if not (stored := open_table(spark, path)).exists():
+        rows = spark.read.parquet(f"{path}.parquet")
+    elif (bucketed := BucketedTable(spark, path)).exists():
+        rows = bucketed.read(flagged)
+    else:
+        rows = stored.read()
     return with_sources(rows, name, folder.columns.get(name, {}))
 
 
@@ -41,6 +46,11 @@ def read_table(spark: SparkSession, data_dir: str | InputFolder, name: str, need
     return conform(read_rows(spark, data_dir, name), name, needs)
 
 
+def read_histories(spark: SparkSession, data_dir: str | InputFolder) -> DataFrame:
+    """``invoice_lines`` for a job that gathers each customer's lines, which takes no shuffle if they are bucketed."""
+    return conform(read_rows(spark, data_dir, "invoice_lines", flagged=True), "invoice_lines")
+
+
 def stream_table(spark: SparkSession, landing_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """Read the Parquet files that arrive in ``landing_dir`` as a stream of the named table's rows."""
     reader = spark.readStream.schema(as_ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch)
@@ -60,7 +70,8 @@ class OutputFolder:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of the named table, of whichever kind."""
-        return open_table(self.spark, self.path(name)).read()
+        bucketed = BucketedTable(self.spark, self.path(name))
+        return (bucketed if bucketed.exists() else open_table(self.spark, self.path(name))).read()
 
     def table(self, name: str, sort_by: Sequence[str] = ()) -> StoredTable:
         """The named table, which need not exist yet."""

@@ -156,4 +156,6 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict | tuple]]:
         ),
         "served_lists": with_repeats([(skewed(34), skewed(44), score(), chance.choice(showings)) for _ in range(260)]),
         "events": with_repeats([event() for _ in range(400)]),
+        "customer_tenants": [(number, ["north", "North", " north", ""][number % 4]) for number in range(-2, 20)]
+        + [(100, "alone"), (999, "without sales")],
     }

@@ -9,8 +9,9 @@ import pytest
 from orderpulse.models.item_similarity import ItemRecommender, RecommenderSettings
 from orderpulse.models.saving import ModelNotFittedError
 from orderpulse.operators import item_graph, metrics
+from orderpulse.operators.blocked_scoring import BlockScorer
 from orderpulse.operators.fallback import fill_with_popular
-from orderpulse.operators.scoring import MAX_MATRIX_ITEMS_SETTING, JoinScorer, MatrixScorer
+from orderpulse.operators.scoring import MAX_MATRIX_ITEMS_SETTING, MatrixScorer
 from orderpulse.plans import evaluation, items, items_sql, recommendations
 from orderpulse.sources.tables import OutputFolder
 from tests.comparing import rows_of, run_sql
@@ -19,7 +20,7 @@ from tests.tables import DAY_S, frame
 MONTH_S = 30 * DAY_S
 
 
-@pytest.mark.parametrize(("max_items", "route"), [(3, MatrixScorer), (2, JoinScorer)])
+@pytest.mark.parametrize(("max_items", "route"), [(3, MatrixScorer), (2, BlockScorer)])
 def test_scores_by_hand_with_text_ids(spark, tmp_path, configure, max_items, route):
     configure({MAX_MATRIX_ITEMS_SETTING: max_items})
     rows = [("ann", "tea", 0, 4.0), ("bo", "tea", MONTH_S, 4.0), ("bo", "jam", 2 * MONTH_S, 3.0)]

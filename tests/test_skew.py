@@ -15,7 +15,7 @@ from orderpulse.operators import cooccurrence, skew
 from orderpulse.operators.arrays import best_columns, concatenated_ranges, slices_by_cost
 from orderpulse.operators.medians import aggregate_with_medians, weighted_medians
 from orderpulse.operators.ordering import number_all, number_within, top_k
-from orderpulse.operators.skew import MAX_GROUP_ROWS_SETTING, attach, heavy_groups, nested_heavy_groups, split_heavy
+from orderpulse.operators.skew import MAX_GROUP_ROWS_SETTING, attach, heavy_groups, split_heavy
 from tests.comparing import executed_plan, rows_of
 
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -66,13 +66,13 @@ def test_split_heavy_keeps_every_row_once(table, records):
 
 
 @pytest.mark.parametrize(("literal_keys", "broadcast_keys"), [(16, 99), (0, 99), (0, 1)])
-def test_one_count_finds_heavy_groups_and_heavy_parts(spark, configure, monkeypatch, literal_keys, broadcast_keys):
+def test_heavy_groups_are_found_however_many_they_are(spark, configure, monkeypatch, literal_keys, broadcast_keys):
     configure({MAX_GROUP_ROWS_SETTING: 3})
     monkeypatch.setattr(skew, "MAX_LITERAL_KEYS", literal_keys)
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_keys)
     sizes = {(1, 1): 2, (1, 2): 2, (2, None): 4, (2, 1): 1, (None, 1): 4, (3, 1): 3}
     rows = spark.createDataFrame(list(Counter(sizes).elements()), "key int, day int")
-    keys, days = nested_heavy_groups(rows, ["key"], "day")
+    keys, days = heavy_groups(rows, ["key"]), heavy_groups(rows, ["key", "day"])
     assert [set(rows_of(part, "key")) for part in keys.split(rows, ["key"])] == [{(3,)}, {(1,), (2,), (None,)}]
     assert Counter(rows_of(days.split(rows, ["key", "day"])[1])) == {(2, None): 4, (None, 1): 4}
 
