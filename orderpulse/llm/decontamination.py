@@ -4,8 +4,14 @@ A document overlaps an item where a window of their words agrees but for a few s
 is the hash of the words under a mask's ones. The masks are chosen so that, wherever the substitutions
 fall, some mask fits between them, so every such window shares a seed (Kucherov, Noé and Roytberg,
 "Multiseed Lossless Filtration"). Seeds are joined, and the words around each hit decide.
+
+Many items may share a seed, for instance in a question stem. A document's seed is verified once per distinct
+context, and only against a few. A seed with more contexts gives way to masks that span a whole window, whose hits
+are matches already. So the work grows with the documents plus the items, not with their product.
 """
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -15,10 +21,16 @@ from pyspark.sql import functions as F
 from orderpulse.llm.rows import store, without
 from orderpulse.operators.skew import attach
 
-WORD = r"[\p{L}\p{M}\p{N}]+"
+# The scripts that put no spaces between words: Thai, Lao, Myanmar, Khmer, kana and Han.
+UNSPACED = r"฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\x{20000}-\x{323AF}"
+WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{UNSPACED}]]+|[\p{{L}}\p{{N}}]\p{{M}}*"
+
+# A seed with more distinct contexts in the benchmark is crowded.
+MAX_CONTEXTS = 8
 
-# The benchmark's seeds are broadcast as a Bloom filter of at most 2 ** FILTER_BITS rows, whatever their number.
-FILTER_BITS = 20
+# The benchmark's seeds are broadcast as a Bloom filter of at most 2 ** FILTER_BITS rows. A row grows by 64 bits
+# for every two of its seeds, up to a limit beyond which the filter merely lets more pass.
+FILTER_BITS, SEEDS_PER_LANE, MAX_LANES = 20, 2, 16
 
 
 def _ones(mask: str) -> list[int]:
@@ -29,24 +41,23 @@ def _ones(mask: str) -> list[int]:
 class OverlapRule:
     """``window`` aligned words of which at most ``substitutions`` differ, and the masks that find them all.
 
-    An item shorter than the window must occur whole, with as many substitutions as the masks are sure to
-    bridge at its length. An item of fewer than ``min_item_words`` words is too common to count.
+    An item shorter than the window must occur whole, with as many substitutions as the masks are sure to bridge at its
+    length; with none if no mask fits it. So an item of one common word matches every document that has this word.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("1110111", "110100111")
-    min_item_words: int = 8
 
     def __post_init__(self):
-        if not self.shortest_mask <= self.min_item_words <= self.window or max(map(len, self.masks)) > self.window:
-            raise ValueError("one mask must fit the shortest item, and that item and all masks the window")
+        if max(map(len, self.masks)) > self.window:
+            raise ValueError("all masks must fit the window")
         if self.tolerance(self.window) < self.substitutions:
             raise ValueError(f"the masks miss some windows with {self.substitutions} substitutions")
 
     @property
     def shortest_mask(self) -> int:
-        """The fewest words that a seed spans."""
+        """The fewest words that a spaced seed spans."""
         return min(map(len, self.masks))
 
     @property
@@ -59,11 +70,16 @@ class OverlapRule:
         placements = [
             {start + place for place in _ones(mask)} for mask in self.masks for start in range(length - len(mask) + 1)
         ]
-        return max(
+        bridged = (
             count
             for count in range(min(self.substitutions, length) + 1)
             if all(any(used.isdisjoint(wrong) for used in placements) for wrong in combinations(range(length), count))
         )
+        return max(bridged, default=0)
+
+    def tolerance_at(self, length: Column) -> Column:
+        """The :meth:`tolerance` for a column of lengths up to the window."""
+        return F.lit([self.tolerance(words) for words in range(self.window + 1)])[length]
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -71,28 +87,13 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapR
 
     ``first_word`` and ``item_first_word`` count from 0, ``n_words`` runs from the first matching window to the
     end of the last, and ``substitutions`` is the fewest in any window. Words are runs of letters and digits,
-    compared in lower case by 64-bit hashes, so punctuation and spacing do not matter.
+    compared in lower case by 64-bit hashes, so punctuation and spacing do not matter. In scripts without
+    spaces, every character is a word.
 
     Null and empty texts match nothing, and long ones are searched whole. Rows that share an id, null
     included, are reported under it together, so repeats add nothing. Other columns are not read.
     """
-    items = benchmark.select("item_id", "text").where(F.regexp_count("text", F.lit(WORD)) >= rule.min_item_words)
-    item_seeds = store(_seeds(items.distinct(), "item", rule), "item-seeds")
-    doc_seeds = store(_possibly_among(_seeds(docs, "doc", rule), item_seeds), "document-seeds")
-    hits = _with_matching_windows(attach(doc_seeds, item_seeds, ["seed"], "inner"), rule)
-    aligned = hits.groupBy("doc_id", "item_id", (F.col("doc_place") - F.col("item_place")).alias("shift")).agg(
-        F.min(F.array_min("windows.start")).alias("first_word"),
-        F.max(F.array_max("windows.start") + F.col("length")).alias("end"),
-        F.min(F.array_min("windows.wrong")).alias("substitutions"),
-    )
-    return aligned.where(F.col("first_word").isNotNull()).select(
-        "doc_id",
-        "item_id",
-        "first_word",
-        (F.col("first_word") - F.col("shift")).alias("item_first_word"),
-        (F.col("end") - F.col("first_word")).alias("n_words"),
-        "substitutions",
-    )
+    return _aligned(*_matches(docs, benchmark, rule))
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -100,61 +101,158 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = Ove
 
     ``longest_overlap`` is in words, and ``item_id`` names its item, the smallest on ties. Clean documents
     have 0 and null, as all have against an empty benchmark. For odd rows see :func:`overlaps`.
+
+    Documents whose matches are alike, as when they quote a preamble of many items, are paired with those items once.
     """
-    found = overlaps(docs, benchmark, rule).groupBy("doc_id", "item_id").agg(F.max("n_words").alias("n_words"))
-    summary = found.groupBy("doc_id").agg(
+    matches, targets = _matches(docs, benchmark, rule)
+    firsts = matches.groupBy("doc_id").agg(F.min("place").alias("first"))
+    shape = F.xxhash64("target", F.col("place") - F.col("first"), "begin", "end").cast("decimal(20,0)")
+    kinds = store(attach(matches, firsts, ["doc_id"]).groupBy("doc_id").agg(F.sum(shape).alias("kind")), "kinds")
+    examples = kinds.groupBy("kind").agg(F.min("doc_id").alias("doc_id"))
+
+    aligned = _aligned(attach(matches, examples, ["doc_id"], "inner"), targets, "kind")
+    found = aligned.groupBy("kind", "item_id").agg(F.max("n_words").alias("n_words"))
+    summary = found.groupBy("kind").agg(
         F.count("*").alias("n_items"),
         F.max("n_words").alias("longest_overlap"),
         F.min_by("item_id", F.struct(-F.col("n_words"), "item_id")).alias("item_id"),
     )
-    judged = attach(docs.select("doc_id"), summary, ["doc_id"]).fillna(0, ["n_items", "longest_overlap"])
+    judged = attach(docs.select("doc_id"), attach(kinds, summary, ["kind"]), ["doc_id"])
+    judged = judged.fillna(0, ["n_items", "longest_overlap"])
     return judged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), *summary.columns[1:])
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``doc_id`` has no :func:`overlaps`."""
-    return without(docs, overlaps(docs, benchmark, rule))
+    return without(docs, _matches(docs, benchmark, rule)[0])
+
+
+def _aligned(matches: DataFrame, targets: DataFrame, owner: str = "doc_id") -> DataFrame:
+    shift = (F.col("place") - F.col("item_place")).alias("shift")
+    first, end = F.min(F.col("place") + F.col("begin")), F.max(F.col("place") + F.col("end"))
+    spans = attach(matches, targets, ["target"], "inner").groupBy(owner, "item_id", shift)
+    spans = spans.agg(first.alias("first_word"), (end - first).alias("n_words"), F.min("wrong").alias("substitutions"))
+    item_first = (F.col("first_word") - F.col("shift")).alias("item_first_word")
+    return spans.select(owner, "item_id", "first_word", item_first, "n_words", "substitutions")
 
 
-def _seeds(texts: DataFrame, side: str, rule: OverlapRule) -> DataFrame:
-    """Every ``seed`` with the side's id, its place, the number of words left from there and the words around it."""
+def _matches(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame, DataFrame]:
+    """The stored matches of the documents, and the ``item_id`` and ``item_place`` of each ``target`` that they name.
+
+    A match has a ``doc_id``, the ``place`` that lines up with its target, the ``begin`` and ``end`` of its windows
+    from there, and the fewest ``wrong`` words in one of them.
+    """
+    items = benchmark.select("item_id", "text").distinct()
+    sizes = items.select(F.regexp_count("text", F.lit(WORD)).alias("size"))
+    too_short = sizes.where(F.col("size").between(1, rule.shortest_mask - 1)).distinct().orderBy("size").collect()
+    masks = [*rule.masks, *("1" * size for (size,) in too_short)]
+
+    item_seeds = store(_item_seeds(items, masks, rule), "item-seeds")
+    doc_seeds = store(_possibly_among(_seeds(docs, "doc", masks, rule), item_seeds), "document-seeds")
+    contexts = item_seeds.drop("item_id", "item_place").distinct()
+    crowds = contexts.groupBy("seed").agg(F.count("*").alias("contexts"), F.collect_set("length").alias("lengths"))
+    crowds = store(crowds.where(F.col("contexts") > MAX_CONTEXTS), "crowded-seeds")
+
+    hits = attach(doc_seeds, attach(contexts, crowds, ["seed"], "left_anti"), ["seed"], "inner")
+    matches, targets = _verified(hits, rule), item_seeds.select("target", "item_id", "item_place")
+    if not crowds.isEmpty():
+        item_windows = store(_window_seeds(attach(item_seeds, crowds, ["seed"], "left_semi"), "item", rule), "windows")
+        crowded = attach(doc_seeds, crowds, ["seed"], "inner").withColumn("length", F.explode("lengths"))
+        doc_windows = _possibly_among(_window_seeds(crowded, "doc", rule), item_windows)
+        found = attach(doc_windows, item_windows.select("seed").distinct(), ["seed"], "left_semi")
+        matches = matches.union(found.select("doc_id", "doc_place", "seed", F.lit(0), "length", "wrong"))
+        targets = targets.union(item_windows.select("seed", "item_id", "item_place"))
+    return store(matches, "matches"), targets
+
+
+def _seeds(texts: DataFrame, side: str, masks: Sequence[str], rule: OverlapRule) -> DataFrame:
+    """Every ``seed`` with the number of its ``mask``, and the side's id, place and words around it.
+
+    ``before`` and ``left`` count the words before the place and from it on, as far as a window can reach.
+    """
     hashed = F.transform(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0), lambda word: F.xxhash64(word))
     before, after = (F.array_repeat(F.lit(0).cast("bigint"), size) for size in (rule.lead, rule.window))
     words, place = F.col("words"), F.col("place")
     n_words = F.size(words) - rule.lead - rule.window
     seeds = [
         F.xxhash64(F.lit(number), *(F.get(words, place + (rule.lead + step)) for step in _ones(mask)))
-        for number, mask in enumerate(rule.masks)
+        for number, mask in enumerate(masks)
     ]
+    own = {
+        "place": place,
+        "before": F.least(place, F.lit(rule.lead)),
+        "left": F.least(n_words - place, F.lit(rule.window)),
+        "around": F.slice(words, place + 1, rule.lead + rule.window),
+    }
     return (
         texts.select(f"{side}_id", F.concat(before, hashed, after).alias("words"))
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.greatest(n_words - rule.shortest_mask, F.lit(0)))))
-        .withColumn("seed", F.explode(F.array(*seeds)))
-        .select(f"{side}_id", "seed", place, n_words - place, F.slice(words, place + 1, rule.lead + rule.window))
-        .toDF(f"{side}_id", "seed", f"{side}_place", f"{side}_left", f"{side}_around")
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.greatest(n_words - min(map(len, masks)), F.lit(0)))))
+        .select("*", F.posexplode(F.array(*seeds)).alias("mask", "seed"))
+        .select(f"{side}_id", "mask", "seed", *(value.alias(f"{side}_{name}") for name, value in own.items()))
+    )
+
+
+def _item_seeds(items: DataFrame, masks: Sequence[str], rule: OverlapRule) -> DataFrame:
+    """The spaced seeds that fit an item, or else its one solid seed, with the ``length`` of its windows.
+
+    Equal seeds with equal words around them have the same ``target``.
+    """
+    length = F.least(F.col("item_place") + F.col("item_left"), F.lit(rule.window))
+    span = F.lit(list(map(len, masks)))[F.col("mask")]
+    fits = (span <= F.col("item_left")) & ((F.col("mask") < len(rule.masks)) | (span == length))
+    seeds = _seeds(items, "item", masks, rule).where(fits).drop("mask")
+    return seeds.withColumns({"length": length, "target": F.xxhash64("seed", "item_around")})
+
+
+def _window_seeds(seeds: DataFrame, side: str, rule: OverlapRule) -> DataFrame:
+    """For each window of ``length`` words around the seeds: a ``seed`` for each tolerated choice of ``wrong`` ones."""
+    back, length, ignored = F.col("back"), F.col("length"), F.col("ignored")
+    start, words = F.col(f"{side}_place") - back, F.slice(f"{side}_around", rule.lead - back + 1, length)
+    windows = (
+        seeds.withColumn("back", F.explode(F.sequence(F.lit(0), F.col(f"{side}_before"))))
+        .where((F.col(f"{side}_left") + back >= length) & (back + rule.shortest_mask <= length))
+        .select(f"{side}_id", start.alias(f"{side}_place"), length, words.alias("words"))
+        .distinct()
     )
+    places, counts = range(rule.window), range(rule.substitutions + 1)
+    choices = [sum(1 << place for place in wrong) for count in counts for wrong in combinations(places, count)]
+    within_window = F.call_function("shiftright", ignored, length) == 0
+    tolerated = within_window & (F.bit_count(ignored) <= rule.tolerance_at(length))
+    kept = (F.when(F.bit_get(ignored, F.lit(place)) == 0, F.get("words", place)) for place in places)
+    masked = windows.withColumn("ignored", F.explode(F.lit(choices))).where(tolerated)
+    return masked.withColumns({"seed": F.xxhash64(length, ignored, *kept), "wrong": F.bit_count(ignored)}).drop("words")
 
 
 def _possibly_among(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
-    """All ``seeds`` that are wanted and very few others, without a shuffle."""
-    cell = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (0, 6, 12)))
-    bloom = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
-    passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bits) == bits)
+    """All ``seeds`` that are in the stored table ``wanted`` and very few others, without a shuffle."""
+    n_lanes = min(math.ceil(wanted.count() / (SEEDS_PER_LANE << FILTER_BITS)), MAX_LANES) or 1
+    cell, lane = F.shiftrightunsigned("seed", 64 - FILTER_BITS), F.pmod(F.shiftright("seed", 24), F.lit(n_lanes))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(seed, {shift}) & 63))" for shift in (0, 6, 12, 18)))
+    lanes = F.array(*(F.bit_or(F.when(lane == number, bits).otherwise(0)) for number in range(n_lanes)))
+    bloom = wanted.groupBy(cell.alias("cell")).agg(lanes.alias("lanes"))
+    passes = (cell == F.col("cell")) & (F.get("lanes", lane.cast("int")).bitwiseAND(bits) == bits)
     return seeds.join(F.broadcast(bloom), passes, "left_semi")
 
 
-def _with_matching_windows(hits: DataFrame, rule: OverlapRule) -> DataFrame:
-    """Add the ``length`` of the item's windows and the matching ``windows`` around the hit."""
-    length = F.least(F.col("item_place") + F.col("item_left"), F.lit(rule.window))
-    tolerances = F.lit([rule.tolerance(words) for words in range(rule.min_item_words, rule.window + 1)])
+def _verified(hits: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The hits of a document's seed on a context that lie in a matching window, as matches."""
+    length = F.col("length")
 
     def window(back: Column) -> Column:
         wrong = F.size(F.array_remove(F.slice("agreeing", rule.lead - back + 1, length), True))
-        inside = (F.least("doc_place", "item_place") >= back) & (F.least("doc_left", "item_left") + back >= length)
-        return F.struct((F.col("doc_place") - back).alias("start"), F.when(inside, wrong).alias("wrong"))
+        inside = (F.least("doc_before", "item_before") >= back) & (F.least("doc_left", "item_left") + back >= length)
+        return F.struct((-back).alias("begin"), F.when(inside, wrong).alias("wrong"))
 
     windows = F.transform(F.sequence(F.lit(0), F.lit(rule.lead)), window)
-    matching = F.filter(windows, lambda found: found["wrong"] <= tolerances[length - rule.min_item_words])
+    matching = F.filter(windows, lambda found: found["wrong"] <= rule.tolerance_at(length))
     compared = hits.withColumn("agreeing", F.zip_with("doc_around", "item_around", lambda one, other: one == other))
-    return compared.withColumns({"length": length, "windows": matching})
+    # As a generator, the test for a matching window is not copied into the join, where it would run again.
+    verified = compared.withColumn("windows", F.explode(F.filter(F.array(matching), lambda found: F.size(found) > 0)))
+    return verified.select(
+        "doc_id",
+        F.col("doc_place").alias("place"),
+        "target",
+        F.array_min("windows.begin").alias("begin"),
+        (F.array_max("windows.begin") + length).alias("end"),
+        F.array_min("windows.wrong").alias("wrong"),
+    )

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from orderpulse.llm import jobs
+from orderpulse.llm import decontamination, jobs
 from orderpulse.llm.decontamination import OverlapRule, contamination, decontaminate, overlaps
 from orderpulse.llm.rows import read_corpus_table
 from tests.comparing import rows_of
@@ -24,7 +24,7 @@ def brute_force(docs: list[list[str]], items: list[list[str]]) -> list[tuple]:
     found = defaultdict(list)
     for item_id, item in enumerate(items):
         length = min(len(item), RULE.window)
-        allowed = RULE.tolerance(length) if length >= RULE.min_item_words else -1
+        allowed = RULE.tolerance(length)
         for doc_id, doc in enumerate(docs):
             for start in range(len(doc) - length + 1):
                 for item_start in range(len(item) - length + 1):
@@ -37,16 +37,44 @@ def brute_force(docs: list[list[str]], items: list[list[str]]) -> list[tuple]:
     )
 
 
-def test_overlaps_equal_brute_force_on_texts_of_two_words(spark):
+@pytest.mark.parametrize(("max_contexts", "filter_bits"), [(8, 20), (1, 3)])
+def test_overlaps_equal_brute_force_on_texts_of_two_words(spark, monkeypatch, max_contexts, filter_bits):
+    monkeypatch.setattr(decontamination, "MAX_CONTEXTS", max_contexts)
+    monkeypatch.setattr(decontamination, "FILTER_BITS", filter_bits)
     draws = random.Random(2)
     docs = [draws.choices("ab", k=draws.randint(0, 60)) for _ in range(40)]
-    items = [draws.choices("ab", k=size) for size in (3, 7, 8, 9, 10, 11, 12, 13, 14, 30)]
+    items = [draws.choices("ab", k=size) for size in (1, 3, 6, 7, 8, 9, 10, 11, 12, 12, 13, 14, 30, 90)]
     doc_rows, item_rows = (enumerate(map(" ".join, texts)) for texts in (docs, items))
     found = overlaps(documents(spark, doc_rows), benchmark(spark, item_rows))
     expected = brute_force(docs, items)
     assert len(expected) > 100 and rows_of(found) == expected
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    items = ["What is the capital city of Australia?", "Name it!", "澳大利亚的首都是哪一座城市，它有多少居民？"]
+    texts = [f"{prose(1)} {items[0]}", f"NAME it, {prose(2)}", "问题：澳大利亚的首都是那一座城市它有多少居民", "Name one. 首都"]
+    found = contamination(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert rows_of(found, "doc_id", "item_id", "longest_overlap") == [(0, 0, 7), (1, 1, 2), (2, 2, 19), (3, None, 0)]
+
+
+@pytest.mark.parametrize("stem_words", [9, 20])
+def test_work_grows_linearly_when_documents_and_items_share_a_stem(spark, monkeypatch, stem_words):
+    verify, align, work = decontamination._verified, decontamination._aligned, []
+    monkeypatch.setattr(decontamination, "_verified", lambda hits, rule: work.append(hits) or verify(hits, rule))
+    monkeypatch.setattr(decontamination, "_aligned", lambda *tables: work.append(align(*tables)) or work[-1])
+    stem, rows = words(0, stem_words), []
+    for size in (100, 400):
+        docs = [[f"a{n}", *stem, *(f"d{n}x{place}" for place in range(8))] for n in range(size)]
+        items = [[*stem, *(f"i{n}x{place}" for place in range(8))] for n in range(size)]
+        docs[5] = [*items[7][:-2], "other", items[7][-1]]
+        doc_rows, item_rows = (enumerate(map(" ".join, texts)) for texts in (docs, items))
+        found = rows_of(contamination(documents(spark, doc_rows), benchmark(spark, item_rows)))
+        shared = (True, size, stem_words + 2, 0) if stem_words > 10 else (False, 0, 0, None)
+        assert found == [(5, True, shared[1] or 1, stem_words + 8, 7) if n == 5 else (n, *shared) for n in range(size)]
+        rows.append(sum(table.count() for table in work[-2:]))
+    assert rows[1] <= 4 * rows[0] and rows[1] < 400 * 20
+
+
 def test_any_two_substitutions_are_bridged_and_no_three(spark):
     item = words(3, 13)
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
