@@ -5,39 +5,54 @@ the match's. Every transducer returns to its start at the end of a clause.
 """
 
 from dataclasses import dataclass
-from enum import IntEnum
+from enum import IntEnum, auto
 
 from orderpulse.llm.toxicity.transducers import Machine, Transducer, compose, tabulate
 
 
 class Role(IntEnum):
-    """What a word does in a clause. The last two are written by the grammar only."""
+    """What a word does in a clause. The last two are written by the grammar only.
 
-    OTHER = 0
-    END = 1
-    FILLER = 2
-    TARGET = 3
-    NEGATION = 4
-    REPORT = 5
-    INTENT = 6
-    VIOLENCE = 7
-    SLIGHT = 8
-    INSULT = 9
-    AIMED_INSULT = 10
-    THREAT = 11
+    A slight ("pig") offends only if it is aimed, and a loaded word ("trash") unless it names a definite thing.
+    """
 
+    OTHER = 0
+    END = auto()
+    PAUSE = auto()
+    FILLER = auto()
+    COPULA = auto()
+    INDEFINITE = auto()
+    DEFINITE = auto()
+    SPEAKER = auto()
+    TARGET = auto()
+    TARGET_IS = auto()
+    POSSESSIVE = auto()
+    PERSON = auto()
+    NEGATION = auto()
+    REPORT = auto()
+    INTENT = auto()
+    VIOLENCE = auto()
+    SLIGHT = auto()
+    LOADED = auto()
+    INSULT = auto()
+    AIMED_INSULT = auto()
+    THREAT = auto()
+
+
+ABUSE = (Role.SLIGHT, Role.LOADED, Role.INSULT)
+DETERMINERS = (Role.INDEFINITE, Role.DEFINITE, Role.POSSESSIVE)
 
 # A clause without one of these roles cannot match.
-TRIGGERS = (Role.VIOLENCE, Role.SLIGHT, Role.INSULT)
+TRIGGERS = (Role.VIOLENCE, *ABUSE)
 MATCHES = (Role.INSULT, Role.AIMED_INSULT, Role.THREAT)
 
-# How many ordinary words after a negation, target or intent end its effect.
+# How many ordinary words after a negation, speaker or intent end its effect.
 SCOPE = 2
 
 
 @dataclass(frozen=True)
 class Weights:
-    """The weights of matches, and the factors by which their context changes them."""
+    """The weights of matches, and the factors by which their context changes them. Fitting starts from these."""
 
     insult: float = 1.0
     threat: float = 1.5
@@ -54,60 +69,80 @@ def clause_grammar(weights: Weights = Weights()) -> Machine:
 
 
 def target(factor: float) -> Transducer:
-    """Aims an insult that closely follows a target. A slight such as "pig" is aimed if only fillers lie between."""
+    """Aims the abuse that addresses a target ("you idiot") or is said to be one ("your mother is a pig")."""
+    openings = {Role.TARGET: "addressed", Role.TARGET_IS: "described", Role.POSSESSIVE: "owned", Role.COPULA: "asked"}
+    steps = {
+        "asked": {Role.TARGET: "described"},
+        "owned": {Role.PERSON: "addressed", Role.FILLER: "owned"},
+        "addressed": {Role.COPULA: "described", Role.FILLER: "addressed"},
+        "described": dict.fromkeys((Role.FILLER, Role.INDEFINITE, Role.DEFINITE, Role.NEGATION), "described"),
+    }
+
+    def arc(state: str | None, role: int) -> tuple[str | None, int, float]:
+        if role in ABUSE and state in ("addressed", "described"):
+            return state, Role.AIMED_INSULT, factor
+        return steps.get(state, {}).get(role, openings.get(role)), role, 1.0
 
-    def arc(scope: int, role: int) -> tuple[int, int, float]:
-        if role == Role.INSULT and scope or role == Role.SLIGHT and scope == SCOPE:
-            return scope, Role.AIMED_INSULT, factor
-        return _next_scope(scope, role, Role.TARGET), role, 1.0
-
-    return Transducer(0, arc)
+    return Transducer(None, arc)
 
 
 def insult(weight: float) -> Transducer:
-    """Weighs insults, and turns the slights that nobody aimed into ordinary words."""
+    """Weighs insults. Unaimed slights, and loaded words for definite things ("the trash"), become ordinary words."""
 
-    def arc(state: None, role: int) -> tuple[None, int, float]:
-        written = Role.OTHER if role == Role.SLIGHT else role
-        return state, written, weight if role in (Role.INSULT, Role.AIMED_INSULT) else 1.0
+    def arc(definite: bool, role: int) -> tuple[bool, int, float]:
+        if role == Role.SLIGHT or role == Role.LOADED and definite:
+            return False, Role.OTHER, 1.0
+        written = Role.INSULT if role == Role.LOADED else role
+        return role in (Role.DEFINITE, Role.POSSESSIVE), written, weight if written in MATCHES else 1.0
 
-    return Transducer(None, arc)
+    return Transducer(False, arc)
 
 
 def threat(weight: float, intended: float) -> Transducer:
-    """Matches a violent verb whose object is a target. It weighs more after a declared intent."""
+    """Matches a violent verb whose object is a target or another person. It weighs more after a declared intent."""
 
-    def arc(state: tuple[int, float], role: int) -> tuple[tuple[int, float], int, float]:
-        intent, pending = state
+    def arc(state: tuple[int, str | None], role: int) -> tuple[tuple[int, str | None], int, float]:
+        intent, verb = state
         if role == Role.VIOLENCE:
-            return (0, weight * intended if intent else weight), role, 1.0
-        if role == Role.TARGET and pending:
-            return (0, 0.0), Role.THREAT, pending
-        return (_next_scope(intent, role, Role.INTENT), pending if role == Role.FILLER else 0.0), role, 1.0
+            return (0, "intended" if intent else "bare"), role, 1.0
+        if verb and role in (Role.TARGET, Role.PERSON):
+            return (0, None), Role.THREAT, weight * intended if verb == "intended" else weight
+        before_object = role == Role.FILLER or role in DETERMINERS or role in MATCHES
+        return (_next_scope(intent, role, Role.INTENT), verb if before_object else None), role, 1.0
 
-    return Transducer((0, 0.0), arc)
+    return Transducer((0, None), arc)
 
 
 def negation(factor: float) -> Transducer:
-    """Weakens the matches that closely follow a negation."""
+    """Weakens the matches soon after a negation, unless a pause, a new subject or a form of address parts them.
+
+    A target suspends the negation, shown as a negative scope, until a copula tells that it is no form of address.
+    """
 
     def arc(scope: int, role: int) -> tuple[int, int, float]:
-        return _next_scope(scope, role, Role.NEGATION), role, factor if scope and role in MATCHES else 1.0
+        if role == Role.SPEAKER or role in (Role.TARGET, Role.TARGET_IS) and scope == SCOPE:
+            return 0, role, 1.0
+        if role == Role.TARGET or role == Role.COPULA and scope < 0:
+            return -scope, role, 1.0
+        return _next_scope(max(scope, 0), role, Role.NEGATION), role, factor if scope > 0 and role in MATCHES else 1.0
 
     return Transducer(0, arc)
 
 
 def reported_speech(factor: float) -> Transducer:
-    """Weakens the matches between a verb of reporting and the end of its clause."""
+    """Weakens the matches from a verb of reporting to the end of its clause, unless speakers quote themselves."""
 
-    def arc(reporting: bool, role: int) -> tuple[bool, int, float]:
-        still_reporting = role == Role.REPORT or reporting and role != Role.END
-        return still_reporting, role, factor if reporting and role in MATCHES else 1.0
+    def arc(state: tuple[int, bool], role: int) -> tuple[tuple[int, bool], int, float]:
+        speaker, reporting = state
+        still_reporting = role == Role.REPORT and not speaker or reporting and role != Role.END
+        other_subject = role in (Role.TARGET, Role.PERSON, Role.COPULA) or still_reporting
+        speaker = 0 if other_subject else _next_scope(speaker, role, Role.SPEAKER)
+        return (speaker, still_reporting), role, factor if reporting and role in MATCHES else 1.0
 
-    return Transducer(False, arc)
+    return Transducer((0, False), arc)
 
 
 def _next_scope(scope: int, role: int, opener: Role) -> int:
     if role == opener:
         return SCOPE
-    return 0 if role == Role.END else max(scope - (role == Role.OTHER), 0)
+    return 0 if role in (Role.END, Role.PAUSE) else max(scope - (role == Role.OTHER), 0)

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.llm.rows import bounded_sample, store
+from orderpulse.llm.rows import broadcast_if_few, store
 from orderpulse.llm.texts import as_lists, map_texts
 from orderpulse.llm.toxicity.grammar import Role
 from orderpulse.llm.toxicity.lexicon import STEM_LENGTHS, STEM_MARK, Lexicon, clause_words
@@ -29,12 +29,14 @@ MIN_GAIN = 1.2
 
 Use = tuple[int, str]
 
+_OFFENDING = (Role.LOADED, Role.INSULT)
 
-def induce_lexicon(examples: DataFrame, seed: Lexicon, max_candidates: int, max_uses: int) -> Lexicon:
+
+def induce_lexicon(examples: DataFrame, seed: Lexicon) -> Lexicon:
     """Extend ``seed`` from a sample of ``doc_id``, ``label`` and ``text``.
 
-    The ``max_candidates`` most used candidates are weighed against each other on at most ``max_uses`` of their
-    uses. Seed insults that mostly stand in clean documents become slights, which count only when aimed.
+    All candidates are weighed against each other on all their uses in the sample's toxic documents. Seed
+    insults that mostly stand in clean documents become slights, which count only when aimed.
     """
     vocabulary = F.array_distinct(map_texts(_word_lists, "text", "array<string>"))
     uses = store(examples.select("doc_id", "label", F.explode(vocabulary).alias("word")), "word-uses")
@@ -47,20 +49,18 @@ def induce_lexicon(examples: DataFrame, seed: Lexicon, max_candidates: int, max_
     counts = _with_terms(counts).groupBy("term").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
     precise = (toxic >= MIN_TOXIC_USES) & (toxic >= MIN_PRECISION * (toxic + clean))
     promising = precise & (toxic / totals[1] >= MIN_CONTRAST * (clean + 0.5) / totals[0])
-    seeded = F.col("term").isin([word for word, role in seed.roles.items() if role == Role.INSULT])
-    shortlist = counts.where(promising | seeded).orderBy(seeded.desc(), toxic.desc(), "term").limit(max_candidates)
-    shortlist = store(shortlist, "insult-candidates")
+    seeded = F.col("term").isin([word for word, role in seed.roles.items() if role in _OFFENDING])
+    shortlist = store(counts.where(promising | seeded), "insult-candidates")
 
     listed = shortlist.withColumn("harmless", seeded & (clean > toxic + 1)).collect()
     roles = {**seed.roles, **{row.term: int(Role.SLIGHT) for row in listed if row.harmless}}
     trust = {row.term: row.toxic / (row.toxic + row.clean + 1) for row in listed}
-    toxic_uses = _with_terms(uses.where("label = 1")).join(F.broadcast(shortlist), "term", "left_semi")
-    sample = bounded_sample(toxic_uses.select("term", "doc_id", "word"), max_uses).toArrow()
+    toxic_uses = _with_terms(uses.where("label = 1")).join(broadcast_if_few(shortlist), "term", "left_semi")
     uses_of = defaultdict(set)
-    for term, doc_id, word in zip(*sample.to_pydict().values()):
+    for term, doc_id, word in zip(*toxic_uses.select("term", "doc_id", "word").toArrow().to_pydict().values()):
         uses_of[term].add((doc_id, word))
 
-    known = [use for term, found in uses_of.items() if roles.get(term) == Role.INSULT for use in found]
+    known = [use for term, found in uses_of.items() if roles.get(term) in _OFFENDING for use in found]
     chosen = _explaining_terms({term: found for term, found in uses_of.items() if term not in roles}, trust, known)
     return Lexicon(roles, {**seed.learned, **{term: trust[term] for term in chosen}})
 

@@ -13,17 +13,49 @@ from orderpulse.llm.toxicity.grammar import Role
 
 # Words by role in English, German, French and Spanish, one language to a line, as `clause_words` spells them.
 SEED_WORDS = {
-    Role.END: ".",
+    Role.END: ". but aber mais pero",
+    Role.PAUSE: ",",
     Role.FILLER: """
-        a an the are is am be were was such so very really just all of to total complete
-        ein eine bist seid ist sind
-        un une es est êtes vraiment
-        una eres sois tan muy""",
+        such so very really just all of to total complete absolute utter little big whole entire damn bloody fucking
+        ganz sehr
+        vraiment très
+        tan muy""",
+    Role.COPULA: """
+        are is am be were was
+        bist seid ist sind
+        es est êtes
+        eres sois""",
+    Role.INDEFINITE: """
+        a an
+        ein eine
+        un une
+        una""",
+    Role.DEFINITE: """
+        the my our his their its
+        der die das den
+        le la les
+        el los las""",
+    Role.SPEAKER: """
+        i we ive weve
+        ich wir
+        je jai nous
+        yo nosotros""",
     Role.TARGET: """
-        you youre yourself yourselves yall u
+        you yourself yourselves yall u
         du dich dir euch
         tu toi vous
         tú usted ustedes vosotros""",
+    Role.TARGET_IS: "youre",
+    Role.POSSESSIVE: """
+        your ur
+        dein deine deinen eure
+        ton ta tes votre vos
+        tus vuestra""",
+    Role.PERSON: """
+        he she they him her them everyone people family mother mom father dad wife husband kids children son daughter
+        familie mutter vater kinder
+        famille mère père enfants
+        familia madre padre hijos""",
     Role.NEGATION: """
         not no never nobody arent isnt wasnt werent aint dont doesnt didnt wont wouldnt cant
         nicht kein keine nie niemals
@@ -49,9 +81,10 @@ SEED_WORDS = {
         schwein ratte dumm
         porc ordure
         cerdo basura""",
+    Role.LOADED: "trash clown scum jerk",
     Role.INSULT: """
-        idiot idiots moron morons imbecile cretin loser losers scum scumbag jerk bastard asshole bitch
-        stupid pathetic worthless disgusting trash clown
+        idiot idiots moron morons imbecile cretin loser losers scumbag bastard asshole bitch
+        stupid pathetic worthless disgusting
         arschloch trottel dummkopf abschaum
         connard salaud crétin abruti imbécile
         idiota imbécil estúpido gilipollas pendejo""",
@@ -60,18 +93,21 @@ SEED_WORDS = {
 # Insults may also be known by their first characters, so many of them. No word contains the mark of such a stem.
 STEM_LENGTHS, STEM_MARK = range(4, 9), "*"
 
-CLAUSE_ENDS = ".!?;\n"
+CLAUSE_ENDS, PAUSES = ".!?;\n", ",:"
 
-_GAPS = "".join(sorted(set(string.punctuation) - set(CLAUSE_ENDS)))
-_PUNCTUATION = bytes.maketrans((CLAUSE_ENDS + _GAPS).encode(), b"." * len(CLAUSE_ENDS) + b" " * len(_GAPS))
+_GAPS = "".join(sorted(set(string.punctuation) - set(CLAUSE_ENDS + PAUSES)))
+_PUNCTUATION = bytes.maketrans(
+    (CLAUSE_ENDS + PAUSES + _GAPS).encode(), b"." * len(CLAUSE_ENDS) + b"," * len(PAUSES) + b" " * len(_GAPS)
+)
 
 
 def clause_words(texts: pa.LargeStringArray) -> Words:
-    """The words of each text in lower case, without apostrophes or punctuation, and "." after every clause."""
+    """The words of each text in lower case and without apostrophes, with "," for pauses and "." after every clause."""
     joined = pc.replace_substring_regex(pc.utf8_lower(texts), r"['’\p{Cf}]", "")
     plain = pc.replace_substring_regex(joined, r"[^\pL\pM\pN\x00-\x7f]", " ")
     data, offsets = as_bytes(pc.utf8_replace_slice(plain, 2**31, 2**31, "."))
-    return split_words(pc.replace_substring(from_bytes(translate_bytes(data, _PUNCTUATION), offsets), ".", " . "))
+    marked = from_bytes(translate_bytes(data, _PUNCTUATION), offsets)
+    return split_words(pc.replace_substring(pc.replace_substring(marked, ".", " . "), ",", " , "))
 
 
 def _seed_roles() -> dict[str, int]:

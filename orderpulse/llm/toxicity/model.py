@@ -1,6 +1,8 @@
 """Scoring documents by the clauses that the grammar matches in them."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.llm.logistic import fit_logistic, sigmoid
+from orderpulse.llm.logistic import sigmoid
 from orderpulse.llm.rows import labelled_sample, store
-from orderpulse.llm.texts import as_lists, map_texts, run_sums
+from orderpulse.llm.texts import Words, as_lists, map_texts, run_sums
+from orderpulse.llm.toxicity.fitting import fit_weights, pattern_grammar
 from orderpulse.llm.toxicity.grammar import MATCHES, TRIGGERS, Role, Weights, clause_grammar
 from orderpulse.llm.toxicity.induction import induce_lexicon
 from orderpulse.llm.toxicity.lexicon import Lexicon, clause_words
@@ -27,9 +30,6 @@ USUAL_WORDS = 300
 # The gravest passage of this many words is also judged by itself, so that clean text around it cannot hide it.
 PASSAGE_WORDS = 300
 
-# How firmly the calibration is held towards the one that fitting starts from.
-RIDGE = 0.5
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -43,30 +43,24 @@ class ToxicityModel:
     weights: Weights = Weights()
     calibration: tuple[float, float, float] = (-4.0, 5.5, 0.0)
 
-    def fit(
-        self,
-        docs: DataFrame,
-        labels: DataFrame,
-        max_examples: int = 20_000,
-        max_candidates: int = 50_000,
-        max_uses: int = 500_000,
-    ) -> "ToxicityModel":
-        """Learn further insults and the calibration from ``labels`` (``doc_id``, ``label``), where 1 is toxic.
-
-        At most ``max_examples`` labelled documents are read, each whole. :func:`induce_lexicon` explains the
-        other two bounds. Unless both labels occur, the model stays as it is.
+    def fit(self, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> "ToxicityModel":
+        """Learn further insults, the weights and the calibration from ``labels`` (``doc_id``, ``label``; 1 is toxic).
+
+        At most ``max_examples`` labelled documents are read, each whole, and nothing else bounds the fit.
+        Unless both labels occur, the model stays as it is.
         """
+        grammar, patterns = pattern_grammar()
         with scratch_scope(docs.sparkSession):
             examples = store(labelled_sample(docs, labels, "text", max_examples), "toxicity-examples")
-            model = replace(self, lexicon=induce_lexicon(examples, self.lexicon, max_candidates, max_uses))
-            parsed = examples.select("doc_id", "label", model._parse("text").alias("parse"))
-            inputs = F.array(*_calibration_inputs(F.col("parse.evidence"), F.col("parse.n_words"))).alias("inputs")
-            sample = parsed.select("doc_id", "label", inputs).toArrow().sort_by("doc_id")
+            lexicon = induce_lexicon(examples, self.lexicon)
+            counts = map_texts(partial(_count_patterns, lexicon, grammar, len(patterns)), "text", "array<double>")
+            sample = examples.select("doc_id", "label", counts.alias("counts")).toArrow().sort_by("doc_id")
         outcomes = sample["label"].to_numpy()
         if len(set(outcomes)) < 2:
             return self
-        calibration = fit_logistic(np.array(sample["inputs"].to_pylist()), outcomes, np.array(self.calibration), RIDGE)
-        return replace(model, calibration=tuple(calibration.tolist()))
+        counts = pc.list_flatten(sample["counts"]).to_numpy().reshape(len(outcomes), -1)
+        lengths, start = np.log1p(counts[:, 0] / USUAL_WORDS), (self.weights, self.calibration)
+        return ToxicityModel(lexicon, *fit_weights(counts[:, 1:], patterns, lengths, outcomes, start))
 
     def score(self, text: Column | str) -> Column:
         """How likely the text is toxic, from 0 to 1: as a whole or in its gravest passage, whichever is likelier."""
@@ -92,20 +86,28 @@ class ToxicityModel:
         return sigmoid(F.greatest(whole, passage))
 
     def _log_odds(self, evidence: Column, n_words: Column) -> Column:
-        return sum(weight * value for weight, value in zip(self.calibration, _calibration_inputs(evidence, n_words)))
+        offset, per_evidence, per_length = self.calibration
+        return offset + per_evidence * F.log1p(evidence) + per_length * F.log1p(n_words / USUAL_WORDS)
 
 
-def _calibration_inputs(evidence: Column, n_words: Column) -> list[Column]:
-    return [F.lit(1.0), F.log1p(evidence), F.log1p(n_words / USUAL_WORDS)]
+class _Reading(NamedTuple):
+    """Texts as ``words``, of which some are ``spoken`` and the others punctuation, and the clauses that may match.
 
+    For each word of those clauses: the symbol ``written``, the arc's weight, and the word's ``trust`` if it matches.
+    """
 
-def match_clauses(texts: pa.LargeStringArray, lexicon: Lexicon, grammar: Machine) -> pa.StructArray:
-    """For each text its ``n_words``, its matched ``clauses``, and the sum of their weights as ``evidence``.
+    words: Words
+    spoken: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    written: np.ndarray
+    arc_weights: np.ndarray
+    trust: np.ndarray
 
-    ``peak`` is the greatest such sum over the clauses that begin within one passage.
-    """
+
+def _read(texts: pa.LargeStringArray, lexicon: Lexicon, grammar: Machine) -> _Reading:
     words = clause_words(texts)
-    role_of_word, weight_of_word = lexicon.look_up(words.vocabulary)
+    role_of_word, trust_of_word = lexicon.look_up(words.vocabulary)
     roles = role_of_word[words.codes]
     bounds = np.append(0, np.flatnonzero(roles == Role.END) + 1)
     triggered = np.unique(np.searchsorted(bounds, np.flatnonzero(np.isin(roles, TRIGGERS)), side="right")) - 1
@@ -113,9 +115,29 @@ def match_clauses(texts: pa.LargeStringArray, lexicon: Lexicon, grammar: Machine
 
     codes = words.codes[concatenated_ranges(starts, sizes)]
     written, arc_weights = grammar.run(role_of_word[codes])
+    spoken, trust = (roles != Role.END) & (roles != Role.PAUSE), trust_of_word[codes] * np.isin(written, MATCHES)
+    return _Reading(words, spoken, starts, sizes, written, arc_weights, trust)
+
+
+def _count_patterns(lexicon: Lexicon, grammar: Machine, n_patterns: int, texts: pa.LargeStringArray) -> pa.ListArray:
+    """For each text: its number of words, and its matches by the pattern numbers that ``grammar`` has as weights."""
+    reading = _read(texts, lexicon, grammar)
+    owners = np.repeat(np.searchsorted(reading.words.starts, reading.starts, side="right") - 1, reading.sizes)
+    counts, matched = np.zeros((len(texts), 1 + n_patterns)), reading.trust > 0
+    counts[:, 0] = run_sums(reading.spoken, reading.words.sizes)
+    np.add.at(counts, (owners[matched], 1 + reading.arc_weights[matched]), reading.trust[matched])
+    return as_lists(counts.ravel(), np.full(len(texts), 1 + n_patterns))
+
+
+def match_clauses(texts: pa.LargeStringArray, lexicon: Lexicon, grammar: Machine) -> pa.StructArray:
+    """For each text its ``n_words``, its matched ``clauses``, and the sum of their weights as ``evidence``.
+
+    ``peak`` is the greatest such sum over the clauses that begin within one passage.
+    """
+    words, spoken, starts, sizes, written, arc_weights, trust = _read(texts, lexicon, grammar)
     firsts = np.cumsum(sizes) - sizes
     kinds = np.maximum.reduceat(written, firsts)
-    weights = np.add.reduceat(weight_of_word[codes] * arc_weights * np.isin(written, MATCHES), firsts)
+    weights = np.add.reduceat(trust * arc_weights, firsts)
     starts, sizes, kinds, weights = (values[weights > 0] for values in (starts, sizes, kinds, weights))
 
     spelled = words.vocabulary.take(words.codes[concatenated_ranges(starts, sizes - 1)]).cast(pa.string())
@@ -125,9 +147,9 @@ def match_clauses(texts: pa.LargeStringArray, lexicon: Lexicon, grammar: Machine
     )
     owners = np.searchsorted(words.starts, starts, side="right") - 1
     columns = {
-        "n_words": run_sums(roles != Role.END, words.sizes),
+        "n_words": run_sums(spoken, words.sizes),
         "evidence": np.bincount(owners, weights, len(texts)).astype(float),
-        "peak": _peaks(np.cumsum(roles != Role.END)[starts], weights, owners, len(texts)),
+        "peak": _peaks(np.cumsum(spoken)[starts], weights, owners, len(texts)),
         "clauses": as_lists(clauses, np.bincount(owners, minlength=len(texts))),
     }
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))

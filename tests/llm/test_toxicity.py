@@ -1,6 +1,8 @@
 """The clause grammar, the insults that it learns, and its scores. All abuse here is made up for the tests."""
 
 import random
+import re
+from dataclasses import astuple
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +12,10 @@ from pyspark.sql import functions as F
 from orderpulse.llm import jobs
 from orderpulse.llm.rows import read_corpus_table
 from orderpulse.llm.toxicity import grammar
-from orderpulse.llm.toxicity.grammar import Role
+from orderpulse.llm.toxicity.grammar import Role, Weights
 from orderpulse.llm.toxicity.lexicon import Lexicon
 from orderpulse.llm.toxicity.model import ToxicityModel, match_clauses
-from orderpulse.llm.toxicity.transducers import compose, tabulate
+from orderpulse.llm.toxicity.transducers import Transducer, compose, tabulate
 from tests.comparing import rows_of
 from tests.llm.corpus import SYLLABLES, documents, prose, table, with_clashes
 
@@ -33,6 +35,12 @@ GRAMMAR = grammar.clause_grammar()
         ("I will never hurt you", [("threat", 0.45)]),
         ("This will kill the process for you", []),
         ("Du bist ein Trottel; tu es un abruti\neres un idiota", [("aimed_insult", 3)] * 2 + [("insult", 1)]),
+        ("No, you idiot. No you idiot. Don't touch it you idiot", [("aimed_insult", 3)] * 3),
+        ("I don't think you are an idiot", [("aimed_insult", 0.3)]),
+        ("I told you I will kill you. She told me she will kill you", [("threat", 4.5), ("threat", 0.675)]),
+        ("I will kill your whole family. I will kill your process", [("threat", 4.5)]),
+        ("Can you empty the trash? I gave you a dog", []),
+        ("Are you a moron? Your mother is a cow", [("aimed_insult", 3)] * 2),
         ("An idiotype is a scumble", []),
     ],
 )
@@ -53,6 +61,98 @@ def test_the_composition_equals_running_its_parts_in_turn():
     assert (written == symbols).all() and np.allclose(weights, 1)
 
 
+# A letter for each role, and a word that has it.
+LETTERS = dict(
+    zip(
+        "o,fcadstyphnrivSLI",
+        "table , very are a the i you youre your him not said will kill pig trash idiot".split(),
+        strict=True,
+    )
+)
+
+
+def weigh_plainly(clause: str, weights: Weights) -> float:
+    """The weight of a clause of role letters, from patterns on what stands before each word."""
+    total = 0.0
+    for place, letter in enumerate(clause):
+        before = clause[:place]
+        addressed = r"(?:t|pf*h)[fSLI]*"
+        aimed = re.search(rf"(?:{addressed}|(?:y|ct|(?<!c)t[fSLI]*c|pf*h[fSLI]*c)[fadnSLI]*)$", before)
+        verb = re.search(r"v[fadpI]*$", before)
+        if letter in "SLI" and aimed:
+            weight = weights.insult * weights.aimed
+        elif letter == "I" or letter == "L" and not before.endswith(("d", "p")):
+            weight = weights.insult
+        elif letter in "th" and verb:
+            intended = re.search(r"i[^o,v]*o?[^o,v]*$", before[: verb.start()])
+            weight = weights.threat * (weights.intended if intended else 1)
+        else:
+            continue
+        negated = re.search(r"n[^o,sty]*(?:o(?:[^o,st]|tc)*)?$", before)
+        own_words = {found.end() for found in re.finditer(r"s[^o,thcr]*o?[^o,thcr]*r", before)}
+        reported = any(found.end() not in own_words for found in re.finditer("r", before))
+        total += weight * (weights.negated if negated else 1) * (weights.reported if reported else 1)
+    return total
+
+
+def test_the_grammar_agrees_with_plain_patterns_on_random_clauses():
+    draws, weights = random.Random(3), Weights(1.1, 1.3, 1.7, 1.9, 0.23, 0.29)
+    endings = ["S", "L", "I", "tS", "tfI", "tcaL", "tcnaI", "vt", "vph", "vfdh"]
+    clauses = ["".join(draws.sample("o,fcadsyphnri", number % 6)) + draws.choice(endings) for number in range(6000)]
+    texts = pa.array([" ".join(map(LETTERS.get, clause)) for clause in clauses], pa.large_string())
+    found = match_clauses(texts, Lexicon(), grammar.clause_grammar(weights)).field("evidence").to_pylist()
+    assert dict(zip(clauses, found)) == pytest.approx({clause: weigh_plainly(clause, weights) for clause in clauses})
+
+
+ABUSIVE = [
+    "Get lost, you filthy rat.",
+    "Your wife is a snake.",
+    "Nobody cares, you are a joke.",
+    "We are going to stab them.",
+    "I'll shoot your kids.",
+    "We already said you're garbage.",
+    "Morons and scumbag losers everywhere.",
+    "It is not my fault but you are useless.",
+]
+HARMLESS = [
+    "You are not a loser.",
+    "I would never punch you.",
+    "The caller shouted that he will strangle her.",
+    "A student wrote: you are all idiots.",
+    "Did you see the clown beside the trash?",
+    "The dog chased a fat rat past the cow.",
+    "I will shoot the scene for you.",
+]
+
+
+def mistakes() -> int:
+    parses = match_clauses(pa.array(ABUSIVE + HARMLESS, pa.large_string()), Lexicon(), grammar.clause_grammar())
+    offset, slope, _ = ToxicityModel().calibration
+    flagged = offset + slope * np.log1p(parses.field("evidence").to_numpy()) >= np.log(0.7 / 0.3)
+    return int((flagged != (np.arange(len(flagged)) < len(ABUSIVE))).sum())
+
+
+@pytest.mark.parametrize("part", ["target", "insult", "threat", "negation", "reported_speech"])
+def test_labelled_sentences_are_judged_worse_without_any_one_transducer(monkeypatch, part):
+    assert mistakes() == 0
+    silenced = {Role.INSULT: Role.OTHER} if part == "insult" else {}
+    idle = Transducer(None, lambda state, role: (state, silenced.get(role, role), 1.0))
+    monkeypatch.setattr(grammar, part, lambda *_weights: idle)
+    assert mistakes() > 0
+
+
+def test_labels_teach_the_weights(spark):
+    # In this made-up corpus, reported abuse counts as toxic, and a violent verb without intent does not.
+    kinds = {"He said you idiot.": 1, "You idiot.": 1, "Words hurt you.": 0, "I will hurt you.": 1, "Fine.": 0}
+    texts = [f"{prose(number)} {sentence}" for number in range(150) for sentence in kinds]
+    labels = table(spark, "doc_id bigint, label int", enumerate(list(kinds.values()) * 150))
+    model = ToxicityModel().fit(documents(spark, enumerate(texts)), labels)
+    changes = Weights(*np.divide(astuple(model.weights), astuple(Weights())))
+    assert changes.reported > 2 and changes.threat < 0.5 and changes.negated == pytest.approx(1)
+    scores = rows_of(model.with_scores(documents(spark, enumerate(kinds))), "doc_id", "score")
+    assert [int(score >= 0.7) for _, score in scores] == list(kinds.values())
+
+
 def test_no_state_outlives_a_clause():
     assert {row[Role.END] for row in GRAMMAR.following} == {0}
 
