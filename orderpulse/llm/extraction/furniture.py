@@ -1,59 +1,52 @@
-"""The parts of a page that declare themselves as something other than its article."""
+"""How far an element's tag and names suggest that it is no part of an article. Hints weigh scores and never veto."""
 
 import re
-from collections import Counter
 
-from orderpulse.llm.extraction.outline import HEADINGS, Block, Element
+# What is left of a score under an element that hints at furniture.
+HINTED = 0.1
 
-FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
+FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored".split())
 
 # Words in ids, roles and classes that mark menus, headers, footers, sidebars, notices, adverts and comments.
-FURNITURE_WORDS = frozenset(
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
     """breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination toolbar
     banner header masthead topbar
     contentinfo copyright foot footer legal
     aside complementary related share sharing side sidebar social widget
     alert consent cookie cookies dialog gdpr modal newsletter notice popup subscribe
-    ad ads advert advertisement advertising adverts promo sponsor sponsored
     comment comments disqus replies reply respond""".split()
 )
 
+# Words that tell the shape or place of a box, but not what it holds.
+NEUTRAL_WORDS = frozenset(
+    """area bar block body bottom box buttons container content icons inner item left links list main outer panel
+    posts primary right secondary section slot text thread top unit wrap wrapper""".split()
+)
+
+# Words by which a header calls itself the article's own.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+
 # A name that begins like this describes what surrounds or classifies an element, not what it is.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
+DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
+
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
-def is_article(element: Element) -> bool:
-    """Whether the element declares itself as content."""
-    return element.tag in ("article", "main")
-
-
-def without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """The blocks outside furniture. The headings in an article's own header belong to the article.
-
-    A form or a suggestive name does not count on an element that frames the page: one that
-    holds the ``main`` element, or a top heading and most of the text.
-    """
-    lengths, holds = Counter(), {element: {element.tag} & {"h1", "main"} for element in elements}
-    for block in blocks:
-        lengths[block.element] += len(block.text)
-    for element in reversed(elements[1:]):
-        lengths[element.parent] += lengths[element]
-        holds[element.parent] |= holds[element]
-
-    furniture, in_article, headings_only = set(), set(), set()
-    for element in elements[1:]:
-        frames = "main" in holds[element] or "h1" in holds[element] and 2 * lengths[element] > lengths[elements[0]]
-        marks = {element.tag} & FURNITURE_TAGS
-        if not frames:
-            words = map(str.lower, _WORD.findall(_DESCRIPTIVE_NAME.sub("", element.names)))
-            marks |= {element.tag} & {"form"} | FURNITURE_WORDS.intersection(words)
-        own_header = marks == {"header"} and element.parent in in_article
-        if element.parent in furniture or marks and not own_header:
-            furniture.add(element)
-        if own_header or element.parent in headings_only:
-            headings_only.add(element)
-        if is_article(element) or element.parent in in_article:
-            in_article.add(element)
-    furniture |= {element for element in headings_only if element.tag not in HEADINGS}
-    return [block for block in blocks if block.element not in furniture]
+def subjects(names: str) -> set[str]:
+    """What each of the names is about: its last word that is not neutral. So "side-effects" is not about a side."""
+    found = set()
+    for name in names.split():
+        words = [word for word in map(str.lower, _WORD.findall(name)) if word not in NEUTRAL_WORDS]
+        if words and words[0] not in DESCRIPTIVE_WORDS:
+            found.add("headline" if words[-1] == "header" and words[0] in ARTICLE_WORDS else words[-1])
+    return found
+
+
+def hints(tag: str, names: str) -> frozenset[str]:
+    """The kinds of furniture that an element calls itself. An article's own header is a ``headline``."""
+    about = subjects(names)
+    if "headline" in about:
+        return frozenset({"headline"})
+    return FURNITURE_TAGS.intersection([tag]) | FURNITURE_WORDS.intersection(about)

@@ -1,58 +1,94 @@
 """Choosing a page's content by tag-path ratios (after Wu, Li, Hu and Wu, "Web News Extraction via Path Ratios").
 
 The blocks of an article share their path from the root and are long and punctuated. Those of the page around it
-are short, linked or scattered over many containers. Text and punctuation are summed per path, fused into one
-score, smoothed over the tree of paths, and cut at a share of the page's best score.
+are short, linked or scattered over many containers. Text and punctuation are summed per path and fused into one
+score. That is weighed by the path's place and names, smoothed over the tree of paths, and cut at a share of the best.
 """
 
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from orderpulse.llm.extraction.furniture import is_article, without_furniture
-from orderpulse.llm.extraction.outline import HEADINGS, Block, Element, outline
+from orderpulse.llm.extraction.furniture import FURNITURE_TAGS, HINTED
+from orderpulse.llm.extraction.outline import HEADINGS, Element, Run, outline
 from orderpulse.llm.texts import map_texts
 
 PUNCTUATION = ".,;:!?、。，；：！？"
 
+# A block with so many characters, or so many marks, counts half. None counts more than one, however long it is.
+HALF_LENGTH, HALF_MARKS = 100, 2
+
+# The punctuation ratio of text without any.
+UNPUNCTUATED = 0.1
+
 # The share of the page's best smoothed score that a path needs.
 THRESHOLD = 0.5
 
-# What is left of a score when it leaves a container, and the weight of text outside a page's declared article.
-DECAY, OUTSIDE_ARTICLE = 0.25, 0.05
+# What is left of a score when it leaves a container.
+DECAY = 0.25
+
+# The weights of headings, of text away from the title, and of text outside a page's declared article.
+HEADING, AWAY_FROM_TITLE, OUTSIDE_ARTICLE = 0.1, 0.125, 0.05
+
+# Away from the title, a hinted path loses so much of its weighed score. A page of furniture alone then has no content.
+DOUBT = 0.02
 
 # A path with more of its text in links is a menu, unless it ends in a heading or paragraph.
 MAX_LINK_SHARE = 0.7
 
+# A punctuated path with so many characters is prose. The title governs the smallest container around it that has some.
+MIN_PROSE_LENGTH = 40
+
 # Elements that arrange content without setting it apart from what stands beside them.
 TRANSPARENT_TAGS = frozenset("blockquote dd details dl figure hgroup li ol table tbody tfoot thead tr ul".split())
 
+CONTENT_TAGS = ("article", "main")
+
 _DIGITS = re.compile(r"\d+")
 
 
 @dataclass(eq=False, slots=True)
 class TagPath:
-    """A chain of tags and classes from the root, with sums over the blocks that end in it."""
+    """A chain of tags, classes and furniture ``hints`` from the root, with sums over the text that ends in it."""
 
     parent: "TagPath | None" = field(repr=False)
     tag: str
-    in_article: bool
+    hints: frozenset[str] = frozenset()
+    in_article: bool = False
     length: int = 0
     link_length: int = 0
-    marks: int = 0
+    text_sum: float = 0.0
+    punctuation_sum: float = 0.0
     containers: set[Element] = field(default_factory=set)
     child_counts: list[int] = field(default_factory=list)
 
-    def add(self, block: Block) -> None:
-        """Count one more block."""
-        self.length += len(block.text)
-        self.link_length += block.link_length
-        self.marks += sum(map(block.text.count, PUNCTUATION))
-        self.containers.add(block.element.parent)
+    def add(self, run: Run) -> None:
+        """Count the text of one more block."""
+        length, marks = len(run.text.strip()), sum(map(run.text.count, PUNCTUATION))
+        unlinked = max(length - run.link_length, 0)
+        self.length += length
+        self.link_length += run.link_length
+        self.text_sum += unlinked / (unlinked + HALF_LENGTH)
+        self.punctuation_sum += marks / (marks + HALF_MARKS)
+        self.containers.add(run.element.parent)
+
+    def chain(self) -> Iterator["TagPath"]:
+        """The path and all that it lies in, up to the root."""
+        path = self
+        while path:
+            yield path
+            path = path.parent
+
+    @property
+    def fused(self) -> float:
+        """The geometric mean of two ratios: unlinked text per container and punctuation per container."""
+        containers = len(self.containers) or 1
+        return math.sqrt(self.text_sum / containers * (UNPUNCTUATED + self.punctuation_sum / containers))
 
     @property
     def is_menu(self) -> bool:
@@ -65,23 +101,27 @@ class TagPath:
         return self.tag in TRANSPARENT_TAGS or len(self.child_counts) > 2 and set(self.child_counts) == {1}
 
     @property
-    def fused(self) -> float:
-        """The geometric mean of two ratios: unlinked text per container and punctuation per container."""
-        containers = len(self.containers) or 1
-        return math.sqrt(max(self.length - self.link_length, 0) / containers * (1 + self.marks / containers))
+    def is_headline(self) -> bool:
+        """Whether the path is an article's own header."""
+        return self.hints == {"headline"} or self.hints == {"header"} and self.in_article
+
+    @property
+    def is_hinted(self) -> bool:
+        """Whether the path's last step leads into furniture. In an article's own header, all but headings is."""
+        if self.parent and self.parent.is_headline and self.length and self.tag not in HEADINGS:
+            return True
+        return bool(self.hints) and not self.is_headline
 
 
 def extract_main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The content blocks of one page in page order, one to a line."""
     elements, blocks = outline(html)
-    blocks = without_furniture(elements, blocks)
-    path_of = _paths(elements)
-    for block in blocks:
-        path_of[block.element].add(block)
-    scores = _smoothed(list(dict.fromkeys(path_of.values())))
+    path_of = tag_paths(elements, blocks)
+    scores = _scores(list(dict.fromkeys(path_of.values())))
     cut = threshold * max(scores.values())
     content = {path for path, score in scores.items() if score >= cut and score > 0 and not path.is_menu}
-    return "\n".join(block.text for block in blocks if path_of[block.element] in content)
+    texts = (_joined([run.text for run in block if path_of[run.element] in content]) for block in blocks)
+    return "\n".join(filter(None, texts))
 
 
 def main_text(html: Column | str, threshold: float = THRESHOLD) -> Column:
@@ -103,31 +143,89 @@ def with_main_text(pages: DataFrame, html: str = "html", threshold: float = THRE
     return pages.withColumn("text", main_text(html, threshold))
 
 
-def _paths(elements: list[Element]) -> dict[Element, TagPath]:
-    """The path of each element, parents first.
+def tag_paths(elements: list[Element], blocks: list[list[Run]]) -> dict[Element, TagPath]:
+    """The path of each element, parents first, with the sums of its text.
 
     Numbers in classes do not tell paths apart. Boxes of several blocks that have no class go by their position.
     """
-    path_of, known = {elements[0]: TagPath(None, elements[0].tag, False)}, {}
+    path_of, known = {elements[0]: TagPath(None, elements[0].tag)}, {}
     children = Counter(element.parent for element in elements)
     for position, element in enumerate(elements[1:]):
         parent, is_box = path_of[element.parent], element.tag in ("div", "td") and children[element] > 1
-        key = parent, element.tag, _DIGITS.sub("", element.style_class) or (position if is_box else None)
+        key = parent, element.tag, element.hints, _DIGITS.sub("", element.style_class) or (position if is_box else None)
         if key not in known:
-            known[key] = TagPath(parent, element.tag, parent.in_article or is_article(element))
+            known[key] = TagPath(*key[:3], parent.in_article or element.tag in CONTENT_TAGS)
         path_of[element] = known[key]
         known[key].child_counts.append(children[element])
+    for block in blocks:
+        for run in block:
+            path_of[run.element].add(run)
     return path_of
 
 
-def _smoothed(paths: list[TagPath]) -> dict[TagPath, float]:
+def _joined(texts: list[str]) -> str:
+    return texts[0].strip() if len(texts) == 1 else " ".join("".join(texts).split())
+
+
+def _scores(paths: list[TagPath]) -> dict[TagPath, float]:
+    """The weighed and smoothed score of each path, of which parents come first."""
+    title = _title(paths)
+    # Nothing that surrounds a declared article with the page's title is furniture, whatever it is called.
+    declared = next((path for path in title.chain() if path.tag in CONTENT_TAGS), None) if title else None
+    frames = set(declared.chain()) if declared else set()
+    steps = {path for path in paths if path.is_hinted} - frames
+    hinted, near_title = _below(paths, steps), _below(paths, {_title_scope(paths, title)} if title else set())
+
+    outside = OUTSIDE_ARTICLE if any(path.in_article for path in paths) else 1.0
+    own = {}
+    for path in paths:
+        score = path.fused * (1.0 if path.in_article else outside) * (HEADING if path.tag in HEADINGS else 1.0)
+        if path in hinted:
+            score = max(score * HINTED - (0.0 if path in near_title else DOUBT), 0.0)
+        own[path] = score * AWAY_FROM_TITLE if title and path not in near_title else score
+
+    scores = _smoothed(paths, own, steps)
+    if title and (best := max(paths, key=own.get)) in near_title and (best in hinted or title not in hinted):
+        scores[title] = own[best]
+    return scores
+
+
+def _below(paths: list[TagPath], tops: set[TagPath]) -> set[TagPath]:
+    """The ``tops`` and all paths inside them."""
+    inside = set(tops)
+    for path in paths:
+        if path.parent in inside:
+            inside.add(path)
+    return inside
+
+
+def _title(paths: list[TagPath]) -> TagPath | None:
+    """The likeliest top heading outside furniture elements: unhinted, in a declared article, of level one, early."""
+    furniture = _below(paths, {path for path in paths if path.tag in FURNITURE_TAGS - {"form"} and path.is_hinted})
+    headings = [path for path in paths if path.tag in ("h1", "h2") and path.length and path not in furniture]
+    hinted = _below(paths, {path for path in paths if path.is_hinted})
+    return min(headings, key=lambda path: (not path.in_article, path in hinted, path.tag), default=None)
+
+
+def _title_scope(paths: list[TagPath], title: TagPath) -> TagPath:
+    """The title's article element, or else the smallest path around it that holds prose outside a header."""
+    with_prose = set()
+    for path in reversed(paths):
+        is_prose = path.punctuation_sum and path.length - path.link_length >= MIN_PROSE_LENGTH
+        if is_prose and path.tag not in HEADINGS or path in with_prose:
+            with_prose |= {path} if path.is_headline else {path, path.parent}
+    around = [path for path in title.chain() if path.tag == "article"]
+    around += [path for path in title.chain() if path in with_prose and not path.is_headline]
+    return around[0] if around else paths[0]
+
+
+def _smoothed(paths: list[TagPath], own: dict[TagPath, float], hinted: set[TagPath]) -> dict[TagPath, float]:
     """Each path's score after it has taken on the best among its neighbours in the tree.
 
     A score reaches the container of its blocks and all inside it in full, which lifts an article's headings, lists
-    and tables. It fades with every container that it leaves, except within a declared article.
+    and tables. It fades with every container that it leaves, except within a declared article, and with every
+    ``hinted`` one that it enters.
     """
-    outside = OUTSIDE_ARTICLE if any(path.in_article and path.length for path in paths) else 1.0
-    own = {path: path.fused * (1.0 if path.in_article else outside) for path in paths}
     enclosed = set()
     for path in paths[1:]:
         if path.parent.tag == "article" or path.parent in enclosed or path.tag == "section" and path.in_article:
@@ -141,5 +239,6 @@ def _smoothed(paths: list[TagPath]) -> dict[TagPath, float]:
         inside[path.parent] = max(inside[path.parent], own_kept * own[path], kept * inside[path])
     scores = {}
     for path in paths:
-        scores[path] = max(own[path], inside[path], scores.get(path.parent, 0.0))
+        inherited = scores.get(path.parent, 0.0) * (HINTED if path in hinted else 1.0)
+        scores[path] = max(own[path], inside[path], inherited)
     return scores

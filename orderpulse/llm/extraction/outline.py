@@ -5,6 +5,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+from orderpulse.llm.extraction.furniture import ADVERT_WORDS, hints
 from orderpulse.llm.extraction.markup import Tag, tokens
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -39,16 +40,19 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. ``names`` are its id, role and classes; ``style_class`` is the first class."""
+    """A block element or an inline advert, with its furniture ``hints`` and its first class."""
 
     tag: str
     parent: "Element | None" = field(default=None, repr=False)
-    names: str = ""
+    hints: frozenset[str] = frozenset()
     style_class: str = ""
 
 
-class Block(NamedTuple):
-    """Text between two block boundaries, with single spaces, and how many of its characters are in links."""
+class Run(NamedTuple):
+    """A block's text in one element, with single spaces, and how many of its characters are in links.
+
+    A block is a single run unless an inline advert interrupts it.
+    """
 
     element: Element
     text: str
@@ -60,9 +64,10 @@ class _Open(NamedTuple):
     element: Element
     silent: bool = False
     in_link: bool = False
+    advert: Element | None = None
 
 
-def outline(html: str) -> tuple[list[Element], list[Block]]:
+def outline(html: str) -> tuple[list[Element], list[list[Run]]]:
     """The page's block elements, beginning with a root, and its visible blocks, both in page order."""
     reader = _OutlineReader()
     for token in tokens(html):
@@ -80,7 +85,7 @@ class _OutlineReader:
     def __init__(self):
         self.elements, self.blocks = [Element("body")], []
         self._open, self._open_tags = [_Open("", self.elements[0])], Counter()
-        self._pieces, self._link_length = [], 0
+        self._runs, self._pieces, self._link_length, self._owner = [], [], 0, self.elements[0]
 
     def start_element(self, start: Tag) -> None:
         """Open an element, after ending those whose end it implies. Inside a button or the like it implies none."""
@@ -94,14 +99,16 @@ class _OutlineReader:
         while implies_ends and ((inner := self._open[-1].element.tag) == "p" or inner in ENDED_BY.get(tag, ())):
             self.end_element(inner)
 
-        _, element, silent, in_link = self._open[-1]
+        _, element, silent, in_link, advert = self._open[-1]
         if is_block and not silent:
             self.end_block()
-            names = " ".join(values.get(name, "") for name in ("id", "role", "class"))
-            element = Element(tag, element, names, *values.get("class", "").split()[:1])
+            element, advert = Element(tag, advert or element, _hints(start), *values.get("class", "").split()[:1]), None
             self.elements.append(element)
+        elif values and not silent and (kinds := _hints(start) & ADVERT_WORDS):
+            advert = Element(tag, element, kinds)
+            self.elements.append(advert)
         silent = silent or tag in SILENT_TAGS or _is_hidden(values)
-        self._open.append(_Open(tag, element, silent, in_link or tag == "a" and "href" in values))
+        self._open.append(_Open(tag, element, silent, in_link or tag == "a" and "href" in values, advert))
         self._open_tags[tag] += 1
 
     def end_element(self, tag: str) -> None:
@@ -119,18 +126,36 @@ class _OutlineReader:
 
     def add_text(self, data: str) -> None:
         """Extend the current block, unless the text cannot be seen."""
-        if not self._open[-1].silent:
-            self._pieces.append(data)
-            if self._open[-1].in_link:
-                self._link_length += len(" ".join(data.split()))
+        _, element, silent, in_link, advert = self._open[-1]
+        if silent:
+            return
+        if (advert or element) is not self._owner:
+            self._end_run()
+            self._owner = advert or element
+        self._pieces.append(data)
+        if in_link:
+            self._link_length += len(" ".join(data.split()))
 
     def end_block(self) -> None:
         """Turn the text since the last boundary into a block, unless it is blank."""
-        if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(self._open[-1].element, text, self._link_length))
+        self._end_run()
+        if any(not run.text.isspace() for run in self._runs):
+            self.blocks.append(self._runs)
+        self._runs = []
+
+    def _end_run(self) -> None:
+        if text := "".join(self._pieces):
+            # Between two marks, white space at the ends survives the splitting as one space.
+            self._runs.append(Run(self._owner, " ".join(f"|{text}|".split())[1:-1], self._link_length))
         self._pieces, self._link_length = [], 0
 
 
+def _hints(start: Tag) -> frozenset[str]:
+    """The ids of headings are anchors that name their topic, so they hint at nothing."""
+    names = ("role", "class") if start.name in HEADINGS else ("id", "role", "class")
+    return hints(start.name, " ".join(start.attributes.get(name, "") for name in names) if start.attributes else "")
+
+
 def _is_hidden(values: dict[str, str]) -> bool:
     styled_away = "style" in values and _HIDING_STYLE.search(values["style"]) is not None
     return styled_away or "hidden" in values or values.get("aria-hidden") == "true"

@@ -1,15 +1,20 @@
 """Tag-path ratios keep a page's article whole and leave out what surrounds it. All pages are made up."""
 
+import codecs
 import html
+import random
 import re
 import time
+from collections import defaultdict
+from xml.etree import ElementTree
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from orderpulse.llm import jobs
-from orderpulse.llm.extraction.main_text import extract_main_text, with_main_text
+from orderpulse.llm.extraction.main_text import extract_main_text, tag_paths, with_main_text
+from orderpulse.llm.extraction.outline import outline
 from orderpulse.llm.rows import read_corpus_table
 from tests.comparing import rows_of
 from tests.llm.corpus import prose, table, with_clashes
@@ -19,6 +24,7 @@ STORY = (
     "<h1>{}</h1><p>{}<h2>{}</h2><p class=note>{}</p><ul><li>{}<li>{}</ul><table><tr><td>{}<td>{}</table>"
     "<blockquote><p>{}</blockquote><p>{}</p>"
 ).format(*BLOCKS)
+MINOR_STORY, SITE = STORY.replace("h1>", "h2>"), "<header><h1>Site</h1></header>"
 MENU = "".join(f'<li><a href="/{n}">{prose(n, 3)}</a></li>' for n in range(60))
 ASIDE = f"<h3>More</h3><p>{prose(4, 20)}</p>"
 REMARKS = "".join(f"<div><b>reader{n}</b><p>{prose(n, 30)}</p></div>" for n in range(10, 30))
@@ -35,6 +41,15 @@ LAYOUTS = {
     "layout table": f"<table><tr><td><ul>{MENU}</ul><td>{STORY}<td>{ASIDE}<tr><td>{prose(5, 10)}</table>",
     "form around the page": f'<form><div class="sidebar-layout"><div>{STORY}</div><aside>{ASIDE}</aside></div></form>',
     "remarks beside the article": f"<main><article>{STORY}</article><section>{REMARKS}</section></main>",
+    "open for comments": f'{SITE}<article class="post comments-open">{MINOR_STORY}</article>',
+    "wrapper named for its sidebar": f"""{SITE}<div class="content-sidebar-wrap"><article>{MINOR_STORY}</article>
+        <div class="sidebar">{ASIDE}</div></div>""",
+    "page builder": "<main>{}</h1><div class=elementor-widget-container>{}</div></main>".format(*STORY.split("</h1>")),
+    "topics that sound like furniture": "<article>{}</section></article>".format(
+        STORY.replace("<h2>", '<section id="legal-status"><h2 id="side-effects">').replace(
+            "<blockquote>", '</section><section id="related-work"><blockquote>'
+        )
+    ),
 }
 
 
@@ -44,6 +59,48 @@ def test_only_the_article_is_kept(layout):
     assert extract_main_text(page).split("\n") == BLOCKS
 
 
+@pytest.mark.parametrize("layout", [layout for layout in LAYOUTS if layout != "named boxes"])
+def test_the_ratios_need_no_names(layout):
+    page = re.sub(r'(?<=class=|.. id=)("[^"]*"|[\w-]+)', lambda name: codecs.encode(name[0], "rot13"), LAYOUTS[layout])
+    assert extract_main_text(page).split("\n") == BLOCKS
+
+
+def test_names_veto_nothing():
+    assert prose(7) in extract_main_text(LAYOUTS["named boxes"], threshold=0)
+    assert extract_main_text(f'<div class="sidebar">{STORY}</div>').split("\n") == BLOCKS
+
+
+@pytest.mark.parametrize("box", ["div", "article"])
+def test_one_long_comment_does_not_replace_a_short_article(box):
+    page = f"<{box}><h1>Title</h1><p>{prose(1, 10)}</p></{box}><div><b>reader</b><p>{prose(2, 2000)}</p></div>"
+    assert extract_main_text(page) == f"Title\n{prose(1, 10)}"
+
+
+def test_fused_ratios_equal_a_plain_computation():
+    draws = random.Random(9)
+
+    def box(depth: int) -> str:
+        tag, size = draws.choice(["section", "blockquote", "figure"]), draws.randint(1, 4)
+        inner = (box(depth - 1) if depth else f"<p>{prose(n, draws.randint(1, 40))}</p>" for n in range(size))
+        return f"<{tag}>{''.join(inner)}</{tag}>"
+
+    def walk(element: ElementTree.Element, path: tuple) -> None:
+        for child in element:
+            if child.tag == "p":
+                found["p", *path].append((element, len(child.text), child.text.count(".")))
+            walk(child, (child.tag, *path))
+
+    page, found = f"<body>{box(3)}{box(3)}</body>", defaultdict(list)
+    walk(ElementTree.fromstring(page), ("body",))
+    expected = {}
+    for path, blocks in found.items():
+        containers = len({container for container, _, _ in blocks})
+        text_ratio = sum(length / (length + 100) for _, length, _ in blocks) / containers
+        expected[path] = (text_ratio * (0.1 + sum(marks / (marks + 2) for *_, marks in blocks) / containers)) ** 0.5
+    paths = [path for path in tag_paths(*outline(page)).values() if path.length]
+    assert {tuple(step.tag for step in path.chain()): path.fused for path in paths} == pytest.approx(expected)
+
+
 @pytest.mark.parametrize(
     "page, expected",
     [
@@ -54,6 +111,8 @@ def test_only_the_article_is_kept(layout):
         (f"<div><h1>T</h1>{'<div><p>One, two, three.</div>' * 3}</div>end", "T" + "\nOne, two, three." * 3),
         ("<p>Seen<span hidden>not</span></p><p style='display: none'>Unseen</p><button>Go</button>", "Seen"),
         ("<nav>Menu</nav><div class=ad>Buy, buy!</div><article></article><footer>End.</footer>", ""),
+        ('<p>One, <span class="ad">Buy it, now!</span> two.</p><ins class="advert">Sale.</ins>', "One, two."),
+        ("<p>Look.<pre>a <span class=comment># why</span></pre>", "Look.\na # why"),
         ("just text</div></p>", "just text"),
         (f"<p>&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}"),
         ("<div>" * 20_000 + "deep", "deep"),
