@@ -84,6 +84,8 @@ def token_counts(spark: SparkSession, data_dir: str, model_path: str = "", max_t
 
     Without ``model_path``, the model is ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
     """
+    if not model_path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"give model_path, or set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
     model = PieceModel.load(model_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     counted = with_token_counts(read_corpus_table(spark, data_dir, "documents"), model)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > max_tokens).alias("over_limit"))
@@ -162,10 +164,10 @@ def conversation_trie(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Learn a quality ranker from the training folds of ``labels`` and judge all ``docs`` with it."""
-    measured = quality.measure(docs)
-    ranker = quality.QualityRanker.from_labels(measured, _training_labels(labels, "quality", QUALITY_FOLD))
-    return quality.judge_quality(measured, ranker, score_at_cut=GOOD_FROM)
+    """Rank all ``docs`` as the training folds of ``labels`` teach, and reject the share that they show to be poor."""
+    measured, training = quality.measure(docs), _training_labels(labels, "quality", QUALITY_FOLD)
+    ranker = quality.QualityRanker.from_labels(measured, training)
+    return quality.judge_quality(measured, ranker, quality.poor_share(measured, ranker, training), GOOD_FROM)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:

@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.llm.logistic import fit_logistic, sigmoid
-from orderpulse.llm.rows import bounded_sample, labelled_sample, store
+from orderpulse.llm.rows import agreed_labels, bounded_sample, labelled_sample, store
 from orderpulse.llm.texts import Words, as_bytes, as_lists, map_texts, run_sums, split_words, translate_bytes
+from orderpulse.operators.selection import order_statistics
+from orderpulse.operators.skew import attach
 
 # The kinds of characters that are measured, by the root of their share so that small shares tell.
 CHARACTER_KINDS = {
@@ -47,8 +49,8 @@ OPPONENTS = 4
 # How firmly weights are held towards 0.
 RIDGE = 0.001
 
-# Strengths are counted in this many steps per unit and up to this size, which bounds their histogram.
-STEPS_PER_UNIT, MAX_STRENGTH = 1000, 100
+# A stratum holds the strengths that round to one whole number, up to this size.
+MAX_STRATUM = 100
 
 _KIND_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(CHARACTER_KINDS.values(), 1) if chr(byte) in members), 0)
@@ -107,39 +109,58 @@ class QualityRanker:
         return sum((weight * measures[place] for place, weight in enumerate(self.weights)), F.lit(self.offset))
 
 
+def poor_share(measured: DataFrame, ranker: QualityRanker, labels: DataFrame) -> float:
+    """The share of all measured documents that is poor, as ``labels`` tell it; 0 unless both labels occur.
+
+    The plain share of the label 0 errs by the luck of which documents were labelled, and every point of that error
+    rejects good documents or keeps poor ones. So the share is taken within each stratum of strengths, and the strata
+    weigh as much as they do in the corpus. One without labels takes its share from those beside it.
+    """
+    strength = F.least(F.greatest(ranker.strength(F.col("measures")), F.lit(-MAX_STRATUM)), F.lit(MAX_STRATUM))
+    labelled = attach(measured.select("doc_id", F.round(strength).alias("stratum")), agreed_labels(labels), ["doc_id"])
+    counts = labelled.groupBy("stratum").agg(F.count("*"), F.count_if(F.col("label") == 0), F.count("label"))
+    strata, rows, poor, known = (column.to_numpy() for column in counts.toArrow().sort_by("stratum").columns)
+    if not 0 < poor.sum() < known.sum():
+        return 0.0
+    shares = np.interp(strata, strata[known > 0], poor[known > 0] / known[known > 0])
+    return float(np.average(shares, weights=rows))
+
+
 def judge_quality(
-    measured: DataFrame, ranker: QualityRanker, reject_share: float | None = None, score_at_cut: float = 0.5
+    measured: DataFrame, ranker: QualityRanker, reject_share: float, score_at_cut: float = 0.5
 ) -> DataFrame:
     """Give every measured row its ``doc_id``, ``strength``, ``score`` from 0 to 1, and whether it is ``kept``.
 
-    The weakest ``reject_share`` of all rows are rejected. Left out, that share is the one of rows that would
-    lose against a borderline document, so that a clean corpus loses nothing. The score grows with the
-    strength and passes ``score_at_cut`` at the quantile.
+    The weakest ``reject_share`` of all rows, rounded to a whole number of rows, are rejected. The score grows with
+    the strength and passes ``score_at_cut`` between the last rejected row and the first kept one.
 
     A null text is measured as an empty one, and a long one as a whole. Repeated rows and null ids each keep their
-    row; no rows give no rows; other columns are not read. Strengths that tie at the quantile, to within
-    one step of the histogram, are all kept.
+    row; no rows give no rows; other columns are not read. Strengths that tie at the quantile are all kept.
     """
+    if not 0 <= reject_share <= 1:
+        raise ValueError(f"the share to reject must lie from 0 to 1, not at {reject_share}")
+    strength = F.col("strength")
     ranked = measured.select("doc_id", ranker.strength(F.col("measures")).alias("strength"))
-    cut = _quantile_cut(ranked, reject_share)
-    score = sigmoid(F.col("strength") - cut + math.log(score_at_cut / (1 - score_at_cut)))
-    return ranked.withColumns({"score": score, "kept": F.col("strength") >= cut})
-
-
-def _quantile_cut(ranked: DataFrame, share: float | None) -> float:
-    """A strength between the last rejected row and the first kept one, from a histogram of all rows."""
-    if share is not None and not 0 <= share <= 1:
-        raise ValueError(f"the share to reject must lie from 0 to 1, not at {share}")
-    step = F.floor(F.least(F.greatest("strength", F.lit(-MAX_STRENGTH)), F.lit(MAX_STRENGTH)) * STEPS_PER_UNIT)
-    steps = ranked.groupBy(step.alias("step")).agg(F.count("*"), F.min("strength"), F.max("strength"))
-    _, rows, lowest, highest = (column.to_numpy() for column in steps.toArrow().sort_by("step").columns)
-    to_reject = rows[highest < 0].sum() if share is None else round(share * rows.sum())
-    first_kept = np.searchsorted(np.cumsum(rows), to_reject, side="right")
-    if first_kept == 0:
-        return float(lowest.min(initial=1) - 1)
-    if first_kept == len(rows):
-        return float(highest[-1] + 1)
-    return float(highest[first_kept - 1] + lowest[first_kept]) / 2
+    last_rejected, first_kept = _around_quantile(ranked, reject_share)
+    if last_rejected is None:
+        kept, score = F.lit(True), score_at_cut + (1 - score_at_cut) * sigmoid(strength)
+    elif first_kept is None:
+        kept, score = F.lit(False), score_at_cut * sigmoid(strength)
+    else:
+        shift = math.log(score_at_cut / (1 - score_at_cut)) - (last_rejected + first_kept) / 2
+        kept, score = strength >= first_kept, sigmoid(strength + shift)
+    # Rounding must not carry a score across the cut.
+    above, below = F.greatest(score, F.lit(score_at_cut)), F.least(score, F.lit(math.nextafter(score_at_cut, 0)))
+    return ranked.withColumns({"score": F.when(kept, above).otherwise(below), "kept": kept})
+
+
+def _around_quantile(ranked: DataFrame, share: float) -> tuple[float | None, float | None]:
+    """The exact strengths on either side of the quantile of all rows; None where there is no row."""
+    n_rows = ranked.count()
+    to_reject = round(share * n_rows)
+    places = {"below": lambda _: F.lit(max(to_reject - 1, 0)), "above": lambda _: F.lit(min(to_reject, n_rows - 1))}
+    found = order_statistics(ranked.withColumn("corpus", F.lit(0)), ["corpus"], "strength", places).collect()
+    return found[0].below if to_reject else None, found[0].above if to_reject < n_rows else None
 
 
 def _matrix(lists: pa.ChunkedArray) -> np.ndarray:

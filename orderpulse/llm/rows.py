@@ -69,14 +69,18 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     return rows.where(likely).orderBy(draw, *rows.columns).limit(limit)
 
 
+def agreed_labels(labels: DataFrame) -> DataFrame:
+    """One ``label`` per ``doc_id``. Null ids, labels other than 0 and 1 and ids with both labels are passed over."""
+    known = labels.select("doc_id", F.col("label").cast("int")).dropna().where(F.col("label").isin(0, 1))
+    agreed = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
+    return agreed.where("label = highest").drop("highest")
+
+
 def labelled_sample(rows: DataFrame, labels: DataFrame, value: str, limit: int) -> DataFrame:
-    """``doc_id``, ``label`` and the column ``value`` for at most ``limit`` of the rows that have a label.
+    """``doc_id``, ``label`` and the column ``value`` for at most ``limit`` of the rows with :func:`agreed_labels`.
 
-    Null ids, labels other than 0 and 1 and ids with both labels are passed over. Of rows that share
-    an id, the one with the greatest value stands for all.
+    Of rows that share an id, the one with the greatest value stands for all.
     """
-    known = labels.select("doc_id", F.col("label").cast("int")).where(F.col("label").isin(0, 1))
-    agreed = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("highest"))
-    present = agreed.where("label = highest").drop("highest").join(rows.select("doc_id"), "doc_id", "left_semi")
+    present = agreed_labels(labels).join(rows.select("doc_id"), "doc_id", "left_semi")
     examples = rows.select("doc_id", value).join(F.broadcast(bounded_sample(store(present, "labels"), limit)), "doc_id")
     return examples.groupBy("doc_id", "label").agg(F.max(value).alias(value))

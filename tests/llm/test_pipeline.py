@@ -1,5 +1,7 @@
 """Each stage removes what was planted for it and nothing else. The abuse and the junk are made up for the test."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -65,6 +67,24 @@ def test_each_stage_takes_odd_rows(spark, planted, stage, expected):
     assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == expected
 
 
+@pytest.mark.parametrize("stage", ["toxicity", "quality"])
+def test_fitted_stages_take_odd_rows(spark, planted, stage):
+    rejected = next(iter(PLANTED[stage].values()))
+    odd = [(None, CLEAN[3]), (501, None), (502, ""), (503, prose(53, 50_000)), *[(504, CLEAN[4]), (505, rejected)] * 2]
+    docs = table(spark, DOCUMENTS, [(*row, None, None, None) for row in [*(CLEAN | PLANTED[stage]).items(), *odd]])
+    kept = Counter(row.doc_id for row in dict(corpus_pipeline.STAGES)[stage](spark, docs, planted[0]).collect())
+    assert (kept[None], kept[504], kept[505]) == (1, 2, 0) and kept[501] == kept[502]
+    assert all(kept[doc_id] == (doc_id in CLEAN) for doc_id in CLEAN | PLANTED[stage])
+
+
+def test_documents_that_tie_at_the_quality_cut_all_stay(spark, planted):
+    disputed = dict.fromkeys([*range(6), *range(200, 206)], prose(7, 100).replace(" ", "### ", 50))
+    texts = CLEAN | PLANTED["quality"] | disputed
+    docs = table(spark, DOCUMENTS, [(*row, None, None, None) for row in texts.items()])
+    kept = corpus_pipeline.drop_poor(spark, docs, planted[0])
+    assert rows_of(kept, "doc_id") == [(doc_id,) for doc_id in CLEAN | disputed]
+
+
 def test_no_documents_give_an_empty_mix(spark, tmp_path):
     write_inputs(spark, tmp_path, [])
     assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == []

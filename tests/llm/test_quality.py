@@ -1,11 +1,13 @@
 """The pairwise ranker orders held-out documents, and the cut follows the corpus's quantiles."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from orderpulse.llm import jobs
-from orderpulse.llm.quality import MEASURES, QualityRanker, judge_quality, measure
+from orderpulse.llm.quality import MEASURES, QualityRanker, judge_quality, measure, poor_share
 from orderpulse.llm.rows import read_corpus_table
+from orderpulse.operators.skew import MAX_GROUP_ROWS_SETTING
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, prose, table, with_clashes
 
@@ -31,17 +33,54 @@ def test_preferences_alone_teach_a_graded_order(spark):
     assert [row.kept for row in unseen] == [True] * 30 + [False] * 10
 
 
-@pytest.mark.parametrize("share, rejected", [(0, 0), (0.2, 1), (0.4, 1), (0.8, 4), (1, 5), (None, 0)])
+@pytest.mark.parametrize("share, rejected", [(0, 0), (0.2, 1), (0.4, 1), (0.8, 4), (1, 5)])
 def test_ties_at_the_quantile_are_kept(spark, share, rejected):
     measured = measure(documents(spark, enumerate(prose(1, size) for size in (10, 50, 50, 50, 90))))
     judged = judge_quality(measured, BY_LENGTH, share, score_at_cut=0.3).orderBy("doc_id").collect()
     assert [row.kept for row in judged] == [row.score >= 0.3 for row in judged] == [n >= rejected for n in range(5)]
 
 
+def test_the_ranking_agrees_with_a_plain_fit_on_all_pairs(spark, medium_dir):
+    docs, labels = (read_corpus_table(spark, medium_dir, name) for name in ("documents", "labels"))
+    measured, labels = measure(docs), labels.select("doc_id", F.col("quality").alias("label"))
+    rows = measured.join(labels, "doc_id").collect()
+    measures, good = np.array([row.measures for row in rows]), np.array([row.label == 1 for row in rows])
+    differences = (measures[good][:, None] - measures[~good]).reshape(-1, len(MEASURES))
+    plain = np.zeros(len(MEASURES))
+    for _ in range(40):
+        losing = (1 - np.tanh(differences @ plain / 2)) / 2
+        curvature = (differences.T * losing * (1 - losing)) @ differences + 0.01 * np.eye(len(plain))
+        plain += np.linalg.solve(curvature, differences.T @ losing - 0.01 * plain)
+    fitted = np.array(QualityRanker.from_labels(measured, labels).weights)
+    assert np.mean((differences @ plain > 0) == (differences @ fitted > 0)) >= 0.999
+    assert np.corrcoef([np.argsort(np.argsort(measures @ weights)) for weights in (plain, fitted)])[0, 1] >= 0.9
+
+
+def test_the_level_comes_from_the_labels_and_weighs_them_like_the_corpus(spark):
+    measured = measure(documents(spark, enumerate([prose(1, 10)] * 10 + [prose(1, 900)] * 30)))
+    labels = table(spark, "doc_id bigint, label int", [(0, 0), (1, 0), (2, 0), (3, 1), (10, 1), (11, 1), (12, 0)])
+    assert poor_share(measured, BY_LENGTH, labels) == pytest.approx((10 * 3 / 4 + 30 * 1 / 3) / 40)
+
+
+def test_the_cut_is_that_of_a_full_sort(spark, medium_dir, configure):
+    configure({MAX_GROUP_ROWS_SETTING: 20})
+    ranker = QualityRanker(tuple(np.linspace(-1, 1, len(MEASURES)).tolist()))
+    judged = judge_quality(measure(read_corpus_table(spark, medium_dir, "documents")), ranker, 0.37, 0.3)
+    rows = judged.orderBy("strength").collect()
+    cut = rows[round(0.37 * len(rows))].strength
+    assert [row.kept for row in rows] == [row.score >= 0.3 for row in rows] == [row.strength >= cut for row in rows]
+
+
+def test_an_outlier_moves_no_score_when_nothing_is_rejected(spark):
+    measured = measure(documents(spark, [(1, prose(1, 500)), (2, prose(2, 900)), (3, "")]))
+    without_outlier = judge_quality(measured.where("doc_id < 3"), BY_LENGTH, 0)
+    assert rows_of(judge_quality(measured, BY_LENGTH, 0))[:2] == rows_of(without_outlier)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (3, prose(1, 200_000)), (4, "word"), (4, "word"), (None, "word")]
     measured = measure(with_clashes(documents(spark, rows), "measures score strength label"))
-    scores = rows_of(judge_quality(measured, BY_LENGTH), "doc_id", "score")
+    scores = rows_of(judge_quality(measured, BY_LENGTH, 0), "doc_id", "score")
     no_id, null, empty, long, *twins = (score for _, score in scores)
     assert 0 < null == empty < no_id == twins[0] == twins[1] < long <= 1
 
