@@ -7,6 +7,7 @@ survives when no pair is left is its number of tokens. Nothing is shuffled.
 
 import heapq
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -138,13 +139,12 @@ class PieceModel:
 
     def _merge_alone(self, symbols: list[int]) -> int:
         """:meth:`_merge_together` for one long run, in a time that is nearly linear."""
-        survivors, symbols = len(symbols), [*symbols, NO_PIECE]
+        survivors, symbols, merges = len(symbols), [*symbols, NO_PIECE], self._merges
         before, after, offers = list(range(-1, survivors)), list(range(1, survivors + 2)), []
 
         def offer(left: int, right: int) -> None:
-            if (key := symbols[left] << 32 | symbols[right]) in self.pairs:
-                piece = int(self.piece_of_pair[self.pairs.get_loc(key)])
-                heapq.heappush(offers, (int(self.rank_of_piece[piece]), left, right, key, piece))
+            if merge := merges.get(key := symbols[left] << 32 | symbols[right]):
+                heapq.heappush(offers, (merge[0] << 32 | left, left, right, key, merge[1]))
 
         for place in range(survivors - 1):
             offer(place, place + 1)
@@ -158,6 +158,12 @@ class PieceModel:
                 offer(left, after[left])
         return survivors
 
+    @cached_property
+    def _merges(self) -> dict[int, tuple[int, int]]:
+        """The rank and piece of every pair, for looking up one pair at a time."""
+        ranks = self.rank_of_piece[self.piece_of_pair]
+        return dict(zip(self.pairs.tolist(), zip(ranks.tolist(), self.piece_of_pair.tolist())))
+
     def _piece_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self.piece_of_pair[self.pairs.get_indexer(_pair_keys(left, right))]
 

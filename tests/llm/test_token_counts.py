@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from pathlib import Path
 
 import pyarrow as pa
@@ -41,6 +42,13 @@ def test_any_texts_count_as_in_the_library(model, library_count, texts):
     assert model.count(pa.array(texts, pa.large_string())).to_pylist() == list(map(library_count, texts))
 
 
+def test_an_unbroken_megabyte_takes_seconds(model, library_count):
+    text = "".join(random.Random(2).choices(["the", "in", "er", "at"], k=450_000))
+    began = time.process_time()
+    counted = model.count(pa.array([text], pa.large_string())).to_pylist()
+    assert time.process_time() - began < 15 and counted == [library_count(text)]
+
+
 def test_long_runs_count_as_in_the_library(model, library_count):
     draws = random.Random(1)
     texts = [unit * size for unit in (" ", "a", "=", "ab", "the") for size in (*range(1, 40), 255, 256, 257, 3000)]
