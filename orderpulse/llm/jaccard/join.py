@@ -24,6 +24,9 @@ from orderpulse.operators.skew import attach
 # The sets of one signature are compared in tiles of about this many, each tile under a join key of its own.
 TILE_SETS = 256
 
+# The parts into which the words of a sketch divide all shingles.
+SKETCH_PARTS = 4
+
 
 def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
     """All links between different sets, and the set of every row.
@@ -32,7 +35,7 @@ def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> tu
     pair once. The members are ``doc_id``, ``n_shingles`` and ``class_id``. For odd rows see the module.
     """
     threshold = exact_threshold(threshold)
-    members, classes, shared = _index(docs, width, threshold)
+    members, classes, shared = _index(ordered_sets(docs, width, threshold), threshold)
     pairs = _across_groups(shared.withColumn("group", F.col("doc_id")), classes, threshold)
     ends = F.least("doc_id", "other_id").alias("doc_id"), F.greatest("doc_id", "other_id").alias("other_id")
     return _verified(pairs.select(*ends), classes, threshold).withColumnRenamed("doc_id", "class_id"), members
@@ -48,7 +51,7 @@ def similarity_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -
     threshold = exact_threshold(threshold)
 
     def compute() -> DataFrame:
-        members, classes, shared = _index(docs, width, threshold)
+        members, classes, shared = _index(_as_twins(ordered_sets(docs, width, threshold), threshold), threshold)
         to_centres = shared.where(_within_reach(threshold)).select("doc_id", "other_id")
         links = _verified(to_centres, classes, threshold).drop("jaccard")
         first = connected_components(links.union(_links_by_id(members)))
@@ -74,12 +77,23 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return without(docs, special).union(once)
 
 
-def _index(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _as_twins(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """Give one fingerprint to sets that link with each other and differ only in shingles that nobody else has.
+
+    Such twins have the same partners, so one stands for all. A template that is filled in has few kinds of them.
+    """
+    n_shared, size = F.size("shingles").cast("bigint"), F.col("n_shingles")
+    likeness = F.concat_ws(" ", *(F.xxhash64(F.lit(half), size, "shingles") for half in range(2))).cast("binary")
+    has_twins = n_shared.between(1, size - 1) & suffices(n_shared, size, size, threshold)
+    return sets.withColumn("fingerprint", F.when(has_twins, likeness).otherwise(F.col("fingerprint")))
+
+
+def _index(sets: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Every row's class, the classes with their shingles, and the postings that may lead to a link.
 
     A posting comes with the most typical set of its signature, as ``other_id``, ``other_size`` and ``other_reach``.
     """
-    sets = store(ordered_sets(docs, width, threshold), "shingle-sets")
+    sets = store(sets, "shingle-sets")
     linkable = F.col("fingerprint").isNotNull() & F.col("doc_id").isNotNull()
     alike = (F.any_value(name).alias(name) for name in sets.drop("doc_id", "fingerprint").columns)
     classes = store(sets.where(linkable).groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), *alike), "classes")
@@ -118,6 +132,9 @@ def _across_groups(entries: DataFrame, classes: DataFrame, threshold: Fraction)
 
     Of two such sets at least one lies outside the group of the signature's most typical set. Only those outsiders
     probe, so a large family costs nothing once it is joined. Sketches rule out most of the pairs that they meet.
+
+    Where a signature stays frequent, its combination is raised. Two sets that can each afford few misses differ in
+    fewer shingles than there are parts, so they agree on all shingles of some part, and only meet under that.
     """
     entries = entries.select("signature", "doc_id", "size", "reach", "group", "typicality")
     buckets = entries.groupBy("signature").agg(
@@ -129,11 +146,20 @@ def _across_groups(entries: DataFrame, classes: DataFrame, threshold: Fraction)
     sketches = classes.select("doc_id", F.struct(n_shared.alias("size"), F.col("sketch").alias("bits")).alias("sketch"))
     entries = attach(attach(entries, buckets.where("mixed"), ["signature"], "inner"), sketches, ["doc_id"], "inner")
     entries = store(entries, "open-postings")
+
+    size = F.col("size")
+    is_tight = (F.col("tiles") > 1) & ~suffices(F.col("sketch.size") - SKETCH_PARTS // 2, size, size, threshold)
+    width = SKETCH_WORDS // SKETCH_PARTS
+    parts = F.array(*(F.xxhash64(F.lit(n), F.slice("sketch.bits", 1 + n * width, width)) for n in range(SKETCH_PARTS)))
+
+    # Tight sets lie in a second run of tiles, which only the others probe.
+    n_tiles, own_tile = F.col("tiles"), F.pmod(F.xxhash64("doc_id"), "tiles")
+    lying = F.when(is_tight, F.array_append(parts, own_tile + n_tiles)).otherwise(F.array(own_tile))
+    probed = F.sequence(F.lit(0), F.when(is_tight | (n_tiles == 1), n_tiles).otherwise(2 * n_tiles) - 1)
     outsiders = entries.where(F.col("group") != F.col("main_group"))
-    probes = outsiders.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    probes = outsiders.withColumn("tile", F.explode(F.when(is_tight, F.concat(parts, probed)).otherwise(probed)))
     others = (F.col(name).alias(f"other_{name}") for name in ("size", "reach", "group", "sketch"))
-    tile = F.pmod(F.xxhash64("doc_id"), "tiles").alias("tile")
-    tiles = entries.select("signature", tile, F.col("doc_id").alias("other_id"), *others)
+    tiles = entries.select("signature", F.explode(lying).alias("tile"), F.col("doc_id").alias("other_id"), *others)
     once = (F.col("other_group") == F.col("main_group")) | (F.col("other_group") < F.col("group"))
     pairs = probes.join(tiles, ["signature", "tile"]).where(once & _within_reach(threshold) & _look_alike(threshold))
     return pairs.select("doc_id", "other_id", "group", "other_group")

@@ -1,7 +1,7 @@
 """Each document's shingles in the order of their frequency in the whole corpus.
 
 Documents are dealt into shards. A shard counts its shingles and sends the counts to buckets, which add them up
-and answer only for shingles that occur more than once. So a shingle travels once per shard, as four
+and answer only for shingles that occur more than once. So a shingle travels once per shard, as a few
 bytes, however many documents hold it, and most never travel back.
 """
 
@@ -10,13 +10,13 @@ from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from orderpulse.llm.jaccard.tallies import TALLIES, Level, repeated_totals, totals_of
 from orderpulse.llm.jaccard.threshold import least_overlap
 from orderpulse.llm.rows import broadcast_if_few, store
 from orderpulse.llm.texts import after_tidying, as_lists, readable, run_sums, split_words
@@ -32,7 +32,6 @@ CLASS_LIMITS = (16, 1024)
 # The 64-bit words in a sketch. Each shingle flips one bit, so two sketches differ in no more bits than their sets.
 SKETCH_WORDS = 8
 
-_TALLIES = "shard bigint, bucket bigint, keys binary, counts binary"
 _SETS = (
     "doc_id bigint, n_shingles bigint, fingerprint binary, shingles array<bigint>, class_sizes array<bigint>, "
     "typicality double, sketch array<bigint>, row_key bigint"
@@ -66,23 +65,20 @@ def ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 
 
 def _sets_by_shard(texts: DataFrame, n_shards: int, width: int, threshold: Fraction) -> DataFrame:
-    n_buckets = math.ceil(n_shards * SHARD_BYTES / BUCKET_BYTES)
+    n_buckets, level = math.ceil(n_shards * SHARD_BYTES / BUCKET_BYTES), Level.first(n_shards)
 
     def shards() -> GroupedData:
         return texts.withColumn("shard", F.pmod("row_key", F.lit(n_shards))).groupBy("shard")
 
     def tally(shard: pa.Table) -> pa.Table:
-        return after_tidying(_tallied(shard, width, n_buckets))
-
-    def add_up(bucket: pa.Table) -> pa.Table:
-        return after_tidying(_added_up(bucket))
+        return after_tidying(_tallied(shard, width, n_buckets, level))
 
     def order(shard: pa.Table, totals: pa.Table) -> pa.Table:
-        sets = _described(shard["doc_id"], *_counted(shard, totals, width, n_buckets), threshold)
+        sets = _described(shard["doc_id"], *_counted(shard, totals, width, n_buckets, level), threshold)
         return after_tidying(sets.append_column("row_key", shard["row_key"]))
 
-    totals = shards().applyInArrow(tally, _TALLIES).groupBy("bucket").applyInArrow(add_up, _TALLIES)
-    return shards().cogroup(totals.groupBy("shard")).applyInArrow(order, _SETS)
+    totals = repeated_totals(shards().applyInArrow(tally, TALLIES), level)
+    return shards().cogroup(totals.groupBy("sender")).applyInArrow(order, _SETS)
 
 
 def shingle_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,39 +114,15 @@ def _keys(shingles: np.ndarray, n_buckets: int) -> np.ndarray:
     return ((shingles >> 32) % n_buckets << 32 | shingles & 0xFFFFFFFF).astype(np.int64)
 
 
-def _packed(shards: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
-    """One row of tallies for each run of the same shard and bucket."""
-    starts = np.flatnonzero(np.diff(shards, prepend=-1) | np.diff(keys >> 32, prepend=-1))
-    runs = [slice(*bounds) for bounds in pairwise([*starts, len(keys)])]
-    values = {"keys": keys.astype("<u4"), "counts": np.minimum(counts, 0xFFFFFFFF).astype("<u4")}
-    blobs = {name: pa.array([column[run].tobytes() for run in runs], pa.binary()) for name, column in values.items()}
-    return pa.table({"shard": shards[starts], "bucket": keys[starts] >> 32, **blobs})
-
-
-def _unpacked(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    sizes = pc.binary_length(tallies["keys"]).to_numpy() // 4
-    shards, buckets = (np.repeat(tallies[name].to_numpy(), sizes) for name in ("shard", "bucket"))
-    keys, counts = (np.frombuffer(b"".join(tallies[name].to_pylist()), "<u4") for name in ("keys", "counts"))
-    return shards, buckets << 32 | keys, counts.astype(np.int64)
-
-
-def _tallied(shard: pa.Table, width: int, n_buckets: int) -> pa.Table:
+def _tallied(shard: pa.Table, width: int, n_buckets: int, level: Level) -> pa.Table:
     keys, counts = np.unique(_keys(shingle_sets(shard["text"], width)[0], n_buckets), return_counts=True)
-    return _packed(np.full(len(keys), shard["shard"][0].as_py()), keys, counts)
-
-
-def _added_up(bucket: pa.Table) -> pa.Table:
-    shards, keys, counts = _unpacked(bucket)
-    codes, _ = pd.factorize(keys)
-    totals = np.bincount(codes, counts)[codes]
-    return _packed(shards[totals > 1], keys[totals > 1], totals[totals > 1])
+    return level.packed(np.full(len(keys), shard["shard"][0].as_py()), keys, counts)
 
 
-def _counted(shard: pa.Table, totals: pa.Table, width: int, n_buckets: int) -> tuple[np.ndarray, ...]:
+def _counted(shard: pa.Table, totals: pa.Table, width: int, n_buckets: int, level: Level) -> tuple[np.ndarray, ...]:
     """The shard's :func:`shingle_sets`, and the number of documents that hold each shingle."""
     shingles, sizes = shingle_sets(shard["text"], width)
-    _, keys, counts = _unpacked(totals)
-    return shingles, sizes, np.append(counts, 1)[pd.Index(keys).get_indexer(_keys(shingles, n_buckets))]
+    return shingles, sizes, totals_of(_keys(shingles, n_buckets), totals, level)
 
 
 def _described(

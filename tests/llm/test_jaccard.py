@@ -8,12 +8,14 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from orderpulse.llm import jobs, jobs_sql
-from orderpulse.llm.jaccard import join, shingles
+from orderpulse.llm.jaccard import join, shingles, tallies
 from orderpulse.llm.jaccard.signatures import signatures
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, prose, run_sql, with_clashes, words
+from tests.stopping import Stopped, stop
 
 
 def shingle_set(text: str, width: int) -> frozenset:
@@ -33,11 +35,21 @@ def drifting_texts(count: int) -> list[str]:
     return [" ".join(text) for text in draws.sample(texts, count)]
 
 
-@pytest.mark.parametrize("width, threshold", [(5, "0.8"), (2, "0.6")])
-def test_links_and_groups_equal_brute_force(spark, monkeypatch, width, threshold):
+def template_texts(count: int) -> list[str]:
+    """Variants of one template of a hundred words, in each of which two are filled in."""
+    draws = random.Random(count)
+    blanks = [draws.sample(range(100), 2) for _ in range(count)]
+    return [" ".join(f"w{place}" + f"x{n}" * (place in blanks[n]) for place in range(100)) for n in range(count)]
+
+
+@pytest.mark.parametrize(
+    ("make_texts", "width", "threshold"),
+    [(drifting_texts, 5, "0.8"), (drifting_texts, 2, "0.6"), (template_texts, 5, "0.8")],
+)
+def test_links_and_groups_equal_brute_force(spark, monkeypatch, make_texts, width, threshold):
     monkeypatch.setattr(shingles, "CLASS_LIMITS", (3, 20))
     monkeypatch.setattr(join, "TILE_SETS", 7)
-    texts = drifting_texts(300)
+    texts = make_texts(300)
     sets = [shingle_set(text, width) for text in texts]
     classes = [sets.index(found) if found else number for number, found in enumerate(sets)]
     pairs = [(a, b) for a, b in combinations(sorted(set(classes)), 2) if sets[a] & sets[b]]
@@ -92,6 +104,39 @@ def test_a_large_family_is_joined_in_linear_work(spark, monkeypatch):
     assert sum(compared) < 5 * len(texts)
 
 
+def test_variants_of_a_template_meet_far_less_than_quadratically(spark, monkeypatch):
+    met, across_groups = [], join._across_groups
+
+    def counting(*arguments):
+        with monkeypatch.context() as unscreened:
+            for screen in ("_within_reach", "_look_alike"):
+                unscreened.setattr(join, screen, lambda _threshold: F.lit(True))
+            met.append(across_groups(*arguments).count())
+        stop()
+
+    monkeypatch.setattr(join, "_across_groups", counting)
+    for count in (2000, 16_000):
+        with pytest.raises(Stopped):
+            join.similarity_groups(documents(spark, enumerate(template_texts(count))))
+    assert met[1] < 8**1.25 * met[0]
+
+
+def test_counts_pass_through_levels_of_bounded_nodes(spark, monkeypatch):
+    docs, threshold = documents(spark, enumerate(drifting_texts(300))), Fraction(4, 5)
+    monkeypatch.setattr(shingles, "SHARD_BYTES", 2000)
+    monkeypatch.setattr(shingles, "BUCKET_BYTES", 3000)
+    in_one_step = rows_of(shingles.ordered_sets(docs, 5, threshold))
+
+    levels, repeated_totals = [], tallies.repeated_totals
+    monkeypatch.setattr(tallies, "MAX_FAN", 5)
+    monkeypatch.setattr(tallies, "repeated_totals", lambda *given: levels.append(given) or repeated_totals(*given))
+    assert rows_of(shingles.ordered_sets(docs, 5, threshold)) == in_one_step
+    assert len(levels) == 2
+    for rows, level in levels:
+        for node in ([F.expr(f"sender div {level.fan}"), "range"], ["sender", F.expr(f"range div {level.fan}")]):
+            assert rows.groupBy(*node).count().agg(F.max("count")).first()[0] <= 5
+
+
 def test_odd_rows(spark):
     long = " ".join(f"w{number}" for number in range(100_000))
     rows = [(1, None), (2, ""), (3, " \t\n"), (4, "Two  WORDS"), (5, "two\x0bwords"), (6, "É"), (7, "é")]
