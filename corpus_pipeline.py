@@ -33,12 +33,18 @@ def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates, and one of each set of repeated rows."""
+    """Keep the smallest id of each group of near duplicates, and one of each set of repeated rows.
+
+    A pair right at the threshold counts as near duplicates.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark passage. Rows that share an id, even null, go together."""
+    """Drop the documents that hold a benchmark passage. Rows that share an id, even null, go together.
+
+    A passage with just as many substitutions as are tolerated counts, whichever and however many items it matches.
+    """
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
