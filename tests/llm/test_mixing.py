@@ -7,7 +7,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from orderpulse.llm import jobs, jobs_sql
+from orderpulse.llm import jobs, jobs_sql, mixing
 from orderpulse.llm.flow import capped_shares, cheapest_flow
 from orderpulse.llm.mixing import SourcePool
 from tests.comparing import assert_same_rows, rows_of
@@ -84,6 +84,25 @@ def test_a_large_pool_meets_its_targets_to_the_token(spark, budget):
     assert mix.agg(F.expr("max(copies) - min(copies)")).first()[0] == 1
 
 
+def test_the_picked_copies_equal_a_walk_along_the_seeded_order(spark, monkeypatch):
+    draws = random.Random(7)
+    docs = sized(spark, [(n, [draws.choice("aab")], draws.randint(1, 9)) for n in range(1500)])
+    in_order = docs.orderBy(F.shiftrightunsigned(F.xxhash64(F.lit(5), "doc_id"), 1)).collect()
+    expected = Counter()
+    for source, target in {"a": 3000, "b": 6000}.items():
+        walked = 0
+        for doc in [doc for doc in in_order if doc.sources == [source]] * 3:
+            expected[doc.doc_id] += walked + doc.size / 2 < target
+            walked += doc.size
+
+    pool, moves = SourcePool.gather(docs), mixing.TRIM_MOVES
+    trimmed = rows_of(pool.mix({"a": 1, "b": 2}, 9000, seed=5), "doc_id", "copies", "size")
+    assert sum(abs(copies - expected[doc_id]) for doc_id, copies, _ in trimmed) <= 2 * moves
+    assert sum(copies * size for _, copies, size in trimmed) == 9000
+    monkeypatch.setattr(mixing, "TRIM_MOVES", 0)
+    assert rows_of(pool.mix({"a": 1, "b": 2}, 9000, seed=5), "doc_id", "copies") == sorted(expected.items())
+
+
 def test_odd_rows(spark):
     rows = [(None, ["a"], 5), (1, [None], 5), (1, [None], 5), (2, None, 5), (3, [], 5)]
     rows += [(4, ["a"], None), (5, ["b"], -1)]

@@ -1,5 +1,6 @@
 """Rules decide for the URLs that they fit, and for those URLs' aliases. All addresses are made up."""
 
+import random
 from urllib.parse import urljoin
 
 from pyspark.sql import functions as F
@@ -39,6 +40,32 @@ def test_the_longest_rule_that_fits_wins(spark):
     assert [row[1:5] for row in rows_of(judged)] == list(cases.values())
 
 
+def test_verdicts_equal_a_search_of_random_alias_graphs(spark):
+    draws = random.Random(4)
+    hosts = [*["a.io", "b.io", "c.org"] * 4, "spam.net", "example.net", "shop.example.com"]
+    places = [(draws.choice(hosts), f"{draws.choice(['/', '/en/', '/de/', '/fr/'])}{n}") for n in range(400)]
+    urls = [f"http://{host}{path}" for host, path in places]
+    canonicals = {n: draws.randrange(400) for n in draws.sample(range(300), 110)}
+    redirects = [draws.choices(range(400), k=2) for _ in range(90)]
+
+    def own_action(node: int) -> str | None:
+        host, path = places[node]
+        fitting = [rule for rule in jobs.URL_RULES if f".{host}".endswith(f".{rule[1]}") and path.startswith(rule[2])]
+        return max(fitting, key=lambda rule: len(rule[1] + rule[2]))[0] if fitting else None
+
+    def verdict(node: int) -> str:
+        reached, edges = {node}, list(map(set, [*canonicals.items(), *redirects]))
+        while further := [edge for edge in edges if edge & reached and edge - reached]:
+            reached = reached.union(*further)
+        return own_action(node) or ("block" if set(map(own_action, reached)) - {None} == {"block"} else "allow")
+
+    crawled = [(n, urls[n], canonical(urls[canonicals[n]]) if n in canonicals else "") for n in range(300)]
+    hops = table(spark, "url string, target string", [(urls[one], urls[other]) for one, other in redirects])
+    judged = judge_urls(pages(spark, crawled), rule_table(spark, jobs.URL_RULES), hops)
+    assert sum(verdict(n) == "block" and not own_action(n) for n in range(300)) > 10
+    assert rows_of(judged, "page_id", "verdict") == [(n, verdict(n)) for n in range(300)]
+
+
 def test_blocks_reach_aliases_unless_one_is_allowed(spark):
     given = [
         (1, "http://a.io/1", canonical("http://a.io/2")),

@@ -1,8 +1,11 @@
 """Archives give back exactly what was written, chunk by chunk."""
 
+import base64
 import gzip
 import hashlib
+import http.client
 import io
+import random
 import tracemalloc
 from datetime import UTC, datetime
 
@@ -57,6 +60,34 @@ def test_a_record_has_the_standard_layout(spark, tmp_path):
     }
 
 
+def parsed_independently(data: bytes) -> list[tuple[http.client.HTTPMessage, bytes]]:
+    """The fields and the HTTP body of each record, as the standard library's header parser reads them."""
+    stream, records = io.BytesIO(data), []
+    while version := stream.readline():
+        fields = http.client.parse_headers(stream)
+        records.append((fields, stream.read(int(fields["Content-Length"])).partition(b"\r\n\r\n")[2]))
+        assert (version, stream.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
+    return records
+
+
+def test_another_parser_finds_every_page_through_its_revisit(spark, tmp_path):
+    htmls = random.Random(5).choices(["", "é" * 499, "é" * 500, *(prose(n, 400) for n in range(5))], k=80)
+    given = pages(spark, [(n, f"http://a.io/{n}", html) for n, html in enumerate(htmls)]).repartition(3)
+    write_pages(given, str(tmp_path), CAPTURED, chunk_bytes=700)
+    records = parsed_independently(b"".join(gzip.decompress(path.read_bytes()) for path in tmp_path.glob("*.warc.gz")))
+    by_id = {fields["WARC-Record-ID"]: (fields, body) for fields, body in records}
+    by_url = {fields["WARC-Target-URI"]: (fields, body) for fields, body in records}
+    assert len(records) == len(by_id) == len(htmls)
+    for number, payload in enumerate(map(str.encode, htmls)):
+        holder = max(n for n, html in enumerate(htmls) if html == htmls[number]) if len(payload) >= 1000 else number
+        fields, body = by_url[f"http://a.io/{number}"]
+        assert fields["WARC-Payload-Digest"] == f"sha1:{base64.b32encode(hashlib.sha1(payload).digest()).decode()}"
+        if holder != number:
+            assert (fields["WARC-Type"], body) == ("revisit", b"")
+            fields, body = by_id[fields["WARC-Refers-To"]]
+        assert (fields["WARC-Type"], fields["WARC-Target-URI"], body) == ("response", f"http://a.io/{holder}", payload)
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
 def test_revisits_and_odd_rows(spark, configure, tmp_path, broadcast_rows):
     configure({MAX_BROADCAST_ROWS_SETTING: broadcast_rows, "spark.sql.autoBroadcastJoinThreshold": -1})
