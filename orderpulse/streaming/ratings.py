@@ -119,7 +119,8 @@ class RecommendationHits(StreamJob):
 
     def changes(self, served: DataFrame, ratings: DataFrame) -> DataFrame:
         showings, pair_period = combine_in_tasks(served, SHOWING, {}), [*USER_ITEM, "period"]
-        first_period = F.floor(F.unix_seconds("served_at") / HIT_WINDOW_S)
+        served_s = F.unix_seconds("served_at")
+        first_period = F.floor(served_s / HIT_WINDOW_S)
         windows = showings.withColumn("period", F.explode(F.array(first_period, first_period + 1)))
 
         rated_s = F.col("epoch_s")
@@ -127,8 +128,8 @@ class RecommendationHits(StreamJob):
         periods = combine_in_tasks(periods, pair_period, {"first": "min", "last": "max"})
         extremes = periods.select(*pair_period, F.explode(F.array_distinct(F.array("first", "last"))).alias("epoch_s"))
 
-        delay_micros = rated_s * 1_000_000 - F.unix_micros("served_at")
-        hits = windows.join(extremes, pair_period).where(delay_micros.between(0, HIT_WINDOW_S * 1_000_000))
+        from_s = served_s + (F.col("served_at") > F.timestamp_seconds(served_s)).cast("int")
+        hits = windows.join(extremes, pair_period).where(rated_s.between(from_s, served_s + HIT_WINDOW_S))
         flagged = [rows.select(*SHOWING, F.lit(rows is hits).alias("is_hit")) for rows in (showings, hits)]
         return DataFrame.unionByName(*flagged).dropDuplicates()
 

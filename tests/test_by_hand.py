@@ -28,7 +28,7 @@ TABLES = {
     "served_lists": [(1, 10, 3.0, utc(TODAY)), (1, 11, 2.0, utc(TODAY)), (2, 12, NAN, utc(TODAY))],
 }
 
-OPTIONS = {"churn_backtest": {"cutoff": days_ago(60)}}
+OPTIONS = {"churn_backtest": {"cutoff": days_ago(60)}, "line_dayorder_differences": {"measure": "quantity"}}
 
 
 def preference(orders: int, reorder_ratio: float, mean_gap: float, reordered_share: float) -> float:
@@ -36,7 +36,33 @@ def preference(orders: int, reorder_ratio: float, mean_gap: float, reordered_sha
     return 5 * (0.3 * frequency + 0.3 * reorder_ratio + 0.2 * (1 - mean_gap / 100) + 0.2 * reordered_share)
 
 
+def fallback_blend(is_repeated_pair: int, gap: int) -> float:
+    """Only the first pair has several dates and a mean quantity above 1. Gaps run from -1 to 95 days."""
+    recency = (math.exp(-gap / 60) - math.exp(-95 / 60)) / (math.exp(1 / 60) - math.exp(-95 / 60))
+    return (0.4 + 0.11) * is_repeated_pair + 0.21 * recency
+
+
 EXPECTED = {
+    "bought_together": {"product_id": [1], "other_product_id": [2], "jaccard": [1 / 5], "lift": [1 / 8]},
+    "similar_items_top": {
+        "item_id": [10, 10, 11, 12],
+        "rank": [1, 2, 1, 1],
+        "other_item_id": [12, 11, 10, 10],
+        "jaccard": [1 / 2, 1 / 3, 1 / 3, 1 / 2],
+    },
+    "line_dayorder_differences": {
+        "line_id": [1, 2, 3, 4, 5, 6],
+        "quantity_sum_per_dayorder": [3, 3, 4, 12, 1, 1],
+        "quantity_max_difference": [None, None, 2, 8, None, 0],
+        "quantity_median_difference": [None, None, 2.5, 8, None, 0],
+        "time_difference": [None, None, 10, 30, None, 95],
+    },
+    "rating_with_fallbacks": {
+        "line_id": [1, 2, 3, 4, 5, 6],
+        "score_monetary": [0] * 6,
+        "combined_raw": list(map(fallback_blend, [1, 0, 1, 1, 0, 0], [-1, -1, 10, 30, -1, 95])),
+        "rating": [5.0, 2.167, 4.755, 4.41, 2.167, 1.0],
+    },
     "line_time_features": {
         "line_id": [1, 2, 3, 4, 5, 6],
         "time_diff_customer": [-1, -1, 10, 30, -1, 95],
