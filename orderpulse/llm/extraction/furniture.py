@@ -8,15 +8,15 @@ HINTED = 0.1
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 
 ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement adverts promo sponsor sponsored".split())
+COMMENT_WORDS = frozenset("comment comments disqus replies reply respond".split())
 
-# Words in ids, roles and classes that mark menus, headers, footers, sidebars, notices, adverts and comments.
-FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+# Words in ids, roles and classes that mark adverts, comments, menus, headers, footers, sidebars and notices.
+FURNITURE_WORDS = ADVERT_WORDS | COMMENT_WORDS | frozenset(
     """breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination toolbar
     banner header masthead topbar
     contentinfo copyright foot footer legal
     aside complementary related share sharing side sidebar social widget
-    alert consent cookie cookies dialog gdpr modal newsletter notice popup subscribe
-    comment comments disqus replies reply respond""".split()
+    alert consent cookie cookies dialog gdpr modal newsletter notice popup subscribe""".split()
 )
 
 # Words that tell the shape or place of a box, but not what it holds.

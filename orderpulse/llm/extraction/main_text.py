@@ -35,13 +35,17 @@ DECAY = 0.25
 # The weights of headings, of text away from the title, and of text outside a page's declared article.
 HEADING, AWAY_FROM_TITLE, OUTSIDE_ARTICLE = 0.1, 0.125, 0.05
 
-# Away from the title, a hinted path loses so much of its weighed score. A page of furniture alone then has no content.
+# The claims to be the title: of a heading by its level, of one outside a declared article, and of one under a hint.
+TITLE_LEVELS, UNDECLARED_TITLE, HINTED_TITLE = {"h1": 1.0, "h2": 0.25}, 0.1, 0.5
+
+# A hinted path counts as one block at most. Away from the title it also loses so much of its weighed score, which
+# leaves a page of furniture alone without content.
 DOUBT = 0.02
 
 # A path with more of its text in links is a menu, unless it ends in a heading or paragraph.
 MAX_LINK_SHARE = 0.7
 
-# A punctuated path with so many characters is prose. The title governs the smallest container around it that has some.
+# A punctuated path with so many characters is prose.
 MIN_PROSE_LENGTH = 40
 
 # Elements that arrange content without setting it apart from what stands beside them.
@@ -54,12 +58,16 @@ _DIGITS = re.compile(r"\d+")
 
 @dataclass(eq=False, slots=True)
 class TagPath:
-    """A chain of tags, classes and furniture ``hints`` from the root, with sums over the text that ends in it."""
+    """A chain of tags, classes and furniture ``hints`` from the root, with sums over the text that ends in it.
+
+    A story is a container below the root that holds paragraphs directly.
+    """
 
     parent: "TagPath | None" = field(repr=False)
     tag: str
     hints: frozenset[str] = frozenset()
     in_article: bool = False
+    is_story: bool = False
     length: int = 0
     link_length: int = 0
     text_sum: float = 0.0
@@ -103,7 +111,7 @@ class TagPath:
     @property
     def is_headline(self) -> bool:
         """Whether the path is an article's own header."""
-        return self.hints == {"headline"} or self.hints == {"header"} and self.in_article
+        return self.hints == {"headline"} or self.hints == {"header"} and (self.in_article or self.parent.is_story)
 
     @property
     def is_hinted(self) -> bool:
@@ -155,6 +163,7 @@ def tag_paths(elements: list[Element], blocks: list[list[Run]]) -> dict[Element,
         key = parent, element.tag, element.hints, _DIGITS.sub("", element.style_class) or (position if is_box else None)
         if key not in known:
             known[key] = TagPath(*key[:3], parent.in_article or element.tag in CONTENT_TAGS)
+            parent.is_story |= element.tag == "p" and parent.parent is not None
         path_of[element] = known[key]
         known[key].child_counts.append(children[element])
     for block in blocks:
@@ -169,20 +178,19 @@ def _joined(texts: list[str]) -> str:
 
 def _scores(paths: list[TagPath]) -> dict[TagPath, float]:
     """The weighed and smoothed score of each path, of which parents come first."""
-    title = _title(paths)
-    # Nothing that surrounds a declared article with the page's title is furniture, whatever it is called.
-    declared = next((path for path in title.chain() if path.tag in CONTENT_TAGS), None) if title else None
-    frames = set(declared.chain()) if declared else set()
+    title, scope = _title_and_scope(paths)
+    # Nothing around a declared article, or around a sure title and its prose, is furniture, whatever it is called.
+    frames = set(scope.chain()) if scope and (scope.in_article or title.tag == "h1") else set()
     steps = {path for path in paths if path.is_hinted} - frames
-    hinted, near_title = _below(paths, steps), _below(paths, {_title_scope(paths, title)} if title else set())
+    hinted, near_title = _below(paths, steps), _below(paths, {scope} if scope else set())
 
-    outside = OUTSIDE_ARTICLE if any(path.in_article for path in paths) else 1.0
+    outside = OUTSIDE_ARTICLE if any(path.in_article for path in near_title or paths) else 1.0
     own = {}
     for path in paths:
         score = path.fused * (1.0 if path.in_article else outside) * (HEADING if path.tag in HEADINGS else 1.0)
         if path in hinted:
-            score = max(score * HINTED - (0.0 if path in near_title else DOUBT), 0.0)
-        own[path] = score * AWAY_FROM_TITLE if title and path not in near_title else score
+            score = max(min(score, 1.0) * HINTED - (0.0 if path in near_title else DOUBT), 0.0)
+        own[path] = score * AWAY_FROM_TITLE if scope and path not in near_title else score
 
     scores = _smoothed(paths, own, steps)
     if title and (best := max(paths, key=own.get)) in near_title and (best in hinted or title not in hinted):
@@ -199,24 +207,36 @@ def _below(paths: list[TagPath], tops: set[TagPath]) -> set[TagPath]:
     return inside
 
 
-def _title(paths: list[TagPath]) -> TagPath | None:
-    """The likeliest top heading outside furniture elements: unhinted, in a declared article, of level one, early."""
-    furniture = _below(paths, {path for path in paths if path.tag in FURNITURE_TAGS - {"form"} and path.is_hinted})
-    headings = [path for path in paths if path.tag in ("h1", "h2") and path.length and path not in furniture]
-    hinted = _below(paths, {path for path in paths if path.is_hinted})
-    return min(headings, key=lambda path: (not path.in_article, path in hinted, path.tag), default=None)
+def _title_and_scope(paths: list[TagPath]) -> tuple[TagPath | None, TagPath | None]:
+    """The top heading, outside furniture elements, that governs the best prose, and the path that it governs.
 
-
-def _title_scope(paths: list[TagPath], title: TagPath) -> TagPath:
-    """The title's article element, or else the smallest path around it that holds prose outside a header."""
-    with_prose = set()
+    That is its article element, or else the smallest path around it that holds prose outside a header. Without a
+    title, the best declared article takes that place.
+    """
+    prose = dict.fromkeys(paths, 0.0)
     for path in reversed(paths):
-        is_prose = path.punctuation_sum and path.length - path.link_length >= MIN_PROSE_LENGTH
-        if is_prose and path.tag not in HEADINGS or path in with_prose:
-            with_prose |= {path} if path.is_headline else {path, path.parent}
-    around = [path for path in title.chain() if path.tag == "article"]
-    around += [path for path in title.chain() if path in with_prose and not path.is_headline]
-    return around[0] if around else paths[0]
+        if path.punctuation_sum and path.length - path.link_length >= MIN_PROSE_LENGTH and path.tag not in HEADINGS:
+            prose[path] = max(prose[path], path.fused)
+        if path.parent and not path.is_headline:
+            prose[path.parent] = max(prose[path.parent], prose[path])
+    scopes = {paths[0]: paths[0]}
+    for path in paths[1:]:
+        narrows = prose[path] and not path.is_headline and scopes[path.parent].tag != "article"
+        scopes[path] = path if narrows or path.tag == "article" else scopes[path.parent]
+
+    hints = {path for path in paths if path.is_hinted}
+    furniture = _below(paths, {path for path in hints if path.tag in FURNITURE_TAGS and path.tag != "form"})
+    hinted = _below(paths, hints)
+
+    def claim(heading: TagPath) -> float:
+        weight = TITLE_LEVELS[heading.tag] * (1.0 if heading.in_article else UNDECLARED_TITLE)
+        return weight * (HINTED_TITLE if heading in hinted else 1.0) * max(prose[scopes[heading]], UNPUNCTUATED)
+
+    headings = (path for path in paths if path.tag in TITLE_LEVELS and path.length and path not in furniture)
+    if title := max(headings, key=claim, default=None):
+        return title, scopes[title]
+    declared = (path for path in paths if path.tag in CONTENT_TAGS and path not in furniture)
+    return None, max(declared, key=prose.get, default=None)
 
 
 def _smoothed(paths: list[TagPath], own: dict[TagPath, float], hinted: set[TagPath]) -> dict[TagPath, float]:

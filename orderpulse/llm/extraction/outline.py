@@ -5,7 +5,7 @@ from collections import Counter
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from orderpulse.llm.extraction.furniture import ADVERT_WORDS, hints
+from orderpulse.llm.extraction.furniture import ADVERT_WORDS, COMMENT_WORDS, hints
 from orderpulse.llm.extraction.markup import Tag, tokens
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -151,9 +151,13 @@ class _OutlineReader:
 
 
 def _hints(start: Tag) -> frozenset[str]:
-    """The ids of headings are anchors that name their topic, so they hint at nothing."""
-    names = ("role", "class") if start.name in HEADINGS else ("id", "role", "class")
-    return hints(start.name, " ".join(start.attributes.get(name, "") for name in names) if start.attributes else "")
+    """The id of a heading or section is mostly an anchor that names its topic, so it seldom counts."""
+    if not (values := start.attributes):
+        return hints(start.name, "")
+    by_id = frozenset() if start.name in HEADINGS else hints("", values.get("id", ""))
+    if start.name == "section":
+        by_id &= ADVERT_WORDS | COMMENT_WORDS
+    return hints(start.name, f"{values.get('role', '')} {values.get('class', '')}") | by_id
 
 
 def _is_hidden(values: dict[str, str]) -> bool:

@@ -44,10 +44,14 @@ LAYOUTS = {
     "open for comments": f'{SITE}<article class="post comments-open">{MINOR_STORY}</article>',
     "wrapper named for its sidebar": f"""{SITE}<div class="content-sidebar-wrap"><article>{MINOR_STORY}</article>
         <div class="sidebar">{ASIDE}</div></div>""",
+    "teasers that are articles": f"""<div class="story">{STORY}</div>
+        <div class="more">{f"<article><h2>Next</h2><p>{prose(4, 20)}</p></article>" * 4}</div>""",
+    "site name in a plain box": f"<div><h1>Site</h1></div><article>{MINOR_STORY}</article>",
+    "header in a plain box": "{}<div><header>{}</h1></header>{}</div>".format(SITE, *STORY.split("</h1>")),
     "page builder": "<main>{}</h1><div class=elementor-widget-container>{}</div></main>".format(*STORY.split("</h1>")),
     "topics that sound like furniture": "<article>{}</section></article>".format(
         STORY.replace("<h2>", '<section id="legal-status"><h2 id="side-effects">').replace(
-            "<blockquote>", '</section><section id="related-work"><blockquote>'
+            "<blockquote>", '</section><section id="related"><blockquote>'
         )
     ),
 }
@@ -76,6 +80,12 @@ def test_one_long_comment_does_not_replace_a_short_article(box):
     assert extract_main_text(page) == f"Title\n{prose(1, 10)}"
 
 
+def test_many_named_comments_inside_a_short_article_stay_out():
+    comments = "".join(f"<p>{prose(number, 80)}" for number in range(40))
+    page = f"<article><h1>Title</h1><p>{prose(1, 10)}</p><div id=comments><h2>Comments</h2>{comments}</div></article>"
+    assert extract_main_text(page) == f"Title\n{prose(1, 10)}"
+
+
 def test_fused_ratios_equal_a_plain_computation():
     draws = random.Random(9)
 
@@ -112,6 +122,7 @@ def test_fused_ratios_equal_a_plain_computation():
         ("<p>Seen<span hidden>not</span></p><p style='display: none'>Unseen</p><button>Go</button>", "Seen"),
         ("<nav>Menu</nav><div class=ad>Buy, buy!</div><article></article><footer>End.</footer>", ""),
         ('<p>One, <span class="ad">Buy it, now!</span> two.</p><ins class="advert">Sale.</ins>', "One, two."),
+        ("<div class=content-sidebar-wrap><article><p>Yes.</article></div><div>Copyright, all of it.</div>", "Yes."),
         ("<p>Look.<pre>a <span class=comment># why</span></pre>", "Look.\na # why"),
         ("just text</div></p>", "just text"),
         (f"<p>&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}"),
