@@ -32,9 +32,8 @@ def recommender_evaluate(
     """
     train, test = split.stored(read_table(spark, data_dir, "ratings"))
     path = OutputFolder(spark, output_dir).path("evaluation_model")
-    if refit:
-        ItemRecommender.fit(train, settings, path)
-    return metrics.named_for_cutoff(ItemRecommender.load(spark, path).evaluate(test, k), k)
+    model = ItemRecommender.fit(train, settings, path) if refit else ItemRecommender.load(spark, path)
+    return metrics.named_for_cutoff(model.evaluate(test, k), k)
 
 
 def recommender_comparison(

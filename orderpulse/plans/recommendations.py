@@ -59,8 +59,10 @@ def recommender_predict(
     output = OutputFolder(spark, output_dir)
     path = output.path("recommender_model")
     if refit:
-        ItemRecommender.fit(read_table(spark, data_dir, "ratings"), settings, path)
-    return output.publish("recommendations", ItemRecommender.load(spark, path).recommend(k=k))
+        model = ItemRecommender.fit(read_table(spark, data_dir, "ratings"), settings, path)
+    else:
+        model = ItemRecommender.load(spark, path)
+    return output.publish("recommendations", model.recommend(k=k))
 
 
 def recommender_release(

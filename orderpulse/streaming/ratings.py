@@ -37,8 +37,8 @@ class UserAffinity(StreamJob):
     def changes(self, ratings: DataFrame) -> DataFrame:
         rated_s = F.col("epoch_s")
         era_end = rated_s - F.pmod(rated_s, F.lit(ERA_S)) + ERA_S
-        pairs = ratings.select(*RATING_COLUMNS).dropDuplicates().groupBy(*USER_ITEM, era_end.alias("as_of_s"))
-        return pairs.agg(
+        new = combine_in_tasks(ratings, RATING_COLUMNS, {}).dropDuplicates()
+        return new.groupBy(*USER_ITEM, era_end.alias("as_of_s")).agg(
             F.count("*").alias("rating_count"),
             F.max(rated_s).alias("last_epoch_s"),
             F.sum(F.col("rating") * time_weight(era_end, rated_s)).alias("affinity"),
