@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from orderpulse.llm.prefix_trie.neighbours import block_of
 from orderpulse.llm.rows import store
 
-SECTION_CONVERSATIONS = 4096
+# So many consecutive ranks form a section. A task works through many sections.
+SECTION_CONVERSATIONS = 256
 
 # So many contracted sections are merged at a time. Each brings at most two components for every depth.
 FAN_IN = 256
