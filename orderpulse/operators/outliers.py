@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +10,17 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from orderpulse.functions.numeric import nan_to_null
 from orderpulse.operators.selection import order_statistics
-from orderpulse.operators.skew import attach
+from orderpulse.operators.skew import HeavyGroups, attach, heavy_groups
+from orderpulse.sources.scratch import materialize
 
 # Each quartile lies so many quarters of the way from a group's first value to its last.
 QUARTERS = {"q1": 1, "q3": 3}
 
 FENCE_IN_RANGES = Decimal("1.5")
 
+GROUP = ("scope", "group_id")
+GROUP_MEASURE = (*GROUP, "measure")
+
 
 def measure_values(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Every row once for each ``measure``, with its ``value``. NaN becomes null.
@@ -48,7 +52,7 @@ def in_scopes(rows: DataFrame, scopes: Mapping[str, Sequence[str]]) -> DataFrame
     return rows.select("*", F.inline(F.array(*groups))).where(F.col("group_id").isNotNull())
 
 
-def upper_fences(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+def upper_fences(values: DataFrame, keys: Sequence[str], heavy: HeavyGroups | None = None) -> DataFrame:
     """Per group of the column ``value``: its ``value_count``, the quartiles ``q1`` and ``q3``, and ``upper_fence``.
 
     Quartiles are interpolated linearly, in decimals unless the values are floating-point. Without values they are null.
@@ -65,10 +69,25 @@ def upper_fences(values: DataFrame, keys: Sequence[str]) -> DataFrame:
         step = F.when(F.col(above) > F.col(below), share * (F.col(above) - F.col(below))).otherwise(0)
         quartiles[name] = F.col(below) + step
     fence = F.col("q3") + (F.col("q3") - F.col("q1")) * FENCE_IN_RANGES
-    groups = order_statistics(values, keys, "value", places).withColumns(quartiles)
+    groups = order_statistics(values, keys, "value", places, heavy).withColumns(quartiles)
     return groups.select(*keys, "value_count", *QUARTERS, fence.alias("upper_fence"))
 
 
-def beyond_fences(values: DataFrame, fences: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose ``value`` lies strictly above their group's ``upper_fence``, with that fence."""
-    return attach(values, fences.select(*keys, "upper_fence"), keys).where(F.col("value") > F.col("upper_fence"))
+def screen(
+    rows: DataFrame, measures: Sequence[str], scopes: Mapping[str, Sequence[str]]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored :func:`upper_fences` by scope, group and measure, and the rows strictly above one, with that fence.
+
+    Each scope's fences are joined on their own, so only a scope with many groups makes the rows shuffle.
+    """
+    scoped = in_scopes(rows, scopes)
+    values = measure_values(scoped, measures)
+    heavy = heavy_groups(values, GROUP_MEASURE, copies=len(scopes) * len(measures))
+    fences = materialize(upper_fences(values, GROUP_MEASURE, heavy), "fences")
+
+    by_measure = F.map_from_entries(F.collect_list(F.struct("measure", "upper_fence")))
+    packed = fences.groupBy(*GROUP).agg(by_measure.alias("_fences"))
+    fenced = (attach(*(side.where(F.col("scope") == scope) for side in (scoped, packed)), GROUP) for scope in scopes)
+    compared = measure_values(reduce(DataFrame.unionByName, fenced), measures)
+    compared = compared.withColumn("upper_fence", F.col("_fences")[F.col("measure")]).drop("_fences")
+    return fences, compared.where(F.col("value") > F.col("upper_fence"))

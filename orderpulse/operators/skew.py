@@ -79,10 +79,10 @@ class HeavyGroups:
         return rows.where(~is_heavy), rows.where(is_heavy)
 
 
-def heavy_groups(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None) -> HeavyGroups:
-    """Count every group and name the heavy ones."""
+def heavy_groups(rows: DataFrame, keys: Sequence[str], max_rows: int | None = None, copies: int = 1) -> HeavyGroups:
+    """Count every group and name the heavy ones. ``rows`` may hold several ``copies`` of a table, under other keys."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    heavy_keys = sizes.where(_is_heavy(sizes, max_rows)).select(*keys)
+    heavy_keys = sizes.where(_is_heavy(sizes, max_rows, DOMINANT_SHARE / copies)).select(*keys)
     return _by_number(heavy_keys, heavy_keys.orderBy(*keys).limit(MAX_BROADCAST_KEYS + 1).toArrow())
 
 
@@ -117,8 +117,8 @@ def per_group(
     return result if heavy_rows is None else result.unionByName(scattered(heavy_rows))
 
 
-def _is_heavy(sizes: DataFrame, max_rows: int | None = None) -> Column:
-    dominant = F.greatest(DOMINANT_SHARE * sizes.agg(F.sum("_rows")).scalar(), F.lit(MIN_DOMINANT_ROWS))
+def _is_heavy(sizes: DataFrame, max_rows: int | None, dominant_share: float) -> Column:
+    dominant = F.greatest(dominant_share * sizes.agg(F.sum("_rows")).scalar(), F.lit(MIN_DOMINANT_ROWS))
     return F.col("_rows") > F.least(F.lit(max_rows or max_group_rows(sizes.sparkSession)), dominant)
 
 

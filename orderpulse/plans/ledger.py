@@ -50,10 +50,8 @@ def ledger_outlier_screen(
     scope, group and measure as ``outlier_fences``.
     """
     lines, output = read_table(spark, data_dir, "invoice_lines"), OutputFolder(spark, output_dir)
-    keys = ["scope", "group_id", "measure"]
-    values = outliers.measure_values(outliers.in_scopes(lines, scopes), measures)
-    fences = materialize(outliers.upper_fences(values, keys), "fences")
-    beyond = output.publish("outlier_lines", outliers.beyond_fences(values, fences, keys))
+    (fences, beyond), keys = outliers.screen(lines, measures, scopes), outliers.GROUP_MEASURE
+    beyond = output.publish("outlier_lines", beyond)
     totals = beyond.groupBy(*keys).agg(F.count("*").alias("outlier_count"), F.sum("value").alias("outlier_sum"))
     report = attach(fences, totals, keys).withColumns(
         {name: F.col(name).cast("double") for name in ("q1", "q3", "upper_fence")}
