@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderpulse.operators.ordering import running_totals
+from orderpulse.operators.selection import by_narrowing
 from orderpulse.operators.skew import HeavyGroups, attach, per_group
 from orderpulse.sources.scratch import materialize
 
@@ -23,15 +24,30 @@ def weighted_medians(rows: DataFrame, keys: Sequence[str], medians: Mapping[str,
     the middle is read off its running total, so no task holds a group's values. Groups without any
     value get no row.
     """
-    values = F.array(*(F.col(column).cast("double") for column in medians.values()))
     histogram = (
-        rows.select(*keys, weight.alias("_count"), F.posexplode(values).alias("_measure", "_value"))
+        rows.select(*keys, weight.alias("_count"), _each_value(medians))
         .where(F.col("_value").isNotNull())
         .groupBy(*keys, "_measure", "_value")
         .agg(F.sum("_count").alias("_count"))
     )
     cumulated = running_totals(materialize(histogram, "histogram"), [*keys, "_measure"], ["_value"], F.col("_count"))
     middle = cumulated.where(holds_the_middle(F.col("_count"), F.col("running_total"), F.col("group_total")))
+    return _by_name(middle, keys, medians)
+
+
+def _selected_medians(rows: DataFrame, keys: Sequence[str], medians: Mapping[str, str]) -> DataFrame:
+    places = {"_lower": lambda size: F.shiftright(size - 1, 1), "_upper": lambda size: F.shiftright(size, 1)}
+    middle = by_narrowing(rows.select(*keys, _each_value(medians)), [*keys, "_measure"], places)
+    return _by_name(middle.withColumn("_value", F.explode(F.array(*places))), keys, medians)
+
+
+def _each_value(medians: Mapping[str, str]) -> Column:
+    values = F.array(*(F.col(column).cast("double") for column in medians.values()))
+    return F.posexplode(values).alias("_measure", "_value")
+
+
+def _by_name(middle: DataFrame, keys: Sequence[str], medians: Mapping[str, str]) -> DataFrame:
+    """Per group, the mean of each measure's middle values."""
     return middle.groupBy(*keys).agg(
         *(F.avg(F.when(F.col("_measure") == index, F.col("_value"))).alias(name) for index, name in enumerate(medians))
     )
@@ -46,17 +62,17 @@ def aggregate_with_medians(
 ) -> DataFrame:
     """Group by ``keys``, with ``aggregates`` and the medians that ``medians`` maps names to columns for.
 
-    Ordinary groups are sorted in one task each. Heavy ones take the histogram route.
+    Ordinary groups are sorted in one task each. In heavy ones, pivots narrow down the middle.
     """
     if not medians:
         return rows.groupBy(*keys).agg(*aggregates)
 
-    def from_histograms(large: DataFrame) -> DataFrame:
+    def by_selection(large: DataFrame) -> DataFrame:
         groups = large.groupBy(*keys).agg(*aggregates) if aggregates else large.select(*keys).distinct()
-        return attach(groups, weighted_medians(large, keys, medians, F.lit(1)), keys)
+        return attach(groups, _selected_medians(large, keys, medians), keys)
 
     in_one_task = partial(aggregate_small_groups, keys=keys, aggregates=aggregates, medians=medians)
-    return per_group(rows, keys, in_one_task, from_histograms, heavy)
+    return per_group(rows, keys, in_one_task, by_selection, heavy)
 
 
 def aggregate_small_groups(

@@ -66,7 +66,7 @@ def upper_fences(values: DataFrame, keys: Sequence[str], heavy: HeavyGroups | No
         below, above = f"_{name}_below", f"_{name}_above"
         places |= {below: partial(place, quarters, 0), above: partial(place, quarters, 3)}
         share = (quarters * (F.col("value_count") - 1) % 4).cast("decimal(1,0)") * Decimal("0.25")
-        step = F.when(F.col(above) > F.col(below), share * (F.col(above) - F.col(below))).otherwise(0)
+        step = F.when(F.col(above) > F.col(below), share * F.col(above) - share * F.col(below)).otherwise(0)
         quartiles[name] = F.col(below) + step
     fence = F.col("q3") + (F.col("q3") - F.col("q1")) * FENCE_IN_RANGES
     groups = order_statistics(values, keys, "value", places, heavy).withColumns(quartiles)

@@ -37,15 +37,18 @@ def order_statistics(
         return _sorted_values(ordinary, keys).select(*keys, size.alias("value_count"), *picked)
 
     values = rows.select(*keys, F.col(value).alias("_value"))
-    return per_group(values, keys, by_sorting, partial(_by_narrowing, keys=keys, places=places), heavy)
+    return per_group(values, keys, by_sorting, partial(by_narrowing, keys=keys, places=places), heavy)
 
 
 def _sorted_values(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     return values.groupBy(*keys).agg(F.sort_array(F.collect_list("_value")).alias("_values"))
 
 
-def _by_narrowing(values: DataFrame, keys: Sequence[str], places: Mapping[str, Place]) -> DataFrame:
-    """A search has a ``_name``, a range from ``_low`` to ``_high`` with ``_rows`` values, and its ``_place`` there."""
+def by_narrowing(values: DataFrame, keys: Sequence[str], places: Mapping[str, Place]) -> DataFrame:
+    """:func:`order_statistics` of the column ``_value``, for groups that are known to be heavy.
+
+    A search has a ``_name``, a range from ``_low`` to ``_high`` with ``_rows`` values, and its ``_place`` there.
+    """
     size, cell = F.col("value_count"), [*keys, "_low"]
     groups = values.groupBy(*keys).agg(F.count("_value").alias("value_count"), *_ends("_low", "_high"))
     wanted = F.create_map(*(entry for name, place in places.items() for entry in (F.lit(name), place(size))))

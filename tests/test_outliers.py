@@ -60,3 +60,8 @@ def test_measures_must_be_numbers_and_nan_is_none(spark):
     assert rows_of(measure_values(rows, ["score", "units"]), "measure", "value") == [("score", None), ("units", 2.0)]
     with pytest.raises(ValueError, match="name holds no numbers"):
         measure_values(rows, ["name"])
+
+
+def test_the_widest_whole_numbers_do_not_overflow(spark):
+    rows = spark.createDataFrame([(0, -(2**63)), (0, 2**63 - 4)], "key int, value bigint")
+    assert rows_of(upper_fences(rows, ["key"])) == [(0, 2, -(2**62) - 1, 2**62 - 3, 2**64 - 6)]
