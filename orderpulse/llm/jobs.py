@@ -1,6 +1,7 @@
 """The corpus operators as jobs over the tables of one folder, with the settings used in production."""
 
 import os
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from itertools import cycle
 
@@ -12,7 +13,7 @@ from orderpulse.llm.decontamination import contamination
 from orderpulse.llm.extraction.main_text import with_main_text
 from orderpulse.llm.fill_in_middle import InfillRule, restored_text, with_infill
 from orderpulse.llm.jaccard.join import similarity_groups
-from orderpulse.llm.licenses.scan import sorted_labels, with_licenses
+from orderpulse.llm.licenses.scan import permitted, sorted_labels, with_licenses
 from orderpulse.llm.mixing import SourcePool
 from orderpulse.llm.prefix_trie.trie import PrefixTrie
 from orderpulse.llm.rows import read_corpus_table
@@ -48,6 +49,9 @@ SOURCE_WEIGHTS = (1, 2, 3)
 # The notices whose places the licence scan reports apart from all its other findings.
 BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 
+# The licences that ask for no more than attribution.
+PERMISSIVE_LICENSES = ("public-domain", "mit", "isc", "bsd", "zlib", "bsl", "apache", "cc-by")
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds 13 words of a benchmark item, of which two may be substituted."""
@@ -155,6 +159,13 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def permitted_documents(
+    spark: SparkSession, data_dir: str, allowed: Sequence[str] = PERMISSIVE_LICENSES, keep_unstated: bool = True
+) -> DataFrame:
+    """Keep the documents whose licence statements can all be met with the allowed licences."""
+    return permitted(read_corpus_table(spark, data_dir, "documents"), allowed, keep_unstated)
+
+
 def conversation_trie(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the conversations without repeated beginnings: the ``nodes`` of their trie, and their ``endings``."""
     output, turns = OutputFolder(spark, output_dir), read_corpus_table(spark, data_dir, "conversations")

@@ -1,6 +1,7 @@
 """The licence families that a scan knows, and how far each restricts reuse, from 0 (not at all) to 1."""
 
 from collections.abc import Sequence
+from itertools import product
 from typing import NamedTuple
 
 
@@ -31,23 +32,70 @@ EXCEPTIONS = (
 )
 LEFT_BY_EXCEPTION = 0.75
 
+# What denies the licence that is named next: any of the first words, followed by any of the second.
+_NEGATIONS = ("not", "never", "neither", "no longer")
+_GRANTS = ("under", "licensed under", "released under", "distributed under", "available under", "covered by")
+DENIALS = tuple(map(" ".join, product(_NEGATIONS, _GRANTS)))
+
+# The terms that a Creative Commons licence adds to attribution, by their codes, and how they are spelled out.
+_CC_TERMS = {
+    "nc": ("noncommercial", "non commercial"),
+    "nd": ("noderivatives", "noderivs", "no derivatives", "no derivative works"),
+    "sa": ("sharealike", "share alike"),
+}
+
+
+def _creative_commons(restriction: float, *terms: str) -> Family:
+    code = " ".join(["by", *terms])
+    names = (" ".join(["creative commons attribution", *words]) for words in product(*map(_CC_TERMS.get, terms)))
+    label = "-".join(["cc", "by", *terms])
+    return Family(label, restriction, (f"cc {code}", f"creativecommons org licenses {code}", *names), (label,))
+
+
+def _family(label: str, restriction: float, names: Sequence[str], *phrases: str) -> Family:
+    """Licences whose identifiers begin with the label, and that go by a name before "license" or by a phrase."""
+    return Family(label, restriction, (*map(" ".join, product(names, ("license", "licence"))), *phrases), (label,))
+
+
+# A phrase is a licence's name, the opening of its text, or the words of its web address.
 FAMILIES = (
-    Family("public-domain", 0.0, ("cc0", "into the public domain", "the unlicense"), ("cc0", "unlicense", "0bsd")),
-    Family("mit", 0.1, ("mit license", "mit licence", "permission is hereby granted free of charge"), ("mit",)),
-    Family("isc", 0.1, ("isc license", "isc licence"), ("isc",)),
-    Family("bsd", 0.1, ("bsd license", "bsd licence", "redistribution and use in source and binary forms"), ("bsd",)),
-    Family("apache", 0.15, ("apache license", "apache licence"), ("apache",)),
-    Family("cc-by", 0.2, ("cc by", "creative commons attribution"), ("cc-by",)),
-    Family("mpl", 0.4, ("mozilla public license",), ("mpl",)),
-    Family("epl", 0.4, ("eclipse public license",), ("epl",)),
-    Family("lgpl", 0.5, ("lesser general public license", "library general public license"), ("lgpl",)),
-    Family("cc-by-sa", 0.5, ("cc by sa", "creative commons attribution sharealike"), ("cc-by-sa",)),
-    Family("gfdl", 0.5, ("gnu free documentation license",), ("gfdl",)),
-    Family("gpl", 0.6, ("general public license", "general public licence", "gnu gpl", "gplv2", "gplv3"), ("gpl",)),
-    Family("agpl", 0.7, ("affero general public license",), ("agpl",)),
-    Family("cc-by-nd", 0.8, ("cc by nd", "creative commons attribution noderivatives"), ("cc-by-nd",)),
-    Family("cc-by-nc", 0.85, ("cc by nc", "creative commons attribution noncommercial"), ("cc-by-nc",)),
-    Family("reserved", 1.0, ("all rights reserved", "proprietary and confidential")),
+    Family(
+        "public-domain",
+        0.0,
+        ("cc0", "into the public domain", "the unlicense", "creativecommons org publicdomain"),
+        ("cc0", "unlicense", "0bsd"),
+    ),
+    _family("mit", 0.1, ["mit"], "permission is hereby granted free of charge", "opensource org licenses mit"),
+    _family("isc", 0.1, ["isc"], "opensource org licenses isc"),
+    _family("bsd", 0.1, ["bsd"], "redistribution and use in source and binary forms", "opensource org licenses bsd"),
+    _family("zlib", 0.1, ["zlib"], "opensource org licenses zlib"),
+    _family("bsl", 0.1, ["boost software"], "boost org license"),
+    _family("apache", 0.15, ["apache", "apache software"], "apache org licenses"),
+    _creative_commons(0.2),
+    _family("mpl", 0.4, ["mozilla public"], "mozilla org mpl"),
+    _family("epl", 0.4, ["eclipse public"], "eclipse org legal epl"),
+    _family("lgpl", 0.5, ["lesser general public", "library general public"], "gnu lgpl", "gnu org licenses lgpl"),
+    _creative_commons(0.5, "sa"),
+    _family("gfdl", 0.5, ["gnu free documentation"], "gnu org licenses fdl"),
+    _family("odbl", 0.5, ["open database"], "opendatacommons org licenses odbl"),
+    _family("gpl", 0.6, ["general public"], "gnu gpl", "gplv2", "gplv3", "gnu org licenses gpl"),
+    _family("eupl", 0.6, ["european union public"]),
+    _family("agpl", 0.7, ["affero general public"], "gnu agpl", "agplv3", "gnu org licenses agpl"),
+    _creative_commons(0.8, "nd"),
+    _creative_commons(0.85, "nc"),
+    _creative_commons(0.86, "nc", "sa"),
+    _creative_commons(0.88, "nc", "nd"),
+    Family(
+        "reserved",
+        1.0,
+        (
+            "all rights reserved",
+            "alle rechte vorbehalten",
+            "todos los derechos reservados",
+            "tous droits réservés",
+            "proprietary and confidential",
+        ),
+    ),
 )
 
 

@@ -2,30 +2,22 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.llm.licenses.catalogue import EXCEPTIONS, FAMILIES, LEFT_BY_EXCEPTION, TAG_PHRASE, Family
-from orderpulse.llm.licenses.expressions import evaluate, read_expression
+from orderpulse.llm.licenses.catalogue import FAMILIES, TAG_PHRASE, Family
+from orderpulse.llm.licenses.expressions import read_expression
+from orderpulse.llm.licenses.notices import QUALIFIERS, read_notices
 from orderpulse.llm.licenses.phrases import Hit, WordBatch, folded
 from orderpulse.llm.rows import unpacked
 from orderpulse.llm.texts import map_texts
 
-# Two licences in prose form one expression if only a version, a conjunction and a few filler words lie between them.
-_LINK = re.compile(
-    rb"(?:[\s,()]|\b(?:version|international|v?\d++(?:\.\d++)*+|or\s++later)\b)*+"
-    rb"\b(or|and|with)\b"
-    rb"(?:[\s,()]|\b(?:at\s++your\s++option|alternatively|under|terms|of|the|a|gnu)\b)*+",
-    re.IGNORECASE,
-)
 _COLON = re.compile(rb"[ \t]*:")
 
-_EXCEPTION_PHRASES = {folded(stem): stem for stem in EXCEPTIONS}
-
 _FOUND = (
     "n_words bigint, phrases array<struct<phrase: string, word: bigint, label: string>>, "
     "statements array<struct<word: bigint, expression: string, labels: array<string>, restriction: double>>"
@@ -42,8 +34,9 @@ def with_licenses(docs: DataFrame, families: Sequence[Family] = FAMILIES) -> Dat
     Words are runs of digits, letters and characters beyond ASCII, with A-Z in lower case, and count from 0.
     ``n_words`` counts them, and ``phrases`` lists every place where a family's phrase stands, overlaps included.
     ``statements`` lists the expressions that tags and notices make, each with its restriction. There the longest
-    phrase at a place decides, so that CC BY-NC is not taken for CC BY. ``labels`` holds all labels of both lists,
-    sorted. Every statement binds, so ``score`` is the highest restriction, and 0 without statements.
+    phrase at a place decides, so that CC BY-NC is not taken for CC BY, and a denied licence makes no statement.
+    ``labels`` holds all labels of both lists, sorted. Every statement binds, so ``score`` is the highest restriction,
+    and 0 without statements.
 
     Null and empty texts have no words, and long ones are read whole in linear time. Each row is judged alone, so
     repeats get equal results. Every row stays and keeps its other columns, but for those under the five new names.
@@ -58,6 +51,21 @@ def with_licenses(docs: DataFrame, families: Sequence[Family] = FAMILIES) -> Dat
     return unpacked(rows, added)
 
 
+def permitted(
+    docs: DataFrame, allowed: Collection[str], keep_unstated: bool = True, families: Sequence[Family] = FAMILIES
+) -> DataFrame:
+    """The rows of ``docs``, unchanged, all of whose statements can be met with the ``allowed`` labels alone.
+
+    A choice needs one allowed side and a combination both. An exception allows nothing, and unknown licences and
+    malformed expressions are never allowed. Texts without a statement, null ones too, follow ``keep_unstated``.
+    """
+    if unknown := set(allowed).difference(family.label for family in families):
+        raise ValueError(f"no licence family has the labels {sorted(unknown)}")
+    judged = [family._replace(restriction=float(family.label not in allowed)) for family in families]
+    restrictions = map_texts(partial(_scan, judged), "text", _FOUND)["statements"]["restriction"]
+    return docs.where(F.coalesce(F.array_max(restrictions) == 0, F.lit(keep_unstated)))
+
+
 def license_inventory(scanned: DataFrame) -> DataFrame:
     """The documents and words of :func:`with_licenses` under each binding ``expression``; null for no statement.
 
@@ -76,7 +84,7 @@ def sorted_labels(labels: Column) -> Column:
 def _scan(families: Sequence[Family], texts: pa.Array) -> pa.StructArray:
     named = {folded(phrase): family for family in families for phrase in family.phrases}
     batch, hits = WordBatch(texts), defaultdict(list)
-    for owner, hit in batch.find([*named, *_EXCEPTION_PHRASES, TAG_PHRASE]):
+    for owner, hit in batch.find([*named, *QUALIFIERS, TAG_PHRASE]):
         hits[owner].append(hit)
 
     phrases, statements = [[]] * len(texts), [[]] * len(texts)
@@ -100,31 +108,4 @@ def _statements(data: bytes, hits: list[Hit], named: Mapping[str, Family], famil
         elif colon := _COLON.match(data, hit.end):
             *statement, read_to = read_expression(data, colon.end(), families)
             tagged.append((hit.word, *statement))
-    return sorted([*tagged, *(_notice_statement(*chain, named) for chain in _chains(data, notices, named))])
-
-
-def _chains(data: bytes, notices: list[Hit], named: Mapping[str, Family]) -> Iterator[tuple[list[Hit], list[str]]]:
-    """Runs of notices, with the operators that link each to the next. Only WITH leads to an exception."""
-    chain, operators = [], []
-    for hit in notices:
-        link = chain and _LINK.fullmatch(data, chain[-1].end, hit.start)
-        operator = link[1].decode().upper() if link else None
-        if operator and (operator == "WITH") != (hit.phrase in named):
-            chain.append(hit)
-            operators.append(operator)
-        elif hit.phrase in named:
-            if chain:
-                yield chain, operators
-            chain, operators = [hit], []
-    if chain:
-        yield chain, operators
-
-
-def _notice_statement(chain: list[Hit], operators: list[str], named: Mapping[str, Family]) -> tuple:
-    operands = [named.get(hit.phrase) or Family(_EXCEPTION_PHRASES[hit.phrase], LEFT_BY_EXCEPTION) for hit in chain]
-    words, tokens = [operands[0].label], [operands[0].restriction]
-    for operator, operand in zip(operators, operands[1:]):
-        words += [operator, operand.label]
-        tokens += [operator, operand.restriction]
-    labels = [named[hit.phrase].label for hit in chain if hit.phrase in named]
-    return chain[0].word, " ".join(words), labels, evaluate(tokens)
+    return sorted([*tagged, *read_notices(data, notices, named)])

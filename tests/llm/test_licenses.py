@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from orderpulse.llm import jobs, jobs_sql
 from orderpulse.llm.licenses.catalogue import FAMILIES, UNKNOWN, Family
 from orderpulse.llm.licenses.expressions import read_expression
-from orderpulse.llm.licenses.scan import license_inventory, with_licenses
+from orderpulse.llm.licenses.scan import license_inventory, permitted, with_licenses
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, prose, run_sql, with_clashes
 
@@ -28,6 +28,20 @@ NOTICES = [
     ("GPLv2 with the Classpath Exception or CC BY-NC", ["gpl WITH classpath-exception OR cc-by-nc"], 0.45),
     ("The code has the MIT License. Or so they say. All rights reserved.", ["mit", "reserved"], 1.0),
     ("A classpath exception alone says nothing.", [], 0.0),
+    ("Under the GPLv2, the MIT License or the Apache License.", ["gpl OR mit OR apache"], 0.1),
+    ("Under the GPLv2, the MIT License and the Apache License.", ["gpl AND mit AND apache"], 0.6),
+    ("CC BY-SA, GPLv3 with the font exception and/or CC0", ["cc-by-sa OR gpl WITH font-exception OR public-domain"], 0),
+    ("MIT License, all rights reserved", ["mit AND reserved"], 1.0),
+    ("GPLv2/MIT licence", ["gpl OR mit"], 0.1),
+    ("It is not licensed under the GNU GPL or the Mozilla Public License.", [], 0.0),
+    ("No longer under the GPLv3, but under the MIT License.", ["mit"], 0.1),
+    ("Not covered by the MIT License, all rights reserved.", ["reserved"], 1.0),
+    ("We are not under pressure. GPLv3 applies.", ["gpl"], 0.6),
+    ('<a href="https://creativecommons.org/licenses/by-nc-sa/4.0/">terms</a>', ["cc-by-nc-sa"], 0.86),
+    ("Creative Commons Attribution-Non-Commercial-NoDerivs 3.0", ["cc-by-nc-nd"], 0.88),
+    ("GPLv3 <https://www.gnu.org/licenses/gpl-3.0.html> or the MIT license", ["gpl OR mit"], 0.1),
+    ("MIT License (https://www.gnu.org/licenses/agpl.html)", ["mit", "agpl"], 0.7),
+    ("© Tous droits réservés.", ["reserved"], 1.0),
     (f"/* {TAG} GPL-2.0+ OR MIT */ int x;", ["GPL-2.0+ OR MIT"], 0.1),
     (f"# {TAG} (MIT or AGPL-3.0-only) and MPL-2.0\nOR ISC", ["(MIT OR AGPL-3.0-only) AND MPL-2.0"], 0.4),
     (f"<!-- {TAG} CC-BY-NC-4.0 OR MIT-->", ["CC-BY-NC-4.0 OR MIT"], 0.1),
@@ -93,6 +107,38 @@ def test_the_shunting_yard_equals_the_value_of_the_tree(tree):
     assert (expression, restriction, end) == (text, pytest.approx(value), len(text))
 
 
+def test_a_denial_does_not_reach_into_the_next_text(spark):
+    docs = documents(spark, enumerate(["This is not under", "the GPLv3 or", "MIT License"])).coalesce(1)
+    assert rows_of(with_licenses(docs), "doc_id", "score") == [(0, 0.0), (1, 0.6), (2, 0.1)]
+
+
+def random_expression(draws: random.Random, depth: int) -> str:
+    if not depth or draws.random() < 0.2:
+        return draws.choice(["MIT", "GPL", "MPL", "AGPL", "Homemade"])
+    text = draws.choice([" and ", " or "]).join(random_expression(draws, depth - 1) for _ in range(2))
+    return f"({text})" if draws.random() < 0.5 else text
+
+
+def test_a_policy_keeps_what_boolean_logic_allows(spark):
+    draws, truth = random.Random(5), {"MIT": True, "GPL": True, "MPL": False, "AGPL": False, "Homemade": False}
+    tags = [[random_expression(draws, 3) for _ in range(number % 3)] for number in range(600)]
+    docs = documents(spark, enumerate("\n".join(f"{TAG} {expression}" for expression in own) for own in tags))
+    met = [number for number, own in enumerate(tags) if all(eval(expression, {}, truth) for expression in own)]
+    assert 250 < len(met) < 450
+    assert rows_of(permitted(docs, ["mit", "gpl"]), "doc_id") == [(number,) for number in met]
+    assert rows_of(permitted(docs, ["mit", "gpl"], False), "doc_id") == [(number,) for number in met if tags[number]]
+
+
+def test_a_policy_leaves_rows_as_they_are(spark):
+    rows = [(None, "CC BY"), (1, None), (2, "GPLv2 with the GCC exception"), (3, f"{TAG} (MIT"), *[(4, "cc0")] * 2]
+    docs = with_clashes(documents(spark, rows), "statements score")
+    kept = [(*row, "clash", "clash") for row in rows if row[0] not in (2, 3)]
+    assert rows_of(permitted(docs, jobs.PERMISSIVE_LICENSES)) == kept
+    assert rows_of(permitted(docs.limit(0), [])) == []
+    with pytest.raises(ValueError, match="MIT"):
+        permitted(docs, ["MIT"])
+
+
 def test_odd_rows(spark):
     rows = [(None, "CC"), (0, "BY"), (1, None), (2, ""), (3, f"{prose(3, 400_000)} cc by"), *[(4, "cc by cc by")] * 2]
     docs = with_clashes(documents(spark, rows), "row found score Labels").coalesce(1)
@@ -112,10 +158,12 @@ def test_texts_made_to_stall_a_parser(spark):
         f"{TAG} MIT AND " * size,
         "MIT license or " * size,
         "MIT license" + " " * 10 * size + "x font exception" * size,
+        "MIT license" + ",https://opensource.org/licenses/MIT" * size,
+        "not under the GPLv2, " * size + "or MIT license, " * size,
     ]
     started = time.monotonic()
     scores = rows_of(with_licenses(documents(spark, enumerate(texts))), "doc_id", "score")
-    assert scores == [(0, 0.1), (1, UNKNOWN.restriction), (2, 0.1), (3, 0.1)]
+    assert scores == [(0, 0.1), (1, UNKNOWN.restriction), (2, 0.1), (3, 0.1), (4, 0.1), (5, 0.0)]
     assert time.monotonic() - started < 30
 
 
