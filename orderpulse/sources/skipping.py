@@ -3,24 +3,36 @@
 The table is written in sorted ranges, with short pages and Bloom filters. The wanted keys then go into the scan as
 a filter. Parquet drops the row groups whose extremes or Bloom filter rule them all out, and in the others it reads
 only the pages whose extremes enclose one. A key thus costs about one page, however large the table is.
+
+Keys that are too many for a filter go in as ranges, parted at the widest gaps between them. A load of one week's
+dates, or of the newest customers and a few old ones, then still skips the rest of the table.
 """
 
 import datetime as dt
 import threading
 from collections.abc import Sequence
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderpulse.operators.scans import LAST, before, scan
+from orderpulse.operators.skew import HeavyGroups
 from orderpulse.session import temporary_settings
 from orderpulse.sources.scratch import materialize
 
 PAGE_ROWS, ROW_GROUP_ROWS = 128, 1 << 18
 
-# Up to so many distinct values of a column go into a scan. With more, that column's pages are all read.
+# Up to so many distinct values of a column go into a scan. More are covered by at most so many ranges.
 MAX_PUSHED_KEYS_SETTING = "spark.orderpulse.maxPushedKeys"
 DEFAULT_MAX_PUSHED_KEYS = 2_000
 
+# Ranges are worth a long filter if their gaps leave out this share of the way from the lowest key to the highest.
+MIN_SKIPPED_SHARE = 0.5
+
+# So many bytes of a text, after those that all keys share, tell how far it lies from the others.
+_PLACING_BYTES = 6
+
 # Spark hands Parquet a list of up to ten values one by one. Of a longer list, only its extremes skip pages.
 _LIST_LENGTH = 10
 
@@ -33,6 +45,8 @@ _PUSHED_TYPES = ("tinyint", "smallint", "int", "bigint", "date", "string")
 _LONG_FILTER_SETTINGS = {"spark.sql.codegen.wholeStage": "false"}
 _LONG_FILTER_LOCK = threading.Lock()
 
+Key = int | str | dt.date
+
 
 def write_sorted(rows: DataFrame, path: str, sort_by: Sequence[str], partition_by: Sequence[str] = ()) -> None:
     """Write ``rows`` for :func:`lookup` by the first ``sort_by`` columns. Further ones spread a hot key over files."""
@@ -54,37 +68,64 @@ def lookup(table: DataFrame, wanted: DataFrame) -> DataFrame:
 
     The result is the same for any table and any number of keys. Only how much is read depends on them.
     """
-    filters = [found for name in wanted.columns if (found := _pushed_filter(wanted, name)) is not None]
-    keys = wanted.distinct()
-    for condition in filters:
-        table = table.where(condition)
-    found = table.join(keys, wanted.columns, "left_semi").select(*table.columns)
-    if not filters:
+    covered = {name: covering_ranges(wanted, name) for name, kind in wanted.dtypes if kind in _PUSHED_TYPES}
+    for name, ranges in covered.items():
+        table = table.where(_search_tree(f"`{name}`", ranges) if ranges else F.lit(False))
+    found = table.join(wanted.distinct(), wanted.columns, "left_semi").select(*table.columns)
+    if all(len(ranges) <= 1 for ranges in covered.values()):
         return found
     with _LONG_FILTER_LOCK, temporary_settings(table.sparkSession, _LONG_FILTER_SETTINGS):
         return materialize(found, "lookup")
 
 
-def _pushed_filter(wanted: DataFrame, name: str) -> Column | None:
-    """A filter for the column's values, unless they are too many or of a type that it cannot spell."""
-    if dict(wanted.dtypes)[name] not in _PUSHED_TYPES:
-        return None
+def covering_ranges(wanted: DataFrame, name: str) -> list[tuple[Key, Key]]:
+    """A bounded number of ascending ranges, both ends included, that hold every non-null value of the column."""
     limit = int(wanted.sparkSession.conf.get(MAX_PUSHED_KEYS_SETTING, str(DEFAULT_MAX_PUSHED_KEYS)))
-    values = wanted.select(name).dropna().distinct().orderBy(name).limit(limit + 1).toArrow()[name].to_pylist()
-    if len(values) > limit:
-        return None
-    return F.expr(_search_tree(f"`{name}`", list(map(_literal, values)))) if values else F.lit(False)
-
-
-def _search_tree(name: str, values: Sequence[str]) -> str:
-    """SQL that holds for just the ascending ``values``, and that a row gets through with few comparisons."""
-    if len(values) <= _LIST_LENGTH:
-        return f"{name} IN ({', '.join(values)})"
-    half = len(values) // 2
-    return f"({name} < {values[half]} AND {_search_tree(name, values[:half])} OR {_search_tree(name, values[half:])})"
-
-
-def _literal(value: int | str | dt.date) -> str:
+    keys = wanted.select(name).toDF("key").dropna().distinct()
+    lowest = keys.orderBy("key").limit(limit + 1).toArrow()["key"].to_pylist()
+    if len(lowest) <= limit:
+        return list(zip(lowest, lowest))
+    low, high = lowest[0], keys.agg(F.max("key")).first()[0]
+    ends = [low, *(end for gap in _widest_gaps(keys, low, high, limit) for end in gap), high]
+    return list(zip(ends[::2], ends[1::2]))
+
+
+def _widest_gaps(keys: DataFrame, low: Key, high: Key, limit: int) -> list[tuple[Key, Key]]:
+    """Fewer than ``limit`` pairs of neighbouring keys, in their order, or none if little lies between them."""
+
+    def distance(earlier: Column, later: Column) -> Column:
+        return _position(later, low, high) - _position(earlier, low, high)
+
+    as_one, previous = keys.withColumn("group", F.lit(0)), {"previous": before(LAST, "key")}
+    neighbours = scan(as_one, ["group"], ["key"], previous, heavy=HeavyGroups([(0,)]))
+    share = F.try_divide(distance(F.col("previous"), F.col("key")), distance(F.lit(low), F.lit(high))).alias("share")
+    widest = neighbours.select("previous", "key", share).dropna().orderBy(F.desc("share")).limit(limit).collect()
+    gaps = [gap for gap in widest if gap.share > widest[-1].share]
+    is_worthwhile = sum(gap.share for gap in gaps) >= MIN_SKIPPED_SHARE
+    return sorted((gap.previous, gap.key) for gap in gaps) if is_worthwhile else []
+
+
+def _position(key: Column, low: Key, high: Key) -> Column:
+    """A number that never falls as the key rises from ``low`` to ``high``."""
+    if isinstance(low, str):
+        shared = len(commonprefix([low.encode(), high.encode()]))
+        digits = F.hex(F.substring(key.cast("binary"), shared + 1, _PLACING_BYTES))
+        return F.conv(F.rpad(digits, 2 * _PLACING_BYTES, "0"), 16, 10).cast("double")
+    return (F.unix_date(key) if isinstance(low, dt.date) else key).cast("double")
+
+
+def _search_tree(name: str, ranges: Sequence[tuple[Key, Key]]) -> str:
+    """SQL that holds for just the ascending ``ranges``, and that a row gets through with few comparisons."""
+    if len(ranges) <= _LIST_LENGTH and all(low == high for low, high in ranges):
+        return f"{name} IN ({', '.join(_literal(key) for key, _ in ranges)})"
+    half = len(ranges) // 2
+    low, high = map(_literal, ranges[half])
+    if not half:
+        return f"({name} >= {low} AND {name} <= {high})"
+    return f"({name} < {low} AND {_search_tree(name, ranges[:half])} OR {_search_tree(name, ranges[half:])})"
+
+
+def _literal(value: Key) -> str:
     if isinstance(value, str):
         return f"STRING(X'{value.encode().hex()}')"
     return f"DATE '{value.isoformat()}'" if isinstance(value, dt.date) else str(value)

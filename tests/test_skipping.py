@@ -2,13 +2,14 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.plans import risk
 from orderpulse.plans.features import apply_load
-from orderpulse.sources.skipping import MAX_PUSHED_KEYS_SETTING, PAGE_ROWS, lookup
+from orderpulse.sources.skipping import MAX_PUSHED_KEYS_SETTING, PAGE_ROWS, covering_ranges, lookup
 from orderpulse.sources.stored import StoredTable
 from orderpulse.sources.tables import InputFolder, OutputFolder
 from tests.comparing import rows_of
@@ -34,12 +35,40 @@ def test_a_lookup_equals_a_join(spark, tmp_path, configure, kind):
     table = StoredTable(spark, tmp_path, ["key"]).replace(spark.createDataFrame(stored, f"key {kind}, number int"))
     asked = [*KEYS[kind][:8], *KEYS[kind][::4]]
     wanted = spark.createDataFrame([(key,) for key in [None, *asked]], f"key {kind}")
-    for limit in (1000, 5):
+    for limit in (1000, 30, 5, 0):
         configure({MAX_PUSHED_KEYS_SETTING: limit})
         assert rows_of(lookup(table, wanted), "number") == [(number,) for key, number in stored if key in asked]
     assert rows_of(lookup(table, wanted.limit(0))) == []
 
 
+@pytest.mark.parametrize(
+    ("kind", "spell"),
+    [("bigint", int), ("string", "customer-{:04}".format), ("date", lambda days: TODAY + dt.timedelta(days))],
+)
+def test_many_keys_are_parted_at_their_widest_gaps(spark, configure, kind, spell):
+    configure({MAX_PUSHED_KEYS_SETTING: 3})
+    keys = [None, *map(spell, [*range(50), 4000, *range(9000, 9060, 2)])]
+    ranges = covering_ranges(spark.createDataFrame([(key,) for key in keys * 2], f"key {kind}"), "key")
+    assert ranges == [(spell(low), spell(high)) for low, high in [(0, 49), (4000, 4000), (9000, 9058)]]
+
+
+def test_evenly_spread_keys_get_no_long_filter(spark, configure):
+    configure({MAX_PUSHED_KEYS_SETTING: 20})
+    assert covering_ranges(spark.range(1000).where("id % 100 != 50"), "id") == [(0, 999)]
+
+
+def test_a_lookup_of_more_keys_than_a_filter_holds_reads_no_more_of_a_tenfold_table(spark, tmp_path):
+    rows_read = []
+    for size in (200_000, 2_000_000):
+        table = StoredTable(spark, tmp_path / str(size), ["id"]).replace(spark.range(size))
+        asked = sorted({*range(0, size, size // 200), *range(size - 30_000, size)})
+        with measured_reads(spark) as reads:
+            found = lookup(table, spark.createDataFrame(pa.table({"id": asked})))
+        assert rows_of(found) == [(key,) for key in asked]
+        rows_read.append(reads.file_rows)
+    assert 0 < rows_read[1] <= 1.05 * rows_read[0] < 150_000
+
+
 def test_risk_requests_read_a_page_each(spark, tmp_path):
     n_entries, asked = 1_000_000, [7, 400_000, 999_999, 2_000_000]
     shuffled = (F.col("id") * 7919 % n_entries).alias("customer_number")
