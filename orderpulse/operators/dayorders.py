@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderpulse.functions.numeric import nan_to_null
-from orderpulse.operators.medians import aggregate_small_groups, aggregate_with_medians
+from orderpulse.operators.medians import Quantile, aggregate_small_groups, aggregate_with_quantiles
 from orderpulse.operators.skew import attach, heavy_flag, per_group
-from orderpulse.operators.statistics import COUNTS, NAMED_STATISTICS, Statistic
+from orderpulse.operators.statistics import NAMED_STATISTICS, WHOLE_NUMBERED, Statistic, quantile_share
 
 MEASURES = ("price", "quantity", "margin")
 STATISTICS = ("mean", "sum", "max", "min", "median")
@@ -52,22 +52,24 @@ def dayorder_features(
     ``time_difference`` holds the days in between. The ``carry`` columns, by default all the others,
     come from the day's last line by ``line_order``. Any other key may take the customer's place.
 
-    A statistic is ``median``, one of ``NAMED_STATISTICS``, or a :class:`Statistic` of the caller's own.
+    A statistic is one of ``NAMED_STATISTICS``, ``median``, an exact percentile such as ``p90``, or a
+    :class:`Statistic` of the caller's own.
     """
-    known, types = [*NAMED_STATISTICS, "median"], dict(lines.dtypes)
-    if unknown := [name for name in statistics if isinstance(name, str) and name not in known]:
-        raise ValueError(f"unknown statistics {unknown}; choose from {known}")
+    types, names = dict(lines.dtypes), [name for name in statistics if isinstance(name, str)]
+    shares = {name: quantile_share(name) for name in names if name not in NAMED_STATISTICS}
+    if unknown := [name for name, share in shares.items() if share is None]:
+        raise ValueError(f"unknown statistics {unknown}; choose from {', '.join(NAMED_STATISTICS)}, median, p0 to p100")
     if types.get(date) != "date":
         raise ValueError(f"{date} must be a column of dates")
     keys, history = [customer, date], Window.partitionBy(customer).orderBy(date)
     carry = lines.drop(*keys, heavy_flag([customer])).columns if carry is None else carry
     chosen = {getattr(each, "name", each): each for each in statistics}
 
-    aggregates, medians, features = [F.max_by(name, line_order).alias(name) for name in carry], {}, []
+    aggregates, quantiles, features = [F.max_by(name, line_order).alias(name) for name in carry], {}, []
     for measure, (kind, statistic) in product(measures, chosen.items()):
-        name, result_type = f"{measure}_{kind}", "bigint" if kind in COUNTS else "double"
-        if statistic == "median":
-            medians[name] = f"_{measure}"
+        name, result_type = f"{measure}_{kind}", "bigint" if kind in WHOLE_NUMBERED else "double"
+        if kind in shares:
+            quantiles[name] = Quantile(f"_{measure}", shares[kind])
         else:
             statistic = NAMED_STATISTICS[kind] if isinstance(statistic, str) else statistic
             aggregates.append(statistic.of(F.col(f"_{measure}"), F.col(line_order)).alias(name))
@@ -77,13 +79,13 @@ def dayorder_features(
     columns = [*keys, *carry, *features, order_gap(customer, date).alias("time_difference")]
     values = {f"_{name}": _measured(name, types[name]) for name in measures}
     lines = dated_lines(lines, customer, date).withColumns(values)
-    if not medians:
+    if not quantiles:
         return lines.groupBy(*keys).agg(*aggregates).select(*columns)
     return per_group(
         lines,
         [customer],
-        lambda ordinary: aggregate_small_groups(ordinary, keys, aggregates, medians).select(*columns),
-        lambda heavy: aggregate_with_medians(heavy, keys, aggregates, medians).select(*columns),
+        lambda ordinary: aggregate_small_groups(ordinary, keys, aggregates, quantiles).select(*columns),
+        lambda heavy: aggregate_with_quantiles(heavy, keys, aggregates, quantiles).select(*columns),
     )
 
 

@@ -1,7 +1,8 @@
-"""Exact medians for groups of any size. An even number of values gives the mean of the middle two."""
+"""Exact medians and other quantiles for groups of any size. Between two values they are interpolated linearly."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,13 @@ from orderpulse.operators.skew import HeavyGroups, attach, per_group
 from orderpulse.sources.scratch import materialize
 
 
+class Quantile(NamedTuple):
+    """The value that lies ``share`` of the way from a group's lowest non-null value of ``column`` to its highest."""
+
+    column: str
+    share: float = 0.5
+
+
 def holds_the_middle(count: Column, running_total: Column, group_total: Column) -> Column:
     """Whether a bar of an ascending histogram holds a middle value. The median is the mean of such bars' values."""
     return group_total.between(2 * (running_total - count), 2 * running_total)
@@ -25,7 +33,7 @@ def weighted_medians(rows: DataFrame, keys: Sequence[str], medians: Mapping[str,
     value get no row.
     """
     histogram = (
-        rows.select(*keys, weight.alias("_count"), _each_value(medians))
+        rows.select(*keys, weight.alias("_count"), _each_value(medians.values()))
         .where(F.col("_value").isNotNull())
         .groupBy(*keys, "_measure", "_value")
         .agg(F.sum("_count").alias("_count"))
@@ -35,14 +43,27 @@ def weighted_medians(rows: DataFrame, keys: Sequence[str], medians: Mapping[str,
     return _by_name(middle, keys, medians)
 
 
-def _selected_medians(rows: DataFrame, keys: Sequence[str], medians: Mapping[str, str]) -> DataFrame:
-    places = {"_lower": lambda size: F.shiftright(size - 1, 1), "_upper": lambda size: F.shiftright(size, 1)}
-    middle = by_narrowing(rows.select(*keys, _each_value(medians)), [*keys, "_measure"], places)
-    return _by_name(middle.withColumn("_value", F.explode(F.array(*places))), keys, medians)
+def _selected_quantiles(rows: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Quantile]) -> DataFrame:
+    """All quantiles of a column are searched for in the same passes over its values."""
 
+    def place(share: float, rounded: Callable[[Column], Column], size: Column) -> Column:
+        return rounded(F.greatest(size - 1, F.lit(0)) * share)
 
-def _each_value(medians: Mapping[str, str]) -> Column:
-    values = F.array(*(F.col(column).cast("double") for column in medians.values()))
+    columns, shares = (list(dict.fromkeys(values)) for values in zip(*quantiles.values()))
+    places, results = {}, []
+    for name, (column, share) in quantiles.items():
+        lower, upper = (f"_{side}_{shares.index(share)}" for side in ("lower", "upper"))
+        places |= {lower: partial(place, share, F.floor), upper: partial(place, share, F.ceil)}
+        beyond = (F.col("value_count") - 1) * share % 1
+        between = F.when(F.col(lower) < F.col(upper), (1 - beyond) * F.col(lower) + beyond * F.col(upper))
+        is_own = F.col("_measure") == columns.index(column)
+        results.append(F.max(F.when(is_own, between.otherwise(F.col(lower)))).alias(name))
+    values = rows.select(*keys, _each_value(columns))
+    return by_narrowing(values, [*keys, "_measure"], places).groupBy(*keys).agg(*results)
+
+
+def _each_value(columns: Iterable[str]) -> Column:
+    values = F.array(*(F.col(column).cast("double") for column in columns))
     return F.posexplode(values).alias("_measure", "_value")
 
 
@@ -60,28 +81,43 @@ def aggregate_with_medians(
     medians: Mapping[str, str],
     heavy: HeavyGroups | None = None,
 ) -> DataFrame:
-    """Group by ``keys``, with ``aggregates`` and the medians that ``medians`` maps names to columns for.
+    """Group by ``keys``, with ``aggregates`` and the medians that ``medians`` maps names to columns for."""
+    quantiles = {name: Quantile(column) for name, column in medians.items()}
+    return aggregate_with_quantiles(rows, keys, aggregates, quantiles, heavy)
+
+
+def aggregate_with_quantiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    aggregates: Sequence[Column],
+    quantiles: Mapping[str, Quantile],
+    heavy: HeavyGroups | None = None,
+) -> DataFrame:
+    """Group by ``keys``, with ``aggregates`` and the named ``quantiles``, which are null without values.
 
-    Ordinary groups are sorted in one task each. In heavy ones, pivots narrow down the middle.
+    Ordinary groups are sorted in one task each. In heavy ones, pivots narrow down the wanted places.
     """
-    if not medians:
+    if not quantiles:
         return rows.groupBy(*keys).agg(*aggregates)
 
     def by_selection(large: DataFrame) -> DataFrame:
         groups = large.groupBy(*keys).agg(*aggregates) if aggregates else large.select(*keys).distinct()
-        return attach(groups, _selected_medians(large, keys, medians), keys)
+        return attach(groups, _selected_quantiles(large, keys, quantiles), keys)
 
-    in_one_task = partial(aggregate_small_groups, keys=keys, aggregates=aggregates, medians=medians)
+    in_one_task = partial(aggregate_small_groups, keys=keys, aggregates=aggregates, quantiles=quantiles)
     return per_group(rows, keys, in_one_task, by_selection, heavy)
 
 
 def aggregate_small_groups(
-    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], medians: Mapping[str, str]
+    rows: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], quantiles: Mapping[str, Quantile]
 ) -> DataFrame:
-    """:func:`aggregate_with_medians` for groups that are known to fit a task.
+    """:func:`aggregate_with_quantiles` for groups that are known to fit a task.
 
-    The medians are taken in a window first, which lets the aggregation itself run as generated code.
+    The quantiles are taken in a window first, which lets the aggregation itself run as generated code.
     """
     group = Window.partitionBy(*keys)
-    windows = {name: F.median(F.col(column).cast("double")).over(group) for name, column in medians.items()}
-    return rows.withColumns(windows).groupBy(*keys).agg(*aggregates, *(F.max(name).alias(name) for name in medians))
+    windows = {
+        name: F.percentile(F.col(column).cast("double"), share).over(group)
+        for name, (column, share) in quantiles.items()
+    }
+    return rows.withColumns(windows).groupBy(*keys).agg(*aggregates, *(F.max(name).alias(name) for name in quantiles))

@@ -1,5 +1,6 @@
 """Statistics of a measure that tasks can compute in parts and merge, so that no group has to meet in one task."""
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -49,23 +50,65 @@ def _by_order(name: str, pick: Callable[[Column, Column], Column]) -> Statistic:
     return Statistic(name, [lambda part: pick(part["value"], part["order"])], parts)
 
 
-# All pass over nulls. Without values, the sum and the counts are 0 and the others null.
+def _place_of(name: str, sign: int) -> Statistic:
+    """The place in the row order of the first row with the lowest value, or with ``sign`` -1 the highest."""
+
+    def parts(value: Column, order: Column) -> list[Column]:
+        return [F.when(value.isNotNull(), F.struct((sign * value).alias("value"), order.alias("order")))]
+
+    return Statistic(name, [F.min], parts, lambda extreme: extreme["order"])
+
+
+def _truth(name: str, merge: Callable[[Column], Column], without_values: bool) -> Statistic:
+    return Statistic(name, [merge], lambda value, _order: [F.coalesce(value != 0, F.lit(without_values)).cast("int")])
+
+
+def _sample_skew(skewness: Column, count: Column) -> Column:
+    size = count.cast("double")
+    return F.when(size > 2, or_zero(skewness * F.sqrt(size * (size - 1)) / (size - 2)))
+
+
+def _sample_kurtosis(excess: Column, count: Column) -> Column:
+    size = count.cast("double")
+    return F.when(size > 3, or_zero(((size + 1) * excess + 6) * (size - 1) / ((size - 2) * (size - 3))))
+
+
+# The names and meanings are those of pandas. All but the size pass over nulls. Without values, the sum, the counts
+# and ``any`` are 0, the product and ``all`` are 1, and the others null. Equal values have no skew and no kurtosis.
 NAMED_STATISTICS = {
     statistic.name: statistic
     for statistic in (
         Statistic("mean", [F.sum, F.count], finish=ratio),
         Statistic("sum", [F.sum], finish=or_zero),
+        Statistic("prod", [F.product], finish=lambda product: F.coalesce(product, F.lit(1.0))),
         Statistic("max", [F.max]),
         Statistic("min", [F.min]),
+        Statistic("size", [F.count], lambda _value, _order: [F.lit(1)]),
         Statistic("count", [F.count]),
         Statistic("nunique", [F.count_distinct]),
         Statistic("std", [F.stddev_samp]),
         Statistic("var", [F.var_samp]),
         Statistic("sem", [F.var_samp, F.count], finish=lambda variance, count: F.sqrt(ratio(variance, count))),
+        Statistic("skew", [F.skewness, F.count], finish=_sample_skew),
+        Statistic("kurt", [F.kurtosis, F.count], finish=_sample_kurtosis),
         _by_order("first", F.min_by),
         _by_order("last", F.max_by),
+        _place_of("idxmin", 1),
+        _place_of("idxmax", -1),
+        _truth("any", F.max, False),
+        _truth("all", F.min, True),
     )
 }
 
-# The statistics that count rows, and so give whole numbers for any measure.
-COUNTS = ("count", "nunique")
+# The statistics that give whole numbers for any measure.
+WHOLE_NUMBERED = ("size", "count", "nunique", "idxmin", "idxmax", "any", "all")
+
+_PERCENTILE = re.compile(r"p(100|[0-9]{1,2}(?:_[0-9]+)?)")
+
+
+def quantile_share(name: str) -> float | None:
+    """The share that ``median`` or a percentile such as ``p90`` or ``p99_5`` stands for; None for any other name."""
+    if name in ("median", "quantile"):
+        return 0.5
+    found = _PERCENTILE.fullmatch(name)
+    return float(found[1].replace("_", ".")) / 100 if found else None

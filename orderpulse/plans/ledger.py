@@ -71,7 +71,7 @@ def product_price_movements(
 ) -> DataFrame:
     """Track how each product's unit price spreads on a selling day, and how that moves from the day before.
 
-    Statistics go by name: mean, sum, max, min, median, count, nunique, std, var, sem, first and last.
+    Statistics go by their names in pandas, such as mean, median, nunique, std, skew or last, or as percentiles: p90.
     From Python, a ``Statistic`` defines any other. The default adds the mean price weighted by quantity.
     """
     lines = read_table(spark, data_dir, "invoice_lines")

@@ -9,16 +9,31 @@ from orderpulse.operators.dayorders import dayorder_features
 from orderpulse.operators.skew import MAX_GROUP_ROWS_SETTING
 from orderpulse.operators.statistics import NAMED_STATISTICS, Statistic, weighted_by
 from orderpulse.sources.tables import read_table
+from tests.comparing import rows_of
+from tests.reading import measured_reads
+from tests.tables import TODAY
 
 KEYS = ["customer_id", "invoice_date"]
 
 SPAN = Statistic("span", [F.max, F.min], finish=lambda highest, lowest: highest - lowest)
 ROOT_MEAN_SQUARE = Statistic("rms", [F.avg], lambda value, _order: [value.cast("double") ** 2], F.sqrt)
 
+PERCENTILES = {"p0": 0.0, "p10": 0.1, "p75": 0.75, "p99_5": 0.995, "p100": 1.0}
+NAMES = [*NAMED_STATISTICS, "median", "quantile", *PERCENTILES]
+
+# What pandas offers for a series, but not for every group under that name.
+ON_A_SERIES = {
+    "kurt": pd.Series.kurt,
+    "idxmin": lambda values: values.idxmin() if values.count() else np.nan,
+    "idxmax": lambda values: values.idxmax() if values.count() else np.nan,
+    **{name: lambda values, share=share: values.quantile(share) for name, share in PERCENTILES.items()},
+}
+
 
 def by_pandas(lines: pd.DataFrame) -> pd.DataFrame:
     lines = lines.sort_values("line_id").astype({"price": float})
-    days = lines.groupby(KEYS)["price"].agg([*NAMED_STATISTICS, "median"])
+    prices = lines.set_index("line_id").groupby(KEYS)["price"]
+    days = prices.agg(**{name: ON_A_SERIES.get(name, name) for name in NAMES}).astype(float)
     counted = lines[(lines.quantity > 0) & lines.price.notna()].assign(paid=lines.price * lines.quantity).groupby(KEYS)
     squares = lines.assign(square=lines.price**2).groupby(KEYS)["square"].mean()
     weighted = counted.paid.sum() / counted.quantity.sum()
@@ -29,7 +44,7 @@ def by_pandas(lines: pd.DataFrame) -> pd.DataFrame:
 def test_statistics_and_their_changes_equal_pandas(spark, odd_dir, configure, max_group_rows):
     configure({MAX_GROUP_ROWS_SETTING: max_group_rows})
     lines = read_table(spark, odd_dir, "invoice_lines", ["line_id", *KEYS, "price", "quantity"])
-    statistics = [*NAMED_STATISTICS, "median", SPAN, ROOT_MEAN_SQUARE, weighted_by("quantity")]
+    statistics = [*NAMES, SPAN, ROOT_MEAN_SQUARE, weighted_by("quantity")]
     found = dayorder_features(lines.repartition(5), ["price"], statistics, carry=()).orderBy(*KEYS).toPandas()
     expected = by_pandas(lines.toPandas())
     changes = expected.groupby("customer_id").diff()
@@ -38,6 +53,28 @@ def test_statistics_and_their_changes_equal_pandas(spark, odd_dir, configure, ma
         np.testing.assert_allclose(found[f"price_{name}_difference"], changes[name], atol=1e-7, err_msg=name)
 
 
-def test_an_unknown_name_is_refused(spark, odd_dir):
-    with pytest.raises(ValueError, match="unknown statistics .'mode'."):
-        dayorder_features(read_table(spark, odd_dir, "invoice_lines"), statistics=["std", SPAN, "mode"])
+def test_equal_and_missing_values(spark):
+    rows = [(number, 1, TODAY, 3) for number in range(4)] + [(4, 2, TODAY, None)]
+    lines = spark.createDataFrame(rows, "line_id bigint, customer_id bigint, invoice_date date, units int")
+    names = ["skew", "kurt", "idxmin", "idxmax", "prod", "any", "all", "size", "p90"]
+    days = dayorder_features(lines, ["units"], names, carry=(), suffix="")
+    found = rows_of(days, "customer_id", *(f"units_{name}" for name in names))
+    assert found == [(1, 0.0, 0.0, 0, 0, 81.0, 1, 1, 4, 3.0), (2, None, None, None, None, 1.0, 0, 1, 1, None)]
+
+
+def test_percentiles_of_a_dominant_day_are_exact_and_shuffle_few_of_its_lines(spark, configure, tmp_path):
+    configure({MAX_GROUP_ROWS_SETTING: 5_000})
+    prices = np.random.default_rng(5).lognormal(3, 1, 300_000)
+    day = pd.DataFrame({"line_id": range(len(prices)), "customer_id": 1, "invoice_date": TODAY, "price": prices})
+    day.to_parquet(tmp_path / "day.parquet")
+    with measured_reads(spark) as reads:
+        lines = spark.read.parquet(str(tmp_path / "day.parquet"))
+        (found,) = dayorder_features(lines, ["price"], ["p10", "p99_5"], carry=(), suffix="").collect()
+    assert [found.price_p10, found.price_p99_5] == pytest.approx(np.quantile(prices, [0.1, 0.995]), rel=1e-12)
+    assert reads.shuffled_rows < len(prices) / 10
+
+
+@pytest.mark.parametrize("name", ["mode", "p101", "p", "p9.5"])
+def test_an_unknown_name_is_refused(spark, odd_dir, name):
+    with pytest.raises(ValueError, match=f"unknown statistics .'{name}'."):
+        dayorder_features(read_table(spark, odd_dir, "invoice_lines"), statistics=["std", SPAN, name])
