@@ -4,10 +4,12 @@ import math
 
 import pytest
 
-from orderpulse.plans import risk
+from orderpulse.operators.panel import monthly_panel
+from orderpulse.operators.risk import with_month_end_risk
+from orderpulse.plans import panel_sql, risk
 from orderpulse.sources.schemas import SchemaError
-from orderpulse.sources.tables import OutputFolder
-from tests.comparing import assert_same_rows, executed_plan, rows_of
+from orderpulse.sources.tables import OutputFolder, read_table
+from tests.comparing import assert_same_rows, executed_plan, rows_of, run_sql
 from tests.tables import NAN, TODAY, frame, ledger, line, utc, write_tables
 
 CASES = {
@@ -46,6 +48,23 @@ def test_customer_risk(scores, case, expected):
     assert {name: scores[case][name] for name in expected} == pytest.approx(expected)
 
 
+def test_month_end_risk_holds_on_every_day_of_a_leap_cycle(spark, tmp_path):
+    """Each customer's first line lies a day earlier, so every border of every period is met from both sides."""
+    gaps = [{}, {"price": None}, {"quantity": None}, {"price": -7}, {"quantity": 0}]
+    first = [line(age, age, **gaps[age % 5]) for age in range(4 * 365 + 400)]
+    second = [line(age, age - 130, price=7) for age in range(130, 4 * 365 + 400, 3)]
+    data_dir = write_tables(tmp_path, invoice_lines=ledger(*first, *second, line(0, -500)))
+    lines = read_table(spark, data_dir, "invoice_lines")
+    found = with_month_end_risk(monthly_panel(lines).select("customer_id", "date_to_check"), lines)
+    assert_same_rows(found, run_sql(data_dir, panel_sql.CHURN_PANEL_RUN).select(found.columns))
+
+
+def test_month_end_risk_needs_no_unbroken_panel(spark, odd_dir):
+    lines, yearly = read_table(spark, odd_dir, "invoice_lines"), "panel_month = 2"
+    months = monthly_panel(lines)
+    assert_same_rows(with_month_end_risk(months.where(yearly), lines), with_month_end_risk(months, lines).where(yearly))
+
+
 def test_scoring_reads_only_recent_lines_and_four_columns(spark, small_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": 1000})
     plan = executed_plan(risk.product_risk(spark, small_dir))
