@@ -17,7 +17,7 @@ from orderpulse.operators.features.histories import Histories, for_histories
 from orderpulse.operators.features.orders import with_order_number
 from orderpulse.operators.features.preference import with_preference_score
 from orderpulse.operators.features.timing import NO_GAP
-from orderpulse.operators.medians import weighted_medians
+from orderpulse.operators.running_medians import running_medians
 from orderpulse.operators.skew import attach
 from orderpulse.sources.scratch import materialize
 
@@ -30,7 +30,7 @@ def labelled_features(lines: DataFrame) -> DataFrame:
     Only the label ``days_to_next_purchase`` looks ahead; it is null at a pair's last date.
     """
     pair_days = materialize(for_histories(lines, CUSTOMER, _pair_days), "pair-days")
-    rows = pair_days.join(_running_medians(lines, pair_days), [*PAIR, "_day"], "left")
+    rows = pair_days.join(running_medians(lines, PAIR, DATE, "quantity", "median_quantity_cxp"), [*PAIR, DATE], "left")
     rows = attach(rows, _customer_days(lines, pair_days), [*CUSTOMER, DATE])
     rows = attach(rows, _product_days(pair_days), [*PRODUCT, DATE])
     order_range = F.col("total_orders_customer") - F.col("_first_order") + 1
@@ -70,21 +70,6 @@ def _pair_days(customers: Histories) -> DataFrame:
     )
 
 
-def _running_medians(lines: DataFrame, pair_days: DataFrame) -> DataFrame:
-    """Each pair's median quantity on each ``_day``, from the histogram of its quantities as it stood then.
-
-    A bar keeps its height from a day that adds to it until the next such day. So the rows are a pair's days times
-    its distinct quantities, however many lines it has.
-    """
-    bar = [*PAIR, "quantity"]
-    days = pair_days.select(*PAIR, DATE, "_day", F.max("_day").over(Window.partitionBy(*PAIR)).alias("_last_day"))
-    added = lines.where(F.col("quantity").isNotNull()).groupBy(*bar, DATE).agg(F.count("*").alias("_lines"))
-    until = F.coalesce(F.lead("_day").over(_by_date(bar)) - 1, "_last_day")
-    bars = attach(added, days, [*PAIR, DATE]).withColumns({"_height": _so_far("_lines", bar), "_until": until})
-    daily = bars.select(*bar, "_height", F.explode(F.sequence("_day", "_until")).alias("_day"))
-    return weighted_medians(daily, [*PAIR, "_day"], {"median_quantity_cxp": "quantity"}, F.col("_height"))
-
-
 def _first_and_second_days() -> list[Column]:
     """Aggregates: the pairs that begin on a day, and those that it turns into reorders."""
     return [F.count_if(F.col("_day") == 1).alias("_begun"), F.count_if(F.col("_day") == 2).alias("_reordered")]
