@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from orderpulse.operators.scans import LAST, before, scan
 from orderpulse.operators.skew import HeavyGroups
 from orderpulse.session import temporary_settings
-from orderpulse.sources.scratch import materialize
+from orderpulse.sources.scratch import materialize, scratch_path
 
 PAGE_ROWS, ROW_GROUP_ROWS = 128, 1 << 18
 
@@ -63,6 +63,13 @@ def write_sorted(rows: DataFrame, path: str, sort_by: Sequence[str], partition_b
     in_ranges.write.options(**options).parquet(path, partitionBy=list(partition_by))
 
 
+def sorted_copy(rows: DataFrame, sort_by: Sequence[str]) -> DataFrame:
+    """The rows as :func:`write_sorted` leaves them in the shared folder, for a job with many lookups."""
+    path = scratch_path(rows.sparkSession, "sorted")
+    write_sorted(rows, path, sort_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def lookup(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``table`` that equal a row of ``wanted`` in all of its columns. Nulls match nothing.
 

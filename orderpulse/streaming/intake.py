@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderpulse.functions.dates import utc_date, utc_hour
 from orderpulse.functions.numeric import money_total
 from orderpulse.operators import exports, stored_risk
-from orderpulse.sources.scratch import materialize
+from orderpulse.sources.skipping import lookup, sorted_copy
 from orderpulse.sources.tables import OutputFolder
 from orderpulse.streaming.job import StreamJob
 
@@ -39,19 +39,23 @@ class ExportIngest(StreamJob):
 
 
 class RiskAnswers(StreamJob):
-    """Answers arriving risk requests from the risk table as it stood at the start, into the table ``answers``."""
+    """Answers arriving risk requests from the risk table as it stood at the start, into the table ``answers``.
+
+    The scores are sorted once, so that a batch reads the pages of its own customers and not the whole table.
+    """
 
     name = "risk_answers"
 
     def __init__(self, output: OutputFolder, risk_table: DataFrame):
         super().__init__(output)
-        self.scores = materialize(stored_risk.first_entries(risk_table), "first-entries")
+        self.scores = sorted_copy(stored_risk.first_entries(risk_table), ["customer_number"])
 
     def changes(self, requests: DataFrame) -> DataFrame:
         return requests.dropDuplicates(["request_id"])
 
     def apply(self, changed: DataFrame, batch: int) -> None:
-        self.output.table("answers").append(stored_risk.with_stored_risk(changed, self.scores), batch)
+        scores = lookup(self.scores, changed.select(F.col("customer_id").alias("customer_number")))
+        self.output.table("answers").append(stored_risk.with_stored_risk(changed, scores), batch)
 
     def result(self) -> DataFrame:
         """The number of answers per UTC day, hour and band."""

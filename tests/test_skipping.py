@@ -11,7 +11,8 @@ from orderpulse.plans import risk
 from orderpulse.plans.features import apply_load
 from orderpulse.sources.skipping import MAX_PUSHED_KEYS_SETTING, PAGE_ROWS, covering_ranges, lookup
 from orderpulse.sources.stored import StoredTable
-from orderpulse.sources.tables import InputFolder, OutputFolder
+from orderpulse.sources.tables import InputFolder, OutputFolder, stream_table
+from orderpulse.streaming.intake import RiskAnswers
 from tests.comparing import rows_of
 from tests.reading import measured_reads
 from tests.tables import TODAY, utc, write_tables
@@ -83,6 +84,16 @@ def test_risk_requests_read_a_page_each(spark, tmp_path):
     assert 0 < reads.file_rows <= len(asked) * PAGE_ROWS
 
 
+def test_a_batch_of_arriving_requests_reads_a_page_each(spark, tmp_path):
+    entries = spark.range(500_000).selectExpr("id AS entry_id", "id AS customer_number", "id / 2 AS risk")
+    asked, job = [7, 250_000, 499_999], RiskAnswers(OutputFolder(spark, tmp_path / "out"), entries)
+    write_tables(tmp_path, risk_requests=[(number, number, utc(TODAY)) for number in asked])
+    with measured_reads(spark) as reads:
+        job.catch_up(stream_table(spark, tmp_path / "risk_requests.parquet", "risk_requests"), state_partitions=1)
+    assert rows_of(job.output.read("answers"), "customer_id", "risk") == [(key, key / 2) for key in asked]
+    assert 0 < reads.file_rows <= (len(asked) + 1) * PAGE_ROWS
+
+
 def test_a_load_of_a_thousand_customers_reads_no_more_of_a_tenfold_history(spark, tmp_path):
     rows_read = []
     for n_customers in (200_000, 2_000_000):
