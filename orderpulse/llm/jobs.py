@@ -15,7 +15,7 @@ from orderpulse.llm.fill_in_middle import InfillRule, restored_text, with_infill
 from orderpulse.llm.jaccard.join import similarity_groups
 from orderpulse.llm.licenses.scan import permitted, sorted_labels, with_licenses
 from orderpulse.llm.mixing import SourcePool
-from orderpulse.llm.prefix_trie.trie import PrefixTrie
+from orderpulse.llm.prefix_trie.trie import PrefixTrie, restored_turns
 from orderpulse.llm.rows import read_corpus_table
 from orderpulse.llm.search import top_k_search
 from orderpulse.llm.token_counts import PieceModel, with_token_counts
@@ -174,6 +174,11 @@ def conversation_trie(spark: SparkSession, data_dir: str, output_dir: str | None
     return output.read("nodes")
 
 
+def restored_conversations(spark: SparkSession, trie_dir: str) -> DataFrame:
+    """Give back the turns of all conversations that ``conversation_trie`` stored in a folder."""
+    return restored_turns(*map(OutputFolder(spark, trie_dir).read, ("nodes", "endings")))
+
+
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Rank all ``docs`` as the training folds of ``labels`` teach, and reject the share that they show to be poor."""
     measured, training = quality.measure(docs), _training_labels(labels, "quality", QUALITY_FOLD)

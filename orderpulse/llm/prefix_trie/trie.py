@@ -19,7 +19,7 @@ from orderpulse.llm.prefix_trie.neighbours import (
     turn_mark,
 )
 from orderpulse.llm.texts import readable
-from orderpulse.operators.skew import attach
+from orderpulse.operators.skew import attach, spread
 
 # A node is known by its smallest member and its depth.
 NODE = ("conv_id", "depth")
@@ -80,7 +80,7 @@ class PrefixTrie:
 
         ``n_convs`` counts its members, ``n_children`` its children and ``n_leaves`` the childless nodes of its
         subtree. ``saved_tokens`` is what the subtree's nodes, itself included, save by being read once.
-        ``mark`` and ``tokens`` describe its last turn.
+        ``mark`` and ``tokens`` describe its last turn. Its members have consecutive ranks from ``first_rank`` on.
         """
         size, depth, top, bottom = self.layout.block_turns, F.col("depth"), F.col("top"), F.col("bottom")
         chains = self._with_node_at(self.branches.withColumnRenamed("depth", "bottom"), "parent_depth")
@@ -102,6 +102,7 @@ class PrefixTrie:
             (F.col("shared_tokens") - (F.col("n_convs") - 1) * tokens_above).alias("saved_tokens"),
             turn["mark"].alias("mark"),
             F.coalesce(turn["tokens"], F.lit(0)).alias("tokens"),
+            F.col("rank").alias("first_rank"),
         )
 
     def nodes_with_texts(self, turns: DataFrame) -> DataFrame:
@@ -144,6 +145,19 @@ class PrefixTrie:
         return merged.withColumn("node", F.last("node", True).over(so_far)).where("asks").drop("section", "asks")
 
 
+def restored_turns(nodes: DataFrame, endings: DataFrame, layout: TrieLayout = TrieLayout()) -> DataFrame:
+    """The conversations among ``endings`` as rows again, from ``nodes`` with texts. Turns are numbered from 0.
+
+    A node's turn goes to the run of ranks that its members hold, so no path is walked, however deep. Long runs are cut
+    into sections and dealt out before they are expanded. Conversations without turns have no rows.
+    """
+    size, last = layout.section_conversations, F.col("first_rank") + F.col("n_convs") - 1
+    sections = nodes.where("depth > 0").withColumn("start", F.explode(F.sequence("first_rank", last, F.lit(size))))
+    ranks = F.explode(F.sequence("start", F.least(last, F.col("start") + size - 1))).alias("rank")
+    turns = spread(sections, ["start", "depth"]).select(ranks, (F.col("depth") - 1).alias("turn"), "role", "text")
+    return endings.select("rank", F.col("member").alias("conv_id")).join(turns, "rank").drop("rank")
+
+
 def _digest_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def digests() -> Iterator[tuple]:
         pieces = (piece for batch in batches for piece in zip(*batch.to_pydict().values()))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderpulse.llm import jobs
 from orderpulse.llm.prefix_trie.forest import Component, contract
-from orderpulse.llm.prefix_trie.trie import PrefixTrie, TrieLayout
+from orderpulse.llm.prefix_trie.trie import PrefixTrie, TrieLayout, restored_turns
 from orderpulse.llm.rows import read_corpus_table
 from orderpulse.operators.skew import MAX_GROUP_ROWS_SETTING
 from orderpulse.sources.tables import OutputFolder
@@ -140,3 +140,13 @@ def test_the_stored_trie_gives_back_every_conversation(spark, medium_dir, tmp_pa
             rebuilt.append((member, depth - 1, node.role, node.text))
             conv_id = node.parent_conv_id
     assert sorted(rebuilt) == rows_of(read_corpus_table(spark, medium_dir, "conversations"))
+    assert rows_of(jobs.restored_conversations(spark, tmp_path)) == sorted(rebuilt)
+
+
+def test_shared_turns_are_restored_to_all_members_or_to_chosen_ones(spark):
+    conversations = sorted(random_conversations(2, 90).items())
+    rows = [(conv_id, place, *turn) for conv_id, turns in conversations for place, turn in enumerate(turns)]
+    trie = build(spark, dict(conversations), TrieLayout())
+    nodes, endings = trie.nodes_with_texts(turn_table(spark, rows)), trie.endings()
+    assert rows_of(restored_turns(nodes, endings, FINE)) == rows
+    assert rows_of(restored_turns(nodes, endings.where("member > 500"))) == [row for row in rows if row[0] > 500]
