@@ -23,9 +23,14 @@ from orderpulse.sources.scratch import materialize, scratch_path
 
 PAGE_ROWS, ROW_GROUP_ROWS = 128, 1 << 18
 
-# Up to so many distinct values of a column go into a scan. More are covered by at most so many ranges.
+# Up to so many distinct values of a column go into a scan. More are covered by ranges, which cost more to plan.
 MAX_PUSHED_KEYS_SETTING = "spark.orderpulse.maxPushedKeys"
 DEFAULT_MAX_PUSHED_KEYS = 2_000
+MAX_PUSHED_RANGES = 200
+
+# A table of up to so many bytes is read sooner than ranges are found and planned.
+SMALL_TABLE_BYTES_SETTING = "spark.orderpulse.smallTableBytes"
+DEFAULT_SMALL_TABLE_BYTES = 128 << 20
 
 # Ranges are worth a long filter if their gaps leave out this share of the way from the lowest key to the highest.
 MIN_SKIPPED_SHARE = 0.5
@@ -75,7 +80,12 @@ def lookup(table: DataFrame, wanted: DataFrame) -> DataFrame:
 
     The result is the same for any table and any number of keys. Only how much is read depends on them.
     """
-    covered = {name: covering_ranges(wanted, name) for name, kind in wanted.dtypes if kind in _PUSHED_TYPES}
+    covered = {}
+    for name in (name for name, kind in wanted.dtypes if kind in _PUSHED_TYPES):
+        if (keys := _few_keys(wanted, name)) is not None:
+            covered[name] = list(zip(keys, keys))
+        elif not is_small(table):
+            covered[name] = covering_ranges(wanted, name)
     for name, ranges in covered.items():
         table = table.where(_search_tree(f"`{name}`", ranges) if ranges else F.lit(False))
     found = table.join(wanted.distinct(), wanted.columns, "left_semi").select(*table.columns)
@@ -85,18 +95,37 @@ def lookup(table: DataFrame, wanted: DataFrame) -> DataFrame:
         return materialize(found, "lookup")
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a stored table costs little to read whole, going by the size of its files."""
+    limit = int(table.sparkSession.conf.get(SMALL_TABLE_BYTES_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
 def covering_ranges(wanted: DataFrame, name: str) -> list[tuple[Key, Key]]:
     """A bounded number of ascending ranges, both ends included, that hold every non-null value of the column."""
-    limit = int(wanted.sparkSession.conf.get(MAX_PUSHED_KEYS_SETTING, str(DEFAULT_MAX_PUSHED_KEYS)))
-    keys = wanted.select(name).toDF("key").dropna().distinct()
-    lowest = keys.orderBy("key").limit(limit + 1).toArrow()["key"].to_pylist()
-    if len(lowest) <= limit:
-        return list(zip(lowest, lowest))
-    low, high = lowest[0], keys.agg(F.max("key")).first()[0]
+    keys, limit = _distinct_keys(wanted, name), min(_max_pushed_keys(wanted), MAX_PUSHED_RANGES)
+    low, high = wanted.agg(F.min(name), F.max(name)).first()
+    if low is None:
+        return []
     ends = [low, *(end for gap in _widest_gaps(keys, low, high, limit) for end in gap), high]
     return list(zip(ends[::2], ends[1::2]))
 
 
+def _max_pushed_keys(wanted: DataFrame) -> int:
+    return int(wanted.sparkSession.conf.get(MAX_PUSHED_KEYS_SETTING, str(DEFAULT_MAX_PUSHED_KEYS)))
+
+
+def _distinct_keys(wanted: DataFrame, name: str) -> DataFrame:
+    return wanted.select(name).toDF("key").dropna().distinct()
+
+
+def _few_keys(wanted: DataFrame, name: str) -> list[Key] | None:
+    """The column's values in ascending order, unless they are too many for a filter."""
+    limit = _max_pushed_keys(wanted)
+    keys = _distinct_keys(wanted, name).orderBy("key").limit(limit + 1).toArrow()["key"].to_pylist()
+    return keys if len(keys) <= limit else None
+
+
 def _widest_gaps(keys: DataFrame, low: Key, high: Key, limit: int) -> list[tuple[Key, Key]]:
     """Fewer than ``limit`` pairs of neighbouring keys, in their order, or none if little lies between them."""
 

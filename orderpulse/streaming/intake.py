@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderpulse.functions.dates import utc_date, utc_hour
 from orderpulse.functions.numeric import money_total
 from orderpulse.operators import exports, stored_risk
-from orderpulse.sources.skipping import lookup, sorted_copy
+from orderpulse.sources.skipping import is_small, lookup, sorted_copy
 from orderpulse.sources.tables import OutputFolder
 from orderpulse.streaming.job import StreamJob
 
@@ -41,7 +41,7 @@ class ExportIngest(StreamJob):
 class RiskAnswers(StreamJob):
     """Answers arriving risk requests from the risk table as it stood at the start, into the table ``answers``.
 
-    The scores are sorted once, so that a batch reads the pages of its own customers and not the whole table.
+    The scores are sorted once, so that of a large table a batch reads only the pages of its own customers.
     """
 
     name = "risk_answers"
@@ -54,7 +54,8 @@ class RiskAnswers(StreamJob):
         return requests.dropDuplicates(["request_id"])
 
     def apply(self, changed: DataFrame, batch: int) -> None:
-        scores = lookup(self.scores, changed.select(F.col("customer_id").alias("customer_number")))
+        asked = changed.select(F.col("customer_id").alias("customer_number"))
+        scores = self.scores if is_small(self.scores) else lookup(self.scores, asked)
         self.output.table("answers").append(stored_risk.with_stored_risk(changed, scores), batch)
 
     def result(self) -> DataFrame:

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from orderpulse.plans import risk
 from orderpulse.plans.features import apply_load
-from orderpulse.sources.skipping import MAX_PUSHED_KEYS_SETTING, PAGE_ROWS, covering_ranges, lookup
+from orderpulse.sources.skipping import (
+    MAX_PUSHED_KEYS_SETTING,
+    PAGE_ROWS,
+    SMALL_TABLE_BYTES_SETTING,
+    covering_ranges,
+    lookup,
+)
 from orderpulse.sources.stored import StoredTable
 from orderpulse.sources.tables import InputFolder, OutputFolder, stream_table
 from orderpulse.streaming.intake import RiskAnswers
@@ -36,8 +42,8 @@ def test_a_lookup_equals_a_join(spark, tmp_path, configure, kind):
     table = StoredTable(spark, tmp_path, ["key"]).replace(spark.createDataFrame(stored, f"key {kind}, number int"))
     asked = [*KEYS[kind][:8], *KEYS[kind][::4]]
     wanted = spark.createDataFrame([(key,) for key in [None, *asked]], f"key {kind}")
-    for limit in (1000, 30, 5, 0):
-        configure({MAX_PUSHED_KEYS_SETTING: limit})
+    for limit, small_bytes in ((1000, 0), (30, 0), (0, 0), (5, 1 << 30)):
+        configure({MAX_PUSHED_KEYS_SETTING: limit, SMALL_TABLE_BYTES_SETTING: small_bytes})
         assert rows_of(lookup(table, wanted), "number") == [(number,) for key, number in stored if key in asked]
     assert rows_of(lookup(table, wanted.limit(0))) == []
 
@@ -58,7 +64,8 @@ def test_evenly_spread_keys_get_no_long_filter(spark, configure):
     assert covering_ranges(spark.range(1000).where("id % 100 != 50"), "id") == [(0, 999)]
 
 
-def test_a_lookup_of_more_keys_than_a_filter_holds_reads_no_more_of_a_tenfold_table(spark, tmp_path):
+def test_a_lookup_of_more_keys_than_a_filter_holds_reads_no_more_of_a_tenfold_table(spark, tmp_path, configure):
+    configure({SMALL_TABLE_BYTES_SETTING: 100_000})
     rows_read = []
     for size in (200_000, 2_000_000):
         table = StoredTable(spark, tmp_path / str(size), ["id"]).replace(spark.range(size))
@@ -84,7 +91,8 @@ def test_risk_requests_read_a_page_each(spark, tmp_path):
     assert 0 < reads.file_rows <= len(asked) * PAGE_ROWS
 
 
-def test_a_batch_of_arriving_requests_reads_a_page_each(spark, tmp_path):
+def test_a_batch_of_arriving_requests_reads_a_page_each(spark, tmp_path, configure):
+    configure({SMALL_TABLE_BYTES_SETTING: 100_000})
     entries = spark.range(500_000).selectExpr("id AS entry_id", "id AS customer_number", "id / 2 AS risk")
     asked, job = [7, 250_000, 499_999], RiskAnswers(OutputFolder(spark, tmp_path / "out"), entries)
     write_tables(tmp_path, risk_requests=[(number, number, utc(TODAY)) for number in asked])
