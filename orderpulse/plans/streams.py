@@ -2,6 +2,9 @@
 
 Each call works through the files that arrived since the last call with the same ``output_dir``, and
 then stops, which suits a scheduler. To keep a stream running, use the job classes' ``start``.
+
+Rows count however late they come. Some jobs take ``max_lateness_days``, which trades that for a state that stops
+growing with the history. A stream is started with such a limit or without one, and must be resumed in the same way.
 """
 
 import datetime as dt
@@ -38,14 +41,25 @@ def stream_customer_risk(
     return _catch_up(job, data_dir, "invoice_lines")
 
 
-def stream_active_spells(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
-    """Follow the customers' spells of activity as lines are posted."""
-    return _catch_up(lines.ActiveSpells(OutputFolder(spark, output_dir)), data_dir, "invoice_lines")
+def stream_active_spells(
+    spark: SparkSession, data_dir: str, *, output_dir: str, max_lateness_days: int | None = None
+) -> DataFrame:
+    """Follow the customers' spells of activity as lines are posted.
+
+    With ``max_lateness_days``, later lines are left out, and customers who have fallen silent leave the state.
+    """
+    return _catch_up(lines.ActiveSpells(OutputFolder(spark, output_dir), max_lateness_days), data_dir, "invoice_lines")
+
 
+def stream_soft_churn_alerts(
+    spark: SparkSession, data_dir: str, *, output_dir: str, max_lateness_days: int | None = None
+) -> DataFrame:
+    """Raise an alert when a customer's spending on an order day collapses, and withdraw it if late lines refute it.
 
-def stream_soft_churn_alerts(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
-    """Raise an alert when a customer's spending on an order day collapses, and withdraw it if late lines refute it."""
-    return _catch_up(lines.SoftChurnAlerts(OutputFolder(spark, output_dir)), data_dir, "invoice_lines")
+    With ``max_lateness_days``, later lines are left out, and the state keeps only the days that open ones depend on.
+    """
+    job = lines.SoftChurnAlerts(OutputFolder(spark, output_dir), max_lateness_days)
+    return _catch_up(job, data_dir, "invoice_lines")
 
 
 def stream_user_affinity(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
@@ -58,9 +72,15 @@ def stream_item_cooccurrence(spark: SparkSession, data_dir: str, *, output_dir:
     return _catch_up(ratings.ItemCooccurrence(OutputFolder(spark, output_dir)), data_dir, "ratings")
 
 
-def stream_recommendation_hits(spark: SparkSession, data_dir: str, *, output_dir: str) -> DataFrame:
-    """Match shown recommendations with the ratings of the next thirty days, and track the daily hit rate."""
-    return _catch_up(ratings.RecommendationHits(OutputFolder(spark, output_dir)), data_dir, "served_lists", "ratings")
+def stream_recommendation_hits(
+    spark: SparkSession, data_dir: str, *, output_dir: str, max_lateness_days: int | None = None
+) -> DataFrame:
+    """Match shown recommendations with the ratings of the next thirty days, and track the daily hit rate.
+
+    With ``max_lateness_days``, later rows may be left out, and old showings and ratings leave the state.
+    """
+    job = ratings.RecommendationHits(OutputFolder(spark, output_dir), max_lateness_days)
+    return _catch_up(job, data_dir, "served_lists", "ratings")
 
 
 def _catch_up(job: StreamJob, data_dir: str, *tables: str) -> DataFrame:

@@ -1,6 +1,10 @@
 """How arriving lines change a customer's spells of activity and soft-churn alerts.
 
 Days are numbered from 1970 and amounts are exact decimals. A customer keeps at most one row per day of the calendar.
+
+With ``max_lateness_days``, a line no longer counts once it lies more days than that behind the newest line of earlier
+batches, and customers forget what only such lines could change. A line that is dated ahead goes by the day on which it
+was posted, so a mistyped year closes nothing.
 """
 
 from bisect import bisect_left
@@ -12,26 +16,28 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderpulse.functions.dates import SECONDS_PER_DAY, utc_date
 from orderpulse.functions.labels import MAX_SILENT_DAYS
 from orderpulse.functions.numeric import MONEY_TOTAL, or_zero
 from orderpulse.operators.churn import SOFT_CHURN_ORDERS, SOFT_CHURN_PARTS
 from orderpulse.operators.dayorders import dated_lines
-from orderpulse.streaming.state import Rows, combine_in_tasks, differences, with_history
+from orderpulse.streaming.state import Expiry, Rows, combine_in_tasks, differences, with_history, with_watermark
 
 _SPELL = f"spell_start int, spell_end int, line_count bigint, price_sum {MONEY_TOTAL}"
 _DAY = f"invoice_date int, price_sum {MONEY_TOTAL}"
 
 
-def spell_changes(lines: DataFrame) -> DataFrame:
+def spell_changes(lines: DataFrame, max_lateness_days: int | None = None) -> DataFrame:
     """From a stream of lines: the spells that each batch begins or changes, and as ``_removed`` those that merge."""
-    changes = with_history(_daily_parts(lines), "customer_id", advance_spells, _SPELL, f"{_SPELL}, _removed boolean")
+    parts, expiry = _daily_parts(lines, max_lateness_days), Expiry(open_spells, lambda spells: _reach(spells[-1]))
+    changes = with_history(parts, "customer_id", advance_spells, _SPELL, f"{_SPELL}, _removed boolean", expiry)
     return changes.withColumns({name: F.date_from_unix_date(name) for name in ("spell_start", "spell_end")})
 
 
-def alert_changes(lines: DataFrame) -> DataFrame:
+def alert_changes(lines: DataFrame, max_lateness_days: int | None = None) -> DataFrame:
     """From a stream of lines: the alerts that each batch raises or changes, and as ``_removed`` those it refutes."""
-    alert = f"{_DAY}, recent_average double, _removed boolean"
-    changes = with_history(_daily_parts(lines), "customer_id", advance_alerts, _DAY, alert)
+    parts, alert = _daily_parts(lines, max_lateness_days), f"{_DAY}, recent_average double, _removed boolean"
+    changes = with_history(parts, "customer_id", advance_alerts, _DAY, alert, Expiry(days_in_open_averages))
     return changes.withColumn("invoice_date", F.date_from_unix_date("invoice_date"))
 
 
@@ -55,14 +61,30 @@ def advance_alerts(days: Rows, parts: Iterator[tuple]) -> tuple[Rows, list[Rows]
     return later, [differences(_alerts_from(days, min(arrived)), _alerts_from(later, min(arrived)))]
 
 
-def _daily_parts(lines: DataFrame) -> DataFrame:
-    parts = dated_lines(lines).select(
-        "customer_id",
-        F.unix_date("invoice_date").alias("day"),
-        F.lit(1).cast("bigint").alias("count"),
-        or_zero("price").cast(MONEY_TOTAL).alias("amount"),
-    )
-    return combine_in_tasks(parts, ["customer_id", "day"], {"count": "sum", "amount": "sum"})
+def open_spells(spells: Rows, first_open_day: int) -> Rows:
+    """The spells that a line of an open day could still join."""
+    return [spell for spell in spells if _reach(spell) >= first_open_day]
+
+
+def days_in_open_averages(days: Rows, first_open_day: int) -> Rows:
+    """The open days, and the closed ones that their recent averages can reach back to."""
+    return days[max(bisect_left(days, (first_open_day,)) - SOFT_CHURN_ORDERS + 1, 0) :]
+
+
+def _reach(spell: tuple) -> int:
+    """The last day on which a line continues the spell."""
+    return spell[1] + MAX_SILENT_DAYS
+
+
+def _daily_parts(lines: DataFrame, max_lateness_days: int | None) -> DataFrame:
+    measures = {"count": F.lit(1).cast("bigint"), "amount": or_zero("price").cast(MONEY_TOTAL)}
+    parts = dated_lines(lines).withColumns({"day": F.unix_date("invoice_date"), **measures})
+    keys, sums = ["customer_id", "day"], dict.fromkeys(measures, "sum")
+    if max_lateness_days is None:
+        return combine_in_tasks(parts, keys, sums)
+    known_day = F.least("day", F.unix_date(utc_date(F.col("posted_at")))).cast("bigint")
+    parts = combine_in_tasks(parts.withColumn("known_s", known_day * SECONDS_PER_DAY), [*keys, "known_s"], sums)
+    return with_watermark(parts, F.col("known_s"), max_lateness_days, SECONDS_PER_DAY).drop("known_s")
 
 
 def _by_day(parts: Iterator[tuple]) -> dict[int, tuple[int, Decimal]]:

@@ -86,8 +86,12 @@ class ActiveSpells(StreamJob):
     name = "active_spells"
     output_mode = "append"
 
+    def __init__(self, output: OutputFolder, max_lateness_days: int | None = None):
+        super().__init__(output)
+        self.max_lateness_days = max_lateness_days
+
     def changes(self, lines: DataFrame) -> DataFrame:
-        return spell_changes(lines)
+        return spell_changes(lines, self.max_lateness_days)
 
     def apply(self, changed: DataFrame, batch: int) -> None:
         self._spells().upsert(changed, batch)
@@ -108,8 +112,12 @@ class SoftChurnAlerts(StreamJob):
     name = "soft_churn_alerts"
     output_mode = "append"
 
+    def __init__(self, output: OutputFolder, max_lateness_days: int | None = None):
+        super().__init__(output)
+        self.max_lateness_days = max_lateness_days
+
     def changes(self, lines: DataFrame) -> DataFrame:
-        return alert_changes(lines)
+        return alert_changes(lines, self.max_lateness_days)
 
     def apply(self, changed: DataFrame, batch: int) -> None:
         self._alerts().upsert(changed, batch)

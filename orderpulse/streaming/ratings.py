@@ -12,8 +12,9 @@ from orderpulse.operators.cooccurrence import ITEM_PAIR, MAX_BASKET_ITEMS, count
 from orderpulse.operators.skew import max_group_rows
 from orderpulse.sources.schemas import RATING_COLUMNS
 from orderpulse.sources.stored import KeyedTable
+from orderpulse.sources.tables import OutputFolder
 from orderpulse.streaming.job import StreamJob
-from orderpulse.streaming.state import Rows, combine_in_tasks, with_history
+from orderpulse.streaming.state import EVENT_TIME, Rows, combine_in_tasks, with_history, with_watermark
 
 # A rating makes a hit if it follows the showing within this many seconds.
 HIT_WINDOW_S = 30 * SECONDS_PER_DAY
@@ -112,11 +113,18 @@ class RecommendationHits(StreamJob):
     Both streams stay in the state of an interval join, so either side may arrive first. Time is cut into periods as
     long as the hit window, and a row meets only those of its own pair and period. A showing's window reaches an end
     of each of the two periods that it touches, so of a task's ratings only a period's first and last need to join.
+
+    With ``max_lateness_days``, a period leaves the state as a whole once both streams have run on so far that none of
+    its rows could still be on time. A row that is at most so late always counts; a later one may not.
     """
 
     name = "recommendation_hits"
     output_mode = "append"
 
+    def __init__(self, output: OutputFolder, max_lateness_days: int | None = None):
+        super().__init__(output)
+        self.max_lateness_days = max_lateness_days
+
     def changes(self, served: DataFrame, ratings: DataFrame) -> DataFrame:
         showings, pair_period = combine_in_tasks(served, SHOWING, {}), [*USER_ITEM, "period"]
         served_s = F.unix_seconds("served_at")
@@ -129,9 +137,17 @@ class RecommendationHits(StreamJob):
         extremes = periods.select(*pair_period, F.explode(F.array_distinct(F.array("first", "last"))).alias("epoch_s"))
 
         from_s = served_s + (F.col("served_at") > F.timestamp_seconds(served_s)).cast("int")
-        hits = windows.join(extremes, pair_period).where(rated_s.between(from_s, served_s + HIT_WINDOW_S))
-        flagged = [rows.select(*SHOWING, F.lit(rows is hits).alias("is_hit")) for rows in (showings, hits)]
-        return DataFrame.unionByName(*flagged).dropDuplicates()
+        is_hit = rated_s.between(from_s, served_s + HIT_WINDOW_S)
+        if self.max_lateness_days is None:
+            return _flagged(showings, windows.join(extremes, pair_period).where(is_hit)).dropDuplicates()
+
+        # A period begins up to one window before its rows, and a showing's second period up to one window after it.
+        windows, extremes = (
+            with_watermark(rows, F.col("period") * HIT_WINDOW_S, self.max_lateness_days, 2 * HIT_WINDOW_S)
+            for rows in (windows, extremes)
+        )
+        hits = windows.join(extremes, [*pair_period, EVENT_TIME]).where(is_hit)
+        return _flagged(windows, hits, EVENT_TIME).dropDuplicatesWithinWatermark([*SHOWING, "is_hit"])
 
     def apply(self, changed: DataFrame, batch: int) -> None:
         self.output.table("showings").append(changed.where("NOT is_hit").select(*SHOWING), batch)
@@ -146,3 +162,8 @@ class RecommendationHits(StreamJob):
             .agg(F.count_if(F.col("_hit").isNull()).alias("showing_count"), F.count("_hit").alias("hit_count"))
             .withColumn("hit_rate", F.col("hit_count") / F.col("showing_count"))
         )
+
+
+def _flagged(showings: DataFrame, hits: DataFrame, *carried: str) -> DataFrame:
+    both = [rows.select(*SHOWING, *carried, F.lit(rows is hits).alias("is_hit")) for rows in (showings, hits)]
+    return DataFrame.unionByName(*both)

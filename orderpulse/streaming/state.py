@@ -2,19 +2,47 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from orderpulse.functions.dates import SECONDS_PER_DAY
+
 # The rows that a task gathers before it combines them.
 COMBINED_ROWS = 1_000_000
 
+# The column that carries a stream's watermark.
+EVENT_TIME = "_event_time"
+
+_DAY_MS = 1000 * SECONDS_PER_DAY
+
 Rows = list[tuple]
 
 
+class Expiry(NamedTuple):
+    """What a key may forget as the watermark closes one day after the other. Days are numbered from 1970.
+
+    ``still_needed`` takes the kept rows and the first open day. ``needed_until`` gives the last day on which they can
+    matter, so that a key is cleared even if it never comes again. Without it, some rows stay for good.
+    """
+
+    still_needed: Callable[[Rows, int], Rows]
+    needed_until: Callable[[Rows], int] | None = None
+
+
+def with_watermark(rows: DataFrame, epoch_s: Column, max_lateness_days: int, slack_s: int) -> DataFrame:
+    """Add ``EVENT_TIME``, and close the times that lie the lateness and the slack behind the newest one."""
+    if max_lateness_days < 0:
+        raise ValueError("max_lateness_days must not be negative")
+    delay_s = max_lateness_days * SECONDS_PER_DAY + slack_s
+    return rows.withColumn(EVENT_TIME, F.timestamp_seconds(epoch_s)).withWatermark(EVENT_TIME, f"{delay_s} seconds")
+
+
 def combine_in_tasks(rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, str]) -> DataFrame:
     """Condense each task's rows by ``keys``, so that a hot key sends its state a few rows instead of all.
 
@@ -47,26 +75,41 @@ def with_history(
     advance: Callable[[Rows, Iterator[tuple]], tuple[Rows, Iterable[Rows]]],
     kept: str,
     emitted: str,
+    expiry: Expiry | None = None,
 ) -> DataFrame:
-    """Keep a list of rows with the schema ``kept`` for every ``key`` of a stream, for good.
+    """Keep a list of rows with the schema ``kept`` for every ``key`` of a stream.
 
     ``advance`` takes a key's kept rows and its arriving ones, without the key. It returns the rows to keep and
     the rows to emit, the latter in portions. These come out under the key and with the schema ``emitted``.
     Something must bound what is kept for one key, such as the calendar or the catalogue.
+
+    The rows are kept for good, unless the stream comes from :func:`with_watermark` and there is an ``expiry``.
     """
+    expiry = expiry if EVENT_TIME in rows.columns else None
     state_schema = StructType([StructField(each.name, ArrayType(each.dataType)) for each in StructType.fromDDL(kept)])
     output_schema = StructType([rows.schema[key], *StructType.fromDDL(emitted)])
-    arriving_columns, output_columns = rows.drop(key).columns, output_schema.names
+    arriving_columns, output_columns = rows.drop(key, EVENT_TIME).columns, output_schema.names
 
     def on_batch(own_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         arriving = (row for frame in frames for row in zip(*(frame[name].tolist() for name in arriving_columns)))
         history, portions = advance(list(zip(*state.get)) if state.exists else [], arriving)
-        state.update(tuple([row[place] for row in history] for place in range(len(state_schema))))
+        _keep(state, history, expiry)
         for portion in filter(None, portions):
             yield pd.DataFrame([(*own_key, *row) for row in portion], columns=output_columns, dtype=object)
 
-    keyed = rows.groupBy(key)
-    return keyed.applyInPandasWithState(on_batch, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+    timeout = GroupStateTimeout.EventTimeTimeout if expiry else GroupStateTimeout.NoTimeout
+    return rows.groupBy(key).applyInPandasWithState(on_batch, output_schema, state_schema, "append", timeout)
+
+
+def _keep(state: GroupState, history: Rows, expiry: Expiry | None) -> None:
+    if expiry:
+        history = expiry.still_needed(history, state.getCurrentWatermarkMs() // _DAY_MS + 1)
+    if not history:
+        state.remove()
+        return
+    state.update(tuple(map(list, zip(*history))))
+    if expiry and expiry.needed_until:
+        state.setTimeoutTimestamp(expiry.needed_until(history) * _DAY_MS - 1)
 
 
 def differences(earlier: Rows, later: Rows) -> Rows:
