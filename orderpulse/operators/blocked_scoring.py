@@ -6,6 +6,7 @@ items of that band. The scores of all other items never leave the task.
 
 Inside a band the items form blocks, the most widely linked first. A user's affinities times each item's highest
 similarity into a block bound all their scores there, so a block that cannot beat their k-th score is not multiplied.
+To find each item's best users, they meet a block in waves of falling bounds, until none can enter any of its lists.
 """
 
 from collections.abc import Iterator, Sequence
@@ -39,6 +40,9 @@ DEFAULT_TILE_ENTRIES = 4_000_000
 
 BLOCKS_PER_BAND = 8
 
+# The first wave holds so many users for every place of a list, and each further wave is so many times as large.
+WAVE_GROWTH = 4
+
 _TILE = ("_lane", "_band")
 
 
@@ -268,8 +272,22 @@ def _pick_users(profiles: pa.Table, links: pa.Table, k: int) -> pa.Table:
     tile = Tile(profiles, links)
     leaders = Leaders(len(tile.items), k)
     for block in tile.blocks():
-        for cells in tile.multiply(block, np.ones(tile.n_users, bool)):
-            leaders.offer(cells.items, cells.users, cells.sums[0] * cells.unseen)
+        bounds = tile.bounds(block, 0, with_seen=False)
+        for wave in _waves(bounds, WAVE_GROWTH * k):
+            chosen = wave & (bounds > leaders.floors[block.items].min())
+            if not chosen.any():
+                break
+            for cells in tile.multiply(block, chosen):
+                leaders.offer(cells.items, cells.users, cells.sums[0] * cells.unseen)
+            leaders.ranked()
     best = leaders.ranked()
     users = profiles["user_id"].take(best.members)
     return pa.table({"item_id": tile.items.take(best.groups), "user_id": users, "score": best.scores})
+
+
+def _waves(bounds: np.ndarray, first_size: int) -> Iterator[np.ndarray]:
+    """Masks of ever more users, those with the highest bounds first."""
+    places, start, size = np.argsort(np.argsort(-bounds)), 0, max(first_size, 1)
+    while start < len(bounds):
+        yield (places >= start) & (places < start + size)
+        start, size = start + size, size * WAVE_GROWTH

@@ -81,6 +81,22 @@ def test_bounds_skip_the_blocks_of_faint_items(monkeypatch):
     assert multiplied[0] == 300 and len(multiplied) > 5 and sum(multiplied[1:]) == 0
 
 
+def test_bounds_spare_the_faint_users_of_every_item(monkeypatch):
+    affinity, similarity = matrices(5000, 60, 1.0)
+    affinity *= 0.5 ** np.random.default_rng(1).integers(0, 30, (len(affinity), 1))
+    entry = pa.struct({"weightless": pa.bool_(), "item_id": pa.int64(), "affinity": pa.float64()})
+    profiles = [[(False, item, own[item]) for item in np.flatnonzero(~np.isnan(own))] for own in affinity]
+    places = dict.fromkeys(["_lane", "_band"], [0] * len(affinity))
+    users = pa.table({"user_id": range(len(affinity)), "profile": pa.array(profiles, pa.list_(entry)), **places})
+    to = [[{"other": other, "similarity": value} for other, value in enumerate(own)] for own in similarity]
+    multiply, multiplied = Tile.multiply, []
+    monkeypatch.setattr(Tile, "multiply", lambda *given: multiplied.append(given[2].sum()) or multiply(*given))
+    picks = blocked_scoring._pick_users(users, pa.table({"item_id": range(len(to)), "to": to}), K)
+    expected = best_of_rows((np.nan_to_num(affinity) @ similarity * np.isnan(affinity)).T)
+    assert list(zip(*picks.to_pydict().values())) == [(item, user, score) for item, _, user, score in expected]
+    assert sum(multiplied) < len(affinity) * blocked_scoring.BLOCKS_PER_BAND / 20
+
+
 def test_both_routes_agree_on_real_ratings(spark, medium_dir, configure, tmp_path):
     whole = ItemRecommender.fit(read_table(spark, medium_dir, "ratings"), path=tmp_path).recommend().toArrow()
     configure({MAX_MATRIX_ITEMS_SETTING: 0, TILE_ENTRIES_SETTING: 50_000})
