@@ -45,6 +45,14 @@ def monthly_profile(lines: DataFrame) -> DataFrame:
     )
 
 
+def profile_figures() -> dict[str, Column]:
+    """Aggregates that a write of lines can observe: their exact number and dates, and estimates of distinct ids."""
+    counted = {"customers": "customer_id", "products": "product_id", "invoices": "invoice"}
+    exact = {"line_count": F.count("*"), "first_date": F.min("invoice_date"), "last_date": F.max("invoice_date")}
+    sketches = {name: F.hll_sketch_agg(column, HLL_BITS) for name, column in counted.items()}
+    return exact | {f"estimated_{name}": _distinct_estimate(sketch) for name, sketch in sketches.items()}
+
+
 def monthly_customer_sketches(lines: DataFrame) -> DataFrame:
     """Per product and ``month_end``: the exact ``line_count`` and a sketch of the ``customers``."""
     months = lines.groupBy("product_id", F.last_day("invoice_date").alias("month_end"))

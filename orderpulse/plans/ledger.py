@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.functions.numeric import money_total, or_zero, total
-from orderpulse.operators import audit, corrections, exports, outliers
+from orderpulse.operators import audit, corrections, exports, outliers, sketches
 from orderpulse.operators.dayorders import dayorder_features
 from orderpulse.operators.features.grains import is_purchase
 from orderpulse.operators.skew import attach
@@ -16,7 +16,7 @@ from orderpulse.plans.defaults import REPORTING_DATE
 from orderpulse.sources.bucketed import BucketedTable
 from orderpulse.sources.months import with_month
 from orderpulse.sources.sales_files import RAW_RECORD, read_sales_files
-from orderpulse.sources.scratch import materialize
+from orderpulse.sources.scratch import materialize, scratch_path, write_observed
 from orderpulse.sources.tables import OutputFolder, read_table
 
 # The groups within which lines are compared, by their grouping columns.
@@ -143,9 +143,13 @@ def load_sales_files(
     The months in the files, or only those of them in ``months`` (``yyyy-MM``), replace the stored ones.
     Unreadable lines and those without customer, product or date are added to the table ``quarantine``.
     The totals cover all that is stored, with one ``bucket`` per month and one for the quarantine.
+
+    The table ``load_profile`` tells in one row what the files held. It is gathered while they are parsed.
     """
-    lines, output = materialize(read_sales_files(spark, data_dir), "sales-files"), OutputFolder(spark, output_dir)
+    parsed, output = read_sales_files(spark, data_dir), OutputFolder(spark, output_dir)
     usable = is_purchase() & F.col(RAW_RECORD).isNull()
+    figures = sketches.profile_figures() | {"unusable_lines": F.count_if(~usable)}
+    lines, observed = write_observed(parsed, scratch_path(spark, "sales-files"), figures)
     loaded = with_month(lines.where(usable).drop(RAW_RECORD))
     if months:
         loaded = loaded.where(F.col("month").isin(*months))
@@ -154,6 +158,8 @@ def load_sales_files(
     quarantine = output.table("quarantine")
     unusable = lines.where(~usable)
     quarantine.append(unusable.exceptAll(quarantine.read()) if quarantine.exists() else unusable)
+    profile_schema = lines.agg(*figures.values()).toDF(*figures).schema
+    output.publish("load_profile", spark.createDataFrame([observed], profile_schema).coalesce(1))
 
     everything = stored.unionByName(quarantine.read().drop(RAW_RECORD).withColumn("month", F.lit("quarantine")))
     return everything.groupBy(F.col("month").alias("bucket")).agg(

@@ -15,7 +15,7 @@ from orderpulse.plans import churn, churn_sql, features, features_sql, ledger, r
 from orderpulse.session import temporary_settings
 from orderpulse.sources.months import dated_between
 from orderpulse.sources.sales_files import write_sales_files
-from orderpulse.sources.tables import InputFolder, read_histories, read_table
+from orderpulse.sources.tables import InputFolder, OutputFolder, read_histories, read_table
 from tests.comparing import assert_same_rows, executed_plan, rows_of, run_sql
 from tests.reading import measured_reads
 from tests.tables import TODAY
@@ -90,3 +90,17 @@ def test_the_rating_reads_its_stored_lines_twice(spark, medium_dir):
         rated = rating.rate_lines(lines, {"freq": -0.3}, 45, HeavyGroups()).toArrow()
     assert round((reads.file_rows - n_lines) / n_purchases) == 2
     assert_same_rows(rated, rating.with_implicit_rating(rating.rating_features(lines), {"freq": -0.3}, 45))
+
+
+def test_a_load_profiles_its_files_without_another_read(spark, medium_dir, tmp_path):
+    lines = read_table(spark, medium_dir, "invoice_lines")
+    write_sales_files(lines, tmp_path / "files")
+    with measured_reads(spark) as reads:
+        ledger.load_sales_files(spark, tmp_path / "files", output_dir=tmp_path)
+    found, exact = OutputFolder(spark, tmp_path).read("load_profile").first(), ledger.sales_profile(spark, medium_dir)
+    customers, products, *dates, n_lines, _ = exact.first()
+    assert (found.line_count, found.first_date, found.last_date) == (n_lines, *dates)
+    assert found.unusable_lines == lines.where(~is_purchase()).count()
+    assert (found.estimated_customers, found.estimated_products) == pytest.approx((customers, products), rel=0.03)
+    # Once to parse, once to store the months and once for the quarantine.
+    assert round(reads.file_rows / n_lines) == 3
