@@ -7,7 +7,6 @@ from orderpulse.functions.labels import risk_band
 from orderpulse.functions.numeric import money_total, nan_to_null
 from orderpulse.operators.dayorders import dated_lines
 from orderpulse.operators.skew import attach
-from orderpulse.sources.skipping import lookup
 
 
 def first_entries(risk_table: DataFrame) -> DataFrame:
@@ -16,9 +15,9 @@ def first_entries(risk_table: DataFrame) -> DataFrame:
     return entries.groupBy("customer_number").agg(F.min_by(nan_to_null("risk"), "entry_id").alias("risk"))
 
 
-def scores_for(risk_table: DataFrame, asking: DataFrame) -> DataFrame:
-    """The :func:`first_entries` of each ``customer_id`` in ``asking``. A few customers go into the scan as a filter."""
-    return first_entries(lookup(risk_table, asking.select(F.col("customer_id").alias("customer_number"))))
+def asked_for(requests: DataFrame) -> DataFrame:
+    """Each request's ``customer_id`` as a key of the risk table."""
+    return requests.select(F.col("customer_id").alias("customer_number"))
 
 
 def with_stored_risk(rows: DataFrame, scores: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from orderpulse.operators.rating import with_implicit_rating
 from orderpulse.plans.defaults import LOAD_BOUNDARIES
 from orderpulse.sources.schemas import conform
 from orderpulse.sources.scratch import materialize
-from orderpulse.sources.skipping import lookup
 from orderpulse.sources.tables import OutputFolder, read_histories, read_rows, read_table
 
 _GRAINS = ("customer", "customer_product", "product")
@@ -190,14 +189,14 @@ def apply_load(lines: DataFrame, load: int, output: OutputFolder) -> DataFrame:
 
     Loads are numbered consecutively, and a number that was applied before changes nothing. The table
     ``order_items`` remembers the orders so far, so earlier lines are never read again. Both tables are
-    sorted by customer, and a small load reads only the pages that hold its own customers.
+    sorted by customer, and a small load reads only the files and pages that hold its own customers.
     """
     features = output.keyed_table("pair_features", PAIR, sort_by=PAIR)
     if not features.holds(load):
         known = output.table("order_items", sort_by=[*CUSTOMER, "invoice_date", "product_id", "invoice"])
         loaded = known.append(incremental.order_items(lines), load)
         if features.exists():
-            earlier = lookup(known.read_earlier(), loaded.select(*CUSTOMER, "invoice_date"))
+            earlier = known.lookup(loaded.select(*CUSTOMER, "invoice_date"), without_latest=True)
             stored = features.lookup(loaded.select(*PAIR)).drop("reordered")
             parts = incremental.pair_increments(loaded, earlier).unionByName(stored)
         else:

@@ -12,7 +12,7 @@ from orderpulse.operators import risk, stored_risk
 from orderpulse.operators.churn import listed_churn_status
 from orderpulse.plans.defaults import REPORTING_DATE
 from orderpulse.sources.months import dated_between
-from orderpulse.sources.tables import OutputFolder, read_table
+from orderpulse.sources.tables import OutputFolder, find_rows, read_table
 
 ALL_MONTHS = tuple(range(1, 13))
 SCORED_CUSTOMER = ("customer_number",)
@@ -107,7 +107,7 @@ def risk_lookup(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     Of a table that ``risk_table_index`` or ``risk_table_refresh`` stored, a small batch reads a page per customer.
     """
     requests = read_table(spark, data_dir, "risk_requests").select("request_id", "customer_id").distinct()
-    scores = stored_risk.scores_for(read_table(spark, data_dir, "risk_table"), requests)
+    scores = stored_risk.first_entries(find_rows(spark, data_dir, "risk_table", stored_risk.asked_for(requests)))
     output = OutputFolder(spark, output_dir)
     answers = output.publish("risk_answers", stored_risk.with_stored_risk(requests, scores).drop("band"))
     output.publish("unanswered_requests", answers.where(~F.col("found")).select(*requests.columns))

@@ -13,13 +13,13 @@ import threading
 from collections.abc import Sequence
 from os.path import commonprefix
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpulse.operators.scans import LAST, before, scan
 from orderpulse.operators.skew import HeavyGroups
 from orderpulse.session import temporary_settings
-from orderpulse.sources.scratch import materialize, scratch_path
+from orderpulse.sources.scratch import materialize
 
 PAGE_ROWS, ROW_GROUP_ROWS = 128, 1 << 18
 
@@ -68,13 +68,6 @@ def write_sorted(rows: DataFrame, path: str, sort_by: Sequence[str], partition_b
     in_ranges.write.options(**options).parquet(path, partitionBy=list(partition_by))
 
 
-def sorted_copy(rows: DataFrame, sort_by: Sequence[str]) -> DataFrame:
-    """The rows as :func:`write_sorted` leaves them in the shared folder, for a job with many lookups."""
-    path = scratch_path(rows.sparkSession, "sorted")
-    write_sorted(rows, path, sort_by)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def lookup(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``table`` that equal a row of ``wanted`` in all of its columns. Nulls match nothing.
 
@@ -95,10 +88,15 @@ def lookup(table: DataFrame, wanted: DataFrame) -> DataFrame:
         return materialize(found, "lookup")
 
 
+def small_table_bytes(spark: SparkSession) -> int:
+    """The size up to which a table is not worth the work of skipping parts of it."""
+    return int(spark.conf.get(SMALL_TABLE_BYTES_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+
+
 def is_small(table: DataFrame) -> bool:
     """Whether a stored table costs little to read whole, going by the size of its files."""
-    limit = int(table.sparkSession.conf.get(SMALL_TABLE_BYTES_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= small_table_bytes(table.sparkSession)
 
 
 def covering_ranges(wanted: DataFrame, name: str) -> list[tuple[Key, Key]]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderpulse.sources.file_ranges import narrowed, record_ranges
 from orderpulse.sources.skipping import lookup, write_sorted
 from orderpulse.sources.versions import VersionedFolder
 
@@ -39,6 +40,11 @@ class _ParquetFolders:
         """Whether the change with this batch number is already part of the table."""
         return None not in (batch, self._record["batch"]) and batch <= self._record["batch"]
 
+    @property
+    def sort_key(self) -> str | None:
+        """The column by which lookups skip files and pages, if there is one."""
+        return next(iter(self._record["sort_by"]), None)
+
     @property
     def _record(self) -> dict:
         return self._blank | (self._root.record or {})
@@ -62,6 +68,8 @@ class _ParquetFolders:
         path = f"{self._root.path}/{folder}"
         if self._record["sort_by"]:
             write_sorted(rows, path, self._record["sort_by"], partition_by)
+            if not partition_by:
+                record_ranges(self.spark, self._root.path, folder, self.sort_key)
         else:
             rows.write.parquet(path, partitionBy=list(partition_by))
         return folder
@@ -80,6 +88,11 @@ class _ParquetFolders:
             rows = rows.withMetadata(column.name, column.metadata)
         return rows.select(*schema.names)
 
+    def _find(self, folders: Sequence[str], wanted: DataFrame) -> DataFrame:
+        if self.sort_key in wanted.columns:
+            folders = narrowed(self._root.path, folders, wanted.select(self.sort_key))
+        return lookup(self._scan(folders), wanted)
+
 
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
@@ -92,9 +105,10 @@ class StoredTable(_ParquetFolders):
         """The table as of its latest commit."""
         return self._scan(self._folders).drop("_version")
 
-    def read_earlier(self) -> DataFrame:
-        """The rows that the table held before its latest append."""
-        return self._scan([name for name in self._folders if name not in self._record["latest"]]).drop("_version")
+    def lookup(self, wanted: DataFrame, without_latest: bool = False) -> DataFrame:
+        """The rows that equal one of ``wanted`` in its columns; on request, as they were before the latest append."""
+        left_out = self._record["latest"] if without_latest else ()
+        return self._find([name for name in self._folders if name not in left_out], wanted).drop("_version")
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table and return it as stored."""
@@ -147,7 +161,7 @@ class KeyedTable(_ParquetFolders):
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows that equal one of ``wanted`` in its columns, which must be among the keys."""
-        return _present(self._newest(lookup(self._scan(self._folders), wanted)))
+        return _present(self._newest(self._find(self._folders, wanted)))
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
         """Insert or replace ``rows``, and return them as stored. Those flagged ``_removed`` drop their key instead."""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderpulse.sources.bucketed import BucketedTable
 from orderpulse.sources.schemas import TABLES, as_ddl, conform, with_sources
 from orderpulse.sources.scratch import scratch_path
+from orderpulse.sources.skipping import lookup
 from orderpulse.sources.stored import KeyedTable, StoredTable, open_table
 
 
@@ -30,15 +31,19 @@ class InputFolder:
 
 def read_rows(spark: SparkSession, data_dir: str | InputFolder, name: str, flagged: bool = False) -> DataFrame:
     """The stored table ``<data_dir>/<name>`` that another job wrote, or else ``<data_dir>/<name>.parquet``."""
-    folder = data_dir if isinstance(data_dir, InputFolder) else InputFolder(data_dir)
-    path = folder.tables.get(name, f"{folder}/{name}")
+    path, own_names = _locate(data_dir, name)
     if not (stored := open_table(spark, path)).exists():
         rows = spark.read.parquet(f"{path}.parquet")
     elif (bucketed := BucketedTable(spark, path)).exists():
         rows = bucketed.read(flagged)
     else:
         rows = stored.read()
-    return with_sources(rows, name, folder.columns.get(name, {}))
+    return with_sources(rows, name, own_names)
+
+
+def _locate(data_dir: str | InputFolder, name: str) -> tuple[str, Mapping[str, str]]:
+    folder = data_dir if isinstance(data_dir, InputFolder) else InputFolder(data_dir)
+    return folder.tables.get(name, f"{folder}/{name}"), folder.columns.get(name, {})
 
 
 def read_table(spark: SparkSession, data_dir: str | InputFolder, name: str, needs: Sequence[str] = ()) -> DataFrame:
@@ -46,6 +51,15 @@ def read_table(spark: SparkSession, data_dir: str | InputFolder, name: str, need
     return conform(read_rows(spark, data_dir, name), name, needs)
 
 
+def find_rows(spark: SparkSession, data_dir: str | InputFolder, name: str, keys: DataFrame) -> DataFrame:
+    """The rows of :func:`read_table` that match ``keys`` in its one column. A sorted table opens only their files."""
+    (path, own_names), (key,) = _locate(data_dir, name), keys.columns
+    stored = open_table(spark, path)
+    if stored.sort_key == key and key in (stored.keys or [key]) and not own_names:
+        return conform(stored.lookup(keys), name)
+    return lookup(read_table(spark, data_dir, name), keys)
+
+
 def read_histories(spark: SparkSession, data_dir: str | InputFolder) -> DataFrame:
     """``invoice_lines`` for a job that gathers each customer's lines, which takes no shuffle if they are bucketed."""
     return conform(read_rows(spark, data_dir, "invoice_lines", flagged=True), "invoice_lines")

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from orderpulse.functions.dates import utc_date, utc_hour
 from orderpulse.functions.numeric import money_total
 from orderpulse.operators import exports, stored_risk
-from orderpulse.sources.skipping import is_small, lookup, sorted_copy
+from orderpulse.sources.scratch import scratch_path
+from orderpulse.sources.skipping import is_small
+from orderpulse.sources.stored import StoredTable
 from orderpulse.sources.tables import OutputFolder
 from orderpulse.streaming.job import StreamJob
 
@@ -41,21 +43,21 @@ class ExportIngest(StreamJob):
 class RiskAnswers(StreamJob):
     """Answers arriving risk requests from the risk table as it stood at the start, into the table ``answers``.
 
-    The scores are sorted once, so that of a large table a batch reads only the pages of its own customers.
+    The scores are sorted once, so that of a large table a batch reads only the files and pages of its own customers.
     """
 
     name = "risk_answers"
 
     def __init__(self, output: OutputFolder, risk_table: DataFrame):
         super().__init__(output)
-        self.scores = sorted_copy(stored_risk.first_entries(risk_table), ["customer_number"])
+        self._sorted = StoredTable(output.spark, scratch_path(output.spark, "scores"), ["customer_number"])
+        self.scores = self._sorted.replace(stored_risk.first_entries(risk_table))
 
     def changes(self, requests: DataFrame) -> DataFrame:
         return requests.dropDuplicates(["request_id"])
 
     def apply(self, changed: DataFrame, batch: int) -> None:
-        asked = changed.select(F.col("customer_id").alias("customer_number"))
-        scores = self.scores if is_small(self.scores) else lookup(self.scores, asked)
+        scores = self.scores if is_small(self.scores) else self._sorted.lookup(stored_risk.asked_for(changed))
         self.output.table("answers").append(stored_risk.with_stored_risk(changed, scores), batch)
 
     def result(self) -> DataFrame:

@@ -57,7 +57,7 @@ def test_a_repeated_batch_returns_what_it_wrote_first(spark, tmp_path, rows):
     table.append(rows((2, "b")), batch=1)
     assert rows_of(table.append(rows((9, "different")), batch=1)) == [(2, "b")]
     assert rows_of(table.read()) == [(1, "a"), (2, "b")]
-    assert rows_of(table.read_earlier()) == [(1, "a")]
+    assert rows_of(table.lookup(table.read().select("key"), without_latest=True)) == [(1, "a")]
 
 
 def test_upserts_and_removals_survive_compaction(spark, tmp_path, rows, monkeypatch):
