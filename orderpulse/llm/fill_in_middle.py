@@ -5,6 +5,7 @@ into units. Each byte gets a class, a unit begins at certain classes, and a wave
 those beginnings and finds the two that are drawn. Python returns the offsets only; Spark rearranges the text.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import permutations, product
@@ -16,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.llm.rows import unpacked
-from orderpulse.llm.texts import as_bytes, map_texts, readable, translate_bytes
+from orderpulse.llm.texts import as_bytes, as_lists, from_bytes, map_texts, readable, translate_bytes
 from orderpulse.llm.wavelet_matrix import WaveletMatrix
+from orderpulse.operators.arrays import concatenated_ranges
 
 PLAIN, PREFIX_FIRST, SUFFIX_FIRST = "plain", "psm", "spm"
 
@@ -87,18 +89,19 @@ class InfillRule:
         return self.prefix_mark, self.suffix_mark, self.middle_mark
 
 
-def with_infill(docs: DataFrame, rule: InfillRule = InfillRule()) -> DataFrame:
+def with_infill(docs: DataFrame, rule: InfillRule = InfillRule(), key: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Add the training ``output`` of every row's ``text``, its ``form``, its ``n_units`` and where it was cut.
 
     Both cuts are drawn from the ``n_units + 1`` borders of the whole text, however long, and may coincide or lie at an
     end. ``prefix_chars`` and ``middle_chars`` count code points. A text stays plain, with nulls for those two, if it
     is not drawn, is empty, or holds one of the marks. A null text is empty, and malformed UTF-8 is replaced.
 
-    The draws follow from the seed and ``doc_id`` alone, so reruns and repeated rows agree; a null id draws like an
+    The draws follow from the seed and the ``key`` alone, so reruns and repeated rows agree; a null id draws like an
     empty one. Every row stays and keeps its other columns, but for those under the five new names.
     """
     text, cuts = F.col("text"), F.col("cuts")
-    digest = F.sha2(F.concat_ws("", F.lit(f"{rule.seed}:"), F.col("doc_id").cast("string")), 256)
+    key_texts = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in key]
+    digest = F.sha2(F.concat_ws(":", F.lit(str(rule.seed)), *key_texts), 256)
     draws = [F.conv(F.substring("digest", 1 + 8 * number, 8), 16, 10).cast("bigint") for number in range(4)]
     rows = docs.select(F.struct("*").alias("row"), readable("text").alias("text"), digest.alias("digest"))
 
@@ -118,6 +121,22 @@ def with_infill(docs: DataFrame, rule: InfillRule = InfillRule()) -> DataFrame:
     return unpacked(rows, added)
 
 
+def with_context_infill(docs: DataFrame, max_units: int, rule: InfillRule = InfillRule()) -> DataFrame:
+    """Cut every ``text`` into contexts of ``max_units`` units, and apply :func:`with_infill` to each by itself.
+
+    A long text that is rearranged first and cut afterwards leaves a model contexts with a middle but no prefix.
+    Here a row comes once for each ``context``, numbered from 0, with that part as its ``text`` and with draws of its
+    own. The parts add up to the whole text, so the last may be shorter, and a null or empty text has one empty part.
+    """
+    if max_units < 1:
+        raise ValueError("a context must hold at least one unit")
+    contexts = map_texts(partial(_cut_contexts, UNIT_STARTS[rule.unit], max_units), "text", "array<string>")
+    others = F.struct(*(docs[f"`{name}`"] for name in docs.columns if name != "text"))
+    rows = docs.select(others.alias("row"), F.posexplode(contexts).alias("context", "text"))
+    parts = unpacked(rows, {name: F.col(name) for name in ("context", "text")})
+    return with_infill(parts, rule, ["doc_id", "context"])
+
+
 def restored_text(output: Column, form: Column, rule: InfillRule = InfillRule()) -> Column:
     """The text from which :func:`with_infill` made ``output``."""
 
@@ -158,3 +177,14 @@ def _locate_cuts(unit_starts: tuple[int, ...], texts: pa.Array, *draws: pa.Array
     borders = np.vstack([starts, cuts])
     characters = matrix.rank(UNIT_STARTS["character"], borders)
     return pa.StructArray.from_arrays([n_units, *np.diff(borders, axis=0), *np.diff(characters, axis=0)], _CUT_FIELDS)
+
+
+def _cut_contexts(unit_starts: tuple[int, ...], max_units: int, texts: pa.Array) -> pa.ListArray:
+    data, offsets = as_bytes(texts)
+    matrix = WaveletMatrix(_byte_classes(data, offsets), len(CLASSES))
+    units_before = matrix.rank(unit_starts, offsets)
+    n_contexts = np.maximum((np.diff(units_before) + max_units - 1) // max_units, 1)
+    numbers = concatenated_ranges(np.zeros_like(n_contexts), n_contexts)
+    first_units, low, high = (np.repeat(each, n_contexts) for each in (units_before[:-1], offsets[:-1], offsets[1:]))
+    starts = matrix.select(unit_starts, first_units + numbers * max_units, low, high)
+    return as_lists(from_bytes(data, np.append(starts, len(data))).cast(pa.string()), n_contexts)

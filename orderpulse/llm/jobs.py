@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderpulse.llm import quality
 from orderpulse.llm.decontamination import contamination
 from orderpulse.llm.extraction.main_text import with_main_text
-from orderpulse.llm.fill_in_middle import InfillRule, restored_text, with_infill
+from orderpulse.llm.fill_in_middle import InfillRule, restored_text, with_context_infill, with_infill
 from orderpulse.llm.jaccard.join import similarity_groups
 from orderpulse.llm.licenses.scan import permitted, sorted_labels, with_licenses
 from orderpulse.llm.mixing import SourcePool
@@ -125,9 +125,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
-def infill_examples(spark: SparkSession, data_dir: str, rule: InfillRule = InfillRule()) -> DataFrame:
-    """Rearrange the documents into fill-in-the-middle training texts."""
-    return with_infill(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"), rule).drop("text")
+def infill_examples(
+    spark: SparkSession, data_dir: str, rule: InfillRule = InfillRule(), max_units: int | None = None
+) -> DataFrame:
+    """Rearrange the documents into fill-in-the-middle training texts: whole, or in contexts of ``max_units`` units."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    examples = with_infill(docs, rule) if max_units is None else with_context_infill(docs, max_units, rule)
+    return examples.drop("text")
 
 
 def infill_digests(spark: SparkSession, data_dir: str, rule: InfillRule = InfillRule()) -> DataFrame:

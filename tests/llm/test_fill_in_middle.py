@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orderpulse.llm import jobs, jobs_sql
-from orderpulse.llm.fill_in_middle import InfillRule, restored_text, with_infill
+from orderpulse.llm.fill_in_middle import InfillRule, restored_text, with_context_infill, with_infill
 from orderpulse.llm.wavelet_matrix import WaveletMatrix
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, prose, run_sql, with_clashes
@@ -26,7 +26,7 @@ UNITS = {
 }
 
 
-def by_splitting(doc_id: int | None, text: str | None, rule: InfillRule) -> tuple:
+def by_splitting(doc_id: int | str | None, text: str | None, rule: InfillRule) -> tuple:
     text = text or ""
     units = re.findall(UNITS[rule.unit], text, re.DOTALL | re.ASCII)
     digest = hashlib.sha256(f"{rule.seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()
@@ -83,6 +83,31 @@ def test_odd_rows(spark):
     assert rows_of(with_infill(docs.limit(0))) == []
 
 
+@pytest.mark.parametrize(("unit", "max_units"), [("character", 7), ("token", 5), ("word", 3), ("line", 1)])
+def test_each_context_is_rearranged_by_itself(spark, unit, max_units):
+    draws, rule = random.Random(2), InfillRule(unit)
+    # Made-up scraps, as above.
+    scraps = ["a", "Bc", " ", "\n", "7", "é", "🙂", "<P>"]
+    rows = [(None, "no id"), (0, None), *((n, "".join(draws.choices(scraps, k=n % 40))) for n in range(1, 200))]
+    expected = []
+    for doc_id, text in rows:
+        units = re.findall(UNITS[unit], text or "", re.DOTALL | re.ASCII)
+        for context, start in enumerate(range(0, len(units) or 1, max_units)):
+            key, part = f"{'' if doc_id is None else doc_id}:{context}", "".join(units[start : start + max_units])
+            expected.append((doc_id, context, part, *by_splitting(key, part, rule)[1:], "clash"))
+    docs = with_clashes(documents(spark, rows), "row Context")
+    found = rows_of(with_context_infill(docs, max_units, rule), "doc_id", "context", "text", *RESULT[1:], "row")
+    assert found == expected
+    assert rows_of(with_context_infill(docs.limit(0), max_units, rule)) == []
+
+
+def test_the_contexts_of_the_job_give_the_documents_back(spark, medium_dir):
+    examples = jobs.infill_examples(spark, medium_dir, max_units=64)
+    parts = F.sort_array(F.collect_list(F.struct("context", restored_text(F.col("output"), F.col("form")).alias("t"))))
+    restored = examples.where("n_units <= 64").groupBy("doc_id").agg(F.array_join(parts["t"], "").alias("text"))
+    assert_same_rows(restored, run_sql(medium_dir, "SELECT doc_id, coalesce(text, '') AS text FROM documents"))
+
+
 @pytest.mark.parametrize("marks", [("<a>", "<a>", "<b>"), ("ab", "bc", "d"), ("aa", "b", "c"), ("", "b", "c")])
 def test_marks_that_could_be_confused_are_refused(marks):
     with pytest.raises(ValueError, match="restored"):
