@@ -17,9 +17,23 @@ class Family(NamedTuple):
 # The words of the tag that a licence expression follows, after a colon.
 TAG_PHRASE = "spdx license identifier"
 
+# The names of the fields in which package manifests and front matter give an expression, as in "license": "MIT".
+FIELD_PHRASES = ("license", "licence", "license expression")
+
+# A copyright line begins with one of these words, and often ends by reserving all rights.
+COPYRIGHT_WORDS = ("copyright", "©")
+RESERVATIONS = (
+    "all rights reserved",
+    "alle rechte vorbehalten",
+    "todos los derechos reservados",
+    "tous droits réservés",
+)
+
 # An identifier that no family knows, or an expression that cannot be read, needs a look before the text is reused.
 UNKNOWN = Family("unknown", 0.9)
 
+RESERVED = Family("reserved", 1.0, (*RESERVATIONS, "proprietary and confidential"))
+
 # The SPDX exceptions that ease a licence, by how their identifiers begin, and the share of its restriction they leave.
 EXCEPTIONS = (
     "autoconf-exception",
@@ -65,9 +79,15 @@ FAMILIES = (
         ("cc0", "into the public domain", "the unlicense", "creativecommons org publicdomain"),
         ("cc0", "unlicense", "0bsd"),
     ),
-    _family("mit", 0.1, ["mit"], "permission is hereby granted free of charge", "opensource org licenses mit"),
+    _family("mit", 0.1, ["mit", "mit style"], "permission is hereby granted free of charge", "opensource org licenses mit"),
     _family("isc", 0.1, ["isc"], "opensource org licenses isc"),
-    _family("bsd", 0.1, ["bsd"], "redistribution and use in source and binary forms", "opensource org licenses bsd"),
+    _family(
+        "bsd",
+        0.1,
+        ["bsd", "bsd style", "bsd 2 clause", "bsd 3 clause"],
+        "redistribution and use in source and binary forms",
+        "opensource org licenses bsd",
+    ),
     _family("zlib", 0.1, ["zlib"], "opensource org licenses zlib"),
     _family("bsl", 0.1, ["boost software"], "boost org license"),
     _family("apache", 0.15, ["apache", "apache software"], "apache org licenses"),
@@ -85,17 +105,7 @@ FAMILIES = (
     _creative_commons(0.85, "nc"),
     _creative_commons(0.86, "nc", "sa"),
     _creative_commons(0.88, "nc", "nd"),
-    Family(
-        "reserved",
-        1.0,
-        (
-            "all rights reserved",
-            "alle rechte vorbehalten",
-            "todos los derechos reservados",
-            "tous droits réservés",
-            "proprietary and confidential",
-        ),
-    ),
+    RESERVED,
 )
 
 

@@ -16,7 +16,7 @@ OPERATORS = {"OR": (1, min), "AND": (2, max), "WITH": (3, mul)}
 # An operator, a parenthesis, or the restriction of a licence.
 Token = str | float
 
-_WORD = re.compile(rb"[ \t]*([()]|[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\+?)")
+_WORD = re.compile(rb"[ \t]*([()]|(?:DocumentRef-[A-Za-z0-9.-]++:)?[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\+?)")
 
 
 def evaluate(tokens: Iterable[Token]) -> float:
@@ -55,9 +55,10 @@ def read_expression(data: bytes, start: int, families: Sequence[Family]) -> tupl
     """The expression that begins at ``start``, the labels of its licences, its restriction, and where it ends.
 
     It ends with its line, or where it is complete and something else follows. A malformed one is ``UNKNOWN``.
+    A lower-case operator before an ordinary word, as in "MIT and the like", is prose and ends it too.
     """
     words, tokens, labels, end = [], [], [], start
-    for word, end in _words(data, start):
+    for word, end in _words(data, start, families):
         if word in OPERATORS or word in "()":
             tokens.append(word)
         elif words[-1:] == ["WITH"]:
@@ -74,13 +75,20 @@ def read_expression(data: bytes, start: int, families: Sequence[Family]) -> tupl
         return expression, [*labels, UNKNOWN.label], UNKNOWN.restriction, end
 
 
-def _words(data: bytes, place: int) -> Iterator[tuple[str, int]]:
+def _words(data: bytes, place: int, families: Sequence[Family]) -> Iterator[tuple[str, int]]:
     depth, complete = 0, False
     while found := _WORD.match(data, place):
         word, place = found[1].decode(), found.end()
+        if complete and not depth and word.islower() and _is_prose(data, place, families):
+            return
         word = word.upper() if word.upper() in OPERATORS else word
         if complete and word not in OPERATORS and not (word == ")" and depth):
             return
         depth += (word == "(") - (word == ")")
         complete = word != "(" and word not in OPERATORS
         yield word, place
+
+
+def _is_prose(data: bytes, place: int, families: Sequence[Family]) -> bool:
+    word = found[1].decode() if (found := _WORD.match(data, place)) else ""
+    return word.isalpha() and word.islower() and family_of(word, families) is UNKNOWN

@@ -18,8 +18,14 @@ _CONJUNCTIONS = {b"or": "OR", b"nor": "OR", b"and/or": "OR", b"/": "OR", b"and":
 _COMMA = ","
 
 # Two licences form one expression if only a version, a conjunction and a few filler words lie between them.
-_VERSION = rb"(?:[\s,()<>]|\b(?:version|international|licen[cs]e|v?\d++(?:\.\d++)*+|or\s++later)\b)*+"
-_FILLER = rb"(?:[\s,()]|\b(?:at\s++your\s++option|alternatively|either|under|terms|of|the|a|gnu)\b)*+"
+# A space stands for any white space, and for the marks that carry a comment on in the next line.
+_SPACE = rb"(?:\n[ \t]*+[#*/;-]++|\s)++"
+_LATER = rb"or (?:\(at your option\) )?(?:any )?later"
+_PUBLISHER = rb"as published by the free software foundation;?(?:,? either)?"
+_VERSION_WORDS = rb"version|international|(?:of the )?licen[cs]e|v?\d++(?:\.\d++)*+|" + _LATER + b"|" + _PUBLISHER
+_FILLER_WORDS = rb"at your option|alternatively|either|under|terms|of|the|a|gnu"
+_VERSION = (rb"(?: |[,()<>]|\b(?:" + _VERSION_WORDS + rb")(?!\w))*+").replace(b" ", _SPACE)
+_FILLER = (rb"(?: |[,()]|\b(?:" + _FILLER_WORDS + rb")\b)*+").replace(b" ", _SPACE)
 _LINK = re.compile(_VERSION + rb"(/|\b(?:and/or|n?or|and|with)\b)?" + _FILLER, re.IGNORECASE)
 _AFTER_DENIAL = re.compile(_FILLER, re.IGNORECASE)
 

@@ -4,19 +4,34 @@ import re
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderpulse.llm.licenses.catalogue import FAMILIES, TAG_PHRASE, Family
+from orderpulse.llm.licenses.catalogue import (
+    COPYRIGHT_WORDS,
+    FAMILIES,
+    FIELD_PHRASES,
+    RESERVATIONS,
+    RESERVED,
+    TAG_PHRASE,
+    UNKNOWN,
+    Family,
+)
 from orderpulse.llm.licenses.expressions import read_expression
 from orderpulse.llm.licenses.notices import QUALIFIERS, read_notices
 from orderpulse.llm.licenses.phrases import Hit, WordBatch, folded
 from orderpulse.llm.rows import unpacked
 from orderpulse.llm.texts import map_texts
 
+# A reservation lies at most so many words behind the start of its copyright line, and so many before its grant.
+HEADER_WORDS = 30
+
 _COLON = re.compile(rb"[ \t]*:")
+_TO_VALUE = re.compile(rb"""["']?[ \t]*+[:=][ \t]*+["']?""")
+_END_OF_VALUE = re.compile(rb"""[ \t]*+["'\r\n]""")
 
 _FOUND = (
     "n_words bigint, phrases array<struct<phrase: string, word: bigint, label: string>>, "
@@ -33,8 +48,9 @@ def with_licenses(docs: DataFrame, families: Sequence[Family] = FAMILIES) -> Dat
 
     Words are runs of digits, letters and characters beyond ASCII, with A-Z in lower case, and count from 0.
     ``n_words`` counts them, and ``phrases`` lists every place where a family's phrase stands, overlaps included.
-    ``statements`` lists the expressions that tags and notices make, each with its restriction. There the longest
-    phrase at a place decides, so that CC BY-NC is not taken for CC BY, and a denied licence makes no statement.
+    ``statements`` lists the expressions that tags, manifest fields and notices make, each with its restriction. There
+    the longest phrase at a place decides, so that CC BY-NC is not taken for CC BY. A denied licence makes no statement,
+    nor does the "all rights reserved" of a copyright line that goes on to grant a licence.
     ``labels`` holds all labels of both lists, sorted. Every statement binds, so ``score`` is the highest restriction,
     and 0 without statements.
 
@@ -84,7 +100,7 @@ def sorted_labels(labels: Column) -> Column:
 def _scan(families: Sequence[Family], texts: pa.Array) -> pa.StructArray:
     named = {folded(phrase): family for family in families for phrase in family.phrases}
     batch, hits = WordBatch(texts), defaultdict(list)
-    for owner, hit in batch.find([*named, *QUALIFIERS, TAG_PHRASE]):
+    for owner, hit in batch.find([*named, *QUALIFIERS, TAG_PHRASE, *FIELD_PHRASES, *COPYRIGHT_WORDS]):
         hits[owner].append(hit)
 
     phrases, statements = [[]] * len(texts), [[]] * len(texts)
@@ -103,9 +119,38 @@ def _statements(data: bytes, hits: list[Hit], named: Mapping[str, Family], famil
         if hit.end <= read_to:
             continue
         read_to = hit.end
-        if hit.phrase != TAG_PHRASE:
-            notices.append(hit)
-        elif colon := _COLON.match(data, hit.end):
-            *statement, read_to = read_expression(data, colon.end(), families)
+        if announced := _announced(data, hit, families):
+            *statement, read_to = announced
             tagged.append((hit.word, *statement))
-    return sorted([*tagged, *read_notices(data, notices, named)])
+        elif hit.phrase in named or hit.phrase in QUALIFIERS:
+            notices.append(hit)
+    return _without_lifted_reservations(sorted([*tagged, *read_notices(data, notices, named)]), hits)
+
+
+def _announced(data: bytes, hit: Hit, families: Sequence[Family]) -> tuple | None:
+    """The expression after a tag. A field's name is an everyday word, so its whole value must be a known expression."""
+    if hit.phrase == TAG_PHRASE and (colon := _COLON.match(data, hit.end)):
+        return read_expression(data, colon.end(), families)
+    if hit.phrase in FIELD_PHRASES and (opening := _TO_VALUE.match(data, hit.end)):
+        _, labels, _, end = value = read_expression(data, opening.end(), families)
+        if UNKNOWN.label not in labels and _END_OF_VALUE.match(data, end):
+            return value
+    return None
+
+
+def _without_lifted_reservations(statements: list[tuple], hits: list[Hit]) -> list[tuple]:
+    """The usual header of free software first reserves all rights and then says which it grants."""
+    in_copyright_lines = {
+        hit.word
+        for opening, hit in pairwise(hits)
+        if opening.phrase in COPYRIGHT_WORDS and hit.phrase in RESERVATIONS and hit.word - opening.word <= HEADER_WORDS
+    }
+    before_grants = {
+        word
+        for (word, expression, *_), (next_word, _, labels, _) in pairwise(statements)
+        if expression == RESERVED.label
+        and next_word - word <= HEADER_WORDS
+        and {RESERVED.label, UNKNOWN.label}.isdisjoint(labels)
+    }
+    lifted = in_copyright_lines & before_grants
+    return [statement for statement in statements if statement[0] not in lifted]

@@ -52,6 +52,29 @@ NOTICES = [
     (f"{TAG} MIT AND OR ISC", ["MIT AND OR ISC"], UNKNOWN.restriction),
     (TAG, [""], UNKNOWN.restriction),
     ("MIT follows no tag, and an SPDX license identifier needs a colon.", [], 0.0),
+    (f"{TAG} MIT and the rest is prose", ["MIT"], 0.1),
+    (f"{TAG} gpl or isc and Homemade", ["gpl OR isc AND Homemade"], 0.6),
+    (f"{TAG} DocumentRef-ours:LicenseRef-1 OR MIT", ["DocumentRef-ours:LicenseRef-1 OR MIT"], 0.1),
+    ('{"name": "left", "license": "(GPL-2.0 OR Apache-2.0)"}', ["(GPL-2.0 OR Apache-2.0)"], 0.15),
+    ("[package]\nlicense = 'GPL-3.0-only'", ["GPL-3.0-only"], 0.6),
+    ("---\r\nlicense: cc-by-nc-4.0\r\n---", ["cc-by-nc-4.0"], 0.85),
+    ("License-Expression: MIT AND MPL-2.0", ["MIT AND MPL-2.0"], 0.4),
+    ("Driving licence: none. License: MIT graduates need one. License:", [], 0.0),
+    ("License: CC BY 4.0", ["cc-by"], 0.2),
+    ("# Under the GNU General Public License or\n# the MIT License", ["gpl OR mit"], 0.1),
+    (
+        " * the GNU General Public License as published by the Free\n * Software Foundation; either version 2 of the\n"
+        " * License, or (at your option) any later version, or the Apache License",
+        ["gpl OR apache"],
+        0.15,
+    ),
+    ("// Copyright 2009 Acme. All rights reserved.\n// Use is governed by a BSD-style\n// license.", ["bsd"], 0.1),
+    (f"© Acme. All rights reserved.\n{TAG} GPL-2.0", ["GPL-2.0"], 0.6),
+    (f"© Acme. All rights reserved.\n{TAG} LicenseRef-Acme", ["reserved", "LicenseRef-Acme"], 1.0),
+    ("Copyright Acme. All rights reserved. Not under the MIT License.", ["reserved"], 1.0),
+    ("Copyright Acme. Proprietary and confidential. Parts have the MIT License.", ["reserved", "mit"], 1.0),
+    (f"Copyright Acme. All rights reserved. {'Far away. ' * 20}One font has the MIT License.", ["reserved", "mit"], 1),
+    ("All rights reserved. One font has the MIT License.", ["reserved", "mit"], 1.0),
 ]
 
 
@@ -160,10 +183,12 @@ def test_texts_made_to_stall_a_parser(spark):
         "MIT license" + " " * 10 * size + "x font exception" * size,
         "MIT license" + ",https://opensource.org/licenses/MIT" * size,
         "not under the GPLv2, " * size + "or MIT license, " * size,
+        "license: MIT or " * size + "MIT license" + "\n #" * size + " or\n" * size + "GPLv2",
+        "Copyright. All rights reserved. MIT license. " * size,
     ]
     started = time.monotonic()
     scores = rows_of(with_licenses(documents(spark, enumerate(texts))), "doc_id", "score")
-    assert scores == [(0, 0.1), (1, UNKNOWN.restriction), (2, 0.1), (3, 0.1), (4, 0.1), (5, 0.0)]
+    assert scores == [(0, 0.1), (1, UNKNOWN.restriction), (2, 0.1), (3, 0.1), (4, 0.1), (5, 0.0), (6, 0.6), (7, 0.1)]
     assert time.monotonic() - started < 30
 
 
