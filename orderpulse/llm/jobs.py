@@ -15,6 +15,7 @@ from orderpulse.llm.fill_in_middle import InfillRule, restored_text, with_contex
 from orderpulse.llm.jaccard.join import similarity_groups
 from orderpulse.llm.licenses.scan import permitted, sorted_labels, with_licenses
 from orderpulse.llm.mixing import SourcePool
+from orderpulse.llm.prefix_trie.cache import cached_nodes
 from orderpulse.llm.prefix_trie.trie import PrefixTrie, restored_turns
 from orderpulse.llm.rows import read_corpus_table
 from orderpulse.llm.search import top_k_search
@@ -183,6 +184,11 @@ def restored_conversations(spark: SparkSession, trie_dir: str) -> DataFrame:
     return restored_turns(*map(OutputFolder(spark, trie_dir).read, ("nodes", "endings")))
 
 
+def prefix_cache(spark: SparkSession, trie_dir: str, max_tokens: int) -> DataFrame:
+    """Choose the nodes, of a trie that ``conversation_trie`` stored, that save most within a budget of tokens."""
+    return cached_nodes(OutputFolder(spark, trie_dir).read("nodes"), max_tokens)
+
+
 def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Rank all ``docs`` as the training folds of ``labels`` teach, and reject the share that they show to be poor."""
     measured, training = quality.measure(docs), _training_labels(labels, "quality", QUALITY_FOLD)

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orderpulse.llm import jobs
+from orderpulse.llm.prefix_trie.cache import cached_nodes
 from orderpulse.llm.prefix_trie.forest import Component, contract
 from orderpulse.llm.prefix_trie.trie import PrefixTrie, TrieLayout, restored_turns
 from orderpulse.llm.rows import read_corpus_table
@@ -150,3 +151,21 @@ def test_shared_turns_are_restored_to_all_members_or_to_chosen_ones(spark):
     nodes, endings = trie.nodes_with_texts(turn_table(spark, rows)), trie.endings()
     assert rows_of(restored_turns(nodes, endings, FINE)) == rows
     assert rows_of(restored_turns(nodes, endings.where("member > 500"))) == [row for row in rows if row[0] > 500]
+
+
+def test_a_cache_holds_whole_paths_and_no_choice_of_as_many_tokens_saves_more(spark, configure, tmp_path):
+    built = build(spark, random_conversations(4, 150), TrieLayout()).nodes()
+    nodes = OutputFolder(spark, tmp_path).publish("nodes", with_clashes(built, "group used rarity"))
+    offers = [(node.tokens, node.tokens * (node.n_convs - 1)) for node in nodes.collect()]
+    configure({MAX_GROUP_ROWS_SETTING: 5})
+    for budget in (0, 25, 10_000):
+        kept = {(node.conv_id, node.depth): node for node in jobs.prefix_cache(spark, tmp_path, budget).collect()}
+        assert all((node.parent_conv_id, node.depth - 1) in kept for node in kept.values() if node.depth)
+        used = sum(node.tokens for node in kept.values())
+        saved = sum(node.tokens * (node.n_convs - 1) for node in kept.values())
+        best = [0] * (used + 1)
+        for tokens, saving in offers:
+            best = [max(own, best[room - tokens] + saving) if room >= tokens else own for room, own in enumerate(best)]
+        assert saved == best[used]
+        assert budget - max(offers)[0] < used <= budget or saved == sum(saving for _, saving in offers)
+    assert rows_of(cached_nodes(nodes.limit(0), 10)) == []
