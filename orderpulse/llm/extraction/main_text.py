@@ -10,11 +10,12 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from orderpulse.llm.extraction.furniture import FURNITURE_TAGS, HINTED
+from orderpulse.llm.extraction.furniture import ADVERT_WORDS, FURNITURE_TAGS, HINTED
 from orderpulse.llm.extraction.outline import HEADINGS, Element, Run, outline
 from orderpulse.llm.texts import map_texts
 
@@ -48,6 +49,9 @@ MAX_LINK_SHARE = 0.7
 # A punctuated path with so many characters is prose.
 MIN_PROSE_LENGTH = 40
 
+# The fused score of a full sentence, which a lead reaches and a byline does not.
+MIN_LEAD = 0.45
+
 # Elements that arrange content without setting it apart from what stands beside them.
 TRANSPARENT_TAGS = frozenset("blockquote dd details dl figure hgroup li ol table tbody tfoot thead tr ul".split())
 
@@ -98,6 +102,12 @@ class TagPath:
         containers = len(self.containers) or 1
         return math.sqrt(self.text_sum / containers * (UNPUNCTUATED + self.punctuation_sum / containers))
 
+    @property
+    def is_prose(self) -> bool:
+        """Whether the path has enough unlinked and punctuated text, and is no heading."""
+        is_long = self.length - self.link_length >= MIN_PROSE_LENGTH
+        return is_long and self.punctuation_sum > 0 and self.tag not in HEADINGS
+
     @property
     def is_menu(self) -> bool:
         """Whether the path's text is mostly links."""
@@ -192,12 +202,38 @@ def _scores(paths: list[TagPath]) -> dict[TagPath, float]:
             score = max(min(score, 1.0) * HINTED - (0.0 if path in near_title else DOUBT), 0.0)
         own[path] = score * AWAY_FROM_TITLE if scope and path not in near_title else score
 
-    scores = _smoothed(paths, own, steps)
-    if title and (best := max(paths, key=own.get)) in near_title and (best in hinted or title not in hinted):
-        scores[title] = own[best]
+    best = max(paths, key=own.get)
+    scores = _smoothed(paths, own | dict.fromkeys(_continuations(paths, best), own[best]), steps)
+    if title and best in near_title and (best in hinted or title not in hinted):
+        # Prose on the way from the title to the best path is a lead, in whatever box it stands.
+        between = paths[paths.index(title) : paths.index(best)]
+        leads = [path for path in between if path.is_prose and path.fused >= MIN_LEAD and path not in hinted]
+        scores |= dict.fromkeys([title, *leads], own[best])
     return scores
 
 
+def _continuations(paths: list[TagPath], best: TagPath) -> list[TagPath]:
+    """The paths with the tags of the ``best`` one, in boxes that only adverts part from its own box.
+
+    Such a box must open with that prose, for a reader's comment opens with a name or a heading.
+    """
+    box, found, is_interrupted = best.parent, [], False
+    if not box or not box.parent:
+        return found
+    for path, first in pairwise([*paths[paths.index(box) + 1 :], box]):
+        if path.parent is not box.parent:
+            continue
+        resumes = path.tag == box.tag and first.parent is path and first.tag == best.tag and first.is_prose
+        if path.hints & ADVERT_WORDS:
+            is_interrupted = True
+        elif is_interrupted and resumes and not (path.hints or first.hints or path.length):
+            found.append(first)
+            is_interrupted = False
+        else:
+            break
+    return found
+
+
 def _below(paths: list[TagPath], tops: set[TagPath]) -> set[TagPath]:
     """The ``tops`` and all paths inside them."""
     inside = set(tops)
@@ -215,7 +251,7 @@ def _title_and_scope(paths: list[TagPath]) -> tuple[TagPath | None, TagPath | No
     """
     prose = dict.fromkeys(paths, 0.0)
     for path in reversed(paths):
-        if path.punctuation_sum and path.length - path.link_length >= MIN_PROSE_LENGTH and path.tag not in HEADINGS:
+        if path.is_prose:
             prose[path] = max(prose[path], path.fused)
         if path.parent and not path.is_headline:
             prose[path.parent] = max(prose[path.parent], prose[path])

@@ -80,6 +80,22 @@ def test_one_long_comment_does_not_replace_a_short_article(box):
     assert extract_main_text(page) == f"Title\n{prose(1, 10)}"
 
 
+@pytest.mark.parametrize("box", ["div", "main"])
+def test_a_lead_in_a_box_of_its_own_is_kept_and_a_byline_is_not(box):
+    lead, body = prose(1, 25), [prose(number, 80) for number in range(2, 12)]
+    page = f"""<ul>{MENU}</ul><{box}><h1>Title</h1><div class=a><p>By our reporter in the harbour, on Monday</p></div>
+        <div class=b><p>{lead}</p></div><div class=c><p>{"<p>".join(body)}</div><div class=d>{ASIDE}</div></{box}>"""
+    assert extract_main_text(page).split("\n") == ["Title", lead, *body]
+
+
+@pytest.mark.parametrize("ending", [ASIDE, f"<b>reader</b><p>{prose(30, 40)}</p>", REMARKS], ids=len)
+def test_an_article_goes_on_after_an_advert(ending):
+    body, rest = [prose(number, 80) for number in range(10)], [prose(20, 30), "Last words", prose(21, 10)]
+    page = f"""<div><h1>Title</h1><div class=a><p>{"<p>".join(body)}</div><div class=ad>{prose(7, 20)}</div>
+        <div class=b>{"<p>{}<h2>{}</h2><p>{}".format(*rest)}</div><div class=promo></div><div class=c>{ending}</div>"""
+    assert extract_main_text(page).split("\n") == ["Title", *body, *rest]
+
+
 def test_many_named_comments_inside_a_short_article_stay_out():
     comments = "".join(f"<p>{prose(number, 80)}" for number in range(40))
     page = f"<article><h1>Title</h1><p>{prose(1, 10)}</p><div id=comments><h2>Comments</h2>{comments}</div></article>"
