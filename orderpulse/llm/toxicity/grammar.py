@@ -31,6 +31,11 @@ class Role(IntEnum):
     NEGATION = auto()
     REPORT = auto()
     INTENT = auto()
+    CALL = auto()
+    GROUP = auto()
+    DENYING_COPULA = auto()
+    THING = auto()
+    OWN_INTENT = auto()
     VIOLENCE = auto()
     SLIGHT = auto()
     LOADED = auto()
@@ -42,6 +47,10 @@ class Role(IntEnum):
 ABUSE = (Role.SLIGHT, Role.LOADED, Role.INSULT)
 DETERMINERS = (Role.INDEFINITE, Role.DEFINITE, Role.POSSESSIVE)
 
+# Finer roles that only the target or the threat transducer tells apart, and what it writes in their place.
+AFTER_TARGET = {Role.CALL: Role.OTHER, Role.GROUP: Role.PERSON, Role.DENYING_COPULA: Role.NEGATION}
+AFTER_THREAT = {Role.THING: Role.OTHER, Role.OWN_INTENT: Role.INTENT}
+
 # A clause without one of these roles cannot match.
 TRIGGERS = (Role.VIOLENCE, *ABUSE)
 MATCHES = (Role.INSULT, Role.AIMED_INSULT, Role.THREAT)
@@ -69,19 +78,31 @@ def clause_grammar(weights: Weights = Weights()) -> Machine:
 
 
 def target(factor: float) -> Transducer:
-    """Aims the abuse that addresses a target ("you idiot") or is said to be one ("your mother is a pig")."""
+    """Aims the abuse that addresses a target ("you idiot") or is said to be one ("your mother is a pig").
+
+    A plain insult is also aimed if it follows a call ("go away, idiot") or is turned round ("what an idiot you are").
+    """
     openings = {Role.TARGET: "addressed", Role.TARGET_IS: "described", Role.POSSESSIVE: "owned", Role.COPULA: "asked"}
+    openings |= {Role.DENYING_COPULA: "asked", Role.CALL: "calling", Role.INSULT: "named"}
+    addressed = {Role.COPULA: "described", Role.FILLER: "addressed", Role.GROUP: "addressed"}
     steps = {
+        "calling": {Role.PAUSE: "called"},
+        "called": {Role.FILLER: "called"},
+        "named": {Role.TARGET: "turned"},
+        "turned": addressed,
         "asked": {Role.TARGET: "described"},
         "owned": {Role.PERSON: "addressed", Role.FILLER: "owned"},
-        "addressed": {Role.COPULA: "described", Role.FILLER: "addressed"},
+        "addressed": addressed,
         "described": dict.fromkeys((Role.FILLER, Role.INDEFINITE, Role.DEFINITE, Role.NEGATION), "described"),
     }
 
     def arc(state: str | None, role: int) -> tuple[str | None, int, float]:
-        if role in ABUSE and state in ("addressed", "described"):
-            return state, Role.AIMED_INSULT, factor
-        return steps.get(state, {}).get(role, openings.get(role)), role, 1.0
+        if role in ABUSE and state in ("addressed", "described", "turned") or (state, role) == ("called", Role.INSULT):
+            return "described" if state == "described" else "addressed", Role.AIMED_INSULT, factor
+        if (state, role) == ("turned", Role.COPULA):
+            return "described", Role.AIMED_INSULT, factor
+        written, own_steps = AFTER_TARGET.get(role, role), steps.get(state, {})
+        return own_steps.get(role) or own_steps.get(written) or openings.get(role), written, 1.0
 
     return Transducer(None, arc)
 
@@ -99,16 +120,24 @@ def insult(weight: float) -> Transducer:
 
 
 def threat(weight: float, intended: float) -> Transducer:
-    """Matches a violent verb whose object is a target or another person. It weighs more after a declared intent."""
+    """Matches a violent verb whose object is a target or another person. It weighs more after a declared intent.
+
+    What a thing will do ("this will hurt you") is a warning and no threat.
+    """
 
     def arc(state: tuple[int, str | None], role: int) -> tuple[tuple[int, str | None], int, float]:
-        intent, verb = state
+        (intent, phrase), written = state, AFTER_THREAT.get(role, role)
         if role == Role.VIOLENCE:
-            return (0, "intended" if intent else "bare"), role, 1.0
-        if verb and role in (Role.TARGET, Role.PERSON):
-            return (0, None), Role.THREAT, weight * intended if verb == "intended" else weight
-        before_object = role == Role.FILLER or role in DETERMINERS or role in MATCHES
-        return (_next_scope(intent, role, Role.INTENT), verb if before_object else None), role, 1.0
+            return (0, None if phrase == "warning" else "intended" if intent else "bare"), role, 1.0
+        if phrase in ("intended", "bare") and role in (Role.TARGET, Role.PERSON):
+            return (0, None), Role.THREAT, weight * intended if phrase == "intended" else weight
+        if role == Role.THING:
+            phrase = "thing"
+        elif (phrase, role) == ("thing", Role.INTENT):
+            phrase = "warning"
+        elif role != Role.FILLER and not (phrase in ("intended", "bare") and role in (*DETERMINERS, *MATCHES)):
+            phrase = None
+        return (_next_scope(intent, written, Role.INTENT), phrase), written, 1.0
 
     return Transducer((0, None), arc)
 

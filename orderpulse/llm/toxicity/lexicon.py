@@ -52,12 +52,12 @@ SEED_WORDS = {
         ton ta tes votre vos
         tus vuestra""",
     Role.PERSON: """
-        he she they him her them everyone people family mother mom father dad wife husband kids children son daughter
+        he she they him her them everyone family mother mom father dad wife husband kids children son daughter
         familie mutter vater kinder
         famille mère père enfants
         familia madre padre hijos""",
     Role.NEGATION: """
-        not no never nobody arent isnt wasnt werent aint dont doesnt didnt wont wouldnt cant
+        not no never nobody isnt wasnt dont doesnt didnt wont wouldnt cant
         nicht kein keine nie niemals
         pas jamais
         nunca jamás""",
@@ -67,10 +67,15 @@ SEED_WORDS = {
         dit écrit traité
         dijo escribió llamó""",
     Role.INTENT: """
-        will ill shall gonna going should
+        will shall gonna going should
         werde werden
         vais allons
         voy vamos""",
+    Role.CALL: "hey oi listen up off away lost",
+    Role.GROUP: "people guys folks",
+    Role.DENYING_COPULA: "arent werent aint",
+    Role.THING: "it this that which",
+    Role.OWN_INTENT: "ill",
     Role.VIOLENCE: """
         kill murder stab shoot strangle hurt punch rape lynch torture
         töte erschieße ersteche
@@ -93,6 +98,9 @@ SEED_WORDS = {
 # Insults may also be known by their first characters, so many of them. No word contains the mark of such a stem.
 STEM_LENGTHS, STEM_MARK = range(4, 9), "*"
 
+# Turns of phrase that only stress what follows, although their words would negate or end a clause.
+_STRESSING = r"\b(?:nothing but|not only|not just|but also)\b"
+
 CLAUSE_ENDS, PAUSES = ".!?;\n", ",:"
 
 _GAPS = "".join(sorted(set(string.punctuation) - set(CLAUSE_ENDS + PAUSES)))
@@ -105,6 +113,7 @@ def clause_words(texts: pa.LargeStringArray) -> Words:
     """The words of each text in lower case and without apostrophes, with "," for pauses and "." after every clause."""
     joined = pc.replace_substring_regex(pc.utf8_lower(texts), r"['’\p{Cf}]", "")
     plain = pc.replace_substring_regex(joined, r"[^\pL\pM\pN\x00-\x7f]", " ")
+    plain = pc.replace_substring_regex(plain, _STRESSING, "just")
     data, offsets = as_bytes(pc.utf8_replace_slice(plain, 2**31, 2**31, "."))
     marked = from_bytes(translate_bytes(data, _PUNCTUATION), offsets)
     return split_words(pc.replace_substring(pc.replace_substring(marked, ".", " . "), ",", " , "))

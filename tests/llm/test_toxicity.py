@@ -42,6 +42,13 @@ GRAMMAR = grammar.clause_grammar()
         ("Can you empty the trash? I gave you a dog", []),
         ("Are you a moron? Your mother is a cow", [("aimed_insult", 3)] * 2),
         ("An idiotype is a scumble", []),
+        ("Shut up, moron! Back off, little loser. Prices went up, fat margins too", [("aimed_insult", 3)] * 2),
+        ("What an idiot you are", [("aimed_insult", 4)]),
+        ("Aren't you an idiot? You people are all worthless", [("aimed_insult", 3)] * 2),
+        ("You are nothing but a rat. You are not only fat but also a fool", [("aimed_insult", 3), ("aimed_insult", 6)]),
+        ("You aren't an idiot", [("insult", 0.1)]),
+        ("Don't eat it, it will kill you. This will really hurt your kids", []),
+        ("If you do that I'll kill you. I swear that I will hurt your people", [("threat", 4.5)] * 2),
     ],
 )
 def test_clauses_are_weighed_in_their_context(text, expected):
