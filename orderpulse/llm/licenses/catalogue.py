@@ -79,7 +79,9 @@ FAMILIES = (
         ("cc0", "into the public domain", "the unlicense", "creativecommons org publicdomain"),
         ("cc0", "unlicense", "0bsd"),
     ),
-    _family("mit", 0.1, ["mit", "mit style"], "permission is hereby granted free of charge", "opensource org licenses mit"),
+    _family(
+        "mit", 0.1, ["mit", "mit style"], "permission is hereby granted free of charge", "opensource org licenses mit"
+    ),
     _family("isc", 0.1, ["isc"], "opensource org licenses isc"),
     _family(
         "bsd",
