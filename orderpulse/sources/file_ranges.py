@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType
 
 from orderpulse.operators.scans import MAX, scan, so_far
-from orderpulse.sources.skipping import small_table_bytes
+from orderpulse.sources.scratch import scratch_path
+from orderpulse.sources.skipping import is_small, lookup, small_table_bytes, write_sorted
 from orderpulse.sources.versions import file_system
 
 # If more files than this are needed, their folders are read instead of naming each.
@@ -21,6 +22,28 @@ MAX_NAMED_FILES = 10_000
 _RANGES = "_index/ranges"
 
 
+class SortedCopy:
+    """Some rows, sorted by ``key`` into the shared folder, for a job with many lookups."""
+
+    _FOLDER = "rows"
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._spark, self._schema = rows.sparkSession, rows.schema
+        self._root = scratch_path(self._spark, "sorted")
+        write_sorted(rows, f"{self._root}/{self._FOLDER}", [key])
+        record_ranges(self._spark, self._root, self._FOLDER, key)
+        self._whole = self._read([self._FOLDER])
+
+    def covering(self, keys: DataFrame) -> DataFrame:
+        """At least the rows with one of the ``keys``: just those of a large copy, and all of a small one."""
+        if is_small(self._whole):
+            return self._whole
+        return lookup(self._read(narrowed(self._root, [self._FOLDER], keys)), keys)
+
+    def _read(self, names: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*(f"{self._root}/{name}" for name in names))
+
+
 def record_ranges(spark: SparkSession, root: str, folder: str, key: str) -> None:
     """Store the range of ``key`` in each file of a finished folder below ``root``, unless the folder is small."""
     path = f"{root}/{folder}"

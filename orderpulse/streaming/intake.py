@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from orderpulse.functions.dates import utc_date, utc_hour
 from orderpulse.functions.numeric import money_total
 from orderpulse.operators import exports, stored_risk
-from orderpulse.sources.scratch import scratch_path
-from orderpulse.sources.skipping import is_small
-from orderpulse.sources.stored import StoredTable
+from orderpulse.sources.file_ranges import SortedCopy
 from orderpulse.sources.tables import OutputFolder
 from orderpulse.streaming.job import StreamJob
 
@@ -50,14 +48,13 @@ class RiskAnswers(StreamJob):
 
     def __init__(self, output: OutputFolder, risk_table: DataFrame):
         super().__init__(output)
-        self._sorted = StoredTable(output.spark, scratch_path(output.spark, "scores"), ["customer_number"])
-        self.scores = self._sorted.replace(stored_risk.first_entries(risk_table))
+        self.scores = SortedCopy(stored_risk.first_entries(risk_table), "customer_number")
 
     def changes(self, requests: DataFrame) -> DataFrame:
         return requests.dropDuplicates(["request_id"])
 
     def apply(self, changed: DataFrame, batch: int) -> None:
-        scores = self.scores if is_small(self.scores) else self._sorted.lookup(stored_risk.asked_for(changed))
+        scores = self.scores.covering(stored_risk.asked_for(changed))
         self.output.table("answers").append(stored_risk.with_stored_risk(changed, scores), batch)
 
     def result(self) -> DataFrame:
