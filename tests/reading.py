@@ -20,11 +20,15 @@ class Reads:
     shuffled_rows: int = 0
     most_shuffled_to_a_task: int = 0
     state_entries: int = 0
+    shuffled_bytes: int = 0
+    written_bytes: int = 0
 
     def add(self, event: dict) -> None:
         if task := event.get("Task Metrics"):
             self.file_rows += task["Input Metrics"]["Records Read"]
             self.shuffled_rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            self.shuffled_bytes += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            self.written_bytes += task["Output Metrics"]["Bytes Written"]
             received = task["Shuffle Read Metrics"]["Total Records Read"]
             self.most_shuffled_to_a_task = max(self.most_shuffled_to_a_task, received)
         for operator in event.get("progress", {}).get("stateOperators", ()):
