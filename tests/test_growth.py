@@ -30,3 +30,9 @@ def test_the_feature_table_shuffles_whole_lines_twice(spark, noted_lines):
     with measured_reads(spark) as reads:
         assert sales_feature_table(noted_lines).toArrow().num_rows == NOTED_LINES
     assert round(reads.shuffled_bytes / ALL_NOTES) == 2
+
+
+def test_the_copies_of_a_fanned_out_line_are_never_shuffled(spark, noted_lines):
+    with measured_reads(spark) as reads:
+        assert sales_feature_table(noted_lines, fanout=True).toArrow().num_rows == 2 * NOTED_LINES
+    assert round(reads.shuffled_bytes / ALL_NOTES) == 2
