@@ -6,6 +6,8 @@ import pyarrow as pa
 import pytest
 
 from orderpulse.operators.features.table import sales_feature_table
+from orderpulse.operators.features.timestamps import timed_feature_table
+from orderpulse.operators.rating import with_implicit_rating
 from tests.reading import measured_reads
 from tests.tables import arrow_table, ledger, line
 
@@ -36,3 +38,10 @@ def test_the_copies_of_a_fanned_out_line_are_never_shuffled(spark, noted_lines):
     with measured_reads(spark) as reads:
         assert sales_feature_table(noted_lines, fanout=True).toArrow().num_rows == 2 * NOTED_LINES
     assert round(reads.shuffled_bytes / ALL_NOTES) == 2
+
+
+def test_time_bounds_and_ratings_cost_no_further_copy_of_the_lines(spark, noted_lines):
+    with measured_reads(spark) as reads:
+        rated = with_implicit_rating(timed_feature_table(noted_lines, "posted_at"), wide=True).toArrow()
+    assert (rated.num_rows, rated["time_bounds"].null_count, rated["rating"].null_count) == (NOTED_LINES, 0, 0)
+    assert (round(reads.shuffled_bytes / ALL_NOTES), round(reads.written_bytes / ALL_NOTES)) == (2, 1)
