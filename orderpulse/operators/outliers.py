@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from orderpulse.functions.numeric import nan_to_null
 from orderpulse.operators.selection import order_statistics
-from orderpulse.operators.skew import HeavyGroups, attach, heavy_groups
+from orderpulse.operators.skew import MAX_BROADCAST_SUMMARIES, HeavyGroups, heavy_groups, per_group
 from orderpulse.sources.scratch import materialize
 
 # Each quartile lies so many quarters of the way from a group's first value to its last.
@@ -42,14 +42,18 @@ def in_scopes(rows: DataFrame, scopes: Mapping[str, Sequence[str]]) -> DataFrame
 
     The id is 0 without columns, the value of a single column, and JSON for several. Ids of mixed kinds become text.
     """
+    groups = (F.struct(*group) for group in _groups(rows, scopes).values())
+    return rows.select("*", F.inline(F.array(*groups))).where(F.col("group_id").isNotNull())
+
+
+def _groups(rows: DataFrame, scopes: Mapping[str, Sequence[str]]) -> dict[str, list[Column]]:
     ids = {}
     for scope, columns in scopes.items():
         several = F.when(~F.array_contains(F.array(*map(F.isnull, columns)), True), F.to_json(F.struct(*columns)))
         ids[scope] = several if len(columns) > 1 else F.col(columns[0]) if columns else F.lit(0).cast("bigint")
     kinds = {kind for _, kind in rows.select(*ids.values()).dtypes}
     common = "bigint" if all(kind.endswith("int") for kind in kinds) else kinds.pop() if len(kinds) == 1 else "string"
-    groups = (F.struct(F.lit(scope).alias("scope"), own.cast(common).alias("group_id")) for scope, own in ids.items())
-    return rows.select("*", F.inline(F.array(*groups))).where(F.col("group_id").isNotNull())
+    return {scope: [F.lit(scope).alias("scope"), own.cast(common).alias("group_id")] for scope, own in ids.items()}
 
 
 def upper_fences(values: DataFrame, keys: Sequence[str], heavy: HeavyGroups | None = None) -> DataFrame:
@@ -80,14 +84,31 @@ def screen(
 
     Each scope's fences are joined on their own, so only a scope with many groups makes the rows shuffle.
     """
-    scoped = in_scopes(rows, scopes)
-    values = measure_values(scoped, measures)
+    values = measure_values(in_scopes(rows, scopes), measures)
     heavy = heavy_groups(values, GROUP_MEASURE, copies=len(scopes) * len(measures))
     fences = materialize(upper_fences(values, GROUP_MEASURE, heavy), "fences")
 
     by_measure = F.map_from_entries(F.collect_list(F.struct("measure", "upper_fence")))
-    packed = fences.groupBy(*GROUP).agg(by_measure.alias("_fences"))
-    fenced = (attach(*(side.where(F.col("scope") == scope) for side in (scoped, packed)), GROUP) for scope in scopes)
+    packed, fenced = fences.groupBy(*GROUP).agg(by_measure.alias("_fences")), []
+    for scope, group in _groups(rows, scopes).items():
+        scoped = rows.select("*", *group).where(F.col("group_id").isNotNull())
+        fenced.append(_with_fences(scoped, packed.where(F.col("scope") == scope).drop("scope")))
     compared = measure_values(reduce(DataFrame.unionByName, fenced), measures)
     compared = compared.withColumn("upper_fence", F.col("_fences")[F.col("measure")]).drop("_fences")
     return fences, compared.where(F.col("value") > F.col("upper_fence"))
+
+
+def _with_fences(rows: DataFrame, fences: DataFrame) -> DataFrame:
+    """Join one scope's fences. The rows of a heavy group stay where they are, and its fences are sent to them."""
+
+    def joined(some: DataFrame, own: DataFrame) -> DataFrame:
+        return some.join(own, keys).select(*rows.columns, "_fences")
+
+    def in_place(large: DataFrame) -> DataFrame:
+        return joined(large, F.broadcast(heavy.split(fences, keys)[1]))
+
+    keys = ["group_id"]
+    if fences.count() <= MAX_BROADCAST_SUMMARIES:
+        return joined(rows, F.broadcast(fences))
+    heavy = heavy_groups(rows, keys)
+    return per_group(rows, keys, partial(joined, own=fences), in_place, heavy)

@@ -5,9 +5,11 @@ import random
 import pyarrow as pa
 import pytest
 
+from orderpulse.operators import outliers
 from orderpulse.operators.features.table import sales_feature_table
 from orderpulse.operators.features.timestamps import timed_feature_table
 from orderpulse.operators.rating import with_implicit_rating
+from tests.comparing import rows_of
 from tests.reading import measured_reads
 from tests.tables import arrow_table, ledger, line
 
@@ -45,3 +47,17 @@ def test_time_bounds_and_ratings_cost_no_further_copy_of_the_lines(spark, noted_
         rated = with_implicit_rating(timed_feature_table(noted_lines, "posted_at"), wide=True).toArrow()
     assert (rated.num_rows, rated["time_bounds"].null_count, rated["rating"].null_count) == (NOTED_LINES, 0, 0)
     assert (round(reads.shuffled_bytes / ALL_NOTES), round(reads.written_bytes / ALL_NOTES)) == (2, 1)
+
+
+@pytest.mark.parametrize("broadcast_groups", [0, 1000])
+def test_no_task_receives_a_large_group_to_compare_it_with_its_fence(
+    spark, no_broadcasts, configure, monkeypatch, broadcast_groups
+):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    monkeypatch.setattr(outliers, "MAX_BROADCAST_SUMMARIES", broadcast_groups)
+    columns = ["id", "if(id < 19000, 0, id div 100) AS shop", "if(id IN (5, 19005), 99, id % 7) AS units"]
+    rows = spark.range(20_000, numPartitions=4).selectExpr(*columns)
+    with measured_reads(spark) as reads:
+        beyond = rows_of(outliers.screen(rows, ["units"], {"all": [], "shop": ["shop"]})[1], "id", "scope", "group_id")
+    assert beyond == [(5, "all", 0), (5, "shop", 0), (19005, "all", 0), (19005, "shop", 190)]
+    assert reads.most_shuffled_to_a_task < 2_000
