@@ -4,7 +4,7 @@ import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -22,8 +22,13 @@ class Reads:
     state_entries: int = 0
     shuffled_bytes: int = 0
     written_bytes: int = 0
+    most_shuffled_to_a_window: int = 0
+    window_stages: set[int] = field(default_factory=set)
 
     def add(self, event: dict) -> None:
+        stage = event.get("Stage Info", {})
+        if any('"Window"' in part.get("Scope", "") for part in stage.get("RDD Info", ())):
+            self.window_stages.add(stage["Stage ID"])
         if task := event.get("Task Metrics"):
             self.file_rows += task["Input Metrics"]["Records Read"]
             self.shuffled_rows += task["Shuffle Write Metrics"]["Shuffle Records Written"]
@@ -31,6 +36,8 @@ class Reads:
             self.written_bytes += task["Output Metrics"]["Bytes Written"]
             received = task["Shuffle Read Metrics"]["Total Records Read"]
             self.most_shuffled_to_a_task = max(self.most_shuffled_to_a_task, received)
+            if event["Stage ID"] in self.window_stages:
+                self.most_shuffled_to_a_window = max(self.most_shuffled_to_a_window, received)
         for operator in event.get("progress", {}).get("stateOperators", ()):
             self.state_entries += operator["customMetrics"]["rocksdbGetCount"]
 

@@ -9,13 +9,21 @@ from orderpulse.operators import outliers
 from orderpulse.operators.features.table import sales_feature_table
 from orderpulse.operators.features.timestamps import timed_feature_table
 from orderpulse.operators.rating import with_implicit_rating
+from orderpulse.operators.skew import TASK_ROWS_SETTING
+from orderpulse.plans import features
 from tests.comparing import rows_of
 from tests.reading import measured_reads
-from tests.tables import arrow_table, ledger, line
+from tests.tables import arrow_table, ledger, line, write_tables
 
 NOTE_BYTES, NOTED_LINES = 20_000, 200
 ALL_NOTES = NOTE_BYTES * NOTED_LINES
 
+MANY_LINES = 8_000
+
+JOBS_THAT_SORT_HISTORIES = [
+    features.line_seasonality,
+]
+
 
 @pytest.fixture
 def no_broadcasts(configure):
@@ -30,6 +38,17 @@ def noted_lines(spark, no_broadcasts):
     return spark.createDataFrame(arrow_table("invoice_lines", lines).append_column("note", notes))
 
 
+@pytest.fixture
+def one_partition_and_short_tasks(configure):
+    configure({"spark.sql.shuffle.partitions": 1, TASK_ROWS_SETTING: 1_000})
+
+
+@pytest.fixture(scope="module")
+def many_lines_dir(tmp_path_factory) -> str:
+    lines = (line(number % 200, number % 3, number // 200, invoice=number % 600) for number in range(MANY_LINES))
+    return write_tables(tmp_path_factory.mktemp("many"), invoice_lines=ledger(*lines))
+
+
 def test_the_feature_table_shuffles_whole_lines_twice(spark, noted_lines):
     with measured_reads(spark) as reads:
         assert sales_feature_table(noted_lines).toArrow().num_rows == NOTED_LINES
@@ -61,3 +80,10 @@ def test_no_task_receives_a_large_group_to_compare_it_with_its_fence(
         beyond = rows_of(outliers.screen(rows, ["units"], {"all": [], "shop": ["shop"]})[1], "id", "scope", "group_id")
     assert beyond == [(5, "all", 0), (5, "shop", 0), (19005, "all", 0), (19005, "shop", 190)]
     assert reads.most_shuffled_to_a_task < 2_000
+
+
+@pytest.mark.parametrize("job", JOBS_THAT_SORT_HISTORIES)
+def test_more_lines_make_more_sorting_tasks(spark, many_lines_dir, one_partition_and_short_tasks, job):
+    with measured_reads(spark) as reads:
+        job(spark, many_lines_dir).toArrow()
+    assert 0 < reads.most_shuffled_to_a_window < MANY_LINES / 2
