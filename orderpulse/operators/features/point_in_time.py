@@ -18,7 +18,7 @@ from orderpulse.operators.features.orders import with_order_number
 from orderpulse.operators.features.preference import with_preference_score
 from orderpulse.operators.features.timing import NO_GAP
 from orderpulse.operators.running_medians import running_medians
-from orderpulse.operators.skew import attach
+from orderpulse.operators.skew import Details, HeavyGroups, attach, heavy_groups, per_group
 from orderpulse.sources.scratch import materialize
 
 DATE = "invoice_date"
@@ -30,14 +30,27 @@ def labelled_features(lines: DataFrame) -> DataFrame:
     Only the label ``days_to_next_purchase`` looks ahead; it is null at a pair's last date.
     """
     pair_days = materialize(for_histories(lines, CUSTOMER, _pair_days), "pair-days")
-    rows = pair_days.join(running_medians(lines, PAIR, DATE, "quantity", "median_quantity_cxp"), [*PAIR, DATE], "left")
-    rows = attach(rows, _customer_days(lines, pair_days), [*CUSTOMER, DATE])
-    rows = attach(rows, _product_days(pair_days), [*PRODUCT, DATE])
+    medians = Details(running_medians(lines, PAIR, DATE, "quantity", "median_quantity_cxp"), [*PAIR, DATE])
+    customers, products = _customer_days(lines, pair_days), _product_days(pair_days)
+
+    # The customer's many features come last, so that no shuffle carries them.
+    customer_day, product_day = [*CUSTOMER, DATE], [*PRODUCT, DATE]
+    rows = _with_days(pair_days, products, product_day, heavy_groups(pair_days, product_day))
+    rows = _with_days(rows, customers, customer_day, heavy_groups(pair_days, customer_day), medians)
+    rows = rows.select(*dict.fromkeys(pair_days.columns + medians.table.columns + customers.columns + products.columns))
     order_range = F.col("total_orders_customer") - F.col("_first_order") + 1
     rows = rows.withColumns({"order_range": order_range, "uxp_reorder_ratio": F.col("cxp_times_bought") / order_range})
     return with_preference_score(rows.drop(*(name for name in rows.columns if name.startswith("_"))))
 
 
+def _with_days(
+    rows: DataFrame, days: DataFrame, keys: list[str], heavy: HeavyGroups, details: Details | None = None
+) -> DataFrame:
+    """Join daily features in tasks of bounded size."""
+    routes = (lambda ordinary: ordinary.join(days, keys, "left"), lambda large: attach(large, days, keys))
+    return per_group(rows, keys, *routes, heavy, details)
+
+
 def _by_date(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(DATE)
 

@@ -23,6 +23,7 @@ MANY_LINES = 8_000
 JOBS_THAT_SORT_HISTORIES = [
     features.line_seasonality,
     features.pair_reorder_features,
+    features.point_in_time_feature_run,
 ]
 
 
