@@ -24,6 +24,7 @@ JOBS_THAT_SORT_HISTORIES = [
     features.line_seasonality,
     features.pair_reorder_features,
     features.point_in_time_feature_run,
+    features.preference_score,
 ]
 
 
