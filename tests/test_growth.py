@@ -25,6 +25,7 @@ JOBS_THAT_SORT_HISTORIES = [
     features.pair_reorder_features,
     features.point_in_time_feature_run,
     features.preference_score,
+    features.product_reorder_statistics,
 ]
 
 
