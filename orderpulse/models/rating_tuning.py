@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from orderpulse.functions.dates import midnight_epoch
 from orderpulse.models.item_similarity import ItemRecommender
 from orderpulse.operators import rating
-from orderpulse.operators.affinity import time_weight
+from orderpulse.operators.affinity import USER_ITEM, time_weight
 from orderpulse.operators.features.grains import CUSTOMER, is_purchase
 from orderpulse.operators.metrics import ranking_metrics
-from orderpulse.operators.scaling import with_min_max_scaled
-from orderpulse.operators.skew import attach
+from orderpulse.operators.scaling import Extremes, extremes_of, with_min_max_scaled
+from orderpulse.operators.skew import HeavyGroups, attach, heavy_groups, per_group
 from orderpulse.sources.scratch import materialize
 
 # The shares of all lines that lie before the end of training and before the end of validation.
@@ -62,7 +62,9 @@ def search_rating_settings(lines: DataFrame, generations: int, population: int,
     scorer = ItemRecommender.fit(rating.interactions(features.withColumn("rating", F.lit(1.0)))).scorer
     later = purchases.withColumnsRenamed(_AS_USER_AND_ITEM)
     validation, test = later.where((date > train_end) & (date <= validation_end)), later.where(date > validation_end)
-    returning = purchases.where(date > train_end).select(*CUSTOMER).distinct()
+    bought_later = materialize(later.where(date > train_end).select(*USER_ITEM).distinct(), "bought-later")
+    returning = materialize(bought_later.select("user_id").distinct().toDF(*CUSTOMER), "returning")
+    heavy = heavy_groups(features, CUSTOMER)
 
     chance = random.Random(seed)
     best = Candidate(0, 0, rating.DEFAULT_WEIGHTS, rating.DEFAULT_DECAY_DAYS)
@@ -70,8 +72,9 @@ def search_rating_settings(lines: DataFrame, generations: int, population: int,
     for generation in range(generations):
         numbers = range(len(tried), (generation + 1) * population)
         tried += [best.varied(number, generation, chance) for number in numbers]
-        affinities = _affinities(features, returning, tried[-population:], train_end)
-        lists.append(materialize(scorer.best_items(affinities, k, ["candidate"]), "candidate-lists"))
+        affinities = _affinities(features, returning, heavy, tried[-population:], train_end)
+        ranked = scorer.ranks_by_variant(affinities, k, affinities.drop(*USER_ITEM).columns)
+        lists.append(materialize(_heads_and_hits(ranked, bought_later, tried[-population].number), "candidate-lists"))
         gains |= dict(_ndcg(lists[-1], validation, tried[-population:], k).collect())
         best = max(tried, key=lambda candidate: gains[candidate.number] or 0.0)
 
@@ -91,8 +94,10 @@ def _period_ends(purchases: DataFrame) -> list[dt.date]:
     return [dt.date(1970, 1, 1) + dt.timedelta(days=int(day)) for day in days]
 
 
-def _affinities(features: DataFrame, buyers: DataFrame, candidates: Sequence[Candidate], today: dt.date) -> DataFrame:
-    """The time-decayed affinity for every ``candidate`` and item of the given customers."""
+def _affinities(
+    features: DataFrame, buyers: DataFrame, heavy: HeavyGroups, candidates: Sequence[Candidate], today: dt.date
+) -> DataFrame:
+    """The time-decayed affinity for every item of the given customers, in one column per candidate."""
     signals = rating.rating_signals(features.columns)
     scores = {rating.SCORE_COLUMNS[signal]: value for signal, value in signals.items()}
     blends = {}
@@ -101,20 +106,40 @@ def _affinities(features: DataFrame, buyers: DataFrame, candidates: Sequence[Can
         scores[recency] = rating.rating_signals(features.columns, candidate.decay_days)["recency"]
         columns = rating.SCORE_COLUMNS | {"recency": recency}
         blends[f"_blend_{candidate.number}"] = rating.blend(candidate.weights, columns)
-    rated = with_min_max_scaled(with_min_max_scaled(features, scores), blends)
-
-    weight = time_weight(midnight_epoch(F.lit(today)), midnight_epoch(F.col("invoice_date")))
-    ratings = (rating.to_rating_scale(F.col(name)).alias(name) for name in blends)
-    pairs = (
-        attach(rated, buyers, CUSTOMER, "inner")
-        .withColumnsRenamed(_AS_USER_AND_ITEM)
-        .select("user_id", "item_id", weight.alias("_weight"), *ratings)
-        .distinct()
-        .groupBy("user_id", "item_id")
-        .agg(F.array(*(F.sum(F.col(name) * F.col("_weight")) for name in blends)).alias("_affinities"))
+    score_ends = _extremes(features, scores)
+    blend_ends = _extremes(with_min_max_scaled(features, scores, score_ends), blends)
+
+    def summed(lines: DataFrame) -> DataFrame:
+        weight = time_weight(midnight_epoch(F.lit(today)), midnight_epoch(F.col("invoice_date")))
+        ratings = (rating.to_rating_scale(F.col(name)).alias(name) for name in blends)
+        return (
+            with_min_max_scaled(with_min_max_scaled(lines, scores, score_ends), blends, blend_ends)
+            .withColumnsRenamed(_AS_USER_AND_ITEM)
+            .select(*USER_ITEM, weight.alias("_weight"), *ratings)
+            .distinct()
+            .groupBy(*USER_ITEM)
+            .agg(*(F.sum(F.col(name) * F.col("_weight")).alias(name) for name in blends))
+        )
+
+    return per_group(
+        features,
+        CUSTOMER,
+        lambda ordinary: summed(ordinary.join(buyers, list(CUSTOMER))),
+        lambda large: summed(attach(large, F.broadcast(heavy.split(buyers, CUSTOMER)[1]), CUSTOMER, "inner")),
+        heavy,
     )
-    spread = pairs.select("user_id", "item_id", F.posexplode("_affinities").alias("candidate", "affinity"))
-    return spread.withColumn("candidate", F.col("candidate") + candidates[0].number)
+
+
+def _extremes(rows: DataFrame, values: Mapping[str, Column]) -> Extremes:
+    return dict(zip(values, rows.agg(*extremes_of(values).values()).first()))
+
+
+def _heads_and_hits(ranked: DataFrame, bought: DataFrame, first_candidate: int) -> DataFrame:
+    """The entries of each candidate's lists that ranking metrics read: the first one, and those that were bought."""
+    marked = ranked.join(bought.withColumn("_bought", F.lit(True)), list(USER_ITEM), "left")
+    entries = marked.select(*USER_ITEM, "_bought", F.posexplode("ranks").alias("candidate", "rank"))
+    counted = entries.where((F.col("rank") == 1) | (F.col("_bought") & (F.col("rank") > 0)))
+    return counted.select((F.col("candidate") + first_candidate).alias("candidate"), *USER_ITEM, "rank")
 
 
 def _ndcg(lists: DataFrame, truth: DataFrame, candidates: Sequence[Candidate], k: int) -> DataFrame:

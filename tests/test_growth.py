@@ -5,15 +5,17 @@ import random
 import pyarrow as pa
 import pytest
 
+from orderpulse.models.item_similarity import ItemRecommender
 from orderpulse.operators import outliers
 from orderpulse.operators.features.table import sales_feature_table
 from orderpulse.operators.features.timestamps import timed_feature_table
 from orderpulse.operators.rating import with_implicit_rating
+from orderpulse.operators.scoring import MAX_MATRIX_ITEMS_SETTING
 from orderpulse.operators.skew import TASK_ROWS_SETTING
 from orderpulse.plans import features
 from tests.comparing import rows_of
 from tests.reading import measured_reads
-from tests.tables import arrow_table, ledger, line, write_tables
+from tests.tables import arrow_table, frame, ledger, line, write_tables
 
 NOTE_BYTES, NOTED_LINES = 20_000, 200
 ALL_NOTES = NOTE_BYTES * NOTED_LINES
@@ -91,3 +93,13 @@ def test_more_lines_make_more_sorting_tasks(spark, many_lines_dir, one_partition
     with measured_reads(spark) as reads:
         job(spark, many_lines_dir).toArrow()
     assert 0 < reads.most_shuffled_to_a_window < MANY_LINES / 2
+
+
+@pytest.mark.parametrize("matrix_items", [0, 100])
+def test_variants_of_a_list_share_one_row_per_item(spark, configure, matrix_items):
+    configure({MAX_MATRIX_ITEMS_SETTING: matrix_items})
+    ratings = [(user, item, 0, 1.0) for user, item in [(1, 1), (1, 3), (2, 2), (2, 4), (3, 1), (3, 2)]]
+    scorer = ItemRecommender.fit(frame(spark, "ratings", ratings)).scorer
+    columns = "user_id bigint, item_id bigint, a double, b double, c double"
+    affinity = spark.createDataFrame([(9, 1, 2.0, 1.0, 0.0), (9, 2, 1.0, 2.0, 1.0), (8, 4, 0.0, 0.0, 0.0)], columns)
+    assert rows_of(scorer.ranks_by_variant(affinity, 2, ["a", "b", "c"])) == [(9, 3, [1, 2, 0]), (9, 4, [2, 1, 1])]
