@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 from orderpulse.operators.affinity import USER_ITEM
 from orderpulse.operators.arrays import BLOCK_CELLS, best_columns, list_layout
 from orderpulse.operators.ordering import number_all, top_k
-from orderpulse.operators.skew import attach, max_group_rows, spread
+from orderpulse.operators.skew import attach, broadcast_if_few, max_group_rows, shuffle_partitions, spread, task_count
 from orderpulse.sources.scratch import materialize
 
 # Items are numbered from 1. This number carries the sums over all users, which every item's equations share.
 ALL_USERS = 0
 
+# A task sends its partial sums on once they take so much memory.
+MAX_HELD_BYTES = 64 << 20
+
 _EQUATIONS = "item bigint, equations binary"
 
 
@@ -61,12 +64,13 @@ class FactorRecommender:
         draws = (F.xxhash64(F.lit(settings.seed), "item_id", F.lit(n)) * spread_of_draws for n in range(settings.rank))
         items = catalogue.select("item", F.array(*draws).cast("array<float>").alias("features"))
         items = materialize(items, "item-profiles")
+        by_user = _by_user(seen)
         for _ in range(settings.iterations):
-            items = _refitted_items(seen, items, settings)
+            items = _refitted_items(by_user, items, settings)
 
         solve = partial(_user_profiles, items_gram=_gram(items, settings.rank), settings=settings)
         schema = f"user_id {dict(seen.dtypes)['user_id']}, features array<float>"
-        users = _histories(seen, items).mapInArrow(solve, schema)
+        users = _histories(by_user, items).mapInArrow(solve, schema)
         return cls(materialize(users, "user-profiles"), catalogue.join(items, "item"), seen)
 
     def recommend(self, k: int) -> DataFrame:
@@ -93,9 +97,16 @@ class FactorRecommender:
         return winners
 
 
+def _by_user(seen: DataFrame) -> DataFrame:
+    """Every task sends a matrix for each of its items, so there are only as many tasks as the pairs and cores need."""
+    spark = seen.sparkSession
+    tasks = task_count(spark, seen.count()) or min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return seen.repartition(tasks, "user_id")
+
+
 def _histories(seen: DataFrame, items: DataFrame) -> DataFrame:
     """Each user's ``history`` of items with their strengths and profiles. The catalogue bounds it."""
-    entries = attach(spread(seen, ["user_id"]), items, ["item"]).groupBy("user_id")
+    entries = attach(seen, broadcast_if_few(items), ["item"]).groupBy("user_id")
     return entries.agg(F.collect_list(F.struct("item", "strength", "features")).alias("history"))
 
 
@@ -115,15 +126,16 @@ def _refitted_items(seen: DataFrame, items: DataFrame, settings: FactorSettings)
     """One pass: the users' profiles for these items, and then the items' for those users."""
     items_gram = _gram(items, settings.rank)
 
+    def batch_sums(histories: pa.ListArray) -> Iterator[tuple[int, np.ndarray]]:
+        users, entries = _solved_users(histories, items_gram, settings), histories.flatten()
+        by_item = np.argsort(entries.field("item").to_numpy())
+        numbers, sizes = np.unique(entries.field("item").to_numpy(), return_counts=True)
+        others = np.repeat(users, list_layout(histories)[1], axis=0)[by_item]
+        sums = _equations(others, entries.field("strength").to_numpy()[by_item], sizes, settings)
+        return zip([ALL_USERS, *numbers.tolist()], [users.T @ users, *sums])
+
     def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for histories in (batch["history"] for batch in batches):
-            users, entries = _solved_users(histories, items_gram, settings), histories.flatten()
-            by_item = np.argsort(entries.field("item").to_numpy())
-            numbers, sizes = np.unique(entries.field("item").to_numpy(), return_counts=True)
-            others = np.repeat(users, list_layout(histories)[1], axis=0)[by_item]
-            sums = _equations(others, entries.field("strength").to_numpy()[by_item], sizes, settings)
-            packed = [matrix.tobytes() for matrix in (users.T @ users, *sums)]
-            yield pa.record_batch({"item": np.append(ALL_USERS, numbers), "equations": packed})
+        return _combined(part for batch in batches for part in batch_sums(batch["history"]))
 
     parts = spread(_histories(seen, items).mapInArrow(partial_sums, _EQUATIONS), ["item"]).sortWithinPartitions("item")
     sums = materialize(parts.mapInArrow(_added_up, _EQUATIONS), "item-equations")
@@ -139,6 +151,22 @@ def _refitted_items(seen: DataFrame, items: DataFrame, settings: FactorSettings)
     return materialize(profiles, "item-profiles")
 
 
+def _combined(parts: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """Sum a task's parts of each item before they are shuffled, for a bounded number of items at a time."""
+
+    def packed(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch({"item": list(sums), "equations": [matrix.tobytes() for matrix in sums.values()]})
+
+    held = {}
+    for item, part in parts:
+        held[item] = held.get(item, 0.0) + part
+        if len(held) * part.nbytes >= MAX_HELD_BYTES:
+            yield packed(held)
+            held = {}
+    if held:
+        yield packed(held)
+
+
 def _added_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum the parts of each item, which follow each other, as they pass."""
     parts = (part for batch in batches for part in zip(batch["item"].to_pylist(), batch["equations"]))

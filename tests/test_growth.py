@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from orderpulse.models.factors import FactorRecommender, FactorSettings
 from orderpulse.models.item_similarity import ItemRecommender
 from orderpulse.operators import outliers
 from orderpulse.operators.features.table import sales_feature_table
@@ -103,3 +104,15 @@ def test_variants_of_a_list_share_one_row_per_item(spark, configure, matrix_item
     columns = "user_id bigint, item_id bigint, a double, b double, c double"
     affinity = spark.createDataFrame([(9, 1, 2.0, 1.0, 0.0), (9, 2, 1.0, 2.0, 1.0), (8, 4, 0.0, 0.0, 0.0)], columns)
     assert rows_of(scorer.ranks_by_variant(affinity, 2, ["a", "b", "c"])) == [(9, 3, [1, 2, 0]), (9, 4, [2, 1, 1])]
+
+
+def test_a_task_sends_each_items_equations_once_however_many_batches_it_has(spark, configure):
+    def shuffled_bytes(batch_users: int) -> int:
+        configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch_users})
+        with measured_reads(spark) as reads:
+            FactorRecommender.fit(frame(spark, "ratings", ratings), FactorSettings(iterations=1))
+        return reads.shuffled_bytes
+
+    chance = random.Random(1)
+    ratings = [(user, item, 0, chance.uniform(1, 5)) for user in range(800) for item in range(5)]
+    assert shuffled_bytes(10) < 1.1 * shuffled_bytes(1_000)
