@@ -13,7 +13,7 @@ from orderpulse.operators.features.timestamps import timed_feature_table
 from orderpulse.operators.rating import with_implicit_rating
 from orderpulse.operators.scoring import MAX_MATRIX_ITEMS_SETTING
 from orderpulse.operators.skew import TASK_ROWS_SETTING
-from orderpulse.plans import features
+from orderpulse.plans import features, panel
 from tests.comparing import rows_of
 from tests.reading import measured_reads
 from tests.tables import arrow_table, frame, ledger, line, write_tables
@@ -116,3 +116,10 @@ def test_a_task_sends_each_items_equations_once_however_many_batches_it_has(spar
     chance = random.Random(1)
     ratings = [(user, item, 0, chance.uniform(1, 5)) for user in range(800) for item in range(5)]
     assert shuffled_bytes(10) < 1.1 * shuffled_bytes(1_000)
+
+
+def test_more_panel_months_make_more_sorting_tasks(spark, tmp_path, one_partition_and_short_tasks, no_broadcasts):
+    lines = ledger(*(line(customer, age) for customer in range(200) for age in (0, 900)))
+    with measured_reads(spark) as reads:
+        months = panel.churn_panel_run(spark, write_tables(tmp_path, invoice_lines=lines), lags=1).count()
+    assert months == 200 * 30 and reads.most_shuffled_to_a_task < months / 2
