@@ -21,7 +21,15 @@ from orderpulse.functions.labels import MAX_SILENT_DAYS
 from orderpulse.functions.numeric import MONEY_TOTAL, or_zero
 from orderpulse.operators.churn import SOFT_CHURN_ORDERS, SOFT_CHURN_PARTS
 from orderpulse.operators.dayorders import dated_lines
-from orderpulse.streaming.state import Expiry, Rows, combine_in_tasks, differences, with_history, with_watermark
+from orderpulse.streaming.state import (
+    Expiry,
+    Rows,
+    combine_in_tasks,
+    differences,
+    with_history,
+    with_shared_history,
+    with_watermark,
+)
 
 _SPELL = f"spell_start int, spell_end int, line_count bigint, price_sum {MONEY_TOTAL}"
 _DAY = f"invoice_date int, price_sum {MONEY_TOTAL}"
@@ -30,7 +38,7 @@ _DAY = f"invoice_date int, price_sum {MONEY_TOTAL}"
 def spell_changes(lines: DataFrame, max_lateness_days: int | None = None) -> DataFrame:
     """From a stream of lines: the spells that each batch begins or changes, and as ``_removed`` those that merge."""
     parts, expiry = _daily_parts(lines, max_lateness_days), Expiry(open_spells, lambda spells: _reach(spells[-1]))
-    changes = with_history(parts, "customer_id", advance_spells, _SPELL, f"{_SPELL}, _removed boolean", expiry)
+    changes = with_shared_history(parts, "customer_id", advance_spells, _SPELL, f"{_SPELL}, _removed boolean", expiry)
     return changes.withColumns({name: F.date_from_unix_date(name) for name in ("spell_start", "spell_end")})
 
 

@@ -1,5 +1,6 @@
-"""Per-key history in Spark's state store, from which a batch fetches only the keys that it brings."""
+"""Per-key history in Spark's state store, from which a batch fetches only the entries of the keys that it brings."""
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -16,12 +17,16 @@ from orderpulse.functions.dates import SECONDS_PER_DAY
 # The rows that a task gathers before it combines them.
 COMBINED_ROWS = 1_000_000
 
+# Keys that share entries of the state are hashed into so many. Existing checkpoints depend on this number.
+STATE_BUCKETS = 2**14
+
 # The column that carries a stream's watermark.
 EVENT_TIME = "_event_time"
 
 _DAY_MS = 1000 * SECONDS_PER_DAY
 
 Rows = list[tuple]
+Advance = Callable[[Rows, Iterator[tuple]], tuple[Rows, Iterable[Rows]]]
 
 
 class Expiry(NamedTuple):
@@ -70,12 +75,7 @@ def _combine(keys: list[str], aggregates: list[tuple], batches: Iterable[pa.Reco
 
 
 def with_history(
-    rows: DataFrame,
-    key: str,
-    advance: Callable[[Rows, Iterator[tuple]], tuple[Rows, Iterable[Rows]]],
-    kept: str,
-    emitted: str,
-    expiry: Expiry | None = None,
+    rows: DataFrame, key: str, advance: Advance, kept: str, emitted: str, expiry: Expiry | None = None
 ) -> DataFrame:
     """Keep a list of rows with the schema ``kept`` for every ``key`` of a stream.
 
@@ -101,6 +101,38 @@ def with_history(
     return rows.groupBy(key).applyInPandasWithState(on_batch, output_schema, state_schema, "append", timeout)
 
 
+def with_shared_history(
+    rows: DataFrame, key: str, advance: Advance, kept: str, emitted: str, expiry: Expiry | None = None
+) -> DataFrame:
+    """:func:`with_history` for very many keys with short histories, which share the state's entries by their hash.
+
+    Handing an entry to Python costs far more than advancing a short history, and a batch of any size pays that at
+    most ``STATE_BUCKETS`` times. In return, a key's neighbours are fetched with it. Keys that expire each need their
+    own timeout, and so keep an entry of their own.
+    """
+    if expiry and EVENT_TIME in rows.columns:
+        return with_history(rows, key, advance, kept, emitted, expiry)
+    bucket, own = F.pmod(F.xxhash64(key), F.lit(STATE_BUCKETS)).alias("_bucket"), f"{key} {dict(rows.dtypes)[key]}"
+    bucketed, advance_all = rows.select(bucket, key, *rows.drop(key).columns), partial(_advance_each, advance)
+    return with_history(bucketed, "_bucket", advance_all, f"{own}, {kept}", f"{own}, {emitted}").drop("_bucket")
+
+
+def _advance_each(advance: Advance, history: Rows, arriving: Iterator[tuple]) -> tuple[Rows, list[Rows]]:
+    """Advance those keys of a bucket that have arriving rows. All rows begin with their key."""
+    kept, emitted = _by_key(history), []
+    for key, rows in _by_key(arriving).items():
+        kept[key], portions = advance(kept[key], iter(rows))
+        emitted += [(key, *row) for portion in portions for row in portion]
+    return [(key, *row) for key, rows in kept.items() for row in rows], [emitted]
+
+
+def _by_key(rows: Iterable[tuple]) -> defaultdict[object, Rows]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[row[0]].append(row[1:])
+    return groups
+
+
 def _keep(state: GroupState, history: Rows, expiry: Expiry | None) -> None:
     if expiry:
         history = expiry.still_needed(history, state.getCurrentWatermarkMs() // _DAY_MS + 1)

@@ -13,7 +13,9 @@ from orderpulse.operators.features.timestamps import timed_feature_table
 from orderpulse.operators.rating import with_implicit_rating
 from orderpulse.operators.scoring import MAX_MATRIX_ITEMS_SETTING
 from orderpulse.operators.skew import TASK_ROWS_SETTING
-from orderpulse.plans import features, panel
+from orderpulse.plans import features, panel, streams
+from orderpulse.streaming import state
+from orderpulse.streaming.job import STATE_SETTINGS
 from tests.comparing import rows_of
 from tests.reading import measured_reads
 from tests.tables import arrow_table, frame, ledger, line, write_tables
@@ -56,6 +58,12 @@ def many_lines_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("many"), invoice_lines=ledger(*lines))
 
 
+@pytest.fixture
+def three_state_buckets(configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": 1, **STATE_SETTINGS})
+    monkeypatch.setattr(state, "STATE_BUCKETS", 3)
+
+
 def test_the_feature_table_shuffles_whole_lines_twice(spark, noted_lines):
     with measured_reads(spark) as reads:
         assert sales_feature_table(noted_lines).toArrow().num_rows == NOTED_LINES
@@ -123,3 +131,13 @@ def test_more_panel_months_make_more_sorting_tasks(spark, tmp_path, one_partitio
     with measured_reads(spark) as reads:
         months = panel.churn_panel_run(spark, write_tables(tmp_path, invoice_lines=lines), lags=1).count()
     assert months == 200 * 30 and reads.most_shuffled_to_a_task < months / 2
+
+
+def test_customers_share_state_entries_but_no_spells(spark, tmp_path, three_state_buckets):
+    apart, joining = [line(key, age) for key in range(40) for age in (0, 200)], [line(key, 100) for key in range(20)]
+    for lines in (apart, joining):
+        data_dir = write_tables(tmp_path, invoice_lines=ledger(*lines))
+        spells = streams.stream_active_spells(spark, data_dir, output_dir=tmp_path)
+    expected = [(key, 3) for key in range(20)] + [(key, 1) for key in range(20, 40)] * 2
+    assert rows_of(spells, "customer_id", "line_count") == sorted(expected)
+    assert spark.read.format("statestore").load(f"{tmp_path}/checkpoints/active_spells").count() == 3
