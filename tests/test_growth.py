@@ -13,7 +13,7 @@ from orderpulse.operators.features.timestamps import timed_feature_table
 from orderpulse.operators.rating import with_implicit_rating
 from orderpulse.operators.scoring import MAX_MATRIX_ITEMS_SETTING
 from orderpulse.operators.skew import TASK_ROWS_SETTING
-from orderpulse.plans import features, panel, streams
+from orderpulse.plans import features, panel, recommendations, streams
 from orderpulse.streaming import state
 from orderpulse.streaming.job import STATE_SETTINGS
 from tests.comparing import rows_of
@@ -31,6 +31,7 @@ JOBS_THAT_SORT_HISTORIES = [
     features.point_in_time_feature_run,
     features.preference_score,
     features.product_reorder_statistics,
+    recommendations.recommendation_run,
 ]
 
 
