@@ -21,15 +21,7 @@ from orderpulse.functions.labels import MAX_SILENT_DAYS
 from orderpulse.functions.numeric import MONEY_TOTAL, or_zero
 from orderpulse.operators.churn import SOFT_CHURN_ORDERS, SOFT_CHURN_PARTS
 from orderpulse.operators.dayorders import dated_lines
-from orderpulse.streaming.state import (
-    Expiry,
-    Rows,
-    combine_in_tasks,
-    differences,
-    with_history,
-    with_shared_history,
-    with_watermark,
-)
+from orderpulse.streaming.state import Expiry, Rows, combine_in_tasks, differences, with_shared_history, with_watermark
 
 _SPELL = f"spell_start int, spell_end int, line_count bigint, price_sum {MONEY_TOTAL}"
 _DAY = f"invoice_date int, price_sum {MONEY_TOTAL}"
@@ -45,7 +37,7 @@ def spell_changes(lines: DataFrame, max_lateness_days: int | None = None) -> Dat
 def alert_changes(lines: DataFrame, max_lateness_days: int | None = None) -> DataFrame:
     """From a stream of lines: the alerts that each batch raises or changes, and as ``_removed`` those it refutes."""
     parts, alert = _daily_parts(lines, max_lateness_days), f"{_DAY}, recent_average double, _removed boolean"
-    changes = with_history(parts, "customer_id", advance_alerts, _DAY, alert, Expiry(days_in_open_averages))
+    changes = with_shared_history(parts, "customer_id", advance_alerts, _DAY, alert, Expiry(days_in_open_averages))
     return changes.withColumn("invoice_date", F.date_from_unix_date("invoice_date"))
 
 

@@ -142,3 +142,12 @@ def test_customers_share_state_entries_but_no_spells(spark, tmp_path, three_stat
     expected = [(key, 3) for key in range(20)] + [(key, 1) for key in range(20, 40)] * 2
     assert rows_of(spells, "customer_id", "line_count") == sorted(expected)
     assert spark.read.format("statestore").load(f"{tmp_path}/checkpoints/active_spells").count() == 3
+
+
+def test_customers_share_state_entries_but_no_alerts(spark, tmp_path, three_state_buckets):
+    collapsing = [line(key, age, price=price) for key in range(40) for age, price in ((1, 999 + 2 * key), (0, 1))]
+    for lines in (collapsing, [line(key, 0, price=500) for key in range(20)]):
+        data_dir = write_tables(tmp_path, invoice_lines=ledger(*lines))
+        alerts = streams.stream_soft_churn_alerts(spark, data_dir, output_dir=tmp_path)
+    assert rows_of(alerts, "customer_id", "recent_average") == [(key, 500 + key) for key in range(20, 40)]
+    assert spark.read.format("statestore").load(f"{tmp_path}/checkpoints/soft_churn_alerts").count() == 3
