@@ -32,6 +32,7 @@ JOBS_THAT_SORT_HISTORIES = [
     features.preference_score,
     features.product_reorder_statistics,
     recommendations.recommendation_run,
+    features.line_order_numbers,
 ]
 
 
