@@ -1,31 +1,47 @@
-"""Pair features that grow load by load and always equal one pass over all lines so far."""
+"""Pair features that grow load by load and always equal one pass over all lines so far.
+
+Order items are gathered by customer in tasks of bounded size. Customers are counted unless ``heavy`` is given.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderpulse.functions.numeric import total
-from orderpulse.operators.features.grains import PAIR, is_purchase
+from orderpulse.operators.features.grains import CUSTOMER, PAIR, is_purchase
+from orderpulse.operators.skew import HeavyGroups, per_group
 
 PAIR_DAY = (*PAIR, "invoice_date")
 COUNTERS = ("purchase_dates", "order_count", "line_count", "quantity_sum")
 
 
-def order_items(lines: DataFrame) -> DataFrame:
+def order_items(lines: DataFrame, heavy: HeavyGroups | None = None) -> DataFrame:
     """A load's usable lines, condensed to one row per order and product."""
-    items = lines.where(is_purchase()).groupBy(*PAIR_DAY, "invoice")
-    return items.agg(F.count("*").alias("line_count"), total("quantity").alias("quantity_sum"))
+
+    def condensed(some: DataFrame) -> DataFrame:
+        items = some.groupBy(*PAIR_DAY, "invoice")
+        return items.agg(F.count("*").alias("line_count"), total("quantity").alias("quantity_sum"))
+
+    return per_group(lines.where(is_purchase()), CUSTOMER, condensed, condensed, heavy)
 
 
-def pair_increments(loaded: DataFrame, known: DataFrame) -> DataFrame:
+def pair_increments(loaded: DataFrame, known: DataFrame, heavy: HeavyGroups | None = None) -> DataFrame:
     """What the ``loaded`` order items add to each pair, given the order items that were ``known`` before.
 
     Distinct counts cannot simply be added up: a date or an order counts only if it is not known yet.
     """
-    earlier = known.select(*PAIR_DAY, "invoice")
+    items = loaded.unionByName(known.select(*PAIR_DAY, "invoice"), allowMissingColumns=True)
+    return per_group(items, CUSTOMER, _increments, _increments, heavy)
+
+
+def add_up_pairs(parts: DataFrame) -> DataFrame:
+    """Combine increments and stored features into one row of features per pair."""
+    return _pair_sums(parts).withColumn("reordered", (F.col("purchase_dates") > 1).cast("int"))
+
+
+def _increments(items: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in ("line_count", "quantity_sum")]
-    return (
-        loaded.unionByName(earlier, allowMissingColumns=True)
-        .groupBy(*PAIR_DAY, "invoice")
+    return _pair_sums(
+        items.groupBy(*PAIR_DAY, "invoice")
         .agg(F.bool_and(F.col("line_count").isNotNull()).alias("_new"), *sums)
         .groupBy(*PAIR_DAY)
         .agg(F.bool_and("_new").alias("_new"), F.count_if("_new").alias("order_count"), *sums)
@@ -40,11 +56,9 @@ def pair_increments(loaded: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def add_up_pairs(parts: DataFrame) -> DataFrame:
-    """Combine increments and stored features into one row of features per pair."""
-    pairs = parts.groupBy(*PAIR).agg(
+def _pair_sums(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*PAIR).agg(
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
         *(F.sum(name).alias(name) for name in COUNTERS),
     )
-    return pairs.withColumn("reordered", (F.col("purchase_dates") > 1).cast("int"))

@@ -13,6 +13,7 @@ from orderpulse.operators.features.point_in_time import labelled_features
 from orderpulse.operators.features.preference import pair_preferences
 from orderpulse.operators.features.timestamps import timed_feature_table
 from orderpulse.operators.rating import with_implicit_rating
+from orderpulse.operators.skew import heavy_groups
 from orderpulse.plans.defaults import LOAD_BOUNDARIES
 from orderpulse.sources.schemas import conform
 from orderpulse.sources.scratch import materialize
@@ -194,13 +195,14 @@ def apply_load(lines: DataFrame, load: int, output: OutputFolder) -> DataFrame:
     features = output.keyed_table("pair_features", PAIR, sort_by=PAIR)
     if not features.holds(load):
         known = output.table("order_items", sort_by=[*CUSTOMER, "invoice_date", "product_id", "invoice"])
-        loaded = known.append(incremental.order_items(lines), load)
+        heavy = heavy_groups(purchases(lines), CUSTOMER)
+        loaded = known.append(incremental.order_items(lines, heavy), load)
         if features.exists():
             earlier = known.lookup(loaded.select(*CUSTOMER, "invoice_date"), without_latest=True)
             stored = features.lookup(loaded.select(*PAIR)).drop("reordered")
-            parts = incremental.pair_increments(loaded, earlier).unionByName(stored)
+            parts = incremental.pair_increments(loaded, earlier, heavy).unionByName(stored)
         else:
-            parts = incremental.pair_increments(loaded, loaded.limit(0))
+            parts = incremental.pair_increments(loaded, loaded.limit(0), heavy)
         features.upsert(incremental.add_up_pairs(parts), load)
     return features.read()
 

@@ -8,12 +8,14 @@ import pytest
 from orderpulse.models.factors import FactorRecommender, FactorSettings
 from orderpulse.models.item_similarity import ItemRecommender
 from orderpulse.operators import outliers
+from orderpulse.operators.features.incremental import order_items, pair_increments
 from orderpulse.operators.features.table import sales_feature_table
 from orderpulse.operators.features.timestamps import timed_feature_table
 from orderpulse.operators.rating import with_implicit_rating
 from orderpulse.operators.scoring import MAX_MATRIX_ITEMS_SETTING
 from orderpulse.operators.skew import TASK_ROWS_SETTING
 from orderpulse.plans import features, panel, recommendations, streams
+from orderpulse.sources.tables import read_table
 from orderpulse.streaming import state
 from orderpulse.streaming.job import STATE_SETTINGS
 from tests.comparing import rows_of
@@ -152,3 +154,10 @@ def test_customers_share_state_entries_but_no_alerts(spark, tmp_path, three_stat
         alerts = streams.stream_soft_churn_alerts(spark, data_dir, output_dir=tmp_path)
     assert rows_of(alerts, "customer_id", "recent_average") == [(key, 500 + key) for key in range(20, 40)]
     assert spark.read.format("statestore").load(f"{tmp_path}/checkpoints/soft_churn_alerts").count() == 3
+
+
+def test_a_larger_load_is_condensed_in_more_tasks(spark, many_lines_dir, one_partition_and_short_tasks):
+    with measured_reads(spark) as reads:
+        items = order_items(read_table(spark, many_lines_dir, "invoice_lines"))
+        assert pair_increments(items, items.limit(0)).toArrow().num_rows == MANY_LINES
+    assert reads.most_shuffled_to_a_task < MANY_LINES / 2
