@@ -35,6 +35,7 @@ JOBS_THAT_SORT_HISTORIES = [
     features.product_reorder_statistics,
     recommendations.recommendation_run,
     features.line_order_numbers,
+    features.customer_gap_statistics,
 ]
 
 
