@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderpulse.operators.skew import HeavyGroups, attach, max_group_rows, per_group
+from orderpulse.operators.skew import HeavyGroups, attach, broadcast_if_few, max_group_rows, per_group
 from orderpulse.sources.scratch import materialize
 
 # A range is cut into at most two to the power of this many parts.
@@ -83,7 +83,7 @@ def _within_ranges(values: DataFrame, searches: DataFrame, keys: Sequence[str])
     """The values that lie in a range of several values, with its ``_low``. A group's ranges never overlap."""
     ranges = searches.where(_is_open()).select(*keys, "_low", "_high").distinct()
     inside = F.col("_value").between(F.col("_low"), F.col("_high"))
-    return attach(values, ranges, keys, "inner").where(inside).drop("_high")
+    return attach(values, broadcast_if_few(ranges), keys, "inner").where(inside).drop("_high")
 
 
 def _counted_parts(candidates: DataFrame, cell: Sequence[str], step: int) -> DataFrame:
@@ -98,7 +98,8 @@ def _counted_parts(candidates: DataFrame, cell: Sequence[str], step: int) -> Dat
     pivots = _sorted_values(drawn, cell).withColumn("_values", F.array_prepend("_values", F.col("_low")))
 
     # A binary search for the number of pivots below the value.
-    part, placed = F.col("_part"), attach(candidates, materialize(pivots, "pivots"), cell).withColumn("_part", F.lit(0))
+    pivots = broadcast_if_few(materialize(pivots, "pivots"))
+    part, placed = F.col("_part"), attach(candidates, pivots, cell).withColumn("_part", F.lit(0))
     for stride in (2**bit for bit in reversed(range(PART_BITS))):
         passes = F.get("_values", part + (stride - 1)) < F.col("_value")
         placed = placed.withColumn("_part", F.when(passes, part + stride).otherwise(part))

@@ -13,7 +13,7 @@ from orderpulse.operators.features.table import sales_feature_table
 from orderpulse.operators.features.timestamps import timed_feature_table
 from orderpulse.operators.rating import with_implicit_rating
 from orderpulse.operators.scoring import MAX_MATRIX_ITEMS_SETTING
-from orderpulse.operators.skew import TASK_ROWS_SETTING
+from orderpulse.operators.skew import MAX_GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from orderpulse.plans import features, panel, recommendations, streams
 from orderpulse.sources.tables import read_table
 from orderpulse.streaming import state
@@ -92,7 +92,7 @@ def test_time_bounds_and_ratings_cost_no_further_copy_of_the_lines(spark, noted_
 def test_no_task_receives_a_large_group_to_compare_it_with_its_fence(
     spark, no_broadcasts, configure, monkeypatch, broadcast_groups
 ):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", MAX_GROUP_ROWS_SETTING: 200})
     monkeypatch.setattr(outliers, "MAX_BROADCAST_SUMMARIES", broadcast_groups)
     columns = ["id", "if(id < 19000, 0, id div 100) AS shop", "if(id IN (5, 19005), 99, id % 7) AS units"]
     rows = spark.range(20_000, numPartitions=4).selectExpr(*columns)
