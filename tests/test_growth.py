@@ -162,3 +162,11 @@ def test_a_larger_load_is_condensed_in_more_tasks(spark, many_lines_dir, one_par
         items = order_items(read_table(spark, many_lines_dir, "invoice_lines"))
         assert pair_increments(items, items.limit(0)).toArrow().num_rows == MANY_LINES
     assert reads.most_shuffled_to_a_task < MANY_LINES / 2
+
+
+def test_heavy_customers_get_short_summaries_without_a_shuffle_of_their_lines(spark, noted_lines, configure):
+    # Every customer has 20 lines, and no product more than 16. The one shuffle is that by product.
+    configure({MAX_GROUP_ROWS_SETTING: 18})
+    with measured_reads(spark) as reads:
+        assert sales_feature_table(noted_lines, fanout=True).toArrow().num_rows == 2 * NOTED_LINES
+    assert round(reads.shuffled_bytes / ALL_NOTES) == 1
