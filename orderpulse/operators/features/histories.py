@@ -17,7 +17,7 @@ from orderpulse.functions.dates import epoch_micros
 from orderpulse.operators.features.grains import buying_days, has_time_of_day
 from orderpulse.operators.medians import aggregate_with_medians
 from orderpulse.operators.ordering import number_in_ranges
-from orderpulse.operators.skew import MAX_BROADCAST_SUMMARIES, Details, HeavyGroups, attach, per_group
+from orderpulse.operators.skew import MAX_BROADCAST_SUMMARIES, Details, HeavyGroups, attach, bounded_tasks, per_group
 from orderpulse.sources.scratch import materialize
 
 
@@ -68,14 +68,16 @@ def for_histories(
     """Apply ``compute`` to the histories that ``keys`` form. It must treat each history on its own."""
     time = F.col("invoice_date")
     counted = epoch_micros(time, "timestamp_ntz") if has_time_of_day(lines) else F.unix_date(time)
-    return per_group(
-        lines,
-        keys,
-        lambda ordinary: compute(GatheredHistories(ordinary.withColumn("_day", counted))),
-        lambda large: compute(ScatteredHistories(materialize(large, "heavy-histories", compact=True))),
-        heavy,
-        details,
-    )
+
+    def gathered(ordinary: DataFrame) -> DataFrame:
+        return compute(GatheredHistories(ordinary.withColumn("_day", counted)))
+
+    def scattered(large: DataFrame) -> DataFrame:
+        stored = materialize(large, "heavy-histories", compact=True)
+        with bounded_tasks(stored.sparkSession, stored.count()):
+            return compute(ScatteredHistories(stored))
+
+    return per_group(lines, keys, gathered, scattered, heavy, details)
 
 
 class GatheredHistories(Histories):

@@ -8,12 +8,13 @@ import pytest
 from orderpulse.models.factors import FactorRecommender, FactorSettings
 from orderpulse.models.item_similarity import ItemRecommender
 from orderpulse.operators import outliers
+from orderpulse.operators.features import histories
 from orderpulse.operators.features.incremental import order_items, pair_increments
 from orderpulse.operators.features.table import sales_feature_table
 from orderpulse.operators.features.timestamps import timed_feature_table
 from orderpulse.operators.rating import with_implicit_rating
 from orderpulse.operators.scoring import MAX_MATRIX_ITEMS_SETTING
-from orderpulse.operators.skew import MAX_GROUP_ROWS_SETTING, TASK_ROWS_SETTING
+from orderpulse.operators.skew import MAX_GROUP_ROWS_SETTING, TASK_ROWS_SETTING, bounded_tasks
 from orderpulse.plans import features, panel, recommendations, streams
 from orderpulse.sources.tables import read_table
 from orderpulse.streaming import state
@@ -63,6 +64,12 @@ def many_lines_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("many"), invoice_lines=ledger(*lines))
 
 
+@pytest.fixture(scope="module")
+def one_customer_dir(tmp_path_factory) -> str:
+    lines = (line(1, number % 7, number // 200, invoice=number) for number in range(MANY_LINES))
+    return write_tables(tmp_path_factory.mktemp("one"), invoice_lines=ledger(*lines))
+
+
 @pytest.fixture
 def three_state_buckets(configure, monkeypatch):
     configure({"spark.sql.shuffle.partitions": 1, **STATE_SETTINGS})
@@ -170,3 +177,29 @@ def test_heavy_customers_get_short_summaries_without_a_shuffle_of_their_lines(sp
     with measured_reads(spark) as reads:
         assert sales_feature_table(noted_lines, fanout=True).toArrow().num_rows == 2 * NOTED_LINES
     assert round(reads.shuffled_bytes / ALL_NOTES) == 1
+
+
+@pytest.mark.usefixtures("one_partition_and_short_tasks", "no_broadcasts")
+def test_a_heavy_customers_seasons_are_counted_in_bounded_tasks(spark, one_customer_dir):
+    with measured_reads(spark) as reads:
+        seasons = features.line_seasonality(spark, one_customer_dir).toArrow()
+    expected = {"total_orders_in_quarter": MANY_LINES, "total_orders_in_month_cxp": 200, "mean_ratio_in_month_cxp": 1.0}
+    assert seasons.select(list(expected)).to_pylist() == [expected] * MANY_LINES
+    assert reads.most_shuffled_to_a_task < MANY_LINES / 2
+
+
+def test_long_and_short_summaries_reach_the_same_lines(spark, monkeypatch):
+    monkeypatch.setattr(histories, "MAX_BROADCAST_SUMMARIES", 2)
+    lines = frame(spark, "invoice_lines", ledger(line(1, 2, 1), line(1, 1, 2), line(1, 0, 1)))
+    facts = histories.ScatteredHistories(lines).with_order_count("of_pair", ["customer_id", "product_id"])
+    facts = facts.with_date_count("of_invoice", ["customer_id", "invoice"])
+    assert rows_of(facts.lines, "line_id", "of_pair", "of_invoice") == [(1, 2, 1), (2, 1, 1), (3, 2, 1)]
+
+
+def test_bounded_tasks_leave_the_session_as_it_was(spark, configure):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m"})
+    before = spark.conf.getAll
+    with pytest.raises(KeyError), bounded_tasks(spark, 10**9):
+        assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "4000"
+        raise KeyError
+    assert spark.conf.getAll == before
