@@ -203,3 +203,11 @@ def test_bounded_tasks_leave_the_session_as_it_was(spark, configure):
         assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "4000"
         raise KeyError
     assert spark.conf.getAll == before
+
+
+@pytest.mark.usefixtures("one_partition_and_short_tasks", "no_broadcasts")
+def test_a_heavy_customers_pairs_are_summed_up_in_bounded_tasks(spark, one_customer_dir):
+    with measured_reads(spark) as reads:
+        pairs = features.pair_reorder_features(spark, one_customer_dir).toArrow()
+    assert (pairs["cxp_times_bought"].to_pylist(), pairs["median_quantity_cxp"].to_pylist()) == ([200] * 40, [1.0] * 40)
+    assert reads.most_shuffled_to_a_task < MANY_LINES / 2
