@@ -211,3 +211,12 @@ def test_a_heavy_customers_pairs_are_summed_up_in_bounded_tasks(spark, one_custo
         pairs = features.pair_reorder_features(spark, one_customer_dir).toArrow()
     assert (pairs["cxp_times_bought"].to_pylist(), pairs["median_quantity_cxp"].to_pylist()) == ([200] * 40, [1.0] * 40)
     assert reads.most_shuffled_to_a_task < MANY_LINES / 2
+
+
+@pytest.mark.usefixtures("one_partition_and_short_tasks", "no_broadcasts")
+@pytest.mark.parametrize(("folder", "n_pairs"), [("many_lines_dir", MANY_LINES), ("one_customer_dir", 40)])
+def test_pairs_are_scored_in_bounded_tasks(spark, request, folder, n_pairs):
+    with measured_reads(spark) as reads:
+        scores = features.preference_score(spark, request.getfixturevalue(folder)).toArrow()["preference_score"]
+    assert (len(scores), scores.null_count) == (n_pairs, 0)
+    assert reads.most_shuffled_to_a_task < MANY_LINES / 2
