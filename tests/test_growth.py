@@ -12,6 +12,7 @@ from orderpulse.operators.features import histories
 from orderpulse.operators.features.incremental import order_items, pair_increments
 from orderpulse.operators.features.table import sales_feature_table
 from orderpulse.operators.features.timestamps import timed_feature_table
+from orderpulse.operators.medians import weighted_medians
 from orderpulse.operators.rating import with_implicit_rating
 from orderpulse.operators.scoring import MAX_MATRIX_ITEMS_SETTING
 from orderpulse.operators.skew import MAX_GROUP_ROWS_SETTING, TASK_ROWS_SETTING, bounded_tasks
@@ -220,3 +221,20 @@ def test_pairs_are_scored_in_bounded_tasks(spark, request, folder, n_pairs):
         scores = features.preference_score(spark, request.getfixturevalue(folder)).toArrow()["preference_score"]
     assert (len(scores), scores.null_count) == (n_pairs, 0)
     assert reads.most_shuffled_to_a_task < MANY_LINES / 2
+
+
+@pytest.mark.usefixtures("one_partition_and_short_tasks", "no_broadcasts")
+def test_a_heavy_buyer_enters_the_product_statistics_in_bounded_tasks(spark, one_customer_dir):
+    with measured_reads(spark) as reads:
+        products = features.product_reorder_statistics(spark, one_customer_dir).toArrow()
+    assert products["median_cxp_times_bought_for_product"].to_pylist() == [200.0] * 40
+    assert reads.most_shuffled_to_a_task < MANY_LINES / 2
+
+
+@pytest.mark.usefixtures("one_partition_and_short_tasks", "no_broadcasts")
+def test_a_long_histogram_is_added_up_in_bounded_tasks(spark):
+    rows = spark.range(MANY_LINES).selectExpr("id % 40 AS shop", "id div 40 AS units", "2 AS weight")
+    with measured_reads(spark) as reads:
+        medians = rows_of(weighted_medians(rows, ["shop"], {"median": "units"}, rows["weight"]))
+    assert medians == [(shop, 99.5) for shop in range(40)]
+    assert reads.most_shuffled_to_a_task < MANY_LINES / 2
