@@ -12,7 +12,7 @@ from orderpulse.operators.fallback import fill_with_popular
 from orderpulse.operators.features.grains import CUSTOMER, purchases
 from orderpulse.operators.rating import interactions, rate_lines
 from orderpulse.operators.rough_scoring import Pruning
-from orderpulse.operators.skew import heavy_groups
+from orderpulse.operators.skew import bounded_tasks, heavy_groups
 from orderpulse.operators.splits import SplitSettings, separate
 from orderpulse.operators.stored_risk import entries_below
 from orderpulse.sources.schemas import RATING_COLUMNS, conform, with_sources
@@ -166,20 +166,22 @@ def recommendation_run(
     """
     lines, output = read_table(spark, data_dir, "invoice_lines"), OutputFolder(spark, output_dir)
     heavy_customers = heavy_groups(purchases(lines), CUSTOMER)
-    rated = interactions(rate_lines(read_histories(spark, data_dir), heavy_customers=heavy_customers))
-    train, test = separate(output.publish("interactions", split.sides(rated, heavy_customers), partition_by=["side"]))
-
-    bought_later = test.select(*USER_ITEM, F.lit(True).alias("hit")).distinct()
-    lists = ItemRecommender.fit(train, settings, output.path("ledger_model")).recommend(test, k)
-    lists = lists.join(bought_later, list(USER_ITEM), "left").fillna({"hit": False}).select(*lists.columns, "hit")
-    recommendations = output.publish("customer_recommendations", lists.withColumnsRenamed(LEDGER_NAMES))
-
-    lists = recommendations.toDF(*lists.columns)
-    output.publish_all(
-        {
-            "input_profile": audit.profile(lines),
-            "metrics": metrics.scorecard(lists, test, k),
-            "customer_hits": metrics.hit_report(lists, test).withColumnsRenamed(LEDGER_NAMES),
-        }
-    )
+    with bounded_tasks(spark, heavy_customers.n_rows):
+        rated = interactions(rate_lines(read_histories(spark, data_dir), heavy_customers=heavy_customers))
+        sided = split.sides(rated, heavy_customers)
+        train, test = separate(output.publish("interactions", sided, partition_by=["side"]))
+
+        bought_later = test.select(*USER_ITEM, F.lit(True).alias("hit")).distinct()
+        lists = ItemRecommender.fit(train, settings, output.path("ledger_model")).recommend(test, k)
+        lists = lists.join(bought_later, list(USER_ITEM), "left").fillna({"hit": False}).select(*lists.columns, "hit")
+        recommendations = output.publish("customer_recommendations", lists.withColumnsRenamed(LEDGER_NAMES))
+
+        lists = recommendations.toDF(*lists.columns)
+        output.publish_all(
+            {
+                "input_profile": audit.profile(lines),
+                "metrics": metrics.scorecard(lists, test, k),
+                "customer_hits": metrics.hit_report(lists, test).withColumnsRenamed(LEDGER_NAMES),
+            }
+        )
     return recommendations

@@ -238,3 +238,10 @@ def test_a_long_histogram_is_added_up_in_bounded_tasks(spark):
         medians = rows_of(weighted_medians(rows, ["shop"], {"median": "units"}, rows["weight"]))
     assert medians == [(shop, 99.5) for shop in range(40)]
     assert reads.most_shuffled_to_a_task < MANY_LINES / 2
+
+
+@pytest.mark.usefixtures("one_partition_and_short_tasks", "no_broadcasts")
+def test_recommendations_are_fitted_and_measured_in_bounded_tasks(spark, many_lines_dir):
+    with measured_reads(spark) as reads:
+        assert recommendations.recommendation_run(spark, many_lines_dir).toArrow().num_rows == 200 * 10
+    assert reads.most_shuffled_to_a_task < MANY_LINES / 2
