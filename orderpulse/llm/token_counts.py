@@ -143,15 +143,17 @@ class PieceModel:
         before, after, offers = list(range(-1, survivors)), list(range(1, survivors + 2)), []
 
         def offer(left: int, right: int) -> None:
-            if merge := merges.get(key := symbols[left] << 32 | symbols[right]):
-                heapq.heappush(offers, (merge[0] << 32 | left, left, right, key, merge[1]))
+            if merge := merges.get(symbols[left] << 32 | symbols[right]):
+                heapq.heappush(offers, merge[0] << 32 | left)
 
         for place in range(survivors - 1):
             offer(place, place + 1)
         while offers:
-            _, left, right, key, piece = heapq.heappop(offers)
-            if symbols[left] << 32 | symbols[right] == key:
-                symbols[left], symbols[right] = piece, NO_PIECE
+            rank, left = divmod(heapq.heappop(offers), 1 << 32)
+            right = after[left]
+            # An offer holds only while the pair at its place has that rank.
+            if (merge := merges.get(symbols[left] << 32 | symbols[right])) and merge[0] == rank:
+                symbols[left], symbols[right] = merge[1], NO_PIECE
                 after[left], before[after[right]] = after[right], left
                 survivors -= 1
                 offer(before[left], left)
